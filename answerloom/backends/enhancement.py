@@ -1,0 +1,33 @@
+"""The interface to a service that enhances finished datasets."""
+
+from abc import ABC, abstractmethod
+from typing import NamedTuple
+
+RUNNING, SUCCEEDED, FAILED, TIMED_OUT = "running", "succeeded", "failed", "timed_out"
+
+
+class Outcome(NamedTuple):
+    """The state of one enhancement run."""
+
+    status: str
+    download_url: str | None = None
+    error: str | None = None
+
+
+class EnhancementService(ABC):
+    """Wrap a provider's client in this class. The object is pickled and sent to the uploading tasks."""
+
+    @abstractmethod
+    def upload(self, dataset: str, pairs: list[dict]) -> int:
+        """Add records of ``id``, ``prompt`` and ``completion`` to a dataset; return how many were accepted.
+
+        Many executors call this at once. A retried task sends its ids again, which must not add them twice.
+        """
+
+    @abstractmethod
+    def start(self, dataset: str, hallucination_mitigation: bool) -> str:
+        """Start enhancing a dataset that is fully uploaded, and return the id of the run."""
+
+    @abstractmethod
+    def poll(self, run_id: str) -> Outcome:
+        """Report on a run without waiting for it."""
