@@ -1,0 +1,70 @@
+"""Sending experiments to an enhancement service and waiting for the outcome."""
+
+import logging
+import time
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from answerloom.backends.enhancement import RUNNING, TIMED_OUT, EnhancementService, Outcome
+from answerloom.operators.prompts import training_pairs
+from answerloom.session import local_table
+
+log = logging.getLogger(__name__)
+
+MAX_EXPERIMENTS = 10_000
+
+_REPORT = (
+    "experiment_name string, row_count bigint, hallucination_mitigation boolean, "
+    "run_id string, status string, download_url string, error string"
+)
+
+
+def enhance_experiments(
+    records: DataFrame,
+    id_column: str,
+    service: EnhancementService,
+    *,
+    hallucination_mitigation: bool = False,
+    wait_seconds: float = 1800,
+    poll_seconds: float = 2,
+) -> DataFrame:
+    """Upload the pairs of each ``experiment_name`` as a dataset, enhance it, and report one row for it.
+
+    The executors upload their own rows, so no experiment is ever in one place. A run that has not ended
+    after ``wait_seconds`` is reported as ``timed_out`` and left running.
+    """
+    pairs = training_pairs(records, "experiment_name", id_column).withColumnRenamed(id_column, "id")
+    receipts = pairs.mapInArrow(lambda batches: _upload(service, batches), "experiment_name string, n_pairs long")
+    sizes = receipts.groupBy("experiment_name").agg(F.sum("n_pairs")).orderBy("experiment_name")
+    uploaded = dict(sizes.limit(MAX_EXPERIMENTS + 1).collect())
+    if len(uploaded) > MAX_EXPERIMENTS:
+        raise ValueError(f"at most {MAX_EXPERIMENTS} experiments can be enhanced in one call")
+
+    run_ids = {name: service.start(name, hallucination_mitigation) for name in uploaded}
+    deadline = time.monotonic() + wait_seconds
+    report = []
+    for name, run_id in run_ids.items():
+        outcome = _wait(service, run_id, deadline, poll_seconds)
+        log.info("enhancing %s: %s", name, outcome.status)
+        report.append((name, uploaded[name], hallucination_mitigation, run_id, *outcome))
+    return local_table(records.sparkSession, report, _REPORT)
+
+
+def _upload(service: EnhancementService, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch["experiment_name"]
+        for name in pc.unique(names).to_pylist():
+            pairs = batch.filter(pc.equal(names, name)).drop_columns("experiment_name").to_pylist()
+            yield pa.record_batch({"experiment_name": [name], "n_pairs": [service.upload(name, pairs)]})
+
+
+def _wait(service: EnhancementService, run_id: str, deadline: float, poll_seconds: float) -> Outcome:
+    while (outcome := service.poll(run_id)).status == RUNNING:
+        if time.monotonic() >= deadline:
+            return Outcome(TIMED_OUT)
+        time.sleep(poll_seconds)
+    return outcome
