@@ -69,8 +69,11 @@ class FailingModel(DigestModel):
 
 
 def stand_in_model(model_type: str, **settings: Any) -> PretrainedModel:
-    """The real adapter for ``model_type``, with stand-ins in place of its libraries."""
-    return RUNTIMES[model_type](**{"name": STAND_IN, **settings, "importer": import_stand_in})
+    """The real adapter for ``model_type``, with stand-ins in place of its libraries.
+
+    It answers at once, so by default its prompts are not dealt out to tasks first.
+    """
+    return RUNTIMES[model_type](**{"name": STAND_IN, "prompts_per_task": None, **settings}, importer=import_stand_in)
 
 
 def import_stand_in(library: str) -> Any:

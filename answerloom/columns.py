@@ -33,9 +33,13 @@ class MissingColumnError(ValueError, KeyError):
         return self.args[0]
 
 
+def quoted(name: str) -> str:
+    """A name that Spark takes as one top-level column, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def data_fields(rows: DataFrame) -> list[StructField]:
@@ -88,5 +92,5 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_detail(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Record a fact about how each row was answered. Details cannot clash with the dataset's own columns."""
-    has_details = DETAILS in rows.columns
-    return rows.withColumn(DETAILS, F.col(DETAILS).withField(name, value) if has_details else F.struct(value.alias(name)))
+    details = F.col(DETAILS).withField(name, value) if DETAILS in rows.columns else F.struct(value.alias(name))
+    return rows.withColumn(DETAILS, details)

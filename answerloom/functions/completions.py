@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from answerloom.functions.json_text import is_json, kind_of, let, parse_exactly
+from answerloom.functions.expressions import let
+from answerloom.functions.json_text import is_json, kind_of, parse_exactly
 
 
 def request_body(prompt: Column, model: str, max_tokens: int, temperature: float) -> Column:

@@ -8,6 +8,8 @@ are plain text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from answerloom.functions.expressions import constant
+
 # The fields that mean "no value", quoted or not. They are the ones that pandas reads as missing.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -51,14 +53,20 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.when(field.endswith('"'), F.substring(field, 2, F.length(field) - 2)).otherwise(
-        F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    inside, after = (F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"({_PLAIN})', group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
     )
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def is_null_token(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    return F.array_contains(constant(null_tokens, "array<string>"), field)
 
 
 def null_if_token(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    return F.when(~field.isin(*null_tokens), field)
+    return F.when(~is_null_token(field, null_tokens), field)
 
 
 def possible_types(field: Column) -> Column:
@@ -79,3 +87,11 @@ def narrowest_type(types: Column) -> Column:
         .when(types == _BOOLEAN, "boolean")
         .otherwise("string")
     )
+
+
+def as_variant(field: Column, type_name: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """A field as a value of the :func:`narrowest_type` of its column, which can differ from row to row."""
+    value = F.when(field.isNull() | is_null_token(field, null_tokens), None)
+    for name in ("bigint", "double", "boolean"):
+        value = value.when(type_name == name, field.cast(name).cast("variant"))
+    return value.otherwise(field.cast("variant"))

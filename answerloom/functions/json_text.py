@@ -1,7 +1,7 @@
 """Strict, type-preserving access to JSON text.
 
-A JSON object is held as its *entries*: ``array<struct<key, value>>`` in written order, each value a
-variant. That keeps what a struct would lose: the order of keys, their case, and ``1`` against ``"1"``.
+A JSON object is held as its *fields*: a map from key to variant, in written order. That keeps what a
+struct would lose: the order of the keys, their case, and ``1`` against ``"1"``.
 """
 
 import secrets
@@ -19,8 +19,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from answerloom.functions.expressions import constant, let
+
 OBJECT = "map<string, variant>"
-ENTRIES = "array<struct<key: string, value: variant>>"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -41,11 +42,6 @@ _KINDS = {
 }
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
 def parse_exactly(text: Column, ddl: str) -> Column:
     """``struct<value: ddl>`` if ``text`` is exactly one strict JSON value of that shape, else null.
 
@@ -73,25 +69,26 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
-def object_entries(text: Column) -> Column:
-    """The entries of ``text`` if it is exactly one strict JSON object, else null."""
-    return F.map_entries(parse_exactly(text, OBJECT)["value"])
+def object_fields(text: Column) -> Column:
+    """The fields of ``text`` if it is exactly one strict JSON object, else null."""
+    return let(parse_exactly(text, OBJECT)["value"], last_of_each_key)
 
 
-def last_place(entries: Column, key: Column) -> Column:
-    """The index of the last entry with exactly that key; one past the end if there is none."""
-    return (F.size(entries) - F.array_position(F.reverse(entries["key"]), key)).cast("int")
+def last_of_each_key(parsed: Column) -> Column:
+    """A parsed map in which a repeated key has its first place and its last value."""
+    keys = F.map_keys(parsed)
+    distinct_keys = F.array_distinct(keys)
 
+    def last_value(key: Column) -> Column:
+        return F.element_at(F.map_values(parsed), -F.array_position(F.reverse(keys), key).cast("int"))
 
-def value_of(entries: Column, key: str) -> Column:
-    """The variant under exactly that key. Of a repeated key, the last value counts."""
-    return F.get(entries, last_place(entries, F.lit(key)))["value"]
+    rebuilt = F.map_from_arrays(distinct_keys, F.transform(distinct_keys, last_value))
+    return F.when(F.size(distinct_keys) < F.size(keys), rebuilt).otherwise(parsed)
 
 
 def kind_of(value: Column) -> Column:
     """``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
-    cases = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items())
-    return F.try_element_at(F.expr(f"map({cases})"), F.substring(F.schema_of_variant(value), 1, 3))
+    return constant(_KINDS, "map<string, string>")[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def as_type(value: Column, data_type: DataType) -> Column:
@@ -104,8 +101,9 @@ def as_type(value: Column, data_type: DataType) -> Column:
     converted = value.try_cast(data_type)
     if isinstance(data_type, StringType):
         # A variant prints 1.0 as 1, which would make it a copy of the integer.
-        is_fraction = F.schema_of_variant(value).rlike(r"^DECIMAL\((1[0-8]|[0-9]),0\)")
-        return F.when(is_fraction, F.concat(converted, F.lit(".0"))).otherwise(converted)
+        whole_decimals = constant([f"DECIMAL({digits},0)" for digits in range(1, 19)], "array<string>")
+        lost_its_point = F.array_contains(whole_decimals, F.schema_of_variant(value))
+        return F.when(lost_its_point, F.concat(converted, F.lit(".0"))).otherwise(converted)
     return F.when(_fits(value, data_type), converted)
 
 

@@ -1,6 +1,5 @@
 """Joining many rows to one row per key, when a single key may hold a large share of the rows."""
 
-import json
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from answerloom.columns import column
+from answerloom.functions.expressions import constant
 from answerloom.session import shuffle_partitions
 from answerloom.storage.scratch import materialize_measured
 
@@ -73,5 +73,5 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) ->
         hashed: min(-(-count // rows_per_salt), most)
         for hashed, count in frequent.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
     }
-    table = F.from_json(F.lit(json.dumps(salts)), "map<string, int>")
-    return F.when(key_hash.isin(list(salts)), F.try_element_at(table, key_hash)).otherwise(1)
+    # A map is searched from its start, so the many rows of other keys are turned away by a set first.
+    return F.when(key_hash.isin(list(salts)), constant(salts, "map<string, int>")[key_hash]).otherwise(1)

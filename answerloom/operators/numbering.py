@@ -9,11 +9,12 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType
 
 from answerloom.columns import column
+from answerloom.functions.expressions import constant
 from answerloom.session import shuffle_partitions
 
 MAX_RANGES = 1 << 16
@@ -68,8 +69,8 @@ def _even_ranges(rows: DataFrame, order_by: Sequence[str]) -> Column:
     probes = keys.sample(min(1.0, n_probes / max(keys.count(), 1)), seed=0).orderBy("key").limit(2 * n_probes)
     found = probes.select(F.to_json(F.array("key"))).collect()
     borders = [json.loads(probe[0])[0] for probe in found[_PROBES_PER_RANGE::_PROBES_PER_RANGE]]
-    table = _array_literal(borders, keys.schema["key"].dataType)
-    steps = _array_literal([1 << bit for bit in reversed(range(len(borders).bit_length()))], LongType())
+    table = constant(borders, ArrayType(keys.schema["key"].dataType))
+    steps = constant([1 << bit for bit in reversed(range(len(borders).bit_length()))], "array<bigint>")
 
     def bisect(passed: Column, step: Column) -> Column:
         ahead = (passed + step).cast("int")
@@ -81,7 +82,7 @@ def _even_ranges(rows: DataFrame, order_by: Sequence[str]) -> Column:
 def _offset(sizes: DataFrame) -> Column:
     size_of = dict(sizes.collect())
     offsets = accumulate((size_of.get(number, 0) for number in range(max(size_of, default=0))), initial=0)
-    return F.get(_array_literal(list(offsets), LongType()), F.col(_RANGE))
+    return F.get(constant(list(offsets), "array<bigint>"), F.col(_RANGE))
 
 
 def _join_group_offsets(ranged: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -92,9 +93,5 @@ def _join_group_offsets(ranged: DataFrame, sizes: DataFrame, within: Sequence[st
     return ranged.join(offsets, address == F.col("__address")).drop("__address")
 
 
-def _sum_before(value: Column, window) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
-
-
-def _array_literal(values: list, element_type: DataType) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerloom.columns import DETAILS, FAILURE, PROMPT, RESPONSE, column, data_fields, find_field, name_apart, spelling
+from answerloom.columns import (
+    DETAILS,
+    FAILURE,
+    HELPER_COLUMNS,
+    PROMPT,
+    RESPONSE,
+    column,
+    find_field,
+    name_apart,
+    spelling,
+)
 from answerloom.functions.templates import fill_template
 from answerloom.functions.text import NULL_TEXT, as_prompt_text
 
@@ -28,12 +38,11 @@ def build_prompts(
 
 def assemble(answered: DataFrame) -> DataFrame:
     """The rows as they are saved: no helper columns, and any details and failure as last columns."""
-    own = [field.name for field in data_fields(answered)]
     details = answered.schema[DETAILS].dataType.names if DETAILS in answered.columns else []
     added = {name: F.col(DETAILS)[name] for name in details}
     if FAILURE in answered.columns:
         added["failure"] = F.col(FAILURE)
-    return answered.select(*map(column, own), *name_apart(added, taken=own))
+    return answered.select("*", *name_apart(added, taken=answered.columns)).drop(*HELPER_COLUMNS)
 
 
 def training_pairs(results: DataFrame, *keep: str) -> DataFrame:

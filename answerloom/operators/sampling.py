@@ -1,11 +1,12 @@
 """Uniform samples of an exact size that are the same however the rows are stored or divided.
 
 Each row gets a draw key from its id and a salt. A sample of ``n`` is the ``n`` rows with the lowest
-keys, and the keys become its order. The ``n``-th key is found from histograms of the keys alone, so
-drawing is then a plain filter: the rows themselves are neither sorted nor shuffled.
+keys, and the keys become its order. The ``n``-th key is found from the ids alone, and drawing is then a
+plain filter: the rows themselves are neither sorted nor shuffled.
 """
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,11 +24,10 @@ from answerloom.storage.scratch import materialize_counted, materialize_measured
 # The source cap ignores the job's seed, so that jobs with different seeds start from the same rows.
 CAP_SALT = "src:42"
 
-HISTOGRAM_DIGITS = 3
-HISTOGRAM_SIZE = 16**HISTOGRAM_DIGITS
+MAX_FETCHED_KEYS = 100_000
 COPIES_PER_SLICE = 50_000
 
-_KEY_DIGITS = 32
+_KEY_SPACE = 16**32
 
 
 def sample_salt(seed: int) -> str:
@@ -78,23 +78,51 @@ class Cutoff(NamedTuple):
     n_taken: int
 
 
-def find_cutoff(rows: DataFrame, key: Column, n: int, n_rows: int) -> Cutoff:
-    """Find the ``n``-th lowest draw key, a few leading digits per pass.
+def find_cutoff(rows: DataFrame, key: Column, n: int, n_rows: int, max_keys: int = MAX_FETCHED_KEYS) -> Cutoff:
+    """Find the ``n``-th lowest draw key exactly, fetching no more than about ``max_keys`` keys.
 
-    No pass returns more than ``HISTOGRAM_SIZE`` counts. Sixteen million rows take two passes, and a
-    hundred trillion take four.
+    Keys are uniform, so the ``n``-th all but certainly lies in a narrow window around its expected value.
+    A pass counts the keys on either side of that window and fetches those inside, or only counts them too
+    if they are many. The search goes on in whichever part holds the key. A quarter of a billion rows take
+    one pass, and any number that can be stored takes two.
     """
-    prefix, n_candidates = "", n_rows
-    while len(prefix) < _KEY_DIGITS:
-        digits = _KEY_DIGITS if n_candidates <= HISTOGRAM_SIZE else len(prefix) + HISTOGRAM_DIGITS
-        histogram = rows.where(key.startswith(prefix)).groupBy(F.substring(key, 1, digits)).count().toArrow()
-        for prefix, n_candidates in sorted(zip(*histogram.to_pydict().values())):
-            if n <= n_candidates:
+    low, high, n_between = 0, _KEY_SPACE, n_rows
+    while high - low > 1:
+        width, margin = high - low, ceil(3 * sqrt(n_between)) + 8
+        start = low + width * max(n - margin, 0) // n_between
+        stop = low - (-width * min(n + margin, n_between) // n_between)
+        # Only repeated ids can put many rows into a stretch that has few different keys.
+        if n_between > max_keys >= n_rows * width / _KEY_SPACE:
+            start, stop = low, high
+        fetch = (start, stop) == (low, high) or n_rows * (stop - start) / _KEY_SPACE <= max_keys
+        for part_low, part_high, n_in_part in _count_parts(rows, key, (low, start, stop, high), fetch):
+            if n <= n_in_part:
+                low, high, n_between = part_low, part_high, n_in_part
                 break
-            n -= n_candidates
+            n -= n_in_part
         else:
             raise RuntimeError("the table has lost rows while it was being sampled")
-    return Cutoff(prefix, n_candidates, n)
+    return Cutoff(_as_key(low), n_between, n)
+
+
+def _count_parts(rows: DataFrame, key: Column, borders: tuple[int, ...], fetch: bool) -> list[tuple[int, int, int]]:
+    """The bounds and sizes of the parts before, in and after a window; with ``fetch``, of each key in it."""
+    low, start, stop, high = borders
+    drawn = F.col("key")
+    part = F.when(drawn < _as_key(start), "before").when(drawn > _as_key(stop - 1), "after")
+    keys = rows.select(key.alias("key"))
+    if high - low < _KEY_SPACE:
+        keys = keys.where(drawn.between(_as_key(low), _as_key(high - 1)))
+    counted = keys.groupBy(part.otherwise(drawn if fetch else "window")).count().toArrow()
+    named = {"before": (low, start), "window": (start, stop), "after": (stop, high)}
+    return sorted(
+        (*(named.get(name) or (int(name, 16), int(name, 16) + 1)), count)
+        for name, count in zip(*counted.to_pydict().values())
+    )
+
+
+def _as_key(number: int) -> str:
+    return f"{number:032x}"
 
 
 def _lowest(rows: DataFrame, key: Column, n: int, n_rows: int) -> DataFrame:

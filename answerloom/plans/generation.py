@@ -52,12 +52,21 @@ class Selection:
 
 @dataclass(frozen=True)
 class JobResult:
-    """A finished job. ``rows`` are read from the saved output, so using them asks no model."""
+    """A finished job. Its rows are read from what it saved, so using them asks no model."""
 
+    spark: SparkSession
     output: Output
     counts: StageCounts
-    rows: DataFrame
-    set_aside: DataFrame | None = None
+    quarantined: Output | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.output.read(self.spark)
+
+    @property
+    def set_aside(self) -> DataFrame | None:
+        """The rows that got no response, each with its ``failure``, if the job can set any aside."""
+        return self.quarantined and self.quarantined.read(self.spark)
 
 
 class GenerationJob:
@@ -139,7 +148,7 @@ class GenerationJob:
             selection.n_source, selection.n_loaded, selection.n_sampled, n_prompted, n_prompted, output.n_rows
         )
         log.info("experiment %s is complete: %s", self.config.experiment_name, counts)
-        return JobResult(output, counts, output.read(self.spark), failed and failed.read(self.spark))
+        return JobResult(self.spark, output, counts, failed)
 
     def publish(self, stored: DataFrame) -> Output:
         """Like :meth:`save`, for answered rows that are read from storage and stand in any order."""

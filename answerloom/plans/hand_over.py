@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from answerloom.operators.prompts import training_pairs
 from answerloom.plans.generation import GenerationJob

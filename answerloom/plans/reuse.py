@@ -56,10 +56,11 @@ def resume_from_replies(job: GenerationJob, replies: DataFrame, source: Source |
     """
     selection = job.select(job.load(source))
     paid = earliest_completions(replies.where(F.col("experiment_name") == job.config.experiment_name))
-    paid = paid.select(F.col("record_id").cast("string").alias(ROW_ID), F.struct("call_id", "completion").alias(_REUSED))
-    reused = F.col(_REUSED)
+    row_id, reused = F.col("record_id").cast("string"), F.col(_REUSED)
+    paid = paid.select(row_id.alias(ROW_ID), F.struct("call_id", "completion").alias(_REUSED))
     prompts = job.prompt(replace(selection, rows=selection.rows.join(paid, ROW_ID, "left")))
-    answered = job.answer(prompts.withColumn(RESPONSE, reused["completion"]), selection.n_sampled, where=reused.isNull())
+    prompts = prompts.withColumn(RESPONSE, reused["completion"])
+    answered = job.answer(prompts, selection.n_sampled, where=reused.isNull())
 
     counted = Observation()
     answered = answered.observe(counted, F.count(reused).alias("n_reused"))

@@ -1,6 +1,7 @@
 """The checks that guard every job before any row is read or any model is paid for."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from answerloom.backends.endpoint import Endpoint
 from answerloom.backends.model import Model
@@ -37,11 +38,14 @@ def check_job(
 def choose_backend(config: JobConfig, *, stand_in: bool = False) -> Model | Endpoint:
     """The backend that the job's settings describe; with ``stand_in``, one that costs nothing. Loads nothing."""
     _check_model_type(config)
-    if config.generation.type == API:
-        return (stand_in_endpoint if stand_in else Endpoint)(**config.generation.api)
     settings = {name: value for name, value in config.model.items() if name != "type"}
-    model_type = config.model["type"]
-    return stand_in_model(model_type, **settings) if stand_in else RUNTIMES[model_type](**settings)
+    try:
+        if config.generation.type == API:
+            return (stand_in_endpoint if stand_in else Endpoint)(**config.generation.api)
+        model_type = config.model["type"]
+        return stand_in_model(model_type, **settings) if stand_in else RUNTIMES[model_type](**settings)
+    except TypeError as error:
+        raise JobError("settings", f"a setting of the backend is missing or unknown: {error}") from error
 
 
 def _check_model_type(config: JobConfig) -> None:
@@ -50,7 +54,7 @@ def _check_model_type(config: JobConfig) -> None:
         raise JobError("model_type", f"model.type is {model_type!r}, but must be one of {', '.join(RUNTIMES)}")
 
 
-def _blame(setting: str, check, value) -> None:
+def _blame(setting: str, check: Callable[[Any], Any], value: Any) -> None:
     try:
         check(value)
     except (ValueError, LookupError) as error:

@@ -21,7 +21,8 @@ def generate_api_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETRIED_REQUESTS_SQL = f"""
 WITH asked AS (
-    SELECT record_id, prompt, CASE md5(prompt)[1] WHEN '1' THEN 3 WHEN '2' THEN 3 WHEN '3' THEN 2 ELSE 1 END AS attempts,
+    SELECT record_id, prompt,
+           CASE md5(prompt)[1] WHEN '1' THEN 3 WHEN '2' THEN 3 WHEN '3' THEN 2 ELSE 1 END AS attempts,
            CASE md5(prompt)[1] WHEN '0' THEN 'http_400' WHEN '1' THEN 'http_503' WHEN '4' THEN 'no_text' END AS failure
     FROM {sql.first_instructions(sql.DETAILED)}
 )

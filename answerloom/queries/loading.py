@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from answerloom.columns import ROW_ID, ROW_ORDER
-from answerloom.operators.identity import identify
 from answerloom.operators.numbering import number_rows
 from answerloom.operators.union import stack
 from answerloom.queries import sql
 from answerloom.queries.common import MAIN_DATASET, read_table, scratch_outputs, table_source
 from answerloom.sources import csv_contents, json_lines
-from answerloom.sources.csv_contents import CsvFiles, parse_contents
+from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.hub import split_path, stage_shards
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_records import describe_columns
@@ -26,7 +25,7 @@ def _after_quarantine(source: Source) -> DataFrame:
 
 def scan_csv_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite each bundle's files by header name, in list order, and quarantine the broken ones."""
-    files = CsvFiles(parse_contents(read_table(spark, data_dir, "csv_files")), "file_id").landed()
+    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
     scratch_outputs(spark).quarantine.save(files.broken(), "input")
     fields = (files.field(name).alias(name) for name in ("text", "label", "score", "topic"))
     return files.numbered_records(["bundle_name"]).select("bundle_name", "file_id", "record_no", "row_no", *fields)
@@ -43,8 +42,7 @@ FROM {sql.CSV_RECORDS}
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bundle's united columns, with their order and the types that fit all of their values."""
-    files = CsvFiles(parse_contents(read_table(spark, data_dir, "csv_files")), "file_id")
-    return files.describe_bundles("bundle_name")
+    return csv_contents.describe_bundles(read_table(spark, data_dir, "csv_files"), "bundle_name", "file_id")
 
 
 CSV_SCHEMA_SQL = rf"""
@@ -52,7 +50,9 @@ WITH headers AS (
     SELECT DISTINCT bundle_name, file_id, column_name, list_position(header, column_name) AS place
     FROM (SELECT *, unnest(header) AS column_name FROM {sql.CSV_FILES} WHERE verdict = 'ok')
 ),
-names AS (SELECT bundle_name, column_name, min([file_id, place]) AS seen, count(*) AS n_files FROM headers GROUP BY ALL),
+names AS (
+    SELECT bundle_name, column_name, min([file_id, place]) AS seen, count(*) AS n_files FROM headers GROUP BY ALL
+),
 cells AS (
     SELECT names.*, record_no, {sql.csv_field("column_name")} AS value
     FROM names LEFT JOIN {sql.CSV_RECORDS} USING (bundle_name)
@@ -119,8 +119,8 @@ FROM {sql.LINES} WHERE status = 'loaded'
 
 def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a JSON Lines dataset whose keys drift, with their order and their types."""
-    records = identify(json_lines.loaded_lines(json_lines.parse_lines(_distinct_lines(spark, data_dir))), "line_id")
-    columns = number_rows(materialize(describe_columns(records), "columns"), ["first_seen"], "column_no")
+    records = json_lines.loaded_lines(json_lines.parse_lines(_distinct_lines(spark, data_dir)))
+    columns = number_rows(materialize(describe_columns(records, ["line_id"]), "columns"), ["first_seen"], "column_no")
     return columns.select("column_name", columns.column_no.cast("int"), "column_type", "n_present", "n_null")
 
 

@@ -26,7 +26,7 @@ from answerloom.queries.common import (
     table_source,
 )
 from answerloom.session import local_table
-from answerloom.sources.csv_contents import CsvFiles, parse_contents
+from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.hub import ADDRESS, select_split
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_lines import load_lines
@@ -66,7 +66,7 @@ SELECT * EXCLUDE (prompt), prompt || 'resp:' || md5(prompt) AS generated_respons
 def run_hub_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every hub split in full with the bulk runtime, and save each as its own Parquet output."""
     job = stand_in_job(spark, "instruction", stand_in_model("vllm"), output_format="parquet")
-    # Encoding the parts keeps a slash in a dataset's name from being mistaken for a separator.
+    # Encoding the parts keeps any tilde in them from being mistaken for the separator.
     name = F.concat_ws("~", *(F.url_encode(F.col(level)) for level in ADDRESS))
     return job.run_per_group(table_source(spark, data_dir, "hub_records"), ADDRESS, name).read(spark)
 
@@ -81,7 +81,7 @@ QUALIFY row_number() OVER (PARTITION BY dataset_name, subset_name, split_name, i
 def run_bundle_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each CSV bundle's distinct texts to the completion endpoint, and save one experiment per bundle."""
     job = stand_in_job(spark, "text", stand_in_endpoint(), prompt_template=DETAILED_TEMPLATE)
-    files = CsvFiles(parse_contents(read_table(spark, data_dir, "csv_files")), "file_id").landed()
+    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
     bundles = files.as_bundles("bundle_name", "text", keep=["file_id", "record_no"])
     saved = job.run_per_group(bundles, ["bundle_name"], F.col("bundle_name"))
     return saved.read(spark).select("bundle_name", "file_id", "record_no", "text", RESPONSE, PROMPT)

@@ -19,9 +19,10 @@ def duplicate_report(rows: DataFrame, text_column: str, id_column: str, places:
     ``n_places`` counts the distinct values of the columns ``places`` among the text's rows.
     """
     text = column(text_column)
-    per_place = rows.groupBy(text, *map(column, places)).agg(F.min(column(id_column)).alias("id"), F.count("*").alias("n"))
     return (
-        per_place.groupBy(text)
+        rows.groupBy(text, *map(column, places))
+        .agg(F.min(column(id_column)).alias("id"), F.count("*").alias("n"))
+        .groupBy(text)
         .agg(F.min("id").alias("kept_id"), F.sum("n").alias("n_rows"), F.count("*").alias("n_places"))
         .where(F.col("n_rows") > 1)
         .select("kept_id", text, "n_rows", (F.col("n_rows") - 1).alias("n_dropped"), "n_places")

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    LongType,
     MapType,
     NullType,
     StringType,
@@ -30,7 +31,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from answerloom.columns import column, name_apart, spelling
+from answerloom.columns import column, quoted, spelling
 from answerloom.functions.text import LOSSLESS_JSON, as_text
 from answerloom.functions.times import TIME_TYPES, from_epoch_millis, to_epoch_millis
 from answerloom.storage.filesystem import literal_path, partition_key
@@ -49,6 +50,7 @@ STANDARD_CSV = {
 }
 
 _NESTED_TYPES = (ArrayType, MapType, StructType)
+_UNFIT_FOR_JSON = (*TIME_TYPES, DoubleType, FloatType)
 _SPLIT = "answerloom_output"
 _FRAMED = f"line string, {_SPLIT} string"
 
@@ -62,23 +64,27 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
     """Write part files into a new folder; the column ``split_by`` instead becomes a subfolder per value."""
     check_format(output_format)
     schema = StructType([field for field in rows.schema if field.name != split_by])
-    split = [] if split_by is None else [partition_key(column(split_by)).alias(_SPLIT)]
+    split = [] if split_by is None else [_SPLIT]
+    if split:
+        rows = rows.withColumn(_SPLIT, partition_key(column(split_by))).drop(split_by)
     if output_format == "parquet":
         file_format, options = "parquet", {}
-        encoded = rows.select(*(_for_parquet(field) for field in schema), *split)
+        encoded = rows
     elif output_format == "csv":
+        # Unquoted, a lone empty field would be an empty line, which readers skip.
         file_format, options = "csv", {**STANDARD_CSV, "quoteAll": len(schema) == 1}
-        encoded = rows.select(*_encode(schema, _to_csv_field), *split)
+        encoded = _convert(rows, schema, _is_not_text, _to_csv_field).toDF(*map(spelling, schema), *split)
     elif output_format == "jsonl" and _has_plain_names(schema):
         file_format, options = "json", LOSSLESS_JSON
-        encoded = rows.select(*_encode(schema, _to_json_value), *split)
+        encoded = _convert(rows, schema, _differs_in_json, _to_json_value)
     else:
         # A file that Spark closed early would hold half an array.
         file_format, options = "text", {"maxRecordsPerFile": 0}
-        record = F.to_json(F.struct(*_encode(schema, _to_json_value)), LOSSLESS_JSON)
-        encoded = rows.select(record.alias("line"), *split)
-        encoded = _as_arrays(encoded) if output_format == "json" else encoded
-    encoded.write.options(**options).save(path, file_format, partitionBy=[_SPLIT] if split else None)
+        record = F.struct(*(column(field.name).alias(spelling(field)) for field in schema))
+        converted = _convert(rows, schema, _differs_in_json, _to_json_value)
+        lines = converted.select(F.to_json(record, LOSSLESS_JSON).alias("line"), *split)
+        encoded = _as_arrays(lines) if output_format == "json" else lines
+    encoded.write.options(**options).save(path, file_format, partitionBy=split or None)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], output_format: str, schema: StructType) -> DataFrame:
@@ -87,20 +93,20 @@ def read_records(spark: SparkSession, paths: Sequence[str], output_format: str,
     reader = spark.read.options(recursiveFileLookup=True, mode="FAILFAST")
     paths = list(map(literal_path, paths))
     if output_format == "parquet":
-        stored = spark.range(0).select(*_nulls(schema))
-        return reader.schema(stored.select(*map(_for_parquet, schema)).schema).parquet(*paths)
+        return reader.schema(schema).parquet(*paths)
     if output_format == "csv":
-        texts = StructType([StructField(field.name, StringType()) for field in schema])
-        return _decode(reader.options(**STANDARD_CSV).csv(paths, texts), schema, _from_csv_field)
-    written = spark.range(0).select(*_nulls(schema)).select(*_encode(schema, _to_json_value)).schema.toNullable()
+        texts = StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in schema])
+        return _convert(reader.options(**STANDARD_CSV).csv(paths, texts), schema, _is_not_text, _from_csv_field)
+    written = _retype(schema, TIME_TYPES, LongType())
     if output_format == "jsonl" and _has_plain_names(schema):
-        return _decode(reader.json(paths, written), schema, _from_json_value)
-    lines, line = reader.text(paths), F.col("value")
-    if output_format == "json":
-        lines, line = lines.where(~line.isin("]", "[]")), F.substr(line, F.lit(2))
-    record = F.from_json(line, written, {"mode": "FAILFAST"})
-    renamed = StructType([StructField(field.name, stored.dataType) for field, stored in zip(schema, written)])
-    return _decode(lines.select(F.inline(F.array(record.cast(renamed)))), schema, _from_json_value)
+        records = reader.json(paths, written)
+    else:
+        lines, line = reader.text(paths), F.col("value")
+        if output_format == "json":
+            lines, line = lines.where(~line.isin("]", "[]")), F.substr(line, F.lit(2))
+        spelled = StructType([StructField(spelling(field), field.dataType) for field in written])
+        records = lines.select(F.inline(F.array(F.from_json(line, spelled, {"mode": "FAILFAST"}).cast(written))))
+    return _convert(records, schema, lambda data_type: _holds(data_type, TIME_TYPES), _from_json_value)
 
 
 def scan_without_columns(spark: SparkSession, paths: Sequence[str], output_format: str) -> DataFrame:
@@ -120,20 +126,27 @@ def _has_plain_names(schema: StructType) -> bool:
     return all(spelling(field) == field.name for field in schema)
 
 
-def _nulls(schema: StructType) -> list[Column]:
-    return [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
-
+def _convert(
+    rows: DataFrame,
+    schema: StructType,
+    applies: Callable[[DataType], bool],
+    convert: Callable[[Column, DataType], Column],
+) -> DataFrame:
+    """Convert those columns whose type in ``schema`` needs it."""
+    converted = {
+        field.name: convert(column(field.name), field.dataType).alias(field.name, metadata=field.metadata)
+        for field in schema
+        if applies(field.dataType)
+    }
+    return rows.select(*(converted.get(name, quoted(name)) for name in rows.columns)) if converted else rows
 
-def _encode(schema: StructType, encode: Callable[[Column, DataType], Column]) -> list[Column]:
-    return [encode(column(field.name), field.dataType).alias(spelling(field)) for field in schema]
 
+def _is_not_text(data_type: DataType) -> bool:
+    return not isinstance(data_type, StringType)
 
-def _decode(stored: DataFrame, schema: StructType, decode: Callable[[Column, DataType], Column]) -> DataFrame:
-    return stored.select(*name_apart({spelling(field): decode(column(field.name), field.dataType) for field in schema}))
 
-
-def _for_parquet(field: StructField) -> Column:
-    return column(field.name).cast("string") if isinstance(field.dataType, NullType) else column(field.name)
+def _differs_in_json(data_type: DataType) -> bool:
+    return _holds(data_type, _UNFIT_FOR_JSON)
 
 
 def _to_csv_field(value: Column, data_type: DataType) -> Column:
@@ -158,7 +171,7 @@ def _to_json_value(value: Column, data_type: DataType) -> Column:
             return to_epoch_millis(leaf, leaf_type)
         return F.when(F.abs(leaf) < float("inf"), leaf)
 
-    return _map_leaves(value, data_type, (*TIME_TYPES, DoubleType, FloatType), convert)
+    return _map_leaves(value, data_type, _UNFIT_FOR_JSON, convert)
 
 
 def _from_json_value(value: Column, data_type: DataType) -> Column:
@@ -191,6 +204,18 @@ def _holds(data_type: DataType, leaf_types: tuple) -> bool:
     return isinstance(data_type, leaf_types)
 
 
+def _retype(data_type: DataType, leaf_types: tuple, replacement: DataType) -> DataType:
+    """The type, nullable throughout, with ``replacement`` in place of the ``leaf_types``."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_retype(data_type.elementType, leaf_types, replacement))
+    if isinstance(data_type, MapType):
+        return MapType(data_type.keyType, _retype(data_type.valueType, leaf_types, replacement))
+    if isinstance(data_type, StructType):
+        types = (_retype(field.dataType, leaf_types, replacement) for field in data_type)
+        return StructType([StructField(old.name, new, metadata=old.metadata) for old, new in zip(data_type, types)])
+    return replacement if isinstance(data_type, leaf_types) else data_type
+
+
 def _as_arrays(lines: DataFrame) -> DataFrame:
     """Add brackets and commas, so that the lines that end up in one file form one array."""
     if _SPLIT not in lines.columns:

@@ -7,10 +7,11 @@ when it is complete, so a failed run changes nothing. The output that it replace
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from answerloom.storage.filesystem import FileSystem, partition_names, unique_na
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_SCHEMA"
+_UNSAFE = re.compile(r"\A[._]|[/\\:%\x00-\x1f]")
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,7 @@ class OutputFolder:
 
     def path_of(self, name: str, output_format: str) -> str:
         """Unsafe characters are percent-encoded, so no name can leave the folder or be hidden in it."""
-        entry = quote(name, safe="") + "." + quote(output_format, safe="").replace(".", "%2E")
-        return f"{self.root}/" + (f"%{ord(entry[0]):X}{entry[1:]}" if entry[0] in "._" else entry)
+        return f"{self.root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", f"{name}.{output_format}")
 
     def save(self, rows: DataFrame, name: str, output_format: str = "jsonl") -> Output:
         """Save ``rows`` as one experiment, replacing any earlier output of that name and format."""
@@ -120,8 +121,8 @@ class OutputFolder:
 
     def entries(self) -> list[tuple[str, str]]:
         """The name and format of everything in the folder, known format or not."""
-        visible = (entry.rpartition(".") for entry in self._files.list_names(self.root) if entry[0] not in "._")
-        return [(unquote(name), unquote(extension)) for name, dot, extension in visible if dot]
+        visible = (unquote(entry) for entry in self._files.list_names(self.root) if entry[0] not in "._")
+        return [tuple(entry.rsplit(".", 1)) for entry in visible if "." in entry]
 
     @property
     def quarantine(self) -> "OutputFolder":

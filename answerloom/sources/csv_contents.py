@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerloom.columns import ROW_ID, ROW_ORDER, column, name_apart
+from answerloom.columns import ROW_ID, ROW_ORDER, name_apart, quoted
 from answerloom.functions import csv_text
+from answerloom.functions.expressions import let
 from answerloom.functions.text import CSV_NULL_TEXT
 from answerloom.operators.identity import identify
 from answerloom.operators.lookup import join_lookup
@@ -23,8 +24,6 @@ from answerloom.storage.scratch import materialize_measured
 OK = "ok"
 HEADER_NO = -1
 
-_TYPES = ("bigint", "double", "boolean")
-
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``verdict`` and, unless the file is broken, ``lines``: its header and records."""
@@ -32,7 +31,7 @@ def _split(files: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.size(written) == 0, "no_header")
         .when(csv_text.ends_inside_quotes(F.try_element_at(written, F.lit(-1))), "open_quote")
-        .when(F.array_max(F.transform(lines, lambda line: F.size(line))) > F.size(F.get(lines, 0)), "long_record")
+        .when(F.array_max(F.transform(lines, F.array_size)) > F.size(F.get(lines, 0)), "long_record")
         .otherwise(OK)
     )
     return (
@@ -44,143 +43,178 @@ def _split(files: DataFrame) -> DataFrame:
     )
 
 
+def _profile(lines: Column, null_tokens: tuple[str, ...]) -> Column:
+    """For each name in a file's header: its ``place``, its number of values and the ``types`` that fit them all."""
+    header = F.get(lines, 0)
+
+    def judge(values: Column) -> Column:
+        def narrow(types: Column, value: Column) -> Column:
+            return F.when(types == 0, 0).otherwise(types.bitwiseAND(csv_text.possible_types(value)))
+
+        types = F.when(F.size(values) > 0, F.aggregate(values, F.lit(-1), narrow))
+        return F.struct(F.size(values).alias("n_values"), types.alias("types"))
+
+    def profile(name: Column, place: Column) -> Column:
+        fields = F.transform(lines, lambda line, at: F.when(at > 0, F.get(line, place)))
+        values = F.filter(fields, lambda field: ~csv_text.is_null_token(field, null_tokens))
+        return F.struct(name.alias("column_name"), place.alias("place"), let(values, judge).alias("values"))
+
+    def is_first_of_its_name(profiled: Column) -> Column:
+        return F.array_position(header, profiled["column_name"]) == profiled["place"] + 1
+
+    return F.filter(F.transform(header, profile), is_first_of_its_name)
+
+
+def _describe(profiles: DataFrame, file_column: str, within: Sequence[str] = ()) -> DataFrame:
+    """Merge the files' profiles into one row per group of files and column."""
+    # An inner explode would make Spark parse each file once more, only to test the profile for null.
+    columns = profiles.select(*within, file_column, "n_records", F.inline_outer("profile")).dropna(subset="place")
+    return columns.groupBy(*within, "column_name").agg(
+        csv_text.narrowest_type(F.bit_and("values.types")).alias("column_type"),
+        F.min(F.struct(file_column, "place")).alias("first_seen"),
+        F.count("*").alias("n_files"),
+        F.sum("values.n_values").alias("n_values"),
+        F.sum(F.when(F.col("place") == 0, F.col("n_records"))).alias("n_led"),
+    )
+
+
+def _n_records(lines: Column) -> Column:
+    return (F.array_size(lines) - 1).cast("bigint")
+
+
 def check_files(files: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace each ``content`` by its ``verdict`` and, for sound files, by their measures."""
     lines = F.col("lines")
     header = F.get(lines, 0)
     measures = {
         "n_columns": F.array_size(header),
-        "n_records": (F.array_size(lines) - 1).cast("bigint"),
+        "n_records": _n_records(lines),
         "n_short": F.array_size(F.filter(lines, lambda line: F.size(line) < F.size(header))).cast("bigint"),
         "has_text": F.array_contains(header, text_column),
     }
     return _split(files).withColumns(measures).drop("lines")
 
 
-def parse_contents(files: DataFrame) -> DataFrame:
-    """Turn each ``content`` into rows of ``record_no``, ``fields`` and the file's ``header``.
+def describe_bundles(
+    files: DataFrame, bundle_column: str, file_column: str, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS
+) -> DataFrame:
+    """One row per bundle and header name of its sound files, judged by all of the column's values.
 
-    Every file, broken ones too, also has one row numbered ``HEADER_NO``. All rows carry their file's
-    ``verdict`` and ``n_records``.
+    ``column_no`` ranks the columns by first appearance. ``column_type`` is the first of ``bigint``, ``double``,
+    ``boolean`` and ``string`` that fits. ``n_null`` counts the bundle's records that have no value for it.
     """
     lines = F.col("lines")
+    profiles = _split(files).withColumns({"n_records": _n_records(lines), "profile": _profile(lines, null_tokens)})
+    bundle = Window.partitionBy(bundle_column)
+    # Exactly one column leads each file, so ``n_led`` adds up to the bundle's number of records.
+    return _describe(profiles, file_column, [bundle_column]).select(
+        bundle_column,
+        "column_name",
+        (F.row_number().over(bundle.orderBy("first_seen")) - 1).alias("column_no"),
+        "column_type",
+        "n_files",
+        (F.sum("n_led").over(bundle) - F.col("n_values")).alias("n_null"),
+    )
+
+
+def parse_contents(files: DataFrame, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS) -> DataFrame:
+    """Turn each ``content`` into rows of ``record_no`` and ``fields``, with the file's ``header`` as one string.
+
+    Every file, broken ones too, also has a row numbered ``HEADER_NO``, which alone holds the file's
+    ``verdict``, ``n_records`` and ``profile``.
+    """
+    lines, at = F.col("lines"), F.coalesce("at", F.lit(0))
+    summary = {
+        "header": F.array_join(F.transform(F.get(lines, 0), F.url_encode), ","),
+        "n_records": _n_records(lines),
+        "profile": _profile(lines, null_tokens),
+    }
     return (
         _split(files)
-        .withColumns({"header": F.get(lines, 0), "n_records": (F.array_size(lines) - 1).cast("bigint")})
-        .select("*", F.posexplode_outer(lines).alias("record_no", "fields"))
-        .withColumn("record_no", (F.coalesce("record_no", F.lit(0)) + HEADER_NO).cast("bigint"))
-        .drop("lines")
+        .withColumns(summary)
+        .select("*", F.posexplode_outer(lines).alias("at", "fields"))
+        .withColumns({name: F.when(at == 0, F.col(name)) for name in ("verdict", "n_records", "profile")})
+        .withColumn("record_no", (at + HEADER_NO).cast("bigint"))
+        .drop("lines", "at")
     )
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The rows of :func:`parse_contents`. ``file_column`` identifies the files and gives their order."""
+    """The stored rows of :func:`parse_contents`. ``file_column`` identifies the files and gives their order."""
 
     parsed: DataFrame
     file_column: str
-    null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS
-    n_records: int | None = None
-    n_broken: int | None = None
-
-    def landed(self) -> "CsvFiles":
-        """Parse once, for use by several of the other methods."""
-        parsed, counts = materialize_measured(
-            self.parsed,
-            "csv-records",
-            n_records=F.count_if(F.col("record_no") != HEADER_NO),
-            n_broken=F.count_if(F.col("verdict") != OK),
-        )
-        return CsvFiles(parsed, self.file_column, self.null_tokens, **counts)
+    null_tokens: tuple[str, ...]
+    n_records: int | None
+    n_broken: int
+
+    @classmethod
+    def parse(
+        cls, files: DataFrame, file_column: str, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS
+    ) -> "CsvFiles":
+        """Parse a table of ``content`` once, for use by any number of the other methods."""
+        parsed, counts = materialize_measured(parse_contents(files, null_tokens), "csv-records", **cls.counts())
+        return cls(parsed, file_column, null_tokens, **counts)
+
+    @staticmethod
+    def counts() -> dict[str, Column]:
+        return {"n_records": F.count_if(F.col("record_no") > HEADER_NO), "n_broken": F.count_if(F.col("verdict") != OK)}
 
     def field(self, name: str) -> Column:
         """A record's field under exactly that header, as written; null if absent or a null token."""
-        place = F.nullif(F.array_position("header", name), F.lit(0)).cast("int")
-        return csv_text.null_if_token(F.try_element_at("fields", place), self.null_tokens)
+        place = F.find_in_set(F.url_encode(F.lit(name)), F.col("header")) - 1
+        return csv_text.null_if_token(F.get("fields", place), self.null_tokens)
 
     def records(self) -> DataFrame:
-        return self.parsed.where(F.col("record_no") != HEADER_NO)
+        return self.parsed.where(F.col("record_no") > HEADER_NO)
+
+    def sound(self) -> DataFrame:
+        """One row for each file that loads."""
+        return self.parsed.where(F.col("verdict") == OK)
+
+    def broken(self) -> DataFrame:
+        """One row for each file that does not, with the ``reason``."""
+        faults = self.parsed.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason")
+        return faults.drop("header", "n_records", "profile", "record_no", "fields")
 
     def numbered_records(self, within: Sequence[str] = ()) -> DataFrame:
         """The records with ``row_no``, which counts on from file to file within each group of files."""
-        headers = self.parsed.where((F.col("record_no") == HEADER_NO) & (F.col("verdict") == OK))
-        sizes = headers.select(*within, self.file_column, "n_records")
+        sizes = self.sound().select(*within, self.file_column, "n_records")
         starts = number_rows(sizes, [self.file_column], "row_no", within=within, weight=F.col("n_records"))
         records = join_lookup(self.records(), starts.select(self.file_column, "row_no"), [self.file_column])
         return records.withColumn("row_no", F.col("row_no") + F.col("record_no"))
 
-    def broken(self) -> DataFrame:
-        """The files that give no rows, each with the ``reason``."""
-        faults = self.parsed.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason")
-        return faults.drop("header", "n_records", "record_no", "fields")
-
-    def describe_columns(self, within: Sequence[str] = ()) -> DataFrame:
-        """One row per group of files and header name, judged by all of the column's values.
-
-        ``column_type`` is the first of ``bigint``, ``double``, ``boolean`` and ``string`` that fits them
-        all. ``first_seen`` sorts the columns by first appearance.
-        """
-        is_header = F.col("record_no") == HEADER_NO
-        value = csv_text.null_if_token(F.when(~is_header, F.get("fields", "place")), self.null_tokens)
-        cells = (
-            self.parsed.select("*", F.posexplode("header").alias("place", "column_name"))
-            .where(F.array_position("header", F.col("column_name")) == F.col("place") + 1)
-            .withColumn("value", value)
-        )
-        places = cells.groupBy(*within, "column_name", "place").agg(
-            F.min(self.file_column).alias("file"),
-            F.bit_and(csv_text.possible_types(F.col("value"))).alias("types"),
-            F.count_if(is_header).alias("n_files"),
-            F.count("value").alias("n_values"),
-            F.count_if(~is_header & (F.col("place") == 0)).alias("n_led"),
-        )
-        return places.groupBy(*within, "column_name").agg(
-            csv_text.narrowest_type(F.bit_and("types")).alias("column_type"),
-            F.min(F.struct("file", "place")).alias("first_seen"),
-            *(F.sum(count).alias(count) for count in ("n_files", "n_values", "n_led")),
-        )
-
-    def describe_bundles(self, bundle_column: str) -> DataFrame:
-        """:meth:`describe_columns` per bundle, with each column's ``column_no`` and ``n_null``."""
-        bundle = Window.partitionBy(bundle_column)
-        # Exactly one column leads each record, so ``n_led`` adds up to the bundle's number of records.
-        return self.describe_columns([bundle_column]).select(
-            bundle_column,
-            "column_name",
-            (F.row_number().over(bundle.orderBy("first_seen")) - 1).alias("column_no"),
-            "column_type",
-            "n_files",
-            (F.sum("n_led").over(bundle) - F.col("n_values")).alias("n_null"),
-        )
-
     def as_source(self, text_column: str | None, keep: Sequence[str] = ()) -> Source:
         """All files as one dataset with inferred types. The text column stays as it was written."""
-        described = collect_columns(self.describe_columns().select("column_name", "column_type", "first_seen"))
-        values = {name: self.field(name).cast("string" if name == text_column else kind) for name, kind in described}
+        types = self._column_types()
+        values = {name: self.field(name).cast("string" if name == text_column else types[name]) for name in types}
         return self._source(self.records(), values, keep)
 
     def as_bundles(self, bundle_column: str, text_column: str, keep: Sequence[str] = ()) -> Source:
-        """Many datasets in one table, each typed by its own values; so the columns are variants.
+        """Many datasets in one table. Each is typed by its own values, so the columns are variants.
 
         The text column is a string. Like any other, it is null in a bundle that lacks it.
         """
-        described = self.describe_columns([bundle_column]).where(F.col("column_type").isin(*_TYPES))
-        types = F.map_from_entries(F.collect_list(F.struct("column_name", "column_type")))
-        headers = self.parsed.where(F.col("record_no") == HEADER_NO).select(self.file_column, F.posexplode("header"))
-        names = collect_columns(headers.groupBy("col").agg(F.min(F.struct(self.file_column, "pos")).alias("first_seen")))
-        records = join_lookup(
-            self.records(), described.groupBy(bundle_column).agg(types.alias("types")), [bundle_column], "left"
-        )
-        values = {name: self._as_variant(name, F.try_element_at("types", F.lit(name))) for (name,) in names}
-        return self._source(records, {**values, text_column: self.field(text_column)}, [bundle_column, *keep])
-
-    def _as_variant(self, name: str, column_type: Column) -> Column:
-        field = self.field(name)
-        typed = (F.when(column_type == kind, field.try_cast(kind).cast("variant")) for kind in _TYPES)
-        return F.coalesce(*typed, field.cast("variant"))
+        names = list(self._column_types())
+        described = _describe(self.sound(), self.file_column, [bundle_column])
+        types = F.map_from_entries(F.collect_list(F.struct("column_name", "column_type"))).alias("types")
+        records = join_lookup(self.records(), described.groupBy(bundle_column).agg(types), [bundle_column])
+
+        def typed(name: Column) -> Column:
+            field = F.get("fields", F.find_in_set(F.url_encode(name), F.col("header")) - 1)
+            return let(field, lambda value: csv_text.as_variant(value, F.col("types")[name], self.null_tokens))
+
+        others = [name for name in names if name != text_column]
+        records = records.withColumn("typed", F.transform(F.lit(others).cast("array<string>"), typed))
+        values = dict.fromkeys(names) | {name: F.col("typed")[at] for at, name in enumerate(others)}
+        return self._source(records, values | {text_column: self.field(text_column)}, [bundle_column, *keep])
+
+    def _column_types(self) -> dict[str, str]:
+        described = _describe(self.sound(), self.file_column)
+        return dict(collect_columns(described.select("column_name", "column_type", "first_seen")))
 
     def _source(self, records: DataFrame, values: dict[str, Column], keep: Sequence[str]) -> Source:
         kept = [*keep, ROW_ID, ROW_ORDER]
-        rows = identify(records, self.file_column, "record_no").select(*map(column, kept), *name_apart(values, kept))
-        has_broken = not self.broken().isEmpty() if self.n_broken is None else self.n_broken > 0
-        return Source(rows, CSV_NULL_TEXT, self.broken() if has_broken else None, self.n_records)
+        rows = identify(records, self.file_column, "record_no").select(*map(quoted, kept), *name_apart(values, kept))
+        return Source(rows, CSV_NULL_TEXT, self.broken() if self.n_broken else None, self.n_records)

@@ -38,11 +38,12 @@ def read_csv_files(
     small = spark.read.text(list(paths), wholetext=True).where(~is_large).select(uri, F.col("value").alias("content"))
     lines = spark.read.text(list(paths), lineSep="\n").where(is_large)
     if lines.isEmpty():
-        return CsvFiles(parse_contents(small), FILE_URI, null_tokens).landed()
+        return CsvFiles.parse(small, FILE_URI, null_tokens)
     pieces = _cut_into_pieces(lines.select(uri, "_metadata.file_block_start", "value"), piece_bytes)
     pieces = pieces.unionByName(small.withColumn("piece_no", F.lit(0)))
-    parsed = materialize(parse_contents(pieces), "csv-pieces")
-    return CsvFiles(_join_pieces(parsed), FILE_URI, null_tokens)
+    parsed = _join_pieces(materialize(parse_contents(pieces, null_tokens), "csv-pieces"))
+    counts = parsed.agg(*(count.alias(name) for name, count in CsvFiles.counts().items())).first()
+    return CsvFiles(parsed, FILE_URI, null_tokens, **counts.asDict())
 
 
 def scan_uniform_csv(
@@ -82,17 +83,26 @@ def _cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
         csv_text.ends_inside_quotes(continued).alias("stays_open"),
         (F.length(csv_text.first_record(continued)) - 1).alias("n_continued"),
         F.length(text).alias("n_chars"),
-        F.nullif(csv_text.first_record(text), F.lit("")).alias("first_record"),
+        text.rlike(r"[^\r\n]").alias("has_record"),
     )
     chunks = materialize(chunks, "csv-chunks")
     placed = join_lookup(chunks.select(FILE_URI, "chunk", text), _place_chunks(chunks), [FILE_URI, "chunk"])
+    pieces = _concatenate(placed)
+    first_pieces = pieces.where(F.col("piece_no") == 0)
+    headers = first_pieces.select(FILE_URI, csv_text.first_record(F.col("content")).alias("header"))
+    content = F.concat_ws("\n", F.when(F.col("piece_no") > 0, F.col("header")), "content")
+    return join_lookup(pieces, headers, [FILE_URI]).withColumn("content", content).drop("header")
+
+
+def _concatenate(placed: DataFrame) -> DataFrame:
+    """Build each piece from the chunk that starts it and the beginnings of the chunks that finish it."""
 
     def part(piece_no: Column, content: Column) -> Column:
         return F.struct(piece_no.alias("piece_no"), content.alias("part"))
 
-    piece_no, starts_piece, n_moved = F.col("piece_no"), F.col("starts_piece"), F.col("n_moved")
+    text, piece_no, starts_piece, n_moved = map(F.col, ("text", "piece_no", "starts_piece", "n_moved"))
     moved = part(piece_no - starts_piece.cast("int"), F.substring(text, 1, n_moved))
-    rest = part(piece_no, F.when(starts_piece, F.concat_ws("\n", "header", F.substr(text, n_moved + 1))))
+    rest = part(piece_no, F.substr(text, n_moved + 1))
     # An unclosed quote would pull the rest of its file into one piece. A lone quote gets the same verdict.
     parts = F.when(F.col("never_closed"), F.array(part(piece_no, F.lit('"')))).otherwise(F.array(moved, rest))
     content = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
@@ -131,18 +141,16 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
         .withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + n_flips).bitwiseAND(1) == 1)
         .withColumn("n_moved", F.when(F.lag("ends_open").over(in_file), F.col("n_continued")).otherwise(0))
         .withColumn("starts_piece", F.col("n_moved") < F.col("n_chars"))
-        .withColumn("piece_no", F.count_if("starts_piece").over(so_far))
-        .withColumn("known_header", F.first("first_record", ignorenulls=True).over(so_far))
-        .withColumn("header", F.lag("known_header").over(in_file))
         .withColumn("never_closed", F.last("ends_open").over(whole_file))
-        .withColumn("needed", is_last | (F.col("known_header").isNotNull() & ~F.col("never_closed")))
+        .withColumn("needed", is_last | (F.max("has_record").over(so_far) & ~F.col("never_closed")))
         .where("needed")
-        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "header", "never_closed")
+        .withColumn("piece_no", F.greatest(F.count_if("starts_piece").over(so_far) - 1, F.lit(0)))
+        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "never_closed")
     )
 
 
 def _join_pieces(parsed: DataFrame) -> DataFrame:
-    """Make parsed pieces look as if each file had been parsed whole."""
+    """Number the records of each file through its pieces, and let one broken piece break the whole file."""
     is_header = F.col("record_no") == HEADER_NO
     whole_file = Window.partitionBy(FILE_URI)
     in_file = whole_file.orderBy("piece_no")
@@ -150,20 +158,13 @@ def _join_pieces(parsed: DataFrame) -> DataFrame:
         FILE_URI,
         "piece_no",
         F.max(F.nullif("verdict", F.lit(OK))).over(whole_file).alias("fault"),
-        F.sum("n_records").over(whole_file).alias("n_in_file"),
         (F.sum("n_records").over(in_file) - F.col("n_records")).alias("n_before"),
         (F.row_number().over(in_file) == 1).alias("is_first"),
     )
-    sound = F.col("fault").isNull()
+    record_no = F.col("record_no") + F.when(is_header, 0).otherwise(F.col("n_before"))
     return (
         join_lookup(parsed, pieces, [FILE_URI, "piece_no"])
-        .where(F.when(is_header, F.col("is_first")).otherwise(sound))
-        .select(
-            FILE_URI,
-            F.coalesce("fault", F.lit(OK)).alias("verdict"),
-            F.when(sound, F.col("header")).alias("header"),
-            F.when(sound, F.col("n_in_file")).alias("n_records"),
-            F.when(is_header, HEADER_NO).otherwise(F.col("record_no") + F.col("n_before")).alias("record_no"),
-            F.when(sound, F.col("fields")).alias("fields"),
-        )
+        .where(F.col("fault").isNull() | (is_header & F.col("is_first")))
+        .withColumns({"verdict": F.coalesce("fault", "verdict"), "record_no": record_no})
+        .drop("piece_no", "fault", "n_before", "is_first")
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.functions.csv_text import without_byte_order_mark
-from answerloom.functions.json_text import ENTRIES, OBJECT, is_blank, is_json, let, parse_exactly
-from answerloom.operators.identity import identify
-from answerloom.sources.json_records import records_source
+from answerloom.functions.expressions import let
+from answerloom.functions.json_text import OBJECT, is_blank, is_json, last_of_each_key, parse_exactly
+from answerloom.sources.json_records import narrow, to_columns
 from answerloom.sources.positions import relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize_measured
@@ -28,7 +28,7 @@ _ROW_NUMBER = r"\A[0-9]{1,18}\z"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Turn each ``content`` into rows of ``layout``, ``record_no`` and ``entries``.
+    """Turn each ``content`` into rows of ``layout``, ``record_no`` and ``fields``.
 
     A document without records gives one row without a ``record_no``; ``reason`` says if it did not load.
     """
@@ -53,47 +53,53 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def _record(number: Column, entries: Column) -> Column:
-    return F.struct(number.cast("bigint").alias("record_no"), entries.cast(ENTRIES).alias("entries"))
+def _record(number: Column, fields: Column) -> Column:
+    return F.struct(number.cast("bigint").alias("record_no"), fields.alias("fields"))
+
+
+def _columns(content: Column, ddl: str) -> Column:
+    return let(parse_exactly(content, ddl)["value"], last_of_each_key)
 
 
 def _from_records(content: Column) -> Column:
     def convert(objects: Column) -> Column:
-        records = F.transform(objects, lambda record, at: _record(at, F.map_entries(record)))
-        return F.when(F.forall(objects, lambda record: record.isNotNull()), records)
+        records = F.transform(objects, lambda fields, at: _record(at, last_of_each_key(fields)))
+        return F.when(F.forall(objects, lambda fields: fields.isNotNull()), records)
 
     return let(parse_exactly(content, f"array<{OBJECT}>")["value"], convert)
 
 
 def _from_lists(content: Column) -> Column:
     def transpose(columns: Column) -> Column:
-        def entries(at: Column) -> Column:
-            return F.transform(columns, lambda each: F.struct(each["key"], F.get(each["value"], at)))
+        def fields(at: Column) -> Column:
+            return F.transform_values(columns, lambda _, values: F.get(values, at))
 
-        first = F.coalesce(F.get(columns, 0)["value"], F.array())
-        even = F.forall(columns, lambda each: F.array_size(each["value"]) == F.size(first))
-        return F.when(even, F.transform(first, lambda _, at: _record(at, entries(at))))
+        first = F.coalesce(F.get(F.map_values(columns), 0), F.array())
+        even = F.forall(F.map_values(columns), lambda values: F.array_size(values) == F.size(first))
+        return F.when(even, F.transform(first, lambda _, at: _record(at, fields(at))))
 
-    return let(F.map_entries(parse_exactly(content, _LISTS)["value"]), transpose)
+    return let(_columns(content, _LISTS), transpose)
 
 
 def _from_indexed(content: Column) -> Column:
-    def add_column(rows: Column, each: Column) -> Column:
-        def add_value(_: Column, entries: Column, value: Column) -> Column:
-            entry = F.struct(each["key"].alias("key"), value.alias("value"))
-            return F.concat(F.coalesce(entries, F.array()), F.array(entry))
+    def add_column(rows: Column, entry: Column) -> Column:
+        def add_value(_: Column, cells: Column, value: Column) -> Column:
+            cell = F.struct(entry["key"].alias("key"), value.alias("value"))
+            return F.concat(F.coalesce(cells, F.array()), F.array(cell))
 
-        return F.map_zip_with(rows, each["value"], add_value)
+        # Zipping goes by hash. Looking each row number up in each column would take quadratic time.
+        return F.map_zip_with(rows, last_of_each_key(entry["value"]), add_value)
 
-    def is_numbered(each: Column) -> Column:
-        return F.forall(F.map_keys(each["value"]), lambda number: number.rlike(_ROW_NUMBER))
+    def is_numbered(values: Column) -> Column:
+        return F.forall(F.map_keys(values), lambda number: number.rlike(_ROW_NUMBER))
 
     def transpose(columns: Column) -> Column:
-        rows = F.aggregate(columns, F.create_map().cast(f"map<string, {ENTRIES}>"), add_column)
-        records = F.transform(F.map_entries(rows), lambda row: _record(row["key"], row["value"]))
-        return F.when(F.forall(columns, is_numbered), records)
+        no_rows = F.create_map().cast("map<string, array<struct<key: string, value: variant>>>")
+        rows = F.map_entries(F.aggregate(F.map_entries(columns), no_rows, add_column))
+        records = F.transform(rows, lambda row: _record(row["key"], F.map_from_entries(row["value"])))
+        return F.when(F.forall(F.map_values(columns), is_numbered), records)
 
-    return let(F.map_entries(parse_exactly(content, f"map<string, {OBJECT}>")["value"]), transpose)
+    return let(_columns(content, f"map<string, {OBJECT}>"), transpose)
 
 
 def _fault(content: Column) -> Column:
@@ -117,13 +123,12 @@ def load_documents(
 
     ``keep`` names columns of the table, or ``record_no`` and ``layout``, to put before those of the records.
     """
-    parsed, counts = materialize_measured(
-        parse_documents(documents), "json-documents", n_records=F.count("record_no"), n_rejected=F.count("reason")
-    )
+    measures = {"n_records": F.count("record_no"), "n_rejected": F.count("reason")}
+    parsed, counts = materialize_measured(narrow(parse_documents(documents), schema), "json-documents", **measures)
     address = [name for name in documents.columns if name != "content"]
     rejected = parsed.where(F.col("reason").isNotNull()).select(*address, "reason") if counts["n_rejected"] else None
-    records = identify(parsed.where(F.col("record_no").isNotNull()), id_column, "record_no")
-    return records_source(records, rejected, counts["n_records"], schema, text_column, keep)
+    rows = to_columns(parsed.where(F.col("record_no").isNotNull()), [id_column, "record_no"], schema, text_column, keep)
+    return Source(rows, rejected=rejected, n_rows=counts["n_records"])
 
 
 def load_document_files(

@@ -4,17 +4,14 @@ A line loads if it is exactly one strict JSON object. Blank lines are skipped; a
 malformed, and gives no row even if its beginning could be read.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.columns import with_evaluated
-from answerloom.functions.json_text import is_blank, is_json, kind_of, object_entries, value_of
-from answerloom.operators.identity import identify
+from answerloom.functions.json_text import is_blank, is_json, kind_of, object_fields
 from answerloom.operators.lookup import join_lookup
-from answerloom.sources.json_records import records_source
+from answerloom.sources.json_records import narrow, to_columns
 from answerloom.sources.positions import FILE_URI, mark_splits, number_in_files, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize, materialize_measured
@@ -23,9 +20,9 @@ LOADED, BLANK, MALFORMED = "loaded", "blank", "malformed"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and ``entries`` for each ``raw_line``, which is kept only where it is malformed."""
-    parsed = with_evaluated(lines, "entries", object_entries(F.col("raw_line")))
-    status = F.when(F.col("entries").isNotNull(), LOADED).when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED)
+    """Add ``status`` and ``fields`` for each ``raw_line``, which is kept only where it is malformed."""
+    parsed = with_evaluated(lines, "fields", object_fields(F.col("raw_line")))
+    status = F.when(F.col("fields").isNotNull(), LOADED).when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED)
     return parsed.withColumn("status", status).withColumn("raw_line", F.when(has_status(MALFORMED), F.col("raw_line")))
 
 
@@ -48,38 +45,32 @@ def load_lines(
 ) -> Source:
     """Load a table of ``raw_line`` with a unique id. Its other columns stay, before those of the records."""
     address = [name for name in lines.columns if name != "raw_line"]
-    parsed, counts = _land(lines)
-    return _source(identify(parsed, id_column), counts, address, schema, text_column, keep=address)
+    parsed, counts = _land(lines, schema)
+    rows = to_columns(loaded_lines(parsed), [id_column], schema, text_column, keep=address)
+    return _source(rows, malformed_lines(parsed, *address), counts)
 
 
 def load_line_files(
     spark: SparkSession, path: str, *, schema: StructType | None = None, text_column: str | None = None
 ) -> Source:
     """Load JSON Lines files. A row is identified and ordered by its file's name and its line number, from 1."""
-    parsed, counts = _land(mark_splits(spark.read.text(path)).withColumnRenamed("value", "raw_line"))
+    parsed, counts = _land(mark_splits(spark.read.text(path)).withColumnRenamed("value", "raw_line"), schema)
     numbered = number_in_files(parsed, "line_no").withColumns(
         {"file_name": relative_name(spark, path, F.col(FILE_URI)), "line_no": F.col("line_no") + 1}
     )
     address = ["file_name", "line_no"]
-    return _source(identify(numbered, *address), counts, address, schema, text_column, keep=[])
+    rows = to_columns(loaded_lines(numbered), address, schema, text_column)
+    return _source(rows, malformed_lines(numbered, *address), counts)
 
 
-def _land(lines: DataFrame) -> tuple[DataFrame, dict]:
+def _land(lines: DataFrame, schema: StructType | None) -> tuple[DataFrame, dict]:
     """Parse once; inferring the schema, sampling and the job itself then read columns."""
     counts = {status: F.count_if(has_status(status)) for status in (LOADED, MALFORMED)}
-    return materialize_measured(parse_lines(lines), "json-lines", **counts)
+    return materialize_measured(narrow(parse_lines(lines), schema), "json-lines", **counts)
 
 
-def _source(
-    parsed: DataFrame,
-    counts: dict,
-    address: Sequence[str],
-    schema: StructType | None,
-    text_column: str | None,
-    keep: Sequence[str],
-) -> Source:
-    rejected = malformed_lines(parsed, *address) if counts[MALFORMED] else None
-    return records_source(loaded_lines(parsed), rejected, counts[LOADED], schema, text_column, keep)
+def _source(rows: DataFrame, malformed: DataFrame, counts: dict) -> Source:
+    return Source(rows, rejected=malformed if counts[MALFORMED] else None, n_rows=counts[LOADED])
 
 
 def check_files(lines: DataFrame, text_column: str = "text") -> DataFrame:
@@ -87,7 +78,7 @@ def check_files(lines: DataFrame, text_column: str = "text") -> DataFrame:
 
     ``line_id`` orders a file's lines; a line that was delivered again counts once.
     """
-    lacks_text = has_status(LOADED) & kind_of(value_of(F.col("entries"), text_column)).isNull()
+    lacks_text = has_status(LOADED) & kind_of(F.col("fields")[text_column]).isNull()
     judged = parse_lines(lines).select("file_name", "line_id", "status", lacks_text.alias("lacks_text"))
     judged = materialize(judged.distinct(), "judged-lines")
     first_bad = judged.where(has_status(MALFORMED)).groupBy("file_name").agg(F.min("line_id").alias("first_bad_id"))

@@ -1,89 +1,85 @@
 """From JSON records, whatever file they came from, to typed columns.
 
-A table of records has the column ``entries``; see :mod:`answerloom.functions.json_text`.
+A table of records has the column ``fields``; see :mod:`answerloom.functions.json_text`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructType, VariantType
 
-from answerloom.columns import ROW_ID, ROW_ORDER, column, name_apart
-from answerloom.functions.json_text import as_type, kind_of, last_place, value_of
-from answerloom.sources.source import Source, collect_columns
+from answerloom.columns import ROW_ID, ROW_ORDER, name_apart, quoted
+from answerloom.functions.json_text import as_type, kind_of
+from answerloom.operators.identity import identify
+from answerloom.sources.source import collect_columns
 
-# Nested and mixed columns stay variants, so they are saved as they were read.
-_SPARK_TYPES = {
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "boolean": BooleanType(),
-    "string": StringType(),
-    "void": StringType(),
-    "array": VariantType(),
-    "struct": VariantType(),
-    "mixed": VariantType(),
-}
 
-
-def describe_columns(records: DataFrame) -> DataFrame:
-    """One row per top-level key of identified records, judged by all of its values.
+def describe_columns(records: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """One row per top-level key, judged by all of its values.
 
     ``column_type`` is the kind that the values share, ``double`` for whole and decimal numbers together,
     ``mixed`` for any other blend, and ``void`` if all are null. ``n_present`` counts the records with the
     key and ``n_null`` those where it is null. ``first_seen`` sorts the keys by first appearance.
     """
-    entries, key = F.col("entries"), F.col("entry.key")
-    values = (
-        records.select(ROW_ORDER, entries, F.posexplode(entries).alias("at", "entry"))
-        .where(F.col("at") == last_place(entries, key))
-        .select(
-            ROW_ORDER,
-            key.alias("column_name"),
-            F.array_position(entries["key"], key).alias("place"),
-            kind_of(F.col("entry.value")).alias("kind"),
-        )
-    )
-    tallies = values.groupBy("column_name", "place", "kind").agg(F.count("*").alias("n"), F.min(ROW_ORDER).alias("row"))
-    kinds = F.array_sort(F.collect_set("kind"))
+    *coarse_order, fine_order = order_by
+    # Records have few shapes, so these are counted first and only then taken apart.
+    shapes = records.groupBy(
+        *coarse_order,
+        F.map_keys("fields").alias("column_name"),
+        F.transform(F.map_values("fields"), kind_of).alias("kind"),
+    ).agg(F.count("*").alias("n"), F.min(fine_order).alias(fine_order))
+    keys = shapes.select(*order_by, "n", F.posexplode(F.arrays_zip("column_name", "kind")).alias("place", "key"))
+    kinds = F.array_sort(F.collect_set("key.kind"))
     column_type = (
         F.when(F.size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("void")))
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("mixed")
     )
-    return tallies.groupBy("column_name").agg(
+    return keys.groupBy("key.column_name").agg(
         column_type.alias("column_type"),
         F.sum("n").alias("n_present"),
-        F.sum(F.when(F.col("kind").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.min(F.struct("row", "place")).alias("first_seen"),
-    )
-
-
-def infer_schema(records: DataFrame, text_column: str | None = None) -> StructType:
-    """The columns of identified records in order of first appearance. The text column is always a string."""
-    described = collect_columns(describe_columns(records).select("column_name", "column_type", "first_seen"))
-    return StructType(
-        [StructField(name, StringType() if name == text_column else _SPARK_TYPES[kind]) for name, kind in described]
+        F.sum(F.when(F.col("key.kind").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.min(F.struct(*order_by, "place")).alias("first_seen"),
     )
 
 
-def to_columns(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, then one per field of ``schema``. A value of the wrong kind is null."""
-    entries = F.col("entries")
-    values = {field.name: as_type(value_of(entries, field.name), field.dataType) for field in schema}
-    return records.select(*map(column, keep), *name_apart(values, taken=keep))
+def narrow(records: DataFrame, schema: StructType | None) -> DataFrame:
+    """With a declared schema, reduce ``fields`` to a struct of its typed values; one of the wrong kind is null."""
+    if schema is None:
+        return records
+    fields = F.col("fields")
+    values = (as_type(fields[field.name], field.dataType).alias(f"value{at}") for at, field in enumerate(schema))
+    return records.withColumn("fields", F.struct(*values))
 
 
-def records_source(
+def to_columns(
     records: DataFrame,
-    rejected: DataFrame | None,
-    n_rows: int,
+    ids: Sequence[str],
     schema: StructType | None,
-    text_column: str | None,
-    keep: Sequence[str],
-) -> Source:
-    """Identified records as a source with the declared schema, or else with all the columns they have."""
-    schema = infer_schema(records, text_column) if schema is None else schema
-    if not n_rows and text_column and text_column not in schema.names:
-        schema = StructType([*schema, StructField(text_column, StringType())])
-    return Source(to_columns(records, schema, [*keep, ROW_ID, ROW_ORDER]), rejected=rejected, n_rows=n_rows)
+    text_column: str | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Identified rows with the columns ``keep`` and those of the records, which went through :func:`narrow`.
+
+    Without a schema, every key becomes a column, in order of first appearance. Nested and mixed columns
+    stay variants, so they are saved as they were read. The text column is always a string.
+    """
+    fields = F.col("fields")
+    if schema is not None:
+        values = {name: fields[f"value{at}"] for at, name in enumerate(schema.names)}
+    else:
+        described = collect_columns(describe_columns(records, ids).select("column_name", "column_type", "first_seen"))
+        values = {name: _as_inferred(fields[name], kind, name == text_column) for name, kind in described}
+        if not values and text_column:
+            values[text_column] = F.lit(None).cast("string")
+    kept = [*keep, ROW_ID, ROW_ORDER]
+    return identify(records, *ids).select(*map(quoted, kept), *name_apart(values, taken=kept))
+
+
+def _as_inferred(value: Column, column_type: str, is_text: bool) -> Column:
+    if is_text and column_type != "string":
+        return as_type(value, StringType())
+    if column_type in ("array", "struct", "mixed"):
+        return as_type(value, VariantType())
+    return value.try_cast("string" if column_type == "void" else column_type)

@@ -36,7 +36,8 @@ def load_dataset(spark: SparkSession, dataset: DatasetConfig) -> Source:
     """All rows of the dataset, identified by its ``id_columns`` or else by their place in their files."""
     check_dataset(dataset)
     if dataset.type == HUB:
-        source = _load_parquet(spark, split_path(spark, dataset.cache_dir, dataset.name, dataset.subset, dataset.split))
+        shards = split_path(spark, dataset.cache_dir, dataset.name, dataset.subset, dataset.split)
+        source = _load_parquet(spark, literal_path(shards))
     elif dataset.type == BUNDLE:
         source = _load_bundle(spark, dataset)
     else:
@@ -48,7 +49,7 @@ def load_output(spark: SparkSession, output: Output) -> DataFrame:
     """The table of a saved experiment, even if another tool wrote it."""
     if output.schema is not None:
         return output.read(spark)
-    source = load_dataset(spark, DatasetConfig(type=LOCAL, path=output.path, format=output.output_format))
+    source = load_dataset(spark, DatasetConfig(type=LOCAL, path=literal_path(output.path), format=output.output_format))
     source.require_whole()
     return source.rows.drop(ROW_ID, ROW_ORDER)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import number_rows
-from answerloom.storage.filesystem import FileSystem
+from answerloom.storage.filesystem import FileSystem, plain_path
 from answerloom.storage.scratch import materialize
 
 FILE_URI = "__file_uri"
@@ -25,6 +25,7 @@ def decoded_path(uri: Column) -> Column:
 
 def relative_name(spark: SparkSession, path: str, uri: Column) -> Column:
     """A file's name below the folder ``path``, so that ids stay the same when a dataset is moved."""
+    path = plain_path(path)
     files = FileSystem(spark, path)
     folder = (files.qualify(path) if files.is_folder(path) else files.qualify(path).rpartition("/")[0]) + "/"
     whole = decoded_path(uri)

@@ -92,6 +92,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def plain_path(path: str) -> str:
+    """The inverse of :func:`literal_path`."""
+    return re.sub(r"\\(.)", r"\1", path)
+
+
 def partition_key(name: Column) -> Column:
     """Any name as a ``partitionBy`` value whose folder is plain ASCII and stays inside its parent."""
     return F.url_encode(name)

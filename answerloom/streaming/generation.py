@@ -18,7 +18,7 @@ from answerloom.functions.text import as_text
 from answerloom.operators.identity import identify
 from answerloom.plans.generation import GenerationJob
 from answerloom.sources.json_lines import loaded_lines, malformed_lines, parse_lines
-from answerloom.sources.json_records import to_columns
+from answerloom.sources.json_records import narrow, to_columns
 from answerloom.streaming.runner import for_each_batch
 
 _DIGEST = "__digest"
@@ -32,12 +32,12 @@ def generate_for_lines(lines: DataFrame, job: GenerationJob, schema: StructType)
     address = ["line_id", "file_name"]
 
     def append(batch: DataFrame, n_lines: int, batch_id: int) -> None:
-        records = identify(to_columns(loaded_lines(batch), schema, address), "line_id")
-        job.append(records, n_lines, batch_id)
+        job.append(to_columns(loaded_lines(batch), ["line_id"], schema, keep=address), n_lines, batch_id)
         rejected = malformed_lines(batch, *address)
         job.outputs.quarantine.append(rejected, f"{job.config.experiment_name}.input", "jsonl", batch_id)
 
-    return for_each_batch(parse_lines(lines.select(*address, "raw_line").dropDuplicates(["line_id"])), append)
+    first_deliveries = lines.select(*address, "raw_line").dropDuplicates(["line_id"])
+    return for_each_batch(narrow(parse_lines(first_deliveries), schema), append)
 
 
 def generate_for_new_texts(records: DataFrame, job: GenerationJob) -> DataStreamWriter:
