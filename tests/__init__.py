@@ -1,0 +1,6 @@
+import sys
+
+from pyspark import cloudpickle
+
+# The tests' own models travel to the Python workers by value, whatever the working directory is.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

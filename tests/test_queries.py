@@ -1,0 +1,235 @@
+"""The ready-made jobs on whole tables: against their SQL where they have one, else against plain Python."""
+
+import json
+import math
+import re
+from collections import Counter, defaultdict
+from datetime import datetime
+from itertools import pairwise
+
+import pytest
+
+from answerloom.queries import (
+    endpoints,
+    generating,
+    jobs,
+    loading,
+    prompting,
+    recovery,
+    runs,
+    saving,
+    selection,
+    sql,
+    streams,
+)
+from tests.compare import assert_matches_sql, assert_same_rows, connect, data_dir
+from tests.next_word import candidates_by_token, greedy_tokens, nucleus
+from tests.support import answer, tuples
+
+WITH_SQL = [
+    (runs.run_hub_preset, runs.HUB_PRESET_SQL),
+    (runs.run_hub_all_splits, runs.HUB_ALL_SPLITS_SQL),
+    (runs.run_bundle_api, runs.BUNDLE_API_SQL),
+    (runs.run_csv_to_csv, runs.CSV_TO_CSV_SQL),
+    (runs.run_jsonl_quantized, runs.JSONL_QUANTIZED_SQL),
+    (runs.run_json_to_json, runs.JSON_TO_JSON_SQL),
+    (runs.run_parquet_passthrough, runs.PARQUET_PASSTHROUGH_SQL),
+    (runs.run_and_hand_over, runs.HANDED_OVER_PAIRS_SQL),
+    (runs.run_replace_experiment, runs.REPLACED_EXPERIMENT_SQL),
+    (runs.run_ordered_output, runs.ORDERED_OUTPUT_SQL),
+    (runs.count_stage_rows, runs.STAGE_ROWS_SQL),
+    (jobs.run_configured_jobs, jobs.CONFIGURED_JOBS_SQL),
+    (jobs.validate_job_configs, jobs.JOB_VERDICTS_SQL),
+    (jobs.locate_experiment_outputs, jobs.LOCATED_OUTPUTS_SQL),
+    (recovery.resume_from_api_replies, recovery.RESUMED_RUN_SQL),
+    (recovery.merge_new_texts, recovery.MERGED_TEXTS_SQL),
+    (recovery.refresh_revised_source, recovery.REFRESHED_RECORDS_SQL),
+    (loading.scan_csv_bundles, loading.CSV_BUNDLES_SQL),
+    (loading.infer_csv_schema, loading.CSV_SCHEMA_SQL),
+    (loading.check_csv_files, loading.CSV_VERDICTS_SQL),
+    (loading.scan_json_documents, loading.JSON_DOCUMENTS_SQL),
+    (loading.scan_json_lines, loading.JSON_LINES_SQL),
+    (loading.infer_jsonl_schema, loading.JSON_LINES_SCHEMA_SQL),
+    (loading.check_jsonl_files, loading.JSON_LINES_VERDICTS_SQL),
+    (loading.scan_hub_split, loading.HUB_SPLIT_SQL),
+    (loading.union_by_name, loading.STACKED_TABLES_SQL),
+    (selection.cap_each_split, selection.CAPPED_SPLITS_SQL),
+    (selection.sample_exact_large, selection.HALF_SAMPLE_SQL),
+    (selection.dedup_keep_first, selection.FIRST_RECORDS_SQL),
+    (selection.dedup_whole_rows, selection.DISTINCT_ROWS_SQL),
+    (selection.report_duplicate_texts, selection.DUPLICATE_TEXTS_SQL),
+    (selection.sweep_sample_seeds, selection.SEED_SWEEP_SQL),
+    (selection.top_up_distinct_sample, selection.TOPPED_UP_SAMPLE_SQL),
+    (generating.generate_across_backends, generating.BACKEND_RESPONSES_SQL),
+    (generating.generate_row_seeded, generating.SEEDED_RESPONSES_SQL),
+    (generating.generate_within_context, generating.FITTING_PROMPTS_SQL),
+    (generating.generate_from_mixed_sources, generating.MIXED_SOURCES_SQL),
+    (generating.sweep_prompt_templates, generating.TEMPLATE_SWEEP_SQL),
+    (generating.chain_generation_rounds, generating.CHAINED_GENERATIONS_SQL),
+    (endpoints.generate_api_with_retries, endpoints.RETRIED_REQUESTS_SQL),
+    (endpoints.extract_first_completion, endpoints.CALL_OUTCOMES_SQL),
+    (endpoints.report_api_failures, endpoints.API_FAILURES_SQL),
+    (saving.save_experiments_by_format, saving.RESTORED_RECORDS_SQL),
+    (saving.save_jsonl_typed, saving.JSON_LINES_AS_WRITTEN_SQL),
+    (saving.export_training_pairs, saving.TRAINING_PAIRS_SQL),
+    (saving.summarize_saved_outputs, saving.OUTPUT_SUMMARY_SQL),
+    (saving.compare_two_experiments, saving.COMPARED_RESPONSES_SQL),
+    (streams.stream_generate_lines, streams.ANSWERED_LINES_SQL),
+    (streams.stream_load_counts, streams.HOURLY_LOAD_COUNTS_SQL),
+    (streams.stream_upsert_responses, streams.CURRENT_RESPONSES_SQL),
+    (streams.stream_api_health, streams.HOURLY_HEALTH_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def folder():
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def fetch(folder):
+    connection = connect(folder)
+    return lambda statement: connection.execute(statement).fetchall()
+
+
+@pytest.fixture(scope="module")
+def first_prompts(fetch):
+    return fetch(f"SELECT record_id, instruction, prompt FROM {sql.first_instructions()}")
+
+
+@pytest.fixture(scope="module")
+def candidates(fetch):
+    return candidates_by_token(fetch("SELECT token, next_token, logit FROM model_weights"))
+
+
+def last_word(prompt):
+    return re.findall("[A-Za-z]+", prompt)[-1].lower()
+
+
+def parsed(text, parse, null_text):
+    return None if text == null_text else parse(text)
+
+
+@pytest.mark.parametrize(("query", "statement"), WITH_SQL, ids=[query.__name__ for query, _ in WITH_SQL])
+def test_the_result_is_that_of_the_sql(spark, folder, query, statement):
+    assert_matches_sql(query(spark, folder), statement, folder)
+
+
+def test_a_restarted_run_equals_an_unbroken_one(spark, folder, first_prompts):
+    rows = tuples(recovery.run_restart_after_stop(spark, folder))
+    assert_same_rows([row[:-1] for row in rows], [(id_, text, answer(each), each) for id_, text, each in first_prompts])
+    assert {row[-1] for row in rows} == {1, 2}
+
+
+def test_a_sample_without_ids_is_exact_and_uniform(spark, folder, fetch):
+    population = Counter(fetch("SELECT instruction, label FROM hub_records"))
+    drawn = Counter(tuples(selection.sample_without_ids(spark, folder)))
+    assert drawn.total() == math.ceil(population.total() / 10)
+    assert drawn <= population
+    assert all(abs(drawn[row] - count / 10) <= 3 * math.sqrt(count) for row, count in population.items())
+
+
+def test_estimated_calls_are_close_to_the_distinct_counts(spark, folder, fetch):
+    exact = """SELECT dataset_name, count(*), count(DISTINCT [instruction])
+               FROM hub_records GROUP BY ROLLUP (dataset_name)"""
+    estimates = {row.dataset_name: row for row in selection.estimate_model_calls(spark, folder).collect()}
+    assert len(estimates) == len(fetch(exact))
+    for name, n_rows, n_calls in fetch(exact):
+        row = estimates[name]
+        assert (row.n_rows, row.est_max_tokens) == (n_rows, 512 * row.est_calls)
+        assert row.est_calls == pytest.approx(n_calls, rel=0.03)
+
+
+def test_length_quantiles_are_within_half_a_percent(spark, folder, fetch):
+    lengths = defaultdict(list)
+    for name, text in fetch("SELECT dataset_name, instruction FROM hub_records"):
+        lengths[name].append(len(re.findall("[^ \t\r\n]+", f"Generate a response for: {text}")))
+    profiles = selection.estimate_prompt_lengths(spark, folder).collect()
+    assert len(profiles) == len(lengths)
+    for row in profiles:
+        own = lengths[row.dataset_name]
+        assert (row.n_prompts, row.max_tokens) == (len(own), max(own))
+        assert [row.n_over_2048, row.n_over_4096] == [sum(length > limit for length in own) for limit in (2048, 4096)]
+        for share, found in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert found in own
+            assert sum(length < found for length in own) / len(own) <= share + 0.005
+            assert sum(length <= found for length in own) / len(own) >= share - 0.005
+
+
+def test_rendered_values_lose_nothing(spark, folder, fetch):
+    parsers = [datetime.fromisoformat, json.loads, json.loads]
+    found = [
+        (*row[:5], *(parsed(text, parse, "None") for text, parse in zip(row[5:], parsers)))
+        for row in prompting.render_values_as_text(spark, folder).collect()
+    ]
+    source = fetch("SELECT * EXCLUDE (prompt) FROM parquet_rows")
+    assert_same_rows(found, [(row[0], *map(str, row[1:5]), *row[5:]) for row in source])
+
+
+def test_filled_templates_equal_str_format(spark, folder, fetch):
+    expected = [
+        (id_, *(template.format(text=str(text)) for template in prompting.TEMPLATES.values()))
+        for id_, text in fetch("SELECT row_id, text FROM parquet_rows")
+    ]
+    assert_same_rows(prompting.fill_prompt_templates(spark, folder).collect(), expected)
+
+
+def test_requests_parse_back_to_their_four_values(spark, folder, fetch):
+    prompts = dict(fetch(f"SELECT row_id, {sql.DETAILED} || coalesce(text, 'None') FROM parquet_rows"))
+    rows = prompting.build_completion_requests(spark, folder).collect()
+    assert sorted(row.row_id for row in rows) == sorted(prompts)
+    for id_, body, *values in rows:
+        expected = {"model": "stand-in", "prompt": prompts[id_], "max_tokens": 512, "temperature": 0.7}
+        assert (json.loads(body), values) == (expected, list(expected.values()))
+
+
+def test_without_a_runtime_the_result_says_that_a_stand_in_answered(spark, folder, first_prompts, monkeypatch):
+    monkeypatch.setattr(generating, "find_spec", lambda library: None)
+    expected = [(id_, text, answer(prompt), prompt, "stand-in") for id_, text, prompt in first_prompts]
+    assert_same_rows(generating.generate_pretrained_model(spark, folder).collect(), expected)
+
+
+def test_greedy_responses_equal_a_plain_walk(spark, folder, first_prompts, candidates):
+    walks = ((id_, prompt, greedy_tokens(candidates, last_word(prompt), 512)) for id_, _, prompt in first_prompts)
+    expected = [
+        (id_, " ".join(tokens), prompt, len(tokens), "length" if len(tokens) == 512 else "stop")
+        for id_, prompt, tokens in walks
+    ]
+    assert_same_rows(generating.generate_greedy_own_model(spark, folder).collect(), expected)
+
+
+def test_sampled_responses_stay_in_the_nucleus_and_repeat(spark, folder, fetch, candidates):
+    rows = tuples(generating.generate_top_p_sampled(spark, folder))
+    prompts = fetch(f"SELECT row_id, {sql.STANDARD} || coalesce(text, 'None') FROM parquet_rows")
+    assert_same_rows([(id_, prompt) for id_, _, prompt in rows], prompts)
+    for _, response, prompt in rows:
+        tokens = [last_word(prompt), *response.split(), "</s>"][:513]
+        assert all(following in nucleus(candidates, token) for token, following in pairwise(tokens))
+    assert_same_rows(generating.generate_top_p_sampled(spark, folder).collect(), rows)
+
+
+def test_rows_share_a_call_exactly_when_they_share_a_text(spark, folder, fetch):
+    rows = generating.generate_once_per_text(spark, folder).collect()
+    expected = fetch(
+        f"""SELECT record_id, dataset_name, min(record_id) OVER (PARTITION BY instruction),
+                   {sql.STANDARD} || coalesce(instruction, 'None') FROM hub_records"""
+    )
+    assert_same_rows([row[:-1] for row in rows], [(*ids, answer(prompt), prompt) for *ids, prompt in expected])
+    calls = {(row.asked_record_id, row.call_tag) for row in rows}
+    assert len(calls) == len({id_ for id_, _ in calls}) == len({tag for _, tag in calls})
+
+
+def test_csv_fields_parse_back_to_the_typed_values(spark, folder, fetch):
+    parsers = [int, str, str, int, float, {"True": True, "False": False}.get, datetime.fromisoformat, *[json.loads] * 2]
+    found = [
+        tuple(parsed(field, parse, "") for field, parse in zip(row, parsers))
+        for row in saving.save_csv_typed(spark, folder).collect()
+    ]
+    emptied = "nullif(prompt, '') AS prompt, nullif(text, '') AS text, nullif(score, 'nan') AS score"
+    assert sorted(found) == sorted(fetch(f"SELECT * REPLACE ({emptied}) FROM parquet_rows"))
+
+
+def test_every_readable_experiment_is_sent_for_enhancement(spark, folder, fetch):
+    report = saving.run_remote_enhancement(spark, folder).select("experiment_name", "row_count", "status")
+    expected = fetch(f"SELECT experiment_name, count(*), 'succeeded' FROM {sql.PREFERRED_RECORDS} GROUP BY ALL")
+    assert_same_rows(report.collect(), expected)
