@@ -1,12 +1,17 @@
 """Exact deduplication in which the first row survives whole."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from answerloom.columns import ROW_ORDER, column, data_fields, find_field
+from answerloom.storage.scratch import materialize_counted
+
+log = logging.getLogger(__name__)
 
 _HASH = "__key_hash"
 _PLACE = "__place"
@@ -34,6 +39,20 @@ def keep_first(rows: DataFrame, columns: Sequence[str] | None = None, order_by:
     )
 
 
+class Deduplicated(NamedTuple):
+    rows: DataFrame
+    n_before: int
+    n_after: int
+
+
+def deduplicate(rows: DataFrame, columns: Sequence[str] | None = None, order_by: str = ROW_ORDER) -> Deduplicated:
+    """Carry out :func:`keep_first` now, store the survivors, and report the row counts."""
+    survivors, n_after = materialize_counted(keep_first(rows, columns, order_by), "survivors")
+    result = Deduplicated(survivors, rows.count(), n_after)
+    log.info("deduplication kept %d of %d rows", result.n_after, result.n_before)
+    return result
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """A value in a form that Spark can group by: maps as sorted entries, and variants as JSON."""
     if _is_comparable(data_type):

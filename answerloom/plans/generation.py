@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.columns import FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_field
@@ -141,12 +141,12 @@ class GenerationJob:
 
     def save(self, answered: DataFrame, selection: Selection) -> JobResult:
         """Save the rows of :meth:`answer` as the experiment, and quarantine those that were set aside."""
+        arrived = Observation()
+        answered = answered.observe(arrived, F.count("*").alias("deduplicated"), F.count(PROMPT).alias("prompted"))
         answered, failed = self._set_failures_aside(answered)
         output = self._write(answered)
-        n_prompted = output.n_rows + (failed.n_rows if failed else 0)
-        counts = StageCounts(
-            selection.n_source, selection.n_loaded, selection.n_sampled, n_prompted, n_prompted, output.n_rows
-        )
+        selected = selection.n_source, selection.n_loaded, selection.n_sampled
+        counts = StageCounts(*selected, **arrived.get, saved=output.n_rows)
         log.info("experiment %s is complete: %s", self.config.experiment_name, counts)
         return JobResult(self.spark, output, counts, failed)
 

@@ -5,9 +5,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.backends.stand_ins import stand_in_endpoint
+from answerloom.backends.stand_ins import DigestModel, FailingModel, stand_in_endpoint
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.operators.dedup import keep_first
+from answerloom.plans.generation import GenerationJob
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
 from answerloom.plans.resumable import RunStopped, run_resumable
 from answerloom.plans.reuse import resume_from_replies
@@ -25,8 +26,9 @@ def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(RunStopped):
         source = instructions(spark, data_dir)
         run_resumable(stopped, progress_dir, source, n_chunks=4, should_stop=lambda share_done: share_done >= 0.5)
-    restarted = stand_in_job(spark, "instruction", output_dir=stopped.config.output_dir)
-    return run_resumable(restarted, progress_dir).read(spark)
+    run_resumable(GenerationJob(spark, stopped.config, DigestModel()), progress_dir)
+    # The run is complete, so one more restart succeeds even with a model that cannot answer.
+    return run_resumable(GenerationJob(spark, stopped.config, FailingModel()), progress_dir).read(spark)
 
 
 def resume_from_api_replies(spark: SparkSession, data_dir: str) -> DataFrame:

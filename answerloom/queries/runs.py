@@ -44,8 +44,10 @@ def _preset(spark: SparkSession, overrides: dict) -> GenerationJob:
 
 def run_hub_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped default job: of one hub split, cap at 1000 rows, sample 100, deduplicate and generate."""
-    split = select_split(read_table(spark, data_dir, "hub_records"), MAIN_DATASET)
-    return _preset(spark, {"dataset.name": MAIN_DATASET}).run(Source.from_table(split, "record_id")).rows
+    job = _preset(spark, {"dataset.name": MAIN_DATASET})
+    dataset = job.config.dataset
+    split = select_split(read_table(spark, data_dir, "hub_records"), dataset.name, dataset.subset, dataset.split)
+    return job.run(Source.from_table(split, "record_id")).rows
 
 
 HUB_PRESET_SQL = f"""
@@ -66,8 +68,7 @@ SELECT * EXCLUDE (prompt), prompt || 'resp:' || md5(prompt) AS generated_respons
 def run_hub_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every hub split in full with the bulk runtime, and save each as its own Parquet output."""
     job = stand_in_job(spark, "instruction", stand_in_model("vllm"), output_format="parquet")
-    # Encoding the parts keeps any tilde in them from being mistaken for the separator.
-    name = F.concat_ws("~", *(F.url_encode(F.col(level)) for level in ADDRESS))
+    name = F.concat_ws("~", *(F.regexp_replace(level, "[~!]", "!$0") for level in ADDRESS))
     return job.run_per_group(table_source(spark, data_dir, "hub_records"), ADDRESS, name).read(spark)
 
 

@@ -1,6 +1,5 @@
 """Choosing the rows to pay for: caps, samples, deduplication, and estimates of what they leave."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import ROW_ORDER
 from answerloom.functions.text import count_words
-from answerloom.operators.dedup import keep_first
+from answerloom.operators.dedup import deduplicate
 from answerloom.operators.numbering import hash_ranges, number_rows
 from answerloom.operators.prompts import prompt_of
 from answerloom.operators.sampling import CAP_SALT, draw_per_group, sample_anonymous, sample_rows, sample_until_distinct
@@ -18,9 +17,6 @@ from answerloom.queries import sql
 from answerloom.queries.common import instructions, read_table, share_of, table_source
 from answerloom.reports.sources import duplicate_report, estimate_calls, length_profile
 from answerloom.sources.hub import ADDRESS
-from answerloom.storage.scratch import materialize_counted
-
-log = logging.getLogger(__name__)
 
 SEED = 42
 MAX_SAMPLES = 1000
@@ -70,15 +66,9 @@ def sample_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_anonymous(rows, share_of(rows.count(), 1, 10), SEED)
 
 
-def _deduplicated(rows: DataFrame, columns: list[str] | None, order_by: str) -> DataFrame:
-    survivors, n_survivors = materialize_counted(keep_first(rows, columns, order_by), "survivors")
-    log.info("deduplication kept %d of %d rows", n_survivors, rows.count())
-    return survivors
-
-
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first hub record of each instruction, whole, and number the survivors anew."""
-    survivors = _deduplicated(read_table(spark, data_dir, "hub_records"), ["instruction"], "record_id")
+    survivors = deduplicate(read_table(spark, data_dir, "hub_records"), ["instruction"], "record_id").rows
     return number_rows(survivors, ["record_id"])
 
 
@@ -89,7 +79,7 @@ SELECT * EXCLUDE (prompt), row_number() OVER (ORDER BY record_id) - 1 AS row_no
 
 def dedup_whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the typed rows that repeat an earlier one in every column, nested ones included."""
-    return _deduplicated(read_table(spark, data_dir, "parquet_rows"), None, "row_id")
+    return deduplicate(read_table(spark, data_dir, "parquet_rows"), order_by="row_id").rows
 
 
 DISTINCT_ROWS_SQL = """

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 from answerloom.columns import column, quoted, spelling
 from answerloom.functions.text import LOSSLESS_JSON, as_text
 from answerloom.functions.times import TIME_TYPES, from_epoch_millis, to_epoch_millis
-from answerloom.storage.filesystem import literal_path, partition_key
+from answerloom.storage.filesystem import literal_path
 
 # In the order in which an output of unknown format is looked for.
 FORMATS = ("jsonl", "csv", "parquet", "json")
@@ -66,7 +66,7 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
     schema = StructType([field for field in rows.schema if field.name != split_by])
     split = [] if split_by is None else [_SPLIT]
     if split:
-        rows = rows.withColumn(_SPLIT, partition_key(column(split_by))).drop(split_by)
+        rows = rows.withColumnRenamed(split_by, _SPLIT).select(*map(quoted, schema.names), _SPLIT)
     if output_format == "parquet":
         file_format, options = "parquet", {}
         encoded = rows

@@ -1,9 +1,13 @@
-"""Hub datasets: Parquet shards on shared storage, addressed by dataset name, subset and split."""
+"""Hub datasets: Parquet shards on shared storage, addressed by dataset name, subset and split.
+
+Downloaded shards can simply be copied to ``<root>/<name>/<subset>/<split>``. A table that holds many
+datasets is staged with :func:`stage_shards`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.storage.filesystem import FileSystem, partition_key, partition_names
+from answerloom.storage.filesystem import FileSystem, partition_names
 
 ADDRESS = ("dataset_name", "subset_name", "split_name")
 DEFAULT_SUBSET = "default"
@@ -12,15 +16,17 @@ DEFAULT_SPLIT = "train"
 
 def stage_shards(records: DataFrame, root: str) -> None:
     """Lay a table with the ``ADDRESS`` columns down as shards under the new folder ``root``."""
-    keyed = records.withColumns({level: partition_key(F.col(level)) for level in ADDRESS})
     # Rebalancing gives a small split one shard, and cuts a large one into many.
-    keyed.hint("rebalance", *ADDRESS).write.partitionBy(*ADDRESS).parquet(root)
+    records.hint("rebalance", *ADDRESS).write.partitionBy(*ADDRESS).parquet(root)
 
 
 def split_path(spark: SparkSession, root: str, name: str, subset: str | None = None, split: str | None = None) -> str:
     """The folder of one split's shards. No other split's files are listed, let alone read."""
-    files, folder = FileSystem(spark, root), root
-    for level, wanted in _address(name, subset, split).items():
+    files, folder, address = FileSystem(spark, root), root, _address(name, subset, split)
+    copied = "/".join([root, *address.values()])
+    if all(address.values()) and files.is_folder(copied):
+        return copied
+    for level, wanted in address.items():
         staged = partition_names(files, folder)
         if wanted not in staged:
             raise FileNotFoundError(f"{level} {wanted!r} is not staged under {root}; there are {sorted(staged)}")

@@ -36,8 +36,7 @@ def load_dataset(spark: SparkSession, dataset: DatasetConfig) -> Source:
     """All rows of the dataset, identified by its ``id_columns`` or else by their place in their files."""
     check_dataset(dataset)
     if dataset.type == HUB:
-        shards = split_path(spark, dataset.cache_dir, dataset.name, dataset.subset, dataset.split)
-        source = _load_parquet(spark, literal_path(shards))
+        source = _load_hub(spark, dataset)
     elif dataset.type == BUNDLE:
         source = _load_bundle(spark, dataset)
     else:
@@ -54,9 +53,16 @@ def load_output(spark: SparkSession, output: Output) -> DataFrame:
     return source.rows.drop(ROW_ID, ROW_ORDER)
 
 
+def _load_hub(spark: SparkSession, dataset: DatasetConfig) -> Source:
+    if dataset.name is None:
+        raise JobError("settings", "a hub dataset needs dataset.name")
+    shards = split_path(spark, dataset.cache_dir, dataset.name, dataset.subset, dataset.split)
+    return _load_parquet(spark, literal_path(shards))
+
+
 def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if not dataset.path:
-        raise JobError("path", "a local dataset needs dataset.path")
+        raise JobError("settings", "a local dataset needs dataset.path")
     schema = StructType.fromDDL(dataset.schema) if dataset.schema else None
     match dataset.format.lower():
         case "parquet":

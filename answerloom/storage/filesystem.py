@@ -2,10 +2,9 @@
 
 import re
 import uuid
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 class FileSystem:
@@ -97,17 +96,11 @@ def plain_path(path: str) -> str:
     return re.sub(r"\\(.)", r"\1", path)
 
 
-def partition_key(name: Column) -> Column:
-    """Any name as a ``partitionBy`` value whose folder is plain ASCII and stays inside its parent."""
-    return F.url_encode(name)
-
-
 def partition_names(files: FileSystem, folder: str) -> dict[str, str]:
-    """Map each name written with :func:`partition_key` directly below ``folder`` to its own folder."""
+    """Map each value that ``partitionBy`` wrote directly below ``folder`` to its own folder."""
     found = {}
     for entry in files.list_names(folder):
-        _, is_partition, key = entry.partition("=")
+        _, is_partition, escaped = entry.partition("=")
         if is_partition:
-            name = "" if key == "__HIVE_DEFAULT_PARTITION__" else unquote_plus(unquote(key))
-            found[name] = f"{folder}/{entry}"
+            found["" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)] = f"{folder}/{entry}"
     return found

@@ -4,10 +4,6 @@ The job's experiment grows by one subfolder per batch. A batch that Spark repeat
 folder and asks no model. Caps and samples need the whole dataset, so they do not apply to a stream.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +15,7 @@ from answerloom.operators.identity import identify
 from answerloom.plans.generation import GenerationJob
 from answerloom.sources.json_lines import loaded_lines, malformed_lines, parse_lines
 from answerloom.sources.json_records import narrow, to_columns
+from answerloom.streaming.dedup import first_arrivals
 from answerloom.streaming.runner import for_each_batch
 
 _DIGEST = "__digest"
@@ -36,7 +33,7 @@ def generate_for_lines(lines: DataFrame, job: GenerationJob, schema: StructType)
         rejected = malformed_lines(batch, *address)
         job.outputs.quarantine.append(rejected, f"{job.config.experiment_name}.input", "jsonl", batch_id)
 
-    first_deliveries = lines.select(*address, "raw_line").dropDuplicates(["line_id"])
+    first_deliveries = first_arrivals(lines.select(*address, "raw_line"), "line_id")
     return for_each_batch(narrow(parse_lines(first_deliveries), schema), append)
 
 
@@ -53,19 +50,4 @@ def generate_for_new_texts(records: DataFrame, job: GenerationJob) -> DataStream
     def append(batch: DataFrame, n_rows: int, batch_id: int) -> None:
         job.append(identify(batch, *dataset.id_columns), n_rows, batch_id)
 
-    unseen = _thin_out(records.withColumn(_DIGEST, digest)).dropDuplicates([_DIGEST]).drop(_DIGEST)
-    return for_each_batch(unseen, append)
-
-
-def _thin_out(records: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, so that a frequent text does not flood the task that holds its state.
-
-    Unlike the batch one, Spark's streaming deduplication does nothing before it shuffles.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch[_DIGEST]
-            yield batch.take(pc.index_in(pc.unique(digests), digests, skip_nulls=False))
-
-    return records.mapInArrow(first_of_each, records.schema)
+    return for_each_batch(first_arrivals(records.withColumn(_DIGEST, digest), _DIGEST).drop(_DIGEST), append)

@@ -14,6 +14,7 @@ from answerloom.functions.completions import is_http_error
 from answerloom.functions.times import hour_start
 from answerloom.sources.json_lines import BLANK, LOADED, MALFORMED, has_status, parse_lines
 from answerloom.storage.tables import UpsertTable
+from answerloom.streaming.dedup import first_arrivals
 
 
 class _HourlySums:
@@ -42,7 +43,7 @@ class LoadCounts(_HourlySums):
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         timed = lines.select("line_id", hour_start(F.col("written_at")).alias("hour_start"), "raw_line")
-        first_deliveries = parse_lines(timed).select("line_id", "hour_start", "status").dropDuplicates(["line_id"])
+        first_deliveries = first_arrivals(parse_lines(timed).select("line_id", "hour_start", "status"), "line_id")
         events = first_deliveries.unionByName(timed.select("hour_start"), allowMissingColumns=True)
         counts = events.select(
             "hour_start",
@@ -64,7 +65,7 @@ class EndpointHealth(_HourlySums):
     keys = ("experiment_name", "hour_start")
 
     def follow(self, replies: DataFrame) -> DataStreamWriter:
-        calls = replies.drop("reply_body").dropDuplicates(["call_id"])
+        calls = first_arrivals(replies.drop("reply_body"), "call_id")
         status_code = F.col("status_code")
         latency = F.when(status_code.isNotNull(), F.col("latency_ms")).cast("bigint")
         counts = calls.select(

@@ -58,6 +58,9 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3) -> None:
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     table.withColumn(_ARRIVAL, F.pmod(place, F.lit(n_batches))).write.partitionBy(_ARRIVAL).parquet(f"{folder}/waiting")
     arrivals = list(partition_names(files, f"{folder}/waiting").items())
+    if not arrivals:
+        table.write.parquet(f"{folder}/empty")
+        arrivals = [("empty", f"{folder}/empty")]
 
     files.make_folder(f"{folder}/inbox")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
