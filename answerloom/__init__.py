@@ -8,6 +8,7 @@ from answerloom.backends.endpoint import Endpoint
 from answerloom.backends.model import Model
 from answerloom.config import DatasetConfig, GenerationConfig, JobConfig, JobError
 from answerloom.plans.generation import GenerationJob
+from answerloom.plans.resumable import run_job
 from answerloom.presets import preset_job
 from answerloom.session import build_session
 from answerloom.sinks.outputs import OutputFolder
@@ -25,6 +26,7 @@ __all__ = [
     "Source",
     "build_session",
     "preset_job",
+    "run_job",
 ]
 
 # The few functions and models that run in Python workers travel with their tasks, so executors need

@@ -12,7 +12,7 @@ import yaml
 from answerloom.config import JobConfig, JobError
 from answerloom.plans.generation import GenerationJob
 from answerloom.plans.hand_over import hand_over
-from answerloom.plans.resumable import run_resumable
+from answerloom.plans.resumable import run_job
 from answerloom.plans.validation import check_job, choose_backend
 from answerloom.presets import override, preset_job
 from answerloom.session import build_session
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     job = GenerationJob(build_session(), config, backend)
-    output = run_resumable(job, options.progress_dir) if options.progress_dir else job.run().output
+    output = run_job(job)
     report = {"output": output.path, "n_rows": output.n_rows}
     if options.hand_over:
         target = OutputFolder(job.spark, options.hand_over)
@@ -63,6 +63,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("settings", nargs="*", help="group=preset picks a preset, and group.key=value sets one value")
     parser.add_argument("--job-file", type=Path, help="a YAML description to start from instead of the presets")
     parser.add_argument("--rehearse", action="store_true", help="answer with a free stand-in for the backend")
-    parser.add_argument("--progress-dir", help="save responses here as they come, and continue from here if rerun")
     parser.add_argument("--hand-over", metavar="DIR", help="also write prompt and completion pairs to this folder")
     return parser

@@ -57,9 +57,10 @@ class DatasetConfig:
 class GenerationConfig:
     """Which rows are answered, and how the answers are saved.
 
-    ``ordered`` keeps the rows' order across the part files. Prompts of more than ``max_prompt_words``
-    are quarantined instead of being sent. ``api`` holds the settings of
-    :class:`answerloom.backends.endpoint.Endpoint`.
+    ``ordered`` keeps the rows' order across the part files. ``save_intermediate`` makes
+    :func:`answerloom.plans.resumable.run_job` save responses as they come. Prompts of more than
+    ``max_prompt_tokens`` are quarantined instead of being sent; tokens are words unless ``tokenizer`` names
+    the model's ``tokenizer.json``. ``api`` holds the settings of :class:`answerloom.backends.endpoint.Endpoint`.
     """
 
     type: str = "default"
@@ -68,7 +69,9 @@ class GenerationConfig:
     deduplicate: bool = True
     output_format: str = "jsonl"
     ordered: bool = False
-    max_prompt_words: int | None = None
+    save_intermediate: bool = False
+    max_prompt_tokens: int | None = None
+    tokenizer: str | None = None
     api: Mapping[str, Any] = field(default_factory=dict)
 
 

@@ -1,4 +1,4 @@
-"""Values of any type as text, and the length of a text in tokens."""
+"""Values of any type as text."""
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,10 +47,3 @@ def _shortest_digits(numbers: pa.Array) -> pa.Array:
 def as_prompt_text(value: Column, data_type: DataType, null_text: str = NULL_TEXT) -> Column:
     """Like :func:`as_text`, but never null, so that every row gets a prompt."""
     return F.coalesce(as_text(value, data_type), F.lit(null_text))
-
-
-def count_words(text: Column) -> Column:
-    """The number of runs of characters other than space, tab, CR and LF: a model-free token count."""
-    for separator in "\t\r\n":
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.size(F.array_remove(F.split(text, " "), ""))

@@ -21,6 +21,7 @@ MAX_RANGES = 1 << 16
 _RANGES_PER_PARTITION = 8
 _PROBES_PER_RANGE = 8
 
+_KEY = "__sort_key"
 _RANGE = "__range"
 _SIZE = "__size"
 _BEFORE = "__before"
@@ -33,14 +34,16 @@ def number_rows(
     *,
     within: Sequence[str] = (),
     weight: Column | None = None,
+    n_rows: int | None = None,
     ranges: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: how many rows precede each one in the order, counted anew for each group ``within``.
 
-    A row counts ``weight`` times if that is given. ``ranges`` saves the search for range borders: it is a
-    number below ``MAX_RANGES`` that never falls along the order, such as :func:`hash_ranges`.
+    A row counts ``weight`` times if that is given. Passing ``n_rows`` saves counting the rows. ``ranges``
+    saves the whole search for range borders: it is a number below ``MAX_RANGES`` that never falls along the
+    order, such as :func:`hash_ranges`.
     """
-    ranged = rows.withColumn(_RANGE, _even_ranges(rows, order_by) if ranges is None else ranges)
+    ranged = _with_even_ranges(rows, order_by, n_rows) if ranges is None else rows.withColumn(_RANGE, ranges)
     groups = [column(group) for group in within]
     in_range = Window.partitionBy(_RANGE, *groups).orderBy(*map(column, order_by))
     if weight is None:
@@ -61,25 +64,25 @@ def _range_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark) * _RANGES_PER_PARTITION, MAX_RANGES)
 
 
-def _even_ranges(rows: DataFrame, order_by: Sequence[str]) -> Column:
-    """Find borders from a bounded probe of the sort keys. Poor borders cost balance, never correctness."""
-    key = column(order_by[0]) if len(order_by) == 1 else F.struct(*map(column, order_by))
-    keys = rows.select(key.alias("key"))
+def _with_even_ranges(rows: DataFrame, order_by: Sequence[str], n_rows: int | None) -> DataFrame:
+    """Take borders from a bounded probe of the sort keys. Poor borders cost balance, never correctness."""
+    keyed = rows.withColumn(_KEY, column(order_by[0]) if len(order_by) == 1 else F.struct(*map(column, order_by)))
     n_probes = _range_count(rows.sparkSession) * _PROBES_PER_RANGE
-    probes = keys.sample(min(1.0, n_probes / max(keys.count(), 1)), seed=0).orderBy("key").limit(2 * n_probes)
-    found = probes.select(F.to_json(F.array("key"))).collect()
-    borders = [json.loads(probe[0])[0] for probe in found[_PROBES_PER_RANGE::_PROBES_PER_RANGE]]
-    table = constant(borders, ArrayType(keys.schema["key"].dataType))
-    steps = constant([1 << bit for bit in reversed(range(len(borders).bit_length()))], "array<bigint>")
+    share = n_probes / max(rows.count() if n_rows is None else n_rows, n_probes)
+    probes = keyed.select(_KEY).sample(share, seed=0).orderBy(_KEY).limit(2 * n_probes)
+    found = probes.select(F.to_json(F.array(_KEY))).collect()
+    borders = [json.loads(probe)[0] for (probe,) in found[_PROBES_PER_RANGE::_PROBES_PER_RANGE]]
+    table = constant(borders, ArrayType(keyed.schema[_KEY].dataType))
 
-    def bisect(passed: Column, step: Column) -> Column:
-        ahead = (passed + step).cast("int")
-        return F.when(F.get(table, ahead - 1) <= key, ahead).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), bisect)
+    # A binary search among the borders, one halving per projection.
+    key, passed, ranged = F.col(_KEY), F.col(_RANGE), keyed.withColumn(_RANGE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(borders).bit_length()))):
+        ranged = ranged.withColumn(_RANGE, passed + F.when(F.get(table, passed + (step - 1)) <= key, step).otherwise(0))
+    return ranged.drop(_KEY)
 
 
 def _offset(sizes: DataFrame) -> Column:
+    """The number of rows before each row's range. ``sizes`` has at most ``MAX_RANGES`` rows."""
     size_of = dict(sizes.collect())
     offsets = accumulate((size_of.get(number, 0) for number in range(max(size_of, default=0))), initial=0)
     return F.get(constant(list(offsets), "array<bigint>"), F.col(_RANGE))

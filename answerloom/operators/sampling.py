@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerloom.columns import ROW_ID, ROW_ORDER, column
+from answerloom.columns import ROW_ID, ROW_ORDER, column, quoted
 from answerloom.functions.seeding import draw_key
 from answerloom.functions.text import LOSSLESS_JSON
-from answerloom.operators.dedup import comparable, keep_first
+from answerloom.operators.dedup import keep_first
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import hash_ranges, number_rows
 from answerloom.session import shuffle_partitions
@@ -178,9 +178,12 @@ def sample_anonymous(
     if n_rows <= num_samples:
         return rows
     first, n_copies = F.col("first"), F.col("n_copies")
+    slices = counted.withColumn("first", F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(copies_per_slice))))
+    is_frequent = n_copies > copies_per_slice
+    spread = slices.where(is_frequent).repartition(shuffle_partitions(rows.sparkSession), "content", "first")
     copies = (
-        counted.withColumn("first", F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(copies_per_slice))))
-        .repartition(shuffle_partitions(rows.sparkSession), "content", "first")
+        slices.where(~is_frequent)
+        .union(spread)
         .withColumn(ROW_ORDER, F.explode(F.sequence(first, F.least(first + copies_per_slice, n_copies) - 1)))
         .withColumn(ROW_ID, F.concat_ws(":", "content", ROW_ORDER))
     )
@@ -188,9 +191,11 @@ def sample_anonymous(
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
-    row = F.struct(*map(column, rows.columns))
-    content = F.sha2(F.to_json(comparable(row, rows.schema), LOSSLESS_JSON), 256)
-    return rows.groupBy(content.alias("content")).agg(F.first(row).alias("row"), F.count("*").alias("n_copies"))
+    names = [quoted(name) for name in rows.columns]
+    counted = rows.groupBy(*names).agg(F.count("*").alias("__n_copies"))
+    row = F.struct(*names)
+    content = F.md5(F.to_json(row, LOSSLESS_JSON))
+    return counted.select(row.alias("row"), content.alias("content"), F.col("__n_copies").alias("n_copies"))
 
 
 def sample_until_distinct(rows: DataFrame, text_column: str, n_texts: int, seed: int) -> DataFrame:

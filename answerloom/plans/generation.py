@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_field
 from answerloom.config import JobConfig
-from answerloom.functions.text import NULL_TEXT, count_words
+from answerloom.functions.text import NULL_TEXT
+from answerloom.functions.tokens import count_tokens, count_words
 from answerloom.operators.dedup import keep_first
 from answerloom.operators.inference import Backend, generate, generate_within, task_count
 from answerloom.operators.prompts import assemble, build_prompts
@@ -20,6 +21,7 @@ from answerloom.session import shuffle_partitions
 from answerloom.sinks.outputs import Output, OutputFolder, OutputSet
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
+from answerloom.storage.filesystem import worker_uri
 from answerloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -134,10 +136,10 @@ class GenerationJob:
         repeats only the calls of the tasks that it had not finished.
         """
         prompts = self._arrange(prompts, task_count(self.spark, self.backend, n_prompts), group_by)
-        limit, seed = self.config.generation.max_prompt_words, self.config.seed
+        limit, seed = self.config.generation.max_prompt_tokens, self.config.seed
         if limit is None:
             return generate(prompts, self.backend, seed=seed, where=where)
-        return generate_within(prompts, self.backend, count_words(F.col(PROMPT)), limit, seed=seed, where=where)
+        return generate_within(prompts, self.backend, self._n_tokens(), limit, seed=seed, where=where)
 
     def save(self, answered: DataFrame, selection: Selection) -> JobResult:
         """Save the rows of :meth:`answer` as the experiment, and quarantine those that were set aside."""
@@ -173,17 +175,20 @@ class GenerationJob:
     def _prompts(self, rows: DataFrame, null_text: str) -> DataFrame:
         return build_prompts(rows, self.config.dataset.text_column, self.config.generation.prompt_template, null_text)
 
+    def _n_tokens(self) -> Column:
+        prompt, tokenizer = F.col(PROMPT), self.config.generation.tokenizer
+        return count_tokens(prompt, worker_uri(self.spark, tokenizer)) if tokenizer else count_words(prompt)
+
     def _arrange(self, rows: DataFrame, n_tasks: int | None, group_by: Sequence[str] = ()) -> DataFrame:
         groups = [column(name) for name in group_by]
         if self.config.generation.ordered:
-            n_files = min(n_tasks or shuffle_partitions(self.spark), MAX_ORDERED_FILES)
-            return rows.repartitionByRange(n_files, *groups, ROW_ORDER).sortWithinPartitions(*groups, ROW_ORDER)
-        if n_tasks is None:
-            return rows
+            if (n_tasks or shuffle_partitions(self.spark)) > MAX_ORDERED_FILES:
+                n_tasks = MAX_ORDERED_FILES
+            return _by_range(rows, n_tasks, *groups, F.col(ROW_ORDER)).sortWithinPartitions(*groups, ROW_ORDER)
         if groups:
             # A large group is divided among many tasks, while a small one stays in one and gets one file.
-            return rows.repartitionByRange(n_tasks, F.xxhash64(*groups), F.xxhash64(ROW_ID))
-        return rows.repartition(n_tasks, ROW_ID)
+            return _by_range(rows, n_tasks, F.xxhash64(*groups), F.xxhash64(ROW_ID))
+        return rows.repartition(n_tasks, ROW_ID) if n_tasks else rows
 
     def _set_failures_aside(self, answered: DataFrame, group_by: Sequence[str] = ()) -> tuple[DataFrame, Output | None]:
         if FAILURE not in answered.columns:
@@ -199,3 +204,8 @@ class GenerationJob:
             quarantined = self.outputs.quarantine.save(failed, f"{self.config.experiment_name}.unanswered")
             stored = stored.where(F.col(FAILURE).isNull()).drop(FAILURE)
         return self._arrange(stored, None, group_by), quarantined
+
+
+def _by_range(rows: DataFrame, n_tasks: int | None, *keys: Column) -> DataFrame:
+    """Without a number of tasks, Spark chooses one by the size of the rows."""
+    return rows.repartitionByRange(n_tasks, *keys) if n_tasks else rows.repartitionByRange(*keys)

@@ -24,6 +24,7 @@ from answerloom.sinks.outputs import Output
 log = logging.getLogger(__name__)
 
 OK = "ok"
+SAVED, SKIPPED, FAILED = "saved", "skipped", "failed"
 
 
 def config_of(description: Mapping[str, Any], output_dir: str | None = None) -> JobConfig:
@@ -82,9 +83,14 @@ def validate_jobs(descriptions: DataFrame, hub_columns: Sequence[str]) -> DataFr
 
 @dataclass(frozen=True)
 class RunReport:
-    """What became of one submitted job: where its rows now lie, or why there are none."""
+    """What became of one submitted job.
+
+    It is ``saved``, and ``output`` says where its rows lie now; or it was ``skipped`` for a fault in its
+    description or source; or it ``failed`` while it ran.
+    """
 
     run_id: int
+    status: str
     output: Output | None = None
     error: str | None = None
 
@@ -102,17 +108,18 @@ def run_jobs(descriptions: DataFrame, output_dir: str, run: Callable[[JobConfig]
 
 
 def _run_lane(lane: Sequence[Row], output_dir: str, run: Callable[[JobConfig], JobResult]) -> list[RunReport]:
-    failed: list[RunReport] = []
+    unsaved: list[RunReport] = []
     saved: list[RunReport] = []
     for description in lane:
         try:
             output = run(config_of(description.asDict(), output_dir)).output
         except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
-            log.warning("run %d is skipped: %s", description.run_id, error)
-            failed.append(RunReport(description.run_id, error=str(error)))
+            status = SKIPPED if isinstance(error, (ValueError, FileNotFoundError)) else FAILED
+            log.warning("run %d %s: %s", description.run_id, status, error)
+            unsaved.append(RunReport(description.run_id, status, error=str(error)))
             continue
         log.info("run %d saved %d rows", description.run_id, output.n_rows)
         if saved:
             saved[-1] = replace(saved[-1], output=replace(saved[-1].output, path=output.replaced_path))
-        saved.append(RunReport(description.run_id, output))
-    return saved + failed
+        saved.append(RunReport(description.run_id, SAVED, output))
+    return saved + unsaved

@@ -3,13 +3,12 @@
 import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import asdict
 from math import ceil
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.columns import ROW_ID, with_detail
+from answerloom.config import JobConfig
 from answerloom.plans.generation import GenerationJob
 from answerloom.sinks.outputs import Output
 from answerloom.sources.source import Source
@@ -18,7 +17,8 @@ from answerloom.storage.tables import CommitLog
 
 log = logging.getLogger(__name__)
 
-_PLAN = "plan"
+_NO_PROMPTS = "columns"
+_PROMPTS = "prompts"
 _PUBLISHED = "published"
 _CHUNK = "answerloom_chunk"
 
@@ -27,6 +27,20 @@ class RunStopped(Exception):
     """The run stopped on request. Running it again with the same progress folder continues it."""
 
 
+def run_job(job: GenerationJob, source: Source | None = None) -> Output:
+    """Run a job as its settings ask.
+
+    With ``generation.save_intermediate``, this continues the experiment's last run if that did not finish
+    and had the same settings, and otherwise starts one that can be continued.
+    """
+    if not job.config.generation.save_intermediate:
+        return job.run(source).output
+    runs = job.outputs.progress.path_of(job.config.experiment_name, _fingerprint(job.config))
+    n_runs = len(FileSystem(job.spark, runs).list_names(runs))
+    is_unfinished = n_runs and _PUBLISHED not in CommitLog(job.spark, f"{runs}/{n_runs}").committed()
+    return run_resumable(job, f"{runs}/{n_runs if is_unfinished else n_runs + 1}", source)
+
+
 def run_resumable(
     job: GenerationJob,
     progress_dir: str,
@@ -44,44 +58,45 @@ def run_resumable(
     paid for the response.
     """
     progress = CommitLog(job.spark, progress_dir)
-    attempt = _start_attempt(job, progress)
+    attempt = _start_attempt(job.config, progress)
     if _PUBLISHED in progress.committed():
         return job.outputs.locate(job.config.experiment_name, job.config.generation.output_format)
-    if _PLAN not in progress.committed():
-        prompts = job.prompt(job.select(job.load(source)))
-        chunked = prompts.withColumn(_CHUNK, F.pmod(F.xxhash64(ROW_ID), F.lit(n_chunks)))
-        progress.commit("columns", prompts.limit(0).write)
-        progress.commit(_PLAN, chunked.write.partitionBy(_CHUNK))
 
-    done = progress.committed()
-    # A job without rows has one chunk that is empty.
-    planned = partition_names(FileSystem(job.spark, progress_dir), done[_PLAN]) or {"0": done["columns"]}
-    chunks = {f"answers-{number}": folder for number, folder in planned.items()}
+    chunks = _plan_chunks(job, progress, source, n_chunks)
     chunk_size = ceil(progress.read(*chunks.values()).count() / len(chunks))
-    for n_done, (key, folder) in enumerate(chunks.items()):
-        if key in done:
-            continue
+    open_chunks = sorted(chunks.keys() - progress.committed().keys())
+    for n_done, key in enumerate(open_chunks, start=len(chunks) - len(open_chunks)):
         if should_stop(n_done / len(chunks)):
             raise RunStopped(f"{n_done} of {len(chunks)} chunks are saved in {progress_dir}")
-        answered = job.answer(progress.read(folder), chunk_size)
+        answered = job.answer(progress.read(chunks[key]), chunk_size)
         progress.commit(key, with_detail(answered, "attempt", F.lit(attempt)).write)
         log.info("attempt %d saved chunk %d of %d", attempt, n_done + 1, len(chunks))
 
-    output = job.publish(_answers(progress, chunks))
+    output = job.publish(progress.read(*map(progress.committed().get, chunks)))
     progress.commit(_PUBLISHED)
     return output
 
 
-def _start_attempt(job: GenerationJob, progress: CommitLog) -> int:
+def _plan_chunks(job: GenerationJob, progress: CommitLog, source: Source | None, n_chunks: int) -> dict[str, str]:
+    """The folder of each chunk's prompts, by the key under which its answers are committed."""
+    if _PROMPTS not in progress.committed():
+        prompts = job.prompt(job.select(job.load(source)))
+        chunked = prompts.withColumn(_CHUNK, F.pmod(F.xxhash64(ROW_ID), F.lit(n_chunks)))
+        progress.commit(_NO_PROMPTS, prompts.limit(0).write)
+        progress.commit(_PROMPTS, chunked.write.partitionBy(_CHUNK))
+    planned = progress.committed()
+    folders = partition_names(FileSystem(job.spark, planned[_PROMPTS]), planned[_PROMPTS])
+    return {f"answers-{number}": folder for number, folder in folders.items()} or {"answers": planned[_NO_PROMPTS]}
+
+
+def _start_attempt(config: JobConfig, progress: CommitLog) -> int:
     """Record this attempt and return its number. Responses to other settings must not be mixed in."""
-    fingerprint = hashlib.sha256(repr(asdict(job.config)).encode()).hexdigest()[:16]
     earlier = [key for key in progress.committed() if key.startswith("attempt-")]
-    if any(not key.endswith(fingerprint) for key in earlier):
+    if any(not key.endswith(_fingerprint(config)) for key in earlier):
         raise ValueError("the progress folder belongs to a job with other settings")
-    progress.commit(f"attempt-{len(earlier) + 1}-{fingerprint}")
+    progress.commit(f"attempt-{len(earlier) + 1}-{_fingerprint(config)}")
     return len(earlier) + 1
 
 
-def _answers(progress: CommitLog, chunks: dict[str, str]) -> DataFrame:
-    done = progress.committed()
-    return progress.read(*(done[key] for key in chunks))
+def _fingerprint(config: JobConfig) -> str:
+    return hashlib.sha256(repr(config).encode()).hexdigest()[:16]

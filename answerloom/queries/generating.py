@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.backends.next_word import NextWordModel
-from answerloom.backends.runtimes import RUNTIMES, BulkModel
+from answerloom.backends.runtimes import RUNTIMES
 from answerloom.backends.stand_ins import SeededDigestModel, TaggingDigestModel, stand_in_model
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import LOCAL, DatasetConfig
@@ -29,6 +29,7 @@ from answerloom.queries.common import (
 )
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
+from answerloom.storage.filesystem import worker_uri
 
 log = logging.getLogger(__name__)
 
@@ -93,14 +94,14 @@ FROM (
 
 def generate_greedy_own_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue each distinct instruction with the next-word model, always taking its best candidate."""
-    model = NextWordModel(weights_path=table_path(data_dir, "model_weights"), do_sample=False)
+    model = NextWordModel(weights_path=worker_uri(spark, table_path(data_dir, "model_weights")), do_sample=False)
     result = stand_in_job(spark, "instruction", model, output_format="parquet").run(instructions(spark, data_dir))
     return result.rows.drop("instruction")
 
 
 def generate_top_p_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample from the next-word model with the default temperature and top-p, repeatably under the seed."""
-    model = NextWordModel(weights_path=table_path(data_dir, "model_weights"))
+    model = NextWordModel(weights_path=worker_uri(spark, table_path(data_dir, "model_weights")))
     job = stand_in_job(spark, "text", model, deduplicate=False, output_format="parquet")
     return job.run(table_source(spark, data_dir, "parquet_rows", "text")).rows.select("row_id", RESPONSE, PROMPT)
 
@@ -108,7 +109,7 @@ def generate_top_p_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_within_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the prompts that exceed the bulk runtime's context, uncut, and answer the rest."""
     model = stand_in_model("vllm")
-    job = stand_in_job(spark, "instruction", model, max_prompt_words=BulkModel.max_model_len, output_format="parquet")
+    job = stand_in_job(spark, "instruction", model, max_prompt_tokens=model.max_model_len, output_format="parquet")
     result = job.run(instructions(spark, data_dir))
     rows = labelled("fits", {True: result.rows, False: result.set_aside.drop("failure")})
     return rows.select("record_id", "n_tokens", "fits", RESPONSE, PROMPT)

@@ -8,7 +8,7 @@ from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import HUB, JobConfig, JobError
 from answerloom.functions.templates import has_only_plain_fields
 from answerloom.plans.generation import GenerationJob, JobResult
-from answerloom.plans.job_table import OK, experiment_name, output_name, run_jobs, validate_jobs
+from answerloom.plans.job_table import FAILED, OK, experiment_name, output_name, run_jobs, validate_jobs
 from answerloom.queries import sql
 from answerloom.queries.common import read_table, scratch_outputs
 from answerloom.reports.outputs import locate_outputs
@@ -39,8 +39,10 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     outputs = scratch_outputs(spark)
     reports = list(run_jobs(read_table(spark, data_dir, "job_configs"), outputs.root, rehearse))
-    summary = ((report.run_id, report.output and report.output.n_rows, report.error) for report in reports)
-    outputs.reports.save(local_table(spark, summary, "run_id bigint, n_rows bigint, error string"), "runs")
+    summary = ((each.run_id, each.status, each.output and each.output.n_rows, each.error) for each in reports)
+    outputs.reports.save(local_table(spark, summary, "run_id long, status string, n_rows long, error string"), "runs")
+    if failed := [report for report in reports if report.status == FAILED]:
+        raise RuntimeError(f"the result would lack the rows of run {failed[0].run_id}: {failed[0].error}")
 
     rows = local_table(spark, [], f"run_id bigint, record_id bigint, {RESPONSE} string, {PROMPT} string")
     for report in reports:

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from answerloom.columns import ROW_ID, ROW_ORDER
+from answerloom.config import LOCAL, DatasetConfig
 from answerloom.operators.numbering import number_rows
 from answerloom.operators.union import stack
 from answerloom.queries import sql
-from answerloom.queries.common import MAIN_DATASET, read_table, scratch_outputs, table_source
+from answerloom.queries.common import MAIN_DATASET, labelled, read_table, scratch_outputs, table_source
+from answerloom.session import map_concurrently
+from answerloom.sinks.formats import FORMATS
 from answerloom.sources import csv_contents, json_lines
 from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.hub import split_path, stage_shards
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_records import describe_columns
+from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
-from answerloom.storage.scratch import materialize, scratch_path
+from answerloom.storage.scratch import materialize_counted, scratch_path
 
 
 def _after_quarantine(source: Source) -> DataFrame:
@@ -120,7 +124,8 @@ FROM {sql.LINES} WHERE status = 'loaded'
 def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a JSON Lines dataset whose keys drift, with their order and their types."""
     records = json_lines.loaded_lines(json_lines.parse_lines(_distinct_lines(spark, data_dir)))
-    columns = number_rows(materialize(describe_columns(records, ["line_id"]), "columns"), ["first_seen"], "column_no")
+    described, n_columns = materialize_counted(describe_columns(records, ["line_id"]), "columns")
+    columns = number_rows(described, ["first_seen"], "column_no", n_rows=n_columns)
     return columns.select("column_name", columns.column_no.cast("int"), "column_type", "n_present", "n_null")
 
 
@@ -173,6 +178,30 @@ FROM hub_records WHERE dataset_name = 'velmurra/tasks' AND subset_name = 'defaul
 """
 
 
+def reload_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the hub instructions in each local format, and load every export as a job would, without a schema.
+
+    This shows what a choice of format does to the texts: only CSV changes any, by its null tokens.
+    """
+    records = read_table(spark, data_dir, "hub_records").select("record_id", "instruction")
+    exports = scratch_outputs(spark)
+
+    def reload(file_format: str) -> DataFrame:
+        path = exports.save(records, "instructions", file_format).path
+        dataset = DatasetConfig(type=LOCAL, path=path, format=file_format, text_column="instruction")
+        source = load_dataset(spark, dataset)
+        source.require_whole()
+        return source.rows.to(records.schema)
+
+    return labelled("file_format", dict(zip(FORMATS, map_concurrently(spark, reload, FORMATS))))
+
+
+RELOADED_INSTRUCTIONS_SQL = f"""
+SELECT unnest(['jsonl', 'parquet', 'json']) AS file_format, record_id, instruction FROM hub_records
+UNION ALL SELECT 'csv', record_id, {sql.null_if_token("instruction")} FROM hub_records
+"""
+
+
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack three datasets whose columns differ and conflict, keeping their order and all repeats."""
     tables = [table_source(spark, data_dir, name).rows for name in ("parquet_rows", "documents", "hub_records")]

@@ -180,7 +180,7 @@ FROM (SELECT * REPLACE ({sql.STANDARD} || coalesce(text, 'None') AS prompt) FROM
 def run_and_hand_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate, find the output again by the experiment's name alone, and hand it over as training pairs."""
     job = stand_in_job(spark, "instruction", stand_in_model("hf_transformers"))
-    handed = generate_and_hand_over(job, scratch_outputs(spark), table_source(spark, data_dir, "hub_records"))
+    handed = generate_and_hand_over(job, scratch_outputs(spark), instructions(spark, data_dir))
     return handed.pairs.read(spark).withColumns(
         {"found_format": F.lit(handed.found.output_format), "row_count": F.lit(handed.pairs.n_rows).cast("bigint")}
     )

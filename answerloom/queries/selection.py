@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerloom.columns import ROW_ORDER
-from answerloom.functions.text import count_words
+from answerloom.functions.tokens import count_words
 from answerloom.operators.dedup import deduplicate
 from answerloom.operators.numbering import hash_ranges, number_rows
 from answerloom.operators.prompts import prompt_of
@@ -68,8 +68,8 @@ def sample_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first hub record of each instruction, whole, and number the survivors anew."""
-    survivors = deduplicate(read_table(spark, data_dir, "hub_records"), ["instruction"], "record_id").rows
-    return number_rows(survivors, ["record_id"])
+    survivors = deduplicate(read_table(spark, data_dir, "hub_records"), ["instruction"], "record_id")
+    return number_rows(survivors.rows, ["record_id"], n_rows=survivors.n_after)
 
 
 FIRST_RECORDS_SQL = f"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.sinks.formats import FORMATS, check_format, read_records, write_records
-from answerloom.storage.filesystem import FileSystem, partition_names, unique_name
+from answerloom.storage.filesystem import FileSystem, OwnFolder, partition_names, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +134,12 @@ class OutputFolder:
         """Where jobs put reports that have a row per experiment."""
         return OutputFolder(self.spark, f"{self.root}/_reports")
 
-    def _staging(self):
+    @property
+    def progress(self) -> "OutputFolder":
+        """Where unfinished runs keep the responses that they have paid for."""
+        return OutputFolder(self.spark, f"{self.root}/_progress")
+
+    def _staging(self) -> OwnFolder:
         return self._files.new_folder(f"{self.root}/_staging", "write")
 
     def _stage(self, rows: DataFrame, staging: str, output_format: str) -> tuple[str, int]:

@@ -82,6 +82,12 @@ class OwnFolder:
         self._hadoop.delete(self._hadoop_path, True)
 
 
+def worker_uri(spark: SparkSession, path: str) -> str:
+    """A path of Spark's in the form in which Arrow opens it inside a Python worker."""
+    qualified = FileSystem(spark, path).qualify(path)
+    return re.sub(r"\As3a:", "s3:", qualified.removeprefix("file:"))
+
+
 def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:16]}"
 

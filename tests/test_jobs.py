@@ -5,8 +5,10 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job
+from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job, run_job
 from answerloom.backends.enhancement import FAILED, RUNNING, SUCCEEDED, EnhancementService, Outcome
 from answerloom.backends.stand_ins import DigestModel, FailingModel
 from answerloom.plans.enhancement import enhance_experiments
@@ -51,6 +53,7 @@ def test_a_local_file_is_deduplicated_answered_and_saved(spark, tmp_path, model,
 
 
 def test_the_order_of_the_sample_decides_which_copy_survives(spark, tmp_path, model):
+    model.prompts_per_task = 4
     texts = [str(id_ % 17) for id_ in range(100)]
     job = job_for(spark, tmp_path, model, {"max_samples": 60}, num_samples=30, ordered=True)
     result = GenerationJob(spark, replace(job.config, seed=7), model).run(text_source(spark, texts))
@@ -119,12 +122,21 @@ def test_a_missing_text_column_fails_before_the_model_is_asked(spark, tmp_path,
 
 
 def test_no_over_long_prompt_reaches_the_model(spark, tmp_path, model):
-    result = job_for(spark, tmp_path, model, max_prompt_words=2).run(text_source(spark, ["a b", "a b c", ""]))
+    result = job_for(spark, tmp_path, model, max_prompt_tokens=2).run(text_source(spark, ["a b", "a b c", ""]))
     assert model.asked() == ["", "a b"]
     assert tuples(result.set_aside.select("prompt", "n_tokens", "failure")) == [("a b c", 3, "too_long")]
     assert result.counts.saved == 2
 
 
+def test_the_context_can_be_measured_with_the_models_own_tokenizer(spark, tmp_path, model):
+    characters = Tokenizer(BPE({"a": 0, "b": 1}, []))
+    characters.enable_truncation(2)
+    characters.save(str(tmp_path / "tokenizer.json"))
+    job = job_for(spark, tmp_path, model, max_prompt_tokens=3, tokenizer=str(tmp_path / "tokenizer.json"))
+    result = job.run(text_source(spark, ["aba", "abab"]))
+    assert (model.asked(), tuples(result.set_aside.select("prompt", "n_tokens"))) == (["aba"], [("abab", 4)])
+
+
 def test_groups_are_capped_deduplicated_and_saved_on_their_own(spark, tmp_path, model):
     model.prompts_per_task = 10
     rows = [(id_, "big", str(id_)) for id_ in range(40)] + [(40, "a/b", "0"), (41, "a/b", "0")]
@@ -168,6 +180,20 @@ def test_a_stopped_or_crashed_run_pays_only_for_what_is_not_saved(spark, tmp_pat
     assert idle.asked() == []
 
 
+def test_saving_intermediate_responses_continues_only_an_unfinished_run(spark, tmp_path):
+    texts = ["a", "b"]
+    crashing, continuing, fresh = RecordingModel(tmp_path, fail_on="b"), *(RecordingModel(tmp_path) for _ in range(2))
+
+    def run(model):
+        return run_job(job_for(spark, tmp_path, model, save_intermediate=True), text_source(spark, texts))
+
+    with pytest.raises(Exception, match="on purpose"):
+        run(crashing)
+    assert {row.text: row.attempt for row in run(continuing).read(spark).collect()}["b"] == 2
+    assert sorted(crashing.asked() + continuing.asked()) == texts
+    assert (run(fresh).n_rows, fresh.asked()) == (2, texts)
+
+
 def saved_table(spark, folder, rows):
     table = VersionedTable(spark, str(folder / "table"))
     table.replace(local_table(spark, rows, TABLE))

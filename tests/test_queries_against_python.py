@@ -1,4 +1,4 @@
-"""The ready-made jobs on whole tables: against their SQL where they have one, else against plain Python."""
+"""The ready-made jobs whose results SQL cannot state, against plain Python."""
 
 import json
 import math
@@ -9,81 +9,18 @@ from itertools import pairwise
 
 import pytest
 
-from answerloom.queries import (
-    endpoints,
-    generating,
-    jobs,
-    loading,
-    prompting,
-    recovery,
-    runs,
-    saving,
-    selection,
-    sql,
-    streams,
-)
-from tests.compare import assert_matches_sql, assert_same_rows, connect, data_dir
+from answerloom.queries import generating, prompting, recovery, saving, selection, sql, streams
+from tests.compare import assert_same_rows, connect, data_dir
 from tests.next_word import candidates_by_token, greedy_tokens, nucleus
+from tests.small_tables import write_small_tables
 from tests.support import answer, tuples
 
-WITH_SQL = [
-    (runs.run_hub_preset, runs.HUB_PRESET_SQL),
-    (runs.run_hub_all_splits, runs.HUB_ALL_SPLITS_SQL),
-    (runs.run_bundle_api, runs.BUNDLE_API_SQL),
-    (runs.run_csv_to_csv, runs.CSV_TO_CSV_SQL),
-    (runs.run_jsonl_quantized, runs.JSONL_QUANTIZED_SQL),
-    (runs.run_json_to_json, runs.JSON_TO_JSON_SQL),
-    (runs.run_parquet_passthrough, runs.PARQUET_PASSTHROUGH_SQL),
-    (runs.run_and_hand_over, runs.HANDED_OVER_PAIRS_SQL),
-    (runs.run_replace_experiment, runs.REPLACED_EXPERIMENT_SQL),
-    (runs.run_ordered_output, runs.ORDERED_OUTPUT_SQL),
-    (runs.count_stage_rows, runs.STAGE_ROWS_SQL),
-    (jobs.run_configured_jobs, jobs.CONFIGURED_JOBS_SQL),
-    (jobs.validate_job_configs, jobs.JOB_VERDICTS_SQL),
-    (jobs.locate_experiment_outputs, jobs.LOCATED_OUTPUTS_SQL),
-    (recovery.resume_from_api_replies, recovery.RESUMED_RUN_SQL),
-    (recovery.merge_new_texts, recovery.MERGED_TEXTS_SQL),
-    (recovery.refresh_revised_source, recovery.REFRESHED_RECORDS_SQL),
-    (loading.scan_csv_bundles, loading.CSV_BUNDLES_SQL),
-    (loading.infer_csv_schema, loading.CSV_SCHEMA_SQL),
-    (loading.check_csv_files, loading.CSV_VERDICTS_SQL),
-    (loading.scan_json_documents, loading.JSON_DOCUMENTS_SQL),
-    (loading.scan_json_lines, loading.JSON_LINES_SQL),
-    (loading.infer_jsonl_schema, loading.JSON_LINES_SCHEMA_SQL),
-    (loading.check_jsonl_files, loading.JSON_LINES_VERDICTS_SQL),
-    (loading.scan_hub_split, loading.HUB_SPLIT_SQL),
-    (loading.union_by_name, loading.STACKED_TABLES_SQL),
-    (selection.cap_each_split, selection.CAPPED_SPLITS_SQL),
-    (selection.sample_exact_large, selection.HALF_SAMPLE_SQL),
-    (selection.dedup_keep_first, selection.FIRST_RECORDS_SQL),
-    (selection.dedup_whole_rows, selection.DISTINCT_ROWS_SQL),
-    (selection.report_duplicate_texts, selection.DUPLICATE_TEXTS_SQL),
-    (selection.sweep_sample_seeds, selection.SEED_SWEEP_SQL),
-    (selection.top_up_distinct_sample, selection.TOPPED_UP_SAMPLE_SQL),
-    (generating.generate_across_backends, generating.BACKEND_RESPONSES_SQL),
-    (generating.generate_row_seeded, generating.SEEDED_RESPONSES_SQL),
-    (generating.generate_within_context, generating.FITTING_PROMPTS_SQL),
-    (generating.generate_from_mixed_sources, generating.MIXED_SOURCES_SQL),
-    (generating.sweep_prompt_templates, generating.TEMPLATE_SWEEP_SQL),
-    (generating.chain_generation_rounds, generating.CHAINED_GENERATIONS_SQL),
-    (endpoints.generate_api_with_retries, endpoints.RETRIED_REQUESTS_SQL),
-    (endpoints.extract_first_completion, endpoints.CALL_OUTCOMES_SQL),
-    (endpoints.report_api_failures, endpoints.API_FAILURES_SQL),
-    (saving.save_experiments_by_format, saving.RESTORED_RECORDS_SQL),
-    (saving.save_jsonl_typed, saving.JSON_LINES_AS_WRITTEN_SQL),
-    (saving.export_training_pairs, saving.TRAINING_PAIRS_SQL),
-    (saving.summarize_saved_outputs, saving.OUTPUT_SUMMARY_SQL),
-    (saving.compare_two_experiments, saving.COMPARED_RESPONSES_SQL),
-    (streams.stream_generate_lines, streams.ANSWERED_LINES_SQL),
-    (streams.stream_load_counts, streams.HOURLY_LOAD_COUNTS_SQL),
-    (streams.stream_upsert_responses, streams.CURRENT_RESPONSES_SQL),
-    (streams.stream_api_health, streams.HOURLY_HEALTH_SQL),
-]
 
-
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["built", "sf0.001"])
+def folder(request, spark, tmp_path_factory):
+    if request.param == "built":
+        return write_small_tables(spark, tmp_path_factory.mktemp("tables"))
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -110,17 +47,19 @@ def parsed(text, parse, null_text):
     return None if text == null_text else parse(text)
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL, ids=[query.__name__ for query, _ in WITH_SQL])
-def test_the_result_is_that_of_the_sql(spark, folder, query, statement):
-    assert_matches_sql(query(spark, folder), statement, folder)
-
-
 def test_a_restarted_run_equals_an_unbroken_one(spark, folder, first_prompts):
     rows = tuples(recovery.run_restart_after_stop(spark, folder))
     assert_same_rows([row[:-1] for row in rows], [(id_, text, answer(each), each) for id_, text, each in first_prompts])
     assert {row[-1] for row in rows} == {1, 2}
 
 
+def test_a_stream_answers_each_text_once_for_one_of_its_rows(spark, folder, fetch, first_prompts):
+    rows = tuples(streams.stream_dedup_generate(spark, folder))
+    assert {row[:2] for row in rows} <= set(fetch("SELECT instruction, record_id FROM hub_records"))
+    expected = [(text, answer(prompt), prompt) for _, text, prompt in first_prompts]
+    assert_same_rows([(text, *rest) for text, _, *rest in rows], expected)
+
+
 def test_a_sample_without_ids_is_exact_and_uniform(spark, folder, fetch):
     population = Counter(fetch("SELECT instruction, label FROM hub_records"))
     drawn = Counter(tuples(selection.sample_without_ids(spark, folder)))

@@ -12,8 +12,8 @@ from pyspark.sql.types import DateType, TimestampNTZType
 from answerloom.columns import MissingColumnError
 from answerloom.functions.seeding import row_seed
 from answerloom.functions.templates import fill_template, has_only_plain_fields
-from answerloom.functions.text import count_words
 from answerloom.functions.times import from_epoch_millis, hour_start, to_epoch_millis
+from answerloom.functions.tokens import count_words
 from answerloom.operators.prompts import build_prompts, prompt_of
 from answerloom.session import local_table
 from tests.support import AWKWARD_TEXTS, plan_of, settings, tuples
