@@ -88,7 +88,8 @@ class Client:
     def _send(self, session: Any, body: str, row_id: str) -> Reply:
         reply = self._post(session, body, attempt=1)
         while _is_temporary(reply.status_code) and reply.attempts < self._endpoint.max_attempts:
-            time.sleep(self._endpoint.pause_seconds * 2 ** (reply.attempts - 1))
+            if self._endpoint.pause_seconds:
+                time.sleep(self._endpoint.pause_seconds * 2 ** (reply.attempts - 1))
             reply = self._post(session, body, reply.attempts + 1)
         if not self._endpoint.set_failures_aside and (reply.status_code is None or 400 <= reply.status_code < 600):
             failure = f"http_{reply.status_code}" if reply.status_code else "timeout"

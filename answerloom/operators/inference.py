@@ -5,7 +5,7 @@ response on their own row. The result is lazy like any DataFrame, and every acti
 backend again, so save or materialize it before using it twice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import pyarrow as pa
@@ -73,12 +73,16 @@ def task_count(spark: SparkSession, backend: Backend, n_prompts: int) -> int | N
         return max(1, min(backend.max_tasks, n_prompts))
     if backend.prompts_per_task is None:
         return None
-    return max(1, min(task_slots(spark), n_prompts), ceil(n_prompts / backend.prompts_per_task))
+    n_calls = ceil(n_prompts / backend.batch_size)
+    return max(1, min(task_slots(spark), n_calls), ceil(n_prompts / backend.prompts_per_task))
 
 
-def _ask_model(rows: DataFrame, model: Model, asked: Column, seed: Column) -> DataFrame:
-    details = StructType.fromDDL(model.details).fields if model.details else []
-    answer_type = StructType([StructField(RESPONSE, StringType()), *details]) if details else StringType()
+def model_function(model: Model) -> Callable[[Column, Column], Column]:
+    """A model as a function of a prompt and a seed, which ``spark.udf.register`` makes available to SQL.
+
+    It returns the response, or a struct of the response and the model's details. Null prompts are skipped.
+    """
+    answer_type = StructType.fromDDL(f"{RESPONSE} string, {model.details}") if model.details else StringType()
     arrow_type = to_arrow_type(answer_type)
 
     def ask_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -87,11 +91,16 @@ def _ask_model(rows: DataFrame, model: Model, asked: Column, seed: Column) -> Da
                 yield pa.array(answer_batch(load, prompts.to_pylist(), seeds.to_numpy().tolist()), arrow_type)
 
     # Spark would feel free to evaluate a deterministic function twice, for instance once more in a filter.
-    ask = F.arrow_udf(ask_model, answer_type).asNondeterministic()
-    answered = rows.withColumn(_ANSWER, ask(F.when(asked, F.col(PROMPT)), seed))
-    for detail in details:
-        answered = with_detail(answered, detail.name, F.col(_ANSWER)[detail.name])
-    return answered.withColumn(_ANSWER, F.col(_ANSWER)[RESPONSE]) if details else answered
+    return F.arrow_udf(ask_model, answer_type).asNondeterministic()
+
+
+def _ask_model(rows: DataFrame, model: Model, asked: Column, seed: Column) -> DataFrame:
+    answered = rows.withColumn(_ANSWER, model_function(model)(F.when(asked, F.col(PROMPT)), seed))
+    if not model.details:
+        return answered
+    for name in answered.schema[_ANSWER].dataType.names[1:]:
+        answered = with_detail(answered, name, F.col(_ANSWER)[name])
+    return answered.withColumn(_ANSWER, F.col(_ANSWER)[RESPONSE])
 
 
 def _ask_endpoint(rows: DataFrame, endpoint: Endpoint, asked: Column, row_id: Column) -> DataFrame:

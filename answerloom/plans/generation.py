@@ -84,6 +84,7 @@ class GenerationJob:
         self.config = config
         self.backend = backend or choose_backend(config)
         self.outputs = OutputFolder(spark, config.output_dir)
+        self.rejected_name = f"{config.experiment_name}.input"
 
     def run(self, source: Source | None = None) -> JobResult:
         selection = self.select(self.load(source))
@@ -110,8 +111,10 @@ class GenerationJob:
         if dataset.strict:
             source.require_whole()
         find_field(source.rows, dataset.text_column, "text_column")
-        if source.rejected is not None:
-            self.outputs.quarantine.save(source.rejected, f"{self.config.experiment_name}.input")
+        if source.rejected is None:
+            self.outputs.quarantine.retire(self.rejected_name)
+        else:
+            self.outputs.quarantine.save(source.rejected, self.rejected_name)
         return source
 
     def select(self, source: Source) -> Selection:

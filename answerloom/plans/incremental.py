@@ -76,7 +76,9 @@ def _apply(
 
     compared = join_on_equal(fresh, saved, [key], how).withColumn(ACTION, action)
     record = F.when(F.col(ACTION) == KEPT, F.col("saved")).otherwise(F.col("fresh"))
-    chosen = compared.select(column(key), *(record[name].alias(name) for name in others), ACTION, ROW_ID, ROW_ORDER)
+    # Rows that only the table has need an id too, or they would all be dealt to the same task.
+    row_id = F.coalesce(ROW_ID, F.xxhash64(column(key)).cast("string")).alias(ROW_ID)
+    chosen = compared.select(column(key), *(record[name].alias(name) for name in others), ACTION, row_id, ROW_ORDER)
     answered = job.answer(chosen, selection.n_sampled, where=F.col(ACTION) != KEPT)
 
     counted = Observation()

@@ -105,10 +105,16 @@ def locate_outputs(requests: DataFrame, folder: OutputFolder) -> DataFrame:
     A request has an ``experiment_name`` and perhaps an ``output_format``. It gets ``found_format`` and
     ``n_rows``, or else a ``message`` that says what was not found where.
     """
-    outputs = list_outputs(folder).withColumn("wanted", F.col("output_format"))
-    by_name = _preferred(outputs).withColumn("wanted", F.lit(""))
-    found = outputs.where(F.col("wanted") != "").unionByName(by_name).withColumnRenamed("output_format", "found_format")
-    asked = requests.withColumn("wanted", F.coalesce("output_format", F.lit("")))
+    outputs = list_outputs(folder)
+
+    def search(output_format: Column) -> Column:
+        entry = F.concat_ws(".", "experiment_name", output_format)
+        return F.struct(entry.alias("entry"), output_format.isNull().alias("by_name")).alias("search")
+
+    found = [F.col("output_format").alias("found_format"), "n_rows"]
+    by_format = outputs.select(search(F.col("output_format")), *found)
+    by_name = _preferred(outputs).select(search(F.lit(None).cast("string")), *found)
+    asked = requests.select("*", search(F.nullif("output_format", F.lit(""))))
     miss = F.format_string("experiment '%s' was not found in %s", "experiment_name", F.lit(folder.root))
-    located = join_lookup(asked, found, ["experiment_name", "wanted"], "left").drop("wanted")
+    located = join_lookup(asked, by_format.union(by_name), ["search"], "left").drop("search")
     return located.withColumn("message", F.when(F.col("found_format").isNull(), miss))

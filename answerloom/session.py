@@ -21,7 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A speculative copy of a task would pay for the same model calls again.
     "spark.speculation": "false",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Spark has no type for the nanosecond times that pandas writes, and would refuse the whole file.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,16 +46,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session's owner has left unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def session_settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change settings within the block, and then give the session back as it was."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

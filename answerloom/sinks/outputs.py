@@ -111,6 +111,16 @@ class OutputFolder:
         log.info("appended %d rows to %s", n_rows, path)
         return True
 
+    def retire(self, name: str, output_format: str = "jsonl") -> str | None:
+        """Move an output to ``_replaced``, where it is kept, and return its new path; null if there is none."""
+        path = self.path_of(name, output_format)
+        if not self._files.exists(path):
+            return None
+        moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
+        replaced_path = f"{self.root}/_replaced/{path.rpartition('/')[2]}/{unique_name(moment)}"
+        self._files.rename(path, replaced_path)
+        return replaced_path
+
     def locate(self, name: str, output_format: str | None = None) -> Output:
         """Find an experiment in the given format, or else in the first of ``FORMATS`` that exists."""
         for candidate in [output_format] if output_format else FORMATS:
@@ -156,11 +166,7 @@ class OutputFolder:
         self, staged: str, name: str, output_format: str, schema: StructType, n_rows: int | None = None
     ) -> Output:
         self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
-        path, replaced_path = self.path_of(name, output_format), None
-        if self._files.exists(path):
-            moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-            replaced_path = f"{self.root}/_replaced/{path.rpartition('/')[2]}/{unique_name(moment)}"
-            self._files.rename(path, replaced_path)
+        path, replaced_path = self.path_of(name, output_format), self.retire(name, output_format)
         try:
             self._files.rename(staged, path)
         except Exception:

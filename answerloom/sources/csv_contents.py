@@ -24,6 +24,9 @@ from answerloom.storage.scratch import materialize_measured
 OK = "ok"
 HEADER_NO = -1
 
+# The name of a column whose header is empty, such as the index that pandas writes.
+UNNAMED = "Unnamed: 0"
+
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``verdict`` and, unless the file is broken, ``lines``: its header and records."""
@@ -216,5 +219,6 @@ class CsvFiles:
 
     def _source(self, records: DataFrame, values: dict[str, Column], keep: Sequence[str]) -> Source:
         kept = [*keep, ROW_ID, ROW_ORDER]
+        values = {name or UNNAMED: value for name, value in values.items()}
         rows = identify(records, self.file_column, "record_no").select(*map(quoted, kept), *name_apart(values, kept))
         return Source(rows, CSV_NULL_TEXT, self.broken() if self.n_broken else None, self.n_records)

@@ -30,8 +30,7 @@ def generate_for_lines(lines: DataFrame, job: GenerationJob, schema: StructType)
 
     def append(batch: DataFrame, n_lines: int, batch_id: int) -> None:
         job.append(to_columns(loaded_lines(batch), ["line_id"], schema, keep=address), n_lines, batch_id)
-        rejected = malformed_lines(batch, *address)
-        job.outputs.quarantine.append(rejected, f"{job.config.experiment_name}.input", "jsonl", batch_id)
+        job.outputs.quarantine.append(malformed_lines(batch, *address), job.rejected_name, "jsonl", batch_id)
 
     first_deliveries = first_arrivals(lines.select(*address, "raw_line"), "line_id")
     return for_each_batch(narrow(parse_lines(first_deliveries), schema), append)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from answerloom.session import session_defaults
+from answerloom.session import session_settings, task_slots
 from answerloom.storage.filesystem import FileSystem, literal_path, partition_names
 from answerloom.storage.scratch import scratch_path
 
@@ -24,9 +24,17 @@ STATE_DEFAULTS = {
 _ARRIVAL = "answerloom_arrival"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
-    """Start a job, or restart it where it stopped if ``checkpoint_dir`` holds its progress."""
-    with session_defaults(spark, STATE_DEFAULTS):
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, n_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job, or restart it where it stopped if ``checkpoint_dir`` holds its progress.
+
+    The first start fixes the number of state partitions, by default to the session's shuffle partitions.
+    """
+    settings = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if n_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(n_partitions)
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
@@ -66,7 +74,7 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3) -> None:
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     writer = job(reader.parquet(literal_path(f"{folder}/inbox")))
     for run in (arrivals[:-1], arrivals[-1:]):
-        query = start(spark, writer, f"{folder}/checkpoint")
+        query = start(spark, writer, f"{folder}/checkpoint", task_slots(spark))
         try:
             for name, waiting in run:
                 files.rename(waiting, f"{folder}/inbox/{name}")

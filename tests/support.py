@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import md5
 from pathlib import Path
@@ -29,18 +27,6 @@ def start_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def digest(text: str) -> str:
     return md5(text.encode()).hexdigest()
 

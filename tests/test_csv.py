@@ -8,12 +8,12 @@ import pytest
 from answerloom import DatasetConfig
 from answerloom.columns import data_fields, spelling
 from answerloom.functions.csv_text import NULL_TOKENS
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from answerloom.sources.csv_contents import CsvFiles, check_files, describe_bundles
 from answerloom.sources.csv_files import read_csv_files
 from answerloom.sources.loader import load_dataset
 from tests.compare import assert_same_rows
-from tests.support import AWKWARD_TEXTS, in_order, settings, tuples
+from tests.support import AWKWARD_TEXTS, in_order, tuples
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -89,7 +89,7 @@ def test_large_files_are_cut_without_changing_what_is_read(spark, tmp_path, piec
     contents = ["a\n1", "\n" * 30, as_csv([["text"], *zip(AWKWARD_TEXTS[:-1])], "\r\n"), *random_contents(120, 60)]
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 8}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 8}):
         files = read_csv_files(spark, [str(tmp_path)], max_whole_file_bytes=10, piece_bytes=piece_bytes)
     assert_read_as_expected(files, contents, lambda uri: int(uri.rpartition("/")[2]))
 
@@ -186,6 +186,12 @@ def test_a_bundle_without_files_has_no_rows_or_columns(spark):
     assert (data_fields(source.rows), source.rows.count()) == ([], 0)
 
 
+def test_an_empty_header_gets_a_name(spark, tmp_path):
+    pd.DataFrame({"text": ["a"]}).to_csv(tmp_path / "a.csv")
+    rows = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path / "*.csv"))).rows
+    assert list(map(spelling, data_fields(rows))) == list(pd.read_csv(tmp_path / "a.csv").columns)
+
+
 def test_null_tokens_can_be_replaced(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text\nNA\n-\n")
     source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), na_values=("-",)))

@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 from answerloom import DatasetConfig
 from answerloom.columns import ROW_ID, data_fields, spelling
 from answerloom.functions.json_text import is_json
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_lines import check_files, load_lines, loaded_lines, parse_lines
 from answerloom.sources.json_records import describe_columns
 from answerloom.sources.loader import load_dataset
-from tests.support import AWKWARD_TEXTS, in_order, settings, strict_json, tuples
+from tests.support import AWKWARD_TEXTS, in_order, strict_json, tuples
 
 SCHEMA = "text string, label bigint, score double, tags array<string>"
 
@@ -108,7 +108,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     names = ["a b.jsonl", "a+.jsonl", "a.jsonl"]
     for name in names:
         (tmp_path / name).write_text("\n".join(["", "oops", *(json.dumps({"text": text}) for text in texts)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 5}):
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 5}
+    with session_settings(spark, splitting):
         source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), format="jsonl"))
     found = in_order(source.rows.withColumn("id", F.col(ROW_ID)))
     assert found == [(text, f"{name}:{line_no}") for name in names for line_no, text in enumerate(texts, start=3)]

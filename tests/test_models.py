@@ -15,7 +15,7 @@ from answerloom.backends.model import NotLoadedError, answer_batch, loaded
 from answerloom.backends.next_word import NextWordModel
 from answerloom.backends.runtimes import RUNTIMES, BulkModel, MiniBatchModel, QuantizedModel
 from answerloom.backends.stand_ins import DigestModel, SeededDigestModel, stand_in_model
-from answerloom.operators.inference import generate, task_count
+from answerloom.operators.inference import generate, model_function, task_count
 from answerloom.operators.prompts import assemble, build_prompts
 from tests.next_word import candidates_by_token, greedy_tokens, nucleus
 from tests.support import AWKWARD_TEXTS, RecordingModel, answer, digest, in_order, text_source, tuples
@@ -56,6 +56,11 @@ def test_a_failing_model_is_unloaded(spark, tmp_path):
     assert len(model.journal.entries("unload")) == 1
 
 
+def test_a_model_can_be_called_from_sql(spark):
+    spark.udf.register("ask", model_function(DigestModel()))
+    assert tuples(spark.sql("SELECT ask(string(id), id) FROM range(2)")) == [(answer("0"),), (answer("1"),)]
+
+
 def test_a_wrong_number_of_responses_fails():
     class Forgetful(DigestModel):
         def generate(self, prompts):
@@ -74,7 +79,7 @@ def test_seeds_follow_rows_not_partitions(spark, n_partitions):
 
 
 def test_costly_models_get_the_whole_cluster_and_tasks_of_bounded_length(spark):
-    model, n_slots = BulkModel(name="m", prompts_per_task=1000), spark.sparkContext.defaultParallelism
+    model, n_slots = MiniBatchModel(name="m", prompts_per_task=1000), spark.sparkContext.defaultParallelism
     assert [task_count(spark, model, n) for n in (0, 1, 1000, 10**9)] == [1, 1, n_slots, 10**6]
     assert task_count(spark, DigestModel(), 10**9) is None
 

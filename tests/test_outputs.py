@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from answerloom import OutputFolder
 from answerloom.columns import name_apart
 from answerloom.reports.outputs import locate_outputs
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from answerloom.sinks.archive import restore_outputs
 from answerloom.sinks.formats import FORMATS
 from answerloom.sources.loader import load_output
 from tests.compare import assert_same_rows
-from tests.support import AWKWARD_TEXTS, part_files, saved_lines, settings, strict_json, tuples
+from tests.support import AWKWARD_TEXTS, part_files, saved_lines, strict_json, tuples
 
 TYPED = (
     "id bigint, score double, flag boolean, at timestamp_ntz, day date, price decimal(5, 2), raw binary, "
@@ -99,7 +99,8 @@ def test_names_that_differ_only_in_case_are_saved_as_spelled(spark, outputs, out
 
 def test_every_json_file_is_an_array_however_rows_are_divided(spark, outputs):
     rows = spark.range(0, 200, 1, 4).where("id >= 50").withColumn("name", F.pmod("id", F.lit(3)).cast("string"))
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    small_parts = {"spark.sql.files.maxRecordsPerFile": 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with session_settings(spark, small_parts):
         whole, split = outputs.save(rows, "whole", "json"), outputs.save_each(rows, "name", "json")
     assert [record["id"] for record in read_with_standard_tools(whole.path, "json")] == list(range(50, 200))
     for output in split.outputs:

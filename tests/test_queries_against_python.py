@@ -164,7 +164,7 @@ def test_csv_fields_parse_back_to_the_typed_values(spark, folder, fetch):
         tuple(parsed(field, parse, "") for field, parse in zip(row, parsers))
         for row in saving.save_csv_typed(spark, folder).collect()
     ]
-    emptied = "nullif(prompt, '') AS prompt, nullif(text, '') AS text, nullif(score, 'nan') AS score"
+    emptied = "nullif(prompt, '') AS prompt, nullif(text, '') AS text, if(isnan(score), NULL, score) AS score"
     assert sorted(found) == sorted(fetch(f"SELECT * REPLACE ({emptied}) FROM parquet_rows"))
 
 

@@ -3,13 +3,13 @@ from datetime import datetime
 
 from pyspark.sql.types import StructType
 
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from answerloom.streaming.generation import generate_for_lines, generate_for_new_texts
 from answerloom.streaming.monitoring import EndpointHealth, LoadCounts
 from answerloom.streaming.responses import CurrentResponses
 from answerloom.streaming.runner import start
 from tests.compare import assert_same_rows
-from tests.support import RecordingModel, answer, job_for, settings, tuples
+from tests.support import RecordingModel, answer, job_for, tuples
 
 LINES = "line_id bigint, file_name string, written_at timestamp_ntz, raw_line string"
 REPLIES = (
@@ -27,7 +27,7 @@ def feed(spark, folder, ddl, batches, job):
 
     def run():
         writer = job(spark.readStream.schema(ddl).parquet(str(inbox))).trigger(availableNow=True)
-        with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
             start(spark, writer, str(checkpoint)).awaitTermination()
 
     for batch_id, rows in enumerate(batches):

@@ -10,9 +10,9 @@ from answerloom.operators.identity import identify
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import hash_ranges, number_rows
 from answerloom.operators.union import stack
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from tests.compare import assert_same_rows
-from tests.support import AWKWARD_TEXTS, digest, in_order, plan_of, settings, text_source, tuples
+from tests.support import AWKWARD_TEXTS, digest, in_order, plan_of, text_source, tuples
 
 NAN = float("nan")
 
@@ -102,7 +102,7 @@ def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, how, max_broadc
 
 def test_a_large_lookup_spreads_a_frequent_key_over_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.least("id", F.lit(100)))
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_lookup(rows, spark.range(101).toDF("key"), ["key"], max_broadcast_bytes=0, rows_per_salt=100)
         sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 8000

@@ -15,8 +15,8 @@ from answerloom.functions.templates import fill_template, has_only_plain_fields
 from answerloom.functions.times import from_epoch_millis, hour_start, to_epoch_millis
 from answerloom.functions.tokens import count_words
 from answerloom.operators.prompts import build_prompts, prompt_of
-from answerloom.session import local_table
-from tests.support import AWKWARD_TEXTS, plan_of, settings, tuples
+from answerloom.session import local_table, session_settings
+from tests.support import AWKWARD_TEXTS, plan_of, tuples
 
 NATIVE_TEMPLATES = [
     "", "const", "{text}", "Say: {text}", "{text} / {text}", "{{q: {text}}} 100%", "{{{{text}}}}", "{text!s}",
@@ -125,7 +125,7 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 1)
     times = local_table(spark, [(skipped_by_daylight_saving,), (before_1970,), (None,)], "time timestamp_ntz")
     millis = to_epoch_millis(F.col("time"), TimestampNTZType())
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert tuples(times.select(millis, hour_start(F.col("time")), from_epoch_millis(millis, DateType()))) == [
             (1741487400001, datetime(2025, 3, 9, 2), date(2025, 3, 9)),
             (-1000, datetime(1969, 12, 31, 23), date(1969, 12, 31)),
