@@ -4,6 +4,7 @@ A runtime is imported only on the executors, when the model is loaded. Give task
 ``spark.task.resource.gpu.amount``; each model then sees only the devices of its own task.
 """
 
+import gc
 import importlib
 import os
 from abc import abstractmethod
@@ -37,6 +38,11 @@ class PretrainedModel(Model):
 
     def unload(self) -> None:
         self._engine = None
+        torch = self._import("torch")
+        if torch.cuda.is_available():
+            # The worker process lives on, and its next task needs the device's memory.
+            gc.collect()
+            torch.cuda.empty_cache()
 
     def generate(self, prompts: list[str]) -> list[str]:
         return self.generate_seeded(prompts, [None] * len(prompts))
@@ -94,10 +100,6 @@ class MiniBatchModel(PretrainedModel):
         candidates = self._engine(prompts, batch_size=self.batch_size, return_full_text=self.echo_prompt, **options)
         return [first["generated_text"] for first, *_ in candidates]
 
-    def unload(self) -> None:
-        super().unload()
-        self._import("torch").cuda.empty_cache()
-
 
 @dataclass(kw_only=True)
 class BulkModel(PretrainedModel):

@@ -133,7 +133,7 @@ _LIBRARIES = {
         bfloat16="bfloat16",
         float32="float32",
         manual_seed=lambda seed: None,
-        cuda=SimpleNamespace(empty_cache=lambda: None),
+        cuda=SimpleNamespace(is_available=lambda: False),
     ),
     "transformers": SimpleNamespace(pipeline=_Pipeline),
     "vllm": SimpleNamespace(LLM=_BulkEngine, SamplingParams=dict),

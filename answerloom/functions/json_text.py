@@ -48,7 +48,8 @@ def parse_exactly(text: Column, ddl: str) -> Column:
     Spark's parser stops after the first value and ignores whatever follows. So the text is put between
     two keys that no data can contain, and counts only if the parser finds nothing else between them.
     """
-    wrapped = F.concat(F.lit(f'{{"slots":{{"<{_GUARD}":'), text, F.lit(f',">{_GUARD}":null}}}}'))
+    before, after = F.lit(f'{{"slots":{{"<{_GUARD}":'), F.lit(f',">{_GUARD}":null}}}}')
+    wrapped = F.concat(before, F.try_validate_utf8(text), after)
     parsed = F.from_json(wrapped, f"slots map<string, {ddl}>, corrupt string", _STRICT)
 
     def unwrap(result: Column) -> Column:

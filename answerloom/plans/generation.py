@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +19,7 @@ from answerloom.operators.sampling import CAP_SALT, cap_source, draw_per_group,
 from answerloom.plans.validation import check_job, choose_backend
 from answerloom.session import shuffle_partitions
 from answerloom.sinks.outputs import Output, OutputFolder, OutputSet
+from answerloom.sources.json_records import settle_variants
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import worker_uri
@@ -115,6 +116,8 @@ class GenerationJob:
             self.outputs.quarantine.retire(self.rejected_name)
         else:
             self.outputs.quarantine.save(source.rejected, self.rejected_name)
+        if self.config.generation.output_format == "parquet":
+            return replace(source, rows=settle_variants(source.rows))
         return source
 
     def select(self, source: Source) -> Selection:

@@ -179,26 +179,25 @@ FROM hub_records WHERE dataset_name = 'velmurra/tasks' AND subset_name = 'defaul
 
 
 def reload_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the hub instructions in each local format, and load every export as a job would, without a schema.
+    """Export the typed rows' texts in each local format, and load every export as a job would, without a schema.
 
     This shows what a choice of format does to the texts: only CSV changes any, by its null tokens.
     """
-    records = read_table(spark, data_dir, "hub_records").select("record_id", "instruction")
+    records = read_table(spark, data_dir, "parquet_rows").select("row_id", "text")
     exports = scratch_outputs(spark)
 
     def reload(file_format: str) -> DataFrame:
-        path = exports.save(records, "instructions", file_format).path
-        dataset = DatasetConfig(type=LOCAL, path=path, format=file_format, text_column="instruction")
-        source = load_dataset(spark, dataset)
+        path = exports.save(records, "texts", file_format).path
+        source = load_dataset(spark, DatasetConfig(type=LOCAL, path=path, format=file_format))
         source.require_whole()
         return source.rows.to(records.schema)
 
     return labelled("file_format", dict(zip(FORMATS, map_concurrently(spark, reload, FORMATS))))
 
 
-RELOADED_INSTRUCTIONS_SQL = f"""
-SELECT unnest(['jsonl', 'parquet', 'json']) AS file_format, record_id, instruction FROM hub_records
-UNION ALL SELECT 'csv', record_id, {sql.null_if_token("instruction")} FROM hub_records
+RELOADED_TEXTS_SQL = f"""
+SELECT unnest(['jsonl', 'parquet', 'json']) AS file_format, row_id, text FROM parquet_rows
+UNION ALL SELECT 'csv', row_id, {sql.null_if_token("text")} FROM parquet_rows
 """
 
 

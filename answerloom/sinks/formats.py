@@ -6,14 +6,11 @@ keep every text as it is and can be read by any standard tool:
 * JSON keeps null values as keys. Times are milliseconds since 1970; NaN and infinities are null.
 * CSV has a header in every file and doubles its quotes. Nested values are JSON. Null, the empty string
   and NaN all give an empty field.
-* With the format ``json``, every file is one array of records, a record per line.
+* With the format ``json``, every file is one array of records; see :mod:`answerloom.sinks.json_arrays`.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -34,6 +31,7 @@ from pyspark.sql.types import (
 from answerloom.columns import column, quoted, spelling
 from answerloom.functions.text import LOSSLESS_JSON, as_text
 from answerloom.functions.times import TIME_TYPES, from_epoch_millis, to_epoch_millis
+from answerloom.sinks.json_arrays import array_records, write_arrays
 from answerloom.storage.filesystem import literal_path
 
 # In the order in which an output of unknown format is looked for.
@@ -52,7 +50,6 @@ STANDARD_CSV = {
 _NESTED_TYPES = (ArrayType, MapType, StructType)
 _UNFIT_FOR_JSON = (*TIME_TYPES, DoubleType, FloatType)
 _SPLIT = "answerloom_output"
-_FRAMED = f"line string, {_SPLIT} string"
 
 
 def check_format(output_format: str) -> None:
@@ -68,23 +65,18 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
     if split:
         rows = rows.withColumnRenamed(split_by, _SPLIT).select(*map(quoted, schema.names), _SPLIT)
     if output_format == "parquet":
-        file_format, options = "parquet", {}
-        encoded = rows
+        rows.write.partitionBy(*split).parquet(path)
     elif output_format == "csv":
+        fields = _convert(rows, schema, _is_not_text, _to_csv_field).toDF(*map(spelling, schema), *split)
         # Unquoted, a lone empty field would be an empty line, which readers skip.
-        file_format, options = "csv", {**STANDARD_CSV, "quoteAll": len(schema) == 1}
-        encoded = _convert(rows, schema, _is_not_text, _to_csv_field).toDF(*map(spelling, schema), *split)
-    elif output_format == "jsonl" and _has_plain_names(schema):
-        file_format, options = "json", LOSSLESS_JSON
-        encoded = _convert(rows, schema, _differs_in_json, _to_json_value)
+        fields.write.partitionBy(*split).options(**STANDARD_CSV).csv(path, quoteAll=len(schema) == 1)
+    elif output_format == "json":
+        write_arrays(_json_lines(rows, schema, split), path)
+    elif _has_plain_names(schema):
+        values = _convert(rows, schema, _differs_in_json, _to_json_value)
+        values.write.partitionBy(*split).options(**LOSSLESS_JSON).json(path)
     else:
-        # A file that Spark closed early would hold half an array.
-        file_format, options = "text", {"maxRecordsPerFile": 0}
-        record = F.struct(*(column(field.name).alias(spelling(field)) for field in schema))
-        converted = _convert(rows, schema, _differs_in_json, _to_json_value)
-        lines = converted.select(F.to_json(record, LOSSLESS_JSON).alias("line"), *split)
-        encoded = _as_arrays(lines) if output_format == "json" else lines
-    encoded.write.options(**options).save(path, file_format, partitionBy=split or None)
+        _json_lines(rows, schema, split).write.partitionBy(*split).text(path)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], output_format: str, schema: StructType) -> DataFrame:
@@ -101,11 +93,9 @@ def read_records(spark: SparkSession, paths: Sequence[str], output_format: str,
     if output_format == "jsonl" and _has_plain_names(schema):
         records = reader.json(paths, written)
     else:
-        lines, line = reader.text(paths), F.col("value")
-        if output_format == "json":
-            lines, line = lines.where(~line.isin("]", "[]")), F.substr(line, F.lit(2))
+        lines = array_records(reader.text(paths)) if output_format == "json" else reader.text(paths)
         spelled = StructType([StructField(spelling(field), field.dataType) for field in written])
-        records = lines.select(F.inline(F.array(F.from_json(line, spelled, {"mode": "FAILFAST"}).cast(written))))
+        records = lines.select(F.inline(F.array(F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(written))))
     return _convert(records, schema, lambda data_type: _holds(data_type, TIME_TYPES), _from_json_value)
 
 
@@ -122,7 +112,14 @@ def scan_without_columns(spark: SparkSession, paths: Sequence[str], output_forma
     return records.select(F.col("_metadata.file_path").alias("file"))
 
 
+def _json_lines(rows: DataFrame, schema: StructType, split: Sequence[str]) -> DataFrame:
+    record = F.struct(*(column(field.name).alias(spelling(field)) for field in schema))
+    values = _convert(rows, schema, _differs_in_json, _to_json_value)
+    return values.select(F.to_json(record, LOSSLESS_JSON).alias("line"), *split)
+
+
 def _has_plain_names(schema: StructType) -> bool:
+    """Spark's JSON reader and writer refuse two names that differ only in case."""
     return all(spelling(field) == field.name for field in schema)
 
 
@@ -214,34 +211,3 @@ def _retype(data_type: DataType, leaf_types: tuple, replacement: DataType) -> Da
         types = (_retype(field.dataType, leaf_types, replacement) for field in data_type)
         return StructType([StructField(old.name, new, metadata=old.metadata) for old, new in zip(data_type, types)])
     return replacement if isinstance(data_type, leaf_types) else data_type
-
-
-def _as_arrays(lines: DataFrame) -> DataFrame:
-    """Add brackets and commas, so that the lines that end up in one file form one array."""
-    if _SPLIT not in lines.columns:
-        whole = lines.withColumn(_SPLIT, F.lit(""))
-        return whole.mapInArrow(lambda batches: _frame(batches, always=True), _FRAMED).select("line")
-    framed = lines.sortWithinPartitions(_SPLIT).mapInArrow(lambda batches: _frame(batches, always=False), _FRAMED)
-    # The writer would otherwise sort by output alone, and need not keep the order within one.
-    numbered = framed.withColumn("place", F.monotonically_increasing_id())
-    return numbered.sortWithinPartitions(_SPLIT, "place").drop("place")
-
-
-def _frame(batches: Iterator[pa.RecordBatch], always: bool) -> Iterator[pa.RecordBatch]:
-    def emit(lines: pa.Array, output: str) -> pa.RecordBatch:
-        return pa.record_batch({"line": lines, _SPLIT: pa.repeat(output, len(lines))})
-
-    open_output = None
-    for batch in batches:
-        runs, start = pc.run_end_encode(batch[_SPLIT]), 0
-        for output, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            if open_output not in (None, output):
-                yield emit(pa.array(["]"]), open_output)
-            marks = pa.array(["," if output == open_output else "["] + [","] * (end - start - 1))
-            yield emit(pc.binary_join_element_wise(marks, batch["line"][start:end].cast(pa.string()), ""), output)
-            open_output, start = output, end
-    if open_output is not None:
-        yield emit(pa.array(["]"]), open_output)
-    elif always and TaskContext.get().partitionId() == 0:
-        # Spark writes a file for the first partition even when it is empty.
-        yield emit(pa.array(["[]"]), "")

@@ -2,7 +2,8 @@
 
 Spark's CSV reader matches the columns of all files by position, and reads past an unclosed quote without
 a word. Here every file is judged whole, and its fields are matched to its own header by name. A file is
-broken if it has ``no_header``, an ``open_quote``, or a ``long_record`` with more fields than the header.
+broken if it has a ``bad_encoding`` (not UTF-8), ``no_header``, an ``open_quote``, or a ``long_record`` with
+more fields than the header.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,8 @@ def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``verdict`` and, unless the file is broken, ``lines``: its header and records."""
     written, lines = F.col("written"), F.col("lines")
     verdict = (
-        F.when(F.size(written) == 0, "no_header")
+        F.when(~F.is_valid_utf8("content"), "bad_encoding")
+        .when(F.size(written) == 0, "no_header")
         .when(csv_text.ends_inside_quotes(F.try_element_at(written, F.lit(-1))), "open_quote")
         .when(F.array_max(F.transform(lines, F.array_size)) > F.size(F.get(lines, 0)), "long_record")
         .otherwise(OK)
@@ -201,6 +203,7 @@ class CsvFiles:
         """
         names = list(self._column_types())
         described = _describe(self.sound(), self.file_column, [bundle_column])
+        # One entry per column, whose number has just been checked.
         types = F.map_from_entries(F.collect_list(F.struct("column_name", "column_type"))).alias("types")
         records = join_lookup(self.records(), described.groupBy(bundle_column).agg(types), [bundle_column])
 

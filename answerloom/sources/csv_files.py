@@ -4,20 +4,17 @@ A small file is read whole. A large one is first cut into pieces that end at rec
 even a single huge file with quoted line breaks is parsed by many tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from answerloom.columns import column
 from answerloom.functions import csv_text
-from answerloom.operators.lookup import join_lookup
 from answerloom.sinks.formats import STANDARD_CSV
-from answerloom.sources.csv_contents import HEADER_NO, OK, CsvFiles, parse_contents
+from answerloom.sources.csv_contents import CsvFiles, parse_contents
+from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces
 from answerloom.sources.positions import FILE_URI, mark_splits
 from answerloom.storage.scratch import materialize
 
@@ -39,9 +36,8 @@ def read_csv_files(
     lines = spark.read.text(list(paths), lineSep="\n").where(is_large)
     if lines.isEmpty():
         return CsvFiles.parse(small, FILE_URI, null_tokens)
-    pieces = _cut_into_pieces(lines.select(uri, "_metadata.file_block_start", "value"), piece_bytes)
-    pieces = pieces.unionByName(small.withColumn("piece_no", F.lit(0)))
-    parsed = _join_pieces(materialize(parse_contents(pieces, null_tokens), "csv-pieces"))
+    pieces = cut_into_pieces(lines, piece_bytes).unionByName(small.withColumn("piece_no", F.lit(0)))
+    parsed = join_pieces(materialize(parse_contents(pieces, null_tokens), "csv-pieces"))
     counts = parsed.agg(*(count.alias(name) for name, count in CsvFiles.counts().items())).first()
     return CsvFiles(parsed, FILE_URI, null_tokens, **counts.asDict())
 
@@ -61,110 +57,3 @@ def scan_uniform_csv(
     return scan.withColumns(
         {field.name: csv_text.null_if_token(column(field.name), null_tokens).cast(field.dataType) for field in schema}
     )
-
-
-def _cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
-    """Regroup the lines of files into pieces of whole records, each starting with its file's header.
-
-    Lines are first joined into chunks wherever they happen to be read. A chunk may begin inside a quoted
-    field, which only the chunks before it can tell, so each is examined for both cases. Those findings
-    alone then settle every chunk's case, and the end of an open record moves to the piece before.
-    """
-    text = F.col("text")
-    continued = F.concat(F.lit('"'), text)
-    chunks = lines.mapInArrow(
-        lambda batches: _join_lines(batches, piece_bytes), f"{FILE_URI} string, split long, serial long, text string"
-    )
-    chunks = chunks.select(
-        FILE_URI,
-        F.struct("split", "serial").alias("chunk"),
-        text,
-        csv_text.ends_inside_quotes(text).alias("opens"),
-        csv_text.ends_inside_quotes(continued).alias("stays_open"),
-        (F.length(csv_text.first_record(continued)) - 1).alias("n_continued"),
-        F.length(text).alias("n_chars"),
-        text.rlike(r"[^\r\n]").alias("has_record"),
-    )
-    chunks = materialize(chunks, "csv-chunks")
-    placed = join_lookup(chunks.select(FILE_URI, "chunk", text), _place_chunks(chunks), [FILE_URI, "chunk"])
-    pieces = _concatenate(placed)
-    first_pieces = pieces.where(F.col("piece_no") == 0)
-    headers = first_pieces.select(FILE_URI, csv_text.first_record(F.col("content")).alias("header"))
-    content = F.concat_ws("\n", F.when(F.col("piece_no") > 0, F.col("header")), "content")
-    return join_lookup(pieces, headers, [FILE_URI]).withColumn("content", content).drop("header")
-
-
-def _concatenate(placed: DataFrame) -> DataFrame:
-    """Build each piece from the chunk that starts it and the beginnings of the chunks that finish it."""
-
-    def part(piece_no: Column, content: Column) -> Column:
-        return F.struct(piece_no.alias("piece_no"), content.alias("part"))
-
-    text, piece_no, starts_piece, n_moved = map(F.col, ("text", "piece_no", "starts_piece", "n_moved"))
-    moved = part(piece_no - starts_piece.cast("int"), F.substring(text, 1, n_moved))
-    rest = part(piece_no, F.substr(text, n_moved + 1))
-    # An unclosed quote would pull the rest of its file into one piece. A lone quote gets the same verdict.
-    parts = F.when(F.col("never_closed"), F.array(part(piece_no, F.lit('"')))).otherwise(F.array(moved, rest))
-    content = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
-    parted = placed.select(FILE_URI, "chunk", F.inline(parts)).where(F.col("part") != "")
-    return parted.groupBy(FILE_URI, "piece_no").agg(content.alias("content"))
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive lines of one split into texts of about ``chunk_bytes``, numbered as they are read."""
-    n_chunks = 0
-    for batch in batches:
-        uris, splits, lines = batch.columns
-        filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // chunk_bytes
-        new_file = pc.not_equal(uris[1:], uris[:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.append(True, new_file | (np.diff(splits.to_numpy()) != 0) | (np.diff(filled) != 0)))
-        ended = pc.binary_join_element_wise(lines.cast(pa.string()), "\n", "")
-        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), ended), "")
-        serials = np.arange(n_chunks, n_chunks + len(starts))
-        n_chunks += len(starts)
-        yield pa.record_batch(
-            {FILE_URI: uris.take(starts), "split": splits.take(starts), "serial": serials, "text": texts}
-        )
-
-
-def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Decide, without their texts, which piece each chunk starts and how much of it ends an earlier one."""
-    in_file = Window.partitionBy(FILE_URI).orderBy("chunk")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens, stays_open, n_flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
-    # A chunk ends the same way in both cases, or keeps the case in which it began, or flips it.
-    settled = F.last(F.when(opens == stays_open, opens.cast("int") + n_flips), ignorenulls=True).over(so_far)
-    is_last = F.lead("chunk").over(in_file).isNull()
-    return (
-        chunks.withColumn("n_flips", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + n_flips).bitwiseAND(1) == 1)
-        .withColumn("n_moved", F.when(F.lag("ends_open").over(in_file), F.col("n_continued")).otherwise(0))
-        .withColumn("starts_piece", F.col("n_moved") < F.col("n_chars"))
-        .withColumn("never_closed", F.last("ends_open").over(whole_file))
-        .withColumn("needed", is_last | (F.max("has_record").over(so_far) & ~F.col("never_closed")))
-        .where("needed")
-        .withColumn("piece_no", F.greatest(F.count_if("starts_piece").over(so_far) - 1, F.lit(0)))
-        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "never_closed")
-    )
-
-
-def _join_pieces(parsed: DataFrame) -> DataFrame:
-    """Number the records of each file through its pieces, and let one broken piece break the whole file."""
-    is_header = F.col("record_no") == HEADER_NO
-    whole_file = Window.partitionBy(FILE_URI)
-    in_file = whole_file.orderBy("piece_no")
-    pieces = parsed.where(is_header).select(
-        FILE_URI,
-        "piece_no",
-        F.max(F.nullif("verdict", F.lit(OK))).over(whole_file).alias("fault"),
-        (F.sum("n_records").over(in_file) - F.col("n_records")).alias("n_before"),
-        (F.row_number().over(in_file) == 1).alias("is_first"),
-    )
-    record_no = F.col("record_no") + F.when(is_header, 0).otherwise(F.col("n_before"))
-    return (
-        join_lookup(parsed, pieces, [FILE_URI, "piece_no"])
-        .where(F.col("fault").isNull() | (is_header & F.col("is_first")))
-        .withColumns({"verdict": F.coalesce("fault", "verdict"), "record_no": record_no})
-        .drop("piece_no", "fault", "n_before", "is_first")
-    )

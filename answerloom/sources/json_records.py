@@ -3,13 +3,14 @@
 A table of records has the column ``fields``; see :mod:`answerloom.functions.json_text`.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VariantType
 
-from answerloom.columns import ROW_ID, ROW_ORDER, name_apart, quoted
+from answerloom.columns import ROW_ID, ROW_ORDER, column, name_apart, quoted
 from answerloom.functions.json_text import as_type, kind_of
 from answerloom.operators.identity import identify
 from answerloom.sources.source import collect_columns
@@ -83,3 +84,28 @@ def _as_inferred(value: Column, column_type: str, is_text: bool) -> Column:
     if column_type in ("array", "struct", "mixed"):
         return as_type(value, VariantType())
     return value.try_cast("string" if column_type == "void" else column_type)
+
+
+def settle_variants(rows: DataFrame) -> DataFrame:
+    """Give each variant column the ordinary type that fits all of its values, for the sake of Parquet readers.
+
+    Where the values disagree, at any depth, they become text.
+    """
+    variants = [field for field in rows.schema if isinstance(field.dataType, VariantType)]
+    if not variants:
+        return rows
+    found = rows.agg(*(F.schema_of_variant_agg(column(field.name)) for field in variants)).first()
+    settled = {
+        field.name: column(field.name).cast(_ordinary_ddl(ddl)).alias(field.name, metadata=field.metadata)
+        for field, ddl in zip(variants, found)
+    }
+    return rows.select(*(settled.get(name, quoted(name)) for name in rows.columns))
+
+
+def _ordinary_ddl(variant_ddl: str) -> str:
+    def replace(found: re.Match) -> str:
+        return {"text": "STRING", "record": "STRUCT<", "number": "DOUBLE"}.get(found.lastgroup, found[0])
+
+    name = r"(?:`[^`]*`)+:|\w+:"
+    types = r"(?P<text>OBJECT<>|VARIANT|VOID)|(?P<record>OBJECT<)|(?P<number>DECIMAL\(\d+,\d+\))"
+    return re.sub(f"{name}|{types}", replace, variant_ddl)

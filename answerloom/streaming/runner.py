@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from answerloom.session import session_settings, task_slots
 from answerloom.storage.filesystem import FileSystem, literal_path, partition_names
@@ -24,6 +25,14 @@ STATE_DEFAULTS = {
 _ARRIVAL = "answerloom_arrival"
 
 
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below ``folder``, read with a declared schema."""
+    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(literal_path(folder))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, n_partitions: int | None = None
 ) -> StreamingQuery:
@@ -71,8 +80,7 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3) -> None:
         arrivals = [("empty", f"{folder}/empty")]
 
     files.make_folder(f"{folder}/inbox")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    writer = job(reader.parquet(literal_path(f"{folder}/inbox")))
+    writer = job(watch_folder(spark, f"{folder}/inbox", table.schema))
     for run in (arrivals[:-1], arrivals[-1:]):
         query = start(spark, writer, f"{folder}/checkpoint", task_slots(spark))
         try:

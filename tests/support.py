@@ -22,7 +22,14 @@ AWKWARD_TEXTS = [
 
 
 def start_session() -> SparkSession:
-    spark = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs never earn back the time of the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+    }
+    spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

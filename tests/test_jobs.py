@@ -3,6 +3,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,6 +85,30 @@ def test_mixed_nested_and_look_alike_columns_pass_through(spark, tmp_path, model
     assert saved_lines(output.path) == [record | results for record, results in zip(records, added)]
 
 
+def test_nested_json_is_saved_as_parquet_that_any_reader_understands(spark, tmp_path, model):
+    records = [
+        {"text": "a", "label": 1, "turns": [{"VOID": "x", "a b": 1.5, "any": [1]}], "empty": {}},
+        {"text": "b", "label": "one", "turns": [{"a b": 2, "any": "two", "none": None}], "empty": None},
+    ]
+    (tmp_path / "source").write_text("\n".join(map(json.dumps, records)))
+    dataset = {"type": "local", "path": str(tmp_path / "source"), "format": "jsonl"}
+    output = job_for(spark, tmp_path, model, dataset, ordered=True, output_format="parquet").run().output
+    assert pq.read_table(output.path, columns=["label", "turns", "empty"]).to_pylist() == [
+        {"label": "1", "turns": [{"VOID": "x", "a b": 1.5, "any": "[1]", "none": None}], "empty": "{}"},
+        {"label": "one", "turns": [{"VOID": None, "a b": 2.0, "any": "two", "none": None}], "empty": None},
+    ]
+
+
+@pytest.mark.parametrize(
+    ("file_format", "content"),
+    [("csv", b"text\ncaf\xe9"), ("jsonl", b'{"text": "caf\xe9"}'), ("json", b'[{"text": "caf\xe9"}]')],
+)
+def test_text_in_another_encoding_is_refused_rather_than_damaged(spark, tmp_path, model, file_format, content):
+    (tmp_path / "source").write_bytes(content)
+    with pytest.raises(ValueError, match="does not load"):
+        job_for(spark, tmp_path, model, {"type": "local", "path": f"{tmp_path}/source", "format": file_format}).run()
+
+
 def test_bad_input_fails_a_strict_job_and_is_quarantined_otherwise(spark, tmp_path, model):
     (tmp_path / "source").write_text('{"text": "a"}\n\n{"text": "cut')
     dataset = {"type": "local", "path": str(tmp_path / "source"), "format": "jsonl"}

@@ -12,6 +12,7 @@ from answerloom import OutputFolder
 from answerloom.columns import name_apart
 from answerloom.reports.outputs import locate_outputs
 from answerloom.session import local_table, session_settings
+from answerloom.sinks import json_arrays
 from answerloom.sinks.archive import restore_outputs
 from answerloom.sinks.formats import FORMATS
 from answerloom.sources.loader import load_output
@@ -97,12 +98,15 @@ def test_names_that_differ_only_in_case_are_saved_as_spelled(spark, outputs, out
     assert read_with_standard_tools(again.path, output_format) == [{"Text": "upper", "text": "lower"}]
 
 
-def test_every_json_file_is_an_array_however_rows_are_divided(spark, outputs):
+@pytest.mark.parametrize("per_file", [1, 10, 1000])
+def test_every_json_file_is_an_array_however_rows_are_divided(spark, outputs, monkeypatch, per_file):
+    monkeypatch.setattr(json_arrays, "RECORDS_PER_FILE", per_file)
     rows = spark.range(0, 200, 1, 4).where("id >= 50").withColumn("name", F.pmod("id", F.lit(3)).cast("string"))
     small_parts = {"spark.sql.files.maxRecordsPerFile": 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
     with session_settings(spark, small_parts):
         whole, split = outputs.save(rows, "whole", "json"), outputs.save_each(rows, "name", "json")
     assert [record["id"] for record in read_with_standard_tools(whole.path, "json")] == list(range(50, 200))
+    assert max(len(json.loads(part.read_text())) for part in part_files(outputs.root)) <= per_file
     for output in split.outputs:
         ids = sorted(record["id"] for record in read_with_standard_tools(output.path, "json"))
         assert ids == [id_ for id_ in range(50, 200) if id_ % 3 == int(output.name)]

@@ -31,7 +31,7 @@ WITH_SQL = [
     (loading.infer_jsonl_schema, loading.JSON_LINES_SCHEMA_SQL),
     (loading.check_jsonl_files, loading.JSON_LINES_VERDICTS_SQL),
     (loading.scan_hub_split, loading.HUB_SPLIT_SQL),
-    (loading.reload_local_formats, loading.RELOADED_INSTRUCTIONS_SQL),
+    (loading.reload_local_formats, loading.RELOADED_TEXTS_SQL),
     (loading.union_by_name, loading.STACKED_TABLES_SQL),
     (selection.cap_each_split, selection.CAPPED_SPLITS_SQL),
     (selection.sample_exact_large, selection.HALF_SAMPLE_SQL),

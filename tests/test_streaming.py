@@ -7,7 +7,7 @@ from answerloom.session import local_table, session_settings
 from answerloom.streaming.generation import generate_for_lines, generate_for_new_texts
 from answerloom.streaming.monitoring import EndpointHealth, LoadCounts
 from answerloom.streaming.responses import CurrentResponses
-from answerloom.streaming.runner import start
+from answerloom.streaming.runner import start, watch_folder
 from tests.compare import assert_same_rows
 from tests.support import RecordingModel, answer, job_for, tuples
 
@@ -26,7 +26,7 @@ def feed(spark, folder, ddl, batches, job):
     inbox.mkdir()
 
     def run():
-        writer = job(spark.readStream.schema(ddl).parquet(str(inbox))).trigger(availableNow=True)
+        writer = job(watch_folder(spark, str(inbox), ddl, max_bytes_per_batch=1 << 20)).trigger(availableNow=True)
         with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
             start(spark, writer, str(checkpoint)).awaitTermination()
 
