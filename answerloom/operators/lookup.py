@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from answerloom.columns import column
-from answerloom.functions.expressions import constant
-from answerloom.session import shuffle_partitions
+from answerloom.operators.salting import ROWS_PER_SALT, salt, salt_count
 from answerloom.storage.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 100_000
-# A key that is not among this many most frequent ones holds under a ten-thousandth of the rows.
-MAX_SALTED_KEYS = 10_000
 
 _FIELD_OVERHEAD_BYTES = 16
 _SALT = "__salt"
@@ -40,10 +36,8 @@ def join_lookup(
     lookup, measured = materialize_measured(lookup, "lookup", n_bytes=F.sum(_row_bytes(lookup)))
     if (measured["n_bytes"] or 0) <= max_broadcast_bytes:
         return join_on_equal(rows, F.broadcast(lookup), keys, how)
-    n_salts = _salts_per_key(rows, keys, rows_per_salt)
-    # The salt depends on the row's content alone, so a repeated task sends each row where it went before.
-    content = F.xxhash64(*(column(name).cast("string") for name in rows.columns))
-    salted = rows.withColumn(_SALT, F.when(n_salts > 1, F.pmod(content, n_salts).cast("int")).otherwise(0))
+    n_salts = salt_count(rows, keys, rows_per_salt)
+    salted = rows.withColumn(_SALT, salt(rows, n_salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # Spark would judge the lookup by its compressed size, and might broadcast it after all.
     return join_on_equal(salted, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
@@ -63,15 +57,3 @@ def _row_bytes(rows: DataFrame) -> Column:
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
     sizes = (F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0)) for name in varying)
     return reduce(add, sizes, F.lit(_FIELD_OVERHEAD_BYTES * len(rows.columns)).cast("bigint"))
-
-
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Column:
-    key_hash = F.xxhash64(*map(column, keys)).cast("string")
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
-    most = shuffle_partitions(rows.sparkSession) * 4
-    salts = {
-        hashed: min(-(-count // rows_per_salt), most)
-        for hashed, count in frequent.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-    }
-    # A map is searched from its start, so the many rows of other keys are turned away by a set first.
-    return F.when(key_hash.isin(list(salts)), constant(salts, "map<string, int>")[key_hash]).otherwise(1)

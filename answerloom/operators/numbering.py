@@ -71,7 +71,7 @@ def _with_even_ranges(rows: DataFrame, order_by: Sequence[str], n_rows: int | No
     share = n_probes / max(rows.count() if n_rows is None else n_rows, n_probes)
     probes = keyed.select(_KEY).sample(share, seed=0).orderBy(_KEY).limit(2 * n_probes)
     found = probes.select(F.to_json(F.array(_KEY))).collect()
-    borders = [json.loads(probe)[0] for (probe,) in found[_PROBES_PER_RANGE::_PROBES_PER_RANGE]]
+    borders = [json.loads(probe)[0] for (probe,) in found[::_PROBES_PER_RANGE]]
     table = constant(borders, ArrayType(keyed.schema[_KEY].dataType))
 
     # A binary search among the borders, one halving per projection.
@@ -82,7 +82,7 @@ def _with_even_ranges(rows: DataFrame, order_by: Sequence[str], n_rows: int | No
 
 
 def _offset(sizes: DataFrame) -> Column:
-    """The number of rows before each row's range. ``sizes`` has at most ``MAX_RANGES`` rows."""
+    """The number of rows before each row's range. ``sizes`` has one row per range."""
     size_of = dict(sizes.collect())
     offsets = accumulate((size_of.get(number, 0) for number in range(max(size_of, default=0))), initial=0)
     return F.get(constant(list(offsets), "array<bigint>"), F.col(_RANGE))

@@ -5,12 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerloom.operators.salting import cluster_by, salt_count
 from answerloom.session import map_concurrently
 from answerloom.sinks.formats import FORMATS
 from answerloom.sinks.outputs import OutputFolder, OutputSet
 
 log = logging.getLogger(__name__)
 
+_OUTPUT = ("experiment_name", "output_format")
+
 
 def restore_outputs(records: DataFrame, outputs: OutputFolder, *, keep_unknown: bool = False) -> list[OutputSet]:
     """Save each record under its ``experiment_name`` in its ``output_format``, with one Spark job per format.
@@ -19,18 +22,15 @@ def restore_outputs(records: DataFrame, outputs: OutputFolder, *, keep_unknown:
     ``keep_unknown`` asks for them to be put back as lines.
     """
     output_format = F.col("output_format")
-
-    def save(known_format: str | None) -> OutputSet | None:
-        if known_format:
-            named = records.where(output_format == known_format).withColumn("__name", F.col("experiment_name"))
-            return outputs.save_each(named.hint("rebalance", "__name"), "__name", known_format)
-        unknown = records.where(~output_format.isin(*FORMATS))
-        if keep_unknown:
-            outputs.save_foreign(unknown, "experiment_name", "output_format")
-            return None
-        refused = outputs.reports.save(unknown.groupBy("experiment_name", output_format).count(), "refused_outputs")
-        if refused.n_rows:
-            log.warning("refused %d outputs of unknown formats; see %s", refused.n_rows, refused.path)
-        return None
-
-    return map_concurrently(records.sparkSession, save, [*FORMATS, None])[:-1]
+    n_salts = salt_count(records, _OUTPUT)
+
+    def save(known_format: str) -> OutputSet:
+        clustered = cluster_by(records.where(output_format == known_format), _OUTPUT, n_salts)
+        return outputs.save_each(clustered.withColumn("__name", F.col("experiment_name")), "__name", known_format)
+
+    unknown = records.where(~output_format.isin(*FORMATS))
+    if keep_unknown:
+        outputs.save_foreign(unknown, *_OUTPUT)
+    elif (refused := outputs.reports.save(unknown.groupBy(*_OUTPUT).count(), "refused_outputs")).n_rows:
+        log.warning("refused %d outputs of unknown formats; see %s", refused.n_rows, refused.path)
+    return map_concurrently(records.sparkSession, save, FORMATS)

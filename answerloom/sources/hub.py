@@ -7,6 +7,7 @@ datasets is staged with :func:`stage_shards`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerloom.operators.salting import cluster_by
 from answerloom.storage.filesystem import FileSystem, partition_names
 
 ADDRESS = ("dataset_name", "subset_name", "split_name")
@@ -16,8 +17,7 @@ DEFAULT_SPLIT = "train"
 
 def stage_shards(records: DataFrame, root: str) -> None:
     """Lay a table with the ``ADDRESS`` columns down as shards under the new folder ``root``."""
-    # Rebalancing gives a small split one shard, and cuts a large one into many.
-    records.hint("rebalance", *ADDRESS).write.partitionBy(*ADDRESS).parquet(root)
+    cluster_by(records, ADDRESS).write.partitionBy(*ADDRESS).parquet(root)
 
 
 def split_path(spark: SparkSession, root: str, name: str, subset: str | None = None, split: str | None = None) -> str:

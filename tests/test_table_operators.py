@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -9,6 +10,7 @@ from answerloom.operators.dedup import keep_first
 from answerloom.operators.identity import identify
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import hash_ranges, number_rows
+from answerloom.operators.salting import cluster_by, salt_count
 from answerloom.operators.union import stack
 from answerloom.session import local_table, session_settings
 from tests.compare import assert_same_rows
@@ -109,6 +111,15 @@ def test_a_large_lookup_spreads_a_frequent_key_over_tasks(spark):
     assert max(sizes) < 8000 / 3
 
 
+def test_clustering_keeps_small_keys_together_and_divides_a_large_one(spark):
+    rows = spark.range(8000).withColumn("key", F.least(F.shiftright("id", 3), F.lit(20)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        clustered = cluster_by(rows, ["key"], salt_count(rows, ["key"], rows_per_salt=100))
+        n_tasks = Counter(key for key, _ in set(tuples(clustered.select("key", F.spark_partition_id()))))
+    assert n_tasks.pop(20) > 4
+    assert set(n_tasks.values()) == {1}
+
+
 def test_stacking_matches_names_exactly_and_settles_types(spark):
     first = local_table(spark, [(1, "x", 1, True), (0, None, 2, None)], "b bigint, a string, n int, flag boolean")
     second = local_table(spark, [(2**53 + 1, "k", 0.5, "no")], "a bigint, A_ string, n double, flag string")
