@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 _REQUESTS_PER_FLUSH = 256
 
@@ -29,14 +29,18 @@ def _http_session() -> Any:
 class Endpoint:
     """Where and how to request completions.
 
-    At most ``max_tasks`` times ``requests_per_task`` requests of a job are in flight. Timeouts, 429 and
-    5xx are tried again, up to ``max_attempts`` in all, with a pause that doubles each time. A request
-    that still fails aborts the job and names its row, unless ``set_failures_aside`` is on.
+    At most ``max_tasks`` times ``requests_per_task`` requests of a job are in flight. Without ``max_tasks``
+    the cluster's task slots take its place, and tasks of ``prompts_per_task`` keep the cost of a retry low.
+
+    Timeouts, 429 and 5xx are tried again, up to ``max_attempts`` in all, with a pause that doubles each time.
+    A request that still fails aborts the job and names its row, unless ``set_failures_aside`` is on.
 
     The bearer key is read on the executors from the environment variable ``api_key_env``, so it is in no
     plan, log or output. ``transport`` opens something that behaves like a ``requests.Session``.
     """
 
+    batch_size: ClassVar[int] = 1
+
     endpoint: str
     model: str
     max_tokens: int = 512
@@ -46,8 +50,9 @@ class Endpoint:
     max_attempts: int = 1
     pause_seconds: float = 1.0
     set_failures_aside: bool = False
-    max_tasks: int = 8
+    max_tasks: int | None = 8
     requests_per_task: int = 1
+    prompts_per_task: int | None = 5_000
     transport: Callable[[], Any] = field(default=_http_session, repr=False)
 
     @contextmanager

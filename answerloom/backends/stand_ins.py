@@ -144,7 +144,8 @@ _LIBRARIES = {
 def stand_in_endpoint(**settings: Any) -> Endpoint:
     """The real endpoint client over a session that opens no connection."""
     defaults = {"endpoint": "https://stand-in.invalid", "model": STAND_IN, "transport": SteadySession}
-    return Endpoint(**{**defaults, "pause_seconds": 0, **settings})
+    unthrottled = {"pause_seconds": 0, "max_tasks": None, "prompts_per_task": None}
+    return Endpoint(**defaults | unthrottled | settings)
 
 
 class SteadySession:

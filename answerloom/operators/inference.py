@@ -69,7 +69,7 @@ def task_count(spark: SparkSession, backend: Backend, n_prompts: int) -> int | N
 
     Spark sizes tasks by their bytes, which says little about the time that a model needs for them.
     """
-    if isinstance(backend, Endpoint):
+    if isinstance(backend, Endpoint) and backend.max_tasks:
         return max(1, min(backend.max_tasks, n_prompts))
     if backend.prompts_per_task is None:
         return None

@@ -8,11 +8,17 @@ from answerloom.presets import DETAILED_TEMPLATE
 from answerloom.queries import sql
 from answerloom.queries.common import instructions, read_table, stand_in_job
 from answerloom.reports.replies import call_outcomes, failure_report
+from answerloom.session import task_slots
 
 
 def generate_api_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish a run against an unreliable endpoint: retry what is temporary and quarantine what lasts."""
-    endpoint = stand_in_endpoint(transport=UnreliableSession, max_attempts=3, set_failures_aside=True)
+    """Finish a run against an unreliable endpoint: retry what is temporary and quarantine what lasts.
+
+    Returns the saved and the quarantined rows together, with their ``attempts`` and any last ``failure``.
+    """
+    endpoint = stand_in_endpoint(
+        transport=UnreliableSession, max_attempts=3, set_failures_aside=True, max_tasks=task_slots(spark)
+    )
     job = stand_in_job(spark, "instruction", endpoint, prompt_template=DETAILED_TEMPLATE, output_format="parquet")
     result = job.run(instructions(spark, data_dir))
     rows = result.rows.unionByName(result.set_aside, allowMissingColumns=True)

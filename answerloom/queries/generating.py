@@ -93,7 +93,10 @@ FROM (
 
 
 def generate_greedy_own_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue each distinct instruction with the next-word model, always taking its best candidate."""
+    """Continue each distinct instruction with the next-word model, always taking its best candidate.
+
+    ``finish_reason`` says whether the model ended by itself or ran into the limit of 512 tokens.
+    """
     model = NextWordModel(weights_path=worker_uri(spark, table_path(data_dir, "model_weights")), do_sample=False)
     result = stand_in_job(spark, "instruction", model, output_format="parquet").run(instructions(spark, data_dir))
     return result.rows.drop("instruction")
@@ -107,7 +110,10 @@ def generate_top_p_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_within_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the prompts that exceed the bulk runtime's context, uncut, and answer the rest."""
+    """Quarantine the prompts that exceed the bulk runtime's context, uncut, and answer the rest.
+
+    One over-long prompt would otherwise stop the whole run. Returns both kinds, with ``n_tokens`` and ``fits``.
+    """
     model = stand_in_model("vllm")
     job = stand_in_job(spark, "instruction", model, max_prompt_tokens=model.max_model_len, output_format="parquet")
     result = job.run(instructions(spark, data_dir))
@@ -172,7 +178,10 @@ FROM (
 
 
 def chain_generation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the saved responses to the model as texts, then its answers, and then those answers again."""
+    """Feed the saved responses to the model as texts, then its answers, and then those answers again.
+
+    Each of the three steps is an experiment of its own, and reads the one before from storage.
+    """
     job = stand_in_job(spark, RESPONSE, id_columns=("saved_id",))
     results = chain_generations(job, 3, table_source(spark, data_dir, "saved_outputs"))
     rows = labelled("round_no", {number: result.rows for number, result in enumerate(results, start=1)})

@@ -93,7 +93,10 @@ SELECT run_id, record_id, 'resp:' || md5(prompt) AS generated_response, prompt F
 
 
 def validate_job_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each submitted job's first fault, with the checks that guard a real run. No source row is read."""
+    """Name each submitted job's first fault, with the checks that guard a real run. No source row is read.
+
+    A job whose ``verdict`` is ``ok`` also gets the name under which it would be saved.
+    """
     hub_columns = read_table(spark, data_dir, "hub_records").columns
     judged = validate_jobs(read_table(spark, data_dir, "job_configs"), hub_columns)
     return judged.select("run_id", "verdict", F.when(F.col("verdict") == OK, output_name()).alias("output_name"))

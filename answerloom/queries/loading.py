@@ -28,7 +28,10 @@ def _after_quarantine(source: Source) -> DataFrame:
 
 
 def scan_csv_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite each bundle's files by header name, in list order, and quarantine the broken ones."""
+    """Unite each bundle's files by header name, in list order, and quarantine the broken ones.
+
+    Fields stay as they were written. ``record_no`` counts within the file and ``row_no`` within the bundle.
+    """
     files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
     scratch_outputs(spark).quarantine.save(files.broken(), "input")
     fields = (files.field(name).alias(name) for name in ("text", "label", "score", "topic"))
@@ -89,7 +92,10 @@ FROM {sql.CSV_FILES}
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load JSON documents of all three layouts into one typed table, and quarantine the others."""
+    """Load JSON documents of all three layouts into one typed table, and quarantine the others.
+
+    A value of the wrong kind becomes null; a string is never turned into a number.
+    """
     source = load_documents(
         read_table(spark, data_dir, "json_files"),
         "file_id",
@@ -107,7 +113,10 @@ def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw lines with a declared schema, and quarantine the malformed ones."""
+    """Load the raw lines with a declared schema, and quarantine the malformed ones.
+
+    A line that was delivered twice loads once. A value of the wrong kind is null and harms no other column.
+    """
     schema = StructType.fromDDL("text string, label bigint, score double, tags array<string>")
     return _after_quarantine(json_lines.load_lines(_distinct_lines(spark, data_dir), "line_id", schema=schema))
 
@@ -165,7 +174,10 @@ GROUP BY file_name
 
 
 def scan_hub_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all hub datasets as shards, and load one by its name, with the default subset and split."""
+    """Stage all hub datasets as shards, and load one by its name, with the default subset and split.
+
+    Only that split's shards are read. ``row_no`` is a record's position in the split.
+    """
     root = scratch_path(spark, "hub")
     stage_shards(read_table(spark, data_dir, "hub_records"), root)
     split = number_rows(spark.read.parquet(split_path(spark, root, MAIN_DATASET)), ["record_id"])
@@ -202,7 +214,10 @@ UNION ALL SELECT 'csv', row_id, {sql.null_if_token("text")} FROM parquet_rows
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack three datasets whose columns differ and conflict, keeping their order and all repeats."""
+    """Stack three datasets whose columns differ and conflict, keeping their order and all repeats.
+
+    ``label`` is a number in one and a word in another, so it becomes text. ``row_no`` counts through all three.
+    """
     tables = [table_source(spark, data_dir, name).rows for name in ("parquet_rows", "documents", "hub_records")]
     return number_rows(stack(tables), [ROW_ORDER]).drop(ROW_ID, ROW_ORDER)
 

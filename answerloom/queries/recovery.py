@@ -20,7 +20,11 @@ from answerloom.storage.tables import VersionedTable
 
 
 def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run halfway, and let a new job finish it from the saved progress alone."""
+    """Stop a run halfway, and let a new job finish it from the saved progress alone.
+
+    The rows are those of an unbroken run. ``attempt`` tells the responses from before the stop from those after
+    it.
+    """
     progress_dir = scratch_path(spark, "progress")
     stopped = stand_in_job(spark, "instruction")
     with suppress(RunStopped):
@@ -32,7 +36,10 @@ def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_api_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the endpoint run ``api_main``, reusing every completion that its reply log holds."""
+    """Finish the endpoint run ``api_main``, reusing every completion that its reply log holds.
+
+    ``call_id`` names the logged call that a response came from, and is null where a new request was needed.
+    """
     job = stand_in_job(
         spark, "instruction", stand_in_endpoint(), experiment_name="api_main", prompt_template=DETAILED_TEMPLATE
     )
@@ -60,7 +67,10 @@ def _saved_table(spark: SparkSession, data_dir: str, name: str, output_format: s
 
 
 def merge_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the experiment ``baseline`` by the hub instructions that it lacks or left unanswered."""
+    """Extend the experiment ``baseline`` by the hub instructions that it lacks or left unanswered.
+
+    Returns the merged table, whose ``action`` is ``kept``, ``filled`` or ``inserted``.
+    """
     table = _saved_table(spark, data_dir, "baseline", "jsonl", key="instruction")
     changes = add_new_texts(stand_in_job(spark, "instruction"), table, instructions(spark, data_dir))
     return changes.rows.select("instruction", "record_id", RESPONSE, PROMPT, "action")
@@ -85,7 +95,10 @@ FROM saved ANTI JOIN generated ON saved.instruction IS NOT DISTINCT FROM generat
 
 
 def refresh_revised_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the experiment ``candidate`` in line with the hub records as they are now."""
+    """Bring the experiment ``candidate`` in line with the hub records as they are now.
+
+    Returns one row per current record, whose ``action`` is ``kept``, ``updated`` or ``inserted``.
+    """
     table = _saved_table(spark, data_dir, "candidate", "parquet", key="record_id")
     job = stand_in_job(spark, "instruction", deduplicate=False)
     return refresh_from_source(job, table, "record_id", instructions(spark, data_dir)).rows

@@ -43,7 +43,11 @@ def _preset(spark: SparkSession, overrides: dict) -> GenerationJob:
 
 
 def run_hub_preset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipped default job: of one hub split, cap at 1000 rows, sample 100, deduplicate and generate."""
+    """The shipped default job: of one hub split, cap at 1000 rows, sample 100, deduplicate and generate.
+
+    Returns the saved JSON Lines: the source's columns, then the response and the prompt. The mini-batch runtime
+    repeats the prompt at the start of its response.
+    """
     job = _preset(spark, {"dataset.name": MAIN_DATASET})
     dataset = job.config.dataset
     split = select_split(read_table(spark, data_dir, "hub_records"), dataset.name, dataset.subset, dataset.split)
@@ -66,7 +70,10 @@ SELECT * EXCLUDE (prompt), prompt || 'resp:' || md5(prompt) AS generated_respons
 
 
 def run_hub_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every hub split in full with the bulk runtime, and save each as its own Parquet output."""
+    """Answer every hub split in full with the bulk runtime, and save each as its own Parquet output.
+
+    Each split is deduplicated on its own, so an instruction that two splits share is answered in both.
+    """
     job = stand_in_job(spark, "instruction", stand_in_model("vllm"), output_format="parquet")
     name = F.concat_ws("~", *(F.regexp_replace(level, "[~!]", "!$0") for level in ADDRESS))
     return job.run_per_group(table_source(spark, data_dir, "hub_records"), ADDRESS, name).read(spark)
@@ -80,7 +87,11 @@ QUALIFY row_number() OVER (PARTITION BY dataset_name, subset_name, split_name, i
 
 
 def run_bundle_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each CSV bundle's distinct texts to the completion endpoint, and save one experiment per bundle."""
+    """Send each CSV bundle's distinct texts to the completion endpoint, and save one experiment per bundle.
+
+    A bundle's files are united by header name; broken ones are quarantined. Returns the first record of each
+    text with the file and the place that it came from.
+    """
     job = stand_in_job(spark, "text", stand_in_endpoint(), prompt_template=DETAILED_TEMPLATE)
     files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
     bundles = files.as_bundles("bundle_name", "text", keep=["file_id", "record_no"])
@@ -97,7 +108,11 @@ QUALIFY row_number() OVER (PARTITION BY bundle_name, text ORDER BY file_id, reco
 
 
 def run_csv_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the documents as CSV, and run these files through the bulk runtime into CSV again."""
+    """Export the documents as CSV, and run these files through the bulk runtime into CSV again.
+
+    Long texts with quotes and line breaks come back unchanged. Only CSV's null tokens, such as ``NA``, become
+    null.
+    """
     exported = scratch_outputs(spark).save(read_table(spark, data_dir, "documents"), "documents", "csv")
     overrides = {
         "dataset": "local",
@@ -125,7 +140,11 @@ QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id) = 1
 
 
 def run_jsonl_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the distinct texts of the raw JSON Lines through the quantized runtime, one prompt at a time."""
+    """Run the distinct texts of the raw JSON Lines through the quantized runtime, one prompt at a time.
+
+    Malformed lines are quarantined. Every key of the records is saved; the result shows each one's line and
+    text.
+    """
     job = stand_in_job(spark, "text", stand_in_model("unsloth"))
     lines = read_table(spark, data_dir, "jsonl_lines").select("line_id", "file_name", "raw_line").distinct()
     result = job.run(load_lines(lines, "line_id", text_column="text"))
@@ -141,7 +160,10 @@ QUALIFY row_number() OVER (PARTITION BY text ORDER BY line_id) = 1
 
 
 def run_json_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the JSON documents through a plugged-in model, without a template, and save arrays of records."""
+    """Run the JSON documents through a plugged-in model, without a template, and save arrays of records.
+
+    All documents form one dataset, and those that do not load are quarantined.
+    """
     job = stand_in_job(spark, "text", DigestModel(), prompt_template="{text}", output_format="json")
     documents = read_table(spark, data_dir, "json_files")
     result = job.run(load_documents(documents, "file_id", keep=["file_id", "record_no"], text_column="text"))
@@ -178,7 +200,10 @@ FROM (SELECT * REPLACE ({sql.STANDARD} || coalesce(text, 'None') AS prompt) FROM
 
 
 def run_and_hand_over(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate, find the output again by the experiment's name alone, and hand it over as training pairs."""
+    """Generate, find the output again by the experiment's name alone, and hand it over as training pairs.
+
+    Each pair comes with the format that was found and the number of pairs handed over.
+    """
     job = stand_in_job(spark, "instruction", stand_in_model("hf_transformers"))
     handed = generate_and_hand_over(job, scratch_outputs(spark), instructions(spark, data_dir))
     return handed.pairs.read(spark).withColumns(
@@ -193,7 +218,10 @@ FROM {sql.first_instructions()}
 
 
 def run_replace_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run three times under one name: the second run replaces the first, and the third fails without a trace."""
+    """Run three times under one name: the second run replaces the first, and the third fails without a trace.
+
+    Returns what the output holds afterwards, which is the second run's first row for each context.
+    """
     source = table_source(spark, data_dir, "hub_records", "instruction", "context")
     source = replace(source, n_rows=source.count())
     first = stand_in_job(spark, "context", prompt_template="{text}", deduplicate=False)
@@ -216,7 +244,11 @@ QUALIFY row_number() OVER (PARTITION BY context ORDER BY record_id) = 1
 
 
 def run_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save in the source's order, then number the records by where they are found in the written files."""
+    """Save in the source's order, then number the records by where they are found in the written files.
+
+    The files, taken in name order and line by line, read like one sorted file, so ``row_no`` is each document's
+    rank.
+    """
     output = stand_in_job(spark, "text", ordered=True).run(table_source(spark, data_dir, "documents")).output
     found = materialize(mark_splits(spark.read.json(output.path, output.schema)), "found-records")
     return number_across_files(found, "row_no").drop(FILE_URI)

@@ -19,7 +19,10 @@ from answerloom.sinks.formats import STANDARD_CSV
 
 
 def save_experiments_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every archived experiment in its own format, refusing unknown ones, and read them all back."""
+    """Save every archived experiment in its own format, refusing unknown ones, and read them all back.
+
+    Every value survives, except that CSV cannot tell null from the empty string.
+    """
     saved = restore_outputs(read_table(spark, data_dir, "saved_outputs"), scratch_outputs(spark))
     return reduce(DataFrame.union, (outputs.read(spark) for outputs in saved))
 
@@ -36,7 +39,10 @@ FROM saved_outputs WHERE output_format = 'csv'
 
 
 def save_jsonl_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save typed and nested columns as JSON Lines, and return what a consumer finds in each line."""
+    """Save typed and nested columns as JSON Lines, and return what a consumer finds in each line.
+
+    Times are epoch milliseconds, and ``key_order`` shows that null values keep their keys.
+    """
     output = scratch_outputs(spark).save(read_table(spark, data_dir, "parquet_rows"), "typed_rows", "jsonl")
     written = [StructField(field.name, LongType()) if field.name == "created_at" else field for field in output.schema]
     record = F.from_json("value", StructType(written), {"mode": "FAILFAST", "allowNonNumericNumbers": "false"})

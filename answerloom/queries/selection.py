@@ -23,7 +23,10 @@ MAX_SAMPLES = 1000
 
 
 def cap_each_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap every hub split at 1000 rows, with the same draw in every run."""
+    """Cap every hub split at 1000 rows, with the same draw in every run.
+
+    ``row_no`` follows the draw in a split that was cut, and the records' own order in one that stayed whole.
+    """
     rows = table_source(spark, data_dir, "hub_records", *ADDRESS, "instruction").rows
     capped = draw_per_group(rows, ADDRESS, MAX_SAMPLES, CAP_SALT)
     # The cap bounds each group, so one task can number it.
@@ -127,7 +130,10 @@ SELECT seed, record_id, instruction, (count(*) OVER (PARTITION BY instruction)):
 
 
 def top_up_distinct_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sample size that leaves a third as many distinct instructions as there are records."""
+    """Find the sample size that leaves a third as many distinct instructions as there are records.
+
+    Returns that sample's survivors with their ``draw_no``, and the size to ask for as ``num_samples``.
+    """
     source = instructions(spark, data_dir)
     sample = sample_until_distinct(source.rows, "instruction", share_of(source.count(), 1, 3), SEED)
     return sample.select("record_id", "instruction", "draw_no", "num_samples")

@@ -14,7 +14,10 @@ from answerloom.streaming.runner import replay
 
 
 def stream_generate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer JSON Lines records as they arrive, saving each one's response exactly once."""
+    """Answer JSON Lines records as they arrive, saving each one's response exactly once.
+
+    Repeated deliveries of a line are dropped, however late. Equal texts on different lines each keep their row.
+    """
     job, schema = stand_in_job(spark, "text"), StructType.fromDDL("text string")
     replay(read_table(spark, data_dir, "jsonl_lines"), lambda lines: generate_for_lines(lines, job, schema))
     return job.outputs.locate(job.config.experiment_name).read(spark)
@@ -31,7 +34,7 @@ FROM (
 
 def stream_dedup_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a growing dataset, asking the model only about instructions that it has never seen."""
-    job = stand_in_job(spark, "instruction", id_columns=("record_id",))
+    job = stand_in_job(spark, "instruction")
     records = read_table(spark, data_dir, "hub_records").select("record_id", "instruction")
     replay(records, lambda stream: generate_for_new_texts(stream, job))
     saved = job.outputs.locate(job.config.experiment_name).read(spark)
@@ -54,7 +57,10 @@ FROM {sql.LINES} GROUP BY hour_start
 
 
 def stream_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each prompt's current response up to date from endpoint replies that come late and repeat."""
+    """Keep each prompt's current response up to date from endpoint replies that come late and repeat.
+
+    The latest successful call wins, or the latest call if none succeeded.
+    """
     responses = CurrentResponses(spark, scratch_path(spark, "current-responses"))
     replay(read_table(spark, data_dir, "api_replies"), responses.follow)
     return responses.read()

@@ -62,7 +62,7 @@ def session_settings(spark: SparkSession, changed: Mapping[str, object]) -> Iter
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions side by side, so that small ones share the cluster."""
+    """Run independent actions side by side, so that small ones share the cluster and its storage."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

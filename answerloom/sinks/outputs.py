@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from answerloom.session import map_concurrently
 from answerloom.sinks.formats import FORMATS, check_format, read_records, write_records
 from answerloom.storage.filesystem import FileSystem, OwnFolder, partition_names, unique_name
 
@@ -84,7 +85,9 @@ class OutputFolder:
         with self._staging() as staging:
             write_records(rows, f"{staging}/rows", output_format, split_by=name_column)
             staged = partition_names(self._files, f"{staging}/rows")
-            outputs = [self._publish(folder, name, output_format, schema) for name, folder in staged.items()]
+            outputs = map_concurrently(
+                self.spark, lambda name: self._publish(staged[name], name, output_format, schema), staged
+            )
         log.info("saved %d experiments as %s in %s", len(outputs), output_format, self.root)
         return OutputSet(outputs, output_format, schema)
 

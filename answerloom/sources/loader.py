@@ -102,9 +102,17 @@ def _load_bundle(spark: SparkSession, dataset: DatasetConfig) -> Source:
     listed = [(at, name, storage.qualify(f"{dataset.download_dir}/{name}")) for at, name in enumerate(dataset.files)]
     files = read_csv_files(spark, sorted({literal_path(path) for _, _, path in listed}), _null_tokens(dataset))
     # As long as the list in the job's description. A file that is listed twice is loaded twice.
-    listing = F.broadcast(local_table(spark, listed, "file_no int, file_name string, path string"))
-    ordered = files.parsed.join(listing, decoded_path(F.col(FILE_URI)) == F.col("path")).drop(FILE_URI, "path")
-    return replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(dataset.text_column)
+    listing = local_table(spark, listed, "file_no int, file_name string, path string")
+    is_listed = decoded_path(F.col(FILE_URI)) == F.col("path")
+    ordered = files.parsed.join(F.broadcast(listing), is_listed).drop(FILE_URI, "path")
+    source = replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(dataset.text_column)
+
+    # Spark passes over empty files, and over names that start with a dot or an underscore.
+    unread = listing.join(files.parsed.where(F.col("verdict").isNotNull()), is_listed, "anti")
+    if unread.isEmpty():
+        return source
+    unread = unread.select("file_no", "file_name", F.lit("empty_or_hidden").alias("reason"))
+    return replace(source, rejected=unread if source.rejected is None else unread.unionByName(source.rejected))
 
 
 def _null_tokens(dataset: DatasetConfig) -> tuple[str, ...]:

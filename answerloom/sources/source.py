@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from answerloom.functions.text import NULL_TEXT
 from answerloom.operators.identity import identify
+from answerloom.storage.scratch import materialize_counted
 
 MAX_COLUMNS = 10_000
 
@@ -26,8 +27,14 @@ class Source:
 
     @classmethod
     def from_table(cls, table: DataFrame, *id_columns: str) -> "Source":
-        """Any DataFrame as a source, identified and ordered by columns that are unique together."""
-        return cls(identify(table, *id_columns))
+        """Any DataFrame as a source, identified and ordered by columns that are unique together.
+
+        Without such columns, the table is stored once and its rows keep the places that they had then.
+        """
+        if id_columns:
+            return cls(identify(table, *id_columns))
+        placed, n_rows = materialize_counted(table.withColumn("__place", F.monotonically_increasing_id()), "source")
+        return cls(identify(placed, "__place").drop("__place"), n_rows=n_rows)
 
     def count(self) -> int:
         return self.rows.count() if self.n_rows is None else self.n_rows

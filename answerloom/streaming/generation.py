@@ -39,14 +39,13 @@ def generate_for_lines(lines: DataFrame, job: GenerationJob, schema: StructType)
 def generate_for_new_texts(records: DataFrame, job: GenerationJob) -> DataStreamWriter:
     """Answer only the texts that no earlier row had, before or after a restart.
 
-    ``dataset.id_columns`` identify the rows. A text is remembered by its SHA-256, so the state does not grow
-    with the length of the texts.
+    A text is remembered by its SHA-256, so the state does not grow with the length of the texts. The digest
+    also serves as the row's id, so its seed is the same whichever copy arrives first.
     """
-    dataset = job.config.dataset
-    text = find_field(records, dataset.text_column, "text_column")
+    text = find_field(records, job.config.dataset.text_column, "text_column")
     digest = F.unhex(F.sha2(as_text(column(text.name), text.dataType), 256))
 
     def append(batch: DataFrame, n_rows: int, batch_id: int) -> None:
-        job.append(identify(batch, *dataset.id_columns), n_rows, batch_id)
+        job.append(identify(batch, F.hex(_DIGEST)).drop(_DIGEST), n_rows, batch_id)
 
-    return for_each_batch(first_arrivals(records.withColumn(_DIGEST, digest), _DIGEST).drop(_DIGEST), append)
+    return for_each_batch(first_arrivals(records.withColumn(_DIGEST, digest), _DIGEST), append)

@@ -181,6 +181,16 @@ def test_a_bundle_unites_its_listed_files_in_list_order(spark, tmp_path):
     assert source.count() == 3
 
 
+@pytest.mark.parametrize(("name", "content"), [("empty.csv", ""), ("_hidden.csv", "text\nb\n"), ("missing.csv", None)])
+def test_no_listed_file_is_left_out_in_silence(spark, tmp_path, name, content):
+    (tmp_path / "a.csv").write_text("text\na\n")
+    if content is not None:
+        (tmp_path / name).write_text(content)
+    dataset = DatasetConfig(type="kaggle", download_dir=str(tmp_path), files=("a.csv", name))
+    with pytest.raises(Exception, match=name):
+        load_dataset(spark, dataset).require_whole()
+
+
 def test_a_bundle_without_files_has_no_rows_or_columns(spark):
     source = load_dataset(spark, DatasetConfig(type="kaggle"))
     assert (data_fields(source.rows), source.rows.count()) == ([], 0)

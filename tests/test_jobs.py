@@ -68,6 +68,12 @@ def test_the_order_of_the_sample_decides_which_copy_survives(spark, tmp_path, mo
     assert model.asked() == sorted(survivors)
 
 
+def test_a_table_without_ids_keeps_the_order_of_its_rows(spark, tmp_path, model):
+    table = spark.range(0, 9, 1, 3).select((8 - F.col("id")).alias("n"), F.pmod("id", F.lit(2)).alias("text"))
+    rows = job_for(spark, tmp_path, model).run(Source.from_table(table)).rows
+    assert sorted(tuples(rows.select("n", "prompt"))) == [(7, "1"), (8, "0")]
+
+
 def test_an_empty_source_gives_an_empty_experiment_and_loads_no_model(spark, tmp_path, model):
     result = job_for(spark, tmp_path, model, {"max_samples": 5}, num_samples=3).run(text_source(spark, []))
     assert (result.counts, result.rows.collect(), model.journal.entries("load")) == ((0,) * 6, [], [])
@@ -104,6 +110,7 @@ def test_nested_json_is_saved_as_parquet_that_any_reader_understands(spark, tmp_
     [("csv", b"text\ncaf\xe9"), ("jsonl", b'{"text": "caf\xe9"}'), ("json", b'[{"text": "caf\xe9"}]')],
 )
 def test_text_in_another_encoding_is_refused_rather_than_damaged(spark, tmp_path, model, file_format, content):
+    # The files are made up for the test, and are Latin-1 on purpose.
     (tmp_path / "source").write_bytes(content)
     with pytest.raises(ValueError, match="does not load"):
         job_for(spark, tmp_path, model, {"type": "local", "path": f"{tmp_path}/source", "format": file_format}).run()

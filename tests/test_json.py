@@ -37,6 +37,7 @@ def test_only_exactly_one_strict_object_loads(spark):
 
 
 def test_strictness_agrees_with_pythons_parser_on_damaged_lines(spark):
+    # A made-up line, corrupted on purpose in thousands of small ways.
     generator = random.Random(3)
     whole = '{"text": "a\\n\\u00e9", "n": [-1.5e3, 0, true, null], "m": {"k": ""}}'
     lines = []
@@ -147,6 +148,17 @@ def test_documents_load_in_three_layouts_or_not_at_all(spark):
     assert [reason for _, reason in sorted(tuples(source.rejected))] == list(rejected.values())
 
 
+def test_long_documents_give_the_same_records_in_every_layout(spark):
+    texts = [f"text {number}" for number in range(20_000)]
+    layouts = [
+        [{"text": text, "label": number} for number, text in enumerate(texts)],
+        {"text": texts, "label": list(range(len(texts)))},
+        {"text": dict(enumerate(texts)), "label": {number: number for number in reversed(range(len(texts)))}},
+    ]
+    documents = local_table(spark, enumerate(map(json.dumps, layouts)), "id int, content string")
+    assert in_order(load_documents(documents, "id").rows) == [(text, number) for number, text in enumerate(texts)] * 3
+
+
 def test_document_files_form_one_dataset_with_inferred_columns(spark, tmp_path):
     (tmp_path / "2.json").write_text('{"text": {"10": "c", "9": "b"}, "id": {"9": "007"}}')
     (tmp_path / "1.json").write_text('\N{BYTE ORDER MARK}[\n  {"votes": 1, "text": "a"}\n]')

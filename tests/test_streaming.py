@@ -64,7 +64,7 @@ def test_each_line_is_answered_and_saved_once(spark, tmp_path):
 
 def test_seen_texts_are_remembered_across_restarts(spark, tmp_path):
     model = RecordingModel(tmp_path)
-    job = job_for(spark, tmp_path, model, {"id_columns": ("id",)})
+    job = job_for(spark, tmp_path, model)
     batches = [[(5, "a"), (6, None)], [(1, "a"), (2, None), (3, ""), (4, "A")], [(7, "A")]]
     feed(spark, tmp_path, "id bigint, text string", batches, lambda records: generate_for_new_texts(records, job))
     saved = job.outputs.locate("experiment").read(spark).select("id", "text")
