@@ -32,7 +32,7 @@ def scan_csv_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fields stay as they were written. ``record_no`` counts within the file and ``row_no`` within the bundle.
     """
-    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
+    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id", infer_types=False)
     scratch_outputs(spark).quarantine.save(files.broken(), "input")
     fields = (files.field(name).alias(name) for name in ("text", "label", "score", "topic"))
     return files.numbered_records(["bundle_name"]).select("bundle_name", "file_id", "record_no", "row_no", *fields)

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.speculation": "false",
     # Spark has no type for the nanosecond times that pandas writes, and would refuse the whole file.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # A job has many small stages, whose compiled code the next job can reuse.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

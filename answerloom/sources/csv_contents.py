@@ -156,10 +156,18 @@ class CsvFiles:
 
     @classmethod
     def parse(
-        cls, files: DataFrame, file_column: str, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS
+        cls,
+        files: DataFrame,
+        file_column: str,
+        null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
+        *,
+        infer_types: bool = True,
     ) -> "CsvFiles":
-        """Parse a table of ``content`` once, for use by any number of the other methods."""
-        parsed, counts = materialize_measured(parse_contents(files, null_tokens), "csv-records", **cls.counts())
+        """Parse a table of ``content`` once. Only making a source of the result needs ``infer_types``."""
+        parsed = parse_contents(files, null_tokens)
+        parsed, counts = materialize_measured(
+            parsed if infer_types else parsed.drop("profile"), "csv-records", **cls.counts()
+        )
         return cls(parsed, file_column, null_tokens, **counts)
 
     @staticmethod

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import number_rows
 from answerloom.storage.filesystem import FileSystem, plain_path
-from answerloom.storage.scratch import materialize
+from answerloom.storage.scratch import materialize_counted
 
 FILE_URI = "__file_uri"
 SPLIT_START = "__split_start"
@@ -54,8 +54,9 @@ def number_in_files(marked: DataFrame, name: str) -> DataFrame:
 
 def number_across_files(marked: DataFrame, name: str) -> DataFrame:
     """Like :func:`number_in_files`, but counting on through the files in the order of their names."""
-    splits = materialize(_splits(marked).withColumn("path", decoded_path(F.col(FILE_URI))), "splits")
-    return _shift(marked, number_rows(splits, ["path", SPLIT_START], "before", weight=F.col("size")), name)
+    splits, n_splits = materialize_counted(_splits(marked).withColumn("path", decoded_path(F.col(FILE_URI))), "splits")
+    starts = number_rows(splits, ["path", SPLIT_START], "before", weight=F.col("size"), n_rows=n_splits)
+    return _shift(marked, starts, name)
 
 
 def _splits(marked: DataFrame) -> DataFrame:

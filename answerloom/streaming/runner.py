@@ -22,6 +22,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted file system, Spark's usual way of renaming starts several processes for each checkpoint file.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _ARRIVAL = "answerloom_arrival"
 
 
@@ -40,7 +47,9 @@ def start(
 
     The first start fixes the number of state partitions, by default to the session's shuffle partitions.
     """
-    settings = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    is_mounted = FileSystem(spark, checkpoint_dir).qualify(checkpoint_dir).startswith("file:")
+    defaults = STATE_DEFAULTS | (MOUNTED_DEFAULTS if is_mounted else {})
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if n_partitions:
         settings["spark.sql.shuffle.partitions"] = str(n_partitions)
     with session_settings(spark, settings):

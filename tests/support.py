@@ -28,6 +28,9 @@ def start_session() -> SparkSession:
         # Hundreds of tiny jobs never earn back the time of the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        # Checksum files would double the number of tiny files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
