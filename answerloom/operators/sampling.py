@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from math import ceil, sqrt
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from answerloom.storage.scratch import materialize_counted, materialize_measured
 CAP_SALT = "src:42"
 
 MAX_FETCHED_KEYS = 100_000
+MAX_LISTED_FILES = 10_000
 COPIES_PER_SLICE = 50_000
 
 _KEY_SPACE = 16**32
@@ -67,7 +69,7 @@ def draw(rows: DataFrame, limit: int | None, salt: str, n_rows: int | None = Non
     if n_rows <= limit:
         return rows
     key = draw_key(salt, F.col(ROW_ID))
-    return _lowest(rows, key, limit, n_rows).withColumn(ROW_ORDER, key)
+    return _skip_unused_files(_lowest(rows, key, limit, n_rows), limit).withColumn(ROW_ORDER, key)
 
 
 class Cutoff(NamedTuple):
@@ -133,6 +135,21 @@ def _lowest(rows: DataFrame, key: Column, n: int, n_rows: int) -> DataFrame:
     return rows.where(key < cutoff.key).unionByName(earliest_tied)
 
 
+def _skip_unused_files(sample: DataFrame, size: int) -> DataFrame:
+    """Let a sample of fewer rows than there are files read its other columns from its own files only.
+
+    A filter on a hash cannot skip anything, so a hundred rows would otherwise cost a scan of every text.
+    """
+    if size > MAX_LISTED_FILES or len(sample._jdf.inputFiles()) <= size:
+        return sample
+    try:
+        file = sample.metadataColumn("_metadata")["file_path"]
+        used = sample.select(file).distinct()
+    except AnalysisException:
+        return sample
+    return sample.where(file.isin([uri for (uri,) in used.collect()]) | file.isNull())
+
+
 def draw_per_group(rows: DataFrame, group_by: Sequence[str], limit: int | None, salt: str) -> DataFrame:
     """Apply :func:`draw` to every group at once, whatever the number and the sizes of the groups.
 

@@ -8,7 +8,8 @@ when it is complete, so a failed run changes nothing. The output that it replace
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from answerloom.session import map_concurrently
 from answerloom.sinks.formats import FORMATS, check_format, read_records, write_records
-from answerloom.storage.filesystem import FileSystem, OwnFolder, partition_names, unique_name
+from answerloom.storage.filesystem import FileSystem, partition_names, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,10 @@ _SCHEMA_FILE = "_SCHEMA"
 _UNSAFE = re.compile(r"\A[._]|[/\\:%\x00-\x1f]")
 
 
+class PublishError(OSError):
+    """An output was written in full but not moved into place. Its files stay under ``_staging``."""
+
+
 @dataclass(frozen=True)
 class Output:
     """One saved experiment. The schema is unknown if another tool wrote it."""
@@ -102,7 +107,9 @@ class OutputFolder:
     def append(self, rows: DataFrame, name: str, output_format: str, batch_id: int) -> bool:
         """Add one batch of a stream to an experiment. Returns false, and does nothing, if it is there already."""
         path = self.path_of(name, output_format)
-        target = f"{path}/batch={batch_id:012d}"
+        target, following = (f"{path}/batch={number:012d}" for number in (batch_id, batch_id + 1))
+        if self._files.exists(following):
+            raise ValueError(f"{path} is ahead of this stream, so it was written from another checkpoint")
         if self._files.exists(target):
             return False
         with self._staging() as staging:
@@ -152,8 +159,18 @@ class OutputFolder:
         """Where unfinished runs keep the responses that they have paid for."""
         return OutputFolder(self.spark, f"{self.root}/_progress")
 
-    def _staging(self) -> OwnFolder:
-        return self._files.new_folder(f"{self.root}/_staging", "write")
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A new folder to write in. It is removed afterwards, unless it holds a finished output."""
+        folder = self._files.new_folder(f"{self.root}/_staging", "write")
+        try:
+            yield folder.path
+        except PublishError:
+            raise
+        except Exception:
+            folder.remove()
+            raise
+        folder.remove()
 
     def _stage(self, rows: DataFrame, staging: str, output_format: str) -> tuple[str, int]:
         # Counted in the writing tasks, whose results Spark accepts once each, whatever it has to retry.
@@ -168,14 +185,16 @@ class OutputFolder:
     def _publish(
         self, staged: str, name: str, output_format: str, schema: StructType, n_rows: int | None = None
     ) -> Output:
-        self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
-        path, replaced_path = self.path_of(name, output_format), self.retire(name, output_format)
+        path, replaced_path = self.path_of(name, output_format), None
         try:
+            self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
+            replaced_path = self.retire(name, output_format)
             self._files.rename(staged, path)
-        except Exception:
+        except Exception as error:
             if replaced_path:
-                self._files.rename(replaced_path, path)
-            raise
+                with suppress(Exception):
+                    self._files.rename(replaced_path, path)
+            raise PublishError(f"could not move the finished output {staged} to {path}") from error
         return Output(name, output_format, path, schema, n_rows, replaced_path)
 
     def _saved_schema(self, path: str) -> StructType | None:

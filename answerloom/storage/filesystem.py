@@ -75,10 +75,7 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         self._hadoop.deleteOnExit(self._hadoop_path)
 
-    def __enter__(self) -> str:
-        return self.path
-
-    def __exit__(self, *exception) -> None:
+    def remove(self) -> None:
         self._hadoop.delete(self._hadoop_path, True)
 
 

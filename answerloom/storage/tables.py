@@ -104,9 +104,11 @@ class UpsertTable(VersionedTable):
         return self._scan(current) if len(current) == 1 else self._merge(self._scan(current))
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
-        """Apply ``changes`` as ``version``. Returns false, and does nothing, if that was applied before."""
+        """Apply ``changes`` as ``version``. Returns false, and does nothing, if that is the latest already."""
         current = self._current()
-        if current and current[-1].number >= version:
+        if current and current[-1].number > version:
+            raise ValueError(f"the table is past version {version}, so it was written from another checkpoint")
+        if current and current[-1].number == version:
             return False
         if not current:
             self._commit(self._merge(changes), version, _SNAPSHOT)

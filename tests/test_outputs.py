@@ -15,6 +15,7 @@ from answerloom.session import local_table, session_settings
 from answerloom.sinks import json_arrays
 from answerloom.sinks.archive import restore_outputs
 from answerloom.sinks.formats import FORMATS
+from answerloom.sinks.outputs import PublishError
 from answerloom.sources.loader import load_output
 from tests.compare import assert_same_rows
 from tests.support import AWKWARD_TEXTS, part_files, saved_lines, strict_json, tuples
@@ -132,6 +133,15 @@ def test_a_finished_write_replaces_the_output_and_a_failed_one_does_not(spark, o
     assert not list(Path(outputs.root, "_staging").iterdir())
 
 
+def test_finished_rows_are_kept_if_they_cannot_be_moved_into_place(spark, outputs):
+    first = outputs.save(texts_table(spark, ["old"]), "run")
+    Path(outputs.root, "_replaced").write_text("a file in the way of the folder")
+    with pytest.raises(PublishError):
+        outputs.save(texts_table(spark, ["paid for"]), "run")
+    assert saved_lines(first.path) == [{"id": 0, "text": "old"}]
+    assert saved_lines(Path(outputs.root, "_staging")) == [{"id": 0, "text": "paid for"}]
+
+
 @pytest.mark.parametrize("output_format", ["xml", "CSV"])
 def test_an_unknown_format_writes_nothing(spark, outputs, output_format):
     with pytest.raises(ValueError, match="output_format"):
@@ -170,4 +180,6 @@ def test_a_batch_is_appended_once(spark, outputs):
     batches = [("a", 0), ("b", 1), ("c", 1)]
     appended = [outputs.append(texts_table(spark, [text]), "run", "jsonl", batch_id) for text, batch_id in batches]
     assert appended == [True, True, False]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        outputs.append(texts_table(spark, ["d"]), "run", "jsonl", 0)
     assert sorted(tuples(outputs.locate("run").read(spark))) == [(0, "a"), (0, "b")]

@@ -15,7 +15,7 @@ from answerloom.operators.sampling import (
     sample_rows,
     sample_until_distinct,
 )
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from tests.support import digest, in_order, plan_of, text_source, tuples
 
 
@@ -57,6 +57,21 @@ def test_sampling_shuffles_no_rows(spark):
     assert "Exchange" not in plan_of(sample_rows(numbers(spark, 1000), 500, seed=1))
 
 
+def test_a_small_sample_of_many_files_reads_only_its_own(spark, tmp_path):
+    spark.range(0, 400, 1, 40).write.parquet(str(tmp_path / "many files"))
+    table = spark.read.parquet(str(tmp_path / "many files"))
+    expected = [(id_,) for id_ in shuffled(shuffled(range(400), "src:42")[:9], "gen:1")[:3]]
+
+    def sample(rows):
+        return sample_rows(cap_source(identify(rows, "id"), 9), 3, seed=1)
+
+    assert in_order(sample(table)) == expected
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        assert sample(table).rdd.getNumPartitions() == len({id_ // 10 for (id_,) in expected})
+    for derived in (table.distinct(), table.where("id < 100").union(spark.range(100, 400)), table.join(table, "id")):
+        assert in_order(sample(derived)) == expected
+
+
 @pytest.mark.parametrize("n", [1, 2500, 5999, 6000])
 @pytest.mark.parametrize("n_copies_of_one_id", [1, 2000])
 def test_the_cutoff_is_exact_when_it_takes_several_passes(spark, n, n_copies_of_one_id):

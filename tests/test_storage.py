@@ -58,6 +58,8 @@ def test_upserts_apply_once_and_are_compacted(spark, tmp_path):
         assert not table.upsert(changes, version)
         assert dict(tuples(table.read())) == {"all": version + 1} | {f"own{past}": 1 for past in range(version + 1)}
     assert len(table.superseded()) == 3
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(changes, 0)
 
 
 def test_a_hub_split_is_loaded_from_its_own_shards_only(spark, tmp_path):
@@ -80,3 +82,9 @@ def test_a_hub_split_is_loaded_from_its_own_shards_only(spark, tmp_path):
     for address, level in (({"name": "tasks"}, "dataset_name"), ({"name": "you/tasks", "split": "test"}, "split_name")):
         with pytest.raises(FileNotFoundError, match=level):
             load(**address)
+
+
+def test_downloaded_shards_can_simply_be_copied_into_place(spark, tmp_path):
+    local_table(spark, [("a",)], "text string").write.parquet(str(tmp_path / "me" / "tasks" / "default" / "train"))
+    source = load_dataset(spark, DatasetConfig(type="huggingface", cache_dir=str(tmp_path), name="me/tasks"))
+    assert in_order(source.rows) == [("a",)]
