@@ -49,7 +49,6 @@ class NextWordModel(Model):
     do_sample: bool = True
     temperature: float = 0.7
     top_p: float = 0.9
-    prompts_per_task: int | None = 500_000
     _choices: _Choices | None = field(default=None, init=False, repr=False)
 
     def load(self) -> None:

@@ -25,7 +25,8 @@ _TEXT_SETTINGS = ("prompt_template", "experiment_name", "text_column", "name", "
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_intermixed_args(arguments)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("answerloom").setLevel(logging.INFO)
     try:
         config = describe_job(options.job_file, options.settings)
         check_job(config)

@@ -1,3 +1,4 @@
+import io
 import json
 from datetime import datetime
 from types import SimpleNamespace
@@ -78,6 +79,21 @@ def test_the_key_comes_from_the_environment_and_is_in_no_plan(spark, journal, mo
     assert "made-up-key" not in plan_of(answered) + repr(endpoint)
 
 
+def test_the_default_transport_builds_a_proper_http_request(monkeypatch):
+    sent = []
+
+    def send_without_a_socket(adapter, request, timeout, **options):
+        sent.append((request.method, request.url, request.headers["Content-Type"], request.body, timeout))
+        response = requests.Response()
+        response.status_code, response.raw = 200, io.BytesIO("\N{ROCKET}".encode())
+        return response
+
+    monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send_without_a_socket)
+    with Endpoint(endpoint="https://example.invalid", model="m").connect() as client:
+        assert list(client.send_all(["{}", None], ["1", "2"])) == [[(200, "\N{ROCKET}", 1), None]]
+    assert sent == [("POST", "https://example.invalid/v1/completions", "application/json", b"{}", 60)]
+
+
 @pytest.mark.parametrize(
     ("prompt", "failure"), [("503 ok", "http_503"), ("timeout", "timeout"), ("no-choices", "no_text")]
 )

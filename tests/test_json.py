@@ -64,6 +64,7 @@ def test_a_value_of_the_wrong_kind_is_null_and_harms_no_other(spark):
         '{"text":[1, "a"],"label":9223372036854775808,"score":true,"tags":[]}': ('[1,"a"]', None, None, []),
         '{"Text":"upper","meta":{"text":"inner"},"label":null,"tags":[["x"]]}': (None, None, None, None),
         '{"text":"first","label":1,"text":"null"}': ("null", 1, None, None),
+        '{"text":{"k":1,"k":2}}': ('{"k":2}', None, None, None),
         '{"text":false,"score":0.1234567890123456789}': ("false", None, 0.1234567890123456789, None),
     }
     source = load_lines(lines_table(spark, cases), "line_id", schema=StructType.fromDDL(SCHEMA))
