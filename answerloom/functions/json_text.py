@@ -5,6 +5,7 @@ struct would lose: the order of the keys, their case, and ``1`` against ``"1"``.
 """
 
 import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from answerloom.columns import quoted
 from answerloom.functions.expressions import constant, let
 
 OBJECT = "map<string, variant>"
@@ -75,6 +77,30 @@ def object_fields(text: Column) -> Column:
     return let(parse_exactly(text, OBJECT)["value"], last_of_each_key)
 
 
+def declared_values(text: Column, schema: StructType) -> Column:
+    """Like :func:`typed_values` of :func:`object_fields`, but twice as fast, as other keys are only skipped."""
+    is_text = [isinstance(field.dataType, StringType) for field in schema]
+    read_as = ["string" if own else "variant" for own in is_text]
+    by_name = ", ".join(f"{quoted(name)}: {ddl}" for name, ddl in zip(schema.names, read_as))
+    by_place = ", ".join(f"value{at}: {ddl}" for at, ddl in enumerate(read_as))
+
+    def convert(read: Column) -> Column:
+        values = [read[f"value{at}"] for at in range(len(schema))]
+        typed = (value if own else as_type(value, field.dataType) for value, own, field in zip(values, is_text, schema))
+        return F.when(read.isNotNull(), _numbered(typed))
+
+    return let(parse_exactly(text, f"struct<{by_name}>")["value"].cast(f"struct<{by_place}>"), convert)
+
+
+def typed_values(fields: Column, schema: StructType) -> Column:
+    """The declared fields as a struct of ``value0``, ``value1`` and so on. One of the wrong kind is null."""
+    return _numbered(as_type(fields[field.name], field.dataType) for field in schema)
+
+
+def _numbered(values: Iterable[Column]) -> Column:
+    return F.struct(*(value.alias(f"value{at}") for at, value in enumerate(values)))
+
+
 def last_of_each_key(parsed: Column) -> Column:
     """A parsed map in which a repeated key has its first place and its last value."""
     keys = F.map_keys(parsed)

@@ -37,6 +37,7 @@ def estimate_calls(rows: DataFrame, text_column: str, group_column: str, max_new
     # Hashing first makes null and the empty text count, which the sketch would skip.
     sketch = F.hll_sketch_agg(F.xxhash64(column(text_column)), _SKETCH_BITS)
     groups = rows.groupBy(column(group_column)).agg(F.count("*").alias("n_rows"), sketch.alias("texts"))
+    # Each group counts for itself and for the total. An empty sketch keeps the total there if no group is.
     no_rows = rows.limit(0).agg(F.count("*").alias("n_rows"), sketch.alias("texts"))
     scopes = groups.withColumn("is_total", F.explode(F.lit([False, True])))
     scopes = scopes.unionByName(no_rows.withColumn("is_total", F.lit(True)), allowMissingColumns=True)

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from answerloom.functions.csv_text import without_byte_order_mark
 from answerloom.functions.expressions import let
-from answerloom.functions.json_text import OBJECT, is_blank, is_json, last_of_each_key, parse_exactly
-from answerloom.sources.json_records import narrow, to_columns
+from answerloom.functions.json_text import OBJECT, is_blank, is_json, last_of_each_key, parse_exactly, typed_values
+from answerloom.sources.json_records import to_columns
 from answerloom.sources.positions import relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize_measured
@@ -123,8 +123,11 @@ def load_documents(
 
     ``keep`` names columns of the table, or ``record_no`` and ``layout``, to put before those of the records.
     """
+    parsed = parse_documents(documents)
+    if schema is not None:
+        parsed = parsed.withColumn("fields", typed_values(F.col("fields"), schema))
     measures = {"n_records": F.count("record_no"), "n_rejected": F.count("reason")}
-    parsed, counts = materialize_measured(narrow(parse_documents(documents), schema), "json-documents", **measures)
+    parsed, counts = materialize_measured(parsed, "json-documents", **measures)
     address = [name for name in documents.columns if name != "content"]
     rejected = parsed.where(F.col("reason").isNotNull()).select(*address, "reason") if counts["n_rejected"] else None
     rows = to_columns(parsed.where(F.col("record_no").isNotNull()), [id_column, "record_no"], schema, text_column, keep)

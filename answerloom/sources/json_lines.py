@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.columns import with_evaluated
-from answerloom.functions.json_text import is_blank, is_json, kind_of, object_fields
+from answerloom.functions.json_text import declared_values, is_blank, is_json, object_fields
 from answerloom.operators.lookup import join_lookup
-from answerloom.sources.json_records import narrow, to_columns
+from answerloom.sources.json_records import to_columns
 from answerloom.sources.positions import FILE_URI, mark_splits, number_in_files, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize, materialize_measured
@@ -19,11 +19,12 @@ from answerloom.storage.scratch import materialize, materialize_measured
 LOADED, BLANK, MALFORMED = "loaded", "blank", "malformed"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Add ``status`` and ``fields`` for each ``raw_line``, which is kept only where it is malformed."""
-    parsed = with_evaluated(lines, "fields", object_fields(F.col("raw_line")))
-    status = F.when(F.col("fields").isNotNull(), LOADED).when(is_blank(F.col("raw_line")), BLANK).otherwise(MALFORMED)
-    return parsed.withColumn("status", status).withColumn("raw_line", F.when(has_status(MALFORMED), F.col("raw_line")))
+    line = F.col("raw_line")
+    parsed = with_evaluated(lines, "fields", object_fields(line) if schema is None else declared_values(line, schema))
+    status = F.when(F.col("fields").isNotNull(), LOADED).when(is_blank(line), BLANK).otherwise(MALFORMED)
+    return parsed.withColumn("status", status).withColumn("raw_line", F.when(has_status(MALFORMED), line))
 
 
 def has_status(status: str) -> Column:
@@ -66,7 +67,7 @@ def load_line_files(
 def _land(lines: DataFrame, schema: StructType | None) -> tuple[DataFrame, dict]:
     """Parse once; inferring the schema, sampling and the job itself then read columns."""
     counts = {status: F.count_if(has_status(status)) for status in (LOADED, MALFORMED)}
-    return materialize_measured(narrow(parse_lines(lines), schema), "json-lines", **counts)
+    return materialize_measured(parse_lines(lines, schema), "json-lines", **counts)
 
 
 def _source(rows: DataFrame, malformed: DataFrame, counts: dict) -> Source:
@@ -78,8 +79,9 @@ def check_files(lines: DataFrame, text_column: str = "text") -> DataFrame:
 
     ``line_id`` orders a file's lines; a line that was delivered again counts once.
     """
-    lacks_text = has_status(LOADED) & kind_of(F.col("fields")[text_column]).isNull()
-    judged = parse_lines(lines).select("file_name", "line_id", "status", lacks_text.alias("lacks_text"))
+    parsed = parse_lines(lines, StructType().add(text_column, "string"))
+    lacks_text = has_status(LOADED) & F.col("fields.value0").isNull()
+    judged = parsed.select("file_name", "line_id", "status", lacks_text.alias("lacks_text"))
     judged = materialize(judged.distinct(), "judged-lines")
     first_bad = judged.where(has_status(MALFORMED)).groupBy("file_name").agg(F.min("line_id").alias("first_bad_id"))
     n_malformed = F.count_if(has_status(MALFORMED))

@@ -1,6 +1,7 @@
 """From JSON records, whatever file they came from, to typed columns.
 
-A table of records has the column ``fields``; see :mod:`answerloom.functions.json_text`.
+A table of records has the column ``fields``: all of an object's fields or, if a schema was declared, its
+typed values. See :mod:`answerloom.functions.json_text`.
 """
 
 import re
@@ -45,15 +46,6 @@ def describe_columns(records: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-def narrow(records: DataFrame, schema: StructType | None) -> DataFrame:
-    """With a declared schema, reduce ``fields`` to a struct of its typed values; one of the wrong kind is null."""
-    if schema is None:
-        return records
-    fields = F.col("fields")
-    values = (as_type(fields[field.name], field.dataType).alias(f"value{at}") for at, field in enumerate(schema))
-    return records.withColumn("fields", F.struct(*values))
-
-
 def to_columns(
     records: DataFrame,
     ids: Sequence[str],
@@ -61,7 +53,7 @@ def to_columns(
     text_column: str | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Identified rows with the columns ``keep`` and those of the records, which went through :func:`narrow`.
+    """Identified rows with the columns ``keep`` and those of the records.
 
     Without a schema, every key becomes a column, in order of first appearance. Nested and mixed columns
     stay variants, so they are saved as they were read. The text column is always a string.

@@ -20,7 +20,7 @@ _SERIAL = "__serial"
 
 def decoded_path(uri: Column) -> Column:
     """A file's URI as the plain path, which sorts by the code points of the names."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def relative_name(spark: SparkSession, path: str, uri: Column) -> Column:

@@ -14,7 +14,7 @@ from answerloom.functions.text import as_text
 from answerloom.operators.identity import identify
 from answerloom.plans.generation import GenerationJob
 from answerloom.sources.json_lines import loaded_lines, malformed_lines, parse_lines
-from answerloom.sources.json_records import narrow, to_columns
+from answerloom.sources.json_records import to_columns
 from answerloom.streaming.dedup import first_arrivals
 from answerloom.streaming.runner import for_each_batch
 
@@ -33,7 +33,7 @@ def generate_for_lines(lines: DataFrame, job: GenerationJob, schema: StructType)
         job.outputs.quarantine.append(malformed_lines(batch, *address), job.rejected_name, "jsonl", batch_id)
 
     first_deliveries = first_arrivals(lines.select(*address, "raw_line"), "line_id")
-    return for_each_batch(narrow(parse_lines(first_deliveries), schema), append)
+    return for_each_batch(parse_lines(first_deliveries, schema), append)
 
 
 def generate_for_new_texts(records: DataFrame, job: GenerationJob) -> DataStreamWriter:

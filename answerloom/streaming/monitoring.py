@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from answerloom.functions.completions import is_http_error
 from answerloom.functions.times import hour_start
@@ -43,8 +44,9 @@ class LoadCounts(_HourlySums):
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         timed = lines.select("line_id", hour_start(F.col("written_at")).alias("hour_start"), "raw_line")
-        first_deliveries = first_arrivals(parse_lines(timed).select("line_id", "hour_start", "status"), "line_id")
-        events = first_deliveries.unionByName(timed.select("hour_start"), allowMissingColumns=True)
+        judged = parse_lines(timed, StructType()).select("line_id", "hour_start", "status")
+        # Every delivery is counted without a status, and the first one of each line once more with it.
+        events = first_arrivals(judged, "line_id").unionByName(timed.select("hour_start"), allowMissingColumns=True)
         counts = events.select(
             "hour_start",
             _one_if(F.col("status").isNull()).alias("n_received"),

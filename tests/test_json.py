@@ -16,6 +16,7 @@ from answerloom.sources.loader import load_dataset
 from tests.support import AWKWARD_TEXTS, in_order, strict_json, tuples
 
 SCHEMA = "text string, label bigint, score double, tags array<string>"
+EACH_WAY_OF_PARSING = pytest.mark.parametrize("ddl", [None, "struct<>", "text string, Text string, a string, n double"])
 
 # Made up for the test: lines that a lenient parser would accept in whole or in part.
 MALFORMED = [
@@ -29,14 +30,16 @@ def lines_table(spark, lines):
     return local_table(spark, enumerate(lines), "line_id bigint, raw_line string").repartition(3)
 
 
-def test_only_exactly_one_strict_object_loads(spark):
+@EACH_WAY_OF_PARSING
+def test_only_exactly_one_strict_object_loads(spark, ddl):
     lines = ["", " \t", "{}", ' {"a": 1}\r\n', *MALFORMED]
-    parsed = parse_lines(lines_table(spark, lines)).orderBy("line_id")
+    parsed = parse_lines(lines_table(spark, lines), ddl and StructType.fromDDL(ddl)).orderBy("line_id")
     statuses = [row.status for row in parsed.select("status").collect()]
     assert statuses == ["blank"] * 2 + ["loaded"] * 2 + ["malformed"] * len(MALFORMED)
 
 
-def test_strictness_agrees_with_pythons_parser_on_damaged_lines(spark):
+@EACH_WAY_OF_PARSING
+def test_strictness_agrees_with_pythons_parser_on_damaged_lines(spark, ddl):
     # A made-up line, corrupted on purpose in thousands of small ways.
     generator = random.Random(3)
     whole = '{"text": "a\\n\\u00e9", "n": [-1.5e3, 0, true, null], "m": {"k": ""}}'
@@ -52,7 +55,8 @@ def test_strictness_agrees_with_pythons_parser_on_damaged_lines(spark):
             return False, False
 
     table = lines_table(spark, lines).withColumn("is_json", is_json(F.col("raw_line")))
-    found = parse_lines(table).orderBy("line_id").select("is_json", F.col("status") == "loaded")
+    parsed = parse_lines(table, ddl and StructType.fromDDL(ddl))
+    found = parsed.orderBy("line_id").select("is_json", F.col("status") == "loaded")
     assert list(zip(lines, tuples(found))) == [(line, parses(line)) for line in lines]
 
 
@@ -64,7 +68,7 @@ def test_a_value_of_the_wrong_kind_is_null_and_harms_no_other(spark):
         '{"text":[1, "a"],"label":9223372036854775808,"score":true,"tags":[]}': ('[1,"a"]', None, None, []),
         '{"Text":"upper","meta":{"text":"inner"},"label":null,"tags":[["x"]]}': (None, None, None, None),
         '{"text":"first","label":1,"text":"null"}': ("null", 1, None, None),
-        '{"text":{"k":1,"k":2}}': ('{"k":2}', None, None, None),
+        '{"text":{"z":1.0, "a":2},"meta":{"k":1,"k":2}}': ('{"z":1.0,"a":2}', None, None, None),
         '{"text":false,"score":0.1234567890123456789}': ("false", None, 0.1234567890123456789, None),
     }
     source = load_lines(lines_table(spark, cases), "line_id", schema=StructType.fromDDL(SCHEMA))
@@ -92,6 +96,12 @@ def test_columns_are_described_in_order_of_first_appearance(spark):
     ]
 
 
+def test_of_a_key_repeated_inside_a_value_the_last_counts(spark):
+    lines = lines_table(spark, ['{"text":{"k":1,"k":2}}', '{"text":1.0}'])
+    rows = load_lines(lines, "line_id", text_column="text").rows
+    assert in_order(rows) == [(0, '{"k":2}'), (1, "1.0")]
+
+
 def test_a_key_cannot_take_the_place_of_the_lines_own_id(spark):
     rows = load_lines(lines_table(spark, ['{"line_id":"theirs","a.b":1}']), "line_id").rows
     assert list(map(spelling, data_fields(rows))) == ["line_id", "line_id_1", "a.b"]
