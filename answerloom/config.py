@@ -40,11 +40,12 @@ class DatasetConfig:
     path: str | None = None
     format: str = "csv"
 
-    # A hub dataset, staged under ``cache_dir``.
+    # A hub dataset: shards under ``cache_dir``, or rows of ``catalog``, a Parquet table that holds many datasets.
     name: str | None = None
     subset: str | None = None
     split: str = "train"
     cache_dir: str = "data/hub"
+    catalog: str | None = None
 
     # A bundle: the listed CSV files in ``download_dir``. Its owner and name only say where it came from.
     files: tuple[str, ...] = ()

@@ -27,11 +27,10 @@ from answerloom.queries.common import (
 )
 from answerloom.session import local_table
 from answerloom.sources.csv_contents import CsvFiles
-from answerloom.sources.hub import ADDRESS, select_split
+from answerloom.sources.hub import ADDRESS
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_lines import load_lines
 from answerloom.sources.positions import FILE_URI, mark_splits, number_across_files
-from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -48,10 +47,12 @@ def run_hub_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the saved JSON Lines: the source's columns, then the response and the prompt. The mini-batch runtime
     repeats the prompt at the start of its response.
     """
-    job = _preset(spark, {"dataset.name": MAIN_DATASET})
-    dataset = job.config.dataset
-    split = select_split(read_table(spark, data_dir, "hub_records"), dataset.name, dataset.subset, dataset.split)
-    return job.run(Source.from_table(split, "record_id")).rows
+    overrides = {
+        "dataset.name": MAIN_DATASET,
+        "dataset.catalog": table_path(data_dir, "hub_records"),
+        "dataset.id_columns": ["record_id"],
+    }
+    return _preset(spark, overrides).run().rows
 
 
 HUB_PRESET_SQL = f"""

@@ -15,7 +15,7 @@ from answerloom.session import local_table
 from answerloom.sinks.formats import FORMATS
 from answerloom.sinks.outputs import Output
 from answerloom.sources.csv_files import read_csv_files, scan_uniform_csv
-from answerloom.sources.hub import split_path
+from answerloom.sources.hub import select_split, split_path
 from answerloom.sources.json_documents import load_document_files
 from answerloom.sources.json_lines import load_line_files
 from answerloom.sources.positions import FILE_URI, decoded_path, number_in_files, relative_name
@@ -56,8 +56,10 @@ def load_output(spark: SparkSession, output: Output) -> DataFrame:
 def _load_hub(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if dataset.name is None:
         raise JobError("settings", "a hub dataset needs dataset.name")
-    shards = split_path(spark, dataset.cache_dir, dataset.name, dataset.subset, dataset.split)
-    return _load_parquet(spark, literal_path(shards))
+    address = dataset.name, dataset.subset, dataset.split
+    if dataset.catalog:
+        return Source(select_split(_load_parquet(spark, dataset.catalog, dataset).rows, *address))
+    return _load_parquet(spark, literal_path(split_path(spark, dataset.cache_dir, *address)), dataset)
 
 
 def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
@@ -66,7 +68,7 @@ def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
     schema = StructType.fromDDL(dataset.schema) if dataset.schema else None
     match dataset.format.lower():
         case "parquet":
-            return _load_parquet(spark, dataset.path)
+            return _load_parquet(spark, dataset.path, dataset)
         case "jsonl":
             return load_line_files(spark, dataset.path, schema=schema, text_column=dataset.text_column)
         case "json":
@@ -75,9 +77,9 @@ def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
             return _load_csv(spark, dataset) if schema is None else _load_uniform_csv(spark, dataset, schema)
 
 
-def _load_parquet(spark: SparkSession, path: str) -> Source:
-    file_name = relative_name(spark, path, F.col("_metadata.file_path"))
-    return Source(identify(spark.read.parquet(path), file_name, F.col("_metadata.row_index")))
+def _load_parquet(spark: SparkSession, path: str, dataset: DatasetConfig) -> Source:
+    ids = dataset.id_columns or (relative_name(spark, path, F.col("_metadata.file_path")), F.col("_metadata.row_index"))
+    return Source(identify(spark.read.parquet(path), *ids))
 
 
 def _load_csv(spark: SparkSession, dataset: DatasetConfig) -> Source:

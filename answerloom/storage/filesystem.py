@@ -30,6 +30,9 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def size_in_bytes(self, path: str) -> int:
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

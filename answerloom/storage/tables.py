@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from answerloom.storage.filesystem import FileSystem, literal_path, unique_name
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# What a version holds: the whole table, all changes since the last snapshot, or its own changes only.
+_SNAPSHOT, _ROLLUP, _CHANGES = "snapshot", "rollup", "changes"
 
 
 class CommitLog:
@@ -36,6 +36,9 @@ class CommitLog:
         names = self._files.list_names(f"{self._path}/_commits")
         return {name.rpartition("-")[0]: f"{self._path}/{name}" for name in names}
 
+    def size_in_bytes(self, *folders: str) -> int:
+        return sum(map(self._files.size_in_bytes, folders))
+
     def read(self, *folders: str) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been committed at {self._path}")
@@ -69,16 +72,18 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders of old versions, which can be cleared once their readers have finished."""
         current = self._current()
-        return [version.folder for version in self._versions() if version.number < current[0].number]
+        return [version.folder for version in self._versions() if version not in current]
 
     def _versions(self) -> list[_Version]:
         keys = ((key.partition("-"), folder) for key, folder in self._log.committed().items())
         return [_Version(int(number), kind, folder) for (number, _, kind), folder in keys]
 
     def _current(self) -> list[_Version]:
-        versions = self._versions()
-        last_snapshot = max((at for at, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
-        return versions[last_snapshot:]
+        """The last snapshot, then whatever has to be read on top of it."""
+        current: list[_Version] = []
+        for version in self._versions():
+            current = [*{_SNAPSHOT: [], _ROLLUP: current[:1], _CHANGES: current}[version.kind], version]
+        return current
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         return self._log.read(*(version.folder for version in versions))
@@ -91,7 +96,8 @@ class UpsertTable(VersionedTable):
     """A keyed table that takes small changes without being rewritten for each.
 
     ``merge`` reduces any stack of stored and new rows to one row per key. Changes are stored as they
-    come and merged on reading; after ``max_pending`` of them the next one writes a merged snapshot.
+    come and merged on reading. After ``max_pending`` of them they are rolled up into one, and only when they
+    have reached half the size of the last snapshot is the whole table written again.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
@@ -110,10 +116,15 @@ class UpsertTable(VersionedTable):
             raise ValueError(f"the table is past version {version}, so it was written from another checkpoint")
         if current and current[-1].number == version:
             return False
-        if not current:
-            self._commit(self._merge(changes), version, _SNAPSHOT)
-        elif len(current) > self._max_pending:
-            self._commit(self._merge(changes.unionByName(self._scan(current))), version, _SNAPSHOT)
-        else:
-            self._commit(self._merge(changes), version, _CHANGES)
+        kind = self._next_kind(current)
+        absorbed = {_SNAPSHOT: current, _ROLLUP: current[1:], _CHANGES: []}[kind]
+        self._commit(self._merge(changes.unionByName(self._scan(absorbed)) if absorbed else changes), version, kind)
         return True
+
+    def _next_kind(self, current: list[_Version]) -> str:
+        if not current or not self._max_pending:
+            return _SNAPSHOT
+        snapshot, *pending = (version.folder for version in current)
+        if len(pending) < self._max_pending:
+            return _CHANGES
+        return _SNAPSHOT if 2 * self._log.size_in_bytes(*pending) >= self._log.size_in_bytes(snapshot) else _ROLLUP

@@ -29,7 +29,8 @@ MOUNTED_DEFAULTS = {
     ),
 }
 
-_ARRIVAL = "answerloom_arrival"
+_DELIVERY = "answerloom_delivery"
+_BATCH_BYTES_PER_SLOT = 128 << 20
 
 
 def watch_folder(
@@ -73,28 +74,36 @@ def for_each_batch(stream: DataFrame, save: Callable[[DataFrame, int, int], None
     return stream.writeStream.foreachBatch(run)
 
 
-def replay(table: DataFrame, job: StreamJob, n_batches: int = 3) -> None:
-    """Feed all rows of a Parquet table to a job as a stream, stopping and restarting it before the last batch.
+def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> None:
+    """Feed all rows of a Parquet table to a job as a stream, stopping and restarting it before the last delivery.
 
-    Rows are dealt into batches by their place in the files, so copies and late rows fall into different ones.
+    Rows are dealt into deliveries by their place in the files, so copies and late rows fall into different
+    ones. A delivery is one batch, or several if it is large.
     """
     spark = table.sparkSession
-    folder = scratch_path(spark, "replay")
-    files = FileSystem(spark, folder)
+    folder, n_slots = scratch_path(spark, "replay"), task_slots(spark)
+    files, inbox, checkpoint = FileSystem(spark, folder), f"{folder}/inbox", f"{folder}/checkpoint"
+    *early, last = _deal(table, files, f"{folder}/waiting", n_deliveries)
+    files.make_folder(inbox)
+    writer = job(watch_folder(spark, inbox, table.schema, n_slots * _BATCH_BYTES_PER_SLOT))
+
+    query = start(spark, writer, checkpoint, n_slots)
+    try:
+        for number, delivery in enumerate(early):
+            files.rename(delivery, f"{inbox}/{number}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    files.rename(last, f"{inbox}/last")
+    start(spark, writer.trigger(availableNow=True), checkpoint, n_slots).awaitTermination()
+
+
+def _deal(table: DataFrame, files: FileSystem, folder: str, n_deliveries: int) -> list[str]:
+    """Write the rows into a folder per delivery. An empty table is one empty delivery."""
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    table.withColumn(_ARRIVAL, F.pmod(place, F.lit(n_batches))).write.partitionBy(_ARRIVAL).parquet(f"{folder}/waiting")
-    arrivals = list(partition_names(files, f"{folder}/waiting").items())
-    if not arrivals:
-        table.write.parquet(f"{folder}/empty")
-        arrivals = [("empty", f"{folder}/empty")]
-
-    files.make_folder(f"{folder}/inbox")
-    writer = job(watch_folder(spark, f"{folder}/inbox", table.schema))
-    for run in (arrivals[:-1], arrivals[-1:]):
-        query = start(spark, writer, f"{folder}/checkpoint", task_slots(spark))
-        try:
-            for name, waiting in run:
-                files.rename(waiting, f"{folder}/inbox/{name}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    table.withColumn(_DELIVERY, F.pmod(place, F.lit(n_deliveries))).write.partitionBy(_DELIVERY).parquet(folder)
+    if deliveries := partition_names(files, folder):
+        return list(deliveries.values())
+    table.write.parquet(f"{folder}/empty")
+    return [f"{folder}/empty"]

@@ -7,6 +7,7 @@ from hashlib import md5
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from answerloom import DatasetConfig, GenerationConfig, GenerationJob, JobConfig, Model, Source, build_session
 from answerloom.columns import HELPER_COLUMNS, ROW_ORDER
@@ -72,6 +73,15 @@ def job_for(spark: SparkSession, folder: Path, backend, dataset: dict | None = N
     return GenerationJob(spark, config, backend)
 
 
+def job_descriptions(given: DataFrame) -> DataFrame:
+    """Submitted jobs in which every setting but the given ones is left out."""
+    settings = (
+        "experiment_name random_state dataset_type dataset_name subset_name split_name file_format text_column "
+        "max_samples num_samples deduplicate prompt_template generation_type model_type output_format"
+    )
+    return given.withColumns({name: F.lit(None).cast("string") for name in set(settings.split()) - set(given.columns)})
+
+
 def part_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 

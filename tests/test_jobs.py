@@ -21,7 +21,18 @@ from answerloom.plans.reuse import run_once_per_text
 from answerloom.plans.sweeps import chain_generations, sweep_templates
 from answerloom.session import local_table
 from answerloom.storage.tables import VersionedTable
-from tests.support import Journal, RecordingModel, answer, digest, job_for, part_files, saved_lines, text_source, tuples
+from tests.support import (
+    Journal,
+    RecordingModel,
+    answer,
+    digest,
+    job_descriptions,
+    job_for,
+    part_files,
+    saved_lines,
+    text_source,
+    tuples,
+)
 
 TABLE = "id bigint, text string, generated_response string, prompt string"
 
@@ -321,11 +332,8 @@ def test_enhancement_reports_success_failure_and_timeout(spark, tmp_path):
 
 
 def test_submitted_jobs_fail_alone_and_the_highest_run_stays(spark, tmp_path):
-    texts = "dataset_type dataset_name subset_name split_name file_format text_column generation_type model_type"
-    left_out = dict.fromkeys([*texts.split(), "output_format", "experiment_name"], F.lit(None).cast("string"))
-    left_out |= dict.fromkeys(["random_state", "max_samples", "num_samples", "deduplicate"], F.lit(None))
     templates = [(3, "{broken"), (2, "second {text}"), (1, "first {text}")]
-    descriptions = local_table(spark, templates, "run_id bigint, prompt_template string").withColumns(left_out)
+    descriptions = job_descriptions(local_table(spark, templates, "run_id bigint, prompt_template string"))
 
     def run(config):
         return GenerationJob(spark, config, DigestModel()).run(text_source(spark, ["a"]))

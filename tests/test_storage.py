@@ -47,10 +47,20 @@ def test_readers_see_the_old_table_or_the_new_one(spark, tmp_path):
     assert (before.count(), table.read().count(), len(table.superseded())) == (3, 6, 1)
 
 
-def test_upserts_apply_once_and_are_compacted(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), add_up, max_pending=2)
+    for version, n_keys in enumerate([20_000, 1, 1, 1, 1]):
+        table.upsert(spark.range(n_keys).select(F.col("id").alias("key"), F.lit(1).cast("bigint").alias("n")), version)
+    assert tuples(table.read().where("n > 1")) == [(0, 5)]
+    assert (table.read().count(), len(table.superseded())) == (20_000, 2)
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+
 
+def test_upserts_apply_once_and_are_compacted(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), add_up, max_pending=2)
     for version in range(5):
         changes = local_table(spark, [("all", 1), (f"own{version}", 1)], "key string, n bigint")
