@@ -1,5 +1,7 @@
 """The ready-made jobs on whole tables, against the SQL that stands beside them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from answerloom.queries import endpoints, generating, jobs, loading, recovery, runs, saving, selection, streams
@@ -61,7 +63,19 @@ WITH_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL, ids=[query.__name__ for query, _ in WITH_SQL])
-def test_the_result_is_that_of_the_sql(spark, query, statement):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), statement, folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons together, as each alone would leave most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark.newSession(), data_dir("sf0.01")), statement, data_dir("sf0.01"))
+
+    pool = ThreadPoolExecutor(4)
+    yield {query.__name__: pool.submit(compare, query, sql) for query, sql in WITH_SQL if query.__name__ in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [query.__name__ for query, _ in WITH_SQL])
+def test_the_result_is_that_of_the_sql(comparisons, name):
+    comparisons[name].result()
