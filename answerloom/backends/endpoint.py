@@ -12,7 +12,7 @@ _REQUESTS_PER_FLUSH = 256
 
 
 class Reply(NamedTuple):
-    """The last reply to a request. There is no status code if none came in time."""
+    """The last reply to a request. If none came, there is no status code, and the body names the error."""
 
     status_code: int | None
     body: str | None
@@ -70,6 +70,7 @@ class Client:
         self._endpoint = endpoint
         self._sessions = sessions
         self._pool = pool
+        self._aborted = False
         self._url = endpoint.endpoint.rstrip("/") + "/v1/completions"
         self._headers = {"Content-Type": "application/json"}
         if key := os.environ.get(endpoint.api_key_env, "").strip():
@@ -88,7 +89,9 @@ class Client:
             yield replies
 
     def _send_share(self, session: Any, requests: list[tuple[str | None, str]]) -> list[Reply | None]:
-        return [None if body is None else self._send(session, body, row_id) for body, row_id in requests]
+        return [
+            None if body is None or self._aborted else self._send(session, body, row_id) for body, row_id in requests
+        ]
 
     def _send(self, session: Any, body: str, row_id: str) -> Reply:
         reply = self._post(session, body, attempt=1)
@@ -97,7 +100,8 @@ class Client:
                 time.sleep(self._endpoint.pause_seconds * 2 ** (reply.attempts - 1))
             reply = self._post(session, body, reply.attempts + 1)
         if not self._endpoint.set_failures_aside and (reply.status_code is None or 400 <= reply.status_code < 600):
-            failure = f"http_{reply.status_code}" if reply.status_code else "timeout"
+            failure = f"http_{reply.status_code}" if reply.status_code else f"timeout ({reply.body})"
+            self._aborted = True
             raise RuntimeError(f"the endpoint gave no completion for row {row_id}: {failure}")
         return reply
 
@@ -106,9 +110,9 @@ class Client:
             answer = session.post(
                 self._url, data=body.encode(), headers=self._headers, timeout=self._endpoint.timeout_seconds
             )
-        except OSError:
-            # The error's text can quote the request's headers, so it is not passed on.
-            return Reply(None, None, attempt)
+        except OSError as error:
+            # The error's text can quote the request's headers, so only its kind is passed on.
+            return Reply(None, type(error).__name__, attempt)
         return Reply(answer.status_code, answer.content.decode(errors="replace"), attempt)
 
 

@@ -1,7 +1,8 @@
 """Files that each hold one JSON array of records, which Spark has no writer for.
 
 Every record stands on a line of its own, after its bracket or comma, so the files can be read back in
-splits. Other tools read an array whole, so a file holds a bounded number of records.
+splits. Other tools read an array whole, so a file holds a bounded number of records. The files come from
+Spark's text writer, which names them ``.txt``.
 """
 
 from collections.abc import Iterator

@@ -104,6 +104,13 @@ def test_by_default_a_failure_aborts_the_job_and_names_the_row(spark, tmp_path,
     assert job.outputs.entries() == []
 
 
+def test_a_failure_in_one_connection_stops_the_others(journal):
+    bodies = [json.dumps({"prompt": prompt}) for prompt in ["fine", "400", *map("prompt{}".format, range(500))]]
+    with scripted(journal, requests_per_task=2).connect() as client, pytest.raises(RuntimeError, match="row 1:"):
+        list(client.send_all(bodies, list(map(str, range(len(bodies))))))
+    assert len(journal.entries("request")) < len(bodies) // 2
+
+
 def test_temporary_failures_are_retried_and_lasting_ones_set_aside(spark, tmp_path, journal):
     answered = {"ok": 1, "timeout 429 ok": 3, "503 ok": 2}
     failed = {
