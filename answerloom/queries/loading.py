@@ -8,7 +8,7 @@ from answerloom.config import LOCAL, DatasetConfig
 from answerloom.operators.numbering import number_rows
 from answerloom.operators.union import stack
 from answerloom.queries import sql
-from answerloom.queries.common import MAIN_DATASET, labelled, read_table, scratch_outputs, table_source
+from answerloom.queries.common import MAIN_DATASET, labelled, read_contents, read_table, scratch_outputs, table_source
 from answerloom.session import map_concurrently
 from answerloom.sinks.formats import FORMATS
 from answerloom.sources import csv_contents, json_lines
@@ -32,7 +32,7 @@ def scan_csv_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fields stay as they were written. ``record_no`` counts within the file and ``row_no`` within the bundle.
     """
-    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id", infer_types=False)
+    files = CsvFiles.parse(read_contents(spark, data_dir, "csv_files"), "file_id", infer_types=False)
     scratch_outputs(spark).quarantine.save(files.broken(), "input")
     fields = (files.field(name).alias(name) for name in ("text", "label", "score", "topic"))
     return files.numbered_records(["bundle_name"]).select("bundle_name", "file_id", "record_no", "row_no", *fields)
@@ -49,7 +49,7 @@ FROM {sql.CSV_RECORDS}
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bundle's united columns, with their order and the types that fit all of their values."""
-    return csv_contents.describe_bundles(read_table(spark, data_dir, "csv_files"), "bundle_name", "file_id")
+    return csv_contents.describe_bundles(read_contents(spark, data_dir, "csv_files"), "bundle_name", "file_id")
 
 
 CSV_SCHEMA_SQL = rf"""
@@ -78,7 +78,7 @@ FROM cells GROUP BY bundle_name, column_name, seen, n_files
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, before a run, the CSV files that would stop the load or that lack the text column."""
-    return csv_contents.check_files(read_table(spark, data_dir, "csv_files"))
+    return csv_contents.check_files(read_contents(spark, data_dir, "csv_files"))
 
 
 CSV_VERDICTS_SQL = f"""
@@ -97,7 +97,7 @@ def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     A value of the wrong kind becomes null; a string is never turned into a number.
     """
     source = load_documents(
-        read_table(spark, data_dir, "json_files"),
+        read_contents(spark, data_dir, "json_files"),
         "file_id",
         keep=["file_id", "record_no", "layout"],
         schema=StructType.fromDDL("text string, label bigint, score double"),

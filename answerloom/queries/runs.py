@@ -18,6 +18,7 @@ from answerloom.queries import sql
 from answerloom.queries.common import (
     MAIN_DATASET,
     instructions,
+    read_contents,
     read_table,
     scratch_outputs,
     share_of,
@@ -94,7 +95,7 @@ def run_bundle_api(spark: SparkSession, data_dir: str) -> DataFrame:
     text with the file and the place that it came from.
     """
     job = stand_in_job(spark, "text", stand_in_endpoint(), prompt_template=DETAILED_TEMPLATE)
-    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
+    files = CsvFiles.parse(read_contents(spark, data_dir, "csv_files"), "file_id")
     bundles = files.as_bundles("bundle_name", "text", keep=["file_id", "record_no"])
     saved = job.run_per_group(bundles, ["bundle_name"], F.col("bundle_name"))
     return saved.read(spark).select("bundle_name", "file_id", "record_no", "text", RESPONSE, PROMPT)
@@ -166,7 +167,7 @@ def run_json_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     All documents form one dataset, and those that do not load are quarantined.
     """
     job = stand_in_job(spark, "text", DigestModel(), prompt_template="{text}", output_format="json")
-    documents = read_table(spark, data_dir, "json_files")
+    documents = read_contents(spark, data_dir, "json_files")
     result = job.run(load_documents(documents, "file_id", keep=["file_id", "record_no"], text_column="text"))
     return result.rows.select("file_id", "record_no", "text", RESPONSE, PROMPT)
 
