@@ -26,6 +26,13 @@ def typed_json(text: str, label: str, score: str) -> str:
         CASE WHEN json_type({score}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (({score}) ->> '$')::DOUBLE END AS score"""
 
 
+def members_of(value: str) -> str:
+    """The columns ``key`` and ``member``, with a row for each element of a JSON array or each value of an object."""
+    is_array = f"json_type({value}) = 'ARRAY'"
+    return f"""unnest(if({is_array}, range(json_array_length({value})::BIGINT)::VARCHAR[], json_keys({value}))) AS key,
+        unnest(if({is_array}, json_extract({value}, '$[*]'), json_extract({value}, '$.*'))) AS member"""
+
+
 def first_instructions(template: str = STANDARD) -> str:
     """The first hub record of each instruction, with its prompt."""
     return f"""(
@@ -54,8 +61,8 @@ CALLS = f"""(
 DOCUMENT_RECORDS = f"""(
     WITH documents AS (SELECT file_id, {strict_json("content")} AS document FROM json_files),
     members AS (
-        SELECT file_id, json_type(document) AS outer_type, member.key, member.value, json_type(member.value) AS kind
-        FROM documents, json_each(document) AS member WHERE json_type(document) IN ('ARRAY', 'OBJECT')
+        SELECT file_id, outer_type, key AS label, member AS value, json_type(member) AS kind
+        FROM (SELECT file_id, json_type(document) AS outer_type, {members_of("document")} FROM documents)
     ),
     layouts AS (
         SELECT file_id, CASE
@@ -68,13 +75,15 @@ DOCUMENT_RECORDS = f"""(
         FROM members GROUP BY file_id
     ),
     cells AS (
-        SELECT file_id, layout, members.key::BIGINT AS record_no, name, members.value -> name AS value
-        FROM members JOIN layouts USING (file_id), unnest(['text', 'label', 'score']) AS names(name)
-        WHERE layout = 'records'
+        SELECT file_id, layout, if(layout = 'records', label, key)::BIGINT AS record_no,
+               if(layout = 'records', key, label) AS name, member AS value
+        FROM (
+            SELECT file_id, layout, label, {members_of("value")}
+            FROM members JOIN layouts USING (file_id) WHERE layout IS NOT NULL
+        )
         UNION ALL
-        SELECT file_id, layout, cell.key::BIGINT, members.key, cell.value
-        FROM members JOIN layouts USING (file_id), json_each(members.value) AS cell
-        WHERE layout IN ('lists', 'indexed')
+        SELECT file_id, layout, label::BIGINT, NULL, NULL
+        FROM members JOIN layouts USING (file_id) WHERE layout = 'records'
     ),
     records AS (
         SELECT file_id, record_no, layout, any_value(value) FILTER (name = 'text') AS t,
