@@ -53,14 +53,6 @@ def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     return known[places] == values, places
 
 
-def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """A structured array made of equally long columns."""
-    rows = np.zeros(len(next(iter(fields.values()))), dtype)
-    for name, values in fields.items():
-        rows[name] = values
-    return rows
-
-
 def list_array(values: pa.Array, counts: np.ndarray | Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 

@@ -1,24 +1,36 @@
 """Shuffling very many tiny records as one parcel per sender and bucket.
 
-A Spark row for every n-gram would cost several times the n-gram itself, in bytes and in time.
+A Spark row for every n-gram would cost several times the n-gram itself, in bytes and in time. A parcel holds one
+packed array per field, so that repetitive fields also compress well.
 """
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 from answerloom.llm.arrays import opens_run
 
-PARCELS = "bucket long, parcel binary"
 
-
-def pack(rows: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Deal the records of a structured array into buckets by their hashes, keeping their order."""
-    buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(opens_run(buckets[order]))
-    parcels = [part.tobytes() for part in np.split(rows.take(order), firsts)[1:]]
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
-
-
-def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels.to_pylist()), dtype)
+class Parcels:
+    """The layout of one kind of record. ``schema`` describes its parcels, which are grouped by ``bucket``."""
+
+    def __init__(self, **fields: DTypeLike):
+        self._fields = fields
+        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+
+    def pack(self, hashes: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+        """Deal records into buckets by their unsigned hashes, keeping their order."""
+        buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        firsts = np.flatnonzero(opens_run(buckets[order]))
+        parcels = {"bucket": buckets[order[firsts]].astype(np.int64)}
+        for (name, dtype), values in zip(self._fields.items(), columns, strict=True):
+            dealt = values.astype(dtype, copy=False)[order]
+            offsets = (np.append(firsts, len(order)) * dealt.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(dealt)]
+            parcels[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        return pa.record_batch(parcels)
+
+    def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
+        """The records of all parcels, as one array per field."""
+        return [np.frombuffer(b"".join(parcels[name].to_pylist()), dtype) for name, dtype in self._fields.items()]

@@ -3,15 +3,21 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.llm import bpe
+from answerloom.llm.jaccard import jaccard_classes
 from answerloom.llm.licenses import scan_licenses
+from answerloom.llm.mixing import plan_mix
+from answerloom.llm.quality import train_quality_model
+from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
 from answerloom.llm.token_counts import SENTENCE_ENDS, count_tokens
 from answerloom.queries.common import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+MIN_QUALITY = 0.3
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def standard_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
@@ -19,11 +25,73 @@ def standard_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     return bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def held_out() -> Column:
+    """Marks the fifth of the documents whose labels are never learned, so that accuracy can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
+    """The score of ``text`` by a model that is trained now, on the folder's labels that are not held out."""
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return model.score(spark, F.col("text"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in every document, with their coverage and spans."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), shingles AS MATERIALIZED (
+  SELECT DISTINCT doc_id,
+    unnest([array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+  FROM worded WHERE len(words) > 0
+), sizes AS (
+  SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), common AS (
+  SELECT a.doc_id, b.doc_id AS partner, count(*) AS n_common
+  FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
+), links AS MATERIALIZED (
+  SELECT common.doc_id, partner
+  FROM common JOIN sizes a ON a.doc_id = common.doc_id JOIN sizes b ON b.doc_id = partner
+  WHERE 100 * n_common >= 80 * (a.n_shingles + b.n_shingles - n_common)
+), reached(doc_id, other) AS (
+  SELECT doc_id, doc_id FROM documents
+  UNION SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
+)
+SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+  (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(spark, docs, data_dir).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus, and the byte ranges that it lost."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_spans(docs).select("doc_id", "text", REMOVED_SPANS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("text_hash", "n_rows")
+
+
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, and how many of them belong to each of its sentences."""
     return count_tokens(read_table(spark, data_dir, "documents"), standard_ranks(), SENTENCE_ENDS)
