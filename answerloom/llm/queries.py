@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.llm import bpe
+from answerloom.llm.embedding_dedup import embedding_classes
 from answerloom.llm.jaccard import jaccard_classes
 from answerloom.llm.licenses import scan_licenses
 from answerloom.llm.mixing import plan_mix
 from answerloom.llm.quality import train_quality_model
 from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
 from answerloom.llm.token_counts import SENTENCE_ENDS, count_tokens
+from answerloom.llm.top_k import top_k_search
 from answerloom.queries.common import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -92,6 +94,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("text_hash", "n_rows")
 
 
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten others with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_k_search(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, 10)
+
+
+BEST_INNER_PRODUCTS_SQL = """
+WITH integers AS (
+  SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+  SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+  FROM integers q JOIN integers c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates within its label, at a cosine of 0.93."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), 0.93)
+
+
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, and how many of them belong to each of its sentences."""
     return count_tokens(read_table(spark, data_dir, "documents"), standard_ranks(), SENTENCE_ENDS)
