@@ -13,7 +13,6 @@ from types import SimpleNamespace
 from typing import Any, ClassVar
 
 from answerloom.backends.endpoint import Endpoint
-from answerloom.backends.enhancement import SUCCEEDED, EnhancementService, Outcome
 from answerloom.backends.model import Model
 from answerloom.backends.runtimes import RUNTIMES, PretrainedModel
 
@@ -182,16 +181,3 @@ class UnreliableSession(SteadySession):
         self._setbacks = 0
         lasting = {"0": (400, '{"error":"refused"}'), "1": (503, "unavailable"), "4": (200, '{"choices":[]}')}
         return lasting.get(digit) or super().reply_to(text)
-
-
-class AcceptingService(EnhancementService):
-    """Takes every pair and reports success. It stores and enhances nothing, so there is nothing to download."""
-
-    def upload(self, dataset: str, pairs: list[dict]) -> int:
-        return len(pairs)
-
-    def start(self, dataset: str, hallucination_mitigation: bool) -> str:
-        return f"{STAND_IN}:{dataset}"
-
-    def poll(self, run_id: str) -> Outcome:
-        return Outcome(SUCCEEDED)

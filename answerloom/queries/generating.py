@@ -1,13 +1,9 @@
 """Ways of asking models: several backends, seeds, models of one's own, sweeps and chains."""
 
-import logging
-from importlib.util import find_spec
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.backends.next_word import NextWordModel
-from answerloom.backends.runtimes import RUNTIMES
 from answerloom.backends.stand_ins import SeededDigestModel, TaggingDigestModel, stand_in_model
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import LOCAL, DatasetConfig
@@ -31,8 +27,6 @@ from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import worker_uri
 
-log = logging.getLogger(__name__)
-
 BACKEND_PRESETS = {
     "minibatch": {"model": "hf_transformers"},
     "bulk": {"model": "vllm"},
@@ -61,21 +55,6 @@ FROM (
 """
 
 
-def generate_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each distinct instruction with the shipped 7B model, through the fastest runtime installed.
-
-    Without any runtime, the bulk adapter is rehearsed on a stand-in. ``model_name`` says who answered.
-    """
-    installed = [name for name in ("vllm", "unsloth", "hf_transformers") if find_spec(RUNTIMES[name].library)]
-    if installed:
-        model = choose_backend(preset_job({"model": installed[0]}))
-    else:
-        log.warning("no inference runtime is installed, so a stand-in answers in place of the pretrained model")
-        model = stand_in_model("vllm")
-    rows = stand_in_job(spark, "instruction", model).run(instructions(spark, data_dir)).rows
-    return rows.withColumn("model_name", F.lit(model.name))
-
-
 def generate_row_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the model a seed per row, so that sampling is repeatable however the rows are divided."""
     job = stand_in_job(spark, "instruction", SeededDigestModel(), deduplicate=False, output_format="parquet")

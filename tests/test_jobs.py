@@ -10,9 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job, run_job
-from answerloom.backends.enhancement import FAILED, RUNNING, SUCCEEDED, EnhancementService, Outcome
 from answerloom.backends.stand_ins import DigestModel, FailingModel
-from answerloom.plans.enhancement import enhance_experiments
 from answerloom.plans.hand_over import export_pairs, generate_and_hand_over
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
 from answerloom.plans.job_table import run_jobs
@@ -22,7 +20,6 @@ from answerloom.plans.sweeps import chain_generations, sweep_templates
 from answerloom.session import local_table
 from answerloom.storage.tables import VersionedTable
 from tests.support import (
-    Journal,
     RecordingModel,
     answer,
     digest,
@@ -307,30 +304,6 @@ def test_exporting_reports_experiments_without_a_readable_output(spark, tmp_path
     assert sorted(tuples(report)) == [("a", "csv", 1), ("b", None, None), ("c", "jsonl", 1)]
 
 
-def test_enhancement_reports_success_failure_and_timeout(spark, tmp_path):
-    journal = Journal(tmp_path)
-
-    class Service(EnhancementService):
-        def upload(self, dataset, pairs):
-            journal.note(dataset, pairs)
-            return len(pairs)
-
-        def start(self, dataset, hallucination_mitigation):
-            return f"{dataset}:{hallucination_mitigation}"
-
-        def poll(self, run_id):
-            ended = {"a:True": Outcome(SUCCEEDED, "url"), "b:True": Outcome(FAILED, error="refused")}
-            return ended.get(run_id, Outcome(RUNNING))
-
-    report = enhance_experiments(saved_records(spark), "id", Service(), hallucination_mitigation=True, wait_seconds=0)
-    assert tuples(report.select("experiment_name", "row_count", "status", "download_url", "error")) == [
-        ("a", 2, "succeeded", "url", None),
-        ("b", 1, "failed", None, "refused"),
-        ("c", 1, "timed_out", None, None),
-    ]
-    assert journal.entries("c") == [[{"id": 3, "prompt": "", "completion": "r"}]]
-
-
 def test_submitted_jobs_fail_alone_and_the_highest_run_stays(spark, tmp_path):
     templates = [(3, "{broken"), (2, "second {text}"), (1, "first {text}")]
     descriptions = job_descriptions(local_table(spark, templates, "run_id bigint, prompt_template string"))

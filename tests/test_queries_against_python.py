@@ -122,12 +122,6 @@ def test_requests_parse_back_to_their_four_values(spark, folder, fetch):
         assert (json.loads(body), values) == (expected, list(expected.values()))
 
 
-def test_without_a_runtime_the_result_says_that_a_stand_in_answered(spark, folder, first_prompts, monkeypatch):
-    monkeypatch.setattr(generating, "find_spec", lambda library: None)
-    expected = [(id_, text, answer(prompt), prompt, "stand-in") for id_, text, prompt in first_prompts]
-    assert_same_rows(generating.generate_pretrained_model(spark, folder).collect(), expected)
-
-
 def test_greedy_responses_equal_a_plain_walk(spark, folder, first_prompts, candidates):
     walks = ((id_, prompt, greedy_tokens(candidates, last_word(prompt), 512)) for id_, _, prompt in first_prompts)
     expected = [
@@ -166,9 +160,3 @@ def test_csv_fields_parse_back_to_the_typed_values(spark, folder, fetch):
     ]
     emptied = "nullif(prompt, '') AS prompt, nullif(text, '') AS text, if(isnan(score), NULL, score) AS score"
     assert sorted(found) == sorted(fetch(f"SELECT * REPLACE ({emptied}) FROM parquet_rows"))
-
-
-def test_every_readable_experiment_is_sent_for_enhancement(spark, folder, fetch):
-    report = saving.run_remote_enhancement(spark, folder).select("experiment_name", "row_count", "status")
-    expected = fetch(f"SELECT experiment_name, count(*), 'succeeded' FROM {sql.PREFERRED_RECORDS} GROUP BY ALL")
-    assert_same_rows(report.collect(), expected)
