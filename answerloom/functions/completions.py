@@ -27,8 +27,9 @@ def first_completion(status_code: Column, body: Column) -> Column:
     """The string at ``choices[0].text`` of a successful reply, even an empty one; otherwise null."""
     usual = F.get(parse_exactly(body, "struct<choices: array<struct<text: variant>>>")["value"]["choices"], 0)
     # The first choice also counts when a later one is not even an object.
-    any_shape = parse_exactly(body, "struct<choices: variant>")["value"]["choices"]
-    text = F.coalesce(usual["text"], F.try_variant_get(any_shape, "$[0].text", "variant"))
+    first = F.get(parse_exactly(body, "struct<choices: array<string>>")["value"]["choices"], 0)
+    has_text = F.get_json_object(body, "$.choices[0].text").isNotNull()
+    text = F.coalesce(usual["text"], F.when(has_text, parse_exactly(first, "struct<text: variant>")["value"]["text"]))
     completion = let(text, lambda value: F.when(kind_of(value) == "string", value.cast("string")))
     return F.when(~is_http_error(status_code), completion)
 

@@ -1,29 +1,11 @@
-"""Strict, type-preserving access to JSON text.
-
-A JSON object is held as its *fields*: a map from key to variant, in written order. That keeps what a
-struct would lose: the order of the keys, their case, and ``1`` against ``"1"``.
-"""
+"""Strict checks of JSON text, in the JVM."""
 
 import secrets
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructType,
-    VariantType,
-)
-
-from answerloom.columns import quoted
-from answerloom.functions.expressions import constant, let
 
-OBJECT = "map<string, variant>"
+from answerloom.functions.expressions import constant, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -72,80 +54,6 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
-def object_fields(text: Column) -> Column:
-    """The fields of ``text`` if it is exactly one strict JSON object, else null."""
-    return let(parse_exactly(text, OBJECT)["value"], last_of_each_key)
-
-
-def declared_values(text: Column, schema: StructType) -> Column:
-    """Like :func:`typed_values` of :func:`object_fields`, but twice as fast, as other keys are only skipped."""
-    is_text = [isinstance(field.dataType, StringType) for field in schema]
-    read_as = ["string" if own else "variant" for own in is_text]
-    by_name = ", ".join(f"{quoted(name)}: {ddl}" for name, ddl in zip(schema.names, read_as))
-    by_place = ", ".join(f"value{at}: {ddl}" for at, ddl in enumerate(read_as))
-
-    def convert(read: Column) -> Column:
-        values = [read[f"value{at}"] for at in range(len(schema))]
-        typed = (value if own else as_type(value, field.dataType) for value, own, field in zip(values, is_text, schema))
-        return F.when(read.isNotNull(), _numbered(typed))
-
-    return let(parse_exactly(text, f"struct<{by_name}>")["value"].cast(f"struct<{by_place}>"), convert)
-
-
-def typed_values(fields: Column, schema: StructType) -> Column:
-    """The declared fields as a struct of ``value0``, ``value1`` and so on. One of the wrong kind is null."""
-    return _numbered(as_type(fields[field.name], field.dataType) for field in schema)
-
-
-def _numbered(values: Iterable[Column]) -> Column:
-    return F.struct(*(value.alias(f"value{at}") for at, value in enumerate(values)))
-
-
-def last_of_each_key(parsed: Column) -> Column:
-    """A parsed map in which a repeated key has its first place and its last value."""
-    keys = F.map_keys(parsed)
-    distinct_keys = F.array_distinct(keys)
-
-    def last_value(key: Column) -> Column:
-        return F.element_at(F.map_values(parsed), -F.array_position(F.reverse(keys), key).cast("int"))
-
-    rebuilt = F.map_from_arrays(distinct_keys, F.transform(distinct_keys, last_value))
-    return F.when(F.size(distinct_keys) < F.size(keys), rebuilt).otherwise(parsed)
-
-
 def kind_of(value: Column) -> Column:
-    """``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
+    """A variant's kind: ``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
     return constant(_KINDS, "map<string, string>")[F.substring(F.schema_of_variant(value), 1, 3)]
-
-
-def as_type(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``, or null if it is of another kind. A string never becomes a number.
-
-    Any value can be had as a string, which is its compact JSON.
-    """
-    if isinstance(data_type, VariantType):
-        return F.when(~F.is_variant_null(value), value)
-    converted = value.try_cast(data_type)
-    if isinstance(data_type, StringType):
-        # A variant prints 1.0 as 1, which would make it a copy of the integer.
-        whole_decimals = constant([f"DECIMAL({digits},0)" for digits in range(1, 19)], "array<string>")
-        lost_its_point = F.array_contains(whole_decimals, F.schema_of_variant(value))
-        return F.when(lost_its_point, F.concat(converted, F.lit(".0"))).otherwise(converted)
-    return F.when(_fits(value, data_type), converted)
-
-
-def _fits(value: Column, data_type: DataType) -> Column:
-    """Whether a variant is of the kind that ``data_type`` holds; null for null."""
-    if isinstance(data_type, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.forall(items, lambda item: F.coalesce(_fits(item, data_type.elementType), F.lit(True)))
-    for spark_type, kinds in (
-        (IntegralType, ["bigint"]),
-        (NumericType, ["bigint", "double"]),
-        (BooleanType, ["boolean"]),
-        (StringType, ["string"]),
-        (StructType, ["struct"]),
-    ):
-        if isinstance(data_type, spark_type):
-            return kind_of(value).isin(kinds)
-    return F.lit(True)

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from answerloom.functions.json_values import RAW_JSON, raw_json_text
+
 # How a missing value reads in a prompt: CSV sources have their own word for it.
 NULL_TEXT = "None"
 CSV_NULL_TEXT = "nan"
@@ -34,6 +36,8 @@ def as_text(value: Column, data_type: DataType) -> Column:
         return as_text(value.cast("string").cast("double"), DoubleType())
     if isinstance(data_type, DoubleType):
         return F.arrow_udf(_shortest_digits, StringType())(value)
+    if data_type == RAW_JSON:
+        return raw_json_text(value)
     if isinstance(data_type, (ArrayType, StructType, MapType)):
         return F.to_json(value, LOSSLESS_JSON)
     return value.cast("string")

@@ -6,15 +6,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, VariantType
 
 from answerloom.columns import ROW_ORDER, column, data_fields, find_field
+from answerloom.functions.json_values import RAW_JSON, raw_json_text
 from answerloom.storage.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
 _HASH = "__key_hash"
 _PLACE = "__place"
+_SHOWN = "__shown"
 
 
 def keep_first(rows: DataFrame, columns: Sequence[str] | None = None, order_by: str = ROW_ORDER) -> DataFrame:
@@ -39,6 +41,15 @@ def keep_first(rows: DataFrame, columns: Sequence[str] | None = None, order_by:
     )
 
 
+def keep_first_text(rows: DataFrame, text_column: str, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`keep_first`, but by how a value reads in a prompt: ``1`` equals ``"1"``, and -0.0 is not 0.0."""
+    field = find_field(rows, text_column, "text_column")
+    if field.dataType not in (RAW_JSON, DoubleType(), FloatType()):
+        return keep_first(rows, [*within, text_column])
+    shown = raw_json_text(column(field.name)) if field.dataType == RAW_JSON else column(field.name).cast("string")
+    return keep_first(rows.withColumn(_SHOWN, shown), [*within, _SHOWN]).drop(_SHOWN)
+
+
 class Deduplicated(NamedTuple):
     rows: DataFrame
     n_before: int

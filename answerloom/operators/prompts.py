@@ -15,7 +15,13 @@ from answerloom.columns import (
     spelling,
 )
 from answerloom.functions.templates import fill_template
-from answerloom.functions.text import NULL_TEXT, as_prompt_text
+from answerloom.functions.text import NULL_TEXT, as_prompt_text, as_text
+
+
+def text_of(rows: DataFrame, text_column: str) -> Column:
+    """Each row's text as a string, whatever the type of its column. Null stays null."""
+    field = find_field(rows, text_column, "text_column")
+    return as_text(column(field.name), field.dataType)
 
 
 def prompt_of(rows: DataFrame, text_column: str, template: str = "{text}", null_text: str = NULL_TEXT) -> Column:

@@ -12,14 +12,14 @@ from answerloom.columns import FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_
 from answerloom.config import JobConfig
 from answerloom.functions.text import NULL_TEXT
 from answerloom.functions.tokens import count_tokens, count_words
-from answerloom.operators.dedup import keep_first
+from answerloom.operators.dedup import keep_first_text
 from answerloom.operators.inference import Backend, generate, generate_within, task_count
 from answerloom.operators.prompts import assemble, build_prompts
 from answerloom.operators.sampling import CAP_SALT, cap_source, draw_per_group, sample_rows, sample_salt, sample_size
 from answerloom.plans.validation import check_job, choose_backend
 from answerloom.session import shuffle_partitions
 from answerloom.sinks.outputs import Output, OutputFolder, OutputSet
-from answerloom.sources.json_records import settle_variants
+from answerloom.sources.json_records import with_ordinary_types
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import worker_uri
@@ -117,7 +117,7 @@ class GenerationJob:
         else:
             self.outputs.quarantine.save(source.rejected, self.rejected_name)
         if self.config.generation.output_format == "parquet":
-            return replace(source, rows=settle_variants(source.rows))
+            return replace(source, rows=with_ordinary_types(source.rows, dataset.text_column))
         return source
 
     def select(self, source: Source) -> Selection:
@@ -176,7 +176,7 @@ class GenerationJob:
     def _deduplicate(self, rows: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
         if not self.config.generation.deduplicate:
             return rows
-        return keep_first(rows, [*group_by, self.config.dataset.text_column])
+        return keep_first_text(rows, self.config.dataset.text_column, group_by)
 
     def _prompts(self, rows: DataFrame, null_text: str) -> DataFrame:
         return build_prompts(rows, self.config.dataset.text_column, self.config.generation.prompt_template, null_text)

@@ -11,10 +11,8 @@ from answerloom.config import DatasetConfig, GenerationConfig, JobConfig
 from answerloom.operators.inference import Backend
 from answerloom.plans.generation import GenerationJob
 from answerloom.presets import STANDARD_TEMPLATE
-from answerloom.session import task_slots
 from answerloom.sinks.outputs import OutputFolder
 from answerloom.sources.source import Source
-from answerloom.storage.filesystem import FileSystem
 from answerloom.storage.scratch import scratch_path
 
 MAIN_DATASET = "velmurra/tasks"
@@ -22,8 +20,6 @@ MAIN_DATASET = "velmurra/tasks"
 # The column that identifies and orders the rows of each table that serves as a dataset.
 ID_COLUMNS = {"hub_records": "record_id", "parquet_rows": "row_id", "documents": "doc_id", "saved_outputs": "saved_id"}
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,13 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_contents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of whole files. Parsing costs far more than reading, so a small one is dealt out to all task slots."""
-    files, n_slots = read_table(spark, data_dir, name), task_slots(spark)
-    n_bytes = FileSystem(spark, data_dir).size_in_bytes(table_path(data_dir, name))
-    return files.repartition(n_slots, "file_id") if n_bytes < n_slots * _SMALLEST_SPLIT_BYTES else files
-
-
 def table_source(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Source:
     """A whole table as one dataset, with all of its columns or with its id and the given ones."""
     table = read_table(spark, data_dir, name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from answerloom.backends.stand_ins import DigestModel, FailingModel, stand_in_endpoint, stand_in_model
 from answerloom.columns import PROMPT, RESPONSE
+from answerloom.operators.prompts import text_of
 from answerloom.plans.generation import GenerationJob
 from answerloom.plans.hand_over import generate_and_hand_over
 from answerloom.plans.validation import choose_backend
@@ -18,7 +19,6 @@ from answerloom.queries import sql
 from answerloom.queries.common import (
     MAIN_DATASET,
     instructions,
-    read_contents,
     read_table,
     scratch_outputs,
     share_of,
@@ -95,7 +95,7 @@ def run_bundle_api(spark: SparkSession, data_dir: str) -> DataFrame:
     text with the file and the place that it came from.
     """
     job = stand_in_job(spark, "text", stand_in_endpoint(), prompt_template=DETAILED_TEMPLATE)
-    files = CsvFiles.parse(read_contents(spark, data_dir, "csv_files"), "file_id")
+    files = CsvFiles.parse(read_table(spark, data_dir, "csv_files"), "file_id")
     bundles = files.as_bundles("bundle_name", "text", keep=["file_id", "record_no"])
     saved = job.run_per_group(bundles, ["bundle_name"], F.col("bundle_name"))
     return saved.read(spark).select("bundle_name", "file_id", "record_no", "text", RESPONSE, PROMPT)
@@ -145,12 +145,13 @@ def run_jsonl_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the distinct texts of the raw JSON Lines through the quantized runtime, one prompt at a time.
 
     Malformed lines are quarantined. Every key of the records is saved; the result shows each one's line and
-    text.
+    text. A line that was delivered again needs no pass of its own, since deduplicating the texts removes it.
     """
     job = stand_in_job(spark, "text", stand_in_model("unsloth"))
-    lines = read_table(spark, data_dir, "jsonl_lines").select("line_id", "file_name", "raw_line").distinct()
-    result = job.run(load_lines(lines, "line_id", text_column="text"))
-    return result.rows.select("line_id", "file_name", "text", RESPONSE, PROMPT)
+    lines = read_table(spark, data_dir, "jsonl_lines").select("line_id", "file_name", "raw_line")
+    source = load_lines(lines, "line_id").with_column("text")
+    saved = job.run(replace(source, rejected=source.rejected and source.rejected.distinct())).rows
+    return saved.select("line_id", "file_name", text_of(saved, "text").alias("text"), RESPONSE, PROMPT)
 
 
 JSONL_QUANTIZED_SQL = f"""
@@ -167,9 +168,9 @@ def run_json_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     All documents form one dataset, and those that do not load are quarantined.
     """
     job = stand_in_job(spark, "text", DigestModel(), prompt_template="{text}", output_format="json")
-    documents = read_contents(spark, data_dir, "json_files")
-    result = job.run(load_documents(documents, "file_id", keep=["file_id", "record_no"], text_column="text"))
-    return result.rows.select("file_id", "record_no", "text", RESPONSE, PROMPT)
+    documents = read_table(spark, data_dir, "json_files")
+    saved = job.run(load_documents(documents, "file_id", keep=["file_id", "record_no"]).with_column("text")).rows
+    return saved.select("file_id", "record_no", text_of(saved, "text").alias("text"), RESPONSE, PROMPT)
 
 
 JSON_TO_JSON_SQL = f"""

@@ -21,8 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A speculative copy of a task would pay for the same model calls again.
     "spark.speculation": "false",
-    # Otherwise a key that is repeated inside a nested JSON value makes its whole record malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark has no type for the nanosecond times that pandas writes, and would refuse the whole file.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A job has many small stages, whose compiled code the next job can reuse.

@@ -9,7 +9,9 @@ keep every text as it is and can be read by any standard tool:
 * With the format ``json``, every file is one array of records; see :mod:`answerloom.sinks.json_arrays`.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ from pyspark.sql.types import (
 )
 
 from answerloom.columns import column, quoted, spelling
+from answerloom.functions import json_values
+from answerloom.functions.expressions import let
+from answerloom.functions.json_text import is_json
+from answerloom.functions.json_values import JSON_MEMBERS, RAW_JSON
 from answerloom.functions.text import LOSSLESS_JSON, as_text
 from answerloom.functions.times import TIME_TYPES, from_epoch_millis, to_epoch_millis
 from answerloom.sinks.json_arrays import array_records, write_arrays
@@ -49,6 +55,7 @@ STANDARD_CSV = {
 
 _NESTED_TYPES = (ArrayType, MapType, StructType)
 _UNFIT_FOR_JSON = (*TIME_TYPES, DoubleType, FloatType)
+_ALREADY_JSON = (RAW_JSON, JSON_MEMBERS)
 _SPLIT = "answerloom_output"
 
 
@@ -61,6 +68,8 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
     """Write part files into a new folder; the column ``split_by`` instead becomes a subfolder per value."""
     check_format(output_format)
     schema = StructType([field for field in rows.schema if field.name != split_by])
+    if "json" not in output_format and common_columns(schema) != schema:
+        raise ValueError("rows that each have columns of their own can only be saved as jsonl or json")
     split = [] if split_by is None else [_SPLIT]
     if split:
         rows = rows.withColumnRenamed(split_by, _SPLIT).select(*map(quoted, schema.names), _SPLIT)
@@ -72,7 +81,7 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
         fields.write.partitionBy(*split).options(**STANDARD_CSV).csv(path, quoteAll=len(schema) == 1)
     elif output_format == "json":
         write_arrays(_json_lines(rows, schema, split), path)
-    elif _has_plain_names(schema):
+    elif _suits_sparks_json(schema):
         values = _convert(rows, schema, _differs_in_json, _to_json_value)
         values.write.partitionBy(*split).options(**LOSSLESS_JSON).json(path)
     else:
@@ -88,14 +97,22 @@ def read_records(spark: SparkSession, paths: Sequence[str], output_format: str,
         return reader.schema(schema).parquet(*paths)
     if output_format == "csv":
         texts = StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in schema])
-        return _convert(reader.options(**STANDARD_CSV).csv(paths, texts), schema, _is_not_text, _from_csv_field)
+        return _convert(reader.options(**STANDARD_CSV).csv(paths, texts), schema, _is_not_text, from_csv_field)
+    raw = {field.name: spelling(field) for field in schema if field.dataType == RAW_JSON}
     written = _retype(schema, TIME_TYPES, LongType())
-    if output_format == "jsonl" and _has_plain_names(schema):
+    for name in raw:
+        written[name].dataType = StringType()
+    if output_format == "jsonl" and _suits_sparks_json(schema):
         records = reader.json(paths, written)
     else:
         lines = array_records(reader.text(paths)) if output_format == "json" else reader.text(paths)
         spelled = StructType([StructField(spelling(field), field.dataType) for field in written])
-        records = lines.select(F.inline(F.array(F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(written))))
+        record = F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(written)
+        exact = json_values.object_fields(F.col("__line"), list(raw.values()))
+        values = {name: json_values.as_type(exact[key], RAW_JSON) for name, key in raw.items()}
+        records = lines.select(F.col("value").alias("__line"), F.inline(F.array(record))).select(
+            *(values.get(field.name, column(field.name)).alias(field.name, metadata=field.metadata) for field in schema)
+        )
     return _convert(records, schema, lambda data_type: _holds(data_type, TIME_TYPES), _from_json_value)
 
 
@@ -112,15 +129,34 @@ def scan_without_columns(spark: SparkSession, paths: Sequence[str], output_forma
     return records.select(F.col("_metadata.file_path").alias("file"))
 
 
+def common_columns(schema: StructType) -> StructType:
+    """The columns that every row has, which leaves out any ``JSON_MEMBERS``."""
+    return StructType([field for field in schema if field.dataType != JSON_MEMBERS])
+
+
 def _json_lines(rows: DataFrame, schema: StructType, split: Sequence[str]) -> DataFrame:
-    record = F.struct(*(column(field.name).alias(spelling(field)) for field in schema))
-    values = _convert(rows, schema, _differs_in_json, _to_json_value)
-    return values.select(F.to_json(record, LOSSLESS_JSON).alias("line"), *split)
+    """One JSON object per row. Columns that hold JSON already are put in as they are."""
+    members = []
+    for is_json_already, fields in groupby(schema, lambda field: field.dataType in _ALREADY_JSON):
+        if is_json_already:
+            members += map(_as_members, fields)
+        else:
+            record = F.struct(*(column(field.name).alias(spelling(field)) for field in fields))
+            members.append(let(F.to_json(record, LOSSLESS_JSON), json_values.without_brackets))
+    line = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return _convert(rows, schema, _differs_in_json, _to_json_value).select(line.alias("line"), *split)
+
+
+def _as_members(field: StructField) -> Column:
+    written = column(field.name)[field.dataType.names[0]]
+    if field.dataType == JSON_MEMBERS:
+        return F.nullif(written, F.lit(""))
+    return F.concat(F.lit(json.dumps(spelling(field), ensure_ascii=False) + ":"), F.coalesce(written, F.lit("null")))
 
 
-def _has_plain_names(schema: StructType) -> bool:
-    """Spark's JSON reader and writer refuse two names that differ only in case."""
-    return all(spelling(field) == field.name for field in schema)
+def _suits_sparks_json(schema: StructType) -> bool:
+    """Spark's JSON reader and writer refuse two names that differ only in case, and cannot pass JSON through."""
+    return all(spelling(field) == field.name and field.dataType not in _ALREADY_JSON for field in schema)
 
 
 def _convert(
@@ -154,12 +190,15 @@ def _to_csv_field(value: Column, data_type: DataType) -> Column:
     return as_text(value, data_type)
 
 
-def _from_csv_field(field: Column, data_type: DataType) -> Column:
+def from_csv_field(field: Column, data_type: DataType) -> Column:
+    """The value that the CSV writer would have turned into ``field``; null if there is none of that type."""
+    if data_type == RAW_JSON:
+        return json_values.raw_json(F.when(field.isNull() | is_json(field), field).otherwise(json_values.json_of(field)))
     if isinstance(data_type, _NESTED_TYPES):
         return F.from_json(field, data_type)
     if isinstance(data_type, BinaryType):
         return F.unhex(field)
-    return field if isinstance(data_type, (StringType, NullType, VariantType)) else field.cast(data_type)
+    return field if isinstance(data_type, (StringType, NullType, VariantType)) else field.try_cast(data_type)
 
 
 def _to_json_value(value: Column, data_type: DataType) -> Column:

@@ -1,114 +1,110 @@
 """JSON documents, from files or from a table of their contents.
 
-A document loads if it is exactly one strict JSON value in one of three layouts:
+A document loads if it is exactly one strict JSON value in one of these layouts:
 
 * ``records``: ``[{"text": "a"}]``
 * ``lists``: ``{"text": ["a"]}``, all lists equally long
-* ``indexed``: ``{"text": {"0": "a"}}``, where a row number in any column makes a record
+* ``indexed``: ``{"text": {"0": "a"}}``, where a row number in any column makes a record, and ``01`` is 1
+* ``rows``: ``[["a"]]``, whose columns are named ``0``, ``1`` and so on
 
 A document cannot be judged before its end, so each is read by one task; work divides by document.
 """
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from answerloom.functions.csv_text import without_byte_order_mark
-from answerloom.functions.expressions import let
-from answerloom.functions.json_text import OBJECT, is_blank, is_json, last_of_each_key, parse_exactly, typed_values
+from answerloom.functions.json_values import FIELDS, fields_of, strict_parser, typed_values
 from answerloom.sources.json_records import to_columns
-from answerloom.sources.positions import relative_name
+from answerloom.sources.listing import file_sizes, whole_files
+from answerloom.sources.positions import FILE_URI, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize_measured
 
-_LISTS = "map<string, array<variant>>"
-_ROW_NUMBER = r"\A[0-9]{1,18}\z"
+NAMED_LAYOUTS = ("records", "lists", "indexed")
+ALL_LAYOUTS = (*NAMED_LAYOUTS, "rows")
 
+_RECORD = StructType().add("record_no", "long").add("fields", FIELDS)
+_DOCUMENT = StructType().add("layout", "string").add("reason", "string").add("records", ArrayType(_RECORD))
+_ROW_NUMBER = re.compile(r"0*([0-9]{1,19})")
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Turn each ``content`` into rows of ``layout``, ``record_no`` and ``fields``.
-
-    A document without records gives one row without a ``record_no``; ``reason`` says if it did not load.
-    """
-    content, layout, records = F.col("content"), F.col("layout"), F.col("records")
-    # The opening characters tell the layout, so that each document is parsed only once.
-    apparent_layout = (
-        F.when(content.rlike(r"\A\s*+\["), "records")
-        .when(content.rlike(r'\A\s*+\{\s*+"(?:[^"\\]|\\.)*+"\s*+:\s*+\{'), "indexed")
-        .otherwise("lists")
-    )
-    parsed = (
-        F.when(layout == "records", _from_records(content))
-        .when(layout == "indexed", _from_indexed(content))
-        .otherwise(_from_lists(content))
-    )
-    return (
-        documents.withColumn("layout", apparent_layout)
-        .withColumn("records", parsed)
-        .withColumn("reason", F.when(records.isNull(), _fault(content)))
-        .select("*", F.inline_outer(records))
-        .drop("content", "records")
-    )
-
-
-def _record(number: Column, fields: Column) -> Column:
-    return F.struct(number.cast("bigint").alias("record_no"), fields.alias("fields"))
-
-
-def _columns(content: Column, ddl: str) -> Column:
-    return let(parse_exactly(content, ddl)["value"], last_of_each_key)
-
-
-def _from_records(content: Column) -> Column:
-    def convert(objects: Column) -> Column:
-        records = F.transform(objects, lambda fields, at: _record(at, last_of_each_key(fields)))
-        return F.when(F.forall(objects, lambda fields: fields.isNotNull()), records)
 
-    return let(parse_exactly(content, f"array<{OBJECT}>")["value"], convert)
+class _Rejected(Exception):
+    """A document is sound JSON, but holds no table."""
 
 
-def _from_lists(content: Column) -> Column:
-    def transpose(columns: Column) -> Column:
-        def fields(at: Column) -> Column:
-            return F.transform_values(columns, lambda _, values: F.get(values, at))
-
-        first = F.coalesce(F.get(F.map_values(columns), 0), F.array())
-        even = F.forall(F.map_values(columns), lambda values: F.array_size(values) == F.size(first))
-        return F.when(even, F.transform(first, lambda _, at: _record(at, fields(at))))
-
-    return let(_columns(content, _LISTS), transpose)
-
-
-def _from_indexed(content: Column) -> Column:
-    def add_column(rows: Column, entry: Column) -> Column:
-        def add_value(_: Column, cells: Column, value: Column) -> Column:
-            cell = F.struct(entry["key"].alias("key"), value.alias("value"))
-            return F.concat(F.coalesce(cells, F.array()), F.array(cell))
-
-        # Zipping goes by hash. Looking each row number up in each column would take quadratic time.
-        return F.map_zip_with(rows, last_of_each_key(entry["value"]), add_value)
-
-    def is_numbered(values: Column) -> Column:
-        return F.forall(F.map_keys(values), lambda number: number.rlike(_ROW_NUMBER))
-
-    def transpose(columns: Column) -> Column:
-        no_rows = F.create_map().cast("map<string, array<struct<key: string, value: variant>>>")
-        rows = F.map_entries(F.aggregate(F.map_entries(columns), no_rows, add_column))
-        records = F.transform(rows, lambda row: _record(row["key"], F.map_from_entries(row["value"])))
-        return F.when(F.forall(F.map_values(columns), is_numbered), records)
-
-    return let(_columns(content, f"map<string, {OBJECT}>"), transpose)
-
+def parse_documents(documents: DataFrame, layouts: Collection[str] = NAMED_LAYOUTS) -> DataFrame:
+    """Turn each ``content`` into rows of ``layout``, ``record_no`` and ``fields``.
 
-def _fault(content: Column) -> Column:
-    return (
-        F.when(is_blank(content), "empty")
-        .when(~is_json(content), "bad_json")
-        .when(parse_exactly(content, _LISTS)["value"].isNotNull(), "uneven_columns")
-        .otherwise("unknown_layout")
-    )
+    A document without records gives one row without a ``record_no``. Its ``fields`` name the columns, if it has
+    any, and ``reason`` says if it did not load.
+    """
+    document_type = to_arrow_type(_DOCUMENT)
+
+    @F.arrow_udf(_DOCUMENT)
+    def read_documents(contents: pa.Array) -> pa.Array:
+        parse = strict_parser()
+        # Converting each on its own keeps only one document's Python objects alive.
+        return pa.concat_arrays([pa.array([_read(parse, raw.as_py(), layouts)], document_type) for raw in contents])
+
+    parsed = documents.withColumn("content", read_documents(F.col("content").cast("binary")))
+    return parsed.select("*", "content.layout", "content.reason", F.inline_outer("content.records")).drop("content")
+
+
+def _read(parse: Callable[[bytes], Any], content: bytes | None, layouts: Collection[str]) -> dict:
+    if not (content or b"").strip(b" \t\r\n"):
+        return {"reason": "empty"}
+    try:
+        document = parse(content)
+        layout = _layout_of(document)
+        if layout not in layouts:
+            raise _Rejected("unknown_layout")
+        return {"layout": layout, "records": [(at, fields_of(record)) for at, record in _records(document, layout)]}
+    except _Rejected as rejection:
+        return {"reason": str(rejection)}
+    except (ValueError, RecursionError):
+        return {"reason": "bad_json"}
+
+
+def _layout_of(document: Any) -> str | None:
+    shapes = {"records": (list, dict), "rows": (list, list), "lists": (dict, list), "indexed": (dict, dict)}
+    members = document.values() if isinstance(document, dict) else document
+    for layout, (outer, inner) in shapes.items():
+        if isinstance(document, outer) and all(isinstance(member, inner) for member in members):
+            return layout
+    return None
+
+
+def _records(document: list | dict, layout: str) -> list[tuple[int | None, dict]]:
+    if layout == "records":
+        return list(enumerate(document))
+    if layout == "rows":
+        return [(at, {str(place): value for place, value in enumerate(row)}) for at, row in enumerate(document)]
+    if layout == "lists" and len(set(map(len, document.values()))) > 1:
+        raise _Rejected("uneven_columns")
+    records = defaultdict(dict)
+    for name, values in document.items():
+        for at, value in enumerate(values) if layout == "lists" else zip(map(_row_number, values), values.values()):
+            records[at][name] = value
+    # The first record names all columns, so that they keep the document's order and none is lost for being empty.
+    first = min(records, default=None)
+    records[first] = dict.fromkeys(document) | records[first]
+    return list(records.items())
+
+
+def _row_number(key: str) -> int:
+    digits = _ROW_NUMBER.fullmatch(key)
+    if not digits or int(digits[1]) >= 2**63:
+        raise _Rejected("unknown_layout")
+    return int(digits[1])
 
 
 def load_documents(
@@ -118,28 +114,29 @@ def load_documents(
     keep: Sequence[str] = (),
     schema: StructType | None = None,
     text_column: str | None = None,
+    layouts: Collection[str] = NAMED_LAYOUTS,
 ) -> Source:
     """Load a table of ``content`` as one dataset, ordered by a unique id and then by ``record_no``.
 
     ``keep`` names columns of the table, or ``record_no`` and ``layout``, to put before those of the records.
     """
-    parsed = parse_documents(documents)
+    parsed = parse_documents(documents, layouts)
     if schema is not None:
         parsed = parsed.withColumn("fields", typed_values(F.col("fields"), schema))
     measures = {"n_records": F.count("record_no"), "n_rejected": F.count("reason")}
     parsed, counts = materialize_measured(parsed, "json-documents", **measures)
     address = [name for name in documents.columns if name != "content"]
     rejected = parsed.where(F.col("reason").isNotNull()).select(*address, "reason") if counts["n_rejected"] else None
-    rows = to_columns(parsed.where(F.col("record_no").isNotNull()), [id_column, "record_no"], schema, text_column, keep)
+    rows = to_columns(parsed, [id_column, "record_no"], schema, text_column, keep)
     return Source(rows, rejected=rejected, n_rows=counts["n_records"])
 
 
 def load_document_files(
     spark: SparkSession, path: str, *, schema: StructType | None = None, text_column: str | None = None
 ) -> Source:
-    """Load JSON files as one dataset, in the order of their names."""
-    documents = spark.read.text(path, wholetext=True).select(
-        relative_name(spark, path, F.col("_metadata.file_path")).alias("file_name"),
-        without_byte_order_mark(F.col("value")).alias("content"),
+    """Load JSON files of any layout as one dataset, in the order of their names."""
+    documents = whole_files(spark, [path], file_sizes(spark, [path])).select(
+        relative_name(spark, path, F.col(FILE_URI)).alias("file_name"),
+        without_byte_order_mark(F.col("content")).alias("content"),
     )
-    return load_documents(documents, "file_name", schema=schema, text_column=text_column)
+    return load_documents(documents, "file_name", schema=schema, text_column=text_column, layouts=ALL_LAYOUTS)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.columns import with_evaluated
-from answerloom.functions.json_text import declared_values, is_blank, is_json, object_fields
+from answerloom.functions.json_text import is_blank, is_json
+from answerloom.functions.json_values import object_fields, typed_values
 from answerloom.operators.lookup import join_lookup
 from answerloom.sources.json_records import to_columns
 from answerloom.sources.positions import FILE_URI, mark_splits, number_in_files, relative_name
@@ -22,7 +23,9 @@ LOADED, BLANK, MALFORMED = "loaded", "blank", "malformed"
 def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Add ``status`` and ``fields`` for each ``raw_line``, which is kept only where it is malformed."""
     line = F.col("raw_line")
-    parsed = with_evaluated(lines, "fields", object_fields(line) if schema is None else declared_values(line, schema))
+    parsed = with_evaluated(lines, "fields", object_fields(line, None if schema is None else schema.names))
+    if schema is not None:
+        parsed = parsed.withColumn("fields", typed_values(F.col("fields"), schema))
     status = F.when(F.col("fields").isNotNull(), LOADED).when(is_blank(line), BLANK).otherwise(MALFORMED)
     return parsed.withColumn("status", status).withColumn("raw_line", F.when(has_status(MALFORMED), line))
 

@@ -1,7 +1,7 @@
 """From JSON records, whatever file they came from, to typed columns.
 
 A table of records has the column ``fields``: all of an object's fields or, if a schema was declared, its
-typed values. See :mod:`answerloom.functions.json_text`.
+typed values. See :mod:`answerloom.functions.json_values`.
 """
 
 import re
@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VariantType
+from pyspark.sql.types import NullType, StructType
 
-from answerloom.columns import ROW_ID, ROW_ORDER, column, name_apart, quoted
-from answerloom.functions.json_text import as_type, kind_of
+from answerloom.columns import ROW_ID, ROW_ORDER, column, name_apart, quoted, spelling
+from answerloom.functions.json_values import RAW_JSON, as_type, raw_json_text
 from answerloom.operators.identity import identify
 from answerloom.sources.source import collect_columns
 
@@ -29,7 +29,7 @@ def describe_columns(records: DataFrame, order_by: Sequence[str]) -> DataFrame:
     shapes = records.groupBy(
         *coarse_order,
         F.map_keys("fields").alias("column_name"),
-        F.transform(F.map_values("fields"), kind_of).alias("kind"),
+        F.map_values("fields")["kind"].alias("kind"),
     ).agg(F.count("*").alias("n"), F.min(fine_order).alias(fine_order))
     keys = shapes.select(*order_by, "n", F.posexplode(F.arrays_zip("column_name", "kind")).alias("place", "key"))
     kinds = F.array_sort(F.collect_set("key.kind"))
@@ -53,45 +53,45 @@ def to_columns(
     text_column: str | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Identified rows with the columns ``keep`` and those of the records.
+    """Identified rows with the columns ``keep`` and those of the records. Rows without ids only name columns.
 
-    Without a schema, every key becomes a column, in order of first appearance. Nested and mixed columns
-    stay variants, so they are saved as they were read. The text column is always a string.
+    Without a schema, every key becomes a column, in order of first appearance. Nested and mixed columns are
+    ``RAW_JSON``, so they are saved as they were read. A dataset without any key has just its ``text_column``.
     """
     fields = F.col("fields")
     if schema is not None:
         values = {name: fields[f"value{at}"] for at, name in enumerate(schema.names)}
     else:
         described = collect_columns(describe_columns(records, ids).select("column_name", "column_type", "first_seen"))
-        values = {name: _as_inferred(fields[name], kind, name == text_column) for name, kind in described}
+        values = {name: _as_inferred(fields[name], column_type) for name, column_type in described}
         if not values and text_column:
             values[text_column] = F.lit(None).cast("string")
     kept = [*keep, ROW_ID, ROW_ORDER]
-    return identify(records, *ids).select(*map(quoted, kept), *name_apart(values, taken=kept))
+    return identify(records.dropna(subset=list(ids)), *ids).select(*map(quoted, kept), *name_apart(values, taken=kept))
 
 
-def _as_inferred(value: Column, column_type: str, is_text: bool) -> Column:
-    if is_text and column_type != "string":
-        return as_type(value, StringType())
+def _as_inferred(value: Column, column_type: str) -> Column:
     if column_type in ("array", "struct", "mixed"):
-        return as_type(value, VariantType())
-    return value.try_cast("string" if column_type == "void" else column_type)
+        return as_type(value, RAW_JSON)
+    return F.lit(None) if column_type == "void" else value["text"].try_cast(column_type)
 
 
-def settle_variants(rows: DataFrame) -> DataFrame:
-    """Give each variant column the ordinary type that fits all of its values, for the sake of Parquet readers.
+def with_ordinary_types(rows: DataFrame, text_column: str) -> DataFrame:
+    """Give each ``RAW_JSON`` or void column the ordinary type that fits all of its values, for Parquet readers.
 
-    Where the values disagree, at any depth, they become text.
+    Where the values disagree, at any depth, they become text. So does the text column, whose prompts must not
+    depend on the output format.
     """
-    variants = [field for field in rows.schema if isinstance(field.dataType, VariantType)]
-    if not variants:
-        return rows
-    found = rows.agg(*(F.schema_of_variant_agg(column(field.name)) for field in variants)).first()
-    settled = {
-        field.name: column(field.name).cast(_ordinary_ddl(ddl)).alias(field.name, metadata=field.metadata)
-        for field, ddl in zip(variants, found)
-    }
-    return rows.select(*(settled.get(name, quoted(name)) for name in rows.columns))
+    settled = {field.name: F.lit(None).cast("string") for field in rows.schema if isinstance(field.dataType, NullType)}
+    raw = [field for field in rows.schema if field.dataType == RAW_JSON]
+    parsed = [F.try_parse_json(column(field.name)["__json"]) for field in raw]
+    found = rows.agg(*map(F.schema_of_variant_agg, parsed)).first() if raw else []
+    for field, value, ddl in zip(raw, parsed, map(_ordinary_ddl, found)):
+        is_text = ddl == "STRING" or spelling(field) == text_column
+        settled[field.name] = raw_json_text(column(field.name)) if is_text else value.cast(ddl)
+    return rows.select(
+        *(settled.get(field.name, column(field.name)).alias(field.name, metadata=field.metadata) for field in rows.schema)
+    )
 
 
 def _ordinary_ddl(variant_ddl: str) -> str:

@@ -1,10 +1,11 @@
 """What every loader returns."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from answerloom.columns import column, name_apart, spelling
 from answerloom.functions.text import NULL_TEXT
 from answerloom.operators.identity import identify
 from answerloom.storage.scratch import materialize_counted
@@ -36,6 +37,13 @@ class Source:
         placed, n_rows = materialize_counted(table.withColumn("__place", F.monotonically_increasing_id()), "source")
         return cls(identify(placed, "__place").drop("__place"), n_rows=n_rows)
 
+    def with_column(self, name: str) -> "Source":
+        """The source with a column of that name, which is all null if no record has it."""
+        values = {spelling(field): column(field.name) for field in self.rows.schema}
+        if name in values:
+            return self
+        return replace(self, rows=self.rows.select(*name_apart(values | {name: F.lit(None).cast("string")})))
+
     def count(self) -> int:
         return self.rows.count() if self.n_rows is None else self.n_rows
 

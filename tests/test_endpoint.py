@@ -133,6 +133,7 @@ def test_each_reply_gets_the_first_outcome_that_applies(spark):
         (200, completion(" a\n"), "ok", " a\n"),
         (201, completion(""), "ok", ""),
         (200, '{"choices":[{"text":"a"},7]}', "ok", "a"),
+        (200, '{"choices":[{"text":"a","n":1,"n":2},7]}', "ok", "a"),
         (200, '{"id":1,"id":2,"choices":[{"text":"a","text":"b"}]}', "ok", "b"),
         (None, completion("a"), "timeout", None),
         (500, completion("a"), "http_error", None),

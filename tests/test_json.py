@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom import DatasetConfig
+from answerloom.backends.stand_ins import DigestModel
 from answerloom.columns import ROW_ID, data_fields, spelling
 from answerloom.functions.json_text import is_json
+from answerloom.operators.prompts import text_of
 from answerloom.session import local_table, session_settings
 from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_lines import check_files, load_lines, loaded_lines, parse_lines
 from answerloom.sources.json_records import describe_columns
 from answerloom.sources.loader import load_dataset
-from tests.support import AWKWARD_TEXTS, in_order, strict_json, tuples
+from tests.support import AWKWARD_TEXTS, in_order, job_for, part_files, strict_json, tuples
 
 SCHEMA = "text string, label bigint, score double, tags array<string>"
 EACH_WAY_OF_PARSING = pytest.mark.parametrize("ddl", [None, "struct<>", "text string, Text string, a string, n double"])
@@ -24,6 +26,7 @@ MALFORMED = [
     '{a:1}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"x\t,"b":1}', '{"a":"\\x"}', '{"a":1', '{"a":1}//', "\f{}",
     '[{"a":1}]', "null", "3", '"text"', '""',
 ]
+LOOK_ALIKES = ["[1.0,2]", "[1,2]", "-0.0", "0.0", "1e2", "100.0", '{"b":1,"a":2}', '{"a":2,"b":1}']
 
 
 def lines_table(spark, lines):
@@ -99,7 +102,30 @@ def test_columns_are_described_in_order_of_first_appearance(spark):
 def test_of_a_key_repeated_inside_a_value_the_last_counts(spark):
     lines = lines_table(spark, ['{"text":{"k":1,"k":2}}', '{"text":1.0}'])
     rows = load_lines(lines, "line_id", text_column="text").rows
-    assert in_order(rows) == [(0, '{"k":2}'), (1, "1.0")]
+    assert in_order(rows.withColumn("text", text_of(rows, "text"))) == [(0, '{"k":2}'), (1, "1.0")]
+
+
+@pytest.mark.parametrize("ddl", [None, "text string"])
+def test_look_alike_values_stay_apart_with_or_without_a_schema_on_any_session(spark, ddl):
+    lines = [f'{{"text": {text}, "meta": {{"k": 1, "k": 2}}}}' for text in LOOK_ALIKES]
+    schema = ddl and StructType.fromDDL(ddl)
+    documents = local_table(spark, [(0, f"[{','.join(lines)}]")], "id int, content string")
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        from_lines = load_lines(lines_table(spark, lines), "line_id", schema=schema)
+        for source in (from_lines, load_documents(documents, "id", schema=schema)):
+            shown = in_order(source.rows.withColumn("shown", text_of(source.rows, "text")))
+            assert (source.rejected, [row[-1] for row in shown]) == (None, LOOK_ALIKES)
+
+
+@pytest.mark.parametrize("output_format", ["jsonl", "json"])
+def test_nested_values_are_saved_with_their_numbers_and_key_order(spark, tmp_path, output_format):
+    lines = [f'{{"text":{text},"meta":{{"z":1.0,"k":2}},"none":null' for text in [*LOOK_ALIKES, '"0.0"']]
+    source = load_lines(lines_table(spark, [line + "}" for line in lines]), "line_id")
+    result = job_for(spark, tmp_path, DigestModel(), output_format=output_format).run(source)
+    written = "".join(part.read_text() for part in part_files(result.output.path))
+    assert [line[1:] in written for line in lines] == [True] * len(LOOK_ALIKES) + [False]
+    read_back = result.rows.orderBy("line_id").select(text_of(result.rows, "text"), text_of(result.rows, "meta"))
+    assert tuples(read_back) == [(text, '{"z":1.0,"k":2}') for text in LOOK_ALIKES]
 
 
 def test_a_key_cannot_take_the_place_of_the_lines_own_id(spark):
@@ -136,6 +162,7 @@ def test_documents_load_in_three_layouts_or_not_at_all(spark):
         '{"label":[1,"2"],"text":[null,5]}': [(0, "lists", None, 1), (1, "lists", "5", None)],
         '{"x\\"":{"9":0},"text":{"4":"a"},"label":{"4":2}}': [(4, "indexed", "a", 2), (9, "indexed", None, None)],
         '{"text":["old"],"text":["new"]}': [(0, "lists", "new", None)],
+        '{"text":{"1":"x"},"label":{"01":5}}': [(1, "indexed", "x", 5)],
         "[]": [],
         "{}": [],
         '{"text":[]}': [],
@@ -148,6 +175,8 @@ def test_documents_load_in_three_layouts_or_not_at_all(spark):
         '[{"text":"a"},null]': "unknown_layout",
         '[{"text":"a"},1]': "unknown_layout",
         '{"error":"expired"}': "unknown_layout",
+        '[["a"]]': "unknown_layout",
+        '{"text":{"9223372036854775808":"a"}}': "unknown_layout",
         '{"text":{"first":"a"}}': "unknown_layout",
         '{"text":{"0":"a"},"label":null}': "unknown_layout",
         '{"text":{"0":"a"},"label":[1]}': "unknown_layout",
@@ -176,3 +205,12 @@ def test_document_files_form_one_dataset_with_inferred_columns(spark, tmp_path):
     rows = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), format="json")).rows
     assert list(map(spelling, data_fields(rows))) == ["votes", "text", "id"]
     assert in_order(rows) == [(1, "a", None), (None, "b", "007"), (None, "c", None)]
+
+
+def test_a_file_may_hold_an_array_of_arrays_but_may_not_be_empty(spark, tmp_path):
+    (tmp_path / "grid.json").write_text('[["a", 1], [], ["b"]]')
+    (tmp_path / "no bytes.json").touch()
+    source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), format="json"))
+    assert list(map(spelling, data_fields(source.rows))) == ["0", "1"]
+    assert in_order(source.rows) == [("a", 1), (None, None), ("b", None)]
+    assert tuples(source.rejected) == [("no bytes.json", "empty")]
