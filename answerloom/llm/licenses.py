@@ -105,7 +105,8 @@ def align_in_band(template: list[int], text: list[int], diagonal: int, band: int
             score = max(across, scores.get((row - 1, at), 0) + _GAP, scores.get((row, at - 1), 0) + _GAP)
             if score > 0:
                 scores[row, at] = score
-    row, at = end = max(scores, key=scores.get, default=(0, 0))
+    # A notice that stands twice within the band is found where the hit was.
+    row, at = end = max(scores, key=lambda cell: (scores[cell], -abs(cell[1] - cell[0] - diagonal)), default=(0, 0))
     pairs = []
     while score := scores.get((row, at)):
         same = template[row] == text[at]
