@@ -8,7 +8,8 @@ are plain text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from answerloom.functions.expressions import constant
+from answerloom.functions.expressions import constant, let
+from answerloom.functions.json_values import json_of
 
 # The fields that mean "no value", quoted or not. They are the ones that pandas reads as missing.
 NULL_TOKENS = (
@@ -61,6 +62,22 @@ def _unquote(field: Column) -> Column:
     )
 
 
+def distinct_names(header: Column) -> Column:
+    """A header in which every column has a name of its own, as pandas gives them.
+
+    An empty name becomes ``Unnamed: <place>``. A name that is taken gains the first free one of ``.1``, ``.2``, ...
+    """
+
+    def add(names: Column, name: Column) -> Column:
+        stem = F.when(name == "", F.concat(F.lit("Unnamed: "), F.size(names))).otherwise(name)
+        numbered = F.transform(F.sequence(F.lit(1), F.size(header)), lambda number: F.concat_ws(".", stem, number))
+        free = F.array_except(F.array_prepend(numbered, stem), F.concat(header, names))
+        return F.array_append(names, F.when((name == "") | F.array_contains(names, name), free[0]).otherwise(name))
+
+    is_distinct = F.size(F.array_distinct(F.array_append(header, ""))) > F.size(header)
+    return F.when(is_distinct, header).otherwise(F.aggregate(header, F.array().cast("array<string>"), add))
+
+
 def is_null_token(field: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     return F.array_contains(constant(null_tokens, "array<string>"), field)
 
@@ -89,9 +106,18 @@ def narrowest_type(types: Column) -> Column:
     )
 
 
-def as_variant(field: Column, type_name: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """A field as a value of the :func:`narrowest_type` of its column, which can differ from row to row."""
-    value = F.when(field.isNull() | is_null_token(field, null_tokens), None)
-    for name in ("bigint", "double", "boolean"):
-        value = value.when(type_name == name, field.cast(name).cast("variant"))
-    return value.otherwise(field.cast("variant"))
+def can_be(field: Column, type_name: str) -> Column:
+    """Whether a field is a value of the type ``bigint``, ``double`` or ``boolean``."""
+    return possible_types(field).bitwiseAND({"bigint": _BIGINT, "double": _DOUBLE, "boolean": _BOOLEAN}[type_name]) != 0
+
+
+def as_json(field: Column, type_name: Column) -> Column:
+    """A field as JSON of the :func:`narrowest_type` of its column, which can differ from row to row."""
+    finite = let(field.cast("double"), lambda number: F.when(F.abs(number) < float("inf"), number.cast("string")))
+    written = (
+        F.when(type_name == "string", json_of(field))
+        .when(type_name == "bigint", field.cast("bigint").cast("string"))
+        .when(type_name == "double", finite)
+        .otherwise(F.lower(field))
+    )
+    return F.coalesce(written, F.lit("null"))

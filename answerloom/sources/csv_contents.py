@@ -7,27 +7,29 @@ more fields than the header.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StructType
 
-from answerloom.columns import ROW_ID, ROW_ORDER, name_apart, quoted
+from answerloom.columns import PROMPT, RESPONSE, ROW_ID, ROW_ORDER, name_apart, quoted
 from answerloom.functions import csv_text
 from answerloom.functions.expressions import let
+from answerloom.functions.json_values import JSON_MEMBERS, json_of
 from answerloom.functions.text import CSV_NULL_TEXT
 from answerloom.operators.identity import identify
 from answerloom.operators.lookup import join_lookup
 from answerloom.operators.numbering import number_rows
-from answerloom.sources.source import Source, collect_columns
+from answerloom.sinks.formats import from_csv_field
+from answerloom.sources.source import MAX_COLUMNS, Source, collect_columns
 from answerloom.storage.scratch import materialize_measured
 
 OK = "ok"
+# A broken file's verdict is the first of these that applies.
+FAULTS = ("bad_encoding", "no_header", "open_quote", "long_record")
 HEADER_NO = -1
 
-# The name of a column whose header is empty, such as the index that pandas writes.
-UNNAMED = "Unnamed: 0"
-
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``verdict`` and, unless the file is broken, ``lines``: its header and records."""
@@ -122,23 +124,35 @@ def describe_bundles(
     )
 
 
-def parse_contents(files: DataFrame, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS) -> DataFrame:
+def parse_contents(
+    files: DataFrame,
+    null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
+    *,
+    infer_types: bool = True,
+    rename_repeats: bool = False,
+) -> DataFrame:
     """Turn each ``content`` into rows of ``record_no`` and ``fields``, with the file's ``header`` as one string.
 
     Every file, broken ones too, also has a row numbered ``HEADER_NO``, which alone holds the file's
-    ``verdict``, ``n_records`` and ``profile``.
+    ``verdict``, ``n_records`` and, with ``infer_types``, its ``profile``. Of two columns of the same name the
+    first counts, unless ``rename_repeats`` gives every column a name of its own.
     """
     lines, at = F.col("lines"), F.coalesce("at", F.lit(0))
     summary = {
         "header": F.array_join(F.transform(F.get(lines, 0), F.url_encode), ","),
         "n_records": _n_records(lines),
-        "profile": _profile(lines, null_tokens),
     }
+    if infer_types:
+        summary["profile"] = _profile(lines, null_tokens)
+    split = _split(files)
+    if rename_repeats:
+        split = split.withColumn(
+            "lines", F.transform(lines, lambda line, at: F.when(at == 0, csv_text.distinct_names(line)).otherwise(line))
+        )
     return (
-        _split(files)
-        .withColumns(summary)
+        split.withColumns(summary)
         .select("*", F.posexplode_outer(lines).alias("at", "fields"))
-        .withColumns({name: F.when(at == 0, F.col(name)) for name in ("verdict", "n_records", "profile")})
+        .withColumns({name: F.when(at == 0, F.col(name)) for name in ["verdict", *summary] if name != "header"})
         .withColumn("record_no", (at + HEADER_NO).cast("bigint"))
         .drop("lines", "at")
     )
@@ -156,18 +170,11 @@ class CsvFiles:
 
     @classmethod
     def parse(
-        cls,
-        files: DataFrame,
-        file_column: str,
-        null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
-        *,
-        infer_types: bool = True,
+        cls, files: DataFrame, file_column: str, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS, **options: bool
     ) -> "CsvFiles":
-        """Parse a table of ``content`` once. Only making a source of the result needs ``infer_types``."""
-        parsed = parse_contents(files, null_tokens)
-        parsed, counts = materialize_measured(
-            parsed if infer_types else parsed.drop("profile"), "csv-records", **cls.counts()
-        )
+        """Parse a table of ``content`` once, with the ``options`` of :func:`parse_contents`."""
+        parsed = parse_contents(files, null_tokens, **options)
+        parsed, counts = materialize_measured(parsed, "csv-records", **cls.counts())
         return cls(parsed, file_column, null_tokens, **counts)
 
     @staticmethod
@@ -198,38 +205,57 @@ class CsvFiles:
         records = join_lookup(self.records(), starts.select(self.file_column, "row_no"), [self.file_column])
         return records.withColumn("row_no", F.col("row_no") + F.col("record_no"))
 
-    def as_source(self, text_column: str | None, keep: Sequence[str] = ()) -> Source:
-        """All files as one dataset with inferred types. The text column stays as it was written."""
-        types = self._column_types()
-        values = {name: self.field(name).cast("string" if name == text_column else types[name]) for name in types}
-        return self._source(self.records(), values, keep)
+    def as_source(self, schema: StructType | None = None) -> Source:
+        """All files as one dataset, with inferred types unless a schema is declared.
+
+        A declared column is found by its name in each file. It is null where it is absent or of another type.
+        """
+        if schema is None:
+            described = _describe(self.sound(), self.file_column).select("column_name", "column_type", "first_seen")
+            values = {name: self.field(name).cast(column_type) for name, column_type in collect_columns(described)}
+        else:
+            values = {field.name: _as_declared(self.field(field.name), field.dataType) for field in schema}
+        return self._source(self.records(), values, [])
 
     def as_bundles(self, bundle_column: str, text_column: str, keep: Sequence[str] = ()) -> Source:
-        """Many datasets in one table. Each is typed by its own values, so the columns are variants.
+        """Many datasets in one table, each with its own columns and types, to be saved in a JSON format.
 
-        The text column is a string. Like any other, it is null in a bundle that lacks it.
+        The text column stays as it was written, and is null in a bundle that lacks it. The columns before and after
+        it travel as ``JSON_MEMBERS``, so a row is only as wide as its own bundle.
         """
-        names = list(self._column_types())
-        described = _describe(self.sound(), self.file_column, [bundle_column])
-        # One entry per column, whose number has just been checked.
-        types = F.map_from_entries(F.collect_list(F.struct("column_name", "column_type"))).alias("types")
-        records = join_lookup(self.records(), described.groupBy(bundle_column).agg(types), [bundle_column])
+        kept = [bundle_column, *keep]
+        name = F.col("column_name")
+        key = F.when(name == "", F.concat(F.lit("Unnamed: "), "first_seen.place")).otherwise(name)
+        key = F.when(name.isin(kept), F.concat(name, F.lit("_1"))).otherwise(key)
+        entry = F.struct("first_seen", F.url_encode(name).alias("name"), json_of(key).alias("key"), "column_type")
+        others = F.sort_array(F.collect_list(F.when(~name.isin(text_column, PROMPT, RESPONSE), entry)))
+        too_wide = F.raise_error(F.concat(F.lit(f"more than {MAX_COLUMNS} columns are in the bundle "), bundle_column))
+        layouts = _describe(self.sound(), self.file_column, [bundle_column]).groupBy(bundle_column).agg(
+            F.when(F.count("*") > MAX_COLUMNS, too_wide).otherwise(others).alias("others"),
+            F.min(F.when(name == text_column, F.col("first_seen"))).alias("text_seen"),
+        )
 
-        def typed(name: Column) -> Column:
-            field = F.get("fields", F.find_in_set(F.url_encode(name), F.col("header")) - 1)
-            return let(field, lambda value: csv_text.as_variant(value, F.col("types")[name], self.null_tokens))
+        def member(other: Column) -> Column:
+            field = F.get("fields", F.find_in_set(other["name"], F.col("header")) - 1)
+            present = let(field, lambda written: csv_text.null_if_token(written, self.null_tokens))
+            return F.concat_ws(":", other["key"], let(present, lambda at: csv_text.as_json(at, other["column_type"])))
 
-        others = [name for name in names if name != text_column]
-        records = records.withColumn("typed", F.transform(F.lit(others).cast("array<string>"), typed))
-        values = dict.fromkeys(names) | {name: F.col("typed")[at] for at, name in enumerate(others)}
-        return self._source(records, values | {text_column: self.field(text_column)}, [bundle_column, *keep])
+        def members(after_text: bool) -> Column:
+            own = F.filter("others", lambda it: (it["first_seen"] > F.col("text_seen")).eqNullSafe(True) == after_text)
+            return F.struct(F.array_join(F.transform(own, member), ",")).cast(JSON_MEMBERS)
 
-    def _column_types(self) -> dict[str, str]:
-        described = _describe(self.sound(), self.file_column)
-        return dict(collect_columns(described.select("column_name", "column_type", "first_seen")))
+        values = {"__before": members(False), text_column: self.field(text_column), "__after": members(True)}
+        source = self._source(join_lookup(self.records(), layouts, [bundle_column]), values, kept)
+        return replace(source, members=self.parsed.where(F.col("record_no") == HEADER_NO).select(bundle_column))
 
     def _source(self, records: DataFrame, values: dict[str, Column], keep: Sequence[str]) -> Source:
         kept = [*keep, ROW_ID, ROW_ORDER]
-        values = {name or UNNAMED: value for name, value in values.items()}
         rows = identify(records, self.file_column, "record_no").select(*map(quoted, kept), *name_apart(values, kept))
         return Source(rows, CSV_NULL_TEXT, self.broken() if self.n_broken else None, self.n_records)
+
+
+def _as_declared(field: Column, data_type: DataType) -> Column:
+    for spark_type, type_name in ((IntegralType, "bigint"), (FractionalType, "double"), (BooleanType, "boolean")):
+        if isinstance(data_type, spark_type):
+            return let(field, lambda written: F.when(csv_text.can_be(written, type_name), written.try_cast(data_type)))
+    return from_csv_field(field, data_type)

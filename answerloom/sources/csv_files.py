@@ -1,59 +1,58 @@
-"""CSV files on storage, of any size and with any mix of headers.
+"""CSV files on storage, of any size and with any mix of headers and line ends.
 
 A small file is read whole. A large one is first cut into pieces that end at record borders, so that
-even a single huge file with quoted line breaks is parsed by many tasks.
+even a single huge file with quoted line breaks is parsed by many tasks. The records and the verdict of a
+file are the same either way.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from answerloom.columns import column
 from answerloom.functions import csv_text
-from answerloom.sinks.formats import STANDARD_CSV
+from answerloom.session import map_concurrently
 from answerloom.sources.csv_contents import CsvFiles, parse_contents
-from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces
-from answerloom.sources.positions import FILE_URI, mark_splits
+from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces, read_chunks
+from answerloom.sources.listing import file_sizes, whole_files
+from answerloom.sources.positions import FILE_URI
+from answerloom.storage.filesystem import FileSystem, literal_path
 from answerloom.storage.scratch import materialize
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
 PIECE_BYTES = 256 << 10
 
+_PROBE_BYTES = 64 << 10
+
 
 def read_csv_files(
     spark: SparkSession,
     paths: Sequence[str],
     null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
     *,
+    infer_types: bool = True,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     piece_bytes: int = PIECE_BYTES,
 ) -> CsvFiles:
-    """Parse and judge the files. The result identifies each by its ``FILE_URI``."""
-    uri, is_large = F.col("_metadata.file_path").alias(FILE_URI), F.col("_metadata.file_size") > max_whole_file_bytes
-    small = spark.read.text(list(paths), wholetext=True).where(~is_large).select(uri, F.col("value").alias("content"))
-    lines = spark.read.text(list(paths), lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return CsvFiles.parse(small, FILE_URI, null_tokens)
-    pieces = cut_into_pieces(lines, piece_bytes).unionByName(small.withColumn("piece_no", F.lit(0)))
-    parsed = join_pieces(materialize(parse_contents(pieces, null_tokens), "csv-pieces"))
+    """Parse and judge the files, keeping every column. The result identifies each file by its ``FILE_URI``."""
+    sizes = file_sizes(spark, paths)
+    options = {"infer_types": infer_types, "rename_repeats": True}
+    small = CsvFiles.parse(whole_files(spark, paths, sizes, max_whole_file_bytes), FILE_URI, null_tokens, **options)
+    large = [path for path, size in sizes.items() if size > max_whole_file_bytes]
+    if not large:
+        return small
+
+    by_line_end: dict[str, list[str]] = {}
+    for path, line_end in zip(large, map_concurrently(spark, lambda path: _cut_at(spark, path, sizes[path]), large)):
+        by_line_end.setdefault(line_end, []).append(literal_path(path))
+    chunks = (read_chunks(spark, group, line_end, piece_bytes) for line_end, group in by_line_end.items())
+    pieces = parse_contents(cut_into_pieces(reduce(DataFrame.union, chunks)), null_tokens, **options)
+    parsed = join_pieces(materialize(pieces, "csv-pieces")).unionByName(small.parsed)
     counts = parsed.agg(*(count.alias(name) for name, count in CsvFiles.counts().items())).first()
     return CsvFiles(parsed, FILE_URI, null_tokens, **counts.asDict())
 
 
-def scan_uniform_csv(
-    spark: SparkSession, path: str, schema: StructType, null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS
-) -> DataFrame:
-    """Stream files that all have exactly these columns and one kind of line end, failing on any that differ.
-
-    This is the fast way to read CSV. The rows carry the marks of :func:`mark_splits`.
-    """
-    # Told the line end, the reader leaves line breaks inside quotes as they are.
-    first_line = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
-    options = {**STANDARD_CSV, "lineSep": "\r\n" if first_line and first_line[0] else "\n"}
-    texts = StructType([StructField(field.name, StringType()) for field in schema])
-    scan = mark_splits(spark.read.options(**options).csv(path, texts, enforceSchema=False, mode="FAILFAST"))
-    return scan.withColumns(
-        {field.name: csv_text.null_if_token(column(field.name), null_tokens).cast(field.dataType) for field in schema}
-    )
+def _cut_at(spark: SparkSession, path: str, size: int) -> str:
+    """The character at which tasks divide a file. It decides how evenly they share it, never what they read."""
+    stretch = FileSystem(spark, path).read_bytes(path, max(size - _PROBE_BYTES, 0) // 2, _PROBE_BYTES)
+    return "\r" if stretch.count(b"\r") > 2 * stretch.count(b"\n") else "\n"

@@ -5,28 +5,34 @@ field, which only the chunks before it can tell, so each is examined for both ca
 then settle every chunk's case, and the end of an open record moves to the piece before.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerloom.functions import csv_text
 from answerloom.operators.lookup import join_lookup
-from answerloom.sources.csv_contents import HEADER_NO, OK
+from answerloom.sources.csv_contents import FAULTS, HEADER_NO
 from answerloom.sources.positions import FILE_URI
 from answerloom.storage.scratch import materialize
 
 
-def cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
-    """Regroup a scan of LF-ended lines into each file's pieces: a ``piece_no`` and a ``content`` with the header."""
+def read_chunks(spark: SparkSession, paths: Sequence[str], line_end: str, chunk_bytes: int) -> DataFrame:
+    """The files in texts of about ``chunk_bytes`` that end in ``line_end``, ordered by ``split`` and ``serial``."""
+    lines = spark.read.text(list(paths), lineSep=line_end)
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").mapInArrow(
+        lambda batches: _join_lines(batches, line_end, chunk_bytes),
+        f"{FILE_URI} string, split long, serial long, text string",
+    )
+
+
+def cut_into_pieces(chunks: DataFrame) -> DataFrame:
+    """Regroup the rows of :func:`read_chunks` into pieces: a ``piece_no`` and a ``content`` with the file's header."""
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
-    chunks = lines.select("_metadata.file_path", "_metadata.file_block_start", "value").mapInArrow(
-        lambda batches: _join_lines(batches, piece_bytes), f"{FILE_URI} string, split long, serial long, text string"
-    )
     chunks = chunks.select(
         FILE_URI,
         F.struct("split", "serial").alias("chunk"),
@@ -36,6 +42,7 @@ def cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
         (F.length(csv_text.first_record(continued)) - 1).alias("n_continued"),
         F.length(text).alias("n_chars"),
         text.rlike(r"[^\r\n]").alias("has_record"),
+        F.is_valid_utf8(text).alias("is_utf8"),
     )
     chunks = materialize(chunks, "csv-chunks")
     placed = join_lookup(chunks.select(FILE_URI, "chunk", text), _place_chunks(chunks), [FILE_URI, "chunk"])
@@ -51,10 +58,11 @@ def join_pieces(parsed: DataFrame) -> DataFrame:
     is_header = F.col("record_no") == HEADER_NO
     whole_file = Window.partitionBy(FILE_URI)
     in_file = whole_file.orderBy("piece_no")
+    precedence = F.nullif(F.array_position(F.lit(list(FAULTS)), F.col("verdict")), F.lit(0))
     pieces = parsed.where(is_header).select(
         FILE_URI,
         "piece_no",
-        F.max(F.nullif("verdict", F.lit(OK))).over(whole_file).alias("fault"),
+        F.min_by("verdict", precedence).over(whole_file).alias("fault"),
         (F.sum("n_records").over(in_file) - F.col("n_records")).alias("n_before"),
         (F.row_number().over(in_file) == 1).alias("is_first"),
     )
@@ -76,14 +84,15 @@ def _concatenate(placed: DataFrame) -> DataFrame:
     text, piece_no, starts_piece, n_moved = map(F.col, ("text", "piece_no", "starts_piece", "n_moved"))
     moved = part(piece_no - starts_piece.cast("int"), F.substring(text, 1, n_moved))
     rest = part(piece_no, F.substr(text, n_moved + 1))
-    # An unclosed quote would pull the rest of its file into one piece. A lone quote gets the same verdict.
-    parts = F.when(F.col("never_closed"), F.array(part(piece_no, F.lit('"')))).otherwise(F.array(moved, rest))
+    # An unclosed quote would pull the rest of its file into one piece. A single byte gets the same verdict.
+    stand_in = F.when(F.col("all_utf8"), '"').otherwise(F.lit(b"\xff").cast("string"))
+    parts = F.when(F.col("never_closed"), F.array(part(piece_no, stand_in))).otherwise(F.array(moved, rest))
     content = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
     parted = placed.select(FILE_URI, "chunk", F.inline(parts)).where(F.col("part") != "")
     return parted.groupBy(FILE_URI, "piece_no").agg(content.alias("content"))
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _join_lines(batches: Iterator[pa.RecordBatch], line_end: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive lines of one split into texts of about ``chunk_bytes``, numbered as they are read."""
     n_chunks = 0
     for batch in batches:
@@ -91,7 +100,7 @@ def _join_lines(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
         filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // chunk_bytes
         new_file = pc.not_equal(uris[1:], uris[:-1]).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.append(True, new_file | (np.diff(splits.to_numpy()) != 0) | (np.diff(filled) != 0)))
-        ended = pc.binary_join_element_wise(lines.cast(pa.string()), "\n", "")
+        ended = pc.binary_join_element_wise(lines.cast(pa.string()), line_end, "")
         texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), ended), "")
         serials = np.arange(n_chunks, n_chunks + len(starts))
         n_chunks += len(starts)
@@ -115,8 +124,9 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
         .withColumn("n_moved", F.when(F.lag("ends_open").over(in_file), F.col("n_continued")).otherwise(0))
         .withColumn("starts_piece", F.col("n_moved") < F.col("n_chars"))
         .withColumn("never_closed", F.last("ends_open").over(whole_file))
+        .withColumn("all_utf8", F.min("is_utf8").over(whole_file))
         .withColumn("needed", is_last | (F.max("has_record").over(so_far) & ~F.col("never_closed")))
         .where("needed")
         .withColumn("piece_no", F.greatest(F.count_if("starts_piece").over(so_far) - 1, F.lit(0)))
-        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "never_closed")
+        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "never_closed", "all_utf8")
     )

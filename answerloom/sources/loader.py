@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerloom.columns import ROW_ID, ROW_ORDER, column
+from answerloom.columns import ROW_ID, ROW_ORDER
 from answerloom.config import BUNDLE, HUB, LOCAL, DatasetConfig, JobError
 from answerloom.functions.csv_text import NULL_TOKENS
 from answerloom.functions.text import CSV_NULL_TEXT
@@ -14,14 +14,22 @@ from answerloom.operators.identity import identify
 from answerloom.session import local_table
 from answerloom.sinks.formats import FORMATS
 from answerloom.sinks.outputs import Output
-from answerloom.sources.csv_files import read_csv_files, scan_uniform_csv
+from answerloom.sources.csv_contents import CsvFiles
+from answerloom.sources.csv_files import read_csv_files
 from answerloom.sources.hub import select_split, split_path
 from answerloom.sources.json_documents import load_document_files
 from answerloom.sources.json_lines import load_line_files
-from answerloom.sources.positions import FILE_URI, decoded_path, number_in_files, relative_name
+from answerloom.sources.positions import FILE_URI, decoded_path, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import FileSystem, literal_path
-from answerloom.storage.scratch import materialize
+
+
+class MissingFileError(FileNotFoundError):
+    """A bundle lists a file that is not in its folder."""
+
+    def __init__(self, bundle: str, file_name: str):
+        super().__init__(f"the bundle {bundle!r} lists the file {file_name!r}, which does not exist")
+        self.file_name = file_name
 
 
 def check_dataset(dataset: DatasetConfig) -> None:
@@ -65,7 +73,7 @@ def _load_hub(spark: SparkSession, dataset: DatasetConfig) -> Source:
 def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if not dataset.path:
         raise JobError("settings", "a local dataset needs dataset.path")
-    schema = StructType.fromDDL(dataset.schema) if dataset.schema else None
+    schema = _declared_schema(dataset)
     match dataset.format.lower():
         case "parquet":
             return _load_parquet(spark, dataset.path, dataset)
@@ -74,7 +82,7 @@ def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
         case "json":
             return load_document_files(spark, dataset.path, schema=schema, text_column=dataset.text_column)
         case _:
-            return _load_csv(spark, dataset) if schema is None else _load_uniform_csv(spark, dataset, schema)
+            return _load_csv(spark, dataset)
 
 
 def _load_parquet(spark: SparkSession, path: str, dataset: DatasetConfig) -> Source:
@@ -83,39 +91,39 @@ def _load_parquet(spark: SparkSession, path: str, dataset: DatasetConfig) -> Sou
 
 
 def _load_csv(spark: SparkSession, dataset: DatasetConfig) -> Source:
-    files = read_csv_files(spark, [dataset.path], _null_tokens(dataset))
+    files = _read_csv(spark, [dataset.path], dataset)
     named = files.parsed.withColumn("file_name", relative_name(spark, dataset.path, F.col(FILE_URI))).drop(FILE_URI)
-    return replace(files, parsed=named, file_column="file_name").as_source(dataset.text_column)
-
-
-def _load_uniform_csv(spark: SparkSession, dataset: DatasetConfig, schema: StructType) -> Source:
-    rows = scan_uniform_csv(spark, dataset.path, schema, _null_tokens(dataset))
-    ids = dataset.id_columns
-    if not ids:
-        rows = number_in_files(materialize(rows, "csv-records"), "__record_no")
-        ids = (relative_name(spark, dataset.path, F.col(FILE_URI)), F.col("__record_no"))
-    return Source(identify(rows, *ids).select(*map(column, schema.names), ROW_ID, ROW_ORDER), CSV_NULL_TEXT)
+    return replace(files, parsed=named, file_column="file_name").as_source(_declared_schema(dataset))
 
 
 def _load_bundle(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if not dataset.files:
         return Source(identify(spark.range(0), "id").drop("id"), CSV_NULL_TEXT, n_rows=0)
     storage = FileSystem(spark, dataset.download_dir)
-    listed = [(at, name, storage.qualify(f"{dataset.download_dir}/{name}")) for at, name in enumerate(dataset.files)]
-    files = read_csv_files(spark, sorted({literal_path(path) for _, _, path in listed}), _null_tokens(dataset))
+    paths = {name: storage.qualify(f"{dataset.download_dir}/{name}") for name in dict.fromkeys(dataset.files)}
+    for name, path in paths.items():
+        if not storage.exists(path):
+            raise MissingFileError(dataset.dataset_name or dataset.download_dir, name)
+    files = _read_csv(spark, sorted(set(map(literal_path, paths.values()))), dataset)
+    listed = [(at, name, paths[name]) for at, name in enumerate(dataset.files)]
     # As long as the list in the job's description. A file that is listed twice is loaded twice.
     listing = local_table(spark, listed, "file_no int, file_name string, path string")
     is_listed = decoded_path(F.col(FILE_URI)) == F.col("path")
     ordered = files.parsed.join(F.broadcast(listing), is_listed).drop(FILE_URI, "path")
-    source = replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(dataset.text_column)
+    source = replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(_declared_schema(dataset))
 
-    # Spark passes over empty files, and over names that start with a dot or an underscore.
+    # Spark passes over names that start with a dot or an underscore.
     unread = listing.join(files.parsed.where(F.col("verdict").isNotNull()), is_listed, "anti")
     if unread.isEmpty():
         return source
-    unread = unread.select("file_no", "file_name", F.lit("empty_or_hidden").alias("reason"))
+    unread = unread.select("file_no", "file_name", F.lit("hidden").alias("reason"))
     return replace(source, rejected=unread if source.rejected is None else unread.unionByName(source.rejected))
 
 
-def _null_tokens(dataset: DatasetConfig) -> tuple[str, ...]:
-    return NULL_TOKENS if dataset.na_values is None else dataset.na_values
+def _read_csv(spark: SparkSession, paths: list[str], dataset: DatasetConfig) -> CsvFiles:
+    null_tokens = NULL_TOKENS if dataset.na_values is None else dataset.na_values
+    return read_csv_files(spark, paths, null_tokens, infer_types=not dataset.schema)
+
+
+def _declared_schema(dataset: DatasetConfig) -> StructType | None:
+    return StructType.fromDDL(dataset.schema) if dataset.schema else None

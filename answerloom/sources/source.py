@@ -19,12 +19,14 @@ class Source:
 
     ``rows`` are identified. ``rejected`` lists the files or lines that did not load, each with a
     ``reason``; it is null if there are none. ``n_rows`` is set if loading counted the rows anyway.
+    Where a source holds many datasets, ``members`` may name them all, including those without any row.
     """
 
     rows: DataFrame
     null_text: str = NULL_TEXT
     rejected: DataFrame | None = None
     n_rows: int | None = None
+    members: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame, *id_columns: str) -> "Source":

@@ -60,6 +60,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_bytes(self, path: str, start: int, n_bytes: int) -> bytes:
+        """A short stretch of a file, as far as the file goes."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Create a folder of a fresh name. Only such a folder can be removed again."""
         folder = f"{parent}/{unique_name(label)}"

@@ -4,13 +4,16 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from answerloom import DatasetConfig
 from answerloom.columns import data_fields, spelling
 from answerloom.functions.csv_text import NULL_TOKENS
 from answerloom.session import local_table, session_settings
+from answerloom.sources import csv_files
 from answerloom.sources.csv_contents import CsvFiles, check_files, describe_bundles
 from answerloom.sources.csv_files import read_csv_files
+from answerloom.sources.csv_pieces import cut_into_pieces
 from answerloom.sources.loader import load_dataset
 from tests.compare import assert_same_rows
 from tests.support import AWKWARD_TEXTS, in_order, tuples
@@ -163,11 +166,42 @@ def test_a_declared_schema_gives_the_same_rows_and_ids(spark, tmp_path, line_end
     assert_same_rows(declared.select(inferred.columns).collect(), inferred.collect())
 
 
-def test_a_declared_schema_refuses_other_headers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,text\n1,2\n")
-    source = DatasetConfig(type="local", path=str(tmp_path), schema="text string, n bigint")
-    with pytest.raises(Exception, match="header does not conform"):
-        load_dataset(spark, source).rows.collect()
+@pytest.mark.parametrize("schema", [None, "id bigint, text string"])
+def test_line_ends_and_faults_do_not_depend_on_declaring_a_schema(spark, tmp_path, schema):
+    contents = ["id,text\n1,a\r\n2,b\n", "text\r\na\nb\nc\r\n", 'id,text\n1,"a\n2,b\n3,c\n', "id,text\n1\n2,b\n", ""]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), schema=schema))
+    assert in_order(source.rows) == [(1, "a"), (2, "b"), (None, "a"), (None, "b"), (None, "c"), (1, None), (2, "b")]
+    assert dict(tuples(source.rejected.select("file_name", "reason"))) == {"2": "open_quote", "4": "no_header"}
+
+
+def test_a_bundles_declared_columns_are_found_by_name_and_null_where_they_do_not_fit(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("score,other,text,text\n-inf,x,007,second\nInfinity,x,1.0\n1d\n")
+    schema = "text string, score double, absent int"
+    source = load_dataset(spark, DatasetConfig(type="kaggle", download_dir=str(tmp_path), files=("a.csv",), schema=schema))
+    assert in_order(source.rows) == [("007", float("-inf"), None), ("1.0", None, None), (None, None, None)]
+
+
+def test_a_large_file_with_cr_line_ends_is_shared_by_many_tasks(spark, tmp_path, monkeypatch):
+    content = as_csv([["text"], *([f"line\r{number}"] for number in range(400))], "\r")
+    (tmp_path / "0").write_bytes(content.encode())
+    chunks = []
+    monkeypatch.setattr(csv_files, "cut_into_pieces", lambda given: chunks.append(given) or cut_into_pieces(given))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        files = read_csv_files(spark, [str(tmp_path)], infer_types=False, max_whole_file_bytes=10, piece_bytes=200)
+        n_splits, longest = chunks[0].agg(F.count_distinct("split"), F.max(F.length("text"))).first()
+    assert n_splits > 3 and longest < 300
+    assert_read_as_expected(files, [content], lambda uri: 0)
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [1, 1000])
+def test_the_first_fault_that_applies_is_the_verdict_at_any_size(spark, tmp_path, max_whole_file_bytes):
+    # The files are made up for the test, and corrupt on purpose.
+    (tmp_path / "0").write_bytes(b"a\n1,2\n\xe9\n")
+    (tmp_path / "1").write_bytes(b'a\n\xe9\n1\n"open\n')
+    files = read_csv_files(spark, [str(tmp_path)], max_whole_file_bytes=max_whole_file_bytes, piece_bytes=1)
+    assert [row.reason for row in files.broken().collect()] == ["bad_encoding"] * 2
 
 
 def test_a_bundle_unites_its_listed_files_in_list_order(spark, tmp_path):
@@ -202,6 +236,13 @@ def test_an_empty_header_gets_a_name(spark, tmp_path):
     assert list(map(spelling, data_fields(rows))) == list(pd.read_csv(tmp_path / "a.csv").columns)
 
 
+def test_repeated_header_names_keep_their_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,a,a.1,,Unnamed: 3,a\n0,1,2,3,4,5\n")
+    rows = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path))).rows
+    assert list(map(spelling, data_fields(rows))) == list(pd.read_csv(tmp_path / "a.csv").columns)
+    assert in_order(rows) == [(0, 1, 2, 3, 4, 5)]
+
+
 def test_null_tokens_can_be_replaced(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text\nNA\n-\n")
     source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path), na_values=("-",)))
