@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from answerloom.operators.prompts import training_pairs
+from answerloom.operators.salting import cluster_by
 from answerloom.plans.generation import GenerationJob
 from answerloom.reports.outputs import preferred_outputs, rows_of_outputs
 from answerloom.sinks.outputs import Output, OutputFolder
@@ -47,6 +48,7 @@ def export_pairs(saved: DataFrame, target: OutputFolder) -> DataFrame:
     """
     chosen = materialize(preferred_outputs(saved), "preferred-outputs")
     records = rows_of_outputs(saved, chosen)
-    target.save_each(training_pairs(records, "experiment_name"), "experiment_name")
+    clustered = cluster_by(records, ["experiment_name"])
+    target.save_each(training_pairs(clustered, "experiment_name"), "experiment_name")
     target.reports.save(chosen.withColumnRenamed("n_rows", "n_pairs"), "exported_pairs")
     return records

@@ -114,7 +114,10 @@ def locate_outputs(requests: DataFrame, folder: OutputFolder) -> DataFrame:
     found = [F.col("output_format").alias("found_format"), "n_rows"]
     by_format = outputs.select(search(F.col("output_format")), *found)
     by_name = _preferred(outputs).select(search(F.lit(None).cast("string")), *found)
-    asked = requests.select("*", search(F.nullif("output_format", F.lit(""))))
+    requested = F.nullif("output_format", F.lit(""))
+    asked = requests.select("*", search(requested))
     miss = F.format_string("experiment '%s' was not found in %s", "experiment_name", F.lit(folder.root))
     located = join_lookup(asked, by_format.union(by_name), ["search"], "left").drop("search")
-    return located.withColumn("message", F.when(F.col("found_format").isNull(), miss))
+    # An entry's name does not tell where a format with a dot begins, but the request does.
+    was_found, named_format = F.col("found_format").isNotNull(), F.coalesce(requested, "found_format")
+    return located.withColumns({"found_format": F.when(was_found, named_format), "message": F.when(~was_found, miss)})

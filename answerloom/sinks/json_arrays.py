@@ -1,8 +1,7 @@
 """Files that each hold one JSON array of records, which Spark has no writer for.
 
 Every record stands on a line of its own, after its bracket or comma, so the files can be read back in
-splits. Other tools read an array whole, so a file holds a bounded number of records. The files come from
-Spark's text writer, which names them ``.txt``.
+splits. Other tools read an array whole, so a file holds a bounded number of records.
 """
 
 from collections.abc import Iterator
@@ -13,6 +12,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerloom.session import map_concurrently
+from answerloom.storage.filesystem import FileSystem, partition_names
+
 RECORDS_PER_FILE = 100_000
 
 
@@ -30,6 +32,13 @@ def write_arrays(lines: DataFrame, path: str) -> None:
     # With its closing bracket a full array has one line more, and that is where Spark starts the next file.
     writer.option("maxRecordsPerFile", per_file + 1).text(path)
 
+    # Spark's text writer knows no other ending than its own.
+    files = FileSystem(lines.sparkSession, path)
+    folders = partition_names(files, path).values() if split else [path]
+    parts = [(folder, name) for folder in folders for name in files.list_names(folder) if name.startswith("part-")]
+    moves = [(f"{folder}/{name}", f"{folder}/{name.replace('.txt', '.json')}") for folder, name in parts]
+    map_concurrently(lines.sparkSession, lambda move: files.rename(*move), moves)
+
 
 def array_records(lines: DataFrame) -> DataFrame:
     """From the lines of such files back to one JSON object per ``value``."""

@@ -8,7 +8,7 @@ when it is complete, so a failed run changes nothing. The output that it replace
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerloom.session import map_concurrently
-from answerloom.sinks.formats import FORMATS, check_format, read_records, write_records
+from answerloom.session import is_single_machine, map_concurrently
+from answerloom.sinks.formats import FORMATS, check_format, common_columns, read_records, write_records
 from answerloom.storage.filesystem import FileSystem, partition_names, unique_name
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,9 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        is_relative_and_local = not root.startswith(("/", "file:")) and self._files.qualify(root).startswith("file:")
+        if is_relative_and_local and not is_single_machine(spark):
+            raise ValueError(f"{root!r} is another folder on each machine; set output_dir to one that all share")
 
     def path_of(self, name: str, output_format: str) -> str:
         """Unsafe characters are percent-encoded, so no name can leave the folder or be hidden in it."""
@@ -83,18 +86,26 @@ class OutputFolder:
         log.info("saved %d rows to %s", n_rows, output.path)
         return output
 
-    def save_each(self, rows: DataFrame, name_column: str, output_format: str = "jsonl") -> OutputSet:
-        """Save each row, without that column, into the experiment that it names. One Spark job writes them all."""
+    def save_each(
+        self, rows: DataFrame, name_column: str, output_format: str = "jsonl", expected: Iterable[str] = ()
+    ) -> OutputSet:
+        """Save each row, without that column, into the experiment that it names. One Spark job writes them all.
+
+        An ``expected`` experiment that gets no row is saved empty, so that nothing earlier passes for its result.
+        """
         check_format(output_format)
         schema = rows.drop(name_column).schema
         with self._staging() as staging:
             write_records(rows, f"{staging}/rows", output_format, split_by=name_column)
             staged = partition_names(self._files, f"{staging}/rows")
+            for number, name in enumerate(set(expected) - staged.keys()):
+                staged[name] = f"{staging}/empty-{number}"
+                self._files.make_folder(staged[name])
             outputs = map_concurrently(
                 self.spark, lambda name: self._publish(staged[name], name, output_format, schema), staged
             )
         log.info("saved %d experiments as %s in %s", len(outputs), output_format, self.root)
-        return OutputSet(outputs, output_format, schema)
+        return OutputSet(outputs, output_format, common_columns(schema))
 
     def save_foreign(self, rows: DataFrame, name_column: str, format_column: str) -> None:
         """Put back outputs of formats that the library cannot write: their names are kept, their records are lines."""
@@ -106,21 +117,24 @@ class OutputFolder:
 
     def append(self, rows: DataFrame, name: str, output_format: str, batch_id: int) -> bool:
         """Add one batch of a stream to an experiment. Returns false, and does nothing, if it is there already."""
-        path = self.path_of(name, output_format)
-        target, following = (f"{path}/batch={number:012d}" for number in (batch_id, batch_id + 1))
-        if self._files.exists(following):
-            raise ValueError(f"{path} is ahead of this stream, so it was written from another checkpoint")
-        if self._files.exists(target):
+        if self.has_batch(name, output_format, batch_id):
             return False
+        path = self.path_of(name, output_format)
         with self._staging() as staging:
             staged, n_rows = self._stage(rows, staging, output_format)
             if not self._files.exists(f"{path}/{_SCHEMA_FILE}"):
                 self._files.write_text(f"{staging}/{_SCHEMA_FILE}", rows.schema.json())
                 self._files.rename(f"{staging}/{_SCHEMA_FILE}", f"{path}/{_SCHEMA_FILE}")
-            self._files.rename(staged, target)
+            self._files.rename(staged, _batch_path(path, batch_id))
         log.info("appended %d rows to %s", n_rows, path)
         return True
 
+    def has_batch(self, name: str, output_format: str, batch_id: int) -> bool:
+        path = self.path_of(name, output_format)
+        if self._files.exists(_batch_path(path, batch_id + 1)):
+            raise ValueError(f"{path} is ahead of this stream, so it was written from another checkpoint")
+        return self._files.exists(_batch_path(path, batch_id))
+
     def retire(self, name: str, output_format: str = "jsonl") -> str | None:
         """Move an output to ``_replaced``, where it is kept, and return its new path; null if there is none."""
         path = self.path_of(name, output_format)
@@ -187,7 +201,9 @@ class OutputFolder:
     ) -> Output:
         path, replaced_path = self.path_of(name, output_format), None
         try:
-            self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
+            # Where rows bring columns of their own, no one schema describes the files.
+            if common_columns(schema) == schema:
+                self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
             replaced_path = self.retire(name, output_format)
             self._files.rename(staged, path)
         except Exception as error:
@@ -201,3 +217,7 @@ class OutputFolder:
         if not (self._files.is_folder(path) and self._files.exists(f"{path}/{_SCHEMA_FILE}")):
             return None
         return StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA_FILE}")))
+
+
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id:012d}"

@@ -10,6 +10,7 @@ import threading
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from answerloom.session import is_single_machine
 from answerloom.storage.filesystem import FileSystem, literal_path, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _single_machine_root(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

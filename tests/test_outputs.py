@@ -108,6 +108,7 @@ def test_every_json_file_is_an_array_however_rows_are_divided(spark, outputs, mo
         whole, split = outputs.save(rows, "whole", "json"), outputs.save_each(rows, "name", "json")
     assert [record["id"] for record in read_with_standard_tools(whole.path, "json")] == list(range(50, 200))
     assert max(len(json.loads(part.read_text())) for part in part_files(outputs.root)) <= per_file
+    assert {part.suffix for part in part_files(outputs.root)} == {".json"}
     for output in split.outputs:
         ids = sorted(record["id"] for record in read_with_standard_tools(output.path, "json"))
         assert ids == [id_ for id_ in range(50, 200) if id_ % 3 == int(output.name)]
@@ -162,6 +163,19 @@ def test_a_search_by_name_follows_the_order_of_formats(spark, outputs):
     assert_same_rows(located.drop("message").collect(), [(*asked, *answer) for asked, answer in zip(requests, found)])
 
 
+def test_a_format_with_a_dot_is_found_as_it_was_asked_for(spark, outputs):
+    wanted = local_table(spark, [("run", "jsonl.gz")], "experiment_name string, output_format string")
+    restore_outputs(wanted.withColumn("text", F.lit("a")), outputs, keep_unknown=True)
+    assert tuples(locate_outputs(wanted, outputs).select("found_format", "n_rows")) == [("jsonl.gz", 1)]
+
+
+def test_a_cluster_refuses_an_output_folder_that_each_machine_has_for_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="output_dir"):
+        OutputFolder(spark, "outputs")
+    assert OutputFolder(spark, str(tmp_path)).entries() == []
+
+
 def test_a_single_file_from_another_tool_is_found_loaded_and_replaced(spark, outputs):
     Path(outputs.root).mkdir()
     Path(outputs.root, "my run.jsonl").write_text(json.dumps({"prompt": "p", "generated_response": "r"}))
