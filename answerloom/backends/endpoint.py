@@ -29,8 +29,10 @@ def _http_session() -> Any:
 class Endpoint:
     """Where and how to request completions.
 
-    At most ``max_tasks`` times ``requests_per_task`` requests of a job are in flight. Without ``max_tasks``
-    the cluster's task slots take its place, and tasks of ``prompts_per_task`` keep the cost of a retry low.
+    A task holds about ``prompts_per_task`` prompts, which bounds the cost of repeating it. A job runs them in
+    waves of ``max_tasks`` and commits each wave, so at most ``max_tasks`` times ``requests_per_task`` requests are
+    in flight, and running a failed job again sends at most one wave a second time. Without ``max_tasks`` the
+    cluster's task slots are the only limit.
 
     Timeouts, 429 and 5xx are tried again, up to ``max_attempts`` in all, with a pause that doubles each time.
     A request that still fails aborts the job and names its row, unless ``set_failures_aside`` is on.

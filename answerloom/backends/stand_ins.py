@@ -141,9 +141,9 @@ _LIBRARIES = {
 
 
 def stand_in_endpoint(**settings: Any) -> Endpoint:
-    """The real endpoint client over a session that opens no connection."""
+    """The real endpoint client, with its real task size, over a session that opens no connection."""
     defaults = {"endpoint": "https://stand-in.invalid", "model": STAND_IN, "transport": SteadySession}
-    unthrottled = {"pause_seconds": 0, "max_tasks": None, "prompts_per_task": None}
+    unthrottled = {"pause_seconds": 0, "max_tasks": None}
     return Endpoint(**defaults | unthrottled | settings)
 
 

@@ -59,9 +59,10 @@ class GenerationConfig:
     """Which rows are answered, and how the answers are saved.
 
     ``ordered`` keeps the rows' order across the part files. ``save_intermediate`` makes
-    :func:`answerloom.plans.resumable.run_job` save responses as they come. Prompts of more than
-    ``max_prompt_tokens`` are quarantined instead of being sent; tokens are words unless ``tokenizer`` names
-    the model's ``tokenizer.json``. ``api`` holds the settings of :class:`answerloom.backends.endpoint.Endpoint`.
+    :func:`answerloom.plans.resumable.run_job` save responses as they come, one wave of tasks at a time unless
+    ``prompts_per_chunk`` says otherwise. Prompts of more than ``max_prompt_tokens`` are quarantined instead of
+    being sent; tokens are words unless ``tokenizer`` names the model's ``tokenizer.json``. ``api`` holds the
+    settings of :class:`answerloom.backends.endpoint.Endpoint`.
     """
 
     type: str = "default"
@@ -71,6 +72,7 @@ class GenerationConfig:
     output_format: str = "jsonl"
     ordered: bool = False
     save_intermediate: bool = False
+    prompts_per_chunk: int | None = None
     max_prompt_tokens: int | None = None
     tokenizer: str | None = None
     api: Mapping[str, Any] = field(default_factory=dict)

@@ -41,11 +41,6 @@ def split_template(template: str) -> list[str | Field]:
     return parts
 
 
-def has_only_plain_fields(template: str) -> bool:
-    """Whether every brace, read from left to right, belongs to ``{text}`` or is doubled."""
-    return re.fullmatch(r"(?:[^{}]|\{\{|\}\}|\{text\})*+", template) is not None
-
-
 def _checked(field: Field) -> Field:
     argument = re.split(r"[.\[]", field.name)[0]
     if not argument or argument.isdigit():

@@ -23,6 +23,9 @@ from answerloom.session import task_slots
 
 Backend = Model | Endpoint
 
+# Assumed where a bound is needed and the backend names none.
+USUAL_PROMPTS_PER_TASK = 50_000
+
 _ANSWER = "__answer"
 _REPLY = StructType(
     [
@@ -69,12 +72,25 @@ def task_count(spark: SparkSession, backend: Backend, n_prompts: int) -> int | N
 
     Spark sizes tasks by their bytes, which says little about the time that a model needs for them.
     """
-    if isinstance(backend, Endpoint) and backend.max_tasks:
-        return max(1, min(backend.max_tasks, n_prompts))
-    if backend.prompts_per_task is None:
+    if not sizes_its_tasks(backend):
         return None
     n_calls = ceil(n_prompts / backend.batch_size)
-    return max(1, min(task_slots(spark), n_calls), ceil(n_prompts / backend.prompts_per_task))
+    at_once = task_limit(backend) or task_slots(spark)
+    return max(1, min(at_once, n_calls), ceil(n_prompts / (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)))
+
+
+def sizes_its_tasks(backend: Backend) -> bool:
+    return bool(backend.prompts_per_task or task_limit(backend))
+
+
+def task_limit(backend: Backend) -> int | None:
+    """How many tasks may ask the backend at the same time; null if the cluster is the only limit."""
+    return backend.max_tasks if isinstance(backend, Endpoint) else None
+
+
+def wave_size(spark: SparkSession, backend: Backend) -> int:
+    """How many prompts the tasks that run at the same time hold together. It does not grow with the input."""
+    return (task_limit(backend) or task_slots(spark)) * (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)
 
 
 def model_function(model: Model) -> Callable[[Column, Column], Column]:

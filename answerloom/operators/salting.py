@@ -18,11 +18,13 @@ MAX_SALTED_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
 
 
-def salt_count(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> Column:
+def salt_count(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, n_partitions: int | None = None
+) -> Column:
     """Into how many shares each key should be divided, as an expression of ``keys``. This counts the keys now."""
     key_hash = F.xxhash64(*map(column, keys))
     frequent = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
-    most = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
+    most = (n_partitions or shuffle_partitions(rows.sparkSession)) * _SALTS_PER_PARTITION
     salts = {
         hashed: min(ceil(count / rows_per_salt), most)
         for hashed, count in frequent.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
@@ -39,6 +41,12 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.when(n_salts > 1, F.pmod(content, n_salts).cast("int")).otherwise(0)
 
 
+def group_shares(rows: DataFrame, keys: Sequence[str], n_rows: int, n_tasks: int) -> Column:
+    """A key by which ``n_tasks`` get similar numbers of identified rows, while a small group stays in one task."""
+    n_salts = salt_count(rows, keys, max(n_rows // (n_tasks * _SALTS_PER_PARTITION), 1), n_tasks)
+    return F.xxhash64(*map(column, keys), salt(rows, n_salts))
+
+
 def cluster_by(rows: DataFrame, keys: Sequence[str], n_salts: Column | None = None) -> DataFrame:
     """Arrange rows for writing a folder per key: a small key gets one file, and a large one many tasks."""
     n_salts = salt_count(rows, keys) if n_salts is None else n_salts

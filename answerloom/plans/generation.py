@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +13,20 @@ from answerloom.columns import FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_
 from answerloom.config import JobConfig
 from answerloom.functions.text import NULL_TEXT
 from answerloom.functions.tokens import count_tokens, count_words
-from answerloom.operators.dedup import keep_first_text
-from answerloom.operators.inference import Backend, generate, generate_within, task_count
+from answerloom.operators.dedup import comparable, keep_first_text
+from answerloom.operators.inference import (
+    Backend,
+    generate,
+    generate_within,
+    sizes_its_tasks,
+    task_count,
+    task_limit,
+    wave_size,
+)
 from answerloom.operators.prompts import assemble, build_prompts
+from answerloom.operators.salting import group_shares
 from answerloom.operators.sampling import CAP_SALT, cap_source, draw_per_group, sample_rows, sample_salt, sample_size
+from answerloom.plans.chunks import ChunkedRun, fingerprint
 from answerloom.plans.validation import check_job, choose_backend
 from answerloom.session import shuffle_partitions
 from answerloom.sinks.outputs import Output, OutputFolder, OutputSet
@@ -23,7 +34,7 @@ from answerloom.sources.json_records import with_ordinary_types
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import worker_uri
-from answerloom.storage.scratch import materialize
+from answerloom.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +72,7 @@ class JobResult:
     output: Output
     counts: StageCounts
     quarantined: Output | None = None
+    exact_rows: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -86,11 +98,20 @@ class GenerationJob:
         self.backend = backend or choose_backend(config)
         self.outputs = OutputFolder(spark, config.output_dir)
         self.rejected_name = f"{config.experiment_name}.input"
+        self._unpublished: list[ChunkedRun] = []
 
     def run(self, source: Source | None = None) -> JobResult:
         selection = self.select(self.load(source))
         return self.save(self.answer(self.prompt(selection), selection.n_sampled), selection)
 
+    def run_and_keep(self, source: Source | None = None) -> JobResult:
+        """Like :meth:`run`, but the result also has ``exact_rows``: the answers as they were before a format such
+        as CSV, which cannot tell null from the empty string, could change them.
+        """
+        selection = self.select(self.load(source))
+        answered = materialize(self.answer(self.prompt(selection), selection.n_sampled), "answers")
+        return replace(self.save(self._arrange(answered, None), selection), exact_rows=assemble(answered))
+
     def run_per_group(self, source: Source, group_by: Sequence[str], name: Column) -> OutputSet:
         """Treat each group of rows as a dataset of its own, and save it as the experiment ``name``.
 
@@ -101,9 +122,17 @@ class GenerationJob:
         rows = draw_per_group(source.rows, group_by, config.dataset.max_samples, CAP_SALT)
         rows = draw_per_group(rows, group_by, config.generation.num_samples, sample_salt(config.seed))
         prompts = self._prompts(self._deduplicate(rows, group_by), source.null_text)
-        answered, _ = self._set_failures_aside(self.answer(prompts, source.count(), group_by), group_by)
-        named = assemble(answered).withColumn("__experiment", name)
-        return self.outputs.save_each(named, "__experiment", config.generation.output_format)
+        n_prompts, shares = 0, None
+        if sizes_its_tasks(self.backend):
+            n_prompts = source.count() if rows is source.rows else rows.count()
+            shares = group_shares(rows, group_by, n_prompts, task_count(self.spark, self.backend, n_prompts))
+        answered = self.answer(prompts, n_prompts, group_by, shares=shares)
+        members = source.members or (source.rows if FAILURE in answered.columns else None)
+        expected = [] if members is None else [row[0] for row in members.select(name).distinct().collect()]
+        named = assemble(self._set_failures_aside(answered, group_by)[0]).withColumn("__experiment", name)
+        saved = self.outputs.save_each(named, "__experiment", config.generation.output_format, expected)
+        self.mark_published()
+        return saved
 
     def load(self, source: Source | None = None) -> Source:
         """Load the dataset, check its text column, and deal with whatever did not load."""
@@ -111,11 +140,11 @@ class GenerationJob:
         source = source or load_dataset(self.spark, dataset)
         if dataset.strict:
             source.require_whole()
-        find_field(source.rows, dataset.text_column, "text_column")
         if source.rejected is None:
             self.outputs.quarantine.retire(self.rejected_name)
         else:
             self.outputs.quarantine.save(source.rejected, self.rejected_name)
+        find_field(source.rows, dataset.text_column, "text_column")
         if self.config.generation.output_format == "parquet":
             return replace(source, rows=with_ordinary_types(source.rows, dataset.text_column))
         return source
@@ -134,18 +163,53 @@ class GenerationJob:
         return self._prompts(selection.rows, selection.null_text)
 
     def answer(
-        self, prompts: DataFrame, n_prompts: int, group_by: Sequence[str] = (), where: Column | None = None
+        self,
+        prompts: DataFrame,
+        n_prompts: int,
+        group_by: Sequence[str] = (),
+        where: Column | None = None,
+        shares: Column | None = None,
     ) -> DataFrame:
-        """Generate, lazily, for at most ``n_prompts`` rows.
+        """Generate for at most ``n_prompts`` rows, lazily, as :meth:`answer_at_once` does.
+
+        Only where an endpoint allows too few tasks at a time for that, the rows are answered now, in waves that are
+        each committed. A later run with the same rows continues those, until :meth:`mark_published` is called.
+        """
+        per_wave = wave_size(self.spark, self.backend)
+        if not task_limit(self.backend) or n_prompts <= per_wave:
+            return self.answer_at_once(prompts, n_prompts, group_by, where, shares)
+
+        asked = F.lit(True) if where is None else where.eqNullSafe(True)
+        content = F.xxhash64(*(comparable(column(field.name), field.dataType) for field in prompts.schema), asked)
+        prompts, measured = materialize_measured(prompts, "prompts", n=F.count_if(asked), content=F.bit_xor(content))
+        if measured["n"] <= per_wave:
+            answered = self.answer_at_once(prompts.where(asked), measured["n"], group_by, shares=shares)
+            if where is None:
+                return answered
+            answered = materialize(answered, "answers")
+        else:
+            answered = self._answer_in_waves(prompts.where(asked), ceil(measured["n"] / per_wave), measured["content"])
+        if where is not None:
+            answered = answered.union(self._generate(prompts.where(~asked), where))
+        return self._arrange(answered, None, group_by)
+
+    def answer_at_once(
+        self,
+        prompts: DataFrame,
+        n_prompts: int,
+        group_by: Sequence[str] = (),
+        where: Column | None = None,
+        shares: Column | None = None,
+    ) -> DataFrame:
+        """Generate, lazily, in one stage. Rows are dealt to its tasks by ``shares``, or else by their ids.
 
         All shuffling comes first. The backend thus runs in the tasks that write, and a lost executor
         repeats only the calls of the tasks that it had not finished.
         """
-        prompts = self._arrange(prompts, task_count(self.spark, self.backend, n_prompts), group_by)
-        limit, seed = self.config.generation.max_prompt_tokens, self.config.seed
-        if limit is None:
-            return generate(prompts, self.backend, seed=seed, where=where)
-        return generate_within(prompts, self.backend, self._n_tokens(), limit, seed=seed, where=where)
+        n_tasks = task_count(self.spark, self.backend, n_prompts)
+        if limit := task_limit(self.backend):
+            n_tasks = min(n_tasks, limit)
+        return self._generate(self._arrange(prompts, n_tasks, group_by, shares), where)
 
     def save(self, answered: DataFrame, selection: Selection) -> JobResult:
         """Save the rows of :meth:`answer` as the experiment, and quarantine those that were set aside."""
@@ -167,11 +231,44 @@ class GenerationJob:
 
         Rows that the backend sets aside stay in the batch, with their ``failure``.
         """
-        answered = assemble(self.answer(self._prompts(rows, NULL_TEXT), n_rows))
-        self.outputs.append(answered, self.config.experiment_name, self.config.generation.output_format, batch_id)
+        batch = self.config.experiment_name, self.config.generation.output_format, batch_id
+        if not self.outputs.has_batch(*batch):
+            self.outputs.append(assemble(self.answer(self._prompts(rows, NULL_TEXT), n_rows)), *batch)
+            self.mark_published()
+
+    def quarantine_failures(self, stored: DataFrame) -> Output:
+        """Save those of the stored rows that have a ``FAILURE``."""
+        failed = assemble(stored.where(F.col(FAILURE).isNotNull()))
+        return self.outputs.quarantine.save(failed, f"{self.config.experiment_name}.unanswered")
+
+    def mark_published(self) -> None:
+        """Record that all answers so far are saved for good, so that the next run asks anew instead of continuing."""
+        while self._unpublished:
+            self._unpublished.pop().mark_published()
 
     def _write(self, answered: DataFrame) -> Output:
-        return self.outputs.save(assemble(answered), self.config.experiment_name, self.config.generation.output_format)
+        output = self.outputs.save(assemble(answered), self.config.experiment_name, self.config.generation.output_format)
+        self.mark_published()
+        return output
+
+    def _answer_in_waves(self, prompts: DataFrame, n_waves: int, content_hash: int) -> DataFrame:
+        endpoint, generation = self.backend, self.config.generation
+        request = endpoint.endpoint, endpoint.model, endpoint.max_tokens, endpoint.temperature
+        guards = endpoint.set_failures_aside, generation.max_prompt_tokens, generation.tokenizer
+        identity = fingerprint((request, guards, prompts.schema.json(), content_hash))
+        runs = self.outputs.progress.path_of(self.config.experiment_name, identity)
+        run = ChunkedRun.unfinished_or_new(self.spark, runs)
+        if not run.is_planned():
+            run.plan(prompts, n_waves)
+        answered = run.answer(lambda wave: self.answer_at_once(wave, wave_size(self.spark, endpoint)))
+        self._unpublished.append(run)
+        return answered
+
+    def _generate(self, prompts: DataFrame, where: Column | None) -> DataFrame:
+        limit, seed = self.config.generation.max_prompt_tokens, self.config.seed
+        if limit is None:
+            return generate(prompts, self.backend, seed=seed, where=where)
+        return generate_within(prompts, self.backend, self._n_tokens(), limit, seed=seed, where=where)
 
     def _deduplicate(self, rows: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
         if not self.config.generation.deduplicate:
@@ -185,16 +282,15 @@ class GenerationJob:
         prompt, tokenizer = F.col(PROMPT), self.config.generation.tokenizer
         return count_tokens(prompt, worker_uri(self.spark, tokenizer)) if tokenizer else count_words(prompt)
 
-    def _arrange(self, rows: DataFrame, n_tasks: int | None, group_by: Sequence[str] = ()) -> DataFrame:
+    def _arrange(
+        self, rows: DataFrame, n_tasks: int | None, group_by: Sequence[str] = (), shares: Column | None = None
+    ) -> DataFrame:
         groups = [column(name) for name in group_by]
         if self.config.generation.ordered:
             if (n_tasks or shuffle_partitions(self.spark)) > MAX_ORDERED_FILES:
                 n_tasks = MAX_ORDERED_FILES
             return _by_range(rows, n_tasks, *groups, F.col(ROW_ORDER)).sortWithinPartitions(*groups, ROW_ORDER)
-        if groups:
-            # A large group is divided among many tasks, while a small one stays in one and gets one file.
-            return _by_range(rows, n_tasks, F.xxhash64(*groups), F.xxhash64(ROW_ID))
-        return rows.repartition(n_tasks, ROW_ID) if n_tasks else rows
+        return rows.repartition(n_tasks, ROW_ID if shares is None else shares) if n_tasks else rows
 
     def _set_failures_aside(self, answered: DataFrame, group_by: Sequence[str] = ()) -> tuple[DataFrame, Output | None]:
         if FAILURE not in answered.columns:
@@ -206,8 +302,7 @@ class GenerationJob:
     ) -> tuple[DataFrame, Output | None]:
         quarantined = None
         if FAILURE in stored.columns:
-            failed = assemble(stored.where(F.col(FAILURE).isNotNull()))
-            quarantined = self.outputs.quarantine.save(failed, f"{self.config.experiment_name}.unanswered")
+            quarantined = self.quarantine_failures(stored)
             stored = stored.where(F.col(FAILURE).isNull()).drop(FAILURE)
         return self._arrange(stored, None, group_by), quarantined
 

@@ -2,6 +2,9 @@
 
 Both jobs compare source and table in one join, ask the backend only for the rows that need it, and commit
 the outcome as the table's next version. Running either again changes no saved record.
+
+A row that the backend sets aside is quarantined and counted as ``failed``. The table keeps whatever it held for
+that row, so the next run asks for it again.
 """
 
 import logging
@@ -10,17 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from answerloom.columns import RESPONSE, ROW_ID, ROW_ORDER, column
+from answerloom.columns import FAILURE, RESPONSE, ROW_ID, ROW_ORDER, column
 from answerloom.operators.lookup import join_on_equal
 from answerloom.plans.generation import GenerationJob
 from answerloom.sources.source import Source
+from answerloom.storage.scratch import materialize
 from answerloom.storage.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # Stored beside the records of a version: what the job that wrote it did with each.
 ACTION = "action"
-KEPT = "kept"
+KEPT, FAILED = "kept", "failed"
+
+_SAVED = "__saved"
 
 
 class Changes(NamedTuple):
@@ -54,7 +60,7 @@ def refresh_from_source(job: GenerationJob, table: VersionedTable, key: str, sou
     action = F.when(saved.isNull(), "inserted").when(saved[text].eqNullSafe(fresh[text]), KEPT).otherwise("updated")
     n_before = table.read().count()
     changes = _apply(job, table, source, key, "left", action, ["inserted", "updated"])
-    changes.counts["deleted"] = n_before - changes.counts[KEPT] - changes.counts["updated"]
+    changes.counts["deleted"] = n_before + changes.counts["inserted"] - changes.rows.count()
     log.info("refreshed from the source: %s", changes.counts)
     return changes
 
@@ -78,10 +84,27 @@ def _apply(
     record = F.when(F.col(ACTION) == KEPT, F.col("saved")).otherwise(F.col("fresh"))
     # Rows that only the table has need an id too, or they would all be dealt to the same task.
     row_id = F.coalesce(ROW_ID, F.xxhash64(column(key)).cast("string")).alias(ROW_ID)
-    chosen = compared.select(column(key), *(record[name].alias(name) for name in others), ACTION, row_id, ROW_ORDER)
+    values = (record[name].alias(name) for name in others)
+    replaced = F.when(F.col(ACTION) != KEPT, F.col("saved")).alias(_SAVED)
+    chosen = compared.select(column(key), *values, ACTION, replaced, row_id, ROW_ORDER)
     answered = job.answer(chosen, selection.n_sampled, where=F.col(ACTION) != KEPT)
 
+    failures = {}
+    if FAILURE in answered.columns:
+        answered = materialize(answered, "answers")
+        failures[FAILED] = job.quarantine_failures(answered.drop(_SAVED)).n_rows
+        answered = _undo_failures(answered, others)
+
     counted = Observation()
     counts = (F.count_if(F.col(ACTION) == name).alias(name) for name in [KEPT, *paid_actions])
     table.replace(answered.select(*map(column, stored.columns), ACTION).observe(counted, *counts))
-    return Changes(table.read(), counted.get)
+    job.mark_published()
+    return Changes(table.read(), counted.get | failures)
+
+
+def _undo_failures(answered: DataFrame, names: list[str]) -> DataFrame:
+    """Put the saved record back in place of each failed row, and leave the row out if there is none."""
+    failed, saved = F.col(FAILURE).isNotNull(), F.col(_SAVED)
+    restored = {name: F.when(failed, saved[name]).otherwise(column(name)) for name in names}
+    restored[ACTION] = F.when(failed, FAILED).otherwise(F.col(ACTION))
+    return answered.where(~failed | saved.isNotNull()).withColumns(restored)

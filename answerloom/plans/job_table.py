@@ -86,13 +86,14 @@ class RunReport:
     """What became of one submitted job.
 
     It is ``saved``, and ``output`` says where its rows lie now; or it was ``skipped`` for a fault in its
-    description or source; or it ``failed`` while it ran.
+    description or source; or it ``failed`` while it ran. ``exact_rows`` are those of its result.
     """
 
     run_id: int
     status: str
     output: Output | None = None
     error: str | None = None
+    exact_rows: DataFrame | None = None
 
 
 def run_jobs(descriptions: DataFrame, output_dir: str, run: Callable[[JobConfig], JobResult]) -> Iterator[RunReport]:
@@ -112,14 +113,15 @@ def _run_lane(lane: Sequence[Row], output_dir: str, run: Callable[[JobConfig], J
     saved: list[RunReport] = []
     for description in lane:
         try:
-            output = run(config_of(description.asDict(), output_dir)).output
+            result = run(config_of(description.asDict(), output_dir))
         except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
             status = SKIPPED if isinstance(error, (ValueError, FileNotFoundError)) else FAILED
             log.warning("run %d %s: %s", description.run_id, status, error)
             unsaved.append(RunReport(description.run_id, status, error=str(error)))
             continue
+        output = result.output
         log.info("run %d saved %d rows", description.run_id, output.n_rows)
         if saved:
             saved[-1] = replace(saved[-1], output=replace(saved[-1].output, path=output.replaced_path))
-        saved.append(RunReport(description.run_id, SAVED, output))
+        saved.append(RunReport(description.run_id, SAVED, output, exact_rows=result.exact_rows))
     return saved + unsaved

@@ -1,31 +1,20 @@
 """Long jobs that save their responses as they go, and pay only for the rest after a stop."""
 
-import hashlib
-import logging
 from collections.abc import Callable
 from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerloom.columns import ROW_ID, with_detail
+from answerloom.columns import with_detail
 from answerloom.config import JobConfig
+from answerloom.operators.inference import wave_size
+from answerloom.plans.chunks import ChunkedRun, fingerprint
 from answerloom.plans.generation import GenerationJob
 from answerloom.sinks.outputs import Output
 from answerloom.sources.source import Source
-from answerloom.storage.filesystem import FileSystem, partition_names
 from answerloom.storage.tables import CommitLog
 
-log = logging.getLogger(__name__)
-
-_NO_PROMPTS = "columns"
-_PROMPTS = "prompts"
-_PUBLISHED = "published"
-_CHUNK = "answerloom_chunk"
-
-
-class RunStopped(Exception):
-    """The run stopped on request. Running it again with the same progress folder continues it."""
-
 
 def run_job(job: GenerationJob, source: Source | None = None) -> Output:
     """Run a job as its settings ask.
@@ -35,10 +24,8 @@ def run_job(job: GenerationJob, source: Source | None = None) -> Output:
     """
     if not job.config.generation.save_intermediate:
         return job.run(source).output
-    runs = job.outputs.progress.path_of(job.config.experiment_name, _fingerprint(job.config))
-    n_runs = len(FileSystem(job.spark, runs).list_names(runs))
-    is_unfinished = n_runs and _PUBLISHED not in CommitLog(job.spark, f"{runs}/{n_runs}").committed()
-    return run_resumable(job, f"{runs}/{n_runs if is_unfinished else n_runs + 1}", source)
+    runs = job.outputs.progress.path_of(job.config.experiment_name, fingerprint(job.config))
+    return run_resumable(job, ChunkedRun.unfinished_or_new(job.spark, runs).folder, source)
 
 
 def run_resumable(
@@ -46,57 +33,43 @@ def run_resumable(
     progress_dir: str,
     source: Source | None = None,
     *,
-    n_chunks: int = 16,
+    min_chunks: int = 4,
     should_stop: Callable[[float], bool] = lambda share_done: False,
+    record_attempts: bool = False,
 ) -> Output:
     """Run or continue a job, keeping all of its state in ``progress_dir``.
 
-    The first attempt selects the rows and saves their prompts in ``n_chunks`` chunks, so later attempts
-    neither need the source nor notice changes to it. Each chunk is answered by the whole cluster and then
-    committed; a chunk that was cut off is answered again. Before each, ``should_stop`` is told the share
-    that is done. The output appears only when all are, with an ``attempt`` column that says which attempt
-    paid for the response.
+    The first attempt selects the rows and saves their prompts in chunks, so later attempts neither need the
+    source nor notice changes to it. Each chunk is answered by the whole cluster and then committed; a chunk
+    that was cut off is answered again. Before each, ``should_stop`` is told the share that is done. The output
+    appears only when all are. With ``record_attempts``, its column ``attempt`` says which attempt paid for a response.
     """
-    progress = CommitLog(job.spark, progress_dir)
-    attempt = _start_attempt(job.config, progress)
-    if _PUBLISHED in progress.committed():
+    run = ChunkedRun(job.spark, progress_dir)
+    attempt = _start_attempt(job.config, run.log)
+    if run.is_published():
         return job.outputs.locate(job.config.experiment_name, job.config.generation.output_format)
+    if not run.is_planned():
+        selection = job.select(job.load(source))
+        run.plan(job.prompt(selection), max(chunk_count(job, selection.n_sampled), min_chunks))
 
-    chunks = _plan_chunks(job, progress, source, n_chunks)
-    chunk_size = ceil(progress.read(*chunks.values()).count() / len(chunks))
-    open_chunks = sorted(chunks.keys() - progress.committed().keys())
-    for n_done, key in enumerate(open_chunks, start=len(chunks) - len(open_chunks)):
-        if should_stop(n_done / len(chunks)):
-            raise RunStopped(f"{n_done} of {len(chunks)} chunks are saved in {progress_dir}")
-        answered = job.answer(progress.read(chunks[key]), chunk_size)
-        progress.commit(key, with_detail(answered, "attempt", F.lit(attempt)).write)
-        log.info("attempt %d saved chunk %d of %d", attempt, n_done + 1, len(chunks))
+    def answer(chunk: DataFrame) -> DataFrame:
+        answered = job.answer_at_once(chunk, chunk.count())
+        return with_detail(answered, "attempt", F.lit(attempt)) if record_attempts else answered
 
-    output = job.publish(progress.read(*map(progress.committed().get, chunks)))
-    progress.commit(_PUBLISHED)
+    output = job.publish(run.answer(answer, should_stop))
+    run.mark_published()
     return output
 
 
-def _plan_chunks(job: GenerationJob, progress: CommitLog, source: Source | None, n_chunks: int) -> dict[str, str]:
-    """The folder of each chunk's prompts, by the key under which its answers are committed."""
-    if _PROMPTS not in progress.committed():
-        prompts = job.prompt(job.select(job.load(source)))
-        chunked = prompts.withColumn(_CHUNK, F.pmod(F.xxhash64(ROW_ID), F.lit(n_chunks)))
-        progress.commit(_NO_PROMPTS, prompts.limit(0).write)
-        progress.commit(_PROMPTS, chunked.write.partitionBy(_CHUNK))
-    planned = progress.committed()
-    folders = partition_names(FileSystem(job.spark, planned[_PROMPTS]), planned[_PROMPTS])
-    return {f"answers-{number}": folder for number, folder in folders.items()} or {"answers": planned[_NO_PROMPTS]}
+def chunk_count(job: GenerationJob, n_prompts: int) -> int:
+    """Enough chunks that each is one wave of tasks, or holds ``generation.prompts_per_chunk`` if that is set."""
+    return ceil(n_prompts / (job.config.generation.prompts_per_chunk or wave_size(job.spark, job.backend)))
 
 
 def _start_attempt(config: JobConfig, progress: CommitLog) -> int:
     """Record this attempt and return its number. Responses to other settings must not be mixed in."""
     earlier = [key for key in progress.committed() if key.startswith("attempt-")]
-    if any(not key.endswith(_fingerprint(config)) for key in earlier):
+    if any(not key.endswith(fingerprint(config)) for key in earlier):
         raise ValueError("the progress folder belongs to a job with other settings")
-    progress.commit(f"attempt-{len(earlier) + 1}-{_fingerprint(config)}")
+    progress.commit(f"attempt-{len(earlier) + 1}-{fingerprint(config)}")
     return len(earlier) + 1
-
-
-def _fingerprint(config: JobConfig) -> str:
-    return hashlib.sha256(repr(config).encode()).hexdigest()[:16]

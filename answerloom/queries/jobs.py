@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from answerloom.backends.stand_ins import DigestModel
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import HUB, JobConfig, JobError
-from answerloom.functions.templates import has_only_plain_fields
 from answerloom.plans.generation import GenerationJob, JobResult
-from answerloom.plans.job_table import FAILED, OK, experiment_name, output_name, run_jobs, validate_jobs
+from answerloom.plans.job_table import OK, experiment_name, output_name, run_jobs, validate_jobs
 from answerloom.queries import sql
 from answerloom.queries.common import read_table, scratch_outputs
 from answerloom.reports.outputs import locate_outputs
@@ -17,50 +16,45 @@ from answerloom.sinks.archive import restore_outputs
 from answerloom.sources.hub import select_split
 from answerloom.sources.source import Source
 
-# The hub columns that hold input for a model. The others are addresses, labels and human answers.
-INPUT_COLUMNS = ("instruction", "context")
-
 
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse every submitted hub job with a plain template, and return the rows of all runs.
+    """Rehearse every submitted hub job, and return the rows of all runs as they were generated.
 
-    The report ``runs`` gives each job's saved row count, or the reason why it was skipped.
+    The report ``runs`` gives each job's saved row count, or the reason why it was skipped or failed. Neither
+    stops the other jobs.
     """
     records = read_table(spark, data_dir, "hub_records")
 
     def rehearse(config: JobConfig) -> JobResult:
         job, dataset = GenerationJob(spark, config, DigestModel()), config.dataset
-        if dataset.type != HUB or dataset.text_column not in INPUT_COLUMNS:
-            raise JobError("dataset", f"only hub jobs on one of the columns {INPUT_COLUMNS} are run here")
-        if not has_only_plain_fields(config.generation.prompt_template):
-            raise JobError("template", "only templates with plain fields are run here")
+        if dataset.type != HUB:
+            raise JobError("dataset", "only hub jobs are run here")
         split = select_split(records, dataset.name, dataset.subset, dataset.split)
-        return job.run(Source.from_table(split, "record_id"))
+        return job.run_and_keep(Source.from_table(split, "record_id"))
 
     outputs = scratch_outputs(spark)
     reports = list(run_jobs(read_table(spark, data_dir, "job_configs"), outputs.root, rehearse))
     summary = ((each.run_id, each.status, each.output and each.output.n_rows, each.error) for each in reports)
     outputs.reports.save(local_table(spark, summary, "run_id long, status string, n_rows long, error string"), "runs")
-    if failed := [report for report in reports if report.status == FAILED]:
-        raise RuntimeError(f"the result would lack the rows of run {failed[0].run_id}: {failed[0].error}")
 
     rows = local_table(spark, [], f"run_id bigint, record_id bigint, {RESPONSE} string, {PROMPT} string")
     for report in reports:
         if report.output:
-            rows = rows.union(report.output.read(spark).select(F.lit(report.run_id), "record_id", RESPONSE, PROMPT))
+            rows = rows.union(report.exact_rows.select(F.lit(report.run_id), "record_id", RESPONSE, PROMPT))
     return rows
 
 
+# This states the runs whose templates have plain fields only. SQL has no equal of Python's other format rules.
 CONFIGURED_JOBS_SQL = r"""
 WITH jobs AS (
     SELECT * REPLACE (coalesce(prompt_template, '{text}') AS prompt_template) FROM job_configs
-    WHERE dataset_type = 'huggingface' AND text_column IN ('instruction', 'context')
+    WHERE dataset_type = 'huggingface' AND text_column IN (SELECT column_name FROM (DESCRIBE hub_records))
       AND coalesce(output_format, 'jsonl') IN ('jsonl', 'csv', 'parquet', 'json')
       AND coalesce(max_samples, 0) >= 0 AND coalesce(num_samples, 0) >= 0
       AND regexp_full_match(coalesce(prompt_template, ''), '([^{}]|\{\{|\}\}|\{text\})*')
 ),
 source AS (
-    SELECT jobs.*, record_id, CASE text_column WHEN 'context' THEN context ELSE instruction END AS text,
+    SELECT jobs.*, record_id, to_json(hub) ->> text_column AS text,
            CASE WHEN count(*) OVER (PARTITION BY run_id) > nullif(max_samples, 0)
                 THEN md5('src:42:' || record_id) END AS cap_key
     FROM jobs JOIN hub_records AS hub ON hub.dataset_name = jobs.dataset_name

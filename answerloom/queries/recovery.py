@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from answerloom.backends.stand_ins import DigestModel, FailingModel, stand_in_endpoint
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.operators.dedup import keep_first
+from answerloom.plans.chunks import RunStopped
 from answerloom.plans.generation import GenerationJob
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
-from answerloom.plans.resumable import RunStopped, run_resumable
+from answerloom.plans.resumable import run_resumable
 from answerloom.plans.reuse import resume_from_replies
 from answerloom.presets import DETAILED_TEMPLATE
 from answerloom.queries import sql
@@ -29,8 +30,8 @@ def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = stand_in_job(spark, "instruction")
     with suppress(RunStopped):
         source = instructions(spark, data_dir)
-        run_resumable(stopped, progress_dir, source, n_chunks=4, should_stop=lambda share_done: share_done >= 0.5)
-    run_resumable(GenerationJob(spark, stopped.config, DigestModel()), progress_dir)
+        run_resumable(stopped, progress_dir, source, should_stop=lambda done: done >= 0.5, record_attempts=True)
+    run_resumable(GenerationJob(spark, stopped.config, DigestModel()), progress_dir, record_attempts=True)
     # The run is complete, so one more restart succeeds even with a model that cannot answer.
     return run_resumable(GenerationJob(spark, stopped.config, FailingModel()), progress_dir).read(spark)
 

@@ -1,5 +1,6 @@
 import io
 import json
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -7,11 +8,13 @@ import pytest
 import requests
 
 from answerloom import Endpoint
-from answerloom.operators.inference import generate
+from answerloom.operators.inference import generate, task_count, wave_size
 from answerloom.operators.prompts import build_prompts
+from answerloom.plans.incremental import add_new_texts
 from answerloom.plans.reuse import resume_from_replies
 from answerloom.reports.replies import call_outcomes, failure_report
 from answerloom.session import local_table
+from answerloom.storage.tables import VersionedTable
 from tests.support import AWKWARD_TEXTS, Journal, job_for, plan_of, saved_lines, text_source, tuples
 
 REPLIES = (
@@ -68,6 +71,50 @@ def test_one_request_per_prompt_from_a_bounded_number_of_connections(spark, tmp_
     assert len(journal.entries("close")) == 2 * 3
 
 
+def test_tasks_and_waves_keep_their_size_for_a_billion_prompts(spark, journal):
+    endpoint = scripted(journal)
+    assert (10**9 / task_count(spark, endpoint, 10**9), wave_size(spark, endpoint)) == (5_000, 8 * 5_000)
+
+
+class TiringSession(ScriptedSession):
+    """Times out from the 31st request of all sessions together."""
+
+    def post(self, *arguments, **options):
+        if len(self.journal.entries("request")) >= 30:
+            raise requests.Timeout
+        return super().post(*arguments, **options)
+
+
+def test_after_a_late_failure_at_most_one_wave_is_sent_again(spark, tmp_path):
+    texts = [f"text{number}" for number in range(40)]
+    failing, continuing, fresh = (Journal(tmp_path / name) for name in ("failing", "continuing", "fresh"))
+
+    def run(session, journal):
+        endpoint = replace(scripted(journal, max_tasks=2, prompts_per_task=5), transport=lambda: session(journal))
+        return job_for(spark, tmp_path, endpoint, ordered=True).run(text_source(spark, texts))
+
+    def sent(journal):
+        return {request["body"]["prompt"] for request in journal.entries("request")}
+
+    with pytest.raises(Exception, match="timeout"):
+        run(TiringSession, failing)
+    lines = saved_lines(run(ScriptedSession, continuing).output.path)
+    assert [line["generated_response"] for line in lines] == [text.upper() for text in texts]
+    assert len(sent(failing) & sent(continuing)) <= 2 * 5 and len(sent(continuing)) <= 20
+    run(ScriptedSession, fresh)
+    assert sent(fresh) == set(texts)
+
+
+def test_a_merge_in_waves_leaves_refused_texts_for_the_next_run(spark, tmp_path, journal):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.replace(local_table(spark, [("old", "r", "p")], "text string, generated_response string, prompt string"))
+    job = job_for(spark, tmp_path, scripted(journal, max_tasks=1, prompts_per_task=2, set_failures_aside=True))
+    source = text_source(spark, ["old", "400", "a", "b"])
+    assert add_new_texts(job, table, source).counts == {"kept": 1, "inserted": 2, "filled": 0, "failed": 1}
+    assert add_new_texts(job, table, source).counts == {"kept": 3, "inserted": 0, "filled": 0, "failed": 1}
+    assert sorted(request["body"]["prompt"] for request in journal.entries("request")) == ["400", "400", "a", "b"]
+
+
 def test_the_key_comes_from_the_environment_and_is_in_no_plan(spark, journal, monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv("COMPLETION_API_KEY", "made-up-key")

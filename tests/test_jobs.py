@@ -11,13 +11,16 @@ from tokenizers.models import BPE
 
 from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job, run_job
 from answerloom.backends.stand_ins import DigestModel, FailingModel
+from answerloom.plans.chunks import RunStopped
 from answerloom.plans.hand_over import export_pairs, generate_and_hand_over
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
 from answerloom.plans.job_table import run_jobs
-from answerloom.plans.resumable import RunStopped, run_resumable
+from answerloom.plans.resumable import chunk_count, run_resumable
 from answerloom.plans.reuse import run_once_per_text
 from answerloom.plans.sweeps import chain_generations, sweep_templates
-from answerloom.session import local_table
+from answerloom.queries.jobs import run_configured_jobs
+from answerloom.session import local_table, task_slots
+from answerloom.sources.csv_contents import CsvFiles
 from answerloom.storage.tables import VersionedTable
 from tests.support import (
     RecordingModel,
@@ -189,6 +192,22 @@ def test_groups_are_capped_deduplicated_and_saved_on_their_own(spark, tmp_path,
     assert len(model.asked()) == 6
 
 
+def test_each_bundle_saves_its_own_columns_and_always_replaces_its_output(spark, tmp_path, model):
+    job = job_for(spark, tmp_path, model)
+
+    def run(*files):
+        table = local_table(spark, files, "id int, bundle string, content string")
+        job.run_per_group(CsvFiles.parse(table, "id").as_bundles("bundle", "text"), ["bundle"], F.col("bundle"))
+        return [[list(line.items())[1:-2] for line in saved_lines(job.outputs.locate(name).path)] for name in "ab"]
+
+    first = (0, "a", 'n,text,"q""",prompt,ok\n007,x,NA,own,TRUE')
+    assert run(first, (1, "b", "text,n,score,bundle\n1,1.5,inf,z")) == [
+        [[("n", 7), ("text", "x"), ('q"', None), ("ok", True)]],
+        [[("text", "1"), ("n", 1.5), ("score", None), ("bundle_1", "z")]],
+    ]
+    assert run(first, (1, "b", "text,n"))[1] == []
+
+
 def test_copies_share_one_call(spark, tmp_path, model):
     texts = [None, "hot", "None", *["hot"] * 20, None]
     output = run_once_per_text(job_for(spark, tmp_path, model, deduplicate=False), text_source(spark, texts))
@@ -202,7 +221,8 @@ def test_a_stopped_or_crashed_run_pays_only_for_what_is_not_saved(spark, tmp_pat
     first, last, idle = (RecordingModel(tmp_path) for _ in range(3))
     job = job_for(spark, tmp_path, first)
     with pytest.raises(RunStopped):
-        run_resumable(job, progress, text_source(spark, texts * 2), n_chunks=3, should_stop=lambda done: done > 0)
+        source = text_source(spark, texts * 2)
+        run_resumable(job, progress, source, should_stop=lambda done: done > 0, record_attempts=True)
     with pytest.raises(Exception, match=FailingModel.message):
         run_resumable(job_for(spark, tmp_path, FailingModel()), progress)
     with pytest.raises(ValueError, match="other settings"):
@@ -212,7 +232,7 @@ def test_a_stopped_or_crashed_run_pays_only_for_what_is_not_saved(spark, tmp_pat
     # Made up for the test: what a writer that was killed leaves behind.
     Path(progress, "answers-2-0123").mkdir()
     Path(progress, "answers-2-0123", "part-0.parquet").write_text("half a file")
-    output = run_resumable(job_for(spark, tmp_path, last), progress)
+    output = run_resumable(job_for(spark, tmp_path, last), progress, record_attempts=True)
     assert sorted(first.asked() + last.asked()) == sorted(texts)
     expected = [(id_, text, answer(text), text, 1 if text in first.asked() else 3) for id_, text in enumerate(texts)]
     assert sorted(tuples(output.read(spark))) == expected
@@ -229,11 +249,18 @@ def test_saving_intermediate_responses_continues_only_an_unfinished_run(spark, t
 
     with pytest.raises(Exception, match="on purpose"):
         run(crashing)
-    assert {row.text: row.attempt for row in run(continuing).read(spark).collect()}["b"] == 2
+    assert run(continuing).schema.names == ["id", "text", "generated_response", "prompt"]
+    assert "b" in continuing.asked()
     assert sorted(crashing.asked() + continuing.asked()) == texts
     assert (run(fresh).n_rows, fresh.asked()) == (2, texts)
 
 
+def test_chunks_keep_their_size_however_long_a_run_is(spark, tmp_path, model):
+    model.prompts_per_task = 1000
+    assert chunk_count(job_for(spark, tmp_path, model), 10**9 * task_slots(spark)) == 10**6
+    assert chunk_count(job_for(spark, tmp_path, model, prompts_per_chunk=10**6), 10**9) == 1000
+
+
 def saved_table(spark, folder, rows):
     table = VersionedTable(spark, str(folder / "table"))
     table.replace(local_table(spark, rows, TABLE))
@@ -264,6 +291,20 @@ def test_refreshing_follows_a_revised_source(spark, tmp_path, model):
     assert model.asked() == ["after", "after"]
 
 
+def test_rows_that_a_refresh_sets_aside_are_quarantined_and_stay_open(spark, tmp_path, model):
+    saved = [(0, "unanswered", None, "p"), (1, "before", "r", "p")]
+    table, source = saved_table(spark, tmp_path, saved), text_source(spark, ["unanswered", "too long", "as well", "ok"])
+    strict = job_for(spark, tmp_path, DigestModel(), deduplicate=False, max_prompt_tokens=1)
+    changes = refresh_from_source(strict, table, "id", source)
+    assert changes.counts == {"kept": 1, "updated": 0, "inserted": 1, "deleted": 0, "failed": 2}
+    assert sorted(tuples(changes.rows))[:2] == [(*saved[0], "kept"), (*saved[1], "failed")]
+    quarantined = strict.outputs.quarantine.locate("experiment.unanswered").read(spark)
+    assert sorted(tuples(quarantined.select("id", "failure"))) == [(1, "too_long"), (2, "too_long")]
+    again = refresh_from_source(job_for(spark, tmp_path, model, deduplicate=False), table, "id", source)
+    assert again.counts == {"kept": 2, "updated": 1, "inserted": 1, "deleted": 0}
+    assert model.asked() == ["as well", "too long"]
+
+
 def test_a_sweep_asks_once_per_template_and_text(spark, tmp_path, model):
     templates = {"plain": "{text}", "loud": "{text}!"}
     results = sweep_templates(job_for(spark, tmp_path, model), templates, text_source(spark, ["a", "b", "a"]))
@@ -317,6 +358,18 @@ def test_submitted_jobs_fail_alone_and_the_highest_run_stays(spark, tmp_path):
     assert [line["prompt"] for line in saved_lines(tmp_path / "experiment.jsonl")] == ["second a"]
 
 
+def test_configured_jobs_return_exact_rows_although_one_fails(spark, tmp_path):
+    address = "dataset_name string, subset_name string, split_name string"
+    records = local_table(spark, [("d", "default", "train", 7, "")], f"{address}, record_id bigint, context string")
+    records.write.parquet(str(tmp_path / "hub_records.parquet"))
+    jobs = [(1, "context", "{text}", "csv"), (2, "context", "{text[0]}", None), (3, "record_id", "{text!r:>4}", None)]
+    ddl = "run_id bigint, text_column string, prompt_template string, output_format string"
+    hub = {"dataset_type": F.lit("huggingface"), "dataset_name": F.lit("d")}
+    job_descriptions(local_table(spark, jobs, ddl).withColumns(hub)).write.parquet(str(tmp_path / "job_configs.parquet"))
+    rows = run_configured_jobs(spark, str(tmp_path))
+    assert sorted(tuples(rows)) == [(1, 7, answer(""), ""), (3, 7, answer(" '7'"), " '7'")]
+
+
 def test_presets_combine_with_overrides():
     config = cli.describe_job(None, ["model.top_p=0.5", "model=vllm", "generation.prompt_template={text}", "seed=1"])
     assert (config.model["type"], config.model["top_p"], config.seed) == ("vllm", 0.5, 1)
