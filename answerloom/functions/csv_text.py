@@ -113,10 +113,10 @@ def can_be(field: Column, type_name: str) -> Column:
 
 def as_json(field: Column, type_name: Column) -> Column:
     """A field as JSON of the :func:`narrowest_type` of its column, which can differ from row to row."""
-    finite = let(field.cast("double"), lambda number: F.when(F.abs(number) < float("inf"), number.cast("string")))
+    finite = let(field.try_cast("double"), lambda number: F.when(F.abs(number) < float("inf"), number.cast("string")))
     written = (
         F.when(type_name == "string", json_of(field))
-        .when(type_name == "bigint", field.cast("bigint").cast("string"))
+        .when(type_name == "bigint", field.try_cast("bigint").cast("string"))
         .when(type_name == "double", finite)
         .otherwise(F.lower(field))
     )

@@ -212,7 +212,8 @@ class CsvFiles:
         """
         if schema is None:
             described = _describe(self.sound(), self.file_column).select("column_name", "column_type", "first_seen")
-            values = {name: self.field(name).cast(column_type) for name, column_type in collect_columns(described)}
+            # Spark may test a filter on these values before it has left out the headers, so no cast may fail.
+            values = {name: self.field(name).try_cast(column_type) for name, column_type in collect_columns(described)}
         else:
             values = {field.name: _as_declared(self.field(field.name), field.dataType) for field in schema}
         return self._source(self.records(), values, [])
