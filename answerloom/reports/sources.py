@@ -5,12 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerloom.columns import column
+from answerloom.columns import column, data_fields, spelling
+from answerloom.functions.json_values import RAW_JSON
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_CELL_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string", "json": "string"}
+
+
+def list_cells(rows: DataFrame) -> Column:
+    """Show how a text format was loaded: for each row, an array with one entry per column of the dataset.
+
+    An entry has the ``column_name`` as the files spell it, its ``column_no`` and its ``column_type``. The value stands
+    in the field of that type, such as ``double_value``.
+    """
+    cells = []
+    for number, field in enumerate(data_fields(rows)):
+        is_json = field.dataType == RAW_JSON
+        own_type = "json" if is_json else field.dataType.simpleString()
+        value = column(field.name)["__json"] if is_json else column(field.name)
+        slots = (value if name == own_type else F.lit(None) for name in _CELL_TYPES)
+        cells.append(F.struct(F.lit(spelling(field)), F.lit(number), F.lit(own_type), *slots))
+    values = ", ".join(f"{name}_value: {ddl}" for name, ddl in _CELL_TYPES.items())
+    cell_type = f"struct<column_name: string, column_no: int, column_type: string, {values}>"
+    return F.array(*(cell.cast(cell_type) for cell in cells)).cast(f"array<{cell_type}>")
 
 
 def duplicate_report(rows: DataFrame, text_column: str, id_column: str, places: Sequence[str]) -> DataFrame:
