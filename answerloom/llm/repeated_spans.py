@@ -71,8 +71,10 @@ def remove_repeated_spans(
     texts = ids_and_texts(docs, id_column, text_column).dropna().withColumn("text_hash", F.xxhash64("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(ceil(n_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    repeats = _find_repeats(texts, rule, n_buckets)
-    cuts = repeats.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("cuts"))
+    # Where a span goes depends on its batch, so a task that is repeated must see its rows in the same order.
+    repeats = _find_repeats(texts.sortWithinPartitions("doc_id", "text_hash"), rule, n_buckets)
+    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
+    cuts = repeats.groupBy("doc_id", "text_hash").agg(in_order.alias("cuts"))
 
     @F.arrow_udf("struct<text: binary, spans: array<struct<start: int, end: int>>>")
     def cut_out(originals: pa.Array, ranges: pa.Array) -> pa.Array:
