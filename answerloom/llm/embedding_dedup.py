@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerloom.columns import column
-from answerloom.llm.arrays import expand, find_sorted, flattened, list_array, padded
+from answerloom.llm.arrays import expand, find_sorted, flattened, list_array
 from answerloom.llm.components import FINDINGS, link_classes, summarize_links
 from answerloom.llm.flat_graph import (
     NO_NODE,
@@ -214,13 +214,11 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
 def _share_earlier_cell(tile: pa.Table) -> np.ndarray:
     """For any two rows, whether they also meet in a cell that sorts before this one, and are counted there."""
     cells, counts = flattened(tile["cells"])
-    numbers = np.where(cells < tile["cell"][0].as_py(), np.unique(cells, return_inverse=True)[1], NO_NODE)
-    numbers = padded(numbers, counts, NO_NODE).T
-    shared = np.zeros((len(tile), len(tile)), bool)
-    for own in numbers:
-        for other in numbers:
-            shared |= (own[:, None] == other) & (other != NO_NODE)
-    return shared
+    is_earlier = cells < tile["cell"][0].as_py()
+    earlier, numbers = np.unique(cells[is_earlier], return_inverse=True)
+    belongs = np.zeros((len(tile), len(earlier)), np.float32)
+    belongs[expand(counts)[0][is_earlier], numbers] = 1
+    return belongs @ belongs.T > 0
 
 
 def _count_links_exactly(distinct: DataFrame, min_cosine: float, n_audited: int) -> DataFrame:
