@@ -164,8 +164,8 @@ def _split_cells(members: DataFrame, index: IndexSettings) -> DataFrame:
     n_shares = F.ceil(F.col("size") / _ROWS_PER_ASSIGNMENT)
     shares = members.where(is_large).select(*columns, F.pmod(F.xxhash64("id"), n_shares).alias("part"))
     copied = centroids.withColumn("part", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    assigned = shares.groupBy("cell", "part").cogroup(copied.groupBy("cell", "part")).applyInArrow(assign, shares.schema)
-    children = assigned.withColumn("cell", F.concat_ws("/", "cell", "part"))
+    meetings = shares.groupBy("cell", "part").cogroup(copied.groupBy("cell", "part"))
+    children = meetings.applyInArrow(assign, shares.schema).withColumn("cell", F.concat_ws("/", "cell", "part"))
     return children.select(columns).union(members.where(~is_large).select(columns))
 
 
@@ -186,8 +186,9 @@ def _build_graph(block: pa.Table, index: IndexSettings) -> pa.Table:
     block = block.sort_by("id")
     points = _unit_vectors(block["vector"]).astype(np.float32)
     neighbours = FlatGraph.build(points, index.degree, index.beam, index.alpha).neighbours
-    ids = pa.array(block["id"].to_numpy()[neighbours[neighbours != NO_NODE]])
-    return block.select(["id", "cell"]).append_column("neighbours", list_array(ids, (neighbours != NO_NODE).sum(axis=1)))
+    is_edge = neighbours != NO_NODE
+    lists = list_array(pa.array(block["id"].to_numpy()[neighbours[is_edge]]), is_edge.sum(axis=1))
+    return block.select(["id", "cell"]).append_column("neighbours", lists)
 
 
 def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
@@ -224,7 +225,8 @@ def _share_earlier_cell(tile: pa.Table) -> np.ndarray:
 def _count_links_exactly(distinct: DataFrame, min_cosine: float, n_audited: int) -> DataFrame:
     """Brute force for a sample of bounded size: how many rows of other vectors each is linked with."""
     sample = distinct.select("id", "space", "vector").orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(n_audited)
-    by_space = {space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"])) for space, rows in _spaces(sample.toArrow())}
+    fetched = _spaces(sample.toArrow())
+    by_space = {space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"])) for space, rows in fetched}
     audited = distinct.sparkSession.sparkContext.broadcast(by_space)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,9 @@ class FlatGraph:
             self.neighbours[full] = robust_prune(self.points, full, crowded, degree, alpha)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Up to ``degree`` of each node's candidates, nearest first, skipping any that a chosen one is much closer to.
 
     "Much" means by the factor ``alpha``. A first sweep with the factor 1 secures the long edges, which a tight

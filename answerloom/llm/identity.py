@@ -1,8 +1,15 @@
-"""Making ids unique for the operators that relate rows to each other."""
+"""Keeping track of rows in the operators that relate them to each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerloom.columns import column
+
+
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as the struct ``row``, inside which they cannot clash with an operator's own."""
+    return F.struct(*map(column, rows.columns)).alias("row")
+
 
 def has_repeated_ids(rows: DataFrame, id_column: str) -> bool:
     ids = rows.select(id_column).dropna()

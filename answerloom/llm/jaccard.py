@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from answerloom.columns import column
 from answerloom.llm.arrays import find_sorted, mix, offsets_of, opens_run
 from answerloom.llm.components import FINDINGS, link_classes, summarize_links
-from answerloom.llm.identity import has_repeated_ids, one_row_per_id
+from answerloom.llm.identity import has_repeated_ids, one_row_per_id, whole_row
 from answerloom.llm.parcels import Parcels
 from answerloom.llm.set_trie import SetTrie
 from answerloom.llm.texts import Words, distinct_per_text, ids_and_texts, small_batches, utf8_of
@@ -107,7 +107,7 @@ def drop_near_duplicates(
     """
     classes = jaccard_classes(docs, id_column=id_column, text_column=text_column, **options)
     surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "component_id")
-    rows = docs.select(column(id_column).cast("long").alias("doc_id"), F.struct(*map(column, docs.columns)).alias("row"))
+    rows = docs.select(column(id_column).cast("long").alias("doc_id"), whole_row(docs))
     kept = join_lookup(rows, surplus, ["doc_id"], "left").where(F.isnull("component_id"))
     if has_repeated_ids(rows, "doc_id"):
         identified = kept.dropna(subset="doc_id").withColumn("text", F.col("row")[text_column])
@@ -194,7 +194,8 @@ def _candidate_sets(sizes: DataFrame, tokens: DataFrame, similarity: Fraction) -
     from_the_end = Window.partitionBy("doc_id").orderBy(*map(F.desc, _TOKEN))
     tokens = tokens.withColumn("remaining", F.sum("weight").over(from_the_end))
     entries = F.sort_array(F.collect_list(F.struct(*_TOKEN, "weight", "remaining")))
-    sets = tokens.groupBy("doc_id").agg(entries.alias("tokens"), F.sum("weight").alias("n_shared")).join(sizes, "doc_id")
+    sets = tokens.groupBy("doc_id").agg(entries.alias("tokens"), F.sum("weight").alias("n_shared"))
+    sets = sets.join(sizes, "doc_id")
 
     needed = F.col("n_shingles") * similarity.numerator
     prefix = F.filter("tokens", lambda token: token["remaining"] * similarity.denominator >= needed)

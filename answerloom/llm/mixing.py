@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import column
 from answerloom.functions.expressions import constant, let
+from answerloom.llm.identity import whole_row
 from answerloom.operators.lookup import join_lookup, join_on_equal
 from answerloom.operators.numbering import number_rows
 from answerloom.session import local_table
@@ -95,8 +96,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, with all its columns unchanged, as often as :func:`plan_mix` takes it."""
     plan = plan_mix(docs, weights, id_column=id_column, text_column=text_column, source_column=source_column, **options)
-    whole_row = F.struct(*map(column, docs.columns)).alias("row")
-    keyed = docs.select(*_document_key(id_column, source_column, text_column), whole_row)
+    keyed = docs.select(*_document_key(id_column, source_column, text_column), whole_row(docs))
     taken = join_on_equal(keyed, plan.where(F.col("n_copies") > 0).select(*_DOCUMENT, "n_copies"), _DOCUMENT, "inner")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import column, with_evaluated
 from answerloom.llm.arrays import GOLDEN_RATIO, expand, hash_runs, mix, opens_run
+from answerloom.llm.identity import whole_row
 from answerloom.llm.parcels import Parcels
 from answerloom.llm.texts import Words, ids_and_texts, small_batches, utf8_of
 from answerloom.session import shuffle_partitions
@@ -31,9 +32,7 @@ _SPANS = Parcels(
 )
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
-_CUT_TYPE = pa.struct(
-    {"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
-)
+_CUT_TYPE = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
 @dataclass(frozen=True)
@@ -81,8 +80,7 @@ def remove_repeated_spans(
         pairs = zip(originals, ranges, strict=True)
         return pa.array([_cut(text.as_py(), at.as_py()) if at.is_valid else None for text, at in pairs], _CUT_TYPE)
 
-    # Inside a struct, the input's columns cannot clash with those of the join.
-    rows = docs.select(F.struct(*map(column, docs.columns)).alias("row"))
+    rows = docs.select(whole_row(docs))
     text = F.col("row")[text_column].cast("string")
     own_cuts = (F.col("row")[id_column].cast("long") == F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
     affected = F.when(F.col("cuts").isNotNull(), text.cast("binary"))

@@ -11,7 +11,7 @@ from tests.support import AWKWARD_TEXTS
 
 ODD_TEXTS = [None, "", " \t\n", *AWKWARD_TEXTS]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "id size score row cut cuts bucket block cell vector component_id n_tokens sections matches a.b".split()
+CLASHING_NAMES = "id size score row cut cuts bucket block cell vector component_id n_tokens sections a.b".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

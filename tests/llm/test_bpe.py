@@ -39,7 +39,8 @@ def test_any_tree_gives_the_ids_of_the_library(deep_trees, library_encoding, tex
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
 def test_joining_is_right_for_any_order_of_merges(tokens, text):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    spellings = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(spellings)}
     library = tiktoken.Encoding("test", pat_str="[ab]+", mergeable_ranks=ranks, special_tokens={})
     assert bpe.TreeCodec(ranks, piece_leaf_size=1).encode(text) == packed(library.encode_ordinary(text))
 

@@ -53,7 +53,8 @@ def test_labels_with_planted_duplicates_reach_the_recall_without_a_false_link(sp
     n_found, n_true = result["n_links"].to_numpy(), truth.sum(axis=1)
     roots = np.array(list(smallest_reachable(range(len(vectors)), np.argwhere(truth).tolist()).values()))
     assert (n_found <= n_true).all() and (n_found / np.maximum(n_true, 1))[n_true > 0].mean() >= 0.95
-    assert (roots[result["component_id"].to_numpy()] == roots).all() and (result["component_id"].to_numpy() == roots).mean() > 0.99
+    components = result["component_id"].to_numpy()
+    assert (roots[components] == roots).all() and (components == roots).mean() > 0.99
     assert result["audited_recall"][0].as_py() >= 0.95
 
 

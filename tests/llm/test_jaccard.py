@@ -19,7 +19,8 @@ def join_slowly(texts, n, threshold):
     for id_, text in texts.items():
         words = (text or "").encode().lower().split()
         sets[id_] = {tuple(words[at : at + n]) for at in range(max(len(words) - n, 0) + bool(words))}
-    links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0]
     roots = smallest_reachable(sets, links)
     return [(id_, len(own), roots[id_], sum(id_ in link for link in links)) for id_, own in sets.items()]
 
@@ -44,7 +45,7 @@ def drifting_copies(generator, n_texts):
     st.sampled_from([Fraction(1, 5), Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
     st.sampled_from([10, 1000]),
 )
-def test_the_trie_finds_the_similar_pairs_whose_first_common_token_it_owns(given_sets, weights, owned, threshold, cells):
+def test_the_trie_finds_similar_pairs_whose_first_common_token_it_owns(given_sets, weights, owned, threshold, cells):
     sets = [np.array(sorted(tokens)) for tokens, _ in given_sets]
     sizes = np.array([weights[tokens].sum() + n_unique for tokens, (_, n_unique) in zip(sets, given_sets)])
     expected = []

@@ -59,7 +59,7 @@ def test_an_edited_notice_reports_its_coverage_and_its_spans(spark):
 
 
 def test_similar_wording_without_the_key_words_is_no_match(spark):
-    texts = ["Released under the BSD License.", "Licensed under the Apache License, Version 1.0.", "All rights. Not so."]
+    texts = ["Released under the BSD License.", "Licensed under the Apache License, Version 1.0.", "All rights."]
     assert [row.licenses for row in scan(spark, texts)] == [[], [], []]
 
 

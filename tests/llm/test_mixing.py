@@ -56,9 +56,10 @@ def test_documents_of_any_size_are_taken_as_often_as_expected(spark):
 
 def test_the_mix_repeats_whole_rows_and_runs_no_python(spark, monkeypatch):
     plans = []
-    monkeypatch.setattr(mixing, "materialize", lambda rows, label: plans.append(plan_of(rows)) or materialize(rows, label))
+    monkeypatch.setattr(mixing, "materialize", lambda rows, _: plans.append(plan_of(rows)) or materialize(rows, "mix"))
     wanted = [(1, "a", None), (1, "a", None), (None, "b", None), (2, None, None)]
-    mixed = mix_sources(documents(spark, [*wanted, (3, "long " * 100_000, "unlisted")], SOURCED), {None: 1, "absent": 5})
+    docs = documents(spark, [*wanted, (3, "long " * 100_000, "unlisted")], SOURCED)
+    mixed = mix_sources(docs, {None: 1, "absent": 5})
     assert_same_rows(mixed.collect(), [(*row, *CLASHING_NAMES) for row in wanted * 3])
     assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", "".join([*plans, plan_of(mixed)]))
 

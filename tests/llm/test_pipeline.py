@@ -19,8 +19,9 @@ def texts():
     generator = random.Random(0)
     texts = {id_: prose(generator, 10) if id_ % 4 else junk(generator) for id_ in range(120)}
     passage = prose(generator, 5)
-    copies = {200: texts[1], 201: texts[2] + " More.", 202: f"{texts.pop(3)}\n{passage}", 203: f"{passage}\n{texts.pop(5)}"}
-    return texts | copies | {300: None, 301: "", 302: prose(generator, 3000)}
+    copies = {200: texts[1], 201: texts[2] + " More."}
+    sharing = {202: f"{texts.pop(3)}\n{passage}", 203: f"{passage}\n{texts.pop(5)}"}
+    return texts | copies | sharing | {300: None, 301: "", 302: prose(generator, 3000)}
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +62,8 @@ def test_the_mix_takes_whole_documents_up_to_three_times(results):
 
 
 def test_every_row_of_the_mix_is_encoded(results, library_encoding):
-    texts = [(row.doc_id, row.text or "") for row in results[3]]
-    expected = [(id_, len(library_encoding.encode_ordinary(text)), sha256(text.encode()).hexdigest()) for id_, text in texts]
+    texts, encode = [(row.doc_id, row.text or "") for row in results[3]], library_encoding.encode_ordinary
+    expected = [(id_, len(encode(text)), sha256(text.encode()).hexdigest()) for id_, text in texts]
     assert_same_rows([(row.doc_id, row.n_tokens, row.decoded_sha256) for row in results[4]], expected)
 
 

@@ -30,7 +30,7 @@ def surviving_words(texts, rule):
 @pytest.mark.parametrize("rule", [SpanRule(3, 1, 99), SpanRule(3, 7, 9)])
 def test_exactly_the_sentences_of_repeated_runs_go(spark, rule):
     generator = random.Random(0)
-    sentences = ["No. ", "no! ", 'He said "go." ', "a 3.5 heading\n", "one two three four five six?  ", "\N{ROCKET}\r\n"]
+    sentences = ["No. ", "no! ", 'He said "go." ', "a 3.5 title\n", "one two three four five six?  ", "\N{ROCKET}\r\n"]
     ids = generator.sample(range(-999, 999), 150)
     texts = [(id_, "".join(generator.choices(sentences, k=generator.randrange(12)))) for id_ in ids]
     found = remove_repeated_spans(documents(spark, texts), rule).collect()

@@ -53,7 +53,8 @@ def test_given_sections_are_sorted_clipped_and_made_disjoint(spark, ranks):
 def test_fields_are_counted_within_their_joined_text(spark, ranks):
     rows = documents(spark, [(1, "inter", "national law"), (2, None, "law")], "doc_id long, ask string, reply string")
     counted = count_field_tokens(rows, ranks, ["ask", "reply"], separator="")
-    assert_same_rows(counted.select("doc_id", "n_crossing", "sections.n_tokens").collect(), [(1, 1, [0, 2]), (2, 0, [0, 1])])
+    found = counted.select("doc_id", "n_crossing", "sections.n_tokens").collect()
+    assert_same_rows(found, [(1, 1, [0, 2]), (2, 0, [0, 1])])
 
 
 def test_a_whole_table_has_the_token_counts_of_the_library(spark, library_encoding):

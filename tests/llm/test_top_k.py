@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ VECTORS = "vec_id long, embedding array<double>"
 @settings(deadline=None, max_examples=200)
 @given(st.data(), st.integers(1, 40), st.integers(1, 5), st.sampled_from([2, 1000, 2**30]))
 def test_sorted_access_finds_the_best_scores_and_breaks_ties_by_position(data, n_rows, k, largest):
-    asking, vectors = (data.draw(arrays(np.int64, (n, 3), elements=st.integers(-largest, largest))) for n in (4, n_rows))
+    components = st.integers(-largest, largest)
+    asking, vectors = (data.draw(arrays(np.int64, (n, 3), elements=components)) for n in (4, n_rows))
     allowed = ~data.draw(arrays(bool, (4, n_rows)))
     expected = [
         (query, row, scores[row])
@@ -46,7 +48,7 @@ def test_shards_and_blocks_together_give_the_brute_force_result(spark, k):
     integers = {id_: [math.floor(1024 * value) for value in vector] for id_, vector in usable.items()}
     expected = []
     for query in (id_ for id_ in usable if id_ > 600):
-        scored = [(-sum(a * b for a, b in zip(integers[query], own)), id_) for id_, own in integers.items() if id_ != query]
+        scored = [(-sum(map(mul, integers[query], own)), id_) for id_, own in integers.items() if id_ != query]
         expected += [(query, rank, id_, -score) for rank, (score, id_) in enumerate(sorted(scored)[:k], start=1)]
     found = top_k_search(table.where("vec_id > 600"), table, k, rows_per_shard=40, queries_per_block=2)
     assert_same_rows(found.collect(), expected)
@@ -55,7 +57,8 @@ def test_shards_and_blocks_together_give_the_brute_force_result(spark, k):
 def test_an_empty_side_gives_no_rows_and_huge_scores_stop_at_the_limit(spark):
     table = documents(spark, [(1, [1e300]), (2, [-1e300])], VECTORS)
     assert top_k_search(table.limit(0), table).collect() == top_k_search(table, table.limit(0)).collect() == []
-    assert_same_rows(top_k_search(table, table, 1, exclude_own=False).collect(), [(1, 1, 1, 2**63 - 1), (2, 1, 2, 2**63 - 1)])
+    found = top_k_search(table, table, 1, exclude_own=False)
+    assert_same_rows(found.collect(), [(1, 1, 1, 2**63 - 1), (2, 1, 2, 2**63 - 1)])
 
 
 def test_a_whole_table_has_the_neighbours_of_the_sql(spark):

@@ -23,8 +23,9 @@ def sha1(data):
 def response(number, body, *http_fields, warc_type="response", payload=None):
     block = "\r\n".join(["HTTP/1.1 200 OK", *http_fields, "", ""]).encode() + body
     head = (
-        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2020-02-02T00:00:00Z\r\n"
-        f"WARC-Target-URI: https://example.org/{number}\r\nX-Note: folded\r\n over lines\r\nX-Note: again\r\n"
+        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        f"WARC-Date: 2020-02-02T00:00:00Z\r\nWARC-Target-URI: https://example.org/{number}\r\n"
+        "X-Note: folded\r\n over lines\r\nX-Note: again\r\n"
         f"WARC-Block-Digest: {sha1(block)}\r\nWARC-Payload-Digest: {sha1(payload or body)}\r\n"
         f"content-length: {len(block)}\r\n\r\n"
     )
@@ -76,9 +77,9 @@ def test_derivatives_link_to_their_response_and_keep_its_headers_and_digests(spa
 
 
 def test_payloads_are_unchunked_inflated_and_decoded_whole(spark):
-    packed = gzip.compress(b"<p>inflated")
+    packed, chunks = gzip.compress(b"<p>inflated"), b"3\r\n<p>\r\n4;x\r\nsent\r\n0\r\n\r\n"
     texts = {
-        response(0, b"3\r\n<p>\r\n4;x\r\nsent\r\n0\r\n\r\n", HTML, "Transfer-Encoding: chunked", payload=b"<p>sent"): "sent",
+        response(0, chunks, HTML, "Transfer-Encoding: chunked", payload=b"<p>sent"): "sent",
         response(1, packed, HTML, "Content-Encoding: gzip"): "inflated",
         response(2, b"<meta charset=latin-1>\xe9", "Content-Type: text/html"): "\N{LATIN SMALL LETTER E WITH ACUTE}",
         response(3, b" <p>\xff", "Content-Type: text/plain; charset=unheard-of"): " <p>\N{REPLACEMENT CHARACTER}",
@@ -109,8 +110,10 @@ def test_files_are_read_by_length_and_written_byte_for_byte(spark, tmp_path):
     records = [response(1, b"\xff\r\n\r\n" + response(2, b"inner"), HTML), response(3, b"\n", HTML)]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "plain.warc").write_bytes(b"".join(records))
-    (tmp_path / "in" / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + gzip.compress(records[0])[:12])
+    members = b"".join(map(gzip.compress, records))
+    (tmp_path / "in" / "cut.warc.gz").write_bytes(members + members[:12])
     read = read_warc(spark, str(tmp_path / "in"))
     assert sorted(row.record or b"" for row in read.collect()) == sorted([b"", *records * 2])
     write_warc(read, str(tmp_path / "out"))
-    assert b"".join(gzip.decompress(part.read_bytes()) for part in part_files(tmp_path / "out")) == b"".join(records * 2)
+    written = (gzip.decompress(part.read_bytes()) for part in part_files(tmp_path / "out"))
+    assert b"".join(written) == b"".join(records * 2)
