@@ -6,8 +6,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.columns import column
 from answerloom.llm import bpe
+from answerloom.llm.identity import whole_row
 from answerloom.llm.jaccard import drop_near_duplicates
 from answerloom.llm.mixing import mix_sources
 from answerloom.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_score, standard_ranks
@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing is left goes. Rows that lose nothing, null and empty texts among them, stay as they are.
     """
-    packed = docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("row"))
+    packed = docs.select("doc_id", "text", whole_row(docs))
     was_cut = F.size(REMOVED_SPANS) > 0
     kept = remove_repeated_spans(packed, drop_emptied=True)
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
