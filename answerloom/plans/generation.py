@@ -247,7 +247,8 @@ class GenerationJob:
             self._unpublished.pop().mark_published()
 
     def _write(self, answered: DataFrame) -> Output:
-        output = self.outputs.save(assemble(answered), self.config.experiment_name, self.config.generation.output_format)
+        config = self.config
+        output = self.outputs.save(assemble(answered), config.experiment_name, config.generation.output_format)
         self.mark_published()
         return output
 

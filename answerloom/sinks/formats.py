@@ -193,7 +193,8 @@ def _to_csv_field(value: Column, data_type: DataType) -> Column:
 def from_csv_field(field: Column, data_type: DataType) -> Column:
     """The value that the CSV writer would have turned into ``field``; null if there is none of that type."""
     if data_type == RAW_JSON:
-        return json_values.raw_json(F.when(field.isNull() | is_json(field), field).otherwise(json_values.json_of(field)))
+        written = F.when(field.isNull() | is_json(field), field).otherwise(json_values.json_of(field))
+        return json_values.raw_json(written)
     if isinstance(data_type, _NESTED_TYPES):
         return F.from_json(field, data_type)
     if isinstance(data_type, BinaryType):

@@ -89,9 +89,8 @@ def with_ordinary_types(rows: DataFrame, text_column: str) -> DataFrame:
     for field, value, ddl in zip(raw, parsed, map(_ordinary_ddl, found)):
         is_text = ddl == "STRING" or spelling(field) == text_column
         settled[field.name] = raw_json_text(column(field.name)) if is_text else value.cast(ddl)
-    return rows.select(
-        *(settled.get(field.name, column(field.name)).alias(field.name, metadata=field.metadata) for field in rows.schema)
-    )
+    values = ((field, settled.get(field.name, column(field.name))) for field in rows.schema)
+    return rows.select(*(value.alias(field.name, metadata=field.metadata) for field, value in values))
 
 
 def _ordinary_ddl(variant_ddl: str) -> str:

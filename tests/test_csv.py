@@ -179,7 +179,8 @@ def test_line_ends_and_faults_do_not_depend_on_declaring_a_schema(spark, tmp_pat
 def test_a_bundles_declared_columns_are_found_by_name_and_null_where_they_do_not_fit(spark, tmp_path):
     (tmp_path / "a.csv").write_text("score,other,text,text\n-inf,x,007,second\nInfinity,x,1.0\n1d\n")
     schema = "text string, score double, absent int"
-    source = load_dataset(spark, DatasetConfig(type="kaggle", download_dir=str(tmp_path), files=("a.csv",), schema=schema))
+    bundle = DatasetConfig(type="kaggle", download_dir=str(tmp_path), files=("a.csv",), schema=schema)
+    source = load_dataset(spark, bundle)
     assert in_order(source.rows) == [("007", float("-inf"), None), ("1.0", None, None), (None, None, None)]
 
 

@@ -365,7 +365,8 @@ def test_configured_jobs_return_exact_rows_although_one_fails(spark, tmp_path):
     jobs = [(1, "context", "{text}", "csv"), (2, "context", "{text[0]}", None), (3, "record_id", "{text!r:>4}", None)]
     ddl = "run_id bigint, text_column string, prompt_template string, output_format string"
     hub = {"dataset_type": F.lit("huggingface"), "dataset_name": F.lit("d")}
-    job_descriptions(local_table(spark, jobs, ddl).withColumns(hub)).write.parquet(str(tmp_path / "job_configs.parquet"))
+    descriptions = job_descriptions(local_table(spark, jobs, ddl).withColumns(hub))
+    descriptions.write.parquet(str(tmp_path / "job_configs.parquet"))
     rows = run_configured_jobs(spark, str(tmp_path))
     assert sorted(tuples(rows)) == [(1, 7, answer(""), ""), (3, 7, answer(" '7'"), " '7'")]
 
