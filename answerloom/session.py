@@ -37,8 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run in this process, and so see the same local folders."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on this machine, and so see the same local folders."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_slots(spark: SparkSession) -> int:

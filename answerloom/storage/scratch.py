@@ -6,6 +6,7 @@ for it. Each application works in a folder of its own, which is removed when the
 
 import tempfile
 import threading
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def materialize_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named steps, each to the stored result of the one before, which is removed once it has been used."""
+    spark, earlier = rows.sparkSession, None
+    root = scratch_path(spark, "steps")
+    for label, step in steps:
+        result, folder = step(rows), FileSystem(spark, root).new_folder(root, label)
+        result.write.parquet(f"{folder.path}/rows")
+        rows = spark.read.schema(result.schema).parquet(literal_path(f"{folder.path}/rows"))
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates that were taken while writing."""
     observation = Observation()

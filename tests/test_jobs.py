@@ -11,6 +11,7 @@ from tokenizers.models import BPE
 
 from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job, run_job
 from answerloom.backends.stand_ins import DigestModel, FailingModel
+from answerloom.operators.prompts import text_of
 from answerloom.plans.chunks import RunStopped
 from answerloom.plans.hand_over import export_pairs, generate_and_hand_over
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
@@ -20,6 +21,7 @@ from answerloom.plans.reuse import run_once_per_text
 from answerloom.plans.sweeps import chain_generations, sweep_templates
 from answerloom.queries.jobs import run_configured_jobs
 from answerloom.session import local_table, task_slots
+from answerloom.sources import csv_contents
 from answerloom.sources.csv_contents import CsvFiles
 from answerloom.storage.tables import VersionedTable
 from tests.support import (
@@ -102,6 +104,15 @@ def test_mixed_nested_and_look_alike_columns_pass_through(spark, tmp_path, model
     assert saved_lines(output.path) == [record | results for record, results in zip(records, added)]
 
 
+@pytest.mark.parametrize("output_format", ["csv", "parquet"])
+def test_mixed_and_void_columns_reach_every_format_through_stored_answers(spark, tmp_path, model, output_format):
+    (tmp_path / "source").write_text('{"text": [1.0], "none": null}\n{"text": "a"}\n{"text": "too long"}')
+    dataset = {"type": "local", "path": str(tmp_path / "source"), "format": "jsonl"}
+    rows = job_for(spark, tmp_path, model, dataset, output_format=output_format, max_prompt_tokens=1).run().rows
+    found = tuples(rows.select(text_of(rows, "text"), "none", "prompt"))
+    assert sorted(found) == [("[1.0]", None, "[1.0]"), ("a", None, "a")]
+
+
 def test_nested_json_is_saved_as_parquet_that_any_reader_understands(spark, tmp_path, model):
     records = [
         {"text": "a", "label": 1, "turns": [{"VOID": "x", "a b": 1.5, "any": [1]}], "empty": {}},
@@ -192,7 +203,8 @@ def test_groups_are_capped_deduplicated_and_saved_on_their_own(spark, tmp_path,
     assert len(model.asked()) == 6
 
 
-def test_each_bundle_saves_its_own_columns_and_always_replaces_its_output(spark, tmp_path, model):
+def test_each_bundle_saves_its_own_columns_and_always_replaces_its_output(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(csv_contents, "MAX_COLUMNS", 5)
     job = job_for(spark, tmp_path, model)
 
     def run(*files):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from answerloom import DatasetConfig
 from answerloom.session import local_table
 from answerloom.sources.hub import stage_shards
 from answerloom.sources.loader import load_dataset
-from answerloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from answerloom.storage.scratch import CHECKPOINT_SETTING, materialize, materialize_in_turn, scratch_path
 from answerloom.storage.tables import UpsertTable, VersionedTable
 from tests.support import in_order, tuples
 
@@ -34,6 +35,12 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert sorted(tuples(stored)) == sorted(tuples(stored))
 
 
+def test_only_the_last_of_several_stored_steps_is_kept(spark):
+    rows = materialize_in_turn(spark.range(2), [(name, lambda given: given.union(given)) for name in "abc"])
+    steps = Path(rows.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert (rows.count(), [folder.name[0] for folder in steps.iterdir()]) == (16, ["c"])
+
+
 def test_readers_see_the_old_table_or_the_new_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
