@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from answerloom.llm.mixing import mix_sources
 from answerloom.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_score, standard_ranks
 from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
 from answerloom.queries.common import read_table
-from answerloom.storage.scratch import materialize
+from answerloom.storage.scratch import materialize_in_turn
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +73,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each is written as Parquet, so a failure repeats no earlier one."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    steps = ((name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES)
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
