@@ -6,17 +6,18 @@ and given to exactly one of them.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Literal, NamedTuple, get_args
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.columns import column
 from answerloom.llm.arrays import expand, list_array, offsets_of, opens_run
-from answerloom.llm.bpe import Ranks, TreeCodec
+from answerloom.llm.bpe import SPLIT_PATTERN, Ranks, TreeCodec
 from answerloom.llm.texts import ids_and_texts, small_batches, strings_of
 
 Rule = Literal["largest", "first", "last"]
@@ -24,6 +25,8 @@ Rule = Literal["largest", "first", "last"]
 LINE_ENDS = r"\n+"
 SENTENCE_ENDS = r"[.!?]\s+|\n+"
 
+# The library's pattern matcher overflows its stack on a million spaces. The tree codec gives the same ids.
+_LONGEST_FOR_LIBRARY = 500_000
 _GIVEN_SECTIONS = "array<struct<name: string, start: int, end: int>>"
 _COUNTS = (
     "doc_id long, n_tokens long, n_crossing long, n_outside long, "
@@ -68,12 +71,12 @@ def count_tokens(
     given = (F.lit(None) if section_end else sections).cast(_GIVEN_SECTIONS).alias("sections")
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(vocabulary.value)
+        token_lengths = _token_measure(vocabulary.value)
         for batch in small_batches(batches):
             layouts, counts = [], []
             for text, listed in zip(strings_of(batch["text"]), batch["sections"].to_pylist(), strict=True):
                 layouts.append(_cut_after(section_end, text) if section_end else _tidy(listed or [], len(text)))
-                spans = _character_spans(text, codec.byte_lengths(codec.encode(text)))
+                spans = _character_spans(text, token_lengths(text))
                 counts.append(_attribute(*spans, layouts[-1], rule))
             yield _count_rows(batch["doc_id"], layouts, counts)
 
@@ -102,6 +105,19 @@ def count_field_tokens(
     return count_tokens(joined, ranks, F.col("at"), rule=rule)
 
 
+def _token_measure(ranks: Ranks) -> Callable[[str], np.ndarray]:
+    """A function that encodes a whole text, and returns how many bytes each of its tokens has."""
+    library = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = TreeCodec(ranks)
+
+    def token_lengths(text: str) -> np.ndarray:
+        if len(text) > _LONGEST_FOR_LIBRARY:
+            return codec.byte_lengths(codec.encode(text))
+        return codec.byte_lengths(library.encode_to_numpy(text, disallowed_special=()).tobytes())
+
+    return token_lengths
+
+
 def _cut_after(section_end: re.Pattern, text: str) -> _Sections:
     cuts = np.array(sorted({0, len(text), *(match.end() for match in section_end.finditer(text))}))
     return _Sections([None] * (len(cuts) - 1), cuts[:-1], cuts[1:])

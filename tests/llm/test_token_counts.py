@@ -36,13 +36,17 @@ def test_tokens_go_to_the_section_that_the_rule_names(spark, ranks, library_enco
 
 
 def test_lines_add_up_to_the_whole_text_whatever_it_is(spark, ranks, library_encoding):
-    rows = [*enumerate([*ODD_TEXTS, "a line\n\n" * 30_000]), (None, "no id"), (3, "plain")]
+    rows = [*enumerate([*ODD_TEXTS, "a line\n\n" * 70_000]), (None, "no id"), (3, "plain")]
     counted = count_tokens(documents(spark, rows), ranks).collect()
     found = [(row.doc_id, row.n_tokens, sum(section.n_tokens for section in row.sections)) for row in counted]
     assert_same_rows(found, [(id_, *[len(library_encoding.encode_ordinary(text or ""))] * 2) for id_, text in rows])
     assert count_tokens(documents(spark, []), ranks).collect() == []
 
 
+def test_a_million_spaces_are_counted(spark, ranks):
+    assert count_tokens(documents(spark, [(1, " " * 1_100_000 + "x")]), ranks).first().n_tokens == 1_100_000
+
+
 def test_given_sections_are_sorted_clipped_and_made_disjoint(spark, ranks):
     untidy = [("late", 3, 99), None, ("open", 0, None), ("early", -5, 7)]
     docs = documents(spark, [(1, "one two three", untidy), (2, "one", None)], WITH_SECTIONS)
