@@ -36,7 +36,7 @@ from answerloom.storage.scratch import materialize, materialize_measured
 
 SHINGLES_PER_BUCKET = 1_500_000
 TOKENS_PER_BLOCK = 400_000
-SETS_PER_GROUP = 128
+SETS_PER_GROUP = 256
 # A shingle in this many documents of one batch may be too frequent for one task. The most frequent of them are
 # broadcast with their counts, at 24 bytes each, and their postings are spread over all buckets.
 FREQUENT_IN_BATCH = 4
@@ -59,7 +59,7 @@ def jaccard_classes(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    sets_per_block: int = 1024,
+    sets_per_block: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -165,9 +165,10 @@ def _shared_tokens(docs: DataFrame, shingle_words: int, n_postings: int, frequen
     def count(parcels: pa.Table) -> pa.Table:
         return _tokens_of_bucket(*_POSTINGS.unpack(parcels), _Frequent(*known.value))
 
-    postings = docs.mapInArrow(post, _POSTINGS.schema).groupBy("bucket")
+    postings = _POSTINGS.shuffle(docs, post, n_buckets)
     shares = postings.applyInArrow(count, "doc_id long, n_docs long, token long, owner long, weight long")
-    return shares.groupBy("doc_id", *_TOKEN).agg(F.sum("weight").alias("weight"))
+    # The buckets have summed what they could, so one shuffle serves this sum and all that follows per document.
+    return shares.repartition("doc_id").groupBy("doc_id", *_TOKEN).agg(F.sum("weight").alias("weight"))
 
 
 def _tokens_of_bucket(shingles: np.ndarray, ids: np.ndarray, frequent: _Frequent) -> pa.Table:

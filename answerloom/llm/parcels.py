@@ -4,26 +4,36 @@ A Spark row for every n-gram would cost several times the n-gram itself, in byte
 packed array per field, so that repetitive fields also compress well.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from answerloom.llm.arrays import opens_run
 
 
 class Parcels:
-    """The layout of one kind of record. ``schema`` describes its parcels, which are grouped by ``bucket``."""
+    """The layout of one kind of record."""
 
     def __init__(self, **fields: DTypeLike):
         self._fields = fields
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+
+    def shuffle(
+        self, rows: DataFrame, send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], n_buckets: int
+    ) -> GroupedData:
+        """The parcels that ``send`` packs from the rows, grouped by bucket, each bucket in a task of its own."""
+        schema = ", ".join(["bucket int", *(f"{name} binary" for name in self._fields)])
+        return rows.mapInArrow(send, schema).repartitionById(n_buckets, F.col("bucket")).groupBy("bucket")
 
     def pack(self, hashes: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
         """Deal records into buckets by their unsigned hashes, keeping their order."""
         buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         firsts = np.flatnonzero(opens_run(buckets[order]))
-        parcels = {"bucket": buckets[order[firsts]].astype(np.int64)}
+        parcels = {"bucket": buckets[order[firsts]].astype(np.int32)}
         for (name, dtype), values in zip(self._fields.items(), columns, strict=True):
             dealt = values.astype(dtype, copy=False)[order]
             offsets = (np.append(firsts, len(order)) * dealt.itemsize).astype(np.int32)

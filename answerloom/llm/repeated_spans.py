@@ -115,7 +115,7 @@ def _find_repeats(texts: DataFrame, rule: SpanRule, n_buckets: int) -> DataFrame
         spans = pa.table({"doc_id": ids, "text_hash": text_hashes, "start": starts, "end": ends})
         return spans.take(order[repeats | settled[order]])
 
-    spans = texts.mapInArrow(hash_spans, _SPANS.schema).groupBy("bucket")
+    spans = _SPANS.shuffle(texts, hash_spans, n_buckets)
     return spans.applyInArrow(keep_repeats, "doc_id long, text_hash long, start int, end int")
 
 
