@@ -40,8 +40,8 @@ class SpanRule:
     """A run counts with ``sentences`` sentences and ``words`` words, or with ``passage_words`` words alone."""
 
     sentences: int = 3
-    words: int = 30
-    passage_words: int = 50
+    words: int = 20
+    passage_words: int = 30
 
     def __post_init__(self):
         if min(self.sentences, self.words, self.passage_words) < 1:
