@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerloom.session import map_concurrently
+from answerloom.sinks.part_files import set_ending
 from answerloom.storage.filesystem import FileSystem, partition_names
 
 RECORDS_PER_FILE = 100_000
@@ -31,13 +31,8 @@ def write_arrays(lines: DataFrame, path: str) -> None:
         writer = framed.select("line").write
     # With its closing bracket a full array has one line more, and that is where Spark starts the next file.
     writer.option("maxRecordsPerFile", per_file + 1).text(path)
-
-    # Spark's text writer knows no other ending than its own.
-    files = FileSystem(lines.sparkSession, path)
-    folders = partition_names(files, path).values() if split else [path]
-    parts = [(folder, name) for folder in folders for name in files.list_names(folder) if name.startswith("part-")]
-    moves = [(f"{folder}/{name}", f"{folder}/{name.replace('.txt', '.json')}") for folder, name in parts]
-    map_concurrently(lines.sparkSession, lambda move: files.rename(*move), moves)
+    spark = lines.sparkSession
+    set_ending(spark, partition_names(FileSystem(spark, path), path).values() if split else [path], ".json")
 
 
 def array_records(lines: DataFrame) -> DataFrame:
