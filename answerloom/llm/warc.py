@@ -32,6 +32,7 @@ from answerloom.llm.warc_records import (
     parse_record,
     split_records,
 )
+from answerloom.sinks.part_files import set_ending
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _DERIVATIVES = (
@@ -71,6 +72,7 @@ def write_warc(records: DataFrame, path: str, *, compressed: bool = True, record
     without_end = F.substring(record, F.lit(1), F.octet_length(record) - len(RECORD_END))
     lines = records.where(record.isNotNull()).select(without_end.cast("string"))
     lines.write.text(path, compression="gzip" if compressed else "none", lineSep=RECORD_END.decode())
+    set_ending(records.sparkSession, [path], ".warc")
 
 
 def derive_records(records: DataFrame, *, record_column: str = "record", key_column: str | None = None) -> DataFrame:

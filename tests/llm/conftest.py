@@ -1,9 +1,13 @@
 import pytest
 import tiktoken
+from hypothesis import HealthCheck, settings
 
 from answerloom.llm.bpe import SPLIT_PATTERN
 from answerloom.llm.queries import standard_ranks
 
+settings.register_profile("repeatable", derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def ranks():

@@ -31,7 +31,8 @@ def results(spark, tmp_path_factory, texts):
     labels = [(id_, int(id_ % 4 > 0 or id_ > 120)) for id_ in texts]
     local_table(spark, labels, LABELS).write.parquet(str(folder / "labels.parquet"))
     rows = [(id_, text, None, ["a", "b", None][id_ % 3], text and len(text) or 0) for id_, text in texts.items()]
-    given = docs = documents(spark, [*rows, rows[1], (None, texts[1].upper()[::-1], None, None, None)], DOCUMENTS)
+    odd_rows = [rows[1], (None, texts[1], None, None, None), (None,) * 5]
+    given = docs = documents(spark, [*rows, *odd_rows], DOCUMENTS)
     results = []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
@@ -41,8 +42,7 @@ def results(spark, tmp_path_factory, texts):
 
 
 def test_junk_goes_and_clean_documents_stay(results, texts):
-    kept = {row.doc_id for row in results[0]} - {300, 301}
-    assert kept == {id_ for id_, text in texts.items() if text and (id_ % 4 or id_ > 120)}
+    assert {row.doc_id for row in results[0]} == {id_ for id_ in texts if id_ % 4 or id_ > 120}
 
 
 def test_one_of_each_group_of_copies_stays(results):

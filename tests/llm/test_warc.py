@@ -11,7 +11,6 @@ import pytest
 from answerloom.llm.html_text import Page, read_page
 from answerloom.llm.warc import derive_records, read_warc, write_warc
 from tests.llm.corpus import documents
-from tests.support import part_files
 
 HTML = "Content-Type: text/html; charset=utf-8"
 
@@ -115,5 +114,5 @@ def test_files_are_read_by_length_and_written_byte_for_byte(spark, tmp_path):
     read = read_warc(spark, str(tmp_path / "in"))
     assert sorted(row.record or b"" for row in read.collect()) == sorted([b"", *records * 2])
     write_warc(read, str(tmp_path / "out"))
-    written = (gzip.decompress(part.read_bytes()) for part in part_files(tmp_path / "out"))
+    written = (gzip.decompress(part.read_bytes()) for part in sorted(tmp_path.glob("out/part-*.warc.gz")))
     assert b"".join(written) == b"".join(records * 2)
