@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, cut repeats, mix the sources, encode.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns that they were given.
+Each stage takes the documents that the one before it kept. All but the last return the columns that they were given,
+whatever further ones these include. Every stage reads whole texts, breaks ties towards the smaller ``doc_id``, and
+turns an empty table into an empty one.
 """
 
 from functools import partial
