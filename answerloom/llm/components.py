@@ -1,5 +1,7 @@
 """Turning the links that tasks find into link counts and connected components, without ever listing all pairs."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,19 +12,23 @@ from answerloom.storage.scratch import materialize, materialize_measured
 FINDINGS = "id long, n_links long, root long"
 
 
-def summarize_links(ids: np.ndarray, n_copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Reduce one task's links, given as places in ``ids``, to one ``FINDINGS`` row for each linked member.
+def summarize_links(ids: np.ndarray, n_copies: np.ndarray, links: Iterable[Sequence[np.ndarray]]) -> pa.Table:
+    """Reduce a task's links, which come in batches of places in ``ids``, to a ``FINDINGS`` row per linked member.
 
-    It says how many rows the member is linked with, copies included, and the smallest id it reaches in this task.
+    A row says how many rows the member is linked with, copies included, and the smallest id it reaches in this task.
     """
-    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    n_links = np.bincount(ends, n_copies[partners], len(ids)).astype(np.int64)
-    by_id = np.argsort(ids)
-    reached = np.argsort(by_id)
-    while (reached[left] != reached[right]).any():
-        np.minimum.at(reached, ends, reached[partners])
-        reached = reached[by_id[reached]]
-    return pa.table({"id": ids, "n_links": n_links, "root": ids[by_id[reached]]}).filter(n_links > 0)
+    ascending, ranks = np.unique(ids, return_inverse=True)
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for left, right in links:
+        np.add.at(n_links, left, n_copies[right])
+        np.add.at(n_links, right, n_copies[left])
+        left, right = ranks[left], ranks[right]
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+    return pa.table({"id": ids, "n_links": n_links, "root": ascending[roots[ranks]]}).filter(n_links > 0)
 
 
 def link_classes(representatives: DataFrame, findings: DataFrame) -> DataFrame:

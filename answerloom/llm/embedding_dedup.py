@@ -209,7 +209,7 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
             found[queries[asking], nodes[hits]] = True
     left, right = np.nonzero(np.triu(found | found.T, 1) & ~_share_earlier_cell(tile))
     verified = pair_products(exact, exact, left, right) >= min_cosine
-    return summarize_links(ids, tile["n_copies"].to_numpy(), left[verified], right[verified])
+    return summarize_links(ids, tile["n_copies"].to_numpy(), [(left[verified], right[verified])])
 
 
 def _share_earlier_cell(tile: pa.Table) -> np.ndarray:

@@ -228,7 +228,7 @@ def _join_in_tries(sets: DataFrame, n_groups: int, similarity: Fraction, sets_pe
         sizes = members["n_shingles"].to_numpy()
         trie = SetTrie(ordered_sets, sizes, weights[vocabulary], np.flatnonzero(blocks == high))
         pairs = trie.similar_pairs(np.flatnonzero(blocks == low), similarity, groups[vocabulary] == group)
-        return summarize_links(members["id"].to_numpy(), members["n_copies"].to_numpy(), *pairs)
+        return summarize_links(members["id"].to_numpy(), members["n_copies"].to_numpy(), [pairs])
 
     members = sets.select(
         F.explode(F.array_distinct(groups_of("owners"))).alias("group"),

@@ -19,7 +19,7 @@ def test_a_tasks_summary_counts_copies_and_names_the_smallest_id_reached(ids, li
     roots = smallest_reachable(ids, zip(ids[left], ids[right]))
     counts = [n_copies[right[left == at]].sum() + n_copies[left[right == at]].sum() for at in range(10)]
     expected = [{"id": id_, "n_links": count, "root": roots[id_]} for id_, count in zip(ids, counts) if count]
-    assert summarize_links(ids, n_copies, left, right).to_pylist() == expected
+    assert summarize_links(ids, n_copies, [(left[:4], right[:4]), (left[4:], right[4:])]).to_pylist() == expected
 
 
 def test_chains_and_stars_collapse_onto_their_smallest_id(spark):
