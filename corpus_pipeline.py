@@ -5,7 +5,8 @@ whatever further ones these include. Every stage reads whole texts, breaks ties
 turns an empty table into an empty one.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,29 @@ from answerloom.llm.jaccard import drop_near_duplicates
 from answerloom.llm.mixing import mix_sources
 from answerloom.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_score, standard_ranks
 from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
+from answerloom.llm.texts import BATCH_BYTES
 from answerloom.queries.common import read_table
 from answerloom.storage.scratch import materialize_in_turn
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python a few megabytes at a time, which is all that the operators use at once.
+
+    Batches live outside the JVM's heap, and Spark's own size for them adds hundreds of megabytes to an executor.
+    The setting stays, because a stage's result is computed after the stage has returned.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the folder's labels, and drop the documents that it rejects.
 
@@ -28,6 +48,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(quality_score(spark, docs, sf_dir) >= MIN_QUALITY)
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of near duplicates.
 
@@ -36,6 +57,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that stand earlier in the corpus, and bring ``n_chars`` up to date.
 
@@ -58,6 +80,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
+@in_small_batches
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per row of the mix: its packed token ids, and a digest of what they decode to. Null texts are empty."""
     encoded = bpe.encode(docs, standard_ranks(), round_trip=True)
