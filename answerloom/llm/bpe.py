@@ -33,7 +33,10 @@ ID_TYPE = np.dtype("<u4")
 _PIECE = regex.compile(SPLIT_PATTERN)
 _FIRST_BORDER = regex.compile(r"(?<=\S)\s")
 _LAST_BORDER = regex.compile(r"(?<=\S)\s", regex.REVERSE)
-_MAX_REMEMBERED = 400_000
+# Together these keep the memory of a task's encoding below about 100 MB.
+_BATCH_BYTES = 1 << 20
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_WINDOWS = 80_000
 _MAX_REMEMBERED_LENGTH = 64
 
 Ranks = dict[bytes, int]
@@ -64,7 +67,7 @@ def encode(
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(vocabulary.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids = list(map(codec.encode, strings_of(batch["text"])))
             columns = {"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())}
             if round_trip:
@@ -96,7 +99,7 @@ class TreeCodec:
         spellings = dict(zip(ranks.values(), ranks, strict=True))
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._lengths = np.array([len(spellings.get(token, b"")) for token in range(len(self._spellings))])
-        self._pieces = _Memo(_PieceEncoder(ranks, spellings, piece_leaf_size).encode)
+        self._pieces = _Memo(_PieceEncoder(ranks, spellings, piece_leaf_size).encode, _REMEMBERED_PIECES)
         self._leaf_size = leaf_size
 
     def encode(self, text: str) -> bytes:
@@ -140,7 +143,7 @@ class _PieceEncoder:
         self._ranks = ranks
         self._spellings = spellings
         self._leaf_size = leaf_size
-        self._merged = _Memo(lambda data: _merge_by_rank(data, ranks))
+        self._merged = _Memo(lambda data: _merge_by_rank(data, ranks), _REMEMBERED_WINDOWS)
 
     def encode(self, piece: str) -> bytes:
         data = piece.encode()
@@ -185,14 +188,15 @@ def _merge_by_rank(data: bytes, ranks: Ranks) -> Tokens:
 class _Memo(dict):
     """The results of a function for short arguments, forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable, capacity: int):
         super().__init__()
         self._compute = compute
+        self._capacity = capacity
 
     def __missing__(self, key):
         value = self._compute(key)
         if len(key) <= _MAX_REMEMBERED_LENGTH:
-            if len(self) >= _MAX_REMEMBERED:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value
