@@ -8,7 +8,7 @@
 3. Each tile of a group stores one block of sets in a trie and walks it with the other. A pair counts only where
    its first common token is owned, so it is found exactly once. Tiles report link counts and a spanning forest.
 
-Equal sets are joined as one. Shingles are compared by 64-bit hashes.
+Equal sets are joined as one. Shingles and tokens are compared by their hashes.
 """
 
 from collections.abc import Iterator
@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerloom.columns import column
-from answerloom.llm.arrays import find_sorted, mix, offsets_of, opens_run
+from answerloom.llm.arrays import find_sorted, flattened, mix, offsets_of, opens_run
 from answerloom.llm.components import FINDINGS, link_classes, summarize_links
 from answerloom.llm.identity import has_repeated_ids, one_row_per_id, whole_row
 from answerloom.llm.parcels import Parcels
@@ -35,7 +36,8 @@ from answerloom.session import shuffle_partitions
 from answerloom.storage.scratch import materialize, materialize_measured
 
 SHINGLES_PER_BUCKET = 1_500_000
-TOKENS_PER_BLOCK = 400_000
+TOKENS_PER_BLOCK = 250_000
+MAX_BLOCK_GROWTH = 8
 SETS_PER_GROUP = 256
 # A shingle in this many documents of one batch may be too frequent for one task. The most frequent of them are
 # broadcast with their counts, at 24 bytes each, and their postings are spread over all buckets.
@@ -43,7 +45,8 @@ FREQUENT_IN_BATCH = 4
 MAX_FREQUENT_SHINGLES = 1 << 18
 
 _POSTINGS = Parcels(shingle=np.int64, doc_id=np.int64)
-_TOKEN = ["n_docs", "token", "owner"]
+_TOKEN = ["token", "owner"]
+_HASH_BITS = 57
 
 
 class _Frequent(NamedTuple):
@@ -84,9 +87,9 @@ def jaccard_classes(
     distinct = candidates.groupBy("copy_key").agg(
         F.min("doc_id").alias("id"),
         F.count("*").alias("n_copies"),
-        *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "owners")),
+        *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "weights", "owners", "prefix_owners")),
     )
-    distinct, measured = materialize_measured(distinct, "distinct-sets", n_members=F.sum(F.size("owners")))
+    distinct, measured = materialize_measured(distinct, "distinct-sets", n_members=F.sum(F.size("prefix_owners")))
     n_groups = ceil((measured["n_members"] or 1) / SETS_PER_GROUP)
     findings = materialize(_join_in_tries(distinct, n_groups, similarity, sets_per_block), "findings")
     linked = candidates.select("doc_id", "copy_key").join(link_classes(distinct, findings), "copy_key")
@@ -166,13 +169,16 @@ def _shared_tokens(docs: DataFrame, shingle_words: int, n_postings: int, frequen
         return _tokens_of_bucket(*_POSTINGS.unpack(parcels), _Frequent(*known.value))
 
     postings = _POSTINGS.shuffle(docs, post, n_buckets)
-    shares = postings.applyInArrow(count, "doc_id long, n_docs long, token long, owner long, weight long")
+    shares = postings.applyInArrow(count, "doc_id long, token long, owner long, weight long")
     # The buckets have summed what they could, so one shuffle serves this sum and all that follows per document.
     return shares.repartition("doc_id").groupBy("doc_id", *_TOKEN).agg(F.sum("weight").alias("weight"))
 
 
 def _tokens_of_bucket(shingles: np.ndarray, ids: np.ndarray, frequent: _Frequent) -> pa.Table:
-    """Name each shared shingle after the documents that hold it. A frequent one is a token of its own."""
+    """Name each shared shingle after the documents that hold it. A frequent one is a token of its own.
+
+    The top bits of a token hold the magnitude of its count, so sorting tokens puts them in the global order.
+    """
     order = np.argsort(shingles)
     shingles, ids = shingles[order], ids[order]
     firsts = np.flatnonzero(opens_run(shingles))
@@ -184,15 +190,17 @@ def _tokens_of_bucket(shingles: np.ndarray, ids: np.ndarray, frequent: _Frequent
         values[is_frequent] = known[places[is_frequent]]
 
     shared = n_docs > 1
-    described = (np.repeat(values[shared], n_here[shared]) for values in (n_docs, tokens, owners))
+    magnitudes = np.frexp(n_docs[shared] - 1)[1].astype(np.int64)
+    ordered = (magnitudes << _HASH_BITS) | (tokens[shared] & ((1 << _HASH_BITS) - 1))
+    described = (np.repeat(values, n_here[shared]) for values in (ordered, owners[shared]))
     postings = pa.table([ids[np.repeat(shared, n_here)], *described], ["doc_id", *_TOKEN])
     weighted = postings.group_by(postings.column_names, use_threads=False).aggregate([([], "count_all")])
     return weighted.rename_columns({"count_all": "weight"})
 
 
 def _candidate_sets(sizes: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets that share enough to have a partner: their ordered tokens, and the owners of those in the prefix."""
-    from_the_end = Window.partitionBy("doc_id").orderBy(*map(F.desc, _TOKEN))
+    """The sets that share enough to have a partner: their ordered tokens, and the owners in their prefix."""
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("token"))
     tokens = tokens.withColumn("remaining", F.sum("weight").over(from_the_end))
     entries = F.sort_array(F.collect_list(F.struct(*_TOKEN, "weight", "remaining")))
     sets = tokens.groupBy("doc_id").agg(entries.alias("tokens"), F.sum("weight").alias("n_shared"))
@@ -205,8 +213,10 @@ def _candidate_sets(sizes: DataFrame, tokens: DataFrame, similarity: Fraction) -
         "doc_id",
         "n_shingles",
         F.coalesce(contents, F.col("doc_id").cast("string")).alias("copy_key"),
-        F.transform("tokens", lambda token: token.dropFields("remaining")).alias("tokens"),
-        F.array_distinct(prefix["owner"]).alias("owners"),
+        F.col("tokens.token").alias("tokens"),
+        F.col("tokens.weight").cast("array<int>").alias("weights"),
+        F.col("tokens.owner").alias("owners"),
+        F.array_distinct(prefix["owner"]).alias("prefix_owners"),
     )
 
 
@@ -214,28 +224,21 @@ def _join_in_tries(sets: DataFrame, n_groups: int, similarity: Fraction, sets_pe
     def groups_of(owners: str) -> Column:
         return F.transform(owners, lambda owner: F.pmod(F.xxhash64(owner), F.lit(n_groups)))
 
-    def join_tile(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        group, low, high = (part.as_py() for part in key)
+    def join_tile(members: pa.Table) -> pa.Table:
         members = members.sort_by("block")
-        blocks, entries = members["block"].to_numpy(), members["tokens"].combine_chunks()
-        n_docs, tokens, groups, weights = (values.to_numpy() for values in entries.flatten().flatten())
-        order = np.lexsort((tokens, n_docs))
-        is_new = opens_run(tokens[order])
-        ranks = (np.cumsum(is_new) - 1)[np.argsort(order)]
-        ordered_sets = np.split(ranks, offsets_of(entries.value_lengths().to_numpy())[1:-1])
-
-        vocabulary = order[is_new]
-        sizes = members["n_shingles"].to_numpy()
-        trie = SetTrie(ordered_sets, sizes, weights[vocabulary], np.flatnonzero(blocks == high))
-        pairs = trie.similar_pairs(np.flatnonzero(blocks == low), similarity, groups[vocabulary] == group)
-        return summarize_links(members["id"].to_numpy(), members["n_copies"].to_numpy(), [pairs])
-
-    members = sets.select(
-        F.explode(F.array_distinct(groups_of("owners"))).alias("group"),
-        "id",
-        "n_copies",
-        "n_shingles",
-        F.arrays_zip("tokens.n_docs", "tokens.token", groups_of("tokens.owner"), "tokens.weight").alias("tokens"),
-    )
+        tokens, counts = flattened(members["tokens"])
+        weights, owned = (flattened(members[name])[0] for name in ("weights", "owned"))
+        _, firsts, ranks = np.unique(tokens, return_index=True, return_inverse=True)
+        ordered_sets, sizes = np.split(ranks, offsets_of(counts)[1:-1]), members["n_shingles"].to_numpy()
+        probes, stored = (np.flatnonzero(pc.equal(members["block"], members[side])) for side in ("low", "high"))
+        trie = SetTrie(ordered_sets, sizes, weights[firsts].astype(np.int64), stored)
+        walks = np.array_split(probes, len(probes) // sets_per_block or 1)
+        links = (trie.similar_pairs(together, similarity, owned[firsts]) for together in walks)
+        return summarize_links(members["id"].to_numpy(), members["n_copies"].to_numpy(), links)
+
+    placed = sets.withColumn("groups", groups_of("owners"))
+    placed = placed.withColumn("group", F.explode(F.array_distinct(groups_of("prefix_owners"))))
+    owned = F.transform("groups", lambda group: group == F.col("group"))
+    members = placed.select("group", "id", "n_copies", "n_shingles", "tokens", "weights", owned.alias("owned"))
     load = F.greatest(F.lit(1 / sets_per_block), F.least(F.size("tokens") / TOKENS_PER_BLOCK, F.lit(1)))
-    return by_tile(with_blocks(members, "group", load), "group").applyInArrow(join_tile, FINDINGS)
+    return by_tile(with_blocks(members, "group", load, MAX_BLOCK_GROWTH), "group").applyInArrow(join_tile, FINDINGS)

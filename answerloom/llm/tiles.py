@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from answerloom.storage.scratch import materialize
 
+# Every member is copied once per block, so beyond this many it pays to make the blocks larger.
+_FEW_BLOCKS = 8
 
-def with_blocks(members: DataFrame, group: str, load: Column) -> DataFrame:
+
+def with_blocks(members: DataFrame, group: str, load: Column, max_growth: int = 1) -> DataFrame:
     """Cut each group into ``n_blocks`` by the hash of ``id``. ``load`` is the share of a block that a row takes up.
 
-    The sizes are stored first, which leaves adaptive execution free to split the join on a very large group.
+    The blocks of a very large group take up to ``max_growth`` times as much. The sizes are stored first, which
+    leaves adaptive execution free to split the join on such a group.
     """
-    sizes = materialize(members.groupBy(group).agg(F.ceil(F.sum(load)).cast("int").alias("n_blocks")), "blocks")
+    n_blocks = F.ceil(F.greatest(F.least(F.sum(load), F.lit(_FEW_BLOCKS)), F.sum(load) / max_growth))
+    sizes = materialize(members.groupBy(group).agg(n_blocks.cast("int").alias("n_blocks")), "blocks")
     return members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("id", group), "n_blocks").cast("int"))
 
 

@@ -61,7 +61,7 @@ def test_the_trie_finds_similar_pairs_whose_first_common_token_it_owns(given_set
     assert sorted(found.T.tolist()) == expected
 
 
-@pytest.mark.parametrize(("n", "threshold", "sets_per_block", "n_frequent"), [(5, 0.8, 1024, 1000), (2, 0.9, 16, 20)])
+@pytest.mark.parametrize(("n", "threshold", "sets_per_block", "n_frequent"), [(5, 0.8, 1024, 1000), (2, 0.9, 4, 20)])
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, monkeypatch, n, threshold, sets_per_block, n_frequent):
     monkeypatch.setattr(jaccard, "MAX_FREQUENT_SHINGLES", n_frequent)
     generator = random.Random(n)
