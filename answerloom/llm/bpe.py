@@ -2,20 +2,20 @@
 
 Encodings form a monoid: the encoding of two neighbouring strings follows from their own encodings by encoding
 only a window around the seam again. So a text is halved down to small leaves, and the halves are joined on the
-way up. The same happens to the bytes of each piece of the split pattern, which keeps even a piece of a million
-bytes close to linear time. The window grows until the tokens outside it provably stay as they are:
+way up. The window grows up to white space that follows another character: the split pattern starts a piece there
+whatever stands before or after, and no merge crosses pieces, so the tokens outside provably stay as they are.
 
-* In a text, up to white space that follows another character. The split pattern starts a piece there whatever
-  stands before or after, and no merge crosses pieces.
-* In a piece, until the window's outermost tokens come out unchanged. A token sequence is the encoding of its
-  bytes exactly if each adjacent pair is, and every pair then stood side by side in some encoding already.
+The bytes of each piece are reduced in a tree of their own; see :mod:`answerloom.llm.piece_merging`. Decoding
+concatenates the bytes of both halves.
 """
 
 import base64
-import heapq
-import struct
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.columns import column
+from answerloom.llm.piece_merging import PieceEncoder, Ranks
 from answerloom.llm.texts import ids_and_texts, small_batches, strings_of
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
@@ -31,16 +32,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = regex.compile(SPLIT_PATTERN)
+# On ASCII the standard library's matcher finds the same pieces, faster.
+_ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 _FIRST_BORDER = regex.compile(r"(?<=\S)\s")
 _LAST_BORDER = regex.compile(r"(?<=\S)\s", regex.REVERSE)
 # Together these keep the memory of a task's encoding below about 100 MB.
 _BATCH_BYTES = 1 << 20
 _REMEMBERED_PIECES = 400_000
-_REMEMBERED_WINDOWS = 80_000
-_MAX_REMEMBERED_LENGTH = 64
-
-Ranks = dict[bytes, int]
-Tokens = tuple[int, ...]
+_LONGEST_REMEMBERED = 64
 
 
 def load_ranks(path: str | Path) -> Ranks:
@@ -68,7 +67,7 @@ def encode(
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(vocabulary.value)
         for batch in small_batches(batches, _BATCH_BYTES):
-            ids = list(map(codec.encode, strings_of(batch["text"])))
+            ids = codec.encode_all(strings_of(batch["text"]))
             columns = {"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())}
             if round_trip:
                 columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
@@ -92,30 +91,43 @@ def decode(encoded: DataFrame, ranks: Ranks, *, id_column: str = "doc_id", ids_c
     return encoded.select(column(id_column).alias("doc_id"), decode_ids(column(ids_column)).alias("decoded"))
 
 
+class _Seam(NamedTuple):
+    """A text as its two halves, with the ``tail`` of the left and the ``head`` of the right that make up the window."""
+
+    left: "_Seam | str"
+    right: "_Seam | str"
+    tail: str
+    head: str
+
+
+def _join(tree: _Seam | str, encoded: dict[str, bytes]) -> bytes:
+    """The ids of a tree: those of its halves, with the window's in place of the tail's and the head's."""
+    if isinstance(tree, str):
+        return encoded[tree]
+    before = _join(tree.left, encoded).removesuffix(encoded[tree.tail])
+    after = _join(tree.right, encoded).removeprefix(encoded[tree.head])
+    return before + encoded[tree.tail + tree.head] + after
+
+
 class TreeCodec:
-    """Turns one text into packed ids and back. The leaf sizes affect only the speed."""
+    """Turns texts into packed ids and back. The leaf sizes affect only the speed."""
 
     def __init__(self, ranks: Ranks, leaf_size: int = 2048, piece_leaf_size: int = 8):
         spellings = dict(zip(ranks.values(), ranks, strict=True))
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._lengths = np.array([len(spellings.get(token, b"")) for token in range(len(self._spellings))])
-        self._pieces = _Memo(_PieceEncoder(ranks, spellings, piece_leaf_size).encode, _REMEMBERED_PIECES)
-        self._leaf_size = leaf_size
+        self._ranks, self._leaf_size, self._piece_leaf_size = ranks, leaf_size, piece_leaf_size
+        self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if len(text) <= self._leaf_size or not _FIRST_BORDER.search(text):
-            return self._encode_pieces(text)
-        left, right = text[: len(text) // 2], text[len(text) // 2 :]
-        return self.join(left, self.encode(left), right, self.encode(right))
+        return self.encode_all([text])[0]
 
-    def join(self, left: str, left_ids: bytes, right: str, right_ids: bytes) -> bytes:
-        """The ids of ``left + right``, given those of each."""
-        opening, closing = _LAST_BORDER.search(left), _FIRST_BORDER.search(right)
-        tail = left[opening.start() :] if opening else left
-        head = right[: closing.start()] if closing else right
-        before = left_ids[: len(left_ids) - len(self._encode_pieces(tail))]
-        after = right_ids[len(self._encode_pieces(head)) :]
-        return before + self._encode_pieces(tail + head) + after
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Encoding many texts together lets all of their new pieces share the steps of one reduction."""
+        stretches: set[str] = set()
+        trees = [self._halve(text, stretches.update) for text in texts]
+        encoded = dict(zip(stretches, self._encode_stretches(stretches), strict=True))
+        return [_join(tree, encoded) for tree in trees]
 
     def decode(self, ids: bytes) -> bytes:
         n_ids = len(ids) // ID_TYPE.itemsize
@@ -132,71 +144,33 @@ class TreeCodec:
         """How many bytes of the text each token stands for."""
         return self._lengths[np.frombuffer(ids, ID_TYPE)]
 
-    def _encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text, concurrent=False)))
-
-
-class _PieceEncoder:
-    """The tree reduction over the bytes of one piece."""
-
-    def __init__(self, ranks: Ranks, spellings: dict[int, bytes], leaf_size: int):
-        self._ranks = ranks
-        self._spellings = spellings
-        self._leaf_size = leaf_size
-        self._merged = _Memo(lambda data: _merge_by_rank(data, ranks), _REMEMBERED_WINDOWS)
-
-    def encode(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (self._ranks[data],) if data in self._ranks else self._reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *tokens)
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= self._leaf_size:
-            return self._merged[data]
-        return self._join(self._reduce(data[: len(data) // 2]), self._reduce(data[len(data) // 2 :]))
-
-    def _join(self, left: Tokens, right: Tokens) -> Tokens:
-        n_left = n_right = 1
-        while True:
-            window = self._merged[b"".join(map(self._spellings.__getitem__, left[-n_left:] + right[:n_right]))]
-            left_stable = n_left >= len(left) or window[0] == left[-n_left]
-            right_stable = n_right >= len(right) or window[-1] == right[n_right - 1]
-            if left_stable and right_stable:
-                return left[:-n_left] + window + right[n_right:]
-            n_left *= 1 if left_stable else 2
-            n_right *= 1 if right_stable else 2
-
-
-def _merge_by_rank(data: bytes, ranks: Ranks) -> Tokens:
-    """Starting from single bytes, keep merging the leftmost adjacent pair of the lowest rank."""
-    size = len(data)
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := ranks.get(data[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := ranks.get(data[start_before[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, start_before[start], start, end))
-        if end < size and (rank := ranks.get(data[start : end_of[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, end, end_of[end]))
-    return tuple([ranks[data[start:end]] for start, end in enumerate(end_of[:size]) if end])
-
-
-class _Memo(dict):
-    """The results of a function for short arguments, forgotten all at once when there are too many."""
-
-    def __init__(self, compute: Callable, capacity: int):
-        super().__init__()
-        self._compute = compute
-        self._capacity = capacity
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= _MAX_REMEMBERED_LENGTH:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
+    def _halve(self, text: str, need: Callable[[list[str]], None]) -> _Seam | str:
+        """The tree of a text. ``need`` is told the leaves and windows whose encodings it takes to join it."""
+        if len(text) <= self._leaf_size or not _FIRST_BORDER.search(text):
+            need([text])
+            return text
+        left, right = text[: len(text) // 2], text[len(text) // 2 :]
+        opening, closing = _LAST_BORDER.search(left), _FIRST_BORDER.search(right)
+        tail = left[opening.start() :] if opening else left
+        head = right[: closing.start()] if closing else right
+        need([tail, head, tail + head])
+        return _Seam(self._halve(left, need), self._halve(right, need), tail, head)
+
+    def _encode_stretches(self, stretches: Iterable[str]) -> list[bytes]:
+        """Split each stretch into its pieces, of which those seen recently need no merging."""
+        known = self._known
+        if len(known) > _REMEMBERED_PIECES:
+            known.clear()
+        split = [_ASCII_PIECE.findall(it) if it.isascii() else _PIECE.findall(it, concurrent=False) for it in stretches]
+        new = list(set(chain.from_iterable(split)).difference(known))
+        ids, offsets = self._piece_encoder.encode(list(map(str.encode, new)))
+        packed, borders = ids.astype(ID_TYPE).tobytes(), (offsets * ID_TYPE.itemsize).tolist()
+        known.update(zip(new, [packed[start:end] for start, end in pairwise(borders)], strict=True))
+        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece in [piece for piece in new if len(piece) > _LONGEST_REMEMBERED]:
+            del known[piece]
+        return encoded
+
+    @cached_property
+    def _piece_encoder(self) -> PieceEncoder:
+        return PieceEncoder(self._ranks, self._piece_leaf_size)

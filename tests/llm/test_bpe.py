@@ -46,7 +46,7 @@ def test_joining_is_right_for_any_order_of_merges(tokens, text):
 
 
 def test_every_row_survives_a_round_trip(spark, ranks, library_encoding):
-    long_texts = ["a" * 20_001, "x" + " " * 10_001 + "y", "many short words " * 30_000]
+    long_texts = ["a" * 20_001, " " + "ab" * 3000, "x" + " " * 10_001 + "y", "many short words " * 30_000]
     rows = [*enumerate([*ODD_TEXTS, *long_texts]), (None, "no id"), (3, "plain"), (3, "plain")]
     encoded = bpe.encode(documents(spark, rows), ranks)
     ids = [(id_, library_encoding.encode_ordinary(text or "")) for id_, text in rows]
