@@ -10,7 +10,6 @@ concatenates the bytes of both halves.
 """
 
 import base64
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain, pairwise
@@ -25,15 +24,11 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import column
 from answerloom.llm.piece_merging import PieceEncoder, Ranks
+from answerloom.llm.splitting import Splitter, library_splitter
 from answerloom.llm.texts import ids_and_texts, small_batches, strings_of
 
-# The split pattern that belongs to the public 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-_PIECE = regex.compile(SPLIT_PATTERN)
-# On ASCII the standard library's matcher finds the same pieces, faster.
-_ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 _FIRST_BORDER = regex.compile(r"(?<=\S)\s")
 _LAST_BORDER = regex.compile(r"(?<=\S)\s", regex.REVERSE)
 # Together these keep the memory of a task's encoding below about 100 MB.
@@ -62,10 +57,10 @@ def encode(
     Each input row gives one row, also if it is repeated or has a null id, and an empty table gives none. A null
     text is empty and has no tokens. Of equally ranked merges the leftmost comes first. Other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary, splitter = docs.sparkSession.sparkContext.broadcast(ranks), library_splitter()
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(vocabulary.value)
+        codec = TreeCodec(vocabulary.value, splitter)
         for batch in small_batches(batches, _BATCH_BYTES):
             ids = codec.encode_all(strings_of(batch["text"]))
             columns = {"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())}
@@ -80,11 +75,11 @@ def encode(
 
 def decode(encoded: DataFrame, ranks: Ranks, *, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """The bytes that packed ids stand for: ``doc_id`` and ``decoded``, null for null ids. Unknown ids fail."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary, splitter = encoded.sparkSession.sparkContext.broadcast(ranks), library_splitter()
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = TreeCodec(vocabulary.value)
+        codec = TreeCodec(vocabulary.value, splitter)
         for batch in batches:
             yield pa.array([None if ids is None else codec.decode(ids) for ids in batch.to_pylist()], pa.binary())
 
@@ -112,11 +107,12 @@ def _join(tree: _Seam | str, encoded: dict[str, bytes]) -> bytes:
 class TreeCodec:
     """Turns texts into packed ids and back. The leaf sizes affect only the speed."""
 
-    def __init__(self, ranks: Ranks, leaf_size: int = 2048, piece_leaf_size: int = 8):
+    def __init__(self, ranks: Ranks, splitter: Splitter, leaf_size: int = 2048, piece_leaf_size: int = 8):
         spellings = dict(zip(ranks.values(), ranks, strict=True))
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._lengths = np.array([len(spellings.get(token, b"")) for token in range(len(self._spellings))])
-        self._ranks, self._leaf_size, self._piece_leaf_size = ranks, leaf_size, piece_leaf_size
+        self._ranks, self._splitter = ranks, splitter
+        self._leaf_size, self._piece_leaf_size = leaf_size, piece_leaf_size
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -161,7 +157,7 @@ class TreeCodec:
         known = self._known
         if len(known) > _REMEMBERED_PIECES:
             known.clear()
-        split = [_ASCII_PIECE.findall(it) if it.isascii() else _PIECE.findall(it, concurrent=False) for it in stretches]
+        split = list(map(self._splitter.split, stretches))
         new = list(set(chain.from_iterable(split)).difference(known))
         ids, offsets = self._piece_encoder.encode(list(map(str.encode, new)))
         packed, borders = ids.astype(ID_TYPE).tobytes(), (offsets * ID_TYPE.itemsize).tolist()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from answerloom.columns import column
 from answerloom.llm.arrays import expand, list_array, offsets_of, opens_run
-from answerloom.llm.bpe import SPLIT_PATTERN, Ranks, TreeCodec
+from answerloom.llm.bpe import Ranks, TreeCodec
+from answerloom.llm.splitting import SPLIT_PATTERN, Splitter, library_splitter
 from answerloom.llm.texts import ids_and_texts, small_batches, strings_of
 
 Rule = Literal["largest", "first", "last"]
@@ -66,12 +67,12 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}, not {rule!r}")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary, splitter = docs.sparkSession.sparkContext.broadcast(ranks), library_splitter()
     section_end = re.compile(sections) if isinstance(sections, str) else None
     given = (F.lit(None) if section_end else sections).cast(_GIVEN_SECTIONS).alias("sections")
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_lengths = _token_measure(vocabulary.value)
+        token_lengths = _token_measure(vocabulary.value, splitter)
         for batch in small_batches(batches):
             layouts, counts = [], []
             for text, listed in zip(strings_of(batch["text"]), batch["sections"].to_pylist(), strict=True):
@@ -105,10 +106,10 @@ def count_field_tokens(
     return count_tokens(joined, ranks, F.col("at"), rule=rule)
 
 
-def _token_measure(ranks: Ranks) -> Callable[[str], np.ndarray]:
+def _token_measure(ranks: Ranks, splitter: Splitter) -> Callable[[str], np.ndarray]:
     """A function that encodes a whole text, and returns how many bytes each of its tokens has."""
     library = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    codec = TreeCodec(ranks)
+    codec = TreeCodec(ranks, splitter)
 
     def token_lengths(text: str) -> np.ndarray:
         if len(text) > _LONGEST_FOR_LIBRARY:

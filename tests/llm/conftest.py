@@ -2,8 +2,8 @@ import pytest
 import tiktoken
 from hypothesis import HealthCheck, settings
 
-from answerloom.llm.bpe import SPLIT_PATTERN
 from answerloom.llm.queries import standard_ranks
+from answerloom.llm.splitting import SPLIT_PATTERN
 
 settings.register_profile("repeatable", derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("repeatable")

@@ -1,3 +1,4 @@
+import sys
 from hashlib import sha256
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from answerloom.llm import bpe
 from answerloom.llm.queries import token_round_trip
+from answerloom.llm.splitting import SPLIT_PATTERN, library_splitter
 from tests.compare import assert_same_rows, connect, data_dir
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import plan_of
@@ -24,7 +26,7 @@ def packed(ids):
 
 @pytest.fixture(scope="module")
 def deep_trees(ranks):
-    return [bpe.TreeCodec(ranks, leaf_size, piece_leaf_size) for leaf_size, piece_leaf_size in ((1, 1), (7, 3))]
+    return [bpe.TreeCodec(ranks, library_splitter(), *leaf_sizes) for leaf_sizes in ((1, 1), (7, 3))]
 
 
 @settings(deadline=None, max_examples=500)
@@ -42,7 +44,19 @@ def test_joining_is_right_for_any_order_of_merges(tokens, text):
     spellings = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(spellings)}
     library = tiktoken.Encoding("test", pat_str="[ab]+", mergeable_ranks=ranks, special_tokens={})
-    assert bpe.TreeCodec(ranks, piece_leaf_size=1).encode(text) == packed(library.encode_ordinary(text))
+    codec = bpe.TreeCodec(ranks, library_splitter(), piece_leaf_size=1)
+    assert codec.encode(text) == packed(library.encode_ordinary(text))
+
+
+@pytest.mark.parametrize("neighbour", ["a", "1", "!"])
+def test_every_character_joins_the_same_neighbours_as_in_the_library(neighbour):
+    spellings = [start + bytes([byte]) for start in (b"", neighbour.encode()) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(spellings)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    code_points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode, 101)]
+    text = "".join(f"{neighbour}{chr(code_point)}\n" for code_point in code_points)
+    ids = np.frombuffer(bpe.TreeCodec(ranks, library_splitter()).encode(text), bpe.ID_TYPE)
+    np.testing.assert_array_equal(ids, library.encode_ordinary(text))
 
 
 def test_every_row_survives_a_round_trip(spark, ranks, library_encoding):
