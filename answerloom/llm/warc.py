@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from answerloom.columns import column
+from answerloom.columns import column, with_evaluated
 from answerloom.llm.html_text import Page, read_page
 from answerloom.llm.texts import BATCH_BYTES
 from answerloom.llm.warc_records import (
+    GZIP_MAGIC,
+    MEMBER_END,
     RECORD_END,
     Message,
     decode_text,
@@ -29,6 +31,7 @@ from answerloom.llm.warc_records import (
     digest_of,
     entity_body,
     format_record,
+    gzip_member,
     parse_record,
     split_records,
 )
@@ -67,12 +70,23 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, *, compressed: bool = True, record_column: str = "record") -> None:
-    """Write the non-null records to a new folder in which each part file is a complete WARC file."""
-    record = column(record_column)
-    without_end = F.substring(record, F.lit(1), F.octet_length(record) - len(RECORD_END))
-    lines = records.where(record.isNotNull()).select(without_end.cast("string"))
-    lines.write.text(path, compression="gzip" if compressed else "none", lineSep=RECORD_END.decode())
-    set_ending(records.sparkSession, [path], ".warc")
+    """Write the non-null records to a new folder in which each part file is a complete WARC file.
+
+    Records are compressed one by one, as archive tools expect, so that each can be read from its offset alone.
+    """
+
+    @F.arrow_udf("binary")
+    def compress(whole: pa.Array) -> pa.Array:
+        return pa.array([None if raw is None else gzip_member(raw) for raw in whole.to_pylist()], pa.binary())
+
+    present = records.select(column(record_column).cast("binary").alias("record")).dropna()
+    if compressed:
+        present = with_evaluated(present, "member", compress("record")).select(F.col("member").alias("record"))
+    # The text writer ends every row with a separator, so it is given the bytes with which all rows end anyway.
+    end = MEMBER_END if compressed else RECORD_END
+    without_end = F.substring("record", F.lit(1), F.octet_length("record") - len(end))
+    present.select(without_end.cast("string")).write.text(path, compression="none", lineSep=end.decode())
+    set_ending(records.sparkSession, [path], ".warc.gz" if compressed else ".warc")
 
 
 def derive_records(records: DataFrame, *, record_column: str = "record", key_column: str | None = None) -> DataFrame:
@@ -174,7 +188,7 @@ def _linked_record(source: Message, capture: _Capture, warc_type: str, content_t
 def _records_in(content: pa.Buffer) -> Iterator[bytes | None]:
     stream = io.BufferedReader(pa.BufferReader(content))
     try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
+        yield from split_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 

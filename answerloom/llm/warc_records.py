@@ -1,6 +1,8 @@
 """Reading and writing a single WARC record (ISO 28500), and the HTTP response inside one."""
 
 import base64
+import codecs
+import gzip
 import hashlib
 import re
 import zlib
@@ -8,6 +10,9 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 RECORD_END = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b"
+# A gzip member ends with the highest byte of its content's size, which is zero below 16 MiB.
+MEMBER_END = b"\0"
 # A payload that inflates beyond this is reported as a fault instead of exhausting the task's memory.
 MAX_INFLATED_BYTES = 128 << 20
 
@@ -17,6 +22,11 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,8})[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHARSET_PRESCAN_BYTES = 1024
+# The charsets that pages declare, and the wider ones that browsers read them in.
+_READ_AS = {
+    "ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254",
+    "gb2312": "gb18030", "gbk": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949",
+}
 
 
 class Message:
@@ -60,6 +70,12 @@ def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> byt
     return b"".join(["\r\n".join(lines).encode(), RECORD_END, block, RECORD_END])
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A record compressed on its own. An empty member follows a very large one, so that all end in ``MEMBER_END``."""
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member if member.endswith(MEMBER_END) else member + gzip.compress(b"", mtime=0)
+
+
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
     """The records of a file, by their declared lengths. Damaged stretches come out as they are, never dropped."""
     head: list[bytes] = []
@@ -106,19 +122,41 @@ def entity_body(response: Message) -> bytes:
 
 
 def decode_text(entity: bytes, content_type: str, content_encoding: str) -> str:
-    """Inflate a body and read it in its declared charset, else as UTF-8. Raises ``ValueError`` with the fault."""
+    """Inflate a body and read it by its byte-order mark, else in its declared charset, else as UTF-8.
+
+    Raises ``ValueError`` with the name of the fault.
+    """
     if content_encoding.lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            entity = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(entity, MAX_INFLATED_BYTES + 1)
-        except zlib.error:
-            raise ValueError("bad_compression") from None
-        if len(entity) > MAX_INFLATED_BYTES:
-            raise ValueError("inflates_too_far")
+        entity = entity and _inflate(entity, may_be_bare=content_encoding.lower() == "deflate")
     elif content_encoding.lower() not in ("", "identity"):
         raise ValueError("unknown_content_encoding")
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(entity, 0, _CHARSET_PRESCAN_BYTES)
     try:
-        text = entity.decode(declared[1].decode() if declared else "utf-8", "replace")
+        return entity.decode(_charset(entity, content_type), "replace")
     except (LookupError, UnicodeError):
-        text = entity.decode("utf-8", "replace")
-    return text.removeprefix("\N{BYTE ORDER MARK}")
+        return entity.decode("utf-8", "replace")
+
+
+def _inflate(entity: bytes, may_be_bare: bool) -> bytes:
+    """The content of a gzip or zlib stream. Many servers send ``deflate`` bare, without the zlib header."""
+    has_zlib_header = entity[0] & 0x0F == zlib.DEFLATED and int.from_bytes(entity[:2]) % 31 == 0
+    is_bare = may_be_bare and not has_zlib_header and not entity.startswith(GZIP_MAGIC)
+    stream = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+    try:
+        inflated = stream.decompress(entity, MAX_INFLATED_BYTES + 1)
+    except zlib.error:
+        raise ValueError("bad_compression") from None
+    if len(inflated) > MAX_INFLATED_BYTES:
+        raise ValueError("inflates_too_far")
+    if not stream.eof:
+        raise ValueError("payload_cut_off")
+    return inflated
+
+
+def _charset(entity: bytes, content_type: str) -> str:
+    if entity.startswith(codecs.BOM_UTF8):
+        return "utf-8-sig"
+    if entity.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(entity, 0, _CHARSET_PRESCAN_BYTES)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return _READ_AS.get(name, name)

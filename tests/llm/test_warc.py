@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from email.parser import BytesHeaderParser
 
 import pytest
@@ -84,6 +85,11 @@ def test_payloads_are_unchunked_inflated_and_decoded_whole(spark):
         response(3, b" <p>\xff", "Content-Type: text/plain; charset=unheard-of"): " <p>\N{REPLACEMENT CHARACTER}",
         response(4, b"", HTML): "",
         response(5, b"<p>line" * 200_000, HTML): "\n".join(["line"] * 200_000),
+        response(6, zlib.compress(b"wrapped"), HTML, "Content-Encoding: deflate"): "wrapped",
+        response(7, zlib.compress(b"bare", wbits=-zlib.MAX_WBITS), HTML, "Content-Encoding: deflate"): "bare",
+        response(8, b"", HTML, "Content-Encoding: gzip"): "",
+        response(9, "<p>marked".encode("utf-16"), HTML): "marked",
+        response(10, b"5 \x80", "Content-Type: text/html; charset=ISO-8859-1"): "5 \N{EURO SIGN}",
     }
     conversions = [row for row in derive(spark, texts) if row.warc_type == "conversion"]
     assert [opened(row.record)[1].decode() for row in conversions] == list(texts.values())
@@ -91,6 +97,7 @@ def test_payloads_are_unchunked_inflated_and_decoded_whole(spark):
 
 
 def test_odd_records_are_reported_and_stop_nothing(spark):
+    half_packed = gzip.compress(b"<p>the rest of this page never arrived")[:30]
     cases = {
         None: [(None, None, "not_a_record")],
         b"": [(None, None, "not_a_record")],
@@ -99,6 +106,7 @@ def test_odd_records_are_reported_and_stop_nothing(spark):
         response(2, b"", warc_type="request"): [],
         response(3, b"\x89PNG", "Content-Type: image/png", payload=b"other"): [("metadata", False, None)],
         response(4, b"plain", HTML, "Content-Encoding: gzip"): [("metadata", True, "bad_compression")],
+        response(5, half_packed, HTML, "Content-Encoding: gzip"): [("metadata", True, "payload_cut_off")],
     }
     found = [(row.warc_type, row.source_digests_match, row.problem) for row in derive(spark, cases)]
     assert found == sum(cases.values(), [])
@@ -116,3 +124,17 @@ def test_files_are_read_by_length_and_written_byte_for_byte(spark, tmp_path):
     write_warc(read, str(tmp_path / "out"))
     written = (gzip.decompress(part.read_bytes()) for part in sorted(tmp_path.glob("out/part-*.warc.gz")))
     assert b"".join(written) == b"".join(records * 2)
+    write_warc(read, str(tmp_path / "plain"), compressed=False)
+    assert b"".join(part.read_bytes() for part in sorted(tmp_path.glob("plain/part-*.warc"))) == b"".join(records * 2)
+
+
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(1, b"small", HTML), response(2, b"large " * 3_000_000, HTML), response(3, b"", HTML)]
+    write_warc(documents(spark, enumerate(records), "number int, record binary").coalesce(1), str(tmp_path / "out"))
+    (part,) = tmp_path.glob("out/part-*.warc.gz")
+    members, rest = [], part.read_bytes()
+    while rest:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(stream.decompress(rest))
+        rest = stream.unused_data
+    assert [sha1(member) for member in members if member] == list(map(sha1, records))
