@@ -21,6 +21,8 @@ from answerloom.storage.scratch import materialize_counted
 
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLE = 1 << 53
+# Bounds are held for this many queries at a time, so a block can be large and a shard travels to few of them.
+_QUERIES_PER_READING = 256
 
 
 def top_k_search(
@@ -31,7 +33,7 @@ def top_k_search(
     scale: int = 1024,
     exclude_own: bool = True,
     rows_per_shard: int = 4096,
-    queries_per_block: int = 256,
+    queries_per_block: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -75,17 +77,26 @@ def no_random_access(
     queries, vectors = (side.astype(np.float64 if fits else object) for side in (queries, vectors))
     contenders = allowed.copy()
     lists = SortedLists(vectors)
+    for start in range(0, len(queries), _QUERIES_PER_READING):
+        together = slice(start, start + _QUERIES_PER_READING)
+        _rule_out(queries[together], lists, contenders[together], k)
+    asking, found = np.nonzero(contenders)
+    scores = (queries[asking] * vectors[found]).sum(axis=1)
+    return asking, found, scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
+def _rule_out(queries: np.ndarray, lists: "SortedLists", contenders: np.ndarray, k: int) -> None:
+    """Read the lists from the top and strike out ``contenders``, until each query has at most ``k`` left."""
+    lists.rewind()
+    n_rows = contenders.shape[1]
     while len(undecided := np.flatnonzero(contenders.sum(axis=1) > k)):
         lists.read_on()
         open_rows = np.flatnonzero(contenders[undecided].any(axis=0))
         cells = np.ix_(undecided, open_rows)
         # Folding the position into the bounds makes them all distinct, which settles ties.
-        lower, upper = (bound * len(vectors) - open_rows for bound in lists.bounds(queries[undecided], open_rows))
+        lower, upper = (bound * n_rows - open_rows for bound in lists.bounds(queries[undecided], open_rows))
         lower[~contenders[cells]] = -np.inf
         contenders[cells] &= upper >= np.partition(lower, -k, axis=1)[:, [-k]]
-    asking, found = np.nonzero(contenders)
-    scores = (queries[asking] * vectors[found]).sum(axis=1)
-    return asking, found, scores.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
 class SortedLists:
@@ -95,8 +106,12 @@ class SortedLists:
         lists = np.concatenate([vectors.T, -vectors.T])
         self._rows = np.argsort(-lists, axis=1)
         self._values = np.take_along_axis(lists, self._rows, axis=1)
-        self._at_least = np.broadcast_to(self._values[:, -1:], lists.shape).copy()
-        self._depths = _depths(len(vectors))
+        self.rewind()
+
+    def rewind(self) -> None:
+        """Forget what was read, so that other queries can read the lists without sorting them again."""
+        self._at_least = np.broadcast_to(self._values[:, -1:], self._values.shape).copy()
+        self._depths = _depths(self._values.shape[1])
         self.depth = 0
 
     def read_on(self) -> None:

@@ -38,6 +38,14 @@ def test_reading_stops_early_when_the_winners_lead_every_list(monkeypatch):
     assert found.tolist() == [997, 998, 999] and max(depths) < 20
 
 
+def test_many_queries_read_the_same_lists_in_turn():
+    generator = np.random.default_rng(0)
+    asking, vectors = (generator.integers(-9, 9, (n_rows, 6)) for n_rows in (700, 300))
+    _, found, _ = no_random_access(asking, vectors, np.ones((700, 300), bool), 4)
+    best = np.argsort(-asking @ vectors.T, axis=1, kind="stable")[:, :4]
+    np.testing.assert_array_equal(found.reshape(700, 4), np.sort(best, axis=1))
+
+
 @pytest.mark.parametrize("k", [3, 500])
 def test_shards_and_blocks_together_give_the_brute_force_result(spark, k):
     generator = random.Random(0)
