@@ -181,6 +181,14 @@ class CsvFiles:
     def counts() -> dict[str, Column]:
         return {"n_records": F.count_if(F.col("record_no") > HEADER_NO), "n_broken": F.count_if(F.col("verdict") != OK)}
 
+    def recounted(self) -> "CsvFiles":
+        counts = self.parsed.agg(*(count.alias(name) for name, count in self.counts().items())).first()
+        return replace(self, **counts.asDict())
+
+    def union(self, other: "CsvFiles") -> "CsvFiles":
+        n_records, n_broken = self.n_records + other.n_records, self.n_broken + other.n_broken
+        return replace(self, parsed=self.parsed.unionByName(other.parsed), n_records=n_records, n_broken=n_broken)
+
     def field(self, name: str) -> Column:
         """A record's field under exactly that header, as written; null if absent or a null token."""
         place = F.find_in_set(F.url_encode(F.lit(name)), F.col("header")) - 1

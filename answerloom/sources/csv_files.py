@@ -5,19 +5,20 @@ even a single huge file with quoted line breaks is parsed by many tasks. The rec
 file are the same either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from answerloom.functions import csv_text
 from answerloom.session import map_concurrently
-from answerloom.sources.csv_contents import CsvFiles, parse_contents
+from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces, read_chunks
 from answerloom.sources.listing import file_sizes, whole_files
 from answerloom.sources.positions import FILE_URI
 from answerloom.storage.filesystem import FileSystem, literal_path
-from answerloom.storage.scratch import materialize
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
 PIECE_BYTES = 256 << 10
@@ -37,19 +38,30 @@ def read_csv_files(
     """Parse and judge the files, keeping every column. The result identifies each file by its ``FILE_URI``."""
     sizes = file_sizes(spark, paths)
     options = {"infer_types": infer_types, "rename_repeats": True}
-    small = CsvFiles.parse(whole_files(spark, paths, sizes, max_whole_file_bytes), FILE_URI, null_tokens, **options)
-    large = [path for path, size in sizes.items() if size > max_whole_file_bytes]
+    large = {path: size for path, size in sizes.items() if size > max_whole_file_bytes}
+
+    def read_small() -> CsvFiles:
+        return CsvFiles.parse(whole_files(spark, paths, sizes, max_whole_file_bytes), FILE_URI, null_tokens, **options)
+
+    def read_large() -> CsvFiles:
+        contents = cut_into_pieces(_chunks_of(spark, large, piece_bytes))
+        pieces = CsvFiles.parse(contents, FILE_URI, null_tokens, **options)
+        files = replace(pieces, parsed=join_pieces(pieces.parsed))
+        # A broken piece takes the records of its file's other pieces with it.
+        return files.recounted() if pieces.n_broken else files
+
     if not large:
-        return small
+        return read_small()
+    if len(large) == len(sizes):
+        return read_large()
+    return CsvFiles.union(*map_concurrently(spark, call, [read_large, read_small]))
+
 
+def _chunks_of(spark: SparkSession, sizes: Mapping[str, int], chunk_bytes: int) -> DataFrame:
     by_line_end: dict[str, list[str]] = {}
-    for path, line_end in zip(large, map_concurrently(spark, lambda path: _cut_at(spark, path, sizes[path]), large)):
+    for path, line_end in zip(sizes, map_concurrently(spark, lambda path: _cut_at(spark, path, sizes[path]), sizes)):
         by_line_end.setdefault(line_end, []).append(literal_path(path))
-    chunks = (read_chunks(spark, group, line_end, piece_bytes) for line_end, group in by_line_end.items())
-    pieces = parse_contents(cut_into_pieces(reduce(DataFrame.union, chunks)), null_tokens, **options)
-    parsed = join_pieces(materialize(pieces, "csv-pieces")).unionByName(small.parsed)
-    counts = parsed.agg(*(count.alias(name) for name, count in CsvFiles.counts().items())).first()
-    return CsvFiles(parsed, FILE_URI, null_tokens, **counts.asDict())
+    return reduce(DataFrame.union, (read_chunks(spark, group, end, chunk_bytes) for end, group in by_line_end.items()))
 
 
 def _cut_at(spark: SparkSession, path: str, size: int) -> str:
