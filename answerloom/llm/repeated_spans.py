@@ -4,9 +4,14 @@ A run of sentences is long enough to count if it has several sentences and a min
 "Yes. No. Yes." from being a passage, or if it has very many words in however few sentences. For every sentence,
 the shortest such run that starts with it and the shortest that ends with it are hashed. Those spans cover every
 longer run, so a sentence is removed exactly if it lies in some long enough run that occurred before.
+
+A passage can also start or end inside a sentence, so every long window of words that occurred before goes too.
+Shuffling all windows would cost a record per word. Instead, a window's anchor is its half with the lowest hash, and
+neighbouring windows of one anchor travel as one stretch. A stretch that occurred before goes whole. Equal windows
+have equal anchors, so only different stretches that share an anchor have to be compared window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -16,20 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.columns import column, with_evaluated
-from answerloom.llm.arrays import GOLDEN_RATIO, expand, hash_runs, mix, opens_run
+from answerloom.llm.arrays import GOLDEN_RATIO, expand, flattened, hash_runs, mix, opens_run
 from answerloom.llm.identity import whole_row
 from answerloom.llm.parcels import Parcels
 from answerloom.llm.texts import Words, ids_and_texts, small_batches, utf8_of
-from answerloom.session import shuffle_partitions
+from answerloom.session import session_settings, shuffle_partitions
 from answerloom.storage.scratch import materialize
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 REMOVED_SPANS = "removed_spans"
 
 # A span is known by a 128-bit hash. Where it stands is its document, that text's hash, and its bytes there.
-_SPANS = Parcels(
+_SPAN_FIELDS = dict(
     high=np.uint64, low=np.uint64, doc_id=np.int64, text_hash=np.int64, start=np.int32, stop=np.int32, repeat=np.bool_
 )
+_SPANS = Parcels(**_SPAN_FIELDS)
+_STRETCHES = Parcels(**_SPAN_FIELDS, anchor=np.uint64, shared=np.bool_)
+_RANGES = "doc_id long, text_hash long, start int, end int"
+# Spark would keep the shuffle files of a stored step until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _CUT_TYPE = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
@@ -37,14 +47,19 @@ _CUT_TYPE = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A run counts with ``sentences`` sentences and ``words`` words, or with ``passage_words`` words alone."""
+    """A run counts with ``sentences`` sentences and ``words`` words, or with ``passage_words`` words alone.
+
+    Any ``window_words`` consecutive words count too, wherever their sentences start and end. One word said over
+    and over does not repeat itself; such a streak goes if another one stands earlier.
+    """
 
     sentences: int = 3
     words: int = 20
     passage_words: int = 30
+    window_words: int = 51
 
     def __post_init__(self):
-        if min(self.sentences, self.words, self.passage_words) < 1:
+        if min(self.sentences, self.words, self.passage_words, self.window_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -56,10 +71,10 @@ def remove_repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row with all its columns, without the sentences of any span that stands earlier in the corpus.
+    """Every row with all its columns, without any span of sentences or window of words that stands earlier.
 
     Earlier means in a document of a smaller id, or further up in the same one. A sentence ends at a line break or
-    with a word that ends in ``.``, ``!`` or ``?``, before at most one closing quote or bracket. Sentences are equal
+    with a word that ends in ``.``, ``!`` or ``?``, before at most one closing quote or bracket. Passages are equal
     if their words are; case counts and white space does not. ``removed_spans`` lists the UTF-8 byte ranges of the
     original text that went, and replaces a column of that name. A text that loses nothing stays byte for byte.
 
@@ -70,10 +85,10 @@ def remove_repeated_spans(
     texts = ids_and_texts(docs, id_column, text_column).dropna().withColumn("text_hash", F.xxhash64("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(ceil(n_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    # Where a span goes depends on its batch, so a task that is repeated must see its rows in the same order.
-    repeats = _find_repeats(texts.sortWithinPartitions("doc_id", "text_hash"), rule, n_buckets)
-    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
-    cuts = repeats.groupBy("doc_id", "text_hash").agg(in_order.alias("cuts"))
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        sentences = _find_repeats(texts, lambda words, _: _spans(words, rule), n_buckets)
+        repeats = materialize(sentences, "sentences").union(_repeated_windows(texts, rule.window_words, n_buckets))
+        cuts = materialize(_per_text(repeats, "cuts"), "cuts")
 
     @F.arrow_udf("struct<text: binary, spans: array<struct<start: int, end: int>>>")
     def cut_out(originals: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -84,7 +99,7 @@ def remove_repeated_spans(
     text = F.col("row")[text_column].cast("string")
     own_cuts = (F.col("row")[id_column].cast("long") == F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
     affected = F.when(F.col("cuts").isNotNull(), text.cast("binary"))
-    joined = rows.join(materialize(cuts, "cuts"), own_cuts, "left")
+    joined = rows.join(cuts, own_cuts, "left")
     edited = with_evaluated(joined, "cut", cut_out(affected, "cuts"))
     if drop_emptied:
         edited = edited.where(~F.octet_length("cut.text").eqNullSafe(0))
@@ -94,7 +109,19 @@ def remove_repeated_spans(
     return edited.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _find_repeats(texts: DataFrame, rule: SpanRule, n_buckets: int) -> DataFrame:
+def _per_text(ranges: DataFrame, name: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
+    return ranges.groupBy("doc_id", "text_hash").agg(in_order.alias(name))
+
+
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a span goes depends on its batch, so a task that is repeated must see its rows in the same order."""
+    return texts.sortWithinPartitions("doc_id", "text_hash")
+
+
+def _find_repeats(
+    texts: DataFrame, spans_of: Callable[[Words, pa.RecordBatch], tuple[np.ndarray, ...]], n_buckets: int
+) -> DataFrame:
     """The byte ranges of all spans but the first of each kind.
 
     A span that repeats within its batch is settled there and may travel to any bucket. So a passage that a third
@@ -103,7 +130,7 @@ def _find_repeats(texts: DataFrame, rule: SpanRule, n_buckets: int) -> DataFrame
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            high, low, rows, starts, ends = _spans(Words.of(utf8_of(batch["text"])), rule)
+            high, low, rows, starts, ends = spans_of(Words.of(utf8_of(batch["text"])), batch)
             spans = [high, low, batch["doc_id"].to_numpy()[rows], batch["text_hash"].to_numpy()[rows], starts, ends]
             order, repeats = _occurrences(*spans[:5])
             addresses = high[order] + np.where(repeats, mix(order), np.uint64(0))
@@ -115,8 +142,53 @@ def _find_repeats(texts: DataFrame, rule: SpanRule, n_buckets: int) -> DataFrame
         spans = pa.table({"doc_id": ids, "text_hash": text_hashes, "start": starts, "end": ends})
         return spans.take(order[repeats | settled[order]])
 
-    spans = _SPANS.shuffle(texts, hash_spans, n_buckets)
-    return spans.applyInArrow(keep_repeats, "doc_id long, text_hash long, start int, end int")
+    return _SPANS.shuffle(_in_fixed_order(texts), hash_spans, n_buckets).applyInArrow(keep_repeats, _RANGES)
+
+
+def _repeated_windows(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """Byte ranges that cover exactly those windows of ``width`` words that occurred before."""
+    stretches = materialize(_find_stretches(texts, width, n_buckets), "stretches")
+    # Spark would judge the ranges by their compressed size, and might broadcast them.
+    undecided = _per_text(stretches.where(~F.col("repeat")), "stretches").hint("merge")
+    marked = texts.join(undecided, ["doc_id", "text_hash"])
+    windows = _find_repeats(marked, lambda words, batch: _windows(words, batch["stretches"], width), n_buckets)
+    return stretches.where("repeat").drop("repeat").union(materialize(windows, "windows"))
+
+
+def _find_stretches(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """The stretches that ``repeat`` an earlier one, and those that share their anchor with a different one.
+
+    A batch sends one stretch per anchor to that anchor's bucket. What it knows of the others suffices, so they
+    may travel to any bucket, and a very common anchor burdens no single task.
+    """
+
+    def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            anchors, high, low, rows, starts, ends = _stretches(Words.of(utf8_of(batch["text"])), width)
+            spans = [high, low, batch["doc_id"].to_numpy()[rows], batch["text_hash"].to_numpy()[rows], starts, ends]
+            order, repeats = _occurrences(*spans[:5])
+            anchors = anchors[order]
+            firsts, shared = _shared_anchors(anchors, repeats)
+            addresses = high[order] + np.where(repeats, mix(order), np.uint64(0))
+            addresses[firsts] = anchors[firsts]
+            yield _STRETCHES.pack(addresses, n_buckets, *(values[order] for values in spans), repeats, anchors, shared)
+
+    def judge(parcels: pa.Table) -> pa.Table:
+        high, low, ids, text_hashes, starts, ends, settled, anchors, shared_in_batch = _STRETCHES.unpack(parcels)
+        order, repeats = _occurrences(high, low, ids, text_hashes, starts)
+        shared = _shared_anchors(anchors[order], repeats)[1] | np.isin(anchors[order], anchors[shared_in_batch])
+        repeats |= settled[order]
+        spans = pa.table({"doc_id": ids, "text_hash": text_hashes, "start": starts, "end": ends})
+        return spans.take(order).append_column("repeat", pa.array(repeats)).filter(repeats | shared)
+
+    stretches = _STRETCHES.shuffle(_in_fixed_order(texts), hash_stretches, n_buckets)
+    return stretches.applyInArrow(judge, f"{_RANGES}, repeat boolean")
+
+
+def _shared_anchors(anchors: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first stretch of each anchor, and for every stretch whether different ones have its anchor."""
+    _, firsts, numbers = np.unique(anchors, return_index=True, return_inverse=True)
+    return firsts, np.bincount(numbers[~repeats], minlength=len(firsts))[numbers] > 1
 
 
 def _occurrences(high: np.ndarray, low: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +240,51 @@ def _shortest_runs(borders: np.ndarray, rule: SpanRule) -> np.ndarray:
     return np.minimum(enough_of_both, np.searchsorted(borders, borders[:-1] + rule.passage_words))
 
 
+def _stretches(words: Words, width: int) -> tuple[np.ndarray, ...]:
+    """The anchor of each stretch, followed by what :func:`_word_runs` says of it."""
+    hashes, half = words.hashes(), (width + 1) // 2
+    places = np.arange(len(hashes) - half + 1)
+    halves = hash_runs(hashes, places, places + half)
+    texts, steps = expand(np.maximum(np.diff(words.firsts) - width + 1, 0))
+    windows = words.firsts[texts] + steps
+    anchors = _sliding_minima(halves, width - half + 1)[windows]
+    # An anchor that recurs opens a new stretch, so that no stretch holds the same window twice.
+    firsts = np.flatnonzero(opens_run(texts, anchors) | (halves[windows + width - half] == anchors))
+    starts, n_windows = windows[firsts], np.diff(firsts, append=len(windows))
+    return mix(anchors[firsts]), *_word_runs(words, hashes, starts, starts + n_windows + width - 1)
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _windows(words: Words, stretches: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """Every window within the byte ranges that are listed for each text."""
+    origins = np.repeat(words.text_starts[:-1], stretches.value_lengths().to_numpy())
+    ranges = flattened(stretches.flatten())[0].reshape(-1, 2) + origins[:, None]
+    firsts, ends = np.searchsorted(words.starts, ranges).T
+    numbers, steps = expand(ends - firsts - width + 1)
+    starts = firsts[numbers] + steps
+    return _word_runs(words, words.hashes(), starts, starts + width)
+
+
+def _word_runs(words: Words, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two halves of each run's hash, its text, and its byte range there.
+
+    All runs within a streak of one word get the streak's range, which makes them a single occurrence.
+    """
+    texts = np.searchsorted(words.firsts, starts, "right") - 1
+    origins = words.text_starts[texts]
+    high, low = hash_runs(hashes, starts, ends), hash_runs(mix(hashes), starts, ends)
+    borders = np.append(np.flatnonzero(opens_run(hashes, expand(np.diff(words.firsts))[0])), len(hashes))
+    following = np.searchsorted(borders, starts, "right")
+    starts, ends = np.where(ends <= borders[following], (borders[following - 1], borders[following]), (starts, ends))
+    return high, low, texts, words.starts[starts] - origins, words.ends[ends - 1] - origins
+
+
 def _cut(text: bytes, ranges: list[list[int]]) -> dict:
     """Remove sorted byte ranges. Of the white space around a gap one side stays, preferably with a line break."""
     spans: list[list[int]] = []

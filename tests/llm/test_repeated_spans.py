@@ -6,12 +6,12 @@ import pytest
 from answerloom.llm.queries import documents_without_repeats
 from answerloom.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.compare import assert_same_rows, connect, data_dir
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, made_up_words, prose
 
 
 def surviving_words(texts, rule):
-    """The words that stay if every long enough run of sentences is compared with all earlier ones."""
-    seen, kept = set(), []
+    """The words that stay if every long enough run of sentences or words is compared with all earlier ones."""
+    seen, seen_windows, kept = set(), set(), []
     for id_, text in sorted(texts):
         parts = re.split(r"""[\r\n]|(?<=[.!?]) |(?<=[.!?]["')\]]) """, text)
         sentences = [tuple(part.split()) for part in parts if part.split()]
@@ -23,7 +23,16 @@ def surviving_words(texts, rule):
                 if n_words >= rule.passage_words or (n_words >= rule.words and len(run) >= rule.sentences):
                     removed.update(range(start, end) if run in seen else ())
                     seen.add(run)
-        kept.append((id_, [word for at, sentence in enumerate(sentences) if at not in removed for word in sentence]))
+        words = [word for sentence in sentences for word in sentence]
+        gone = [at in removed for at, sentence in enumerate(sentences) for _ in sentence]
+        for start in range(len(words) - rule.window_words + 1):
+            window = tuple(words[start : start + rule.window_words])
+            if not start or set(window) != {words[start - 1]}:
+                is_repeat = window in seen_windows
+            if is_repeat:
+                gone[start : start + len(window)] = [True] * len(window)
+            seen_windows.add(window)
+        kept.append((id_, [word for word, is_gone in zip(words, gone, strict=True) if not is_gone]))
     return kept
 
 
@@ -52,6 +61,37 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert rows[1].removed_spans == [(8, 8 + len(passage.encode()))]
 
 
+def test_a_passage_of_over_fifty_words_goes_wherever_its_sentences_end(spark):
+    generator = random.Random(3)
+    texts, expected = [], []
+    for n_words in (50, 51, 52, 92):
+        for stops in ([], [25], [20, 24, 28, 32]):
+            passage = [word + "." * (at in stops) for at, word in enumerate(made_up_words(generator, n_words))]
+            for is_copy in (False, True):
+                before, after = made_up_words(generator, 9), made_up_words(generator, 9)
+                texts.append(" ".join(before + passage + after))
+                expected.append(" ".join(before + after) if is_copy and n_words > 50 else texts[-1])
+    rows = remove_repeated_spans(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == expected
+
+
+@pytest.mark.parametrize("width", [1, 8, 51])
+def test_exactly_the_words_of_repeated_windows_go(spark, width):
+    generator = random.Random(width)
+    sources = [made_up_words(generator, 900), generator.choices("abc", k=900), ["ha", "ho"] * 450, ["hm"] * 900]
+
+    def excerpt():
+        start = generator.randrange(800)
+        return " ".join(generator.choice(sources)[start : start + generator.randrange(3 * width + 2)])
+
+    texts = [(id_, f"{excerpt()} {excerpt()}") for id_ in generator.sample(range(-999, 999), 200)]
+    texts += [(1000 + at, text) for at, (_, text) in enumerate(texts[:20])]
+    rule = SpanRule(window_words=width)
+    expected, rows = dict(surviving_words(texts, rule)), texts + texts[::3]
+    found = remove_repeated_spans(documents(spark, rows), rule).collect()
+    assert_same_rows([(row.doc_id, row.text.split()) for row in found], [(id_, expected[id_]) for id_, _ in rows])
+
+
 def test_odd_and_repeated_rows_pass_with_all_their_columns(spark):
     passage = prose(random.Random(2), 4)
     rows = [*enumerate(ODD_TEXTS), *[(-1, passage)] * 7, (None, passage)]
