@@ -5,13 +5,14 @@
 2. Every block builds its graph, and a vector's adjacency lists from all its cells are united.
 3. Every vector searches the united graph within its cells, from their medoids outwards to the whole range.
    What it finds is verified in double precision, and counts in the first cell that the two share.
-4. A sample of vectors is compared with all rows by brute force. If the recall falls short, everything is repeated
-   with more overlap and a wider beam.
+4. Random blocks of vectors are compared with all rows by brute force, until enough linked ones are seen. If the
+   recall falls short, the search is repeated with more overlap and a wider beam.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from answerloom.llm.flat_graph import (
 )
 from answerloom.llm.tiles import by_tile, with_blocks
 from answerloom.llm.vectors import ids_and_vectors, is_finite
-from answerloom.storage.scratch import materialize, materialize_measured
+from answerloom.session import MAX_CONCURRENT_JOBS, local_table, map_concurrently
+from answerloom.storage.scratch import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,7 @@ def embedding_classes(
     *,
     min_recall: float = 0.95,
     n_audited: int = 2000,
+    min_linked: int = 300,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -76,7 +79,10 @@ def embedding_classes(
     Two vectors are linked if the search finds them, their labels are equal, and their cosine in double precision
     is at least ``min_cosine``, a tie included. Without a ``label_column`` all vectors are compared.
     ``component_id`` is the smallest id that a vector reaches through links, and the vector of that id is ``kept``.
-    The audit broadcasts ``n_audited`` vectors. A recall that stays below ``min_recall`` is logged as a warning.
+
+    The audit broadcasts blocks of about ``n_audited`` vectors until it has seen ``min_linked`` with a link, or all
+    vectors. So the rarer links are, the longer it takes. ``audited_recall`` is null if no two different vectors are
+    near enough to be linked. A recall that stays below ``min_recall`` is logged as a warning.
 
     A vector has no links if it is null, empty or zero, holds a null or non-finite component, or has a null label.
     Vectors of different lengths are never linked, and equal ones always. Rows without an id are left out, and rows
@@ -92,12 +98,12 @@ def embedding_classes(
     distinct = keyed.groupBy("copy_key", "space").agg(
         F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("vector").alias("vector")
     )
-    distinct = materialize(distinct, "distinct-vectors")
+    distinct, n_distinct = materialize_counted(distinct, "distinct-vectors")
 
-    true_links = materialize(_count_links_exactly(distinct, min_cosine, n_audited), "audit")
+    true_links = _audit(distinct, min_cosine, ceil(n_distinct / n_audited), min_linked)
     for _ in range(MAX_ATTEMPTS):
         findings = materialize(_search_cells(_overlapping_cells(distinct, index), min_cosine, index), "findings")
-        if (recall := _recall(true_links, findings)) >= min_recall:
+        if (recall := _recall(true_links, findings)) is None or recall >= min_recall:
             break
         log.warning("the audit found a recall of only %.3f with %s", recall, index)
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
@@ -109,7 +115,7 @@ def embedding_classes(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -222,10 +228,24 @@ def _share_earlier_cell(tile: pa.Table) -> np.ndarray:
     return belongs @ belongs.T > 0
 
 
-def _count_links_exactly(distinct: DataFrame, min_cosine: float, n_audited: int) -> DataFrame:
+def _audit(distinct: DataFrame, min_cosine: float, n_blocks: int, min_linked: int) -> DataFrame:
+    """The true link counts of at least ``min_linked`` linked vectors, or of all if there are fewer."""
+    spark, block = distinct.sparkSession, F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(n_blocks))
+
+    def count_block(number: int) -> list[tuple[int, int]]:
+        return _count_links_exactly(distinct, distinct.where(block == number), min_cosine)
+
+    linked, n_done = [], 0
+    while n_done < n_blocks and len(linked) < min_linked:
+        wave = range(n_done, min(2 * n_done + 1, n_done + MAX_CONCURRENT_JOBS, n_blocks))
+        linked += [row for rows in map_concurrently(spark, count_block, wave) for row in rows]
+        n_done = wave.stop
+    return local_table(spark, linked, "id long, n_true long")
+
+
+def _count_links_exactly(distinct: DataFrame, sample: DataFrame, min_cosine: float) -> list[tuple[int, int]]:
     """Brute force for a sample of bounded size: how many rows of other vectors each is linked with."""
-    sample = distinct.select("id", "space", "vector").orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(n_audited)
-    fetched = _spaces(sample.toArrow())
+    fetched = _spaces(sample.select("id", "space", "vector").toArrow())
     by_space = {space: (rows["id"].to_numpy(), _unit_vectors(rows["vector"])) for space, rows in fetched}
     audited = distinct.sparkSession.sparkContext.broadcast(by_space)
 
@@ -240,7 +260,9 @@ def _count_links_exactly(distinct: DataFrame, min_cosine: float, n_audited: int)
                         yield pa.record_batch({"id": ids[counts > 0], "n_true": counts[counts > 0]})
 
     counted = distinct.select("id", "space", "vector", "n_copies").mapInArrow(compare, "id long, n_true long")
-    return counted.groupBy("id").agg(F.sum("n_true").alias("n_true"))
+    totals = counted.groupBy("id").agg(F.sum("n_true")).collect()
+    audited.destroy()
+    return totals
 
 
 def _spaces(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | pa.RecordBatch]]:
@@ -248,12 +270,12 @@ def _spaces(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | p
     return ((name, rows.filter(numbers == number)) for number, name in enumerate(names.tolist()))
 
 
-def _recall(true_links: DataFrame, findings: DataFrame) -> float:
-    """The share of the audited links that were found, or its mean per vector if that is lower.
+def _recall(true_links: DataFrame, findings: DataFrame) -> float | None:
+    """The share of the audited links that were found, or its mean per vector if that is lower; none without links.
 
     Found links are verified, so they are among the true ones and their counts suffice.
     """
     found = findings.join(true_links, "id", "semi").groupBy("id").agg(F.sum("n_links").alias("n_found"))
     audit = true_links.join(found, "id", "left").fillna({"n_found": 0})
     recall = F.least(F.sum("n_found") / F.sum("n_true"), F.avg(F.col("n_found") / F.col("n_true")), F.lit(1.0))
-    return audit.agg(recall).first()[0]
+    return audit.agg(F.when(F.count("*") > 0, recall)).first()[0]

@@ -68,6 +68,21 @@ def test_a_poor_index_is_widened_until_the_audit_passes(spark, caplog):
     assert (n_found <= n_true).all() and (n_found / np.maximum(n_true, 1))[n_true > 0].mean() >= 0.99
 
 
+def test_rare_links_are_audited_beyond_the_first_block(spark):
+    vectors = planted(400, 30, 0)
+    table = documents(spark, [(id_, vector, 0) for id_, vector in enumerate(vectors.tolist())], VECTORS)
+    poor = IndexSettings(cell_size=24, overlap=1, max_fitted=100)
+    result = embedding_classes(table, index=poor, min_recall=0, n_audited=40).orderBy("vec_id").toArrow()
+    recall = result["n_links"].to_numpy().sum() / true_links(vectors).sum()
+    assert recall < 1 and math.isclose(result["audited_recall"][0].as_py(), recall)
+
+
+def test_without_a_true_link_no_recall_is_claimed(spark, caplog):
+    result = embedding_classes(documents(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], VECTORS))
+    assert [row.audited_recall for row in result.collect()] == [None, None]
+    assert dict(result.dtypes)["audited_recall"] == "double" and "recall of only" not in caplog.text
+
+
 def test_copies_link_and_odd_vectors_stand_alone(spark):
     chain = [(9, [1.0, 0.0], 1), (8, [1.0, 0.0], 1), (7, [1e300, 3e299], 1), (6, [1e-300, 7e-301], 1)]
     vectors = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [1.0, 0.0, 0.0]]
