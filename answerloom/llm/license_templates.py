@@ -12,10 +12,54 @@ class Template:
     key_words: str = ""
 
 
+def _opening_and_whole(license: str, opening: str, *rests: str, key_words: str = "") -> list[Template]:
+    """A wording that is often quoted only by its opening, and the whole of it with each of its usual endings."""
+    return [Template(license, opening + rest, key_words) for rest in ("", *rests)]
+
+
+def _gnu_notices(license: str, name: str, version: str, works: tuple[str, ...] = ("program",)) -> list[Template]:
+    key_words = f"{name} {version}"
+    notices = [Template(license, f"Licensed under the {name} Public License, version {version}.", key_words)]
+    for work in works:
+        rest = (
+            f", or (at your option) any later version. This {work} is distributed in the hope that it will be useful, "
+            "but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+            f"PARTICULAR PURPOSE. See the {name} Public License for more details. You should have received a copy of "
+            f"the {name} Public License along with this {work}"
+        )
+        notices += _opening_and_whole(
+            license,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License",
+            f"{rest}. If not, see https://www.gnu.org/licenses.",
+            f"{rest}; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, "
+            "MA 02110-1301 USA.",
+            key_words=key_words,
+        )
+    return notices
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met: Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 # The usual notices and grants of public licenses, under their SPDX identifiers.
 TEMPLATES = (
     Template("MIT", "Released under the MIT License.", "MIT"),
-    Template(
+    *_opening_and_whole(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -23,55 +67,67 @@ TEMPLATES = (
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
+        ' THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
+        "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE "
+        "USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
-    Template(
+    *_opening_and_whole(
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
-        "Apache 2",
+        " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+        key_words="Apache 2",
     ),
-    Template(
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
-        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
-        "documentation and/or other materials provided with the distribution.",
-    ),
-    Template(
+    *_opening_and_whole("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    *_opening_and_whole(
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
-        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
-        "documentation and/or other materials provided with the distribution. Neither the name of the copyright "
-        "holder nor the names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission.",
-        "endorse",
+        f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.",
+        _BSD_DISCLAIMER,
+        key_words="endorse",
     ),
-    Template(
+    *_opening_and_whole(
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+        "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
+        "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
+        "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "2"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    *(
-        Template(f"{family}-{spdx_version}", wording.format(name=name, version=version), f"{name} {version}")
-        for family, name, version, spdx_version in (
-            ("GPL", "GNU General", "2", "2.0"),
-            ("GPL", "GNU General", "3", "3.0"),
-            ("LGPL", "GNU Lesser General", "2.1", "2.1"),
-            ("LGPL", "GNU Lesser General", "3", "3.0"),
-            ("AGPL", "GNU Affero General", "3", "3.0"),
-        )
-        for wording in (
-            "Licensed under the {name} Public License, version {version}.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the {name} "
-            "Public License as published by the Free Software Foundation, either version {version} of the License",
-        )
+    *_opening_and_whole(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        " If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0.",
+        key_words="2",
+    ),
+    *_opening_and_whole(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        " Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In "
+        "jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all "
+        "copyright interest in the software to the public domain. We make this dedication for the benefit of the "
+        "public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt "
+        "act of relinquishment in perpetuity of all present and future rights to this software under copyright law. "
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE. For more information, please refer to https://unlicense.org.",
     ),
+    *_gnu_notices("GPL-2.0", "GNU General", "2"),
+    *_gnu_notices("GPL-3.0", "GNU General", "3"),
+    *_gnu_notices("LGPL-2.1", "GNU Lesser General", "2.1", ("program", "library")),
+    *_gnu_notices("LGPL-3.0", "GNU Lesser General", "3", ("program", "library")),
+    *_gnu_notices("AGPL-3.0", "GNU Affero General", "3"),
     *(
         Template(f"CC-{code}-4.0", f"Licensed under {name} 4.0.", f"{name} 4")
         for code, terms in (

@@ -51,6 +51,30 @@ def test_every_template_is_told_from_all_the_others(spark):
         assert text[match.start : match.end] == template.text.rstrip(".")
 
 
+def test_a_whole_license_is_matched_to_its_last_word(spark):
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+    ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+    DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+    WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+    USE OR PERFORMANCE OF THIS SOFTWARE"""
+    gpl = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    # Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+    # option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+    # WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+    # General Public License for more details. You should have received a copy of the GNU General Public License
+    # along with this program. If not, see <https://www.gnu.org/licenses"""
+    shortened = isc.removesuffix(" OF THIS SOFTWARE")
+    matches = [match for row in scan(spark, [isc, gpl, shortened]) for match in row.matches]
+    assert [(match.license, match.spans, match.coverage == 1) for match in matches] == [
+        ("ISC", [(0, len(isc))], True),
+        ("GPL-3.0", [(0, len(gpl))], True),
+        ("ISC", [(0, len(shortened))], False),
+    ]
+
+
 def test_an_edited_notice_reports_its_coverage_and_its_spans(spark):
     text = "\N{ROCKET} THIS is free,\n# and truly unencumbered code released into\N{NO-BREAK SPACE}the public domain"
     (match,) = scan(spark, [text])[0].matches
