@@ -11,13 +11,14 @@ from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from answerloom.functions import csv_text
-from answerloom.session import map_concurrently
+from answerloom.session import local_table, map_concurrently
 from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces, read_chunks
 from answerloom.sources.listing import file_sizes, whole_files
-from answerloom.sources.positions import FILE_URI
+from answerloom.sources.positions import FILE_URI, decoded_path
 from answerloom.storage.filesystem import FileSystem, literal_path
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
@@ -32,16 +33,26 @@ def read_csv_files(
     null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
     *,
     infer_types: bool = True,
+    only: DataFrame | None = None,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     piece_bytes: int = PIECE_BYTES,
 ) -> CsvFiles:
-    """Parse and judge the files, keeping every column. The result identifies each file by its ``FILE_URI``."""
-    sizes = file_sizes(spark, paths)
+    """Parse and judge the files, keeping every column. The result identifies each file by its ``FILE_URI``.
+
+    ``only`` chooses files by their full ``path``, at any depth below the folders ``paths``.
+    """
+    chosen = only is not None
+    sizes = file_sizes(spark, paths, nested=chosen)
     options = {"infer_types": infer_types, "rename_repeats": True}
     large = {path: size for path, size in sizes.items() if size > max_whole_file_bytes}
+    if chosen and large:
+        large = dict(local_table(spark, large.items(), "path string, size long").join(only, "path", "semi").collect())
 
     def read_small() -> CsvFiles:
-        return CsvFiles.parse(whole_files(spark, paths, sizes, max_whole_file_bytes), FILE_URI, null_tokens, **options)
+        contents = whole_files(spark, paths, sizes, max_whole_file_bytes, nested=chosen)
+        if chosen:
+            contents = contents.join(only, decoded_path(F.col(FILE_URI)) == F.col("path"), "semi")
+        return CsvFiles.parse(contents, FILE_URI, null_tokens, **options)
 
     def read_large() -> CsvFiles:
         contents = cut_into_pieces(_chunks_of(spark, large, piece_bytes))

@@ -12,9 +12,9 @@ from answerloom.sources.positions import FILE_URI
 from answerloom.storage.filesystem import FileSystem
 
 
-def file_sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+def file_sizes(spark: SparkSession, paths: Sequence[str], nested: bool = False) -> dict[str, int]:
     """The bytes of each file by its full path. This is no larger than the listing that Spark keeps for any scan."""
-    scan = spark.read.format("binaryFile").load(list(paths))
+    scan = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=nested)
     sizes = dict(scan.select("path", "length").collect())
     for uri in scan.inputFiles():
         if (path := re.sub(r"\Afile:/+", "file:/", unquote(uri))) not in sizes:
@@ -23,10 +23,14 @@ def file_sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
 
 
 def whole_files(
-    spark: SparkSession, paths: Sequence[str], sizes: Mapping[str, int], max_bytes: int | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    sizes: Mapping[str, int],
+    max_bytes: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """The ``FILE_URI`` and the ``content`` of each file, or of each that has at most ``max_bytes``."""
-    scan = spark.read.text(list(paths), wholetext=True)
+    scan = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=nested)
     if max_bytes is not None:
         scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
     contents = scan.select(F.col("_metadata.file_path").alias(FILE_URI), F.col("value").alias("content"))

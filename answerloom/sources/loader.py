@@ -11,7 +11,8 @@ from answerloom.config import BUNDLE, HUB, LOCAL, DatasetConfig, JobError
 from answerloom.functions.csv_text import NULL_TOKENS
 from answerloom.functions.text import CSV_NULL_TEXT
 from answerloom.operators.identity import identify
-from answerloom.session import local_table
+from answerloom.operators.lookup import join_lookup
+from answerloom.session import local_table, map_concurrently
 from answerloom.sinks.formats import FORMATS
 from answerloom.sinks.outputs import Output
 from answerloom.sources.csv_contents import CsvFiles
@@ -19,9 +20,11 @@ from answerloom.sources.csv_files import read_csv_files
 from answerloom.sources.hub import select_split, split_path
 from answerloom.sources.json_documents import load_document_files
 from answerloom.sources.json_lines import load_line_files
+from answerloom.sources.listing import file_sizes
 from answerloom.sources.positions import FILE_URI, decoded_path, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import FileSystem, literal_path
+from answerloom.storage.scratch import materialize_counted
 
 
 class MissingFileError(FileNotFoundError):
@@ -49,7 +52,29 @@ def load_dataset(spark: SparkSession, dataset: DatasetConfig) -> Source:
         source = _load_bundle(spark, dataset)
     else:
         source = _load_local(spark, dataset)
-    return replace(source, rows=identify(source.rows, *dataset.id_columns)) if dataset.id_columns else source
+    return _with_ids(source, dataset)
+
+
+def load_listed_bundle(entries: DataFrame, dataset: DatasetConfig) -> Source:
+    """Load a bundle whose list is a table instead of ``dataset.files``, so that the list can have any length.
+
+    Each entry has a unique ``file_no``, which gives the order and identifies its rows together with their record
+    numbers, and a ``file_name`` below ``dataset.download_dir``. A file that is listed twice is loaded twice.
+    """
+    spark, storage = entries.sparkSession, FileSystem(entries.sparkSession, dataset.download_dir)
+    folder = storage.qualify(dataset.download_dir)
+    path = F.concat(F.lit(folder.removesuffix("/") + "/"), "file_name")
+    listing, n_entries = materialize_counted(entries.select("file_no", "file_name", path.alias("path")), "bundle-list")
+    if not n_entries:
+        return _empty_bundle(spark)
+    sizes = file_sizes(spark, [literal_path(folder)], nested=True) if storage.exists(folder) else {}
+    unseen = listing.join(local_table(spark, sizes.items(), "path string, size long"), "path", "anti")
+    # Spark lists no hidden files, so only the storage can tell those from missing ones.
+    for entry in unseen.orderBy("file_no").toLocalIterator():
+        if entry.path is None or not storage.exists(entry.path):
+            raise MissingFileError(dataset.dataset_name or dataset.download_dir, entry.file_name)
+    files = _read_csv(spark, [literal_path(folder)], dataset, only=listing.select("path"))
+    return _with_ids(_in_list_order(files, listing, dataset), dataset)
 
 
 def load_output(spark: SparkSession, output: Output) -> DataFrame:
@@ -61,6 +86,10 @@ def load_output(spark: SparkSession, output: Output) -> DataFrame:
     return source.rows.drop(ROW_ID, ROW_ORDER)
 
 
+def _with_ids(source: Source, dataset: DatasetConfig) -> Source:
+    return replace(source, rows=identify(source.rows, *dataset.id_columns)) if dataset.id_columns else source
+
+
 def _load_hub(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if dataset.name is None:
         raise JobError("settings", "a hub dataset needs dataset.name")
@@ -98,31 +127,38 @@ def _load_csv(spark: SparkSession, dataset: DatasetConfig) -> Source:
 
 def _load_bundle(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if not dataset.files:
-        return Source(identify(spark.range(0), "id").drop("id"), CSV_NULL_TEXT, n_rows=0)
+        return _empty_bundle(spark)
     storage = FileSystem(spark, dataset.download_dir)
     paths = {name: storage.qualify(f"{dataset.download_dir}/{name}") for name in dict.fromkeys(dataset.files)}
-    for name, path in paths.items():
-        if not storage.exists(path):
+    for name, exists in zip(paths, map_concurrently(spark, storage.exists, paths.values()), strict=True):
+        if not exists:
             raise MissingFileError(dataset.dataset_name or dataset.download_dir, name)
     files = _read_csv(spark, sorted(set(map(literal_path, paths.values()))), dataset)
     listed = [(at, name, paths[name]) for at, name in enumerate(dataset.files)]
     # As long as the list in the job's description. A file that is listed twice is loaded twice.
-    listing = local_table(spark, listed, "file_no int, file_name string, path string")
-    is_listed = decoded_path(F.col(FILE_URI)) == F.col("path")
-    ordered = files.parsed.join(F.broadcast(listing), is_listed).drop(FILE_URI, "path")
+    return _in_list_order(files, local_table(spark, listed, "file_no int, file_name string, path string"), dataset)
+
+
+def _empty_bundle(spark: SparkSession) -> Source:
+    return Source(identify(spark.range(0), "id").drop("id"), CSV_NULL_TEXT, n_rows=0)
+
+
+def _in_list_order(files: CsvFiles, listing: DataFrame, dataset: DatasetConfig) -> Source:
+    parsed = files.parsed.withColumn("path", decoded_path(F.col(FILE_URI))).drop(FILE_URI)
+    ordered = join_lookup(parsed, listing, ["path"]).drop("path")
     source = replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(_declared_schema(dataset))
 
     # Spark passes over names that start with a dot or an underscore.
-    unread = listing.join(files.parsed.where(F.col("verdict").isNotNull()), is_listed, "anti")
+    unread = listing.join(parsed.where(F.col("verdict").isNotNull()), "path", "anti")
     if unread.isEmpty():
         return source
     unread = unread.select("file_no", "file_name", F.lit("hidden").alias("reason"))
     return replace(source, rejected=unread if source.rejected is None else unread.unionByName(source.rejected))
 
 
-def _read_csv(spark: SparkSession, paths: list[str], dataset: DatasetConfig) -> CsvFiles:
+def _read_csv(spark: SparkSession, paths: list[str], dataset: DatasetConfig, only: DataFrame | None = None) -> CsvFiles:
     null_tokens = NULL_TOKENS if dataset.na_values is None else dataset.na_values
-    return read_csv_files(spark, paths, null_tokens, infer_types=not dataset.schema)
+    return read_csv_files(spark, paths, null_tokens, infer_types=not dataset.schema, only=only)
 
 
 def _declared_schema(dataset: DatasetConfig) -> StructType | None:
