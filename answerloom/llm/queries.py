@@ -10,14 +10,19 @@ from answerloom.llm import bpe
 from answerloom.llm.embedding_dedup import embedding_classes
 from answerloom.llm.jaccard import jaccard_classes
 from answerloom.llm.licenses import scan_licenses
+from answerloom.llm.main_text import main_text, train_block_labeller
 from answerloom.llm.mixing import plan_mix
 from answerloom.llm.quality import train_quality_model
 from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
+from answerloom.llm.token_alignment import align_tokens
 from answerloom.llm.token_counts import SENTENCE_ENDS, count_tokens
+from answerloom.llm.tokenizer_pair import TokenizerPair
 from answerloom.llm.top_k import top_k_search
 from answerloom.queries.common import read_table
+from answerloom.session import task_slots
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -27,6 +32,11 @@ def standard_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     return bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return TokenizerPair.load(*(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES))
+
+
 def held_out() -> Column:
     """Marks the fifth of the documents whose labels are never learned, so that accuracy can be measured on them."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -130,3 +140,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    # Encoding costs far more than a shuffle, so a table of too few splits is first spread over all cores.
+    if docs.rdd.getNumPartitions() < task_slots(spark):
+        docs = docs.repartition(task_slots(spark))
+    alignment = align_tokens(docs, standard_tokenizer_pair())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    described = alignment.groups().withColumn("groups_sha256", digest).drop("groups")
+    return described.join(alignment.link_scores().hint("merge"), "row_key").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by a block labeller that is trained now, on a sample of the same pages."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = pages.select("page_id", "url", main_text(train_block_labeller(pages), F.col("html")).alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
