@@ -25,7 +25,8 @@ class DatasetConfig:
 
     ``id_columns``, if they are unique together, identify and order the rows in place of their position in
     their files. ``schema`` (DDL) saves inferring one from a text format. Unless ``strict`` is turned off,
-    a file or line that does not load fails the job instead of being quarantined.
+    a file or line that does not load fails the job instead of being quarantined. Unless ``exact_numbers`` is turned
+    off, JSON numbers that a double would change stay as they are written.
     """
 
     type: str | None = None
@@ -35,8 +36,9 @@ class DatasetConfig:
     schema: str | None = None
     strict: bool = True
     na_values: tuple[str, ...] | None = None
+    exact_numbers: bool = True
 
-    # A local dataset: a file, a folder or a glob pattern.
+    # A local dataset: a file, a folder or a glob pattern. Text files may be compressed, or alone in an archive.
     path: str | None = None
     format: str = "csv"
 
@@ -47,8 +49,10 @@ class DatasetConfig:
     cache_dir: str = "data/hub"
     catalog: str | None = None
 
-    # A bundle: the listed CSV files in ``download_dir``. Its owner and name only say where it came from.
+    # A bundle: the listed CSV files in ``download_dir``, or in the ZIP files there that match the pattern ``archives``.
+    # Its owner and name only say where it came from.
     files: tuple[str, ...] = ()
+    archives: str | None = None
     download_dir: str = "data/kaggle"
     owner: str | None = None
     dataset_name: str | None = None

@@ -37,11 +37,6 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_record(text: Column) -> Column:
-    """The first of :func:`split_records`, or the empty string."""
-    return F.regexp_extract(text, _RECORD, 0)
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a text that starts at the beginning of a field ends within a quoted one."""
     return ~text.rlike(rf"\A{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z")

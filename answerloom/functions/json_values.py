@@ -52,13 +52,18 @@ class _Decimal(str):
 _KINDS = {str: "string", _Decimal: "double", bool: "boolean", list: "array", dict: "struct"}
 
 
-def strict_parser() -> Callable[[bytes], Any]:
-    """A function that raises ``ValueError`` unless its bytes are exactly one strict JSON value in UTF-8."""
+def strict_decoder() -> json.JSONDecoder:
+    """The standard decoder, except that it keeps numbers as they are written and refuses ``NaN`` and ``Infinity``."""
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    decoder = json.JSONDecoder(parse_int=_Whole, parse_float=_Decimal, parse_constant=refuse)
+    return json.JSONDecoder(parse_int=_Whole, parse_float=_Decimal, parse_constant=refuse)
+
+
+def strict_parser() -> Callable[[bytes], Any]:
+    """A function that raises ``ValueError`` unless its bytes are exactly one strict JSON value in UTF-8."""
+    decoder = strict_decoder()
     return lambda raw: decoder.decode(raw.decode())
 
 

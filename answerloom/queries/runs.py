@@ -149,7 +149,7 @@ def run_jsonl_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = stand_in_job(spark, "text", stand_in_model("unsloth"))
     lines = read_table(spark, data_dir, "jsonl_lines").select("line_id", "file_name", "raw_line")
-    source = load_lines(lines, "line_id").with_column("text")
+    source = load_lines(lines, "line_id", text_column="text").with_column("text")
     saved = job.run(replace(source, rejected=source.rejected and source.rejected.distinct())).rows
     return saved.select("line_id", "file_name", text_of(saved, "text").alias("text"), RESPONSE, PROMPT)
 
@@ -169,7 +169,8 @@ def run_json_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = stand_in_job(spark, "text", DigestModel(), prompt_template="{text}", output_format="json")
     documents = read_table(spark, data_dir, "json_files")
-    saved = job.run(load_documents(documents, "file_id", keep=["file_id", "record_no"]).with_column("text")).rows
+    source = load_documents(documents, "file_id", keep=["file_id", "record_no"], text_column="text")
+    saved = job.run(source.with_column("text")).rows
     return saved.select("file_id", "record_no", text_of(saved, "text").alias("text"), RESPONSE, PROMPT)
 
 

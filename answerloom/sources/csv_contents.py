@@ -3,7 +3,7 @@
 Spark's CSV reader matches the columns of all files by position, and reads past an unclosed quote without
 a word. Here every file is judged whole, and its fields are matched to its own header by name. A file is
 broken if it has a ``bad_encoding`` (not UTF-8), ``no_header``, an ``open_quote``, or a ``long_record`` with
-more fields than the header.
+more fields than the header. Its verdict is the first of these that applies.
 """
 
 from collections.abc import Sequence
@@ -26,8 +26,6 @@ from answerloom.sources.source import MAX_COLUMNS, Source, collect_columns
 from answerloom.storage.scratch import materialize_measured
 
 OK = "ok"
-# A broken file's verdict is the first of these that applies.
-FAULTS = ("bad_encoding", "no_header", "open_quote", "long_record")
 HEADER_NO = -1
 
 

@@ -1,81 +1,73 @@
-"""CSV files on storage, of any size and with any mix of headers and line ends.
+"""CSV files on storage, of any size, packed or not, and with any mix of headers and line ends.
 
-A small file is read whole. A large one is first cut into pieces that end at record borders, so that
-even a single huge file with quoted line breaks is parsed by many tasks. The records and the verdict of a
-file are the same either way.
+A small file is read whole. A large one is read in pieces that end at record borders, so that even a single huge file
+with quoted line breaks is parsed by many tasks. No text is shuffled, and the records and the verdict of a file are the
+same either way.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
-from operator import call
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.functions import csv_text
-from answerloom.session import local_table, map_concurrently
-from answerloom.sources.csv_contents import CsvFiles
-from answerloom.sources.csv_pieces import cut_into_pieces, join_pieces, read_chunks
-from answerloom.sources.listing import file_sizes, whole_files
-from answerloom.sources.positions import FILE_URI, decoded_path
-from answerloom.storage.filesystem import FileSystem, literal_path
+from answerloom.operators.lookup import join_lookup
+from answerloom.sources.csv_contents import HEADER_NO, CsvFiles, parse_contents
+from answerloom.sources.csv_pieces import cut_into_pieces, read_piece
+from answerloom.sources.file_table import FileTable, read_each
+from answerloom.sources.line_chunks import read_chunks
+from answerloom.sources.listing import find_files
+from answerloom.sources.packing import unpack
+from answerloom.storage.scratch import materialize_measured
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
-PIECE_BYTES = 256 << 10
-
-_PROBE_BYTES = 64 << 10
+PIECE_BYTES = 1 << 20
 
 
 def read_csv_files(
-    spark: SparkSession,
-    paths: Sequence[str],
+    spark: SparkSession, paths: Sequence[str], null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS, **options: int
+) -> CsvFiles:
+    """Parse the files of folders or glob patterns, with the ``options`` of :func:`parse_files`, in name order."""
+    return parse_files(find_files(spark, *paths), "file_name", null_tokens, **options)
+
+
+def parse_files(
+    files: FileTable,
+    file_column: str,
     null_tokens: tuple[str, ...] = csv_text.NULL_TOKENS,
     *,
     infer_types: bool = True,
-    only: DataFrame | None = None,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     piece_bytes: int = PIECE_BYTES,
 ) -> CsvFiles:
-    """Parse and judge the files, keeping every column. The result identifies each file by its ``FILE_URI``.
-
-    ``only`` chooses files by their full ``path``, at any depth below the folders ``paths``.
-    """
-    chosen = only is not None
-    sizes = file_sizes(spark, paths, nested=chosen)
-    options = {"infer_types": infer_types, "rename_repeats": True}
-    large = {path: size for path, size in sizes.items() if size > max_whole_file_bytes}
-    if chosen and large:
-        large = dict(local_table(spark, large.items(), "path string, size long").join(only, "path", "semi").collect())
-
-    def read_small() -> CsvFiles:
-        contents = whole_files(spark, paths, sizes, max_whole_file_bytes, nested=chosen)
-        if chosen:
-            contents = contents.join(only, decoded_path(F.col(FILE_URI)) == F.col("path"), "semi")
-        return CsvFiles.parse(contents, FILE_URI, null_tokens, **options)
-
-    def read_large() -> CsvFiles:
-        contents = cut_into_pieces(_chunks_of(spark, large, piece_bytes))
-        pieces = CsvFiles.parse(contents, FILE_URI, null_tokens, **options)
-        files = replace(pieces, parsed=join_pieces(pieces.parsed))
-        # A broken piece takes the records of its file's other pieces with it.
-        return files.recounted() if pieces.n_broken else files
-
-    if not large:
-        return read_small()
-    if len(large) == len(sizes):
-        return read_large()
-    return CsvFiles.union(*map_concurrently(spark, call, [read_large, read_small]))
-
-
-def _chunks_of(spark: SparkSession, sizes: Mapping[str, int], chunk_bytes: int) -> DataFrame:
-    by_line_end: dict[str, list[str]] = {}
-    for path, line_end in zip(sizes, map_concurrently(spark, lambda path: _cut_at(spark, path, sizes[path]), sizes)):
-        by_line_end.setdefault(line_end, []).append(literal_path(path))
-    return reduce(DataFrame.union, (read_chunks(spark, group, end, chunk_bytes) for end, group in by_line_end.items()))
-
-
-def _cut_at(spark: SparkSession, path: str, size: int) -> str:
-    """The character at which tasks divide a file. It decides how evenly they share it, never what they read."""
-    stretch = FileSystem(spark, path).read_bytes(path, max(size - _PROBE_BYTES, 0) // 2, _PROBE_BYTES)
-    return "\r" if stretch.count(b"\r") > 2 * stretch.count(b"\n") else "\n"
+    """Parse and judge the files, keeping every column. The key ``file_column`` identifies and orders them."""
+    files = unpack(files)
+    is_large = F.col("size") > max_whole_file_bytes
+    pieces, n_pieces = files.rows.where(~is_large).withColumn("n_before", F.lit(None).cast("long")), files.n_files
+    if files.largest > max_whole_file_bytes:
+        pieces = pieces.unionByName(cut_into_pieces(read_chunks(files, is_large, piece_bytes)), True)
+        n_pieces += files.n_bytes // piece_bytes
+    read = read_each(files.deal(pieces, n_pieces), read_piece, [*files.keys, "fault", "n_before"], "content binary")
+    contents = read.withColumn("content", F.coalesce(F.col("content").cast("string"), F.lit("")))
+
+    record_no, n_before = F.col("record_no"), F.col("n_before")
+    parsed = parse_contents(contents, null_tokens, infer_types=infer_types, rename_repeats=True).withColumns(
+        {
+            "verdict": F.coalesce("fault", "verdict"),
+            "record_no": record_no + F.when((record_no > HEADER_NO) & (n_before > 0), n_before).otherwise(0),
+        }
+    )
+    n_bad_pieces = F.count_if((F.col("verdict") == "long_record") & n_before.isNotNull())
+    parsed, counts = materialize_measured(parsed.drop("fault"), "csv-records", bad=n_bad_pieces, **CsvFiles.counts())
+    if counts.pop("bad"):
+        return CsvFiles(_break_whole_files(parsed, file_column), file_column, null_tokens, **counts).recounted()
+    return CsvFiles(parsed.drop("n_before"), file_column, null_tokens, **counts)
+
+
+def _break_whole_files(parsed: DataFrame, file_column: str) -> DataFrame:
+    """A record that is too long shows only in its own piece, but takes the file's other pieces with it."""
+    is_broken = (F.col("verdict") == "long_record") & F.col("n_before").isNotNull()
+    first_broken = parsed.where(is_broken).groupBy(file_column).agg(F.min("n_before").alias("broken_at"))
+    marked = join_lookup(parsed, first_broken, [file_column], "left")
+    stays = F.col("broken_at").isNull() | (is_broken & (F.col("n_before") == F.col("broken_at")))
+    return marked.where(stays).drop("n_before", "broken_at")

@@ -1,132 +1,87 @@
 """Cutting large CSV files into pieces of whole records, in parallel, although quotes may hold line breaks.
 
-Lines are first joined into chunks wherever they happen to be read. A chunk may begin inside a quoted
-field, which only the chunks before it can tell, so each is examined for both cases. Those findings alone
-then settle every chunk's case, and the end of an open record moves to the piece before.
+A chunk of lines may begin inside a quoted field, which only the chunks before it can tell, so each is examined for
+both cases. Those findings, a few numbers per chunk, are all that is shuffled. They settle at which byte each chunk's
+first record begins and which number it has. A record that crosses a border is then read, from the file itself, by the
+task in whose chunk it began.
 """
 
-from collections.abc import Iterator, Sequence
+import codecs
+from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerloom.functions import csv_text
-from answerloom.operators.lookup import join_lookup
-from answerloom.sources.csv_contents import FAULTS, HEADER_NO
-from answerloom.sources.positions import FILE_URI
-from answerloom.storage.scratch import materialize
-
-
-def read_chunks(spark: SparkSession, paths: Sequence[str], line_end: str, chunk_bytes: int) -> DataFrame:
-    """The files in texts of about ``chunk_bytes`` that end in ``line_end``, ordered by ``split`` and ``serial``."""
-    lines = spark.read.text(list(paths), lineSep=line_end)
-    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").mapInArrow(
-        lambda batches: _join_lines(batches, line_end, chunk_bytes),
-        f"{FILE_URI} string, split long, serial long, text string",
-    )
+from answerloom.sources.file_table import LOCATION
+from answerloom.storage.task_files import Stretch
 
 
 def cut_into_pieces(chunks: DataFrame) -> DataFrame:
-    """Regroup the rows of :func:`read_chunks` into pieces: a ``piece_no`` and a ``content`` with the file's header."""
-    text = F.col("text")
-    continued = F.concat(F.lit('"'), text)
-    chunks = chunks.select(
-        FILE_URI,
-        F.struct("split", "serial").alias("chunk"),
-        text,
-        csv_text.ends_inside_quotes(text).alias("opens"),
-        csv_text.ends_inside_quotes(continued).alias("stays_open"),
-        (F.length(csv_text.first_record(continued)) - 1).alias("n_continued"),
-        F.length(text).alias("n_chars"),
-        text.rlike(r"[^\r\n]").alias("has_record"),
-        F.is_valid_utf8(text).alias("is_utf8"),
-    )
-    chunks = materialize(chunks, "csv-chunks")
-    placed = join_lookup(chunks.select(FILE_URI, "chunk", text), _place_chunks(chunks), [FILE_URI, "chunk"])
-    pieces = _concatenate(placed)
-    first_pieces = pieces.where(F.col("piece_no") == 0)
-    headers = first_pieces.select(FILE_URI, csv_text.first_record(F.col("content")).alias("header"))
-    content = F.concat_ws("\n", F.when(F.col("piece_no") > 0, F.col("header")), "content")
-    return join_lookup(pieces, headers, [FILE_URI]).withColumn("content", content).drop("header")
-
-
-def join_pieces(parsed: DataFrame) -> DataFrame:
-    """Number the records of each file through its pieces, and let one broken piece break the whole file."""
-    is_header = F.col("record_no") == HEADER_NO
-    whole_file = Window.partitionBy(FILE_URI)
-    in_file = whole_file.orderBy("piece_no")
-    precedence = F.nullif(F.array_position(F.lit(list(FAULTS)), F.col("verdict")), F.lit(0))
-    pieces = parsed.where(is_header).select(
-        FILE_URI,
-        "piece_no",
-        F.min_by("verdict", precedence).over(whole_file).alias("fault"),
-        (F.sum("n_records").over(in_file) - F.col("n_records")).alias("n_before"),
-        (F.row_number().over(in_file) == 1).alias("is_first"),
-    )
-    record_no = F.col("record_no") + F.when(is_header, 0).otherwise(F.col("n_before"))
-    return (
-        join_lookup(parsed, pieces, [FILE_URI, "piece_no"])
-        .where(F.col("fault").isNull() | (is_header & F.col("is_first")))
-        .withColumns({"verdict": F.coalesce("fault", "verdict"), "record_no": record_no})
-        .drop("piece_no", "fault", "n_before", "is_first")
-    )
-
-
-def _concatenate(placed: DataFrame) -> DataFrame:
-    """Build each piece from the chunk that starts it and the beginnings of the chunks that finish it."""
+    """Turn files' rows with a ``split`` and a ``text`` into rows for :func:`read_piece`.
 
-    def part(piece_no: Column, content: Column) -> Column:
-        return F.struct(piece_no.alias("piece_no"), content.alias("part"))
-
-    text, piece_no, starts_piece, n_moved = map(F.col, ("text", "piece_no", "starts_piece", "n_moved"))
-    moved = part(piece_no - starts_piece.cast("int"), F.substring(text, 1, n_moved))
-    rest = part(piece_no, F.substr(text, n_moved + 1))
-    # An unclosed quote would pull the rest of its file into one piece. A single byte gets the same verdict.
-    stand_in = F.when(F.col("all_utf8"), '"').otherwise(F.lit(b"\xff").cast("string"))
-    parts = F.when(F.col("never_closed"), F.array(part(piece_no, stand_in))).otherwise(F.array(moved, rest))
-    content = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
-    parted = placed.select(FILE_URI, "chunk", F.inline(parts)).where(F.col("part") != "")
-    return parted.groupBy(FILE_URI, "piece_no").agg(content.alias("content"))
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch], line_end: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive lines of one split into texts of about ``chunk_bytes``, numbered as they are read."""
-    n_chunks = 0
-    for batch in batches:
-        uris, splits, lines = batch.columns
-        filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // chunk_bytes
-        new_file = pc.not_equal(uris[1:], uris[:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.append(True, new_file | (np.diff(splits.to_numpy()) != 0) | (np.diff(filled) != 0)))
-        ended = pc.binary_join_element_wise(lines.cast(pa.string()), line_end, "")
-        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), ended), "")
-        serials = np.arange(n_chunks, n_chunks + len(starts))
-        n_chunks += len(starts)
-        yield pa.record_batch(
-            {FILE_URI: uris.take(starts), "split": splits.take(starts), "serial": serials, "text": texts}
-        )
-
-
-def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Decide, without their texts, which piece each chunk starts and how much of it ends an earlier one."""
-    in_file = Window.partitionBy(FILE_URI).orderBy("chunk")
+    A piece runs from ``begin`` to ``end`` and follows ``n_before`` records. All but the first also need the bytes from
+    ``header_begin`` to ``header_end``. A file that is seen to be broken gets a single row, with its ``fault``.
+    """
+    file = chunks.drop("split", "text").columns
+    in_file = Window.partitionBy(*(name for name in file if name not in LOCATION)).orderBy("split")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens, stays_open, n_flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
+    opens, stays_open, n_flips, n_begun, begin = map(F.col, ("opens", "stays_open", "n_flips", "n_begun", "begin"))
+
     # A chunk ends the same way in both cases, or keeps the case in which it began, or flips it.
     settled = F.last(F.when(opens == stays_open, opens.cast("int") + n_flips), ignorenulls=True).over(so_far)
-    is_last = F.lead("chunk").over(in_file).isNull()
-    return (
-        chunks.withColumn("n_flips", F.count_if(opens & ~stays_open).over(so_far))
+    starts_open = F.lag("ends_open", default=False).over(in_file)
+    fault = (
+        F.when(~F.min("is_utf8").over(whole_file), "bad_encoding")
+        .when(F.max("n_if_outside").over(whole_file) == 0, "no_header")
+        .when(F.last("ends_open").over(whole_file), "open_quote")
+    )
+    is_first = F.row_number().over(in_file) == 1
+    placed = (
+        _examine(chunks)
+        .withColumn("n_flips", F.count_if(opens & ~stays_open).over(so_far))
         .withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + n_flips).bitwiseAND(1) == 1)
-        .withColumn("n_moved", F.when(F.lag("ends_open").over(in_file), F.col("n_continued")).otherwise(0))
-        .withColumn("starts_piece", F.col("n_moved") < F.col("n_chars"))
-        .withColumn("never_closed", F.last("ends_open").over(whole_file))
-        .withColumn("all_utf8", F.min("is_utf8").over(whole_file))
-        .withColumn("needed", is_last | (F.max("has_record").over(so_far) & ~F.col("never_closed")))
-        .where("needed")
-        .withColumn("piece_no", F.greatest(F.count_if("starts_piece").over(so_far) - 1, F.lit(0)))
-        .select(FILE_URI, "chunk", "piece_no", "starts_piece", "n_moved", "never_closed", "all_utf8")
+        .withColumn("n_begun", F.when(starts_open, F.col("n_if_inside")).otherwise(F.col("n_if_outside")))
+        .withColumn("begin", F.col("split") + F.when(starts_open, F.col("continued_bytes")).otherwise(0))
+        .withColumns({"fault": fault, "is_first": is_first})
+        .where(F.when(F.col("fault").isNull(), n_begun > 0).otherwise(F.col("is_first")))
+        .withColumn("end", F.coalesce(F.lead(begin).over(in_file), "size"))
+    )
+    header_end = F.first(F.when(n_begun > 1, begin + F.col("leading_bytes")).otherwise(F.col("end"))).over(so_far)
+    return placed.select(
+        *file,
+        begin,
+        "end",
+        F.greatest(F.sum(n_begun).over(so_far) - n_begun - 1, F.lit(0)).alias("n_before"),
+        F.first(begin).over(so_far).alias("header_begin"),
+        header_end.alias("header_end"),
     )
+
+
+def read_piece(opened: Stretch, piece: dict) -> Iterator[dict]:
+    """A piece as the ``content`` of a CSV file of its own. A row without a ``begin`` stands for the whole file."""
+    if piece.get("begin") is None:
+        yield {"content": opened.between(0, opened.size)}
+        return
+    needs_header = piece["begin"] > piece["header_begin"]
+    header = opened.between(piece["header_begin"], piece["header_end"]) + b"\n" if needs_header else b""
+    # The parser skips one leading mark, which must not be a character of the first name.
+    yield {"content": codecs.BOM_UTF8 + header + opened.between(piece["begin"], piece["end"])}
+
+
+def _examine(chunks: DataFrame) -> DataFrame:
+    """Replace each text by what it holds if it begins outside quotes, and if it begins inside."""
+    text, outside, inside = map(F.col, ("text", "outside", "inside"))
+    records = {"outside": csv_text.split_records(text), "inside": csv_text.split_records(F.concat(F.lit('"'), text))}
+    blank_bytes = F.octet_length(text) - F.octet_length(F.ltrim(text, F.lit("\r\n")))
+    findings = {
+        "opens": csv_text.ends_inside_quotes(F.try_element_at(outside, F.lit(-1))).eqNullSafe(True),
+        "stays_open": csv_text.ends_inside_quotes(F.try_element_at(inside, F.lit(-1))),
+        "n_if_outside": F.size(outside),
+        "n_if_inside": F.size(inside) - 1,
+        "leading_bytes": blank_bytes + F.octet_length(F.get(outside, 0)),
+        "continued_bytes": F.octet_length(F.get(inside, 0)) - 1,
+        "is_utf8": F.is_valid_utf8(text),
+    }
+    return chunks.withColumns(records).withColumns(findings).drop("text", *records)

@@ -1,44 +1,36 @@
 """JSON documents, from files or from a table of their contents.
 
-A document loads if it is exactly one strict JSON value in one of these layouts:
-
-* ``records``: ``[{"text": "a"}]``
-* ``lists``: ``{"text": ["a"]}``, all lists equally long
-* ``indexed``: ``{"text": {"0": "a"}}``, where a row number in any column makes a record, and ``01`` is 1
-* ``rows``: ``[["a"]]``, whose columns are named ``0``, ``1`` and so on
-
-A document cannot be judged before its end, so each is read by one task; work divides by document.
+A document loads if it is exactly one strict JSON value in a layout of :mod:`answerloom.sources.json_layouts`. It cannot
+be judged before its end, so each is read by one task; work divides by document. A large file is streamed, and if it
+holds columns, Spark gathers their values into records. Its records and its verdict are those of a small one.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from typing import Any
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from answerloom.functions.csv_text import without_byte_order_mark
-from answerloom.functions.json_values import FIELDS, fields_of, strict_parser, typed_values
+from answerloom.functions.json_cursor import JsonCursor
+from answerloom.functions.json_values import FIELDS, strict_parser, typed_values
+from answerloom.sources.file_table import FileTable, read_each
+from answerloom.sources.json_layouts import ALL_LAYOUTS, NAMED_LAYOUTS, read_document, stream_document
 from answerloom.sources.json_records import to_columns
-from answerloom.sources.listing import file_sizes, whole_files
-from answerloom.sources.positions import FILE_URI, relative_name
+from answerloom.sources.listing import find_files
+from answerloom.sources.packing import unpack
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize_measured
+from answerloom.storage.task_files import Stretch
 
-NAMED_LAYOUTS = ("records", "lists", "indexed")
-ALL_LAYOUTS = (*NAMED_LAYOUTS, "rows")
+MAX_WHOLE_FILE_BYTES = 8 << 20
+BUFFER_BYTES = 1 << 20
 
 _RECORD = StructType().add("record_no", "long").add("fields", FIELDS)
 _DOCUMENT = StructType().add("layout", "string").add("reason", "string").add("records", ArrayType(_RECORD))
-_ROW_NUMBER = re.compile(r"0*([0-9]{1,19})")
-
-
-class _Rejected(Exception):
-    """A document is sound JSON, but holds no table."""
+_STREAMED = f"layout string, reason string, record_no long, fields {FIELDS.simpleString()}, cell array<long>"
 
 
 def parse_documents(documents: DataFrame, layouts: Collection[str] = NAMED_LAYOUTS) -> DataFrame:
@@ -53,60 +45,13 @@ def parse_documents(documents: DataFrame, layouts: Collection[str] = NAMED_LAYOU
     def read_documents(contents: pa.Array) -> pa.Array:
         parse = strict_parser()
         # Converting each on its own keeps only one document's Python objects alive.
-        return pa.concat_arrays([pa.array([_read(parse, raw.as_py(), layouts)], document_type) for raw in contents])
+        read = (read_document(parse, raw.as_py(), layouts) for raw in contents)
+        return pa.concat_arrays([pa.array([document], document_type) for document in read])
 
     parsed = documents.withColumn("content", read_documents(F.col("content").cast("binary")))
     return parsed.select("*", "content.layout", "content.reason", F.inline_outer("content.records")).drop("content")
 
 
-def _read(parse: Callable[[bytes], Any], content: bytes | None, layouts: Collection[str]) -> dict:
-    if not (content or b"").strip(b" \t\r\n"):
-        return {"reason": "empty"}
-    try:
-        document = parse(content)
-        layout = _layout_of(document)
-        if layout not in layouts:
-            raise _Rejected("unknown_layout")
-        return {"layout": layout, "records": [(at, fields_of(record)) for at, record in _records(document, layout)]}
-    except _Rejected as rejection:
-        return {"reason": str(rejection)}
-    except (ValueError, RecursionError):
-        return {"reason": "bad_json"}
-
-
-def _layout_of(document: Any) -> str | None:
-    shapes = {"records": (list, dict), "rows": (list, list), "lists": (dict, list), "indexed": (dict, dict)}
-    members = document.values() if isinstance(document, dict) else document
-    for layout, (outer, inner) in shapes.items():
-        if isinstance(document, outer) and all(isinstance(member, inner) for member in members):
-            return layout
-    return None
-
-
-def _records(document: list | dict, layout: str) -> list[tuple[int | None, dict]]:
-    if layout == "records":
-        return list(enumerate(document))
-    if layout == "rows":
-        return [(at, {str(place): value for place, value in enumerate(row)}) for at, row in enumerate(document)]
-    if layout == "lists" and len(set(map(len, document.values()))) > 1:
-        raise _Rejected("uneven_columns")
-    records = defaultdict(dict)
-    for name, values in document.items():
-        for at, value in enumerate(values) if layout == "lists" else zip(map(_row_number, values), values.values()):
-            records[at][name] = value
-    # The first record names all columns, so that they keep the document's order and none is lost for being empty.
-    first = min(records, default=None)
-    records[first] = dict.fromkeys(document) | records[first]
-    return list(records.items())
-
-
-def _row_number(key: str) -> int:
-    digits = _ROW_NUMBER.fullmatch(key)
-    if not digits or int(digits[1]) >= 2**63:
-        raise _Rejected("unknown_layout")
-    return int(digits[1])
-
-
 def load_documents(
     documents: DataFrame,
     id_column: str,
@@ -120,23 +65,52 @@ def load_documents(
 
     ``keep`` names columns of the table, or ``record_no`` and ``layout``, to put before those of the records.
     """
-    parsed = parse_documents(documents, layouts)
-    if schema is not None:
-        parsed = parsed.withColumn("fields", typed_values(F.col("fields"), schema))
-    measures = {"n_records": F.count("record_no"), "n_rejected": F.count("reason")}
-    parsed, counts = materialize_measured(parsed, "json-documents", **measures)
-    address = [name for name in documents.columns if name != "content"]
-    rejected = parsed.where(F.col("reason").isNotNull()).select(*address, "reason") if counts["n_rejected"] else None
+    parsed, rejected, n_records = _land(parse_documents(documents, layouts), schema)
     rows = to_columns(parsed, [id_column, "record_no"], schema, text_column, keep)
-    return Source(rows, rejected=rejected, n_rows=counts["n_records"])
+    return Source(rows, rejected=rejected, n_rows=n_records)
 
 
 def load_document_files(
-    spark: SparkSession, path: str, *, schema: StructType | None = None, text_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    schema: StructType | None = None,
+    text_column: str | None = None,
+    exact_numbers: bool = True,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    buffer_bytes: int = BUFFER_BYTES,
 ) -> Source:
-    """Load JSON files of any layout as one dataset, in the order of their names."""
-    documents = whole_files(spark, [path], file_sizes(spark, [path])).select(
-        relative_name(spark, path, F.col(FILE_URI)).alias("file_name"),
-        without_byte_order_mark(F.col("content")).alias("content"),
-    )
-    return load_documents(documents, "file_name", schema=schema, text_column=text_column, layouts=ALL_LAYOUTS)
+    """Load JSON files of any layout, packed or not, as one dataset, in the order of their names."""
+    files, is_large = unpack(find_files(spark, path)), F.col("size") > max_whole_file_bytes
+    contents = files.contents(~is_large).withColumn("content", without_byte_order_mark(F.col("content").cast("string")))
+    parsed = parse_documents(contents, ALL_LAYOUTS).withColumn("reason", F.coalesce("fault", "reason")).drop("fault")
+    if files.largest > max_whole_file_bytes:
+        parsed = parsed.unionByName(_stream_files(files, is_large, buffer_bytes))
+    parsed, rejected, n_records = _land(parsed, schema)
+    rows = to_columns(parsed, ["file_name", "record_no"], schema, text_column, exact_numbers=exact_numbers)
+    return Source(rows, rejected=rejected, n_rows=n_records)
+
+
+def _land(parsed: DataFrame, schema: StructType | None) -> tuple[DataFrame, DataFrame | None, int]:
+    """Parse once. Returns the stored rows, the documents that did not load, and the number of records."""
+    if schema is not None:
+        parsed = parsed.withColumn("fields", typed_values(F.col("fields"), schema))
+    measures = {"n_records": F.count("record_no"), "n_rejected": F.count("reason")}
+    parsed, counts = materialize_measured(parsed, "json-documents", **measures)
+    rejected = parsed.where(F.col("reason").isNotNull()).drop("layout", "record_no", "fields")
+    return parsed, rejected if counts["n_rejected"] else None, counts["n_records"]
+
+
+def _stream_files(files: FileTable, chosen: Column, buffer_bytes: int) -> DataFrame:
+    def read(opened: Stretch, file: dict) -> Iterator[dict]:
+        return stream_document(lambda: JsonCursor(opened.from_start(), buffer_bytes))
+
+    streamed = read_each(files.deal(files.rows.where(chosen)), read, files.keys, _STREAMED)
+    streamed, measured = materialize_measured(streamed, "json-values", n_cells=F.count("cell"))
+    records = streamed.where(F.col("cell").isNull()).drop("cell")
+    if not measured["n_cells"]:
+        return records
+    cells = F.sort_array(F.collect_list(F.struct("cell", F.map_entries("fields")[0].alias("entry"))))
+    gathered = streamed.dropna(subset="cell").groupBy(records.drop("fields").columns).agg(cells.alias("fields"))
+    last = F.filter("fields", lambda own, at: ~own["cell"][0].eqNullSafe(F.get("fields", at + 1)["cell"][0]))
+    return records.unionByName(gathered.withColumn("fields", F.map_from_entries(last["entry"])))

@@ -13,12 +13,17 @@ from answerloom.functions.json_text import is_blank, is_json
 from answerloom.functions.json_values import object_fields, typed_values
 from answerloom.operators.lookup import join_lookup
 from answerloom.sources.json_records import to_columns
-from answerloom.sources.positions import FILE_URI, mark_splits, number_in_files, relative_name
+from answerloom.sources.line_chunks import read_chunks
+from answerloom.sources.listing import find_files
+from answerloom.sources.packing import packing_of, unpack
+from answerloom.sources.positions import FILE_URI, mark_lines, mark_splits, number_in_files, relative_name
 from answerloom.sources.source import Source
 from answerloom.storage.scratch import materialize, materialize_measured
 
 LOADED, BLANK, MALFORMED = "loaded", "blank", "malformed"
 
+_CHUNK_BYTES = 1 << 20
+
 
 def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Add ``status`` and ``fields`` for each ``raw_line``, which is kept only where it is malformed."""
@@ -55,16 +60,33 @@ def load_lines(
 
 
 def load_line_files(
-    spark: SparkSession, path: str, *, schema: StructType | None = None, text_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    schema: StructType | None = None,
+    text_column: str | None = None,
+    exact_numbers: bool = True,
 ) -> Source:
-    """Load JSON Lines files. A row is identified and ordered by its file's name and its line number, from 1."""
-    parsed, counts = _land(mark_splits(spark.read.text(path)).withColumnRenamed("value", "raw_line"), schema)
+    """Load JSON Lines files. A row is identified and ordered by its file's name and its line number, from 1.
+
+    A packed file that does not unpack is rejected whole, without a line number.
+    """
+    # Spark's own codecs know few of the packings, and would fail the whole job for one damaged file.
+    lines = mark_splits(spark.read.text(path).where(packing_of(F.col("_metadata.file_name")).isNull()))
+    packed = unpack(find_files(spark, path, only=packing_of(F.col("path")).isNotNull()))
+    if packed.n_files:
+        lines = lines.unionByName(mark_lines(read_chunks(packed, F.col("size") > 0, _CHUNK_BYTES)), True)
+    parsed, counts = _land(lines.withColumnRenamed("value", "raw_line"), schema)
     numbered = number_in_files(parsed, "line_no").withColumns(
         {"file_name": relative_name(spark, path, F.col(FILE_URI)), "line_no": F.col("line_no") + 1}
     )
     address = ["file_name", "line_no"]
-    rows = to_columns(loaded_lines(numbered), address, schema, text_column)
-    return _source(rows, malformed_lines(numbered, *address), counts)
+    rows = to_columns(loaded_lines(numbered), address, schema, text_column, exact_numbers=exact_numbers)
+    malformed = malformed_lines(numbered, *address)
+    if not packed.n_faulty:
+        return _source(rows, malformed, counts)
+    unread = packed.rows.select("file_name", F.col("fault").alias("reason")).dropna()
+    return Source(rows, rejected=malformed.unionByName(unread, allowMissingColumns=True), n_rows=counts[LOADED])
 
 
 def _land(lines: DataFrame, schema: StructType | None) -> tuple[DataFrame, dict]:

@@ -6,7 +6,9 @@ typed values. See :mod:`answerloom.functions.json_values`.
 
 import re
 from collections.abc import Sequence
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
@@ -52,24 +54,51 @@ def to_columns(
     schema: StructType | None,
     text_column: str | None = None,
     keep: Sequence[str] = (),
+    exact_numbers: bool = True,
 ) -> DataFrame:
     """Identified rows with the columns ``keep`` and those of the records. Rows without ids only name columns.
 
     Without a schema, every key becomes a column, in order of first appearance. Nested and mixed columns are
-    ``RAW_JSON``, so they are saved as they were read. A dataset without any key has just its ``text_column``.
+    ``RAW_JSON``, so they are saved as they were read. With ``exact_numbers``, so is a column with a number that
+    ``double`` would round, and a ``text_column`` with any decimal number, in which ``1`` and ``1.0`` must stay apart.
+    A dataset without any key has just its ``text_column``.
     """
     fields = F.col("fields")
     if schema is not None:
         values = {name: fields[f"value{at}"] for at, name in enumerate(schema.names)}
     else:
         described = collect_columns(describe_columns(records, ids).select("column_name", "column_type", "first_seen"))
-        values = {name: _as_inferred(fields[name], column_type) for name, column_type in described}
+        doubles = {name for name, column_type in described if column_type == "double" and exact_numbers}
+        as_written = doubles & {text_column} | _rounded_columns(records, doubles - {text_column})
+        values = {name: _as_inferred(fields[name], "mixed" if name in as_written else own) for name, own in described}
         if not values and text_column:
             values[text_column] = F.lit(None).cast("string")
     kept = [*keep, ROW_ID, ROW_ORDER]
     return identify(records.dropna(subset=list(ids)), *ids).select(*map(quoted, kept), *name_apart(values, taken=kept))
 
 
+def _rounded_columns(records: DataFrame, names: set[str]) -> set[str]:
+    """Those of the columns that hold a number which a double would give back as another."""
+    if not names:
+        return set()
+
+    @F.arrow_udf("boolean")
+    def changes(numbers: pa.Array) -> pa.Array:
+        return pa.array(map(_changes_as_double, numbers.to_pylist()), pa.bool_())
+
+    # Up to 15 digits, with an exponent of at most two, always survive.
+    is_doubtful = (F.length("value.text") > 15) | F.col("value.text").rlike("[eE][+-]?[0-9]{3}")
+    doubtful = records.select(F.explode("fields")).where(F.col("key").isin(names) & is_doubtful)
+    return {name for (name,) in doubtful.where(changes("value.text")).select("key").distinct().collect()}
+
+
+def _changes_as_double(written: str | None) -> bool:
+    try:
+        return written is not None and Decimal(written) != Decimal(repr(float(written)))
+    except (ArithmeticError, ValueError):
+        return True
+
+
 def _as_inferred(value: Column, column_type: str) -> Column:
     if column_type in ("array", "struct", "mixed"):
         return as_type(value, RAW_JSON)
@@ -98,5 +127,5 @@ def _ordinary_ddl(variant_ddl: str) -> str:
         return {"text": "STRING", "record": "STRUCT<", "number": "DOUBLE"}.get(found.lastgroup, found[0])
 
     name = r"(?:`[^`]*`)+:|\w+:"
-    types = r"(?P<text>OBJECT<>|VARIANT|VOID)|(?P<record>OBJECT<)|(?P<number>DECIMAL\(\d+,\d+\))"
+    types = r"(?P<text>OBJECT<>|VARIANT|VOID)|(?P<record>OBJECT<)|(?P<number>DECIMAL\(\d+,[1-9]\d*\))"
     return re.sub(f"{name}|{types}", replace, variant_ddl)

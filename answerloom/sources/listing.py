@@ -1,38 +1,104 @@
-"""The files of a dataset, including the empty ones, which Spark's readers pass over without a word."""
+"""Finding a dataset's files in tasks, including the empty ones, which Spark's readers pass over without a word."""
 
+import glob
 import re
-from collections.abc import Mapping, Sequence
-from urllib.parse import quote, unquote
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.session import local_table
-from answerloom.sources.positions import FILE_URI
-from answerloom.storage.filesystem import FileSystem
-
-
-def file_sizes(spark: SparkSession, paths: Sequence[str], nested: bool = False) -> dict[str, int]:
-    """The bytes of each file by its full path. This is no larger than the listing that Spark keeps for any scan."""
-    scan = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=nested)
-    sizes = dict(scan.select("path", "length").collect())
-    for uri in scan.inputFiles():
-        if (path := re.sub(r"\Afile:/+", "file:/", unquote(uri))) not in sizes:
-            sizes[path] = FileSystem(spark, path).size_in_bytes(path)
-    return sizes
-
-
-def whole_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    sizes: Mapping[str, int],
-    max_bytes: int | None = None,
-    nested: bool = False,
-) -> DataFrame:
-    """The ``FILE_URI`` and the ``content`` of each file, or of each that has at most ``max_bytes``."""
-    scan = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=nested)
-    if max_bytes is not None:
-        scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
-    contents = scan.select(F.col("_metadata.file_path").alias(FILE_URI), F.col("value").alias("content"))
-    empty = [(quote(path, safe="/:"), "") for path, size in sizes.items() if not size]
-    return contents.union(local_table(spark, empty, f"{FILE_URI} string, content string")) if empty else contents
+from answerloom.session import local_table, task_slots
+from answerloom.sources.file_table import MISSING, FileTable, deal_files, map_files
+from answerloom.sources.packing import copy_to_scratch, packing_of
+from answerloom.sources.positions import name_below
+from answerloom.storage.filesystem import FileSystem, plain_path
+from answerloom.storage.scratch import materialize_measured
+from answerloom.storage.task_files import TaskFiles, tasks_can_open
+
+# A folder has the ``patterns`` that the names below it have yet to match, one for each level. A file has a ``size``.
+_FOUND = "path string, size long, patterns array<string>"
+_WILDCARD = re.compile(r"(?:\\.|[^\\*?\[])*+[*?\[]", re.DOTALL)
+_CHOICE = re.compile(r"((?:\\.|[^\\])*?)\{([^{}]*)\}(.*)", re.DOTALL)
+
+
+def find_files(spark: SparkSession, *paths: str, only: Column | None = None) -> FileTable:
+    """The files that Spark would read for files, folders or glob patterns, each with its ``file_name``.
+
+    A folder stands for its files and those of its ``name=value`` subfolders, except names that begin with a dot or an
+    underscore. Each level of folders is listed in parallel. ``only`` is a condition on the ``path``. From a file system
+    that only Spark can open, the files are first copied to scratch storage, and empty ones go unnoticed.
+    """
+    chosen = F.lit(True) if only is None else only
+    described = {"file_name": name_below(spark, paths[0], F.col("path")), "packing": packing_of(F.col("path"))}
+    if not all(is_open_to_tasks(spark, path) for path in paths):
+        scan = spark.read.format("binaryFile").load(list(paths)).where(chosen)
+        return FileTable.store(copy_to_scratch(scan.select("path", "content").withColumns(described).drop("path")))
+
+    starts = list(dict.fromkeys(_start_of(spark, pattern) for path in paths for pattern in _without_choices(path)))
+    levels, n_folders = [local_table(spark, starts, _FOUND)], sum(size is None for _, size, _ in starts)
+    while n_folders:
+        folders = levels[-1].where(F.col("size").isNull())
+        folders = folders.repartition(min(n_folders, 4 * task_slots(spark))) if n_folders > 1 else folders.coalesce(1)
+        listed = map_files(folders, _list_folders, [], _FOUND)
+        level, measured = materialize_measured(listed, "listing", n_folders=F.count("patterns"))
+        levels.append(level)
+        n_folders = measured["n_folders"]
+    found = reduce(DataFrame.union, levels).dropna(subset="size").where(chosen).select("path", "size")
+    files = FileTable.store((found.distinct() if len(starts) > 1 else found).withColumns(described))
+    if only is None and not files.n_files and all(patterns for _, _, patterns in starts):
+        raise FileNotFoundError(f"no file matches {', '.join(paths)}")
+    return files
+
+
+def check_paths(listed: DataFrame, n_listed: int) -> FileTable:
+    """Look up each row's ``path`` in a task, whatever its name. No folder is listed, and no other file is touched."""
+
+    def look_up(files: Iterator[dict], storage: TaskFiles) -> Iterator[dict]:
+        return (file | {"size": file["path"] and storage.size_of(file["path"])} for file in files)
+
+    sized = map_files(deal_files(listed, n_listed), look_up, listed.columns, "size long")
+    fault = F.when(F.col("size").isNull(), MISSING)
+    return FileTable.store(sized.withColumns({"packing": packing_of(F.col("path")), "fault": fault}))
+
+
+def is_open_to_tasks(spark: SparkSession, path: str) -> bool:
+    return tasks_can_open(FileSystem(spark, path).qualify(path))
+
+
+def _without_choices(pattern: str) -> list[str]:
+    if not (choice := _CHOICE.fullmatch(pattern)):
+        return [pattern]
+    return [each for option in choice[2].split(",") for each in _without_choices(choice[1] + option + choice[3])]
+
+
+def _start_of(spark: SparkSession, pattern: str) -> tuple[str, int | None, tuple[str, ...] | None]:
+    """The part of a pattern before its first wildcard, as a row of ``_FOUND``."""
+    storage = FileSystem(spark, pattern)
+    names = storage.qualify(pattern).split("/")
+    fixed = list(takewhile(lambda name: not _WILDCARD.match(name), names))
+    path = plain_path("/".join(fixed))
+    if storage.is_folder(path):
+        return path, None, tuple(map(_as_python_pattern, names[len(fixed) :]))
+    if fixed != names or not storage.exists(path):
+        raise FileNotFoundError(f"{pattern} does not exist")
+    return path, storage.size_in_bytes(path), None
+
+
+def _as_python_pattern(name: str) -> str:
+    return re.sub(r"\\(.)|\[\^", lambda found: glob.escape(found[1]) if found[1] else "[!", name)
+
+
+def _list_folders(folders: Iterator[dict], storage: TaskFiles) -> Iterator[dict]:
+    for folder in folders:
+        pattern, *deeper = folder["patterns"] or ["*"]
+        for name, size in storage.list_folder(folder["path"]):
+            is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+            if not fnmatchcase(name, pattern) or (is_hidden and name[0] != pattern[0]):
+                continue
+            if size is None and (folder["patterns"] or "=" in name):
+                yield {"path": f"{folder['path']}/{name}", "patterns": deeper}
+            elif size is not None and not deeper:
+                yield {"path": f"{folder['path']}/{name}", "size": size}

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.columns import ROW_ID, ROW_ORDER
@@ -11,28 +10,19 @@ from answerloom.config import BUNDLE, HUB, LOCAL, DatasetConfig, JobError
 from answerloom.functions.csv_text import NULL_TOKENS
 from answerloom.functions.text import CSV_NULL_TEXT
 from answerloom.operators.identity import identify
-from answerloom.operators.lookup import join_lookup
-from answerloom.session import local_table, map_concurrently
+from answerloom.session import local_table
 from answerloom.sinks.formats import FORMATS
 from answerloom.sinks.outputs import Output
-from answerloom.sources.csv_contents import CsvFiles
-from answerloom.sources.csv_files import read_csv_files
+from answerloom.sources.bundles import locate_entries
+from answerloom.sources.csv_files import parse_files
+from answerloom.sources.file_table import FileTable
 from answerloom.sources.hub import select_split, split_path
 from answerloom.sources.json_documents import load_document_files
 from answerloom.sources.json_lines import load_line_files
-from answerloom.sources.listing import file_sizes
-from answerloom.sources.positions import FILE_URI, decoded_path, relative_name
+from answerloom.sources.listing import find_files
+from answerloom.sources.parquet_shards import load_shards
 from answerloom.sources.source import Source
-from answerloom.storage.filesystem import FileSystem, literal_path
-from answerloom.storage.scratch import materialize_counted
-
-
-class MissingFileError(FileNotFoundError):
-    """A bundle lists a file that is not in its folder."""
-
-    def __init__(self, bundle: str, file_name: str):
-        super().__init__(f"the bundle {bundle!r} lists the file {file_name!r}, which does not exist")
-        self.file_name = file_name
+from answerloom.storage.filesystem import literal_path
 
 
 def check_dataset(dataset: DatasetConfig) -> None:
@@ -59,22 +49,10 @@ def load_listed_bundle(entries: DataFrame, dataset: DatasetConfig) -> Source:
     """Load a bundle whose list is a table instead of ``dataset.files``, so that the list can have any length.
 
     Each entry has a unique ``file_no``, which gives the order and identifies its rows together with their record
-    numbers, and a ``file_name`` below ``dataset.download_dir``. A file that is listed twice is loaded twice.
+    numbers, and a ``file_name`` below ``dataset.download_dir`` or in its archives. Tasks check and open exactly the
+    listed files, whatever their names. A file that is listed twice is loaded twice.
     """
-    spark, storage = entries.sparkSession, FileSystem(entries.sparkSession, dataset.download_dir)
-    folder = storage.qualify(dataset.download_dir)
-    path = F.concat(F.lit(folder.removesuffix("/") + "/"), "file_name")
-    listing, n_entries = materialize_counted(entries.select("file_no", "file_name", path.alias("path")), "bundle-list")
-    if not n_entries:
-        return _empty_bundle(spark)
-    sizes = file_sizes(spark, [literal_path(folder)], nested=True) if storage.exists(folder) else {}
-    unseen = listing.join(local_table(spark, sizes.items(), "path string, size long"), "path", "anti")
-    # Spark lists no hidden files, so only the storage can tell those from missing ones.
-    for entry in unseen.orderBy("file_no").toLocalIterator():
-        if entry.path is None or not storage.exists(entry.path):
-            raise MissingFileError(dataset.dataset_name or dataset.download_dir, entry.file_name)
-    files = _read_csv(spark, [literal_path(folder)], dataset, only=listing.select("path"))
-    return _with_ids(_in_list_order(files, listing, dataset), dataset)
+    return _with_ids(_load_entries(entries.select("file_no", "file_name"), entries.count(), dataset), dataset)
 
 
 def load_output(spark: SparkSession, output: Output) -> DataFrame:
@@ -95,70 +73,42 @@ def _load_hub(spark: SparkSession, dataset: DatasetConfig) -> Source:
         raise JobError("settings", "a hub dataset needs dataset.name")
     address = dataset.name, dataset.subset, dataset.split
     if dataset.catalog:
-        return Source(select_split(_load_parquet(spark, dataset.catalog, dataset).rows, *address))
-    return _load_parquet(spark, literal_path(split_path(spark, dataset.cache_dir, *address)), dataset)
+        catalog = load_shards(spark, dataset.catalog, dataset.id_columns)
+        return replace(catalog, rows=select_split(catalog.rows, *address))
+    return load_shards(spark, literal_path(split_path(spark, dataset.cache_dir, *address)), dataset.id_columns)
 
 
 def _load_local(spark: SparkSession, dataset: DatasetConfig) -> Source:
     if not dataset.path:
         raise JobError("settings", "a local dataset needs dataset.path")
     schema = _declared_schema(dataset)
+    typing = {"schema": schema, "text_column": dataset.text_column, "exact_numbers": dataset.exact_numbers}
     match dataset.format.lower():
         case "parquet":
-            return _load_parquet(spark, dataset.path, dataset)
+            return load_shards(spark, dataset.path, dataset.id_columns)
         case "jsonl":
-            return load_line_files(spark, dataset.path, schema=schema, text_column=dataset.text_column)
+            return load_line_files(spark, dataset.path, **typing)
         case "json":
-            return load_document_files(spark, dataset.path, schema=schema, text_column=dataset.text_column)
+            return load_document_files(spark, dataset.path, **typing)
         case _:
-            return _load_csv(spark, dataset)
-
-
-def _load_parquet(spark: SparkSession, path: str, dataset: DatasetConfig) -> Source:
-    ids = dataset.id_columns or (relative_name(spark, path, F.col("_metadata.file_path")), F.col("_metadata.row_index"))
-    return Source(identify(spark.read.parquet(path), *ids))
-
-
-def _load_csv(spark: SparkSession, dataset: DatasetConfig) -> Source:
-    files = _read_csv(spark, [dataset.path], dataset)
-    named = files.parsed.withColumn("file_name", relative_name(spark, dataset.path, F.col(FILE_URI))).drop(FILE_URI)
-    return replace(files, parsed=named, file_column="file_name").as_source(_declared_schema(dataset))
+            return _load_csv(find_files(spark, dataset.path), "file_name", dataset)
 
 
 def _load_bundle(spark: SparkSession, dataset: DatasetConfig) -> Source:
-    if not dataset.files:
-        return _empty_bundle(spark)
-    storage = FileSystem(spark, dataset.download_dir)
-    paths = {name: storage.qualify(f"{dataset.download_dir}/{name}") for name in dict.fromkeys(dataset.files)}
-    for name, exists in zip(paths, map_concurrently(spark, storage.exists, paths.values()), strict=True):
-        if not exists:
-            raise MissingFileError(dataset.dataset_name or dataset.download_dir, name)
-    files = _read_csv(spark, sorted(set(map(literal_path, paths.values()))), dataset)
-    listed = [(at, name, paths[name]) for at, name in enumerate(dataset.files)]
-    # As long as the list in the job's description. A file that is listed twice is loaded twice.
-    return _in_list_order(files, local_table(spark, listed, "file_no int, file_name string, path string"), dataset)
-
+    entries = local_table(spark, enumerate(dataset.files), "file_no int, file_name string")
+    return _load_entries(entries, len(dataset.files), dataset)
 
-def _empty_bundle(spark: SparkSession) -> Source:
-    return Source(identify(spark.range(0), "id").drop("id"), CSV_NULL_TEXT, n_rows=0)
 
-
-def _in_list_order(files: CsvFiles, listing: DataFrame, dataset: DatasetConfig) -> Source:
-    parsed = files.parsed.withColumn("path", decoded_path(F.col(FILE_URI))).drop(FILE_URI)
-    ordered = join_lookup(parsed, listing, ["path"]).drop("path")
-    source = replace(files, parsed=ordered, file_column="file_no", n_records=None).as_source(_declared_schema(dataset))
-
-    # Spark passes over names that start with a dot or an underscore.
-    unread = listing.join(parsed.where(F.col("verdict").isNotNull()), "path", "anti")
-    if unread.isEmpty():
-        return source
-    unread = unread.select("file_no", "file_name", F.lit("hidden").alias("reason"))
-    return replace(source, rejected=unread if source.rejected is None else unread.unionByName(source.rejected))
+def _load_entries(entries: DataFrame, n_entries: int, dataset: DatasetConfig) -> Source:
+    if not n_entries:
+        return Source(identify(entries.sparkSession.range(0), "id").drop("id"), CSV_NULL_TEXT, n_rows=0)
+    return _load_csv(locate_entries(entries, n_entries, dataset), "file_no", dataset)
 
 
-def _read_csv(spark: SparkSession, paths: list[str], dataset: DatasetConfig, only: DataFrame | None = None) -> CsvFiles:
+def _load_csv(files: FileTable, file_column: str, dataset: DatasetConfig) -> Source:
     null_tokens = NULL_TOKENS if dataset.na_values is None else dataset.na_values
-    return read_csv_files(spark, paths, null_tokens, infer_types=not dataset.schema, only=only)
+    parsed = parse_files(files, file_column, null_tokens, infer_types=not dataset.schema)
+    return parsed.as_source(_declared_schema(dataset))
 
 
 def _declared_schema(dataset: DatasetConfig) -> StructType | None:

@@ -25,10 +25,14 @@ def decoded_path(uri: Column) -> Column:
 
 def relative_name(spark: SparkSession, path: str, uri: Column) -> Column:
     """A file's name below the folder ``path``, so that ids stay the same when a dataset is moved."""
+    return name_below(spark, path, decoded_path(uri))
+
+
+def name_below(spark: SparkSession, path: str, whole: Column) -> Column:
+    """Like :func:`relative_name`, for a qualified path instead of a URI."""
     path = plain_path(path)
     files = FileSystem(spark, path)
     folder = (files.qualify(path) if files.is_folder(path) else files.qualify(path).rpartition("/")[0]) + "/"
-    whole = decoded_path(uri)
     return F.when(whole.startswith(folder), F.substr(whole, F.lit(len(folder) + 1))).otherwise(whole)
 
 
@@ -42,6 +46,19 @@ def mark_splits(scan: DataFrame) -> DataFrame:
     )
 
 
+def mark_lines(chunks: DataFrame) -> DataFrame:
+    """Chunks of whole lines, by ``file_name`` and ``split``, as :func:`mark_splits` would give them for a text scan."""
+    lines = F.regexp_extract_all("text", F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"))
+    # As Latin-1, bytes that are not UTF-8 pass through the pattern unchanged.
+    as_bytes = chunks.withColumn("text", F.decode(F.col("text").cast("binary"), "ISO-8859-1"))
+    return as_bytes.select("*", F.posexplode(lines).alias(_SERIAL, "line")).select(
+        F.encode("line", "ISO-8859-1").cast("string").alias("value"),
+        F.replace("file_name", F.lit("%"), F.lit("%25")).alias(FILE_URI),
+        F.col("split").alias(SPLIT_START),
+        _SERIAL,
+    )
+
+
 def number_in_files(marked: DataFrame, name: str) -> DataFrame:
     """Add ``name``: each row's place in its file, from 0.
 

@@ -20,6 +20,9 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()

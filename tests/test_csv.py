@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -15,6 +16,7 @@ from answerloom.sources.csv_contents import CsvFiles, check_files, describe_bund
 from answerloom.sources.csv_files import read_csv_files
 from answerloom.sources.csv_pieces import cut_into_pieces
 from answerloom.sources.loader import load_dataset
+from answerloom.storage.scratch import materialize_measured
 from tests.compare import assert_same_rows
 from tests.support import AWKWARD_TEXTS, in_order, tuples
 
@@ -184,6 +186,19 @@ def test_a_bundles_declared_columns_are_found_by_name_and_null_where_they_do_not
     assert in_order(source.rows) == [("007", float("-inf"), None), ("1.0", None, None), (None, None, None)]
 
 
+def test_parsing_a_large_file_shuffles_none_of_its_text(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_store(rows, label, **measures):
+        rows.explain("formatted")
+        return materialize_measured(rows, label, **measures)
+
+    monkeypatch.setattr(csv_files, "materialize_measured", explain_and_store)
+    (tmp_path / "0").write_text(as_csv([["text"], *([f"{number:01000}\n,"] for number in range(10_000))]))
+    files = read_csv_files(spark, [str(tmp_path)])
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|content|fields|inside|outside)#", "\n".join(shuffled))
+    assert (files.n_records, files.n_broken, files.sound().count()) == (10_000, 0, 10)
+
+
 def test_a_large_file_with_cr_line_ends_is_shared_by_many_tasks(spark, tmp_path, monkeypatch):
     content = as_csv([["text"], *([f"line\r{number}"] for number in range(400))], "\r")
     (tmp_path / "0").write_bytes(content.encode())
@@ -216,7 +231,7 @@ def test_a_bundle_unites_its_listed_files_in_list_order(spark, tmp_path):
     assert source.count() == 3
 
 
-@pytest.mark.parametrize(("name", "content"), [("empty.csv", ""), ("_hidden.csv", "text\nb\n"), ("missing.csv", None)])
+@pytest.mark.parametrize(("name", "content"), [("empty.csv", ""), ("_long.csv", "text\nb,c\n"), ("missing.csv", None)])
 def test_no_listed_file_is_left_out_in_silence(spark, tmp_path, name, content):
     (tmp_path / "a.csv").write_text("text\na\n")
     if content is not None:

@@ -15,7 +15,7 @@ from answerloom.sources.json_documents import load_documents
 from answerloom.sources.json_lines import check_files, load_lines, loaded_lines, parse_lines
 from answerloom.sources.json_records import describe_columns
 from answerloom.sources.loader import load_dataset
-from tests.support import AWKWARD_TEXTS, in_order, job_for, part_files, strict_json, tuples
+from tests.support import AWKWARD_TEXTS, in_order, job_for, part_files, strict_json, saved_lines, tuples
 
 SCHEMA = "text string, label bigint, score double, tags array<string>"
 EACH_WAY_OF_PARSING = pytest.mark.parametrize("ddl", [None, "struct<>", "text string, Text string, a string, n double"])
@@ -214,3 +214,18 @@ def test_a_file_may_hold_an_array_of_arrays_but_may_not_be_empty(spark, tmp_path
     assert list(map(spelling, data_fields(source.rows))) == ["0", "1"]
     assert in_order(source.rows) == [("a", 1), (None, None), ("b", None)]
     assert tuples(source.rejected) == [("no bytes.json", "empty")]
+
+
+@pytest.mark.parametrize("file_format", ["jsonl", "json"])
+def test_numbers_that_a_double_would_change_are_kept_digit_for_digit(spark, tmp_path, file_format):
+    texts = ["1", "1.0", "2.5", "9007199254740993", "9007199254740992"]
+    records = [f'{{"text":{text},"id":{2**64 - at},"score":{at or 0.1 + 0.2}}}' for at, text in enumerate(texts)]
+    (tmp_path / "data").write_text("\n".join(records) if file_format == "jsonl" else f"[{','.join(records)}]")
+    dataset = {"type": "local", "path": str(tmp_path / "data"), "format": file_format}
+    result = job_for(spark, tmp_path, DigestModel(), dataset).run()
+    saved = [(line["prompt"], line["id"]) for line in saved_lines(result.output.path)]
+    assert sorted(saved) == sorted((text, 2**64 - at) for at, text in enumerate(texts))
+    assert dict(result.rows.dtypes)["score"] == "double"
+    as_parquet = job_for(spark, tmp_path, DigestModel(), dataset, output_format="parquet").run().rows
+    assert sorted(tuples(as_parquet.select("text", "id"))) == sorted(saved)
+    assert job_for(spark, tmp_path, DigestModel(), dataset | {"exact_numbers": False}).run().counts.saved == 3

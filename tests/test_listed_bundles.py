@@ -1,19 +1,30 @@
+"""All files here are made up for the tests, and some are damaged on purpose."""
+
+import gzip
+import os
+import zipfile
+
 import pytest
 
-from answerloom.columns import ROW_ORDER
 from answerloom.config import BUNDLE, DatasetConfig
 from answerloom.session import local_table
-from answerloom.sources.csv_files import read_csv_files
-from answerloom.sources.loader import MissingFileError, load_listed_bundle
+from answerloom.sources.bundles import MissingFileError
+from answerloom.sources.csv_files import parse_files
+from answerloom.sources.listing import check_paths
+from answerloom.sources.loader import load_listed_bundle
 from answerloom.storage.filesystem import FileSystem
+from tests.support import in_order, tuples
 
 FILES = {
     "b.csv": "text\nb1\nb2\n",
     "part=1/a [1]+.csv": "text\na\n",
     "empty.csv": "",
-    "_hidden.csv": "text\nhidden\n",
+    "_train.csv": "text\nunderscore\n",
+    ".100%25.txt": "text\ndot\n",
     "unlisted.csv": "other\nunlisted\n",
 }
+LISTED = ["b.csv", "part=1/a [1]+.csv", "empty.csv", "_train.csv", ".100%25.txt", "b.csv"]
+TEXTS = [("b1",), ("b2",), ("a",), ("underscore",), ("dot",), ("b1",), ("b2",)]
 
 
 @pytest.fixture
@@ -24,29 +35,58 @@ def folder(tmp_path):
     return tmp_path
 
 
-def load(spark, folder, names):
+def write_archive(path, members):
+    with zipfile.ZipFile(path, "w") as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+
+
+def load(spark, folder, names, **settings):
     entries = local_table(spark, enumerate(names, 2**40), "file_no long, file_name string").repartition(2)
-    return load_listed_bundle(entries, DatasetConfig(type=BUNDLE, download_dir=str(folder)))
+    return load_listed_bundle(entries, DatasetConfig(type=BUNDLE, download_dir=str(folder), **settings))
 
 
 def test_a_table_of_entries_loads_in_its_order_without_a_call_per_file(spark, folder, monkeypatch):
     asked, exists = [], FileSystem.exists
     monkeypatch.setattr(FileSystem, "exists", lambda storage, path: asked.append(path) or exists(storage, path))
-    source = load(spark, folder, ["b.csv", "part=1/a [1]+.csv", "empty.csv", "_hidden.csv", "b.csv"])
-    assert [row.text for row in source.rows.orderBy(ROW_ORDER).collect()] == ["b1", "b2", "a", "b1", "b2"]
-    assert "other" not in source.rows.columns
-    assert sorted(row.file_name for row in source.rejected.collect()) == ["_hidden.csv", "empty.csv"]
-    assert [path.rpartition("/")[2] for path in asked if path.endswith(".csv")] == ["_hidden.csv"]
+    source = load(spark, folder, LISTED)
+    assert (in_order(source.rows), source.count()) == (TEXTS, len(TEXTS))
+    assert tuples(source.rejected) == [(2**40 + 2, "empty.csv", "no_header")]
+    assert asked == []
+
+
+def test_no_unlisted_file_is_opened(spark, folder):
+    (folder / "damaged.csv.gz").write_bytes(b"no gzip")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"text\npacked\n"))
+    # Nobody can follow a link to itself, not even to list the folder with its sizes.
+    os.symlink("loop.csv", folder / "loop.csv")
+    source = load(spark, folder, ["packed.csv.gz", "b.csv", "packed.csv.gz"])
+    assert (in_order(source.rows), source.rejected) == ([("packed",), ("b1",), ("b2",), ("packed",)], None)
 
 
 @pytest.mark.parametrize(("below", "lacking"), [("", "z.csv"), ("absent", "b.csv")])
 def test_the_first_missing_entry_is_named(spark, folder, below, lacking):
     with pytest.raises(MissingFileError) as raised:
-        load(spark, folder / below, ["b.csv", "z.csv", "c.csv"])
+        load(spark, folder / below, ["b.csv", "z.csv", "c.csv", "part=1", "b.csv/x", "n" * 999, "\x00", None])
     assert raised.value.file_name == lacking
 
 
 def test_only_the_chosen_large_files_are_parsed(spark, folder):
-    only = local_table(spark, [(f"file:{folder}/b.csv",)], "path string")
-    files = read_csv_files(spark, [str(folder)], only=only, max_whole_file_bytes=8)
+    listed = check_paths(local_table(spark, [(0, f"file:{folder}/b.csv")], "file_no int, path string"), 1)
+    files = parse_files(listed, "file_no", max_whole_file_bytes=8)
     assert sorted(row.text for row in files.as_source().rows.collect()) == ["b1", "b2"]
+
+
+def test_listed_files_load_straight_from_their_archives(spark, tmp_path):
+    write_archive(tmp_path / "1.zip", FILES | {"b.csv": "text\nsuperseded\n"})
+    write_archive(tmp_path / "2.zip", {"b.csv": FILES["b.csv"]})
+    (tmp_path / "1.zip").write_bytes((tmp_path / "1.zip").read_bytes().replace(b"other\n", b"OTHER\n"))
+    source = load(spark, tmp_path, LISTED, archives="*.zip")
+    assert (in_order(source.rows), tuples(source.rejected)) == (TEXTS, [(2**40 + 2, "empty.csv", "no_header")])
+
+    (tmp_path / "3.zip").write_bytes(b"no archive")
+    rejected = load(spark, tmp_path, ["unlisted.csv"], archives="*.zip").rejected
+    assert set(tuples(rejected)) == {(2**40, "unlisted.csv", "bad_archive"), (None, "3.zip", "bad_archive")}
+    for pattern in ("*.zip", "none*.zip"):
+        with pytest.raises(MissingFileError, match="B.csv"):
+            load(spark, tmp_path, ["B.csv"], archives=pattern)
