@@ -3,15 +3,15 @@
 An output is a plain folder of part files. It is written under ``_staging`` and renamed into place only
 when it is complete, so a failed run changes nothing. The output that it replaces is kept under
 ``_replaced``: responses are expensive, and the library never deletes what an earlier run paid for.
+:mod:`answerloom.sinks.publication` keeps writers of one name apart, and recovers from the death of one.
 """
 
 import json
 import logging
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from answerloom.session import is_single_machine, map_concurrently
 from answerloom.sinks.formats import FORMATS, check_format, common_columns, read_records, write_records
-from answerloom.storage.filesystem import FileSystem, partition_names, unique_name
+from answerloom.sinks.publication import OutputPlace
+from answerloom.storage.filesystem import FileSystem, partition_names
+from answerloom.storage.leases import LEASE_SECONDS
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +65,13 @@ class OutputSet:
 
 
 class OutputFolder:
-    """Saves, lists and finds the experiments under ``root``."""
+    """Saves, lists and finds the experiments under ``root``. A writer that is silent for ``lease_seconds`` is dead."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._lease_seconds = lease_seconds
         is_relative_and_local = not root.startswith(("/", "file:")) and self._files.qualify(root).startswith("file:")
         if is_relative_and_local and not is_single_machine(spark):
             raise ValueError(f"{root!r} is another folder on each machine; set output_dir to one that all share")
@@ -119,37 +122,39 @@ class OutputFolder:
         """Add one batch of a stream to an experiment. Returns false, and does nothing, if it is there already."""
         if self.has_batch(name, output_format, batch_id):
             return False
-        path = self.path_of(name, output_format)
+        place = self._place(name, output_format)
         with self._staging() as staging:
             staged, n_rows = self._stage(rows, staging, output_format)
-            if not self._files.exists(f"{path}/{_SCHEMA_FILE}"):
+            if not self._files.exists(f"{self.path_of(name, output_format)}/{_SCHEMA_FILE}"):
                 self._files.write_text(f"{staging}/{_SCHEMA_FILE}", rows.schema.json())
-                self._files.rename(f"{staging}/{_SCHEMA_FILE}", f"{path}/{_SCHEMA_FILE}")
-            self._files.rename(staged, _batch_path(path, batch_id))
-        log.info("appended %d rows to %s", n_rows, path)
-        return True
+                place.add(f"{staging}/{_SCHEMA_FILE}", _SCHEMA_FILE)
+            if is_new := place.add(staged, _batch_name(batch_id)):
+                log.info("appended %d rows to %s", n_rows, self.path_of(name, output_format))
+        return is_new
 
     def has_batch(self, name: str, output_format: str, batch_id: int) -> bool:
         path = self.path_of(name, output_format)
-        if self._files.exists(_batch_path(path, batch_id + 1)):
+        if self._files.exists(f"{path}/{_batch_name(batch_id + 1)}"):
             raise ValueError(f"{path} is ahead of this stream, so it was written from another checkpoint")
-        return self._files.exists(_batch_path(path, batch_id))
+        return self._files.exists(f"{path}/{_batch_name(batch_id)}")
 
     def retire(self, name: str, output_format: str = "jsonl") -> str | None:
         """Move an output to ``_replaced``, where it is kept, and return its new path; null if there is none."""
-        path = self.path_of(name, output_format)
-        if not self._files.exists(path):
-            return None
-        moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-        replaced_path = f"{self.root}/_replaced/{path.rpartition('/')[2]}/{unique_name(moment)}"
-        self._files.rename(path, replaced_path)
-        return replaced_path
+        place = self._place(name, output_format)
+        return place.current() and place.replace(None)
+
+    def recover(self) -> None:
+        """Complete every publication whose writer has died. The next save of the same name would do so anyway."""
+        for entry in self._files.list_names(f"{self.root}/_leases"):
+            OutputPlace(self._files, f"{self.root}/{entry}", self._lease_seconds).recover()
 
     def locate(self, name: str, output_format: str | None = None) -> Output:
-        """Find an experiment in the given format, or else in the first of ``FORMATS`` that exists."""
+        """Find an experiment in the given format, or else in the first of ``FORMATS`` that exists.
+
+        While it is being replaced, or if its writer died doing so, this finds the earlier output.
+        """
         for candidate in [output_format] if output_format else FORMATS:
-            path = self.path_of(name, candidate)
-            if self._files.exists(path):
+            if path := self._place(name, candidate).current():
                 return Output(name, candidate, path, self._saved_schema(path))
         raise FileNotFoundError(f"experiment {name!r} was not found in {self.root}")
 
@@ -199,25 +204,24 @@ class OutputFolder:
     def _publish(
         self, staged: str, name: str, output_format: str, schema: StructType, n_rows: int | None = None
     ) -> Output:
-        path, replaced_path = self.path_of(name, output_format), None
+        path = self.path_of(name, output_format)
         try:
             # Where rows bring columns of their own, no one schema describes the files.
             if common_columns(schema) == schema:
                 self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
-            replaced_path = self.retire(name, output_format)
-            self._files.rename(staged, path)
+            replaced_path = self._place(name, output_format).replace(staged)
         except Exception as error:
-            if replaced_path:
-                with suppress(Exception):
-                    self._files.rename(replaced_path, path)
             raise PublishError(f"could not move the finished output {staged} to {path}") from error
         return Output(name, output_format, path, schema, n_rows, replaced_path)
 
+    def _place(self, name: str, output_format: str) -> OutputPlace:
+        return OutputPlace(self._files, self.path_of(name, output_format), self._lease_seconds)
+
     def _saved_schema(self, path: str) -> StructType | None:
         if not (self._files.is_folder(path) and self._files.exists(f"{path}/{_SCHEMA_FILE}")):
             return None
         return StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA_FILE}")))
 
 
-def _batch_path(path: str, batch_id: int) -> str:
-    return f"{path}/batch={batch_id:012d}"
+def _batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"

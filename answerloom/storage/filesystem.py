@@ -33,6 +33,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def modification_times(self, folder: str) -> dict[str, float]:
+        """When each name in a folder was written, in seconds by the storage's own clock."""
+        statuses = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
+
     def size_in_bytes(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
@@ -72,15 +77,21 @@ class FileSystem:
         finally:
             stream.close()
 
-    def new_folder(self, parent: str, label: str) -> "OwnFolder":
-        """Create a folder of a fresh name. Only such a folder can be removed again."""
+    def new_folder(self, parent: str, label: str) -> "OwnPath":
+        """Create a folder of a fresh name. Only what was created this way can be removed again."""
         folder = f"{parent}/{unique_name(label)}"
         self.make_folder(folder)
-        return OwnFolder(folder, self._hadoop, self._path(folder))
+        return OwnPath(folder, self._hadoop, self._path(folder))
+
+    def new_file(self, parent: str, label: str, text: str = "") -> "OwnPath":
+        """Like :meth:`new_folder`, for a small file."""
+        path = f"{parent}/{unique_name(label)}"
+        self.write_text(path, text)
+        return OwnPath(path, self._hadoop, self._path(path))
 
 
-class OwnFolder:
-    """A folder that this run created, and therefore may remove."""
+class OwnPath:
+    """A folder or file that this run created, and therefore may remove."""
 
     def __init__(self, path: str, hadoop, hadoop_path):
         self.path = path
