@@ -1,22 +1,40 @@
 """A completion endpoint that is asked over HTTP, one request per prompt."""
 
 import os
-import time
+import random
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from hashlib import md5
 from typing import Any, ClassVar, NamedTuple
 
+from answerloom.backends.pacing import Clock, TokenBucket, retry_after_seconds
+
+# Holds the MD5 of the row's id, by which the endpoint's log can be joined with the rows.
+REQUEST_ID_HEADER = "X-Request-ID"
+
 _REQUESTS_PER_FLUSH = 256
 
 
-class Reply(NamedTuple):
-    """The last reply to a request. If none came, there is no status code, and the body names the error."""
+class Share(NamedTuple):
+    """A task's part in a job: one of ``n_tasks`` that run at once, from the time ``not_before`` on.
+
+    With ``defers_abort``, a lasting failure stops the task's requests but not the task, which Spark would repeat.
+    """
+
+    n_tasks: int = 1
+    not_before: float = 0
+    defers_abort: bool = False
+
+
+class _Reply(NamedTuple):
+    """If none came, there is no status code, and the body names the error."""
 
     status_code: int | None
-    body: str | None
-    attempts: int
+    body: str
+    sent: float
+    retry_after: float | None = None
 
 
 def _http_session() -> Any:
@@ -29,16 +47,23 @@ def _http_session() -> Any:
 class Endpoint:
     """Where and how to request completions.
 
-    A task holds about ``prompts_per_task`` prompts, which bounds the cost of repeating it. A job runs them in
-    waves of ``max_tasks`` and commits each wave, so at most ``max_tasks`` times ``requests_per_task`` requests are
-    in flight, and running a failed job again sends at most one wave a second time. Without ``max_tasks`` the
+    A task holds about ``prompts_per_task`` prompts, which bounds the cost of repeating it. A job keeps ``max_tasks`` of
+    them running and commits each as it ends, so at most ``max_tasks`` times ``requests_per_task`` requests are in
+    flight, and running a failed job again repeats only the tasks that had not ended. Without ``max_tasks`` the
     cluster's task slots are the only limit.
 
-    Timeouts, 429 and 5xx are tried again, up to ``max_attempts`` in all, with a pause that doubles each time.
-    A request that still fails aborts the job and names its row, unless ``set_failures_aside`` is on.
+    ``requests_per_second`` holds for the whole job, retries included. The tasks that run at once share it evenly, so
+    any t seconds hold at most that rate times t plus ``burst`` requests, or plus one for each task if that is more.
+
+    Timeouts, 429 and 5xx are tried again, up to ``max_attempts`` in all, with a pause that doubles each time. A reply
+    with ``Retry-After`` uses up no attempt: the whole task waits that long, for up to ``patience_seconds`` per request.
+    Each wait grows by a random share of up to ``jitter``, so that tasks do not come back in step. A request that still
+    fails aborts the job and names its row, unless ``set_failures_aside`` is on. ``record_times`` saves each row's
+    ``attempts``, ``first_sent_ms`` and ``last_sent_ms``.
 
     The bearer key is read on the executors from the environment variable ``api_key_env``, so it is in no
-    plan, log or output. ``transport`` opens something that behaves like a ``requests.Session``.
+    plan, log or output. ``transport`` opens something that behaves like a ``requests.Session``. ``share`` is set by
+    the job.
     """
 
     batch_size: ClassVar[int] = 1
@@ -51,11 +76,28 @@ class Endpoint:
     timeout_seconds: float = 60
     max_attempts: int = 1
     pause_seconds: float = 1.0
+    patience_seconds: float = 3600
+    jitter: float = 0.2
     set_failures_aside: bool = False
     max_tasks: int | None = 8
     requests_per_task: int = 1
     prompts_per_task: int | None = 5_000
+    requests_per_second: float | None = None
+    burst: int = 1
+    record_times: bool = False
     transport: Callable[[], Any] = field(default=_http_session, repr=False)
+    clock: Callable[[], Clock] = field(default=Clock, repr=False)
+    share: Share | None = field(default=None, repr=False)
+
+    def __post_init__(self):
+        if self.requests_per_second is not None and not (self.requests_per_second > 0 and self.max_tasks):
+            raise ValueError("requests_per_second must be positive, and needs max_tasks to be shared among")
+
+    @property
+    def reply_ddl(self) -> str:
+        """The fields of what :meth:`Client.send_all` gives for a request."""
+        times = ", first_sent_ms long, last_sent_ms long" if self.record_times else ""
+        return f"status_code int, body string, attempts int{times}"
 
     @contextmanager
     def connect(self) -> Iterator["Client"]:
@@ -73,12 +115,16 @@ class Client:
         self._sessions = sessions
         self._pool = pool
         self._aborted = False
+        self._share = share = endpoint.share or Share()
+        self._clock = endpoint.clock()
+        rate = endpoint.requests_per_second and endpoint.requests_per_second / share.n_tasks
+        self._bucket = TokenBucket(self._clock, rate, endpoint.burst / share.n_tasks, share.not_before)
         self._url = endpoint.endpoint.rstrip("/") + "/v1/completions"
         self._headers = {"Content-Type": "application/json"}
         if key := os.environ.get(endpoint.api_key_env, "").strip():
             self._headers["Authorization"] = f"Bearer {key}"
 
-    def send_all(self, bodies: list[str | None], row_ids: list[str]) -> Iterator[list[Reply | None]]:
+    def send_all(self, bodies: list[str | None], row_ids: list[str]) -> Iterator[list[tuple | None]]:
         """Yield the replies in order, a part at a time, so that a failing job stops early. Nulls are skipped."""
         requests = list(zip(bodies, row_ids))
         lanes = len(self._sessions)
@@ -90,32 +136,50 @@ class Client:
                 replies[lane::lanes] = share
             yield replies
 
-    def _send_share(self, session: Any, requests: list[tuple[str | None, str]]) -> list[Reply | None]:
+    def _send_share(self, session: Any, requests: list[tuple[str | None, str]]) -> list[tuple | None]:
         return [
             None if body is None or self._aborted else self._send(session, body, row_id) for body, row_id in requests
         ]
 
-    def _send(self, session: Any, body: str, row_id: str) -> Reply:
-        reply = self._post(session, body, attempt=1)
-        while _is_temporary(reply.status_code) and reply.attempts < self._endpoint.max_attempts:
-            if self._endpoint.pause_seconds:
-                time.sleep(self._endpoint.pause_seconds * 2 ** (reply.attempts - 1))
-            reply = self._post(session, body, reply.attempts + 1)
-        if not self._endpoint.set_failures_aside and (reply.status_code is None or 400 <= reply.status_code < 600):
-            failure = f"http_{reply.status_code}" if reply.status_code else f"timeout ({reply.body})"
+    def _send(self, session: Any, body: str, row_id: str) -> tuple:
+        replies = list(self._attempts(session, body, row_id))
+        status_code, text, *_ = replies[-1]
+        if not self._endpoint.set_failures_aside and (status_code is None or 400 <= status_code < 600):
             self._aborted = True
-            raise RuntimeError(f"the endpoint gave no completion for row {row_id}: {failure}")
-        return reply
-
-    def _post(self, session: Any, body: str, attempt: int) -> Reply:
+            if not self._share.defers_abort:
+                failure = f"http_{status_code}" if status_code else f"timeout ({text})"
+                raise RuntimeError(f"the endpoint gave no completion for row {row_id}: {failure}")
+        times = [round(replies[at].sent * 1000) for at in (0, -1) if self._endpoint.record_times]
+        return status_code, text, len(replies), *times
+
+    def _attempts(self, session: Any, body: str, row_id: str) -> Iterator[_Reply]:
+        endpoint, n_failures, throttled_seconds = self._endpoint, 0, 0.0
+        headers = self._headers | {REQUEST_ID_HEADER: md5(row_id.encode(), usedforsecurity=False).hexdigest()}
+        while True:
+            yield (reply := self._post(session, body, headers))
+            if not _is_temporary(reply.status_code):
+                return
+            stretch = 1 + endpoint.jitter * random.Random(f"{row_id} {n_failures} {throttled_seconds}").random()
+            # A wait of no time at all still costs patience, so that the attempts come to an end.
+            throttled_seconds += 0 if reply.retry_after is None else max(reply.retry_after, 1)
+            if reply.retry_after is None and n_failures + 1 < endpoint.max_attempts:
+                self._clock.wait_until(self._clock.now() + endpoint.pause_seconds * 2**n_failures * stretch)
+                n_failures += 1
+            elif reply.retry_after is not None and throttled_seconds <= endpoint.patience_seconds:
+                self._bucket.hold(reply.retry_after * stretch)
+            else:
+                return
+
+    def _post(self, session: Any, body: str, headers: dict[str, str]) -> _Reply:
+        sent, timeout = self._bucket.take(), self._endpoint.timeout_seconds
         try:
-            answer = session.post(
-                self._url, data=body.encode(), headers=self._headers, timeout=self._endpoint.timeout_seconds
-            )
+            answer = session.post(self._url, data=body.encode(), headers=headers, timeout=timeout)
         except OSError as error:
             # The error's text can quote the request's headers, so only its kind is passed on.
-            return Reply(None, type(error).__name__, attempt)
-        return Reply(answer.status_code, answer.content.decode(errors="replace"), attempt)
+            return _Reply(None, type(error).__name__, sent)
+        header = getattr(answer, "headers", {}).get("Retry-After")
+        wait = retry_after_seconds(header, self._clock.now()) if header else None
+        return _Reply(answer.status_code, answer.content.decode(errors="replace"), sent, wait)
 
 
 def _is_temporary(status_code: int | None) -> bool:

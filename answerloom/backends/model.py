@@ -23,6 +23,9 @@ class Model(ABC):
     prompts_per_task: int | None = None
     """How many prompts are worth loading the model for. If set, a job deals its prompts out accordingly."""
 
+    seeds_whole_batch: bool = False
+    """Whether the prompts of a call share one random generator. A job then fixes which rows share a call."""
+
     details: str = ""
     """Further values per response, as DDL. If set, a response is a tuple of the text and these values."""
 

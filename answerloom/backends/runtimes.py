@@ -71,8 +71,7 @@ class PretrainedModel(Model):
 class MiniBatchModel(PretrainedModel):
     """A Transformers text-generation pipeline, fed a few prompts at a time.
 
-    Its prompts share one random generator per batch, so responses are repeatable row by row only with
-    ``batch_size`` 1. A ``torch_dtype`` other than ``bfloat16`` and ``float32`` means ``float16``.
+    A ``torch_dtype`` other than ``bfloat16`` and ``float32`` means ``float16``.
     """
 
     library: ClassVar[str] = "transformers"
@@ -83,6 +82,10 @@ class MiniBatchModel(PretrainedModel):
     device: str = "auto"
     echo_prompt: bool = True
 
+    @property
+    def seeds_whole_batch(self) -> bool:
+        return self.do_sample
+
     def _start(self, runtime: Any) -> Any:
         precision = self.torch_dtype if self.torch_dtype in ("bfloat16", "float32") else "float16"
         dtype = getattr(self._import("torch"), precision)

@@ -12,9 +12,11 @@ from hashlib import md5
 from types import SimpleNamespace
 from typing import Any, ClassVar
 
-from answerloom.backends.endpoint import Endpoint
+from answerloom.backends.endpoint import REQUEST_ID_HEADER, Endpoint
 from answerloom.backends.model import Model
-from answerloom.backends.runtimes import RUNTIMES, PretrainedModel
+from answerloom.backends.pacing import SimulatedClock
+from answerloom.backends.runtimes import RUNTIMES, MiniBatchModel, PretrainedModel
+from answerloom.storage.task_files import TaskFiles
 
 STAND_IN = "stand-in"
 
@@ -75,6 +77,11 @@ def stand_in_model(model_type: str, **settings: Any) -> PretrainedModel:
     return RUNTIMES[model_type](**{"name": STAND_IN, "prompts_per_task": None, **settings}, importer=import_stand_in)
 
 
+def sampling_stand_in_model(**settings: Any) -> MiniBatchModel:
+    """The mini-batch adapter over a stand-in that, like a sampling model, is affected by each prompt's companions."""
+    return MiniBatchModel(name=STAND_IN, importer=_SamplingPipeline().library, **settings)
+
+
 def import_stand_in(library: str) -> Any:
     """The few names of a runtime library that its adapter uses."""
     return _LIBRARIES[library]
@@ -88,6 +95,27 @@ class _Pipeline:
         return [[{"generated_text": (prompt if return_full_text else "") + continuation(prompt)}] for prompt in prompts]
 
 
+class _SamplingPipeline(_Pipeline):
+    """Stands for both libraries of the mini-batch runtime, whose answers depend on the call's seed and on the slot."""
+
+    def __init__(self):
+        super().__init__("text-generation")
+        self._seed = None
+
+    def library(self, name: str) -> Any:
+        return SimpleNamespace(**vars(_LIBRARIES["torch"]) | {"manual_seed": self._reseed, "pipeline": self._open})
+
+    def __call__(self, prompts: list[str], **options: Any) -> list:
+        texts = (prompt + continuation(f"{self._seed}:{slot}:{prompt}") for slot, prompt in enumerate(prompts))
+        return [[{"generated_text": text}] for text in texts]
+
+    def _reseed(self, seed: int) -> None:
+        self._seed = seed
+
+    def _open(self, task: str, **settings: Any) -> "_SamplingPipeline":
+        return self
+
+
 class _BulkEngine:
     def __init__(self, model: str, **settings: Any):
         self.model = model
@@ -141,9 +169,9 @@ _LIBRARIES = {
 
 
 def stand_in_endpoint(**settings: Any) -> Endpoint:
-    """The real endpoint client, with its real task size, over a session that opens no connection."""
+    """The real endpoint client, with its real task size, without connections and in simulated time."""
     defaults = {"endpoint": "https://stand-in.invalid", "model": STAND_IN, "transport": SteadySession}
-    unthrottled = {"pause_seconds": 0, "max_tasks": None}
+    unthrottled = {"clock": SimulatedClock} | ({} if "requests_per_second" in settings else {"max_tasks": None})
     return Endpoint(**defaults | unthrottled | settings)
 
 
@@ -181,3 +209,41 @@ class UnreliableSession(SteadySession):
         self._setbacks = 0
         lasting = {"0": (400, '{"error":"refused"}'), "1": (503, "unavailable"), "4": (200, '{"choices":[]}')}
         return lasting.get(digit) or super().reply_to(text)
+
+
+class ThrottlingSession(SteadySession):
+    """Asks for five seconds of patience at the first request of each row whose prompt's MD5 begins with 0."""
+
+    def __init__(self):
+        self._throttled: set[str] = set()
+
+    def post(self, url: str, data: bytes, **options: Any) -> SimpleNamespace:
+        request_id = options["headers"][REQUEST_ID_HEADER]
+        if request_id in self._throttled or not continuation(json.loads(data)["prompt"]).startswith("resp:0"):
+            return super().post(url, data)
+        self._throttled.add(request_id)
+        return SimpleNamespace(status_code=429, content=b"", headers={"Retry-After": "5"})
+
+
+class LoggingSession(SteadySession):
+    """Writes the id of every request to a file of its own in a shared folder, as an endpoint's access log would.
+
+    A session that opens when ended ones have logged ``outage_after`` requests answers ``n_more``, and then with 503.
+    """
+
+    def __init__(self, folder: str, outage_after: int | None = None, n_more: int = 0):
+        self._storage, self._name, self._n_requests = TaskFiles(), uuid.uuid4().hex, 0
+        self._folder, self._log = folder, self._storage.create(f"{folder}/{self._name}")
+        counts = (name.partition("-")[2] for name, _ in self._storage.list_folder(folder) if name.startswith("_"))
+        self._n_answers = n_more if outage_after is not None and sum(map(int, counts)) >= outage_after else None
+
+    def post(self, url: str, data: bytes, **options: Any) -> SimpleNamespace:
+        self._log.write(f"{options['headers'][REQUEST_ID_HEADER]}\n".encode())
+        self._n_requests += 1
+        if self._n_answers is not None and self._n_requests > self._n_answers:
+            return SimpleNamespace(status_code=503, content=b"unavailable")
+        return super().post(url, data)
+
+    def close(self) -> None:
+        self._log.close()
+        self._storage.create(f"{self._folder}/_{self._name}-{self._n_requests}").close()

@@ -18,7 +18,9 @@ ROW_ID = "__row_id"
 ROW_ORDER = "__row_order"
 DETAILS = "__details"
 FAILURE = "__failure"
-HELPER_COLUMNS = (ROW_ID, ROW_ORDER, DETAILS, FAILURE)
+ABORT = "__abort"
+BATCH = "__batch"
+HELPER_COLUMNS = (ROW_ID, ROW_ORDER, DETAILS, FAILURE, ABORT, BATCH)
 
 _SPELLING = "spelling"
 

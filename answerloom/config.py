@@ -63,10 +63,12 @@ class GenerationConfig:
     """Which rows are answered, and how the answers are saved.
 
     ``ordered`` keeps the rows' order across the part files. ``save_intermediate`` makes
-    :func:`answerloom.plans.resumable.run_job` save responses as they come, one wave of tasks at a time unless
-    ``prompts_per_chunk`` says otherwise. Prompts of more than ``max_prompt_tokens`` are quarantined instead of
-    being sent; tokens are words unless ``tokenizer`` names the model's ``tokenizer.json``. ``api`` holds the
-    settings of :class:`answerloom.backends.endpoint.Endpoint`.
+    :func:`answerloom.plans.resumable.run_job` save responses as they come, as endpoint jobs always do. The chunks
+    suit the backend's tasks, or hold ``prompts_per_chunk``, and never are more than ``max_unsaved_prompts``
+    sent but not yet saved. Prompts of more than ``max_prompt_tokens`` are quarantined instead of being sent; tokens are
+    words unless ``tokenizer`` names the model's ``tokenizer.json``. Where a model takes one seed for a whole batch,
+    ``record_batches`` saves each row's ``batch_id``, ``slot`` and ``batch_seed``. ``api`` holds the settings of
+    :class:`answerloom.backends.endpoint.Endpoint`.
     """
 
     type: str = "default"
@@ -77,6 +79,8 @@ class GenerationConfig:
     ordered: bool = False
     save_intermediate: bool = False
     prompts_per_chunk: int | None = None
+    max_unsaved_prompts: int | None = None
+    record_batches: bool = False
     max_prompt_tokens: int | None = None
     tokenizer: str | None = None
     api: Mapping[str, Any] = field(default_factory=dict)

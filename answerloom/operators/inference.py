@@ -6,17 +6,18 @@ backend again, so save or materialize it before using it twice.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from answerloom.backends.endpoint import Endpoint
+from answerloom.backends.endpoint import Endpoint, Share
 from answerloom.backends.model import Model, answer_batch, loaded
-from answerloom.columns import FAILURE, PROMPT, RESPONSE, ROW_ID, with_detail, with_evaluated
+from answerloom.columns import ABORT, BATCH, FAILURE, PROMPT, RESPONSE, ROW_ID, with_detail, with_evaluated
 from answerloom.functions.completions import first_completion, is_http_error, reply_outcome, request_body
 from answerloom.functions.seeding import row_seed
 from answerloom.session import task_slots
@@ -27,13 +28,6 @@ Backend = Model | Endpoint
 USUAL_PROMPTS_PER_TASK = 50_000
 
 _ANSWER = "__answer"
-_REPLY = StructType(
-    [
-        StructField("status_code", IntegerType()),
-        StructField("body", StringType()),
-        StructField("attempts", IntegerType()),
-    ]
-)
 
 
 def generate(rows: DataFrame, backend: Backend, *, seed: int = 42, where: Column | None = None) -> DataFrame:
@@ -41,14 +35,17 @@ def generate(rows: DataFrame, backend: Backend, *, seed: int = 42, where: Column
 
     With ``where``, only those rows reach the backend; the others keep the response they have, if any.
     Whatever else the backend reports is put in the ``DETAILS`` struct. An endpoint that sets failures
-    aside also fills ``FAILURE`` for the rows that got no answer.
+    aside also fills ``FAILURE`` for the rows that got no answer, and one whose share defers its abort fills ``ABORT``.
+    Rows that come from :func:`answerloom.operators.batches.form_batches` are asked in their calls, each with the
+    seed of its leader.
     """
     row_id = F.col(ROW_ID) if ROW_ID in rows.columns else F.md5(PROMPT)
     asked = F.lit(True) if where is None else where
     if isinstance(backend, Endpoint):
         answered = _ask_endpoint(rows, backend, asked, row_id)
     else:
-        answered = _ask_model(rows, backend, asked, row_seed(seed, row_id) if backend.uses_seeds else F.lit(seed))
+        seeded_by = F.col(BATCH)["leader"] if BATCH in rows.columns else row_id
+        answered = _ask_model(rows, backend, asked, row_seed(seed, seeded_by) if backend.uses_seeds else F.lit(seed))
     earlier = F.col(RESPONSE).cast("string") if RESPONSE in rows.columns else F.lit(None)
     return answered.withColumn(RESPONSE, F.when(asked, F.col(_ANSWER)).otherwise(earlier)).drop(_ANSWER)
 
@@ -88,6 +85,12 @@ def task_limit(backend: Backend) -> int | None:
     return backend.max_tasks if isinstance(backend, Endpoint) else None
 
 
+def fixed_batch_size(backend: Backend) -> int | None:
+    """The size of the calls that a job must fix to be repeatable; null if a response depends on its own row alone."""
+    is_shared = isinstance(backend, Model) and backend.seeds_whole_batch and backend.batch_size > 1
+    return backend.batch_size if is_shared else None
+
+
 def wave_size(spark: SparkSession, backend: Backend) -> int:
     """How many prompts the tasks that run at the same time hold together. It does not grow with the input."""
     return (task_limit(backend) or task_slots(spark)) * (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)
@@ -98,7 +101,7 @@ def model_function(model: Model) -> Callable[[Column, Column], Column]:
 
     It returns the response, or a struct of the response and the model's details. Null prompts are skipped.
     """
-    answer_type = StructType.fromDDL(f"{RESPONSE} string, {model.details}") if model.details else StringType()
+    answer_type = _answer_type(model)
     arrow_type = to_arrow_type(answer_type)
 
     def ask_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -110,8 +113,39 @@ def model_function(model: Model) -> Callable[[Column, Column], Column]:
     return F.arrow_udf(ask_model, answer_type).asNondeterministic()
 
 
+def _answer_type(model: Model) -> DataType:
+    return StructType.fromDDL(f"{RESPONSE} string, {model.details}") if model.details else StringType()
+
+
+def _call_function(model: Model) -> Callable[[Column, Column, Column], Column]:
+    """Like :func:`model_function`, but a call begins at each slot 0, also where it spans two of Spark's batches."""
+    answer_type = _answer_type(model)
+    arrow_type = to_arrow_type(answer_type)
+
+    def ask_model(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        with loaded(model) as load:
+            prompts, seeds = [], []
+            for columns in batches:
+                answers = []
+                for prompt, seed, slot in zip(*(values.to_pylist() for values in columns), strict=True):
+                    if slot == 0:
+                        answers += answer_batch(load, prompts, seeds)
+                        prompts, seeds = [], []
+                    prompts.append(prompt)
+                    seeds.append(seed)
+                yield pa.array(answers, arrow_type)
+            if prompts:
+                yield pa.array(answer_batch(load, prompts, seeds), arrow_type)
+
+    return F.arrow_udf(ask_model, answer_type).asNondeterministic()
+
+
 def _ask_model(rows: DataFrame, model: Model, asked: Column, seed: Column) -> DataFrame:
-    answered = rows.withColumn(_ANSWER, model_function(model)(F.when(asked, F.col(PROMPT)), seed))
+    prompt = F.when(asked, F.col(PROMPT))
+    if BATCH in rows.columns:
+        answered = rows.withColumn(_ANSWER, _call_function(model)(prompt, seed, F.col(BATCH)["slot"]))
+    else:
+        answered = rows.withColumn(_ANSWER, model_function(model)(prompt, seed))
     if not model.details:
         return answered
     for name in answered.schema[_ANSWER].dataType.names[1:]:
@@ -120,7 +154,10 @@ def _ask_model(rows: DataFrame, model: Model, asked: Column, seed: Column) -> Da
 
 
 def _ask_endpoint(rows: DataFrame, endpoint: Endpoint, asked: Column, row_id: Column) -> DataFrame:
-    arrow_type = to_arrow_type(_REPLY)
+    if endpoint.requests_per_second and not endpoint.share:
+        rows, endpoint = rows.coalesce(endpoint.max_tasks), replace(endpoint, share=Share(endpoint.max_tasks))
+    reply_type = StructType.fromDDL(endpoint.reply_ddl)
+    arrow_type = to_arrow_type(reply_type)
 
     def ask_endpoint(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         with endpoint.connect() as client:
@@ -128,7 +165,7 @@ def _ask_endpoint(rows: DataFrame, endpoint: Endpoint, asked: Column, row_id: Co
                 for replies in client.send_all(bodies.to_pylist(), row_ids.to_pylist()):
                     yield pa.array(replies, arrow_type)
 
-    ask = F.arrow_udf(ask_endpoint, _REPLY).asNondeterministic()
+    ask = F.arrow_udf(ask_endpoint, reply_type).asNondeterministic()
     request = request_body(F.col(PROMPT), endpoint.model, endpoint.max_tokens, endpoint.temperature)
     status_code, body, completion = F.col("__reply.status_code"), F.col("__reply.body"), F.col(_ANSWER)
     replied = rows.withColumn("__reply", ask(F.when(asked, request), row_id))
@@ -137,8 +174,12 @@ def _ask_endpoint(rows: DataFrame, endpoint: Endpoint, asked: Column, row_id: Co
     failed = asked & completion.isNull()
     http_failure = F.when(is_http_error(status_code), F.concat(F.lit("http_"), status_code))
     failure = F.coalesce(http_failure, reply_outcome(status_code, body, completion))
+    if endpoint.set_failures_aside or endpoint.record_times:
+        for name in reply_type.names[2:]:
+            replied = with_detail(replied, name, F.col("__reply")[name])
     if endpoint.set_failures_aside:
-        counted = with_detail(replied, "attempts", F.col("__reply.attempts"))
-        return counted.withColumn(FAILURE, F.when(failed, failure)).drop("__reply")
-    abort = F.raise_error(F.format_string("the endpoint gave no completion for row %s: %s", row_id, failure))
-    return replied.withColumn(_ANSWER, F.when(failed, abort).otherwise(completion)).drop("__reply")
+        return replied.withColumn(FAILURE, F.when(failed, failure)).drop("__reply")
+    message = F.format_string("the endpoint gave no completion for row %s: %s", row_id, failure)
+    if endpoint.share and endpoint.share.defers_abort:
+        return replied.withColumn(ABORT, F.when(failed & (F.col("__reply.attempts") > 0), message)).drop("__reply")
+    return replied.withColumn(_ANSWER, F.when(failed, F.raise_error(message)).otherwise(completion)).drop("__reply")

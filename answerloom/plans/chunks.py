@@ -1,21 +1,36 @@
-"""Answering prompts in chunks of bounded size, each of which is committed before the next begins.
+"""Answering prompts in a sliding window of chunks, each of which is committed on its own as soon as it ends.
 
-However long a run is, a failure or a stop then costs at most the calls of one chunk.
+A slow chunk holds up no other, the requests in flight stay bounded, and however long a run is, a failure or a stop
+costs at most the calls of the chunks that were open.
 """
 
 import hashlib
 import logging
 from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.columns import ROW_ID
+from answerloom.columns import ABORT
+from answerloom.config import GenerationConfig
+from answerloom.operators.batches import call_id, call_slot
+from answerloom.operators.inference import USUAL_PROMPTS_PER_TASK, Backend, fixed_batch_size, task_limit
+from answerloom.operators.numbering import hash_ranges, number_rows
+from answerloom.session import task_slots
 from answerloom.storage.filesystem import FileSystem, partition_names
 from answerloom.storage.tables import CommitLog
 
 log = logging.getLogger(__name__)
 
+# Each open chunk is a Spark job, and takes a thread on the driver.
+MAX_OPEN_CHUNKS = 64
+# Where one chunk can fill the cluster, the next few take the slots that its early tasks leave.
+_CLUSTER_WIDE_CHUNKS = 4
+
 _NO_PROMPTS = "columns"
 _PROMPTS = "prompts"
 _PUBLISHED = "published"
@@ -26,12 +41,40 @@ class RunStopped(Exception):
     """The run stopped on request. Running it again with the same progress folder continues it."""
 
 
+class RunAborted(RuntimeError):
+    """A row got no answer. The other chunks that had begun are saved, and running the job again continues it."""
+
+
+class ChunkWindow(NamedTuple):
+    """At most ``n_open`` chunks are under way, each with ``n_tasks`` tasks and up to ``chunk_size`` prompts."""
+
+    n_open: int
+    n_tasks: int
+    chunk_size: int
+    call_size: int = 1
+
+    @classmethod
+    def of(cls, spark: SparkSession, backend: Backend, generation: GenerationConfig) -> "ChunkWindow":
+        """An endpoint's limited tasks each get a chunk of their own. A model's chunk has a task for every slot."""
+        limit, unsaved, call_size = task_limit(backend), generation.max_unsaved_prompts, fixed_batch_size(backend) or 1
+        n_open = min(limit, MAX_OPEN_CHUNKS) if limit else _CLUSTER_WIDE_CHUNKS
+        n_open = max(min(n_open, unsaved // call_size), 1) if unsaved else n_open
+        n_tasks = limit // n_open if limit else task_slots(spark)
+        size = generation.prompts_per_chunk or n_tasks * (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)
+        return cls(n_open, n_tasks, max(min(size, unsaved // n_open) if unsaved else size, call_size), call_size)
+
+    def n_chunks(self, n_prompts: int) -> int:
+        """A call is never cut, so each chunk leaves room for the end of its last."""
+        return ceil(n_prompts / (self.chunk_size - self.call_size + 1))
+
+
 class ChunkedRun:
     """The prompts and the answers of one run, kept in a progress folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.log = CommitLog(spark, folder)
         self.folder = folder
+        self._spark = spark
         self._files = FileSystem(spark, folder)
 
     @classmethod
@@ -44,25 +87,48 @@ class ChunkedRun:
     def is_planned(self) -> bool:
         return _PROMPTS in self.log.committed()
 
-    def plan(self, prompts: DataFrame, n_chunks: int) -> None:
-        """Save identified prompts in even chunks."""
-        chunked = prompts.withColumn(_CHUNK, F.pmod(F.xxhash64(ROW_ID), F.lit(n_chunks)))
+    def plan(self, prompts: DataFrame, n_prompts: int, n_chunks: int) -> None:
+        """Save exactly ``n_prompts`` stored, identified rows in chunks of equal size, in the order of their hashes."""
+        keyed = prompts.withColumns({"__key": F.md5(call_id(prompts)), "__slot": call_slot(prompts)})
+        numbered = number_rows(keyed, ["__key", "__slot"], "__place", ranges=hash_ranges(self._spark, F.col("__key")))
+        chunk = F.expr(f"(__place - __slot) * {n_chunks} div {max(n_prompts, 1)}")
+        chunked = numbered.withColumn(_CHUNK, chunk).drop("__key", "__slot", "__place")
         self.log.commit(_NO_PROMPTS, prompts.limit(0).write)
-        self.log.commit(_PROMPTS, chunked.hint("rebalance", _CHUNK).write.partitionBy(_CHUNK))
+        self.log.commit(_PROMPTS, chunked.write.partitionBy(_CHUNK))
 
     def answer(
-        self, answer_chunk: Callable[[DataFrame], DataFrame], should_stop: Callable[[float], bool] = lambda done: False
+        self,
+        answer_chunk: Callable[[DataFrame, DataFrame | None], DataFrame],
+        n_open: int,
+        should_stop: Callable[[float], bool] = lambda share_begun: False,
     ) -> DataFrame:
-        """Answer the chunks that are still open, one after the other, and return the answers of all."""
+        """Answer the chunks that are not saved yet, ``n_open`` at a time, and return the answers of all.
+
+        ``answer_chunk`` gets a chunk's prompts, and the saved answers of the chunk whose place it takes. After a stop
+        or a failure no further chunk begins, but those under way are still finished and saved.
+        """
         committed = self.log.committed()
+        schema = self.log.read(committed[_NO_PROMPTS]).schema
         folders = partition_names(self._files, committed[_PROMPTS]) or {"none": committed[_NO_PROMPTS]}
         chunks = {f"answers-{number}": folder for number, folder in folders.items()}
-        open_chunks = sorted(chunks.keys() - committed.keys())
-        for n_done, key in enumerate(open_chunks, start=len(chunks) - len(open_chunks)):
-            if should_stop(n_done / len(chunks)):
-                raise RunStopped(f"{n_done} of {len(chunks)} chunks are saved in {self.folder}")
-            self.log.commit(key, answer_chunk(self.log.read(chunks[key])).write)
-            log.info("saved chunk %d of %d in %s", n_done + 1, len(chunks), self.folder)
+        waiting = sorted(chunks.keys() - committed.keys(), reverse=True)
+
+        def save(key: str, previous: DataFrame | None) -> DataFrame:
+            return self._commit(key, answer_chunk(self.log.read(chunks[key], schema=schema), previous))
+
+        with ThreadPoolExecutor(n_open) as pool:
+            under_way: set[Future] = set()
+            places: list[DataFrame | None] = [None] * n_open
+            while waiting:
+                ended, under_way = wait(under_way, 0 if places else None, FIRST_COMPLETED)
+                places += [chunk.result() for chunk in ended]
+                if should_stop(1 - len(waiting) / len(chunks)):
+                    break
+                under_way.add(pool.submit(inheritable_thread_target(self._spark)(save), waiting.pop(), places.pop(0)))
+            for chunk in under_way:
+                chunk.result()
+        if waiting:
+            raise RunStopped(f"{len(chunks) - len(waiting)} of {len(chunks)} chunks are saved in {self.folder}")
         return self.log.read(*map(self.log.committed().get, chunks))
 
     def is_published(self) -> bool:
@@ -71,6 +137,16 @@ class ChunkedRun:
     def mark_published(self) -> None:
         self.log.commit(_PUBLISHED)
 
+    def _commit(self, key: str, answered: DataFrame) -> DataFrame:
+        abort, seen = F.col(ABORT) if ABORT in answered.columns else F.lit(None).cast("string"), Observation()
+        answered = answered.observe(seen, F.min(abort).alias("abort")).drop(ABORT)
+        folder = self.log.stage(key, answered.write)
+        if message := seen.get["abort"]:
+            raise RunAborted(message)
+        self.log.confirm(folder)
+        log.info("saved the chunk %s in %s", key, self.folder)
+        return self.log.read(folder, schema=answered.schema)
+
 
 def fingerprint(settings: object) -> str:
     """A short name for settings, by which a later run recognizes the progress that it may continue."""

@@ -3,30 +3,32 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.columns import FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_field
+from answerloom.backends.endpoint import Endpoint, Share
+from answerloom.columns import BATCH, DETAILS, FAILURE, PROMPT, ROW_ID, ROW_ORDER, column, find_field, with_detail
 from answerloom.config import JobConfig
+from answerloom.functions.seeding import row_seed
 from answerloom.functions.text import NULL_TEXT
 from answerloom.functions.tokens import count_tokens, count_words
+from answerloom.operators.batches import deal_rows, form_batches
 from answerloom.operators.dedup import comparable, keep_first_text
 from answerloom.operators.inference import (
     Backend,
+    fixed_batch_size,
     generate,
     generate_within,
     sizes_its_tasks,
     task_count,
     task_limit,
-    wave_size,
 )
 from answerloom.operators.prompts import assemble, build_prompts
 from answerloom.operators.salting import group_shares
 from answerloom.operators.sampling import CAP_SALT, cap_source, draw_per_group, sample_rows, sample_salt, sample_size
-from answerloom.plans.chunks import ChunkedRun, fingerprint
+from answerloom.plans.chunks import ChunkedRun, ChunkWindow, fingerprint
 from answerloom.plans.validation import check_job, choose_backend
 from answerloom.session import shuffle_partitions
 from answerloom.sinks.outputs import Output, OutputFolder, OutputSet
@@ -97,6 +99,7 @@ class GenerationJob:
         self.config = config
         self.backend = backend or choose_backend(config)
         self.outputs = OutputFolder(spark, config.output_dir)
+        self.window = ChunkWindow.of(spark, self.backend, config.generation)
         self.rejected_name = f"{config.experiment_name}.input"
         self._unpublished: list[ChunkedRun] = []
 
@@ -123,8 +126,9 @@ class GenerationJob:
         rows = draw_per_group(rows, group_by, config.generation.num_samples, sample_salt(config.seed))
         prompts = self._prompts(self._deduplicate(rows, group_by), source.null_text)
         n_prompts, shares = 0, None
-        if sizes_its_tasks(self.backend):
+        if sizes_its_tasks(self.backend) or fixed_batch_size(self.backend) or self._bounds_unsaved_work:
             n_prompts = source.count() if rows is source.rows else rows.count()
+        if sizes_its_tasks(self.backend):
             shares = group_shares(rows, group_by, n_prompts, task_count(self.spark, self.backend, n_prompts))
         answered = self.answer(prompts, n_prompts, group_by, shares=shares)
         members = source.members or (source.rows if FAILURE in answered.columns else None)
@@ -172,25 +176,25 @@ class GenerationJob:
     ) -> DataFrame:
         """Generate for at most ``n_prompts`` rows, lazily, as :meth:`answer_at_once` does.
 
-        Only where an endpoint allows too few tasks at a time for that, the rows are answered now, in waves that are
-        each committed. A later run with the same rows continues those, until :meth:`mark_published` is called.
+        Only where an endpoint allows too few tasks or unsaved prompts for that, the rows are answered now, in chunks
+        that are each committed. A later run with the same rows continues those, until :meth:`mark_published` is called.
         """
-        per_wave = wave_size(self.spark, self.backend)
-        if not task_limit(self.backend) or n_prompts <= per_wave:
+        at_once = self.window.n_open * self.window.chunk_size
+        if not self._bounds_unsaved_work or n_prompts <= at_once:
             return self.answer_at_once(prompts, n_prompts, group_by, where, shares)
 
         asked = F.lit(True) if where is None else where.eqNullSafe(True)
         content = F.xxhash64(*(comparable(column(field.name), field.dataType) for field in prompts.schema), asked)
         prompts, measured = materialize_measured(prompts, "prompts", n=F.count_if(asked), content=F.bit_xor(content))
-        if measured["n"] <= per_wave:
+        if measured["n"] <= at_once:
             answered = self.answer_at_once(prompts.where(asked), measured["n"], group_by, shares=shares)
             if where is None:
                 return answered
             answered = materialize(answered, "answers")
         else:
-            answered = self._answer_in_waves(prompts.where(asked), ceil(measured["n"] / per_wave), measured["content"])
+            answered = self._answer_in_chunks(prompts.where(asked), measured["n"], measured["content"])
         if where is not None:
-            answered = answered.union(self._generate(prompts.where(~asked), where))
+            answered = answered.union(self._generate(prompts.where(~asked), where, Share()))
         return self._arrange(answered, None, group_by)
 
     def answer_at_once(
@@ -209,7 +213,22 @@ class GenerationJob:
         n_tasks = task_count(self.spark, self.backend, n_prompts)
         if limit := task_limit(self.backend):
             n_tasks = min(n_tasks, limit)
-        return self._generate(self._arrange(prompts, n_tasks, group_by, shares), where)
+        if not (batch_size := fixed_batch_size(self.backend)):
+            return self._generate(self._arrange(prompts, n_tasks, group_by, shares), where, Share(n_tasks or 1))
+        answered = self._generate(form_batches(prompts, batch_size, n_prompts, n_tasks, where), where)
+        if self.config.generation.ordered:
+            return self._arrange(materialize(answered, "answers"), None, group_by)
+        return answered
+
+    def answer_chunk(self, prompts: DataFrame, previous: DataFrame | None) -> DataFrame:
+        """Generate, lazily, for one chunk of the window, which takes over the rate of the ``previous`` one."""
+        n_tasks, not_before = self.window.n_tasks, 0
+        if n_tasks > 1:
+            n_tasks = min(task_count(self.spark, self.backend, prompts.count()) or n_tasks, n_tasks)
+        if previous is not None and isinstance(self.backend, Endpoint) and self.backend.record_times:
+            not_before = (previous.agg(F.max(F.col(DETAILS)["last_sent_ms"])).first()[0] or 0) / 1000
+        share = Share(self.window.n_open * n_tasks, not_before, defers_abort=True)
+        return self._generate(deal_rows(prompts, n_tasks), None, share)
 
     def save(self, answered: DataFrame, selection: Selection) -> JobResult:
         """Save the rows of :meth:`answer` as the experiment, and quarantine those that were set aside."""
@@ -252,24 +271,36 @@ class GenerationJob:
         self.mark_published()
         return output
 
-    def _answer_in_waves(self, prompts: DataFrame, n_waves: int, content_hash: int) -> DataFrame:
+    @property
+    def _bounds_unsaved_work(self) -> bool:
+        is_bounded = task_limit(self.backend) or self.config.generation.max_unsaved_prompts
+        return isinstance(self.backend, Endpoint) and bool(is_bounded)
+
+    def _answer_in_chunks(self, prompts: DataFrame, n_prompts: int, content_hash: int) -> DataFrame:
         endpoint, generation = self.backend, self.config.generation
         request = endpoint.endpoint, endpoint.model, endpoint.max_tokens, endpoint.temperature
-        guards = endpoint.set_failures_aside, generation.max_prompt_tokens, generation.tokenizer
+        guards = endpoint.set_failures_aside, endpoint.record_times, generation.max_prompt_tokens, generation.tokenizer
         identity = fingerprint((request, guards, prompts.schema.json(), content_hash))
         runs = self.outputs.progress.path_of(self.config.experiment_name, identity)
         run = ChunkedRun.unfinished_or_new(self.spark, runs)
         if not run.is_planned():
-            run.plan(prompts, n_waves)
-        answered = run.answer(lambda wave: self.answer_at_once(wave, wave_size(self.spark, endpoint)))
+            run.plan(prompts, n_prompts, self.window.n_chunks(n_prompts))
+        answered = run.answer(self.answer_chunk, self.window.n_open)
         self._unpublished.append(run)
         return answered
 
-    def _generate(self, prompts: DataFrame, where: Column | None) -> DataFrame:
+    def _generate(self, prompts: DataFrame, where: Column | None, share: Share | None = None) -> DataFrame:
         limit, seed = self.config.generation.max_prompt_tokens, self.config.seed
+        backend = replace(self.backend, share=share) if isinstance(self.backend, Endpoint) else self.backend
         if limit is None:
-            return generate(prompts, self.backend, seed=seed, where=where)
-        return generate_within(prompts, self.backend, self._n_tokens(), limit, seed=seed, where=where)
+            answered = generate(prompts, backend, seed=seed, where=where)
+        else:
+            answered = generate_within(prompts, backend, self._n_tokens(), limit, seed=seed, where=where)
+        if BATCH in answered.columns and self.config.generation.record_batches:
+            leader, slot = F.col(BATCH)["leader"], F.col(BATCH)["slot"]
+            for name, value in {"batch_id": leader, "slot": slot, "batch_seed": row_seed(seed, leader)}.items():
+                answered = with_detail(answered, name, value)
+        return answered.drop(BATCH)
 
     def _deduplicate(self, rows: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
         if not self.config.generation.deduplicate:

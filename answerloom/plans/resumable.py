@@ -1,18 +1,19 @@
 """Long jobs that save their responses as they go, and pay only for the rest after a stop."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.columns import with_detail
 from answerloom.config import JobConfig
-from answerloom.operators.inference import wave_size
+from answerloom.operators.batches import form_batches
+from answerloom.operators.inference import fixed_batch_size
 from answerloom.plans.chunks import ChunkedRun, fingerprint
 from answerloom.plans.generation import GenerationJob
 from answerloom.sinks.outputs import Output
 from answerloom.sources.source import Source
+from answerloom.storage.scratch import materialize_counted
 from answerloom.storage.tables import CommitLog
 
 
@@ -40,8 +41,8 @@ def run_resumable(
     """Run or continue a job, keeping all of its state in ``progress_dir``.
 
     The first attempt selects the rows and saves their prompts in chunks, so later attempts neither need the
-    source nor notice changes to it. Each chunk is answered by the whole cluster and then committed; a chunk
-    that was cut off is answered again. Before each, ``should_stop`` is told the share that is done. The output
+    source nor notice changes to it. Several chunks are under way at a time, and each is committed as it ends; one
+    that was cut off is answered again. Before each, ``should_stop`` is told the share that has begun. The output
     appears only when all are. With ``record_attempts``, its column ``attempt`` says which attempt paid for a response.
     """
     run = ChunkedRun(job.spark, progress_dir)
@@ -50,20 +51,24 @@ def run_resumable(
         return job.outputs.locate(job.config.experiment_name, job.config.generation.output_format)
     if not run.is_planned():
         selection = job.select(job.load(source))
-        run.plan(job.prompt(selection), max(chunk_count(job, selection.n_sampled), min_chunks))
+        prompts = job.prompt(selection)
+        if batch_size := fixed_batch_size(job.backend):
+            prompts = form_batches(prompts, batch_size, selection.n_sampled)
+        prompts, n_prompts = materialize_counted(prompts, "prompts")
+        run.plan(prompts, n_prompts, max(chunk_count(job, n_prompts), min_chunks))
 
-    def answer(chunk: DataFrame) -> DataFrame:
-        answered = job.answer_at_once(chunk, chunk.count())
+    def answer(chunk: DataFrame, previous: DataFrame | None) -> DataFrame:
+        answered = job.answer_chunk(chunk, previous)
         return with_detail(answered, "attempt", F.lit(attempt)) if record_attempts else answered
 
-    output = job.publish(run.answer(answer, should_stop))
+    output = job.publish(run.answer(answer, job.window.n_open, should_stop))
     run.mark_published()
     return output
 
 
 def chunk_count(job: GenerationJob, n_prompts: int) -> int:
-    """Enough chunks that each is one wave of tasks, or holds ``generation.prompts_per_chunk`` if that is set."""
-    return ceil(n_prompts / (job.config.generation.prompts_per_chunk or wave_size(job.spark, job.backend)))
+    """Enough chunks that none is larger than the job's window allows."""
+    return job.window.n_chunks(n_prompts)
 
 
 def _start_attempt(config: JobConfig, progress: CommitLog) -> int:

@@ -25,7 +25,8 @@ def check_job(
     """
     if not own_source:
         check_dataset(config.dataset)
-    for limit in (config.dataset.max_samples, config.generation.num_samples):
+    chunk_bounds = config.generation.prompts_per_chunk, config.generation.max_unsaved_prompts
+    for limit in (config.dataset.max_samples, config.generation.num_samples, *chunk_bounds):
         _blame("limit", check_limit, limit)
     if columns is not None and config.dataset.text_column not in columns:
         raise JobError("text_column", str(MissingColumnError("text_column", config.dataset.text_column, columns)))
@@ -44,8 +45,8 @@ def choose_backend(config: JobConfig, *, stand_in: bool = False) -> Model | Endp
             return (stand_in_endpoint if stand_in else Endpoint)(**config.generation.api)
         model_type = config.model["type"]
         return stand_in_model(model_type, **settings) if stand_in else RUNTIMES[model_type](**settings)
-    except TypeError as error:
-        raise JobError("settings", f"a setting of the backend is missing or unknown: {error}") from error
+    except (TypeError, ValueError) as error:
+        raise JobError("settings", f"a setting of the backend is missing, unknown or unfit: {error}") from error
 
 
 def _check_model_type(config: JobConfig) -> None:

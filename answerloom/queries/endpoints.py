@@ -1,12 +1,13 @@
 """Working with a completion endpoint and with the log of its replies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from answerloom.backends.stand_ins import UnreliableSession, stand_in_endpoint
+from answerloom.backends.stand_ins import ThrottlingSession, UnreliableSession, stand_in_endpoint
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.presets import DETAILED_TEMPLATE
 from answerloom.queries import sql
-from answerloom.queries.common import instructions, read_table, stand_in_job
+from answerloom.queries.common import instructions, read_table, stand_in_job, table_source
 from answerloom.reports.replies import call_outcomes, failure_report
 from answerloom.session import task_slots
 
@@ -38,6 +39,18 @@ FROM asked
 """
 
 
+def run_endpoint_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every distinct instruction at ten requests a second in all, and wait whenever the endpoint asks to.
+
+    Each row comes with the simulated times at which its request and any retry left.
+    """
+    endpoint = stand_in_endpoint(transport=ThrottlingSession, requests_per_second=10, burst=64, record_times=True)
+    job = stand_in_job(spark, "instruction", endpoint, prompt_template=DETAILED_TEMPLATE)
+    saved = job.run(table_source(spark, data_dir, "hub_records")).rows
+    retry_sent = F.when(F.col("attempts") > 1, F.col("last_sent_ms")).alias("retry_sent_ms")
+    return saved.select("record_id", RESPONSE, PROMPT, "attempts", "first_sent_ms", retry_sent)
+
+
 def extract_first_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first completion from each logged reply, or say why there is none."""
     return call_outcomes(read_table(spark, data_dir, "api_replies"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.backends.next_word import NextWordModel
-from answerloom.backends.stand_ins import SeededDigestModel, TaggingDigestModel, stand_in_model
+from answerloom.backends.stand_ins import SeededDigestModel, TaggingDigestModel, sampling_stand_in_model, stand_in_model
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import LOCAL, DatasetConfig
 from answerloom.operators.identity import identify
@@ -71,6 +71,17 @@ FROM (
 """
 
 
+def generate_repeatable_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every hub record with the mini-batch runtime, which takes one seed for four prompts, repeatably.
+
+    Each row comes with its call, its slot in that call and the call's seed, none of which depends on how the table is
+    ordered, stored or divided.
+    """
+    job = stand_in_job(spark, "instruction", sampling_stand_in_model(), deduplicate=False, record_batches=True)
+    saved = job.run(table_source(spark, data_dir, "hub_records")).rows
+    return saved.select("record_id", F.col("batch_id").cast("bigint"), "slot", "batch_seed", RESPONSE, PROMPT)
+
+
 def generate_greedy_own_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue each distinct instruction with the next-word model, always taking its best candidate.
 

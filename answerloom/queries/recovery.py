@@ -1,24 +1,29 @@
 """Continuing, extending and refreshing experiments without paying again for what they hold."""
 
+import logging
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerloom.backends.stand_ins import DigestModel, FailingModel, stand_in_endpoint
+from answerloom.backends.stand_ins import DigestModel, FailingModel, LoggingSession, stand_in_endpoint
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.operators.dedup import keep_first
-from answerloom.plans.chunks import RunStopped
+from answerloom.plans.chunks import RunAborted, RunStopped
 from answerloom.plans.generation import GenerationJob
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
 from answerloom.plans.resumable import run_resumable
 from answerloom.plans.reuse import resume_from_replies
 from answerloom.presets import DETAILED_TEMPLATE
 from answerloom.queries import sql
-from answerloom.queries.common import instructions, read_table, stand_in_job
-from answerloom.storage.scratch import scratch_path
+from answerloom.queries.common import instructions, read_table, share_of, stand_in_job, table_source
+from answerloom.storage.filesystem import FileSystem
+from answerloom.storage.scratch import materialize_measured, scratch_path
 from answerloom.storage.tables import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run halfway, and let a new job finish it from the saved progress alone.
@@ -36,6 +41,39 @@ def run_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_resumable(GenerationJob(spark, stopped.config, FailingModel()), progress_dir).read(spark)
 
 
+def run_endpoint_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let an outage abort an endpoint run near its end, run it again, and count what was sent twice.
+
+    At most a tenth of the prompts are ever sent but unsaved, so no more can be. ``saved_in`` names the run that saved
+    a response, and ``times_sent`` counts the row's requests in the endpoint's own log.
+    """
+    source, n_tasks = table_source(spark, data_dir, "hub_records"), 2
+    n_prompts = source.rows.select("instruction").distinct().count()
+    n_unsaved = share_of(n_prompts, 1, 10)
+    progress_dir, output_dir, log_dir = (scratch_path(spark, label) for label in ("progress", "outputs", "access-log"))
+    storage = FileSystem(spark, log_dir)
+    storage.make_folder(log_dir)
+
+    def job(**outage: int) -> GenerationJob:
+        transport = partial(LoggingSession, storage.qualify(log_dir), **outage)
+        endpoint = stand_in_endpoint(transport=transport, max_tasks=n_tasks, max_attempts=1, patience_seconds=0)
+        settings = {"prompt_template": DETAILED_TEMPLATE, "max_unsaved_prompts": n_unsaved}
+        return stand_in_job(spark, "instruction", endpoint, output_dir=output_dir, **settings)
+
+    try:
+        failing = job(outage_after=n_prompts - n_unsaved, n_more=n_unsaved // (4 * n_tasks))
+        run_resumable(failing, progress_dir, source, record_attempts=True)
+    except RunAborted as error:
+        log.warning("the first run was aborted: %s", error)
+    saved = run_resumable(job(), progress_dir, record_attempts=True).read(spark)
+
+    requests = spark.read.text(log_dir).groupBy("value").agg(F.count("*").cast("int").alias("times_sent"))
+    counted = saved.join(requests, F.md5(F.col("record_id").cast("string")) == F.col("value"), "left")
+    counted = counted.select("record_id", RESPONSE, PROMPT, F.col("attempt").alias("saved_in"), "times_sent")
+    counted, measured = materialize_measured(counted, "counted", n_twice=F.count_if(F.col("times_sent") == 2))
+    return counted.withColumn("n_sent_twice", F.lit(measured["n_twice"]).cast("bigint"))
+
+
 def resume_from_api_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the endpoint run ``api_main``, reusing every completion that its reply log holds.
 

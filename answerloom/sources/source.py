@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from answerloom.columns import column, name_apart, spelling
+from answerloom.columns import ROW_ORDER, column, name_apart, spelling, with_detail
 from answerloom.functions.text import NULL_TEXT
 from answerloom.operators.identity import identify
 from answerloom.storage.scratch import materialize_counted
@@ -46,6 +46,11 @@ class Source:
             return self
         return replace(self, rows=self.rows.select(*name_apart(values | {name: F.lit(None).cast("string")})))
 
+    def with_origin(self, file_column: str, place_column: str) -> "Source":
+        """For rows that are identified by their file and their place in it: have a job save both, as last columns."""
+        rows = with_detail(self.rows, file_column, F.col(ROW_ORDER)["part0"])
+        return replace(self, rows=with_detail(rows, place_column, F.col(ROW_ORDER)["part1"]))
+
     def count(self) -> int:
         return self.rows.count() if self.n_rows is None else self.n_rows
 

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from answerloom.storage.filesystem import FileSystem, literal_path, unique_name
 
@@ -26,10 +27,17 @@ class CommitLog:
 
     def commit(self, key: str, writer: DataFrameWriter | None = None) -> None:
         """Record ``key`` as done, after writing its rows if it has any."""
-        name = unique_name(key)
+        self.confirm(self.stage(key, writer))
+
+    def stage(self, key: str, writer: DataFrameWriter | None) -> str:
+        """Write the rows of ``key`` to a new folder, which does not count until it is confirmed."""
+        folder = f"{self._path}/{unique_name(key)}"
         if writer is not None:
-            writer.parquet(f"{self._path}/{name}")
-        self._files.write_text(f"{self._path}/_commits/{name}")
+            writer.parquet(folder)
+        return folder
+
+    def confirm(self, folder: str) -> None:
+        self._files.write_text(f"{self._path}/_commits/{folder.rpartition('/')[2]}")
 
     def committed(self) -> dict[str, str]:
         """The folder of each finished piece, in the order of their keys."""
@@ -39,10 +47,11 @@ class CommitLog:
     def size_in_bytes(self, *folders: str) -> int:
         return sum(map(self._files.size_in_bytes, folders))
 
-    def read(self, *folders: str) -> DataFrame:
+    def read(self, *folders: str, schema: StructType | None = None) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been committed at {self._path}")
-        return self._spark.read.parquet(*map(literal_path, folders))
+        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
+        return reader.parquet(*map(literal_path, folders))
 
 
 class _Version(NamedTuple):

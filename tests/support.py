@@ -4,6 +4,8 @@ import json
 import uuid
 from dataclasses import dataclass
 from hashlib import md5
+from itertools import accumulate
+from operator import sub
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,12 @@ def answer(prompt: str) -> str:
     return "resp:" + digest(prompt)
 
 
+def largest_burst(times: list[float], rate: float) -> float:
+    """By how many requests the busiest stretch of time exceeds what the rate allows for it."""
+    surplus = [number - rate * time for number, time in enumerate(sorted(times))]
+    return 1 + max(map(sub, surplus, accumulate(surplus, min)))
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
@@ -107,7 +115,9 @@ class Journal:
 
     def note(self, kind: str, value=None) -> None:
         self.folder.mkdir(exist_ok=True)
-        (self.folder / f"{kind}-{uuid.uuid4().hex}").write_text(json.dumps(value))
+        unfinished = self.folder / uuid.uuid4().hex
+        unfinished.write_text(json.dumps(value))
+        unfinished.rename(self.folder / f"{kind}-{unfinished.name}")
 
     def entries(self, kind: str) -> list:
         return [json.loads(entry.read_text()) for entry in self.folder.glob(f"{kind}-*")]

@@ -9,11 +9,11 @@ from itertools import pairwise
 
 import pytest
 
-from answerloom.queries import generating, prompting, recovery, saving, selection, sql, streams
+from answerloom.queries import endpoints, generating, prompting, recovery, saving, selection, sql, streams
 from tests.compare import assert_same_rows, connect, data_dir
 from tests.next_word import candidates_by_token, greedy_tokens, nucleus
 from tests.small_tables import write_small_tables
-from tests.support import answer, tuples
+from tests.support import answer, digest, largest_burst, tuples
 
 
 @pytest.fixture(scope="module", params=["built", "sf0.001"])
@@ -160,3 +160,37 @@ def test_csv_fields_parse_back_to_the_typed_values(spark, folder, fetch):
     ]
     emptied = "nullif(prompt, '') AS prompt, nullif(text, '') AS text, if(isnan(score), NULL, score) AS score"
     assert sorted(found) == sorted(fetch(f"SELECT * REPLACE ({emptied}) FROM parquet_rows"))
+
+
+def test_a_rate_limited_run_keeps_its_rate_and_waits_as_asked(spark, folder, fetch):
+    rows = endpoints.run_endpoint_rate_limited(spark, folder).collect()
+    prompts = fetch(f"SELECT record_id, prompt FROM {sql.first_instructions(sql.DETAILED)}")
+    expected = [(id_, answer(prompt), prompt, 1 + digest(prompt).startswith("0")) for id_, prompt in prompts]
+    assert_same_rows([row[:4] for row in rows], expected)
+    assert all((row.retry_sent_ms or 0) - row.first_sent_ms >= 5000 for row in rows if row.attempts == 2)
+    times = [sent / 1000 for row in rows for sent in row[4:] if sent is not None]
+    assert len(times) == sum(row.attempts for row in rows)
+    assert largest_burst(times, 10) <= 100 and max(times) <= len(times) / 2 + 60
+
+
+def test_a_run_after_an_outage_repeats_at_most_the_unsaved_prompts(spark, folder, fetch):
+    rows = recovery.run_endpoint_after_failure(spark, folder).collect()
+    prompts = fetch(f"SELECT record_id, prompt FROM {sql.first_instructions(sql.DETAILED)}")
+    assert_same_rows([row[:3] for row in rows], [(id_, answer(prompt), prompt) for id_, prompt in prompts])
+    fates = Counter((row.saved_in, row.times_sent) for row in rows)
+    assert fates.keys() <= {(1, 1), (2, 1), (2, 2)} and fates[1, 1] >= 3 * len(rows) // 4
+    assert {row.n_sent_twice for row in rows} == {fates[2, 2]} and 1 <= fates[2, 2] <= math.ceil(len(rows) / 10)
+
+
+def test_each_call_is_full_and_seeded_by_its_lowest_id(spark, folder, fetch):
+    calls = defaultdict(list)
+    for row in generating.generate_repeatable_batches(spark, folder).collect():
+        assert row.batch_seed == int(digest(f"row:42:{row.batch_id}")[:8], 16)
+        assert row.generated_response == row.prompt + answer(f"{row.batch_seed}:{row.slot}:{row.prompt}")
+        calls[row.batch_id].append(row)
+    for batch_id, call in calls.items():
+        assert min(row.record_id for row in call) == batch_id
+        assert sorted(row.slot for row in call) == list(range(4))[: len(call)]
+    prompts = fetch(f"SELECT record_id, {sql.STANDARD} || coalesce(instruction, 'None') FROM hub_records")
+    assert_same_rows([(row.record_id, row.prompt) for call in calls.values() for row in call], prompts)
+    assert len(calls) <= len(prompts) / 3.9 + 1
