@@ -4,10 +4,14 @@ A text is the set of its hashed n-grams: of its words, and of their shapes, whic
 or stuttering in words that it never saw. Each indicator is scaled by the log ratio of its counts in the two classes,
 and a linear hinge-loss model is fitted by dual coordinate descent (Hsieh et al., 2008). A sigmoid that is fitted
 on examples kept apart turns margins into probabilities.
+
+Examples that are too many for one task are visited in blocks, each of which starts from the weights that the one
+before it left (Yu et al., 2010). That solves the same problem for any number of blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 from math import ceil
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerloom.columns import column
-from answerloom.llm.arrays import mix
+from answerloom.llm.arrays import flattened, mix
 from answerloom.llm.texts import (
     ALPHANUMERIC,
     ALPHANUMERIC_OR_SYMBOLS,
@@ -37,6 +41,7 @@ _BATCH_BYTES = 1 << 20
 _CALIBRATION_FOLDS = 5
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
+_VISITED = "weights array<double>, bias double, duals array<double>, kept boolean"
 _DEFAULT_SIGMOID = np.array([3.0, 0.0])
 # Symbols are 0. The others tell capitals from digits from all other letters.
 _BYTE_SHAPES = np.array(
@@ -76,10 +81,10 @@ def train_quality_model(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Fit on the documents of at most ``max_examples`` labels, which are picked by the hash of their ids.
+    """Fit on at most ``max_examples`` labelled documents, which are picked by the hash of their ids.
 
     That bound is what allows broadcasting the labels. If the examples hold more than ``features_per_task``
-    indicators, several tasks each fit a share and their models are averaged. ``cost`` weighs the hinge loss.
+    indicators, tasks take turns on blocks of them. ``cost`` weighs the hinge loss.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Repeated rows count once, and an
     id with both labels counts as 0. With a single class every text leans to it, and without any examples every
@@ -89,31 +94,41 @@ def train_quality_model(
     known = labels.where(column(label_column).isin(0, 1)).select(
         column(id_column).cast("long").alias("doc_id"), column(label_column).cast("int").alias("label")
     )
-    sample = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = ids_and_texts(docs, id_column, text_column).join(F.broadcast(sample.limit(max_examples)), "doc_id")
+    texts = ids_and_texts(docs, id_column, text_column)
+    present = texts.select("doc_id").distinct().hint("merge")
+    usable = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(present, "doc_id", "semi")
+    labelled = texts.join(F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)), "doc_id")
 
     @F.arrow_udf("binary")
     def packed_features(texts: pa.Array) -> pa.Array:
         return pa.array([features.tobytes() for features in _features(texts)], pa.binary())
 
     examples = labelled.select("doc_id", "label", packed_features("text").alias("features")).distinct()
-    examples, measured = materialize_measured(examples, "examples", n_features=F.sum(F.octet_length("features") / 4))
     kept_apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
+    n_fitted = F.sum(F.when(~kept_apart, F.octet_length("features") / 4))
+    examples, measured = materialize_measured(examples, "examples", n_features=n_fitted)
     fitting = examples.where(~kept_apart)
-    n_tasks = ceil((measured["n_features"] or 1) / features_per_task)
-    model = _fit_and_average(fitting, _log_count_ratios(fitting), cost, n_tasks)
+    n_blocks = ceil((measured["n_features"] or 1) / features_per_task)
+    model = _fit_in_blocks(fitting, _log_count_ratios(fitting), cost, n_blocks)
     slope, intercept = _fit_sigmoid(*_margins_and_labels(spark, examples.where(kept_apart), model))
     return QualityModel(model.weights * slope, model.bias * slope + intercept)
 
 
 def fit_hinge(examples: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float) -> QualityModel:
     """Dual coordinate descent on indicators scaled by ``ratios``. The returned weights include that scaling."""
+    return _descend(examples, signs, ratios, cost, QualityModel(np.zeros(len(ratios)), 0.0), [0.0] * len(examples))[0]
+
+
+def _descend(
+    examples: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float, start: QualityModel, duals: list
+) -> tuple[QualityModel, bool]:
+    """Optimize these examples' ``duals`` in place. Also says whether ``start`` was optimal for them already."""
     squares = ratios**2
     scales = [_scale(features) for features in examples]
     curvatures = [squares[features].sum() * scale**2 + 1 for features, scale in zip(examples, scales, strict=True)]
-    weights, bias, duals = np.zeros(len(ratios)), 0.0, [0.0] * len(examples)
+    weights, bias = start.weights.copy(), start.bias
     random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for epoch in range(_MAX_EPOCHS):
         largest_change = 0.0
         for at in random.permutation(len(examples)).tolist():
             features, sign = examples[at], signs[at]
@@ -126,7 +141,7 @@ def fit_hinge(examples: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray,
                 largest_change = max(largest_change, abs(step) * curvatures[at])
         if largest_change < _TOLERANCE:
             break
-    return QualityModel(weights, float(bias))
+    return QualityModel(weights, float(bias)), epoch == 0
 
 
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -181,20 +196,37 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
     return np.log(positive / negative)
 
 
-def _fit_and_average(examples: DataFrame, ratios: np.ndarray, cost: float, n_tasks: int) -> QualityModel:
-    shared_ratios = examples.sparkSession.sparkContext.broadcast(ratios)
-
-    def fit(share: pa.Table) -> pa.Table:
-        order = np.argsort(share["order"].to_numpy())
-        features, signs = _unpacked(share["features"]), share["label"].to_numpy() * 2.0 - 1
-        model = fit_hinge([features[at] for at in order], signs[order], shared_ratios.value, cost)
-        return pa.table(_sparse(np.append(model.weights, [model.bias, 1.0])))
-
-    ordered = examples.select(F.xxhash64("doc_id", "features").alias("order"), "label", "features")
-    shares = ordered.withColumn("share", F.pmod("order", F.lit(n_tasks))).groupBy("share")
-    sums = _summed(shares.applyInArrow(fit, "slot long, value double"), N_FEATURES + 2)
-    bias, n_models = sums[-2], max(sums[-1], 1)
-    return QualityModel(sums[:N_FEATURES] / n_models, bias / n_models)
+def _fit_in_blocks(examples: DataFrame, ratios: np.ndarray, cost: float, n_blocks: int) -> QualityModel:
+    """Visit the blocks in turn, until the weights are optimal for all of them at once."""
+    context = examples.sparkSession.sparkContext
+    shared_ratios = context.broadcast(ratios)
+    ordered = examples.select(F.xxhash64("doc_id", "features").alias("order"), "doc_id", "label", "features")
+
+    def visit(number: int, model: QualityModel, earlier_duals: list[float] | None) -> pa.Table:
+        weights, bias = context.broadcast(model.weights), model.bias
+
+        def fit(block: pa.Table) -> pa.Table:
+            order = np.argsort(block["order"].to_numpy())
+            features, signs = _unpacked(block["features"]), block["label"].to_numpy()[order] * 2.0 - 1
+            start, duals = QualityModel(weights.value, bias), list(earlier_duals or [0.0] * len(block))
+            found, kept = _descend([features[at] for at in order], signs, shared_ratios.value, cost, start, duals)
+            return pa.table({"weights": [found.weights], "bias": [found.bias], "duals": [duals], "kept": [kept]})
+
+        own = ordered.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)) == number).groupBy(F.lit("block"))
+        fitted = own.applyInArrow(fit, _VISITED).toArrow()
+        weights.destroy()
+        return fitted
+
+    model, duals, n_settled = QualityModel(np.zeros(N_FEATURES), 0.0), {}, 0
+    for number in islice(cycle(range(n_blocks)), _MAX_EPOCHS * n_blocks):
+        n_settled += 1
+        if len(fitted := visit(number, model, duals.get(number))):
+            model = QualityModel(flattened(fitted["weights"])[0], fitted["bias"][0].as_py())
+            duals[number] = fitted["duals"][0].as_py()
+            n_settled = n_settled if fitted["kept"][0].as_py() else 1
+        if n_settled == n_blocks:
+            break
+    return model
 
 
 def _sparse(vector: np.ndarray) -> pa.RecordBatch:

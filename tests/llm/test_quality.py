@@ -1,10 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from answerloom.llm.quality import fit_hinge, train_quality_model
+from answerloom.llm.quality import N_FEATURES, fit_hinge, train_quality_model
 from answerloom.llm.queries import document_quality, held_out
 from answerloom.queries.common import read_table
 from tests.compare import data_dir
@@ -40,7 +41,7 @@ def test_dual_descent_reaches_the_minimum_of_the_hinge_loss():
     assert loss(np.append(model.weights / ratios, model.bias)) == pytest.approx(loss(by_subgradients), rel=0.02)
 
 
-def test_a_model_averaged_over_tasks_judges_words_it_never_saw(spark):
+def test_a_model_fitted_in_blocks_judges_words_it_never_saw(spark):
     generator = random.Random(0)
     rows = [(id_, prose(generator, 4) if id_ % 3 else junk(generator)) for id_ in range(150)]
     labels = [*((id_, int(id_ % 3 > 0)) for id_ in range(160)), (None, 1), (1, None), (2, 7), (4, 1), (-1, 1)]
@@ -52,6 +53,60 @@ def test_a_model_averaged_over_tasks_judges_words_it_never_saw(spark):
     assert all(0 <= score <= 1 for score in found) and found[9] == found[10] == found[11]
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Documents of which every seventh is mislabelled, their labels, and the model that one task fits."""
+    generator = random.Random(1)
+    rows = [(id_, prose(generator, 2) if id_ % 3 else junk(generator)) for id_ in range(80)]
+    labels = [(id_, int((id_ % 3 > 0) != (id_ % 7 == 0))) for id_, _ in rows]
+    return rows, labels, train_quality_model(documents(spark, rows), documents(spark, labels, LABELS))
+
+
+def plain_indicators(text):
+    tokens = re.findall(r"\w+|[^\w\s]+", text)
+
+    def shape(at):
+        ends = ("A" <= character <= "Z" for character in (tokens[at][0], tokens[at][-1]))
+        return (*ends, tokens[at] in tokens[max(at - 2, 0) : at]) if tokens[at].isalnum() else tokens[at]
+
+    kinds = enumerate([(tokens, 1), (tokens, 2), *((list(map(shape, range(len(tokens)))), n) for n in (2, 4))])
+    return {(kind, *items[at : at + n]) for kind, (items, n) in kinds for at in range(len(items) - n + 1)}
+
+
+def test_the_whole_classifier_matches_plain_python_up_to_its_sigmoid(spark, noisy):
+    rows, labels, model = noisy
+    fitted = spark.range(len(rows)).where("pmod(xxhash64(id, 'calibration'), 5) > 0").toArrow()["id"].to_pylist()
+    sets, signs = [plain_indicators(text) for _, text in rows], np.array([2.0 * labels[at][1] - 1 for at in fitted])
+    known = list(set().union(*sets))
+    present = np.array([[feature in own for feature in known] for own in sets])
+    counts = (present[fitted][signs == sign].sum(axis=0) for sign in (-1, 1))
+    negative, positive = ((own + 1) / (own.sum() + N_FEATURES) for own in counts)
+    scaled = present * np.log(positive / negative) / np.sqrt(present.sum(axis=1, keepdims=True))
+    inputs = np.column_stack([scaled, np.ones(len(rows))])
+    signed, duals = inputs[fitted] * signs[:, None], np.zeros(len(fitted))
+    products = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals - (products @ duals - 1) / np.trace(products), 0, 1)
+    expected, found = inputs @ (duals @ signed), np.array(scores(spark, model, [text for _, text in rows]))
+    log_odds = np.log(found / (1 - found))
+    assert np.polyval(np.polyfit(log_odds, expected, 1), log_odds) == pytest.approx(expected, abs=0.06)
+
+
+def test_several_tasks_solve_the_same_problem_as_one(spark, noisy):
+    rows, labels, model = noisy
+    in_blocks = train_quality_model(documents(spark, rows), documents(spark, labels, LABELS), features_per_task=1600)
+    texts = [text for _, text in rows]
+    assert not np.array_equal(in_blocks.weights, model.weights)
+    assert scores(spark, in_blocks, texts) == pytest.approx(scores(spark, model, texts), abs=0.02)
+
+
+def test_labels_without_documents_change_nothing_and_an_id_with_both_counts_as_bad(spark, noisy):
+    rows, labels, model = noisy
+    more = [*labels, *((id_, 1) for id_, label in labels if not label), *((id_, 1) for id_ in range(100, 5000))]
+    crowded = train_quality_model(documents(spark, rows), documents(spark, more, LABELS), max_examples=len(rows))
+    assert np.allclose(crowded.weights, model.weights) and crowded.bias == pytest.approx(model.bias)
+
+
 def test_without_examples_of_both_classes_scores_are_still_defined(spark):
     labels = documents(spark, [(id_, 1) for id_ in range(10)], LABELS)
     assert scores(spark, train_quality_model(documents(spark, []), labels), ["any", None]) == [0.5, 0.5]
