@@ -5,14 +5,14 @@
 2. Every block builds its graph, and a vector's adjacency lists from all its cells are united.
 3. Every vector searches the united graph within its cells, from their medoids outwards to the whole range.
    What it finds is verified in double precision, and counts in the first cell that the two share.
-4. Random blocks of vectors are compared with all rows by brute force, until enough linked ones are seen. If the
-   recall falls short, the search is repeated with more overlap and a wider beam.
+4. A bounded sample of vectors is compared with all rows by brute force. Where that shows too few links, probes are
+   planted just inside the threshold and go through the same cells and graph. If the recall falls short, the search is
+   repeated with more overlap and a wider beam, and at last replaced by an exact one.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from answerloom.llm.flat_graph import (
 )
 from answerloom.llm.tiles import by_tile, with_blocks
 from answerloom.llm.vectors import ids_and_vectors, is_finite
-from answerloom.session import MAX_CONCURRENT_JOBS, local_table, map_concurrently
+from answerloom.session import local_table
 from answerloom.storage.scratch import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,8 @@ MAX_ATTEMPTS = 3
 _ROWS_PER_ASSIGNMENT = 2048
 # The graph works in single precision, so it searches a little beyond the threshold.
 _SEARCH_MARGIN = 1e-4
+# A probe lies this share of the way from the threshold to its vector, where links are hardest to find.
+_PROBE_DEPTH = 0.03
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class IndexSettings:
 def embedding_classes(
     rows: DataFrame,
     min_cosine: float = 0.93,
-    index: IndexSettings = IndexSettings(),
+    index: IndexSettings | None = IndexSettings(),
     *,
     min_recall: float = 0.95,
     n_audited: int = 2000,
@@ -80,9 +82,10 @@ def embedding_classes(
     is at least ``min_cosine``, a tie included. Without a ``label_column`` all vectors are compared.
     ``component_id`` is the smallest id that a vector reaches through links, and the vector of that id is ``kept``.
 
-    The audit broadcasts blocks of about ``n_audited`` vectors until it has seen ``min_linked`` with a link, or all
-    vectors. So the rarer links are, the longer it takes. ``audited_recall`` is null if no two different vectors are
-    near enough to be linked. A recall that stays below ``min_recall`` is logged as a warning.
+    The audit scans the table once for ``n_audited`` vectors. If these are not all, and fewer than ``min_linked``
+    have a link, it scans once more for that many probes, which leave no trace in the result. ``audited_recall`` is
+    never below ``min_recall``, and null if the audit covered all vectors and no two different ones are linked. Without
+    an ``index``, or if widening it does not reach that recall, all vectors of a label are compared in tiles.
 
     A vector has no links if it is null, empty or zero, holds a null or non-finite component, or has a null label.
     Vectors of different lengths are never linked, and equal ones always. Rows without an id are left out, and rows
@@ -100,13 +103,8 @@ def embedding_classes(
     )
     distinct, n_distinct = materialize_counted(distinct, "distinct-vectors")
 
-    true_links = _audit(distinct, min_cosine, ceil(n_distinct / n_audited), min_linked)
-    for _ in range(MAX_ATTEMPTS):
-        findings = materialize(_search_cells(_overlapping_cells(distinct, index), min_cosine, index), "findings")
-        if (recall := _recall(true_links, findings)) is None or recall >= min_recall:
-            break
-        log.warning("the audit found a recall of only %.3f with %s", recall, index)
-        index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
+    searched = index and _audited_search(distinct, n_distinct, min_cosine, index, min_recall, n_audited, min_linked)
+    findings, recall = searched or (materialize(_search_exactly(distinct, min_cosine), "findings"), 1.0)
 
     linked = keyed.select("id", "copy_key").join(link_classes(distinct, findings), "copy_key")
     component = F.coalesce("component_id", "id")
@@ -119,6 +117,61 @@ def embedding_classes(
     )
 
 
+def _audited_search(
+    distinct: DataFrame,
+    n_distinct: int,
+    min_cosine: float,
+    index: IndexSettings,
+    min_recall: float,
+    n_audited: int,
+    min_linked: int,
+) -> tuple[DataFrame, float | None] | None:
+    """The graph's findings and their recall; nothing if even the widest search misses too much."""
+    sample = materialize(distinct.orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(n_audited), "audited")
+    members, counted = distinct, _count_links_exactly(distinct, sample, min_cosine)
+    if len(counted) < min_linked and n_distinct > n_audited:
+        probes = materialize(_plant_probes(sample, distinct, min_cosine, min_linked), "probes")
+        members = distinct.unionByName(probes, allowMissingColumns=True)
+        counted += _count_links_exactly(distinct, probes, min_cosine)
+    true_links = local_table(distinct.sparkSession, counted, "id long, n_true long")
+    for _ in range(MAX_ATTEMPTS):
+        findings = materialize(_search_cells(_overlapping_cells(members, index), min_cosine, index), "findings")
+        if (recall := _recall(true_links, findings)) is None or recall >= min_recall:
+            return findings, recall
+        log.warning("the audit found a recall of only %.3f with %s", recall, index)
+        index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
+    return None
+
+
+def _plant_probes(sample: DataFrame, distinct: DataFrame, min_cosine: float, n_probes: int) -> DataFrame:
+    """Turn vectors in random directions almost to the threshold. A probe has an unused id and stands for no row."""
+    cosine = min_cosine + (1 - min_cosine) * _PROBE_DEPTH
+
+    @F.arrow_udf("array<double>")
+    def turned(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        probes = []
+        for at, id_ in enumerate(ids.to_pylist()):
+            (point,) = _unit_vectors(vectors.slice(at, 1))
+            aside = np.random.default_rng(abs(id_)).normal(size=len(point))
+            aside -= aside @ point * point
+            probes.append(cosine * point + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside))
+        return pa.array(probes, pa.list_(pa.float64()))
+
+    renamed = sample.where(F.size("vector") > 1).withColumn("id", F.xxhash64("id", F.lit("probe")))
+    chosen = renamed.join(distinct.select("id").hint("merge"), "id", "anti").orderBy("id").limit(n_probes)
+    return chosen.select("id", "space", F.lit(0).cast("long").alias("n_copies"), turned("id", "vector").alias("vector"))
+
+
+def _search_exactly(distinct: DataFrame, min_cosine: float) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        points, blocks = _unit_vectors(tile["vector"]), tile["block"].to_numpy()
+        meet = (blocks[:, None] != blocks) | (tile["low"][0] == tile["high"][0])
+        return _verify(tile, points, meet & (points @ points.T >= min_cosine - _SEARCH_MARGIN), min_cosine)
+
+    blocked = with_blocks(distinct.drop("copy_key"), "space", F.lit(1 / IndexSettings.block_size))
+    return by_tile(blocked, "space").applyInArrow(compare, FINDINGS)
+
+
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = flattened(vectors)[0].reshape(len(vectors), -1)
     # Scaling by a power of two loses nothing, and keeps the squares of extreme values in range.
@@ -213,9 +266,18 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
             graph = FlatGraph(points[nodes], neighbours, find_medoids(points[nodes]))
             asking, hits = graph.range_search(points[queries], min_cosine - _SEARCH_MARGIN, beam)
             found[queries[asking], nodes[hits]] = True
-    left, right = np.nonzero(np.triu(found | found.T, 1) & ~_share_earlier_cell(tile))
-    verified = pair_products(exact, exact, left, right) >= min_cosine
-    return summarize_links(ids, tile["n_copies"].to_numpy(), [(left[verified], right[verified])])
+    return _verify(tile, exact, (found | found.T) & ~_share_earlier_cell(tile), min_cosine)
+
+
+def _verify(tile: pa.Table, points: np.ndarray, candidates: np.ndarray, min_cosine: float) -> pa.Table:
+    """The findings of the pairs that hold in double precision. A probe counts its links, but joins no component."""
+    ids, n_copies = tile["id"].to_numpy(), tile["n_copies"].to_numpy()
+    pairs = np.array(np.nonzero(np.triu(candidates, 1)))
+    pairs = pairs[:, pair_products(points, points, *pairs) >= min_cosine]
+    is_real = n_copies[pairs].all(axis=0)
+    n_probed = np.bincount(pairs[:, ~is_real].ravel(), n_copies[pairs[::-1, ~is_real]].ravel(), len(ids))
+    probed = pa.table({"id": ids, "n_links": n_probed.astype(np.int64), "root": ids}).filter(n_probed > 0)
+    return pa.concat_tables([summarize_links(ids, n_copies, [pairs[:, is_real]]), probed])
 
 
 def _share_earlier_cell(tile: pa.Table) -> np.ndarray:
@@ -228,21 +290,6 @@ def _share_earlier_cell(tile: pa.Table) -> np.ndarray:
     return belongs @ belongs.T > 0
 
 
-def _audit(distinct: DataFrame, min_cosine: float, n_blocks: int, min_linked: int) -> DataFrame:
-    """The true link counts of at least ``min_linked`` linked vectors, or of all if there are fewer."""
-    spark, block = distinct.sparkSession, F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(n_blocks))
-
-    def count_block(number: int) -> list[tuple[int, int]]:
-        return _count_links_exactly(distinct, distinct.where(block == number), min_cosine)
-
-    linked, n_done = [], 0
-    while n_done < n_blocks and len(linked) < min_linked:
-        wave = range(n_done, min(2 * n_done + 1, n_done + MAX_CONCURRENT_JOBS, n_blocks))
-        linked += [row for rows in map_concurrently(spark, count_block, wave) for row in rows]
-        n_done = wave.stop
-    return local_table(spark, linked, "id long, n_true long")
-
-
 def _count_links_exactly(distinct: DataFrame, sample: DataFrame, min_cosine: float) -> list[tuple[int, int]]:
     """Brute force for a sample of bounded size: how many rows of other vectors each is linked with."""
     fetched = _spaces(sample.select("id", "space", "vector").toArrow())

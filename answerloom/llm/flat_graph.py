@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from answerloom.llm.arrays import padded
+from answerloom.llm.arrays import expand, offsets_of, padded
 
 NO_NODE = -1
 N_MEDOIDS = 8
@@ -41,9 +41,9 @@ class FlatGraph:
         node is expanded, until none of their neighbours is new. That follows edges both ways, because in a dense
         clump pruning leaves many nodes without an edge that leads to them.
         """
-        edges = np.zeros((len(self.points) + 1,) * 2, np.float32)
-        edges[np.arange(len(self.points))[:, None], self.neighbours] = 1
-        edges = edges + edges.T
+        edges = np.stack([np.nonzero(self.neighbours != NO_NODE)[0], self.neighbours[self.neighbours != NO_NODE]])
+        adjacent = edges[::-1].ravel()[np.argsort(edges.ravel(), kind="stable")]
+        degrees = np.bincount(edges.ravel(), minlength=len(self.points))
         found = [np.zeros((2, 0), np.int64)]
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries[first : first + _QUERIES_AT_ONCE]
@@ -51,9 +51,9 @@ class FlatGraph:
             asking, nodes = np.nonzero(cosines >= min_cosine)
             while len(asking):
                 found.append(np.stack([asking + first, nodes]))
-                frontier = np.zeros_like(cosines)
-                frontier[asking, nodes] = 1
-                asking, nodes = np.nonzero((frontier @ edges > 0) & np.isnan(cosines))
+                reached, (expanded, place) = np.zeros(cosines.shape, bool), expand(degrees[nodes])
+                reached[asking[expanded], adjacent[offsets_of(degrees)[nodes][expanded] + place]] = True
+                asking, nodes = np.nonzero(reached & np.isnan(cosines))
                 cosines[asking, nodes] = measured = pair_products(block, self.points, asking, nodes)
                 asking, nodes = asking[measured >= min_cosine], nodes[measured >= min_cosine]
         return np.concatenate(found, axis=1)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from answerloom.llm import embedding_dedup
 from answerloom.llm.embedding_dedup import IndexSettings, embedding_classes
 from answerloom.llm.flat_graph import NO_NODE, FlatGraph, robust_prune
 from answerloom.llm.queries import near_duplicate_embeddings
@@ -23,6 +24,10 @@ def planted(n_lone, n_pairs, n_clumped):
     return unit(np.vstack([lone, partners, lone[-1] + generator.normal(size=(n_clumped, 32)) * 0.02]))
 
 
+def one_label(spark, vectors):
+    return documents(spark, [(id_, vector, 0) for id_, vector in enumerate(vectors.tolist())], VECTORS)
+
+
 def true_links(vectors, labels=0):
     return (vectors @ vectors.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(len(vectors), dtype=bool)
 
@@ -68,15 +73,45 @@ def test_a_poor_index_is_widened_until_the_audit_passes(spark, caplog):
     assert (n_found <= n_true).all() and (n_found / np.maximum(n_true, 1))[n_true > 0].mean() >= 0.99
 
 
-def test_rare_links_are_audited_beyond_the_first_block(spark):
+def test_an_audit_of_all_vectors_reports_the_true_recall(spark):
     vectors = planted(400, 30, 0)
-    table = documents(spark, [(id_, vector, 0) for id_, vector in enumerate(vectors.tolist())], VECTORS)
     poor = IndexSettings(cell_size=24, overlap=1, max_fitted=100)
-    result = embedding_classes(table, index=poor, min_recall=0, n_audited=40).orderBy("vec_id").toArrow()
+    result = embedding_classes(one_label(spark, vectors), index=poor, min_recall=0).orderBy("vec_id").toArrow()
     recall = result["n_links"].to_numpy().sum() / true_links(vectors).sum()
     assert recall < 1 and math.isclose(result["audited_recall"][0].as_py(), recall)
 
 
+def test_a_table_without_links_takes_two_scans_and_its_recall_is_measured_on_probes(spark, monkeypatch):
+    scans, count_links = [], embedding_dedup._count_links_exactly
+    monkeypatch.setattr(embedding_dedup, "_count_links_exactly", lambda *given: scans.append(1) or count_links(*given))
+    poor = IndexSettings(cell_size=24, overlap=1)
+    result = embedding_classes(one_label(spark, planted(2000, 0, 0)), index=poor, min_recall=0, n_audited=50).collect()
+    assert_same_rows([row[:4] for row in result], [(id_, 0, id_, True) for id_ in range(2000)])
+    assert len(scans) == 2 and 0.2 < result[0].audited_recall < 1
+
+
+def test_probes_widen_an_index_that_would_miss_rare_links(spark, caplog):
+    vectors = planted(2000, 20, 0)
+    result = embedding_classes(one_label(spark, vectors), index=IndexSettings(cell_size=24, overlap=1), n_audited=100)
+    assert "recall of only" in caplog.text
+    assert result.orderBy("vec_id").toArrow()["n_links"].to_pylist() == true_links(vectors).sum(axis=1).tolist()
+
+
+def test_an_index_that_stays_poor_gives_way_to_the_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
+    vectors = planted(2000, 400, 50)
+    result = embedding_classes(one_label(spark, vectors), index=IndexSettings(cell_size=24, overlap=1))
+    truth = true_links(vectors)
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(truth).tolist())
+    assert_same_rows(result.collect(), [(id_, truth[id_].sum(), root, id_ == root, 1.0) for id_, root in roots.items()])
+
+
+def test_a_pair_at_exactly_the_threshold_is_linked(spark):
+    table = one_label(spark, np.array([[1.0, 0, 0, 0], [1, 1, 1, 1]]))
+    for index in (IndexSettings(), None):
+        assert [row.n_links for row in embedding_classes(table, 0.5, index).collect()] == [1, 1]
+
+
 def test_without_a_true_link_no_recall_is_claimed(spark, caplog):
     result = embedding_classes(documents(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], VECTORS))
     assert [row.audited_recall for row in result.collect()] == [None, None]
