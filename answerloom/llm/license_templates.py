@@ -5,16 +5,20 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. A match must include all ``key_words``, which tell it from similar notices."""
+    """One wording of a license. A match must include all ``key_words``, which tell it from similar notices.
+
+    If the text has an ``opening`` that is often quoted alone, that suffices for a match, of a low coverage.
+    """
 
     license: str
     text: str
     key_words: str = ""
+    opening: str = ""
 
 
-def _opening_and_whole(license: str, opening: str, *rests: str, key_words: str = "") -> list[Template]:
-    """A wording that is often quoted only by its opening, and the whole of it with each of its usual endings."""
-    return [Template(license, opening + rest, key_words) for rest in ("", *rests)]
+def _with_opening(license: str, opening: str, *rests: str, key_words: str = "") -> list[Template]:
+    """A wording that is often quoted only by its opening, with each of its usual endings."""
+    return [Template(license, opening + rest, key_words, opening) for rest in rests]
 
 
 def _gnu_notices(license: str, name: str, version: str, works: tuple[str, ...] = ("program",)) -> list[Template]:
@@ -27,7 +31,7 @@ def _gnu_notices(license: str, name: str, version: str, works: tuple[str, ...] =
             f"PARTICULAR PURPOSE. See the {name} Public License for more details. You should have received a copy of "
             f"the {name} Public License along with this {work}"
         )
-        notices += _opening_and_whole(
+        notices += _with_opening(
             license,
             f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} "
             f"Public License as published by the Free Software Foundation, either version {version} of the License",
@@ -59,7 +63,7 @@ _BSD_DISCLAIMER = (
 # The usual notices and grants of public licenses, under their SPDX identifiers.
 TEMPLATES = (
     Template("MIT", "Released under the MIT License.", "MIT"),
-    *_opening_and_whole(
+    *_with_opening(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -74,7 +78,7 @@ TEMPLATES = (
         "USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
-    *_opening_and_whole(
+    *_with_opening(
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
@@ -84,15 +88,15 @@ TEMPLATES = (
         "limitations under the License.",
         key_words="Apache 2",
     ),
-    *_opening_and_whole("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
-    *_opening_and_whole(
+    *_with_opening("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    *_with_opening(
         "BSD-3-Clause",
         f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used "
         "to endorse or promote products derived from this software without specific prior written permission.",
         _BSD_DISCLAIMER,
         key_words="endorse",
     ),
-    *_opening_and_whole(
+    *_with_opening(
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -102,13 +106,13 @@ TEMPLATES = (
         "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
         "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
-    *_opening_and_whole(
+    *_with_opening(
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         " If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0.",
         key_words="2",
     ),
-    *_opening_and_whole(
+    *_with_opening(
         "Unlicense",
         "This is free and unencumbered software released into the public domain.",
         " Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "

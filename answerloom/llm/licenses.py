@@ -3,7 +3,8 @@
 The templates are winnowed: of every few consecutive word triples, the one with the lowest hash goes into an
 inverted index. Every triple of a document is looked up there, so any ``GRAM_WORDS + WINNOW_WINDOW - 1`` consecutive
 words of a template are certain to hit. A hit says where the template would begin, and only a narrow band around
-that diagonal is aligned word by word.
+that diagonal is aligned word by word. A clause that was added or struck out moves the rest to another diagonal, so the
+words that the bands of one template align are then chained.
 """
 
 import re
@@ -29,6 +30,8 @@ WINNOW_WINDOW = 2
 MAX_TEMPLATE_CHARS = 16 << 20
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# In a chain, a long gap costs this much and a little for each word, if that is less than its words would cost.
+_JUMP, _JUMPED_WORD = -2, -0.125
 _FILTER_BITS = 20
 # No-break spaces and typographic spaces, dashes and quotes, in UTF-8.
 _TYPOGRAPHY = (re.compile(rb"\xc2[\xa0\xa9\xab\xbb]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
@@ -41,12 +44,12 @@ _MATCHES = (
 class Alignment(NamedTuple):
     """``pairs`` holds the place in the template and in the text of each word that they share."""
 
-    score: int
+    score: float
     pairs: list[tuple[int, int]]
 
 
 class _Match(NamedTuple):
-    score: int
+    score: float
     coverage: float
     template: int
     words: list[int]
@@ -63,10 +66,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document: ``doc_id``, its sorted ``licenses``, the best ``coverage`` and all ``matches`` in text order.
 
-    A match holds at least ``min_coverage`` of a template's words in their order, at most ``band`` words off the
-    diagonal of a hit. Punctuation, line breaks and the case of A-Z do not count. It reports that coverage, its
-    start and end, and the ``spans`` of unbroken matching words, in code points from 0 with the end excluded. Of
-    overlapping matches the best alignment stays, and on a tie the template that is listed first.
+    A match holds at least ``min_coverage`` of the words of a template or of its opening, in their order, each at most
+    ``band`` words off the diagonal of a hit. Punctuation, line breaks and the case of A-Z do not count. It reports its
+    coverage of the whole template, its start and end, and the ``spans`` of unbroken matching words, in code points
+    from 0 with the end excluded. So an added clause shows between two spans. Of overlapping matches the best
+    alignment stays, and on a tie that of higher coverage and then the template that is listed first.
 
     Each input row gives one row, also if it is repeated or has a null id, and an empty table gives none. A null
     or empty text has no matches and coverage 0. Texts of any length are scanned whole, other columns are ignored,
@@ -121,11 +125,38 @@ def align_in_band(template: list[int], text: list[int], diagonal: int, band: int
     return Alignment(scores.get(end, 0), pairs[::-1])
 
 
+def chain_pairs(pairs: list[tuple[int, int]]) -> Iterator[Alignment]:
+    """Join aligned words into chains that rise in the template and in the text, the best first. None is used twice."""
+    pairs = sorted(pairs, key=lambda pair: pair[::-1])
+    rows, places = np.array(pairs).reshape(-1, 2).T
+    scores, before = np.full(len(pairs), float(_MATCH)), np.full(len(pairs), -1)
+    for at, first in enumerate(np.searchsorted(places, places - _reach(rows + 1)).tolist()):
+        row_steps, text_steps = rows[at] - rows[first:at], places[at] - places[first:at]
+        gaps = np.maximum(row_steps, text_steps) - 1
+        gains = scores[first:at] + np.maximum(_GAP * gaps, _JUMP + _JUMPED_WORD * gaps)
+        gains[(row_steps <= 0) | (text_steps <= 0)] = 0
+        if gains.max(initial=0) > 0:
+            scores[at], before[at] = gains.max() + _MATCH, first + gains.argmax()
+    is_used = np.zeros(len(pairs), bool)
+    for end in np.argsort(-scores, kind="stable").tolist():
+        chain, at = [], end
+        while at >= 0 and not is_used[at]:
+            chain.append(pairs[at])
+            is_used[at], at = True, before[at]
+        if chain:
+            yield Alignment(scores[end] - (scores[at] if at >= 0 else 0), chain[::-1])
+
+
+def _reach(n_words: int | np.ndarray) -> int | np.ndarray:
+    """The longest gap that this many matching words can pay for."""
+    return n_words * round(_MATCH / -_JUMPED_WORD)
+
+
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
         self._licenses = [template.license for template in templates]
         self._min_coverage, self._band = min_coverage, band
-        self._words, self._key_words = [], []
+        self._words, self._key_words, self._opening_sizes = [], [], []
         self._index: dict[int, list[tuple[int, int]]] = {}
         for number, template in enumerate(templates):
             words = _plain_words([template.text.encode()])
@@ -134,6 +165,7 @@ class _Scanner:
                 raise ValueError(f"a template of {template.license} has fewer than {GRAM_WORDS} words")
             self._words.append(hashes.tolist())
             self._key_words.append(set(_plain_words([template.key_words.encode()]).hashes().tolist()))
+            self._opening_sizes.append(len(_plain_words([template.opening.encode()]).starts) or len(hashes))
             grams, _ = words.grams(hashes, GRAM_WORDS)
             for place in winnow(grams).tolist():
                 self._index.setdefault(int(grams[place]), []).append((number, place))
@@ -144,37 +176,43 @@ class _Scanner:
         found: list[list[dict]] = [[] for _ in texts]
         for doc, candidates in self._candidates(*words.grams(hashes, GRAM_WORDS)).items():
             own = slice(words.firsts[doc], words.firsts[doc + 1])
-            matches = filter(None, (self._verify(hashes[own], *candidate) for candidate in candidates))
+            matches = (match for candidate in candidates.items() for match in self._verify(hashes[own], *candidate))
             characters = offsets_of(np.frombuffer(texts[doc], np.uint8) & 0xC0 != 0x80)
             starts, ends = (characters[edges[own] - words.text_starts[doc]] for edges in (words.starts, words.ends))
             found[doc] = [self._describe(match, starts, ends) for match in _without_overlaps(matches)]
         return found
 
-    def _candidates(self, grams: np.ndarray, counts: np.ndarray) -> dict[int, set[tuple[int, int]]]:
+    def _candidates(self, grams: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, set[int]]]:
         """For each text with a hit, the templates and the words at which they would begin."""
         indexed = np.zeros(1 << _FILTER_BITS, bool)
         indexed[np.fromiter(self._index, np.uint64) >> (64 - _FILTER_BITS)] = True
         hits = np.flatnonzero(indexed[grams >> (64 - _FILTER_BITS)])
         offsets = offsets_of(counts)
         docs = np.searchsorted(offsets, hits, "right") - 1
-        candidates = defaultdict(set)
+        candidates = defaultdict(lambda: defaultdict(set))
         for doc, at, gram in zip(docs.tolist(), (hits - offsets[docs]).tolist(), grams[hits].tolist(), strict=True):
             for template, place in self._index.get(gram, ()):
-                candidates[doc].add((template, at - place))
+                candidates[doc][template].add(at - place)
         return candidates
 
-    def _verify(self, text: np.ndarray, template: int, diagonal: int) -> _Match | None:
-        wanted, key_words = self._words[template], self._key_words[template]
-        first = max(diagonal - self._band, 0)
-        window = text[first : diagonal + len(wanted) + self._band].tolist()
-        present = set(window)
-        if not key_words <= present or sum(word in present for word in wanted) / len(wanted) < self._min_coverage:
-            return None
-        score, pairs = align_in_band(wanted, window, diagonal - first, self._band)
-        coverage = len(pairs) / len(wanted)
-        if not pairs or coverage < self._min_coverage or not key_words <= {wanted[row] for row, _ in pairs}:
-            return None
-        return _Match(score, coverage, template, [first + at for _, at in pairs])
+    def _verify(self, text: np.ndarray, template: int, diagonals: set[int]) -> Iterator[_Match]:
+        wanted, aligned = self._words[template], set()
+        for diagonal in diagonals:
+            reach = _reach(len(wanted))
+            present = set(text[max(diagonal - reach, 0) : diagonal + len(wanted) + reach].tolist())
+            if self._suffice(template, [row for row, word in enumerate(wanted) if word in present]):
+                first = max(diagonal - self._band, 0)
+                window = text[first : diagonal + len(wanted) + self._band].tolist()
+                pairs = align_in_band(wanted, window, diagonal - first, self._band).pairs
+                aligned.update((row, first + at) for row, at in pairs)
+        for score, pairs in chain_pairs(list(aligned)):
+            if self._suffice(template, [row for row, _ in pairs]):
+                yield _Match(score, len(pairs) / len(wanted), template, [at for _, at in pairs])
+
+    def _suffice(self, template: int, rows: list[int]) -> bool:
+        wanted, n_opening = self._words[template], self._opening_sizes[template]
+        coverage = max(len(rows) / len(wanted), sum(row < n_opening for row in rows) / n_opening)
+        return coverage >= self._min_coverage and self._key_words[template] <= {wanted[row] for row in rows}
 
     def _describe(self, match: _Match, starts: np.ndarray, ends: np.ndarray) -> dict:
         runs = np.split(match.words, np.flatnonzero(np.diff(match.words) > 1) + 1)

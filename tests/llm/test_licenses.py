@@ -1,4 +1,5 @@
 import random
+import re
 from functools import cache
 
 import numpy as np
@@ -10,7 +11,7 @@ from answerloom.llm.license_templates import TEMPLATES, Template
 from answerloom.llm.licenses import align_in_band, scan_licenses, winnow
 from answerloom.llm.queries import document_licenses
 from tests.compare import assert_same_rows, connect, data_dir
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose
 
 SYMBOLS = st.lists(st.integers(0, 3), min_size=1, max_size=12)
 
@@ -19,6 +20,22 @@ def scan(spark, texts):
     return scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
 
 
+def words_of(license):
+    (whole,) = (template for template in TEMPLATES if template.license == license and template.opening)
+    return re.findall("[a-z0-9]+", whole.text.lower())
+
+
+def best_of_all_chains(template, text):
+    """The places of the text's words in the best chain over all pairs of equal words, without index or band."""
+    best = {}
+    for row, at in ((row, at) for row, word in enumerate(template) for at, own in enumerate(text) if word == own):
+        before = ((max(row - r, at - a) - 1, *chain) for (r, a), chain in best.items() if r < row and a < at)
+        options = [(0, ()), *((score - min(gap, 2 + gap / 8), places) for gap, score, places in before)]
+        score, places = max(options, key=lambda option: option[0])
+        best[row, at] = score + 2, (*places, at)
+    return max(best.values(), key=lambda chain: chain[0])[1]
+
+
 @settings(deadline=None)
 @given(SYMBOLS, st.integers(1, 5))
 def test_winnowing_keeps_the_lowest_hash_of_every_window(hashes, window):
@@ -78,10 +95,46 @@ def test_a_whole_license_is_matched_to_its_last_word(spark):
 def test_an_edited_notice_reports_its_coverage_and_its_spans(spark):
     text = "\N{ROCKET} THIS is free,\n# and truly unencumbered code released into\N{NO-BREAK SPACE}the public domain"
     (match,) = scan(spark, [text])[0].matches
-    assert (match.license, match.coverage) == ("Unlicense", 10 / 11)
+    assert (match.license, match.coverage) == ("Unlicense", 10 / len(words_of("Unlicense")))
     assert [text[start:end] for start, end in match.spans] == ["THIS is free,\n# and", "unencumbered", text[-31:]]
 
 
+@pytest.mark.parametrize("n_added", [12, 25])
+def test_a_clause_added_anywhere_shows_between_two_spans(spark, n_added):
+    words, clause = words_of("MIT"), made_up_words(random.Random(0), n_added)
+    texts = [" ".join([*words[:at], *clause, *words[at:]]) for at in range(len(words))]
+    for at, (text, row) in enumerate(zip(texts, scan(spark, texts), strict=True)):
+        (match,) = row.matches
+        assert match.license == "MIT" and match.coverage > 0.98
+        if 4 <= at <= len(words) - 4:
+            assert [text[start:end].split() for start, end in match.spans] == [words[:at], words[at:]]
+
+
+def test_edited_licenses_get_the_coverage_of_an_exhaustive_alignment(spark):
+    generator, cases = random.Random(0), []
+    for license in ["MIT", "ISC", "Unlicense"] * 4:
+        words = words_of(license)
+        for at in sorted(generator.sample(range(10, len(words) - 15, 25), 3), reverse=True):
+            words[at : at + generator.choice([0, 1, 3, 7])] = made_up_words(generator, generator.choice([0, 2, 12, 60]))
+        cases.append((license, words))
+    for (license, words), row in zip(cases, scan(spark, [" ".join(words) for _, words in cases]), strict=True):
+        places = best_of_all_chains(words_of(license), words)
+        assert (row.licenses, row.coverage) == ([license], len(places) / len(words_of(license)))
+
+
+def test_an_opening_alone_does_not_claim_the_whole_license_and_two_copies_stay_two(spark):
+    words = words_of("MIT")
+    opening, twice = scan(spark, [" ".join(words[:87]), " ".join(words * 2)])
+    assert (opening.licenses, opening.coverage) == (["MIT"], 87 / len(words))
+    assert [(match.coverage, len(match.spans)) for match in twice.matches] == [(1.0, 1)] * 2
+
+
+def test_of_equal_alignments_the_first_template_stays(spark):
+    templates = [Template(name, "one two three four") for name in ("second by name", "first by name")]
+    found = scan_licenses(documents(spark, [(1, "one two three four")]), templates)
+    assert found.first().licenses == ["second by name"]
+
+
 def test_similar_wording_without_the_key_words_is_no_match(spark):
     texts = ["Released under the BSD License.", "Licensed under the Apache License, Version 1.0.", "All rights."]
     assert [row.licenses for row in scan(spark, texts)] == [[], [], []]
