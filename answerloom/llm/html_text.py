@@ -12,7 +12,7 @@ _BLOCKS = frozenset(
 # Whatever is left open runs to the end of the page, so no input makes the search go back.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-        | (script|style|template|title)(?=[\s/>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+        | (script|style|template|title)(?=[\s/>])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)
         | /?([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
         | [!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,

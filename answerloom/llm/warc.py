@@ -23,6 +23,8 @@ from answerloom.llm.html_text import Page, read_page
 from answerloom.llm.texts import BATCH_BYTES
 from answerloom.llm.warc_records import (
     GZIP_MAGIC,
+    HTML_TYPES,
+    MAX_INFLATED_BYTES,
     MEMBER_END,
     RECORD_END,
     Message,
@@ -32,12 +34,16 @@ from answerloom.llm.warc_records import (
     entity_body,
     format_record,
     gzip_member,
+    inflate,
     parse_record,
+    sniff_type,
     split_records,
 )
 from answerloom.sinks.part_files import set_ending
+from answerloom.sources.file_table import read_each
+from answerloom.sources.listing import find_files
+from answerloom.storage.task_files import Stretch
 
-_HTML_TYPES = ("text/html", "application/xhtml+xml")
 _DERIVATIVES = (
     "warc_type string, record_id string, refers_to string, target_uri string, block_digest string, "
     "source_payload_digest string, source_digests_match boolean, problem string, record binary"
@@ -45,7 +51,7 @@ _DERIVATIVES = (
 
 
 class _Capture(NamedTuple):
-    """What a response record holds. ``page`` is None if its payload is no text, or has a ``problem``."""
+    """What a response record holds. ``page`` is None if its payload is no text, or cannot be read at all."""
 
     http: Message | None
     digests_match: bool | None
@@ -54,19 +60,13 @@ class _Capture(NamedTuple):
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and whole ``record`` of every record in plain or gzipped WARC files. One task reads a file.
+    """The ``file_name`` and whole ``record`` of every record in plain or gzipped WARC files of any size.
 
-    A compressed file that breaks off ends in a null record, which :func:`derive_records` reports.
+    One task streams a file. A compressed one that breaks off ends in a null record, which
+    :func:`derive_records` reports.
     """
-    ddl = "path string, record binary"
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-
-    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"], strict=True))
-        rows = ({"path": name, "record": raw} for name, content in files for raw in _records_in(content.as_buffer()))
-        return _in_batches(rows, schema)
-
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(split_files, ddl)
+    files = find_files(spark, path)
+    return read_each(files.deal(files.rows), _records_in, ["file_name"], "record binary")
 
 
 def write_warc(records: DataFrame, path: str, *, compressed: bool = True, record_column: str = "record") -> None:
@@ -89,12 +89,23 @@ def write_warc(records: DataFrame, path: str, *, compressed: bool = True, record
     set_ending(records.sparkSession, [path], ".warc.gz" if compressed else ".warc")
 
 
-def derive_records(records: DataFrame, *, record_column: str = "record", key_column: str | None = None) -> DataFrame:
+def derive_records(
+    records: DataFrame,
+    *,
+    max_inflated_bytes: int | None = MAX_INFLATED_BYTES,
+    record_column: str = "record",
+    key_column: str | None = None,
+) -> DataFrame:
     """One row per derivative, with the whole ``record``, its main fields, and the value of ``key_column`` as ``key``.
 
     Every response gets a ``metadata`` record. Its JSON keeps all WARC and HTTP headers in their order, the declared
     digests and whether they match, the page's title and links, and the id of its conversion. A response with HTML
-    or plain text also gets that ``conversion`` record, with the whole text in UTF-8, even if it is empty.
+    or plain text also gets that ``conversion`` record, with the whole text in UTF-8, even if it is empty. A body
+    without a type is judged by its bytes.
+
+    Text is never lost without a ``problem``. Transfer chunks that break off or are damaged, and bytes that the charset
+    cannot read, still give a conversion of what there is. Against decompression bombs, a payload that inflates beyond
+    ``max_inflated_bytes`` gives none; without that bound any payload that fits in memory is converted.
 
     Records of other types give no row. A null, empty or malformed record gives one row that only names its
     ``problem``; a payload that cannot be decoded gives its metadata with the problem. Repeated rows give equal
@@ -107,19 +118,20 @@ def derive_records(records: DataFrame, *, record_column: str = "record", key_col
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in batch.to_pylist())
-        return _in_batches((row | made for row in given for made in _derivatives(row["record"] or b"")), schema)
+        rows = (row | made for row in given for made in _derivatives(row["record"] or b"", max_inflated_bytes))
+        return _in_batches(rows, schema)
 
     return sources.mapInArrow(derive, derived)
 
 
-def _derivatives(raw: bytes) -> list[dict]:
+def _derivatives(raw: bytes, max_inflated_bytes: int | None) -> list[dict]:
     try:
         source = parse_record(raw)
     except ValueError as fault:
         return [{"problem": str(fault), "record": None}]
     if source.get("WARC-Type", "").lower() != "response":
         return []
-    capture = _open_response(source)
+    capture = _open_response(source, max_inflated_bytes)
     description = {"warc": {"version": source.first_line, "headers": source.fields}}
     description["digests"] = {
         "block": source.get("WARC-Block-Digest"),
@@ -138,26 +150,28 @@ def _derivatives(raw: bytes) -> list[dict]:
     return [_linked_record(source, capture, "metadata", "application/json", block), *conversions]
 
 
-def _open_response(source: Message) -> _Capture:
+def _open_response(source: Message, max_inflated_bytes: int | None) -> _Capture:
     http = Message(source.body) if source.body.startswith(b"HTTP/") else None
-    carrier, entity = (http, entity_body(http)) if http else (source, source.body)
+    carrier, entity, problem = (http, *entity_body(http)) if http else (source, source.body, None)
     # Crawlers disagree on whether the payload digest covers the transfer chunks.
     declared = source.get("WARC-Payload-Digest")
     checks = {
         digest_matches(declared, entity) or digest_matches(declared, carrier.body),
         digest_matches(source.get("WARC-Block-Digest"), source.body),
     } - {None}
-    capture = _Capture(http, all(checks) if checks else None, None, None)
+    capture = _Capture(http, all(checks) if checks else None, None, problem)
 
     content_type = carrier.get("Content-Type", "")
     media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in (*_HTML_TYPES, "text/plain"):
+    if media_type not in (*HTML_TYPES, "text/plain", ""):
         return capture
     try:
-        text = decode_text(entity, content_type, carrier.get("Content-Encoding", ""))
-        return capture._replace(page=read_page(text) if media_type in _HTML_TYPES else Page(text))
+        content = inflate(entity, carrier.get("Content-Encoding", ""), max_inflated_bytes)
+        is_html = (media_type or sniff_type(content)) in HTML_TYPES
+        text, lost = decode_text(content, content_type, is_html)
+        return capture._replace(page=read_page(text) if is_html else Page(text), problem=problem or lost)
     except ValueError as fault:
-        return capture._replace(problem=str(fault))
+        return capture._replace(problem=problem or str(fault))
 
 
 def _linked_record(source: Message, capture: _Capture, warc_type: str, content_type: str, block: bytes) -> dict:
@@ -185,12 +199,13 @@ def _linked_record(source: Message, capture: _Capture, warc_type: str, content_t
     }
 
 
-def _records_in(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _records_in(opened: Stretch, file: dict) -> Iterator[dict]:
+    stream = io.BufferedReader(opened.from_start(), BATCH_BYTES // 4)
     try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream)
+        for record in split_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream):
+            yield {"record": record}
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
+        yield {"record": None}
 
 
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

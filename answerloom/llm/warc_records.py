@@ -9,19 +9,28 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+HTML_TYPES = ("text/html", "application/xhtml+xml")
 RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 # A gzip member ends with the highest byte of its content's size, which is zero below 16 MiB.
 MEMBER_END = b"\0"
-# A payload that inflates beyond this is reported as a fault instead of exhausting the task's memory.
+# By default, a payload that inflates beyond this is reported as a fault instead of exhausting the task's memory.
 MAX_INFLATED_BYTES = 128 << 20
 
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,8})[^\n]*\n")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHARSET_PRESCAN_BYTES = 1024
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*+(?:;[^\r\n]*+)?(?:\r?\n|\r?\Z)")
+_CHUNK_END = re.compile(rb"\r?\n|\r?\Z")
+_CHARSET = re.compile(rb"""(?:charset|encoding)\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+# Comments and scripts are matched only so that the search passes over them.
+_DECLARATION = re.compile(
+    rb"<!--.*?(?:-->|\Z)|<script\b[^>]*+(?<!/)>.*?(?:</script|\Z)|(<meta\b[^<>]*+|\A<\?xml[^<>]*+)",
+    re.IGNORECASE | re.DOTALL,
+)
+_DESCRIBES_PAGE = re.compile(rb"\s(?:name|property)\s*=", re.IGNORECASE)
+_LOOKS_LIKE_MARKUP = re.compile(rb"(?:\xef\xbb\xbf)?\s*<[!?a-zA-Z]")
+_BINARY_BYTE = re.compile(rb"[\x00-\x08\x0e-\x1a]")
 # The charsets that pages declare, and the wider ones that browsers read them in.
 _READ_AS = {
     "ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254",
@@ -110,53 +119,80 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
     return value.lower() == actual.hex() or value.upper().rstrip("=") == base64.b32encode(actual).decode().rstrip("=")
 
 
-def entity_body(response: Message) -> bytes:
-    """The body of an HTTP response without its transfer chunks. Some crawlers store it joined already."""
-    if "chunked" not in response.get("Transfer-Encoding", "").lower():
-        return response.body
-    chunks, at = [], 0
-    while (line := _CHUNK_SIZE.match(response.body, at)) and (size := int(line[1], 16)):
-        at = line.end() + size
-        chunks.append(response.body[line.end() : at])
-    return b"".join(chunks) if line or chunks else response.body
+def entity_body(response: Message) -> tuple[bytes, str | None]:
+    """The body of an HTTP response without its transfer chunks, and their fault if they have one.
 
-
-def decode_text(entity: bytes, content_type: str, content_encoding: str) -> str:
-    """Inflate a body and read it by its byte-order mark, else in its declared charset, else as UTF-8.
-
-    Raises ``ValueError`` with the name of the fault.
+    Some crawlers store the body joined already, so one that does not begin with a sound chunk is taken as it is.
     """
-    if content_encoding.lower() in ("gzip", "x-gzip", "deflate"):
-        entity = entity and _inflate(entity, may_be_bare=content_encoding.lower() == "deflate")
-    elif content_encoding.lower() not in ("", "identity"):
+    body, chunks, at = response.body, [], 0
+    if not body or "chunked" not in response.get("Transfer-Encoding", "").lower():
+        return body, None
+    while (line := _CHUNK_SIZE.match(body, at)) and (chunks or line[0].endswith(b"\n")):
+        if not (size := int(line[1], 16)):
+            is_text = not chunks and body[line.end() :].strip()
+            return body if is_text else b"".join(chunks), None
+        if not (end := _CHUNK_END.match(body, min(line.end() + size, len(body)))):
+            break
+        chunks.append(body[line.end() : end.start()])
+        if (at := end.end()) == len(body):
+            return b"".join(chunks), "payload_cut_off"
+    return (b"".join([*chunks, body[at:]]), "bad_chunks") if chunks else (body, None)
+
+
+def inflate(entity: bytes, content_encoding: str, max_bytes: int | None) -> bytes:
+    """Undo a ``Content-Encoding``, through all members of a gzip. Raises ``ValueError`` with the name of the fault."""
+    if (encoding := content_encoding.lower()) in ("", "identity"):
+        return entity
+    if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError("unknown_content_encoding")
+    inflated = bytearray()
+    while entity.strip(b"\0\r\n"):
+        # Many servers send ``deflate`` bare, without the zlib header.
+        has_zlib_header = entity[0] & 0x0F == zlib.DEFLATED and int.from_bytes(entity[:2]) % 31 == 0
+        is_bare = encoding == "deflate" and not has_zlib_header and not entity.startswith(GZIP_MAGIC)
+        stream = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+        try:
+            inflated += stream.decompress(entity, 0 if max_bytes is None else max_bytes + 1 - len(inflated))
+        except zlib.error:
+            raise ValueError("bad_compression") from None
+        if max_bytes is not None and len(inflated) > max_bytes:
+            raise ValueError("inflates_too_far")
+        if not stream.eof:
+            raise ValueError("payload_cut_off")
+        entity = stream.unused_data
+    return bytes(inflated)
+
+
+def sniff_type(content: bytes) -> str:
+    """The media type of a body that declares none. Raises ``ValueError`` if it does not look like text."""
+    if _BINARY_BYTE.search(content):
+        raise ValueError("no_content_type")
+    return HTML_TYPES[0] if _LOOKS_LIKE_MARKUP.match(content) else "text/plain"
+
+
+def decode_text(content: bytes, content_type: str, is_html: bool) -> tuple[str, str | None]:
+    """Read a body by its byte-order mark, else in the charset that its header or its markup declares, else as UTF-8.
+
+    Bytes that this cannot read become U+FFFD, and the text then comes with the fault ``replaced_bytes``.
+    """
     try:
-        return entity.decode(_charset(entity, content_type), "replace")
+        charset = _charset(content, content_type, is_html)
+        text = content.decode(charset, "replace")
     except (LookupError, UnicodeError):
-        return entity.decode("utf-8", "replace")
+        charset, text = "utf-8", content.decode("utf-8", "replace")
+    is_lossy = "\N{REPLACEMENT CHARACTER}" in text and content.decode(charset, "ignore") != text
+    return text, "replaced_bytes" if is_lossy else None
 
 
-def _inflate(entity: bytes, may_be_bare: bool) -> bytes:
-    """The content of a gzip or zlib stream. Many servers send ``deflate`` bare, without the zlib header."""
-    has_zlib_header = entity[0] & 0x0F == zlib.DEFLATED and int.from_bytes(entity[:2]) % 31 == 0
-    is_bare = may_be_bare and not has_zlib_header and not entity.startswith(GZIP_MAGIC)
-    stream = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
-    try:
-        inflated = stream.decompress(entity, MAX_INFLATED_BYTES + 1)
-    except zlib.error:
-        raise ValueError("bad_compression") from None
-    if len(inflated) > MAX_INFLATED_BYTES:
-        raise ValueError("inflates_too_far")
-    if not stream.eof:
-        raise ValueError("payload_cut_off")
-    return inflated
-
-
-def _charset(entity: bytes, content_type: str) -> str:
-    if entity.startswith(codecs.BOM_UTF8):
+def _charset(content: bytes, content_type: str, is_html: bool) -> str:
+    if content.startswith(codecs.BOM_UTF8):
         return "utf-8-sig"
-    if entity.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return "utf-16"
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(entity, 0, _CHARSET_PRESCAN_BYTES)
+    tags = (found[1] for found in _DECLARATION.finditer(content if is_html else b"") if found[1])
+    in_markup = (_CHARSET.search(tag) for tag in tags if not _DESCRIBES_PAGE.search(tag))
+    in_header = _CHARSET.search(content_type.encode())
+    declared = in_header or next(filter(None, in_markup), None)
     name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
-    return _READ_AS.get(name, name)
+    # Markup that could be read as ASCII is not UTF-16, whatever it says.
+    return "utf-8" if name.startswith("utf-16") and not in_header else _READ_AS.get(name, name)

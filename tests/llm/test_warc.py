@@ -40,9 +40,9 @@ def opened(record):
     return fields, block
 
 
-def derive(spark, records):
+def derive(spark, records, **options):
     table = documents(spark, enumerate(records), "number int, record binary")
-    return derive_records(table, key_column="number").orderBy("key", "warc_type").collect()
+    return derive_records(table, key_column="number", **options).orderBy("key", "warc_type").collect()
 
 
 @pytest.mark.parametrize(
@@ -96,6 +96,36 @@ def test_payloads_are_unchunked_inflated_and_decoded_whole(spark):
     assert all(row.source_digests_match for row in conversions)
 
 
+def test_a_conversion_has_the_whole_text_or_names_its_problem(spark):
+    plain, chunked, untyped = "Content-Type: text/plain", "Transfer-Encoding: chunked", "Content-Type: text/html"
+    cyrillic = "\N{CYRILLIC CAPITAL LETTER DE}\N{CYRILLIC SMALL LETTER A}"
+    late = f"<!-- <meta charset=big5> {'.' * 5000} --><meta name=x content='charset=gbk'><meta charset=koi8-r>"
+    cases = {
+        (b"<title>T</title><p>one</p><svg><title/></svg><p>two<script src='a.js'/>!", HTML): ("T\none\ntwo!", None),
+        (b"A first line\r\nand a second", plain, chunked): ("A first line\r\nand a second", None),
+        (b"A\r\nstored body that was joined", plain, chunked): ("A\r\nstored body that was joined", None),
+        (b"3\r\none\r\n9\r\n two", plain, chunked): ("one two", "payload_cut_off"),
+        (b"3\r\none\r\n", plain, chunked): ("one", "payload_cut_off"),
+        (b"3\r\none\r\n and the rest", plain, chunked): ("one and the rest", "bad_chunks"),
+        (gzip.compress(b"first ") + gzip.compress(b"second"), plain, "Content-Encoding: gzip"): ("first second", None),
+        (b"Write <meta charset=utf-16> there.", plain): ("Write <meta charset=utf-16> there.", None),
+        (b"<meta charset=utf-16>ASCII", untyped): ("ASCII", None),
+        ((late + cyrillic).encode("koi8-r"), untyped): (cyrillic, None),
+        (b"caf\xe9", HTML): ("caf\N{REPLACEMENT CHARACTER}", "replaced_bytes"),
+        (b" <!DOCTYPE html><p>sniffed",): ("sniffed", None),
+        (b"1 < 2",): ("1 < 2", None),
+    }
+    rows = derive(spark, [*(response(1, *case) for case in cases), response(2, b"\x89PNG\0")])
+    found = [(opened(row.record)[1].decode(), row.problem) for row in rows if row.warc_type == "conversion"]
+    assert (found, rows[-1].problem) == (list(cases.values()), "no_content_type")
+
+
+@pytest.mark.parametrize(("bound", "problems"), [(99, ["inflates_too_far"]), (100, [None] * 2), (None, [None] * 2)])
+def test_the_bound_on_inflating_can_be_set_or_lifted(spark, bound, problems):
+    record = response(1, gzip.compress(b"x" * 50) * 2, HTML, "Content-Encoding: gzip")
+    assert [row.problem for row in derive(spark, [record], max_inflated_bytes=bound)] == problems
+
+
 def test_odd_records_are_reported_and_stop_nothing(spark):
     half_packed = gzip.compress(b"<p>the rest of this page never arrived")[:30]
     cases = {
