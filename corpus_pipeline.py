@@ -19,21 +19,24 @@ from answerloom.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_score, s
 from answerloom.llm.repeated_spans import REMOVED_SPANS, remove_repeated_spans
 from answerloom.llm.texts import BATCH_BYTES
 from answerloom.queries.common import read_table
+from answerloom.session import session_settings
 from answerloom.storage.scratch import materialize_in_turn
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def in_small_batches(stage: Stage) -> Stage:
     """Have the session hand texts to Python a few megabytes at a time, which is all that the operators use at once.
 
     Batches live outside the JVM's heap, and Spark's own size for them adds hundreds of megabytes to an executor.
-    The setting stays, because a stage's result is computed after the stage has returned.
+    A stage's result is computed after the stage has returned, so only :func:`run` can restore the setting.
     """
 
     @wraps(stage)
     def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return bounded
@@ -99,4 +102,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each is written as Parquet, so a failure repeats no earlier one."""
     steps = ((name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES)
-    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
+    with session_settings(spark, {BATCH_SETTING: BATCH_BYTES}):
+        return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
-from answerloom.session import local_table
+from answerloom.session import local_table, session_settings
 from answerloom.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING_NAMES, documents, prose
@@ -25,7 +25,7 @@ def texts():
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory, texts):
+def stage_rows(spark, tmp_path_factory, texts):
     """The rows after each stage."""
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(id_, int(id_ % 4 > 0 or id_ > 120)) for id_ in texts]
@@ -37,10 +37,21 @@ def results(spark, tmp_path_factory, texts):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, str(folder)), name)
-        results.append([row for row in docs.collect() if row.doc_id is not None])
+        results.append(docs.collect())
     return results
 
 
+@pytest.fixture(scope="module")
+def results(stage_rows):
+    return [[row for row in rows if row.doc_id is not None] for rows in stage_rows]
+
+
+def test_a_copy_without_an_id_is_neither_dropped_nor_cut(stage_rows, texts):
+    nameless = [Counter(row for row in rows if row.doc_id is None) for rows in stage_rows]
+    assert texts[1] in {row.text for row in nameless[0]} and nameless[0] == nameless[1] == nameless[2]
+    assert set(nameless[3]) <= set(nameless[2]) and nameless[3].total() == nameless[4].total()
+
+
 def test_junk_goes_and_clean_documents_stay(results, texts):
     assert {row.doc_id for row in results[0]} == {id_ for id_ in texts if id_ % 4 or id_ > 120}
 
@@ -67,7 +78,9 @@ def test_every_row_of_the_mix_is_encoded(results, library_encoding):
     assert_same_rows([(row.doc_id, row.n_tokens, row.decoded_sha256) for row in results[4]], expected)
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_the_session_as_it_was(spark, tmp_path):
     for name, ddl in (("documents", DOCUMENTS), ("labels", LABELS)):
         local_table(spark, [], ddl).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with session_settings(spark, {corpus_pipeline.BATCH_SETTING: "12345b"}):
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "12345b"
