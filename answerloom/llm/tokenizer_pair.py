@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from answerloom.llm.arrays import expand, list_array, offsets_of
+from answerloom.llm.arrays import list_array, offsets_of
 from answerloom.llm.texts import strings_of, utf8_of
 
 NO_TWIN = -1
 
+_LINE_BYTES = 2 << 10
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -92,28 +93,63 @@ class TokenizerPair:
         byte_level.no_truncation()
         byte_level.no_padding()
 
+        def encode_a(spaced: list[str]) -> list[list[int]]:
+            return [byte_level.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in spaced]
+
+        def encode_b(spaced: list[str]) -> list[list[int]]:
+            return [pieces.encode(text[1:]) for text in spaced]
+
+        # The split pattern of A always cuts between words. B cannot join two unless it has a piece that does.
+        b_keeps_words = not pc.any(pc.match_substring_regex(self.b.entries, "[!-~] ")).as_py()
+
         def encode(texts: pa.Array) -> tuple[Tokens, Tokens]:
-            spaced = [text and b" " + text for text in utf8_of(texts)]
-            a, b = _encode_by_word(byte_level, spaced), Tokens.of([pieces.encode(text) for text in strings_of(texts)])
-            wanted = pa.array(spaced, pa.binary())
+            # B would spell its own mark as a space, and one such text would have the whole batch encoded twice.
+            spaced = [b" " + text if text and _SPACE_MARK.encode() not in text else b"" for text in utf8_of(texts)]
+            words, wanted = _DistinctWords(spaced), pa.array(spaced, pa.binary())
+            a = words.encode(encode_a, self.a) or Tokens.of(encode_a(strings_of(wanted)))
+            b = (b_keeps_words and words.encode(encode_b, self.b)) or Tokens.of(encode_b(strings_of(wanted)))
             faithful = np.array(pc.and_(pc.equal(self.a.spell(a), wanted), pc.equal(self.b.spell(b), wanted)), bool)
             return a.only(faithful), b.only(faithful)
 
         return encode
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes]) -> Tokens:
-    """Encode each distinct word once. The split pattern always cuts between a visible character and a space."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    text_starts = offsets_of([len(text) for text in texts])
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
-    cuts = np.union1d(np.flatnonzero(is_visible[:-1] & (data[1:] == ord(" "))) + 1, text_starts)
-    words = _cut(data, cuts).dictionary_encode()
-    encodings = tokenizer.encode_batch_fast(strings_of(words.dictionary), add_special_tokens=False)
-    distinct, which = Tokens.of([encoding.ids for encoding in encodings]), words.indices.to_numpy()
-    word, place = expand(distinct.counts[which])
-    ids = distinct.ids[offsets_of(distinct.counts)[which][word] + place]
-    return Tokens(ids, np.diff(offsets_of(distinct.counts[which])[np.searchsorted(cuts, text_starts)]))
+class _DistinctWords:
+    """Texts that are cut before each space that follows a visible ASCII character, so that a word is encoded once.
+
+    The distinct words stand end to end in lines, because a call costs a tokenizer more than a word does.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _is_visible(data[:-1]) & (data[1:] == ord(" "))
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _cut(data, cuts).dictionary_encode()
+        self._which, self._firsts = words.indices.to_numpy(), np.searchsorted(cuts, text_starts)
+
+        self._offsets = offsets = offsets_of(pc.binary_length(words.dictionary).to_numpy())
+        joined = pc.binary_join(list_array(words.dictionary, [len(words.dictionary)]), b"")[0].as_buffer()
+        distinct = np.frombuffer(joined, np.uint8)
+        # The last word of a text can end in white space, which must not run into the next word.
+        ends_line = ~_is_visible(distinct[offsets[1:] - 1]) | (np.diff(offsets // _LINE_BYTES) > 0)
+        self._lines = _cut(distinct, np.concatenate([[0], offsets[1:][ends_line], offsets[-1:]]))
+
+    def encode(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: Vocabulary) -> Tokens | None:
+        """The tokens of the texts; none if the tokens of the lines do not spell them, and so cannot be told apart."""
+        lines = Tokens.of(encode(strings_of(self._lines)))
+        if not vocabulary.spell(lines).equals(self._lines):
+            return None
+        firsts = np.searchsorted(offsets_of(vocabulary.lengths[lines.ids]), self._offsets)
+        counts = np.diff(firsts)[self._which]
+        places = offsets_of(counts)
+        ids = lines.ids[np.arange(places[-1]) + np.repeat(firsts[self._which] - places[:-1], counts)]
+        return Tokens(ids, np.diff(places[self._firsts]))
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > ord(" ")) & (data <= ord("~"))
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

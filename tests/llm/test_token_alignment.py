@@ -94,6 +94,12 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizers, byte_level
     assert a.ids.tolist() == [id_ for ids in expected for id_ in ids]
 
 
+def test_a_text_that_is_not_utf8_has_no_tokens_and_changes_no_other(tokenizers):
+    encode, texts = tokenizers.encoder(), [text.encode() for text in hostile_texts(500)]
+    for clean, spoiled in zip(encode(pa.array(texts)), encode(pa.array([*texts, b"caf\xe9"]))):
+        assert (spoiled.ids.tolist(), spoiled.counts.tolist()) == (clean.ids.tolist(), [*clean.counts, 0])
+
+
 def test_the_identity_map_holds_every_token_that_both_sides_have(tokenizers):
     a, b = tokenizers.a.entries.to_pylist(), tokenizers.b.entries.to_pylist()
     shared = set(a) & set(b)
