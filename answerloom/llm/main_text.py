@@ -53,7 +53,9 @@ def train_block_labeller(
     """
     spark, html = pages.sparkSession, F.col("html")
     small = pages.select(column(html_column).cast("string").alias("html")).where(F.octet_length(html) <= max_page_bytes)
-    sample, n_sampled = materialize_counted(small.orderBy(F.xxhash64(html), html).limit(max_pages).distinct(), "pages")
+    # Thinning first keeps every partition from sending a sample's worth of pages to one task.
+    thinned = small.where(F.pmod(F.xxhash64(html), F.lit(max(pages.count(), 1))) < 2 * max_pages).distinct()
+    sample, n_sampled = materialize_counted(thinned.orderBy(F.xxhash64(html), html).limit(max_pages), "pages")
     if not n_sampled:
         sample, n_sampled = local_table(spark, [("",)], "html string"), 1
     variants = sample.select(html, F.explode(F.sequence(F.lit(0), F.lit(ceil(n_layouts / n_sampled)))).alias("variant"))
