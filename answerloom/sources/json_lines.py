@@ -71,11 +71,10 @@ def load_line_files(
 
     A packed file that does not unpack is rejected whole, without a line number.
     """
-    # Spark's own codecs know few of the packings, and would fail the whole job for one damaged file.
-    lines = mark_splits(spark.read.text(path).where(packing_of(F.col("_metadata.file_name")).isNull()))
-    packed = unpack(find_files(spark, path, only=packing_of(F.col("path")).isNotNull()))
-    if packed.n_files:
-        lines = lines.unionByName(mark_lines(read_chunks(packed, F.col("size") > 0, _CHUNK_BYTES)), True)
+    others = unpack(find_files(spark, path, only=_is_beyond_spark(F.col("path"))))
+    lines = mark_splits(spark.read.text(path).where(~_is_beyond_spark(F.col("_metadata.file_path"))))
+    if others.n_files:
+        lines = lines.unionByName(mark_lines(read_chunks(others, F.col("size") > 0, _CHUNK_BYTES)), True)
     parsed, counts = _land(lines.withColumnRenamed("value", "raw_line"), schema)
     numbered = number_in_files(parsed, "line_no").withColumns(
         {"file_name": relative_name(spark, path, F.col(FILE_URI)), "line_no": F.col("line_no") + 1}
@@ -83,12 +82,17 @@ def load_line_files(
     address = ["file_name", "line_no"]
     rows = to_columns(loaded_lines(numbered), address, schema, text_column, exact_numbers=exact_numbers)
     malformed = malformed_lines(numbered, *address)
-    if not packed.n_faulty:
+    if not others.n_faulty:
         return _source(rows, malformed, counts)
-    unread = packed.rows.select("file_name", F.col("fault").alias("reason")).dropna()
+    unread = others.rows.select("file_name", F.col("fault").alias("reason")).dropna()
     return Source(rows, rejected=malformed.unionByName(unread, allowMissingColumns=True), n_rows=counts[LOADED])
 
 
+def _is_beyond_spark(path: Column) -> Column:
+    """Its reader knows few packings, fails a job for one damaged file, and skips a hidden file even if it is named."""
+    return packing_of(path).isNotNull() | path.rlike(r"/[._][^/]*+\z")
+
+
 def _land(lines: DataFrame, schema: StructType | None) -> tuple[DataFrame, dict]:
     """Parse once; inferring the schema, sampling and the job itself then read columns."""
     counts = {status: F.count_if(has_status(status)) for status in (LOADED, MALFORMED)}

@@ -3,6 +3,7 @@
 import glob
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from fnmatch import fnmatchcase
 from functools import reduce
 from itertools import takewhile
@@ -15,7 +16,6 @@ from answerloom.sources.file_table import MISSING, FileTable, deal_files, map_fi
 from answerloom.sources.packing import copy_to_scratch, packing_of
 from answerloom.sources.positions import name_below
 from answerloom.storage.filesystem import FileSystem, plain_path
-from answerloom.storage.scratch import materialize_measured
 from answerloom.storage.task_files import TaskFiles, tasks_can_open
 
 # A folder has the ``patterns`` that the names below it have yet to match, one for each level. A file has a ``size``.
@@ -38,16 +38,22 @@ def find_files(spark: SparkSession, *paths: str, only: Column | None = None) ->
         return FileTable.store(copy_to_scratch(scan.select("path", "content").withColumns(described).drop("path")))
 
     starts = list(dict.fromkeys(_start_of(spark, pattern) for path in paths for pattern in _without_choices(path)))
-    levels, n_folders = [local_table(spark, starts, _FOUND)], sum(size is None for _, size, _ in starts)
+    is_file = F.col("patterns").isNull()
+
+    def store(found: DataFrame) -> FileTable:
+        kept = found.where(chosen | ~is_file).withColumns(described)
+        return FileTable.store(kept.withColumn("fault", F.when(~is_file, "folder")))
+
+    level, n_folders = local_table(spark, starts, _FOUND), sum(size is None for _, size, _ in starts)
+    levels = [store(level)] if n_folders < len(starts) else []
     while n_folders:
-        folders = levels[-1].where(F.col("size").isNull())
+        folders = level.where(~is_file)
         folders = folders.repartition(min(n_folders, 4 * task_slots(spark))) if n_folders > 1 else folders.coalesce(1)
-        listed = map_files(folders, _list_folders, [], _FOUND)
-        level, measured = materialize_measured(listed, "listing", n_folders=F.count("patterns"))
-        levels.append(level)
-        n_folders = measured["n_folders"]
-    found = reduce(DataFrame.union, levels).dropna(subset="size").where(chosen).select("path", "size")
-    files = FileTable.store((found.distinct() if len(starts) > 1 else found).withColumns(described))
+        levels.append(store(map_files(folders, _list_folders, [], _FOUND)))
+        level, n_folders = levels[-1].rows, levels[-1].n_faulty
+    if len(levels) > 1 or len(starts) > 1:
+        levels = [store(reduce(DataFrame.union, (own.rows for own in levels)).where(is_file).distinct())]
+    files = replace(levels[0], rows=levels[0].rows.drop("patterns"))
     if only is None and not files.n_files and all(patterns for _, _, patterns in starts):
         raise FileNotFoundError(f"no file matches {', '.join(paths)}")
     return files

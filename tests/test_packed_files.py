@@ -83,6 +83,13 @@ def test_packing_changes_no_record_and_a_damaged_file_gives_none(spark, tmp_path
     assert (dict(tuples(source.rejected.select("file_name", "reason"))), source.count()) == (reasons, len(expected))
 
 
+@pytest.mark.parametrize("file_format", CONTENTS)
+def test_a_hidden_file_loads_if_it_is_named(spark, tmp_path, file_format):
+    (tmp_path / "_train").write_bytes(CONTENTS[file_format])
+    source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path / "_train"), format=file_format))
+    assert in_order(source.rows) == [("a\nb",), ("c",)]
+
+
 def test_a_packed_line_that_is_not_utf8_is_malformed(spark, tmp_path):
     (tmp_path / "a.gz").write_bytes(gzip.compress(b'{"text":"\xe9"}\n{"text":"\xc3\xa9\xc2\x85"}\n'))
     source = load_dataset(spark, DatasetConfig(type="local", path=str(tmp_path / "a.gz"), format="jsonl"))
