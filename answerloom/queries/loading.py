@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from answerloom.columns import ROW_ID, ROW_ORDER
-from answerloom.config import LOCAL, DatasetConfig
+from answerloom.config import HUB, LOCAL, DatasetConfig
 from answerloom.operators.numbering import number_rows
 from answerloom.operators.union import stack
 from answerloom.queries import sql
@@ -13,8 +13,8 @@ from answerloom.session import map_concurrently
 from answerloom.sinks.formats import FORMATS
 from answerloom.sources import csv_contents, json_lines
 from answerloom.sources.csv_contents import CsvFiles
-from answerloom.sources.hub import split_path, stage_shards
-from answerloom.sources.json_documents import load_documents
+from answerloom.sources.hub import stage_shards
+from answerloom.sources.json_documents import load_document_files, load_documents
 from answerloom.sources.json_records import describe_columns
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
@@ -180,7 +180,8 @@ def scan_hub_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_path(spark, "hub")
     stage_shards(read_table(spark, data_dir, "hub_records"), root)
-    split = number_rows(spark.read.parquet(split_path(spark, root, MAIN_DATASET)), ["record_id"])
+    source = load_dataset(spark, DatasetConfig(type=HUB, name=MAIN_DATASET, cache_dir=root))
+    split = number_rows(source.rows, ["record_id"])
     return split.select("record_id", "row_no", "instruction", "context", "human_reply", "label")
 
 
@@ -213,6 +214,18 @@ UNION ALL SELECT 'csv', row_id, {sql.null_if_token("text")} FROM parquet_rows
 """
 
 
+def reload_streamed_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all hub records as long JSON arrays, and load those record by record, never holding a whole file."""
+    records = read_table(spark, data_dir, "hub_records")
+    exported = scratch_outputs(spark).save(records, "records", "json")
+    source = load_document_files(spark, exported.path, schema=records.schema, max_whole_file_bytes=0)
+    source.require_whole()
+    return source.rows.select(records.columns)
+
+
+ALL_HUB_RECORDS_SQL = "SELECT * FROM hub_records"
+
+
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack three datasets whose columns differ and conflict, keeping their order and all repeats.
 

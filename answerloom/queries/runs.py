@@ -14,7 +14,7 @@ from answerloom.operators.prompts import text_of
 from answerloom.plans.generation import GenerationJob
 from answerloom.plans.hand_over import generate_and_hand_over
 from answerloom.plans.validation import choose_backend
-from answerloom.presets import DETAILED_TEMPLATE, preset_job
+from answerloom.presets import DETAILED_TEMPLATE, STANDARD_TEMPLATE, preset_job
 from answerloom.queries import sql
 from answerloom.queries.common import (
     MAIN_DATASET,
@@ -26,7 +26,8 @@ from answerloom.queries.common import (
     table_path,
     table_source,
 )
-from answerloom.session import local_table
+from answerloom.session import local_table, map_concurrently
+from answerloom.sinks.outputs import Output
 from answerloom.sources.csv_contents import CsvFiles
 from answerloom.sources.hub import ADDRESS
 from answerloom.sources.json_documents import load_documents
@@ -247,6 +248,30 @@ QUALIFY row_number() OVER (PARTITION BY context ORDER BY record_id) = 1
 """
 
 
+def run_competing_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two jobs with different templates save under one name at the same time, and return what became of both.
+
+    Either may come last. Its rows are then the whole output, and the other's are whole among the replaced ones.
+    ``n_in_output`` counts the rows that lie in the same folder as each.
+    """
+    outputs, source = scratch_outputs(spark), instructions(spark, data_dir)
+
+    def run(template: str) -> Output:
+        return stand_in_job(spark, "instruction", output_dir=outputs.root, prompt_template=template).run(source).output
+
+    (last,) = (it for it in map_concurrently(spark, run, [STANDARD_TEMPLATE, DETAILED_TEMPLATE]) if it.replaced_path)
+    saved = (output.read(spark) for output in (outputs.locate(last.name), replace(last, path=last.replaced_path)))
+    return DataFrame.union(*(rows.withColumn("n_in_output", F.lit(rows.count()).cast("bigint")) for rows in saved))
+
+
+BOTH_OUTPUTS_SQL = " UNION ALL ".join(
+    f"""SELECT record_id, instruction, 'resp:' || md5(prompt) AS generated_response, prompt,
+               count(*) OVER () AS n_in_output
+        FROM {sql.first_instructions(template)}"""
+    for template in (sql.STANDARD, sql.DETAILED)
+)
+
+
 def run_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save in the source's order, then number the records by where they are found in the written files.
 

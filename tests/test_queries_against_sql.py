@@ -17,6 +17,7 @@ WITH_SQL = [
     (runs.run_parquet_passthrough, runs.PARQUET_PASSTHROUGH_SQL),
     (runs.run_and_hand_over, runs.HANDED_OVER_PAIRS_SQL),
     (runs.run_replace_experiment, runs.REPLACED_EXPERIMENT_SQL),
+    (runs.run_competing_writers, runs.BOTH_OUTPUTS_SQL),
     (runs.run_ordered_output, runs.ORDERED_OUTPUT_SQL),
     (runs.count_stage_rows, runs.STAGE_ROWS_SQL),
     (jobs.run_configured_jobs, jobs.CONFIGURED_JOBS_SQL),
@@ -34,6 +35,7 @@ WITH_SQL = [
     (loading.check_jsonl_files, loading.JSON_LINES_VERDICTS_SQL),
     (loading.scan_hub_split, loading.HUB_SPLIT_SQL),
     (loading.reload_local_formats, loading.RELOADED_TEXTS_SQL),
+    (loading.reload_streamed_arrays, loading.ALL_HUB_RECORDS_SQL),
     (loading.union_by_name, loading.STACKED_TABLES_SQL),
     (selection.cap_each_split, selection.CAPPED_SPLITS_SQL),
     (selection.sample_exact_large, selection.HALF_SAMPLE_SQL),
