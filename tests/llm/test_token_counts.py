@@ -1,5 +1,7 @@
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +67,13 @@ def test_a_whole_table_has_the_token_counts_of_the_library(spark, library_encodi
     texts = connect(data_dir("sf0.001")).sql("SELECT doc_id, text FROM documents").fetchall()
     counted = sentence_token_counts(spark, data_dir("sf0.001")).select("doc_id", "n_tokens", "n_outside")
     assert_same_rows(counted.collect(), [(id_, len(library_encoding.encode_ordinary(text)), 0) for id_, text in texts])
+
+
+def test_every_sentence_of_a_whole_table_has_the_tokens_that_brute_force_gives_it(spark, library_encoding):
+    texts = dict(connect(data_dir("sf0.001")).sql("SELECT doc_id, text FROM documents").fetchall())
+    for row in sentence_token_counts(spark, data_dir("sf0.001")).collect():
+        text = texts[row.doc_id]
+        cuts = sorted({0, len(text), *(end.end() for end in re.finditer(r"[.!?]\s+|\n+", text))})
+        sentences = [(number, *span) for number, span in enumerate(pairwise(cuts))]
+        *_, expected = count_slowly(library_encoding, text, sentences, "largest")
+        assert [section[1:] for section in row.sections] == [section[1:] for section in expected]
