@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from answerloom.session import shuffle_partitions
 from answerloom.storage.scratch import materialize
 
 # Every member is copied once per block, so beyond this many it pays to make the blocks larger.
@@ -26,4 +27,7 @@ def by_tile(blocked: DataFrame, group: str) -> GroupedData:
     """
     paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiled = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiled.drop("other", "n_blocks").groupBy(group, "low", "high")
+    # A group's tiles are numbered and go to consecutive tasks, where hashing would let the largest collide.
+    n_tasks, number = shuffle_partitions(blocked.sparkSession), F.expr("high * (high + 1L) div 2 + low")
+    dealt = tiled.withColumn("task", F.pmod(F.hash(group) + number, F.lit(n_tasks)).cast("int"))
+    return dealt.drop("other", "n_blocks").repartitionById(n_tasks, F.col("task")).groupBy("task", group, "low", "high")
