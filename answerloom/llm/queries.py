@@ -97,7 +97,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that stand earlier in the corpus, and the byte ranges that it lost."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_removed = F.aggregate(REMOVED_SPANS, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeated_spans(docs).select("doc_id", "text", n_removed.alias("n_removed_bytes"), REMOVED_SPANS)
+    cut = remove_repeated_spans(docs, name_rules=True)
+    return cut.select("doc_id", "text", n_removed.alias("n_removed_bytes"), REMOVED_SPANS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,24 +9,28 @@ A passage can also start or end inside a sentence, so every long window of words
 Shuffling all windows would cost a record per word. Instead, a window's anchor is its half with the lowest hash, and
 neighbouring windows of one anchor travel as one stretch. A stretch that occurred before goes whole. Equal windows
 have equal anchors, so only different stretches that share an anchor have to be compared window by window.
+
+Texts meet their ranges in two joins. A Bloom filter of the ids concerned lets all other texts pass both by.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from answerloom.columns import column, with_evaluated
 from answerloom.llm.arrays import GOLDEN_RATIO, expand, flattened, hash_runs, mix, opens_run
+from answerloom.llm.id_filter import id_filter
 from answerloom.llm.identity import whole_row
 from answerloom.llm.parcels import Parcels
 from answerloom.llm.texts import Words, ids_and_texts, small_batches, utf8_of
 from answerloom.session import session_settings, shuffle_partitions
-from answerloom.storage.scratch import materialize
+from answerloom.storage.scratch import materialize, materialize_counted
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 REMOVED_SPANS = "removed_spans"
@@ -42,7 +46,10 @@ _RANGES = "doc_id long, text_hash long, start int, end int"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
-_CUT_TYPE = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+_BY_SENTENCES, _BY_WINDOW = 1, 2
+_RULE_NAMES = {_BY_SENTENCES: "sentences", _BY_WINDOW: "window", _BY_SENTENCES | _BY_WINDOW: "both"}
+_SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "rule": pa.string()})
+_CUT_TYPE = pa.struct({"text": pa.binary(), "spans": pa.list_(_SPAN_TYPE)})
 
 
 @dataclass(frozen=True)
@@ -50,16 +57,17 @@ class SpanRule:
     """A run counts with ``sentences`` sentences and ``words`` words, or with ``passage_words`` words alone.
 
     Any ``window_words`` consecutive words count too, wherever their sentences start and end. One word said over
-    and over does not repeat itself; such a streak goes if another one stands earlier.
+    and over does not repeat itself; such a streak goes if another one stands earlier. Without ``window_words``, only
+    whole sentences ever go.
     """
 
     sentences: int = 3
     words: int = 20
     passage_words: int = 30
-    window_words: int = 51
+    window_words: int | None = 51
 
     def __post_init__(self):
-        if min(self.sentences, self.words, self.passage_words, self.window_words) < 1:
+        if any(size is not None and size < 1 for size in astuple(self)):
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -68,6 +76,7 @@ def remove_repeated_spans(
     rule: SpanRule = SpanRule(),
     *,
     drop_emptied: bool = False,
+    name_rules: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -76,7 +85,8 @@ def remove_repeated_spans(
     Earlier means in a document of a smaller id, or further up in the same one. A sentence ends at a line break or
     with a word that ends in ``.``, ``!`` or ``?``, before at most one closing quote or bracket. Passages are equal
     if their words are; case counts and white space does not. ``removed_spans`` lists the UTF-8 byte ranges of the
-    original text that went, and replaces a column of that name. A text that loses nothing stays byte for byte.
+    original text that went, and replaces a column of that name. A text that loses nothing stays byte for byte. With
+    ``name_rules``, each range has the ``rule`` that found it: ``sentences``, ``window`` or ``both``.
 
     Null and empty texts and rows without an id pass unchanged, and an empty table stays empty. A text that is all
     repeats becomes empty, or goes with ``drop_emptied``. Rows equal in id and text are one document, so all get the
@@ -87,30 +97,35 @@ def remove_repeated_spans(
     n_buckets = max(ceil(n_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         sentences = _find_repeats(texts, lambda words, _: _spans(words, rule), n_buckets)
-        repeats = materialize(sentences, "sentences").union(_repeated_windows(texts, rule.window_words, n_buckets))
-        cuts = materialize(_per_text(repeats, "cuts"), "cuts")
+        repeats = materialize(sentences, "sentences").withColumn("rule", F.lit(_BY_SENTENCES))
+        if rule.window_words:
+            windows = _repeated_windows(texts, rule.window_words, n_buckets)
+            repeats = repeats.union(windows.withColumn("rule", F.lit(_BY_WINDOW)))
+        cuts, n_cut = materialize_counted(_per_text(repeats, "cuts", "rule"), "cuts")
 
-    @F.arrow_udf("struct<text: binary, spans: array<struct<start: int, end: int>>>")
+    @F.arrow_udf(from_arrow_type(_CUT_TYPE))
     def cut_out(originals: pa.Array, ranges: pa.Array) -> pa.Array:
         pairs = zip(originals, ranges, strict=True)
         return pa.array([_cut(text.as_py(), at.as_py()) if at.is_valid else None for text, at in pairs], _CUT_TYPE)
 
-    rows = docs.select(whole_row(docs))
     text = F.col("row")[text_column].cast("string")
     own_cuts = (F.col("row")[id_column].cast("long") == F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
     affected = F.when(F.col("cuts").isNotNull(), text.cast("binary"))
-    joined = rows.join(cuts, own_cuts, "left")
-    edited = with_evaluated(joined, "cut", cut_out(affected, "cuts"))
+    may_be_cut = id_filter(cuts, "doc_id", n_cut)(column(id_column).cast("long"))
+    joined = docs.where(may_be_cut).select(whole_row(docs)).join(cuts.hint("merge"), own_cuts, "left")
+    edited = with_evaluated(joined, "cut", cut_out(affected, "cuts")).select("row", "cut")
+    edited = edited.unionByName(docs.where(~may_be_cut).select(whole_row(docs)), allowMissingColumns=True)
     if drop_emptied:
         edited = edited.where(~F.octet_length("cut.text").eqNullSafe(0))
     columns = {name: F.col("row")[name] for name in docs.columns if name.lower() != REMOVED_SPANS}
     columns[text_column] = F.coalesce(F.col("cut.text").cast("string"), text)
-    columns[REMOVED_SPANS] = F.coalesce("cut.spans", F.array())
+    spans = F.coalesce("cut.spans", F.array())
+    columns[REMOVED_SPANS] = spans if name_rules else F.transform(spans, lambda span: span.dropFields("rule"))
     return edited.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _per_text(ranges: DataFrame, name: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
+def _per_text(ranges: DataFrame, name: str, *more: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.array("start", "end", *more)))
     return ranges.groupBy("doc_id", "text_hash").agg(in_order.alias(name))
 
 
@@ -148,9 +163,10 @@ def _find_repeats(
 def _repeated_windows(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
     """Byte ranges that cover exactly those windows of ``width`` words that occurred before."""
     stretches = materialize(_find_stretches(texts, width, n_buckets), "stretches")
+    undecided, n_undecided = materialize_counted(_per_text(stretches.where(~F.col("repeat")), "stretches"), "undecided")
+    concerned = texts.where(id_filter(undecided, "doc_id", n_undecided)(F.col("doc_id")))
     # Spark would judge the ranges by their compressed size, and might broadcast them.
-    undecided = _per_text(stretches.where(~F.col("repeat")), "stretches").hint("merge")
-    marked = texts.join(undecided, ["doc_id", "text_hash"])
+    marked = concerned.join(undecided.hint("merge"), ["doc_id", "text_hash"])
     windows = _find_repeats(marked, lambda words, batch: _windows(words, batch["stretches"], width), n_buckets)
     return stretches.where("repeat").drop("repeat").union(materialize(windows, "windows"))
 
@@ -288,12 +304,12 @@ def _word_runs(words: Words, hashes: np.ndarray, starts: np.ndarray, ends: np.nd
 def _cut(text: bytes, ranges: list[list[int]]) -> dict:
     """Remove sorted byte ranges. Of the white space around a gap one side stays, preferably with a line break."""
     spans: list[list[int]] = []
-    for start, end in ranges:
+    for start, end, rule in ranges:
         if spans and not text[spans[-1][1] : start].strip():
-            spans[-1][1] = max(spans[-1][1], end)
+            spans[-1][1:] = max(spans[-1][1], end), spans[-1][2] | rule
         else:
-            spans.append([start, end])
-    borders = [0, *(border for span in spans for border in span), len(text)]
+            spans.append([start, end, rule])
+    borders = [0, *(border for span in spans for border in span[:2]), len(text)]
     first, *others = (text[start:end] for start, end in zip(borders[::2], borders[1::2], strict=True))
     kept = [first]
     for after in others:
@@ -301,4 +317,4 @@ def _cut(text: bytes, ranges: list[list[int]]) -> dict:
         left, right = before.rstrip(), after.lstrip()
         gaps = before[len(left) :], after[: len(after) - len(right)]
         kept += [left, max(gaps, key=lambda gap: gap.count(b"\n")) if left and right else b"", right]
-    return {"text": b"".join(kept), "spans": list(map(tuple, spans))}
+    return {"text": b"".join(kept), "spans": [(start, end, _RULE_NAMES[rule]) for start, end, rule in spans]}

@@ -2,7 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from answerloom.llm.id_filter import id_filter
 from answerloom.llm.queries import documents_without_repeats
 from answerloom.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.compare import assert_same_rows, connect, data_dir
@@ -92,6 +94,22 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width):
     assert_same_rows([(row.doc_id, row.text.split()) for row in found], [(id_, expected[id_]) for id_, _ in rows])
 
 
+def test_each_range_names_its_rule_and_without_windows_no_sentence_is_cut_into(spark):
+    generator = random.Random(4)
+    short, long, inner = prose(generator, 3), prose(generator, 5), " ".join(made_up_words(generator, 60))
+    docs = documents(spark, enumerate([f"{short} One. {long} A {inner} end.", f"{short} Two. {long} Next {inner}."]))
+    last = remove_repeated_spans(docs, name_rules=True).where("doc_id = 1").first()
+    assert [span.rule for span in last.removed_spans] == ["sentences", "both", "window"]
+    last = remove_repeated_spans(docs, SpanRule(window_words=None)).where("doc_id = 1").first()
+    assert last.text == f"Two. Next {inner}."
+
+
+def test_the_filter_passes_all_of_its_ids_and_few_others(spark):
+    passes = id_filter(spark.range(-500, 500), "id", 1000)(F.col("id"))
+    assert spark.range(-500, 500).where(passes).count() == 1000
+    assert spark.range(500, 10_500).where(passes).count() < 300
+
+
 def test_odd_and_repeated_rows_pass_with_all_their_columns(spark):
     passage = prose(random.Random(2), 4)
     rows = [*enumerate(ODD_TEXTS), *[(-1, passage)] * 7, (None, passage)]
