@@ -205,15 +205,18 @@ def _fit_in_blocks(examples: DataFrame, ratios: np.ndarray, cost: float, n_block
     def visit(number: int, model: QualityModel, earlier_duals: list[float] | None) -> pa.Table:
         weights, bias = context.broadcast(model.weights), model.bias
 
-        def fit(block: pa.Table) -> pa.Table:
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (received := list(batches)):
+                return
+            block = pa.Table.from_batches(received)
             order = np.argsort(block["order"].to_numpy())
             features, signs = _unpacked(block["features"]), block["label"].to_numpy()[order] * 2.0 - 1
             start, duals = QualityModel(weights.value, bias), list(earlier_duals or [0.0] * len(block))
-            found, kept = _descend([features[at] for at in order], signs, shared_ratios.value, cost, start, duals)
-            return pa.table({"weights": [found.weights], "bias": [found.bias], "duals": [duals], "kept": [kept]})
+            best, kept = _descend([features[at] for at in order], signs, shared_ratios.value, cost, start, duals)
+            yield pa.record_batch({"weights": [best.weights], "bias": [best.bias], "duals": [duals], "kept": [kept]})
 
-        own = ordered.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)) == number).groupBy(F.lit("block"))
-        fitted = own.applyInArrow(fit, _VISITED).toArrow()
+        own = ordered.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)) == number)
+        fitted = own.coalesce(1).mapInArrow(fit, _VISITED).toArrow()
         weights.destroy()
         return fitted
 
