@@ -71,3 +71,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_a_whole_table_meets_its_targets(spark):
     rows = connect(data_dir("sf0.01")).sql("SELECT doc_id, text, source FROM documents").fetchall()
     assert_meets_targets(source_mix(spark, data_dir("sf0.01")).collect(), rows)
+
+
+def test_exactly_half_a_document_is_rounded_down(spark):
+    plan = plan_mix(documents(spark, [(1, "one two", "a"), (2, "three four", "b")], SOURCED), {"a": 1, "b": 3})
+    assert_same_rows(plan.select("doc_id", "target", "n_copies").collect(), [(1, 1.0, 0), (2, 3.0, 1)])
