@@ -91,11 +91,6 @@ def fixed_batch_size(backend: Backend) -> int | None:
     return backend.batch_size if is_shared else None
 
 
-def wave_size(spark: SparkSession, backend: Backend) -> int:
-    """How many prompts the tasks that run at the same time hold together. It does not grow with the input."""
-    return (task_limit(backend) or task_slots(spark)) * (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)
-
-
 def model_function(model: Model) -> Callable[[Column, Column], Column]:
     """A model as a function of a prompt and a seed, which ``spark.udf.register`` makes available to SQL.
 

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 import requests
 
-from answerloom import Endpoint
-from answerloom.operators.inference import generate, task_count, wave_size
+from answerloom import Endpoint, GenerationConfig
+from answerloom.operators.inference import generate, task_count
 from answerloom.operators.prompts import build_prompts
+from answerloom.plans.chunks import ChunkWindow
 from answerloom.plans.incremental import add_new_texts
 from answerloom.plans.reuse import resume_from_replies
 from answerloom.reports.replies import call_outcomes, failure_report
@@ -71,9 +72,11 @@ def test_one_request_per_prompt_from_a_bounded_number_of_connections(spark, tmp_
     assert len(journal.entries("close")) == 2 * 3
 
 
-def test_tasks_and_waves_keep_their_size_for_a_billion_prompts(spark, journal):
+def test_tasks_and_chunks_keep_their_size_for_a_billion_prompts(spark, journal):
     endpoint = scripted(journal)
-    assert (10**9 / task_count(spark, endpoint, 10**9), wave_size(spark, endpoint)) == (5_000, 8 * 5_000)
+    window = ChunkWindow.of(spark, endpoint, GenerationConfig())
+    assert (10**9 / task_count(spark, endpoint, 10**9), 10**9 / window.n_chunks(10**9)) == (5_000, 5_000)
+    assert (window.n_open, window.n_tasks) == (8, 1)
 
 
 class TiringSession(ScriptedSession):
@@ -85,7 +88,7 @@ class TiringSession(ScriptedSession):
         return super().post(*arguments, **options)
 
 
-def test_after_a_late_failure_at_most_one_wave_is_sent_again(spark, tmp_path):
+def test_after_a_late_failure_at_most_the_open_chunks_are_sent_again(spark, tmp_path):
     texts = [f"text{number}" for number in range(40)]
     failing, continuing, fresh = (Journal(tmp_path / name) for name in ("failing", "continuing", "fresh"))
 
@@ -105,7 +108,7 @@ def test_after_a_late_failure_at_most_one_wave_is_sent_again(spark, tmp_path):
     assert sent(fresh) == set(texts)
 
 
-def test_a_merge_in_waves_leaves_refused_texts_for_the_next_run(spark, tmp_path, journal):
+def test_a_merge_in_chunks_leaves_refused_texts_for_the_next_run(spark, tmp_path, journal):
     table = VersionedTable(spark, str(tmp_path / "table"))
     table.replace(local_table(spark, [("old", "r", "p")], "text string, generated_response string, prompt string"))
     job = job_for(spark, tmp_path, scripted(journal, max_tasks=1, prompts_per_task=2, set_failures_aside=True))
