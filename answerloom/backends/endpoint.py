@@ -49,8 +49,8 @@ class Endpoint:
 
     A task holds about ``prompts_per_task`` prompts, which bounds the cost of repeating it. A job keeps ``max_tasks`` of
     them running and commits each as it ends, so at most ``max_tasks`` times ``requests_per_task`` requests are in
-    flight, and running a failed job again repeats only the tasks that had not ended. Without ``max_tasks`` the
-    cluster's task slots are the only limit.
+    flight, and running a failed job again repeats at most ``max_tasks`` tasks. A job that has no more than these runs
+    as one stage. Without ``max_tasks`` the cluster's task slots are the only limit.
 
     ``requests_per_second`` holds for the whole job, retries included. The tasks that run at once share it evenly, so
     any t seconds hold at most that rate times t plus ``burst`` requests, or plus one for each task if that is more.

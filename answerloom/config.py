@@ -63,7 +63,7 @@ class GenerationConfig:
     """Which rows are answered, and how the answers are saved.
 
     ``ordered`` keeps the rows' order across the part files. ``save_intermediate`` makes
-    :func:`answerloom.plans.resumable.run_job` save responses as they come, as endpoint jobs always do. The chunks
+    :func:`answerloom.plans.resumable.run_job` save responses as they come, as long endpoint jobs do. The chunks
     suit the backend's tasks, or hold ``prompts_per_chunk``, and never are more than ``max_unsaved_prompts``
     sent but not yet saved. Prompts of more than ``max_prompt_tokens`` are quarantined instead of being sent; tokens are
     words unless ``tokenizer`` names the model's ``tokenizer.json``. Where a model takes one seed for a whole batch,
