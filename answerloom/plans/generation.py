@@ -36,7 +36,7 @@ from answerloom.sources.json_records import with_ordinary_types
 from answerloom.sources.loader import load_dataset
 from answerloom.sources.source import Source
 from answerloom.storage.filesystem import worker_uri
-from answerloom.storage.scratch import materialize, materialize_measured
+from answerloom.storage.scratch import GrowingTable, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ class JobResult:
     output: Output
     counts: StageCounts
     quarantined: Output | None = None
-    exact_rows: DataFrame | None = None
+    kept_part: str | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -107,13 +107,15 @@ class GenerationJob:
         selection = self.select(self.load(source))
         return self.save(self.answer(self.prompt(selection), selection.n_sampled), selection)
 
-    def run_and_keep(self, source: Source | None = None) -> JobResult:
-        """Like :meth:`run`, but the result also has ``exact_rows``: the answers as they were before a format such
-        as CSV, which cannot tell null from the empty string, could change them.
+    def run_and_keep(self, kept: GrowingTable, source: Source | None = None) -> JobResult:
+        """Like :meth:`run`, but also add the answers to ``kept``, as the result's ``kept_part``.
+
+        There they stand as they were before a format such as CSV, which cannot tell null from the empty string, could
+        change them.
         """
         selection = self.select(self.load(source))
-        answered = materialize(self.answer(self.prompt(selection), selection.n_sampled), "answers")
-        return replace(self.save(self._arrange(answered, None), selection), exact_rows=assemble(answered))
+        part, answered = kept.add(self.answer(self.prompt(selection), selection.n_sampled))
+        return replace(self.save(self._arrange(answered, None), selection), kept_part=part)
 
     def run_per_group(self, source: Source, group_by: Sequence[str], name: Column) -> OutputSet:
         """Treat each group of rows as a dataset of its own, and save it as the experiment ``name``.
@@ -132,7 +134,7 @@ class GenerationJob:
             shares = group_shares(rows, group_by, n_prompts, task_count(self.spark, self.backend, n_prompts))
         answered = self.answer(prompts, n_prompts, group_by, shares=shares)
         members = source.members or (source.rows if FAILURE in answered.columns else None)
-        expected = [] if members is None else [row[0] for row in members.select(name).distinct().collect()]
+        expected = members and members.select(name.cast("string"))
         named = assemble(self._set_failures_aside(answered, group_by)[0]).withColumn("__experiment", name)
         saved = self.outputs.save_each(named, "__experiment", config.generation.output_format, expected)
         self.mark_published()

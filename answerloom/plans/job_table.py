@@ -4,7 +4,7 @@ A row has a unique ``run_id`` and the settings named in :func:`config_of`. Null
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from typing import Any
@@ -12,19 +12,25 @@ from typing import Any
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerloom.config import HUB, GenerationConfig, JobConfig, JobError
+from answerloom.operators.lookup import join_lookup
 from answerloom.plans.generation import JobResult
 from answerloom.plans.validation import check_job
-from answerloom.session import MAX_CONCURRENT_JOBS, map_concurrently
+from answerloom.session import MAX_CONCURRENT_JOBS, local_table, map_concurrently
 from answerloom.sinks.outputs import Output
+from answerloom.storage.scratch import GrowingTable
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 SAVED, SKIPPED, FAILED = "saved", "skipped", "failed"
+REPORTS_PER_PART = 10_000
+
+_REPORT = "run_id long, status string, n_rows long, error string, kept_part string"
 
 
 def config_of(description: Mapping[str, Any], output_dir: str | None = None) -> JobConfig:
@@ -86,14 +92,14 @@ class RunReport:
     """What became of one submitted job.
 
     It is ``saved``, and ``output`` says where its rows lie now; or it was ``skipped`` for a fault in its
-    description or source; or it ``failed`` while it ran. ``exact_rows`` are those of its result.
+    description or source; or it ``failed`` while it ran. ``kept_part`` is that of its result.
     """
 
     run_id: int
     status: str
     output: Output | None = None
     error: str | None = None
-    exact_rows: DataFrame | None = None
+    kept_part: str | None = None
 
 
 def run_jobs(descriptions: DataFrame, output_dir: str, run: Callable[[JobConfig], JobResult]) -> Iterator[RunReport]:
@@ -108,6 +114,21 @@ def run_jobs(descriptions: DataFrame, output_dir: str, run: Callable[[JobConfig]
             yield from reports
 
 
+def store_reports(spark: SparkSession, reports: Iterable[RunReport]) -> DataFrame:
+    """Store each report's ``run_id``, ``status``, ``n_rows``, ``error`` and ``kept_part``, as the reports come."""
+    table = GrowingTable(spark, "run-reports")
+    rows = ((it.run_id, it.status, it.output and it.output.n_rows, it.error, it.kept_part) for it in reports)
+    while part := list(islice(rows, REPORTS_PER_PART)):
+        table.add(local_table(spark, part, _REPORT).coalesce(1))
+    return table.read(StructType.fromDDL(_REPORT)).drop(table.PART)
+
+
+def kept_answers(reports: DataFrame, kept: GrowingTable, columns: StructType) -> DataFrame:
+    """The ``run_id`` and these columns of the answers that the saved runs of the stored reports have kept."""
+    saved = reports.where(F.col("status") == SAVED).select(F.col("kept_part").alias(kept.PART), "run_id")
+    return join_lookup(kept.read(columns), saved, [kept.PART]).select("run_id", *columns.names)
+
+
 def _run_lane(lane: Sequence[Row], output_dir: str, run: Callable[[JobConfig], JobResult]) -> list[RunReport]:
     unsaved: list[RunReport] = []
     saved: list[RunReport] = []
@@ -123,5 +144,5 @@ def _run_lane(lane: Sequence[Row], output_dir: str, run: Callable[[JobConfig], J
         log.info("run %d saved %d rows", description.run_id, output.n_rows)
         if saved:
             saved[-1] = replace(saved[-1], output=replace(saved[-1].output, path=output.replaced_path))
-        saved.append(RunReport(description.run_id, SAVED, output, exact_rows=result.exact_rows))
+        saved.append(RunReport(description.run_id, SAVED, output, kept_part=result.kept_part))
     return saved + unsaved

@@ -2,19 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerloom.backends.stand_ins import DigestModel
 from answerloom.columns import PROMPT, RESPONSE
 from answerloom.config import HUB, JobConfig, JobError
 from answerloom.plans.generation import GenerationJob, JobResult
-from answerloom.plans.job_table import OK, experiment_name, output_name, run_jobs, validate_jobs
+from answerloom.plans.job_table import (
+    OK,
+    experiment_name,
+    kept_answers,
+    output_name,
+    run_jobs,
+    store_reports,
+    validate_jobs,
+)
 from answerloom.queries import sql
 from answerloom.queries.common import read_table, scratch_outputs
 from answerloom.reports.outputs import locate_outputs
-from answerloom.session import local_table
 from answerloom.sinks.archive import restore_outputs
 from answerloom.sources.hub import select_split
 from answerloom.sources.source import Source
+from answerloom.storage.scratch import GrowingTable
 
 
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,25 +32,19 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     The report ``runs`` gives each job's saved row count, or the reason why it was skipped or failed. Neither
     stops the other jobs.
     """
-    records = read_table(spark, data_dir, "hub_records")
+    records, kept = read_table(spark, data_dir, "hub_records"), GrowingTable(spark, "answers")
 
     def rehearse(config: JobConfig) -> JobResult:
         job, dataset = GenerationJob(spark, config, DigestModel()), config.dataset
         if dataset.type != HUB:
             raise JobError("dataset", "only hub jobs are run here")
         split = select_split(records, dataset.name, dataset.subset, dataset.split)
-        return job.run_and_keep(Source.from_table(split, "record_id"))
+        return job.run_and_keep(kept, Source.from_table(split, "record_id"))
 
     outputs = scratch_outputs(spark)
-    reports = list(run_jobs(read_table(spark, data_dir, "job_configs"), outputs.root, rehearse))
-    summary = ((each.run_id, each.status, each.output and each.output.n_rows, each.error) for each in reports)
-    outputs.reports.save(local_table(spark, summary, "run_id long, status string, n_rows long, error string"), "runs")
-
-    rows = local_table(spark, [], f"run_id bigint, record_id bigint, {RESPONSE} string, {PROMPT} string")
-    for report in reports:
-        if report.output:
-            rows = rows.union(report.exact_rows.select(F.lit(report.run_id), "record_id", RESPONSE, PROMPT))
-    return rows
+    reports = store_reports(spark, run_jobs(read_table(spark, data_dir, "job_configs"), outputs.root, rehearse))
+    outputs.reports.save(reports.drop("kept_part"), "runs")
+    return kept_answers(reports, kept, StructType.fromDDL(f"record_id bigint, {RESPONSE} string, {PROMPT} string"))
 
 
 # This states the runs whose templates have plain fields only. SQL has no equal of Python's other format rules.

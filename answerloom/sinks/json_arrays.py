@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerloom.sinks.part_files import set_ending
-from answerloom.storage.filesystem import FileSystem, partition_names
 
 RECORDS_PER_FILE = 100_000
 
@@ -31,8 +30,7 @@ def write_arrays(lines: DataFrame, path: str) -> None:
         writer = framed.select("line").write
     # With its closing bracket a full array has one line more, and that is where Spark starts the next file.
     writer.option("maxRecordsPerFile", per_file + 1).text(path)
-    spark = lines.sparkSession
-    set_ending(spark, partition_names(FileSystem(spark, path), path).values() if split else [path], ".json")
+    set_ending(lines.sparkSession, [path], ".json")
 
 
 def array_records(lines: DataFrame) -> DataFrame:

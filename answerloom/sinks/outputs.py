@@ -8,31 +8,25 @@ when it is complete, so a failed run changes nothing. The output that it replace
 
 import json
 import logging
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerloom.session import is_single_machine, map_concurrently
+from answerloom.session import is_single_machine
 from answerloom.sinks.formats import FORMATS, check_format, common_columns, read_records, write_records
-from answerloom.sinks.publication import OutputPlace
+from answerloom.sinks.publication import SCHEMA_FILE, OutputPlace, PublishError, entry_name
+from answerloom.sinks.releases import publish_each
 from answerloom.storage.filesystem import FileSystem, partition_names
 from answerloom.storage.leases import LEASE_SECONDS
 
 log = logging.getLogger(__name__)
 
-_SCHEMA_FILE = "_SCHEMA"
-_UNSAFE = re.compile(r"\A[._]|[/\\:%\x00-\x1f]")
-
-
-class PublishError(OSError):
-    """An output was written in full but not moved into place. Its files stay under ``_staging``."""
-
 
 @dataclass(frozen=True)
 class Output:
@@ -53,12 +47,25 @@ class Output:
 
 @dataclass(frozen=True)
 class OutputSet:
-    """Experiments of one format and schema that were saved together."""
+    """Experiments of one format and schema that were saved together under ``root``.
+
+    ``listing`` has a row for each, with its ``name`` and the path below ``root`` of the output that it ``replaced``.
+    """
 
-    outputs: Sequence[Output]
+    root: str
+    listing: DataFrame
     output_format: str
     schema: StructType
 
+    @cached_property
+    def outputs(self) -> list[Output]:
+        """Fetch the listing. Saving never does so; reading does, as Spark's readers take their paths as a list."""
+        outputs = []
+        for name, replaced in self.listing.collect():
+            path, kept = f"{self.root}/{entry_name(name, self.output_format)}", replaced and f"{self.root}/{replaced}"
+            outputs.append(Output(name, self.output_format, path, self.schema, replaced_path=kept))
+        return outputs
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All their rows, in one scan."""
         return read_records(spark, [output.path for output in self.outputs], self.output_format, self.schema)
@@ -77,8 +84,7 @@ class OutputFolder:
             raise ValueError(f"{root!r} is another folder on each machine; set output_dir to one that all share")
 
     def path_of(self, name: str, output_format: str) -> str:
-        """Unsafe characters are percent-encoded, so no name can leave the folder or be hidden in it."""
-        return f"{self.root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", f"{name}.{output_format}")
+        return f"{self.root}/{entry_name(name, output_format)}"
 
     def save(self, rows: DataFrame, name: str, output_format: str = "jsonl") -> Output:
         """Save ``rows`` as one experiment, replacing any earlier output of that name and format."""
@@ -90,25 +96,21 @@ class OutputFolder:
         return output
 
     def save_each(
-        self, rows: DataFrame, name_column: str, output_format: str = "jsonl", expected: Iterable[str] = ()
+        self, rows: DataFrame, name_column: str, output_format: str = "jsonl", expected: DataFrame | None = None
     ) -> OutputSet:
         """Save each row, without that column, into the experiment that it names. One Spark job writes them all.
 
-        An ``expected`` experiment that gets no row is saved empty, so that nothing earlier passes for its result.
+        ``expected`` is a table of one column of names. Those that get no row are saved empty, so that nothing earlier
+        passes for their result.
         """
         check_format(output_format)
         schema = rows.drop(name_column).schema
         with self._staging() as staging:
             write_records(rows, f"{staging}/rows", output_format, split_by=name_column)
-            staged = partition_names(self._files, f"{staging}/rows")
-            for number, name in enumerate(set(expected) - staged.keys()):
-                staged[name] = f"{staging}/empty-{number}"
-                self._files.make_folder(staged[name])
-            outputs = map_concurrently(
-                self.spark, lambda name: self._publish(staged[name], name, output_format, schema), staged
-            )
-        log.info("saved %d experiments as %s in %s", len(outputs), output_format, self.root)
-        return OutputSet(outputs, output_format, common_columns(schema))
+            described = output_format, _schema_json(schema), self._lease_seconds
+            listing = publish_each(self.spark, self.root, staging, *described, expected)
+        log.info("saved experiments as %s in %s", output_format, self.root)
+        return OutputSet(self.root, listing, output_format, common_columns(schema))
 
     def save_foreign(self, rows: DataFrame, name_column: str, format_column: str) -> None:
         """Put back outputs of formats that the library cannot write: their names are kept, their records are lines."""
@@ -125,9 +127,9 @@ class OutputFolder:
         place = self._place(name, output_format)
         with self._staging() as staging:
             staged, n_rows = self._stage(rows, staging, output_format)
-            if not self._files.exists(f"{self.path_of(name, output_format)}/{_SCHEMA_FILE}"):
-                self._files.write_text(f"{staging}/{_SCHEMA_FILE}", rows.schema.json())
-                place.add(f"{staging}/{_SCHEMA_FILE}", _SCHEMA_FILE)
+            if not self._files.exists(f"{self.path_of(name, output_format)}/{SCHEMA_FILE}"):
+                self._files.write_text(f"{staging}/{SCHEMA_FILE}", rows.schema.json())
+                place.add(f"{staging}/{SCHEMA_FILE}", SCHEMA_FILE)
             if is_new := place.add(staged, _batch_name(batch_id)):
                 log.info("appended %d rows to %s", n_rows, self.path_of(name, output_format))
         return is_new
@@ -206,9 +208,8 @@ class OutputFolder:
     ) -> Output:
         path = self.path_of(name, output_format)
         try:
-            # Where rows bring columns of their own, no one schema describes the files.
-            if common_columns(schema) == schema:
-                self._files.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
+            if schema_json := _schema_json(schema):
+                self._files.write_text(f"{staged}/{SCHEMA_FILE}", schema_json)
             replaced_path = self._place(name, output_format).replace(staged)
         except Exception as error:
             raise PublishError(f"could not move the finished output {staged} to {path}") from error
@@ -218,9 +219,14 @@ class OutputFolder:
         return OutputPlace(self._files, self.path_of(name, output_format), self._lease_seconds)
 
     def _saved_schema(self, path: str) -> StructType | None:
-        if not (self._files.is_folder(path) and self._files.exists(f"{path}/{_SCHEMA_FILE}")):
+        if not (self._files.is_folder(path) and self._files.exists(f"{path}/{SCHEMA_FILE}")):
             return None
-        return StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA_FILE}")))
+        return StructType.fromJson(json.loads(self._files.read_text(f"{path}/{SCHEMA_FILE}")))
+
+
+def _schema_json(schema: StructType) -> str | None:
+    """Where rows bring columns of their own, no one schema describes the files."""
+    return schema.json() if common_columns(schema) == schema else None
 
 
 def _batch_name(batch_id: int) -> str:

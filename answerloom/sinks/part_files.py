@@ -1,18 +1,52 @@
 """Naming the files of Spark's text writer, which knows no other ending than ``.txt``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from answerloom.session import map_concurrently
-from answerloom.storage.filesystem import FileSystem
+from answerloom.sources.file_table import map_files
+from answerloom.sources.listing import find_files, is_open_to_tasks
+from answerloom.storage import task_folders
+from answerloom.storage.filesystem import FileSystem, literal_path
+from answerloom.storage.task_folders import TaskFolders
 
 
 def set_ending(spark: SparkSession, folders: Iterable[str], ending: str) -> None:
-    """Give another ending to the part files that were just written to these folders."""
-    moves = []
+    """Give another ending to the part files that were just written to these folders and their partitions.
+
+    Many files are found and renamed by tasks. A repeated task passes over those that it has renamed before.
+    """
     for folder in folders:
         files = FileSystem(spark, folder)
-        parts = (name for name in files.list_names(folder) if name.startswith("part-"))
-        moves += [(files, f"{folder}/{name}", f"{folder}/{name.replace('.txt', ending)}") for name in parts]
-    map_concurrently(spark, lambda move: FileSystem.rename(*move), moves)
+        if files.count_below(folder).n_files > task_folders.MAX_HANDLED_DIRECTLY and is_open_to_tasks(spark, folder):
+            _rename_in_tasks(spark, folder, ending)
+        else:
+            moves = [(files, path, _with_ending(path, ending)) for path in _part_files(files, folder)]
+            map_concurrently(spark, lambda move: FileSystem.rename(*move), moves)
+
+
+def _rename_in_tasks(spark: SparkSession, folder: str, ending: str) -> None:
+    def rename(parts: Iterator[dict], _) -> list[dict]:
+        storage = TaskFolders()
+        for part in parts:
+            if storage.exists(part["path"]):
+                storage.move_file(part["path"], _with_ending(part["path"], ending))
+        return []
+
+    found = find_files(spark, literal_path(folder), only=F.col("path").rlike(r"/part-[^/]*\.txt[^/]*\z"))
+    # An object store renames by copying, so the files are dealt out by their bytes.
+    map_files(found.deal(found.rows), rename, [], "path string").count()
+
+
+def _part_files(files: FileSystem, folder: str) -> Iterator[str]:
+    for name in files.list_names(folder):
+        if "=" in name:
+            yield from _part_files(files, f"{folder}/{name}")
+        elif name.startswith("part-"):
+            yield f"{folder}/{name}"
+
+
+def _with_ending(path: str, ending: str) -> str:
+    return ending.join(path.rsplit(".txt", 1))

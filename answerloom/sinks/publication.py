@@ -5,12 +5,32 @@ reader that finds the place empty follows the claim to the earlier output, and t
 """
 
 import json
+import re
 from contextlib import suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from answerloom.storage.filesystem import FileSystem, unique_name
+from answerloom.storage.filesystem import unique_name
 from answerloom.storage.leases import Claim, Lease
+from answerloom.storage.task_folders import Folders
+
+SCHEMA_FILE = "_SCHEMA"
+
+_UNSAFE = re.compile(r"\A[._]|[/\\:%\x00-\x1f]")
+
+
+class PublishError(OSError):
+    """An output was written in full but not moved into place. Its files stay under ``_staging``."""
+
+
+def entry_name(name: str, output_format: str) -> str:
+    """Unsafe characters are percent-encoded, so no name can leave the folder or be hidden in it."""
+    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", f"{name}.{output_format}")
+
+
+def publication_label() -> str:
+    """A fresh name under which a publication keeps the output that it replaces."""
+    return unique_name(datetime.now(UTC).strftime("%Y%m%dT%H%M%S"))
 
 
 class _Move(NamedTuple):
@@ -30,7 +50,7 @@ class _Move(NamedTuple):
 class OutputPlace:
     """The path of one output."""
 
-    def __init__(self, files: FileSystem, path: str, lease_seconds: float):
+    def __init__(self, files: Folders, path: str, lease_seconds: float):
         self._files, self._path = files, path
         self._root, _, self._name = path.rpartition("/")
         self._lease = Lease(files, f"{self._root}/_leases/{self._name}", lease_seconds)
@@ -50,22 +70,11 @@ class OutputPlace:
 
     def replace(self, staged: str | None) -> str | None:
         """Publish a staged folder, or none. Returns where the earlier output is kept, if there was one."""
-        moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-        move = _Move(staged and staged.removeprefix(f"{self._root}/"), f"_replaced/{self._name}/{unique_name(moment)}")
-        replaced, is_done = f"{self._root}/{move.replaced}", False
-        claim = self._lease.acquire(json.dumps(move), self._finish)
-        try:
-            if had_output := self._files.exists(self._path):
-                claim.confirm()
-                self._files.rename(self._path, replaced)
-            if staged:
-                self._move_in(staged, replaced if had_output else None, claim)
-            is_done = True
-        finally:
-            claim.abandon()
-            if is_done or self._files.exists(self._path):
-                claim.release()
-        return replaced if had_output else None
+        return self._replace(staged, publication_label(), may_be_done=False)
+
+    def replace_once(self, staged: str, label: str) -> str | None:
+        """Like :meth:`replace`, but a further call with the same arguments only completes and reports the first."""
+        return self._replace(staged, label, may_be_done=True)
 
     def add(self, staged: str, name: str) -> bool:
         """Move a file or folder into the output, unless that has one of this name already."""
@@ -82,6 +91,25 @@ class OutputPlace:
         if self._lease.intents():
             self._lease.acquire("", self._finish).release()
 
+    def _replace(self, staged: str | None, label: str, may_be_done: bool) -> str | None:
+        move = _Move(staged and staged.removeprefix(f"{self._root}/"), f"_replaced/{self._name}/{label}")
+        replaced, is_done = f"{self._root}/{move.replaced}", False
+        claim = self._lease.acquire(json.dumps(move), self._finish)
+        try:
+            if is_done := may_be_done and not self._files.exists(staged):
+                return replaced if self._files.exists(replaced) else None
+            if had_output := self._files.exists(self._path):
+                claim.confirm()
+                self._files.rename(self._path, replaced)
+            if staged:
+                self._move_in(staged, replaced if had_output else None, claim)
+            is_done = True
+        finally:
+            claim.abandon()
+            if is_done or self._files.exists(self._path):
+                claim.release()
+        return replaced if had_output else None
+
     def _move_in(self, staged: str, replaced: str | None, claim: Claim) -> None:
         claim.confirm()
         try:

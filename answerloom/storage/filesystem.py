@@ -2,11 +2,17 @@
 
 import re
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    n_files: int
+    n_folders: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``. It handles names and small markers, never records."""
 
@@ -41,6 +47,11 @@ class FileSystem:
     def size_in_bytes(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def count_below(self, folder: str) -> Contents:
+        """What a folder holds at any depth, without fetching a name."""
+        summary = self._hadoop.getContentSummary(self._path(folder))
+        return Contents(summary.getFileCount(), summary.getDirectoryCount() - 1)
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
@@ -127,9 +138,13 @@ def plain_path(path: str) -> str:
 
 def partition_names(files: FileSystem, folder: str) -> dict[str, str]:
     """Map each value that ``partitionBy`` wrote directly below ``folder`` to its own folder."""
-    found = {}
-    for entry in files.list_names(folder):
-        _, is_partition, escaped = entry.partition("=")
-        if is_partition:
-            found["" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)] = f"{folder}/{entry}"
-    return found
+    values = {entry: partition_value(entry) for entry in files.list_names(folder)}
+    return {value: f"{folder}/{entry}" for entry, value in values.items() if value is not None}
+
+
+def partition_value(entry: str) -> str | None:
+    """The value for which ``partitionBy`` made a folder of this name; null for any other name."""
+    _, is_partition, escaped = entry.partition("=")
+    if not is_partition:
+        return None
+    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)

@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 
-from answerloom.storage.filesystem import FileSystem, OwnPath
+from answerloom.storage.filesystem import OwnPath
+from answerloom.storage.task_folders import Folders, OwnFile
 
 LEASE_SECONDS = 120.0
 
@@ -27,7 +28,7 @@ class LeaseLost(OSError):
 class Lease:
     """The right to change one thing. Nobody removes another's claim; a dead one is marked as ended."""
 
-    def __init__(self, files: FileSystem, folder: str, seconds: float = LEASE_SECONDS):
+    def __init__(self, files: Folders, folder: str, seconds: float = LEASE_SECONDS):
         self._files, self._folder, self._seconds = files, folder, seconds
 
     def acquire(self, intent: str, finish: Callable[[str], None]) -> "Claim":
@@ -69,7 +70,7 @@ class Lease:
         """Empty if the claim has just been withdrawn."""
         try:
             return self._files.read_text(path)
-        except Py4JJavaError:
+        except (Py4JJavaError, OSError):
             if self._files.exists(path):
                 raise
             return ""
@@ -78,7 +79,7 @@ class Lease:
 class Claim:
     """A held lease, which a thread renews until it is released or abandoned."""
 
-    def __init__(self, files: FileSystem, own: OwnPath, seconds: float):
+    def __init__(self, files: Folders, own: OwnPath | OwnFile, seconds: float):
         self._files, self._own, self._is_over = files, own, threading.Event()
         self._renewing = threading.Thread(target=self._renew, args=(seconds / 4,), daemon=True)
         self._renewing.start()

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerloom.session import is_single_machine
 from answerloom.storage.filesystem import FileSystem, literal_path, unique_name
@@ -71,3 +72,25 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     table, measured = materialize_measured(rows, label, n_rows=F.count("*"))
     return table, measured["n_rows"]
+
+
+class GrowingTable:
+    """A scratch table to which jobs add parts side by side. However many parts it has, it is read by one scan."""
+
+    PART = "scratch_part"
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._root = spark, scratch_path(spark, label)
+        FileSystem(spark, self._root).make_folder(self._root)
+
+    def add(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Store rows of any columns. Returns the name of their part, and the rows as read from it."""
+        part = unique_name("rows")
+        path = f"{self._root}/{self.PART}={part}"
+        rows.write.parquet(path)
+        return part, self._spark.read.schema(rows.schema).parquet(literal_path(path))
+
+    def read(self, columns: StructType) -> DataFrame:
+        """These columns of all parts so far, null where a part lacks one, and last each row's ``PART``."""
+        schema = StructType([*columns]).add(self.PART, "string")
+        return self._spark.read.schema(schema).parquet(literal_path(self._root))

@@ -6,16 +6,18 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from answerloom import GenerationJob, JobError, OutputFolder, Source, cli, preset_job, run_job
 from answerloom.backends.stand_ins import DigestModel, FailingModel
 from answerloom.operators.prompts import text_of
+from answerloom.plans import job_table
 from answerloom.plans.chunks import RunStopped
 from answerloom.plans.hand_over import export_pairs, generate_and_hand_over
 from answerloom.plans.incremental import add_new_texts, refresh_from_source
-from answerloom.plans.job_table import run_jobs
+from answerloom.plans.job_table import kept_answers, run_jobs, store_reports
 from answerloom.plans.resumable import chunk_count, run_resumable
 from answerloom.plans.reuse import run_once_per_text
 from answerloom.plans.sweeps import chain_generations, sweep_templates
@@ -23,6 +25,7 @@ from answerloom.queries.jobs import run_configured_jobs
 from answerloom.session import local_table, task_slots
 from answerloom.sources import csv_contents
 from answerloom.sources.csv_contents import CsvFiles
+from answerloom.storage.scratch import GrowingTable
 from answerloom.storage.tables import VersionedTable
 from tests.support import (
     RecordingModel,
@@ -31,6 +34,7 @@ from tests.support import (
     job_descriptions,
     job_for,
     part_files,
+    plan_of,
     saved_lines,
     text_source,
     tuples,
@@ -370,6 +374,26 @@ def test_submitted_jobs_fail_alone_and_the_highest_run_stays(spark, tmp_path):
     assert [line["prompt"] for line in saved_lines(tmp_path / "experiment.jsonl")] == ["second a"]
 
 
+def test_the_answers_of_all_saved_runs_are_one_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job_table, "REPORTS_PER_PART", 2)
+    jobs = [(run_id, f"run{run_id}", f"{run_id} {{text}}") for run_id in range(3)]
+    ddl = "run_id long, experiment_name string, prompt_template string"
+    descriptions = job_descriptions(local_table(spark, jobs, ddl))
+    kept, prompts = GrowingTable(spark, "answers"), StructType.fromDDL("prompt string")
+    assert kept_answers(store_reports(spark, []), kept, prompts).collect() == []
+
+    def run(config):
+        result = GenerationJob(spark, config, DigestModel()).run_and_keep(kept, text_source(spark, ["a"]))
+        if config.experiment_name == "run1":
+            raise OSError("it fails after its answers were kept")
+        return result
+
+    reports = store_reports(spark, run_jobs(descriptions, str(tmp_path), run))
+    assert sorted(tuples(reports.select("run_id", "n_rows"))) == [(0, 1), (1, None), (2, 1)]
+    answers = kept_answers(reports, kept, prompts)
+    assert sorted(tuples(answers)) == [(0, "0 a"), (2, "2 a")] and "Union" not in plan_of(answers)
+
+
 def test_configured_jobs_return_exact_rows_although_one_fails(spark, tmp_path):
     address = "dataset_name string, subset_name string, split_name string"
     records = local_table(spark, [("d", "default", "train", 7, "")], f"{address}, record_id bigint, context string")
