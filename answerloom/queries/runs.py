@@ -110,6 +110,29 @@ QUALIFY row_number() OVER (PARTITION BY bundle_name, text ORDER BY file_id, reco
 """
 
 
+def run_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treat every CSV file as one user's upload, and save its answered texts as the experiment ``upload-<file_id>``.
+
+    Each keeps its own columns and is deduplicated on its own. A broken file is quarantined, and like one without
+    records gets an empty experiment. Returns the saved rows of all of them.
+    """
+    model = DigestModel()
+    # A model that sizes its tasks gets a small upload whole, which is thus saved as one file.
+    model.prompts_per_task = 50_000
+    uploads = read_table(spark, data_dir, "csv_files").withColumn("upload", F.format_string("upload-%d", "file_id"))
+    datasets = CsvFiles.parse(uploads, "file_id").as_bundles("upload", "text", keep=["file_id", "record_no"])
+    saved = stand_in_job(spark, "text", model).run_per_group(datasets, ["upload"], F.col("upload"))
+    return saved.read(spark).select("file_id", "record_no", "text", RESPONSE, PROMPT)
+
+
+ANSWERED_UPLOADS_SQL = f"""
+WITH records AS (SELECT file_id, record_no, {sql.csv_field("'text'")} AS text FROM {sql.CSV_RECORDS}),
+prompts AS (SELECT *, {sql.STANDARD} || coalesce(text, 'nan') AS prompt FROM records)
+SELECT * EXCLUDE (prompt), 'resp:' || md5(prompt) AS generated_response, prompt FROM prompts
+QUALIFY row_number() OVER (PARTITION BY file_id, text ORDER BY record_no) = 1
+"""
+
+
 def run_csv_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the documents as CSV, and run these files through the bulk runtime into CSV again.
 

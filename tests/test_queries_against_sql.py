@@ -11,6 +11,7 @@ WITH_SQL = [
     (runs.run_hub_preset, runs.HUB_PRESET_SQL),
     (runs.run_hub_all_splits, runs.HUB_ALL_SPLITS_SQL),
     (runs.run_bundle_api, runs.BUNDLE_API_SQL),
+    (runs.run_each_upload, runs.ANSWERED_UPLOADS_SQL),
     (runs.run_csv_to_csv, runs.CSV_TO_CSV_SQL),
     (runs.run_jsonl_quantized, runs.JSONL_QUANTIZED_SQL),
     (runs.run_json_to_json, runs.JSON_TO_JSON_SQL),
