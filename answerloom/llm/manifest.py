@@ -6,8 +6,9 @@ roots are the leaves of the next tier. Proofs then travel down the tiers, one pe
 unfolds them to one per row. Texts are hashed where they are read, and neither they nor the rows' proofs are shuffled.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from answerloom.columns import column
 from answerloom.llm.merkle_blocks import Block, Proof, fold, height_for
-from answerloom.operators.lookup import join_on_equal
+from answerloom.operators.lookup import join_lookup, join_on_equal
 from answerloom.operators.numbering import number_rows
-from answerloom.storage.filesystem import literal_path
+from answerloom.storage.filesystem import FileSystem, literal_path
 from answerloom.storage.scratch import materialize, materialize_counted, materialize_measured
 
+_FORMAT_FILE = "format.json"
 _PROOF = "array<struct<left: string, right: string>>"
 _BLOCKS = "source string, block long, height int, n_leaves int, nodes binary, digest string"
 _CHILDREN = f"source string, block long, subroot string, root string, above {_PROOF}"
@@ -46,6 +48,9 @@ class ManifestFormat:
     def block_size(self) -> int:
         return self.fanout**self.block_height
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     def leaves(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``source`` and ``digest``.
 
@@ -75,14 +80,33 @@ class Manifest:
     form: ManifestFormat
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, form: ManifestFormat = ManifestFormat()) -> "Manifest":
-        """Open what :meth:`save` wrote for a manifest of the same format."""
-        return cls(*(spark.read.parquet(literal_path(f"{path}/{part}")) for part in ("entries", "blocks")), form)
+    def load(cls, spark: SparkSession, path: str, form: ManifestFormat | None = None) -> "Manifest":
+        """Open what :meth:`save` wrote. A ``form`` that is given must be the saved one, or no proof would hold."""
+        files, described = FileSystem(spark, path), f"{path}/{_FORMAT_FILE}"
+        if files.exists(described):
+            saved = files.read_text(described)
+            if form and form.to_json() != saved:
+                raise ValueError(f"the manifest at {path} has the format {saved}, not {form.to_json()}")
+            form = form or ManifestFormat(**json.loads(saved))
+        tables = (spark.read.parquet(literal_path(f"{path}/{part}")) for part in ("entries", "blocks"))
+        return cls(*tables, form or ManifestFormat())
 
     def save(self, path: str) -> None:
         self.entries.write.parquet(f"{path}/entries")
+        FileSystem(self.entries.sparkSession, path).write_text(f"{path}/{_FORMAT_FILE}", self.form.to_json())
         self.blocks.write.parquet(f"{path}/blocks")
 
+    def excerpt(self, rows: DataFrame) -> "Manifest":
+        """The entries with the ids of these rows, and only the blocks that prove them, under the same root.
+
+        Whoever holds one shard of the dataset can thus be sent, and can check, just their part. Repeated and unknown
+        ids add nothing, and null selects the entries without an id.
+        """
+        ids = rows.select(column(self.form.id_column).cast("long").alias("doc_id")).distinct()
+        entries = materialize(join_lookup(self.entries, ids, ["doc_id"]), "excerpt")
+        needed = entries.select("source", self.form.block_of_position().alias("block")).distinct()
+        return Manifest(entries, join_lookup(self.blocks, needed, ["source", "block"]), self.form)
+
     def root(self) -> str | None:
         """The digest to publish. An empty dataset has none."""
         block = self.blocks.select("root").first()

@@ -110,3 +110,17 @@ def test_a_saved_manifest_finds_changed_missing_and_added_rows(spark, tmp_path):
     verdicts = sorted(tuples(manifest.verify(copy).select("doc_id", "folded_root", "verified")))
     assert verdicts == [(0, root, True), (1, fold(leaf_of(changed), proof), False), (2, None, False), (3, root, True)]
     assert sorted(tuples(manifest.unlisted(copy).select("doc_id"))) == [(1,), (9,)]
+
+
+def test_a_saved_excerpt_proves_one_shard_against_the_whole_root(spark, tmp_path):
+    form = ManifestFormat(fanout=2, block_height=2)
+    rows = [(id_, "web" if id_ < 20 else None, "en", 1, str(id_)) for id_ in range(24)] + [(None, "web", "en", 0, "")]
+    changed = (*rows[22][:-1], "changed")
+    shard = documents(spark, [rows[4], rows[4], changed, rows[-1], (99, "web", "en", 0, "unknown")], COLUMNS)
+    build_manifest(documents(spark, rows, COLUMNS), form).excerpt(shard).save(str(tmp_path))
+
+    excerpt = Manifest.load(spark, str(tmp_path))
+    assert (excerpt.root(), excerpt.blocks.count()) == (plain_manifest(rows, 2)[0][3], 3)
+    assert dict(tuples(excerpt.verify(shard).select("doc_id", "verified"))) == {4: True, 22: False, None: True}
+    with pytest.raises(ValueError, match="format"):
+        Manifest.load(spark, str(tmp_path), ManifestFormat())
