@@ -2,45 +2,87 @@
 
 A Spark row for every n-gram would cost several times the n-gram itself, in bytes and in time. A parcel holds one
 packed array per field, so that repetitive fields also compress well.
+
+The buckets grow in number with the input, and a batch of records would in the end be cut into parcels of one. So very
+many buckets are laid out in a square. A sender packs one parcel per row of it, for the relay in the sender's own
+column, and that relay joins the parcels of many senders and packs them anew for the buckets of its row.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from answerloom.llm.arrays import opens_run
 
+# Beyond this many buckets, the rows of a batch's parcels would cost more than a second shuffle of their records.
+MAX_DIRECT_BUCKETS = 1 << 14
+
+Fields = Mapping[str, DTypeLike]
+
 
 class Parcels:
     """The layout of one kind of record."""
 
     def __init__(self, **fields: DTypeLike):
         self._fields = fields
+        self._relayed = {"destination": np.int32, **fields}
 
     def shuffle(
         self, rows: DataFrame, send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], n_buckets: int
     ) -> GroupedData:
         """The parcels that ``send`` packs from the rows, grouped by bucket, each bucket in a task of its own."""
-        schema = ", ".join(["bucket int", *(f"{name} binary" for name in self._fields)])
-        return rows.mapInArrow(send, schema).repartitionById(n_buckets, F.col("bucket")).groupBy("bucket")
+        if width := _row_width(n_buckets):
+            n_relays = ceil(n_buckets / width) * width
+            rows = rows.mapInArrow(send, _schema(self._relayed)).repartitionById(n_relays, F.col("bucket"))
+            send = self._relay
+        parcels = rows.mapInArrow(send, _schema(self._fields))
+        return parcels.repartitionById(n_buckets, F.col("bucket")).groupBy("bucket")
 
     def pack(self, hashes: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
         """Deal records into buckets by their unsigned hashes, keeping their order."""
-        buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        firsts = np.flatnonzero(opens_run(buckets[order]))
-        parcels = {"bucket": buckets[order[firsts]].astype(np.int32)}
-        for (name, dtype), values in zip(self._fields.items(), columns, strict=True):
-            dealt = values.astype(dtype, copy=False)[order]
-            offsets = (np.append(firsts, len(order)) * dealt.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(dealt)]
-            parcels[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-        return pa.record_batch(parcels)
+        buckets = hashes % np.uint64(n_buckets)
+        if not (width := _row_width(n_buckets)):
+            return _wrap(buckets, self._fields, columns)
+        # A repeated task has the same number, and so sends every record the way it went before.
+        relays = buckets // width * width + TaskContext.get().partitionId() % width
+        return _wrap(relays, self._relayed, [buckets, *columns])
 
     def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
         """The records of all parcels, as one array per field."""
-        return [np.frombuffer(b"".join(parcels[name].to_pylist()), dtype) for name, dtype in self._fields.items()]
+        return _unwrap(parcels, self._fields)
+
+    def _relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, *columns = _unwrap(batch, self._relayed)
+            yield _wrap(buckets, self._fields, columns)
+
+
+def _row_width(n_buckets: int) -> int | None:
+    return isqrt(n_buckets - 1) + 1 if n_buckets > MAX_DIRECT_BUCKETS else None
+
+
+def _schema(fields: Fields) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
+
+
+def _wrap(buckets: np.ndarray, fields: Fields, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(opens_run(buckets[order]))
+    parcels = {"bucket": buckets[order[firsts]].astype(np.int32)}
+    for (name, dtype), values in zip(fields.items(), columns, strict=True):
+        dealt = values.astype(dtype, copy=False)[order]
+        offsets = (np.append(firsts, len(order)) * dealt.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(dealt)]
+        parcels[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return pa.record_batch(parcels)
+
+
+def _unwrap(parcels: pa.Table | pa.RecordBatch, fields: Fields) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(parcels[name].to_pylist()), dtype) for name, dtype in fields.items()]
