@@ -57,6 +57,7 @@ class Element:
 
     ``block`` is the block element around an inline one. An element ``is_marked`` if it has a role other than content,
     and ``marked`` is the nearest such one above it. The sizes count the characters of all blocks inside.
+    A hidden inline element ``hides_words``, which no verdict on their whole block could remove.
     """
 
     tag: str
@@ -70,6 +71,7 @@ class Element:
     is_marked: bool = False
     is_linked: bool = False
     is_unseen: bool = False
+    hides_words: bool = False
     n_chars: int = 0
     n_linked: int = 0
     holds_headline: bool = False
@@ -143,7 +145,7 @@ class _Tree:
             pass
 
     def add_text(self, text: str) -> None:
-        if self._top.is_unseen:
+        if self._top.is_unseen or self._top.hides_words:
             return
         self._pieces.append(text := _decoded(text))
         if text and not text.isspace():
@@ -198,6 +200,7 @@ def _child(parent: Element, tag: str, roles: int) -> Element:
         is_marked=bool(roles) and not is_content,
         is_linked=parent.is_linked or tag == "a",
         is_unseen=parent.is_unseen or tag in _UNSEEN,
+        hides_words=tag not in TAG_BITS and (parent.hides_words or bool(roles & ROLE_BITS["hidden"])),
         holds_headline=tag == "h1",
     )
 

@@ -45,6 +45,8 @@ class RandomLayout:
         self._words = [escape(word) for word in words] if len(words) > 8 else [self._name() for _ in range(60)]
         # The chances that a part is marked by a tag, by a class, and not at all.
         self._style = self._random.choice([(1, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 1), (2, 2, 1)])
+        # Many sites mark their frame and their article, but not what they put beside it.
+        self._unmarked = ("sidebar", "comments") * self._chance(0.25)
 
     def page(self) -> str:
         headline = self._text(2, 10)
@@ -59,21 +61,32 @@ class RandomLayout:
             f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{self._line('footer', 12)}</table>": 1,
             self._part(self._random.choice(["form", "sidebar", "menu"]), before + "".join(columns) + after, True): 1,
             columns[1]: 1,
+            self._flat_page(headline): 1,
         }
         (body,) = self._random.choices(list(frames), frames.values())
         title = self._random.choice([headline, f"{headline} | {self._text(1, 2)}", self._text(0, 4)])
         return f"<title>{title}</title><body>{self._nested(body)}</body>"
 
+    def _flat_page(self, headline: str) -> str:
+        """A page without containers, in which only their look and place tell the first and last lines from the rest."""
+        first, last = (self._random.choice(["p", "div", "center", usual]) for usual in ("center", "address"))
+        links = " | ".join(self._link(2) for _ in range(self._random.randint(2, 6)))
+        paragraphs = "".join(self._paragraph("p", 60) for _ in range(self._random.randint(1, 8)))
+        ending = f"<{last}>{self._random.choice(_PHRASES['footer'].split('|'))} {self._sentence(8)}</{last}>"
+        return f"<{first}>{links}</{first}><h1>{MAIN_MARK}{headline}</h1>{paragraphs}{ending * (last != 'p')}"
+
     def _article(self, headline: str) -> str:
         own = ((self._paragraph, 30), (self._subheading, 3), (self._list, 2), (self._table, 1), (self._inset, 3))
         foreign = (self._advert, self._sidebar, self._form, self._sharing, self._notice, self._hidden, self._menu)
         makers, weights = zip(*own, strict=True)
         tag, longest = self._random.choice(["p"] * 7 + ["div", "div", ""]), self._random.choice([12, 40, 90, 90])
-        parts = [self._paragraph(tag, longest)]
+        parts, interruptions = [self._paragraph(tag, longest)], self._random.choice([0.05] * 9 + [0.6])
+        wrapper = self._random.choice(["{}"] * 10 + ["<div>{}</div>", "<div><div>{}</div></div>"])
         for make in self._random.choices(makers, weights, k=self._random.choice([0, 1, 2, 4, 7, 12, 20])):
             parts.append(make(tag, longest) if make == self._paragraph else make())
-            if self._chance(0.08):
+            if self._chance(interruptions):
                 parts.append(self._random.choice(foreign)(marked=True))
+        parts = list(map(wrapper.format, parts))
         if self._chance(0.15):
             parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, len(parts), 3)]
         top = self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(MAIN_MARK + headline)
@@ -91,7 +104,10 @@ class RandomLayout:
         return f"<{tag}>{text}</{tag}>" if tag else f"{text}<hr>"
 
     def _subheading(self) -> str:
-        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 6), MAIN_MARK + self._text(1, 7))
+        return self._heading(MAIN_MARK + self._text(1, 7))
+
+    def _heading(self, inner: str) -> str:
+        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 6), inner)
 
     def _list(self) -> str:
         outer, inner = self._random.choice([("ul", ["li"]), ("ol", ["li"]), ("dl", ["dt", "dd"])])
@@ -122,10 +138,17 @@ class RandomLayout:
         return self._part("sharing", self._line("sharing", 3) * self._chance(0.4) + self._links("sharing", 1), marked)
 
     def _sidebar(self, marked: bool = False) -> str:
+        n_boxes = self._random.choice([1, 1, 1, 2, 3])
+        boxes = self._box() if n_boxes == 1 else "".join(f"<div>{self._box()}</div>" for _ in range(n_boxes))
+        return self._part("sidebar", boxes, marked)
+
+    def _box(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._style[2] == 0 else "div"])
-        teasers = (f"<{tag}><h4>{self._link(8)}</h4><p>{self._sentence(30)}</p></{tag}>" for _ in range(3))
-        body = self._random.choice(["".join(teasers), self._links("sidebar", 8), f"<p>{self._sentence(50)}</p>"])
-        return self._part("sidebar", f"<h3>{self._phrase('sidebar', 3)}</h3>" * self._chance(0.7) + body, marked)
+        has_links = self._chance(0.75)
+        teasers = (self._heading(self._link(8)) * has_links + f"<p>{self._sentence(30)}</p>" for _ in range(3))
+        listed = "".join(f"<{tag}>{teaser}</{tag}>" for teaser in teasers)
+        body = self._random.choice([listed, self._links("sidebar", 8), self._line("sidebar", 50)])
+        return self._heading(self._phrase("sidebar", 3)) * self._chance(0.7) + body
 
     def _comments(self, marked: bool = False) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._style[2] == 0 else "div"])
@@ -135,7 +158,7 @@ class RandomLayout:
             author = f"<div><b>{self._text(1, 2)}</b> {self._phrase('comments', 2)}</div>" * is_signed
             return f"<{tag}>{author}<p>{self._sentence(70)}</p></{tag}>"
 
-        heading = f"<h3>{self._phrase('comments', 2)}</h3>" * self._chance(0.7)
+        heading = self._heading(self._phrase("comments", 2)) * self._chance(0.7)
         thread = "".join(comment() for _ in range(self._random.choice([1, 2, 3, 5, 10])))
         return self._part("comments", heading + thread + self._some((self._form, 0.2)), marked)
 
@@ -157,7 +180,8 @@ class RandomLayout:
     def _part(self, role: str, inner: str, marked: bool = False, tag: str | None = None) -> str:
         """Wrap a part in the page's style. A part that only its marking can tell from the article always gets one."""
         tags, classes = (names.split() for names in _MARKINGS[role])
-        way = self._random.choices(["tag", "class", "class" if marked else "none"], self._style)[0]
+        style = (0, 0, 1) if role in self._unmarked else self._style
+        way = self._random.choices(["tag", "class", "class" if marked else "none"], style)[0]
         if role != "content" and way != "none" and self._chance(0.1):
             inner = f'<div class="content">{inner}</div>'
         if way == "tag" and tags:

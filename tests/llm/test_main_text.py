@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -13,6 +14,7 @@ from answerloom.queries.common import read_table
 from tests.compare import data_dir
 from tests.llm.corpus import documents
 from tests.llm.sample_pages import PAGES
+from tests.llm.site_pages import SITE_PAGES
 from tests.support import plan_of, tuples
 
 
@@ -46,8 +48,9 @@ def extract(spark, labeller, htmls, **options):
         ("<p title='a>b'>1 < 2 > 0</p></div></span><?xml ?><p>open <!-- to the end", ["1 < 2 > 0", "open"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<div><b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
+        ("<p>a<span hidden>x<b>y</b></span>b<i style='display: none'>z<p>c", ["ab", "c"]),
     ],
-    ids=["spacing", "not shown", "self-closing", "broken", "long numbers", "deep"],
+    ids=["spacing", "not shown", "self-closing", "broken", "long numbers", "deep", "hidden words"],
 )
 def test_pages_are_cut_into_blocks(html, texts):
     assert [block.text for block in read_blocks(html).blocks] == texts
@@ -90,6 +93,14 @@ def test_other_layouts_and_words_give_their_articles(spark, labeller):
     assert found == {name: "\n\n".join(blocks) for name, (_, blocks) in PAGES.items()}
 
 
+def test_blocks_of_common_site_layouts_are_labelled_well(spark, labeller):
+    texts = extract(spark, labeller, [html for html, _ in SITE_PAGES.values()])
+    found = Counter((name, block) for name, text in zip(SITE_PAGES, texts) for block in text.split("\n\n"))
+    wanted = Counter((name, block) for name, (_, blocks) in SITE_PAGES.items() for block in blocks)
+    assert (wanted - found).total() <= 0.05 * wanted.total(), wanted - found
+    assert (found - wanted).total() <= 0.05 * found.total(), found - wanted
+
+
 def test_null_empty_repeated_and_very_long_pages(spark, labeller):
     blocks = [f"Paragraph {number} of a made-up report." for number in range(20_000)] + ["word " * 200_000 + "end"]
     long = f"<nav><a>Start</a></nav><article><p>{'<p>'.join(blocks)}</article><footer>Imprint</footer>"
