@@ -1,28 +1,29 @@
 """Exact top-k search by inner product, with the no-random-access algorithm (Fagin, Lotem and Naor, 2003).
 
-The candidates are dealt into shards, and each shard meets each block of queries in one task. There every dimension
-is a sorted list, which a query reads from the top or the bottom according to the sign of its own component. What
-has been read gives each candidate a lower bound, and the last values read give it an upper bound. A query stops as
-soon as no outsider's upper bound reaches its k-th lower bound, and only its winners' scores are then completed.
-Each shard passes on k rows per query.
+The candidates are dealt into shards, and a few shards meet each block of queries in one task. In a shard every
+dimension is a sorted list, which a query reads from the top or the bottom according to the sign of its own component.
+Each entry read is added to its candidate's sums, once. Those give the candidate a lower bound, and with the last values
+read an upper bound. A query stops as soon as no outsider's upper bound reaches its k-th lower bound, and only its
+winners' scores are then completed. It takes its k-th score along to the next shard, where it can stop sooner. Each task
+passes on k rows per query.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Mapping
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerloom.llm.arrays import flattened, padded
 from answerloom.llm.vectors import ids_and_vectors, is_finite
+from answerloom.session import task_slots
 from answerloom.storage.scratch import materialize_counted
 
+MAX_SHARDS_PER_TASK = 8
+
 _LONG = np.iinfo(np.int64)
-_EXACT_IN_DOUBLE = 1 << 53
-# Bounds are held for this many queries at a time, so a block can be large and a shard travels to few of them.
-_QUERIES_PER_READING = 256
 
 
 def top_k_search(
@@ -49,96 +50,143 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, n_blocks = _quantized(queries, id_column, vector_column, scale, "block", queries_per_block)
-    candidates, n_shards = _quantized(candidates, id_column, vector_column, scale, "shard", rows_per_shard)
+    queries, n_queries = _quantized(queries, id_column, vector_column, scale)
+    candidates, n_candidates = _quantized(candidates, id_column, vector_column, scale)
+    n_blocks, n_shards = ceil(n_queries / queries_per_block) or 1, ceil(n_candidates / rows_per_shard) or 1
+    n_stacks = max(ceil(n_shards / MAX_SHARDS_PER_TASK), min(n_shards, task_slots(queries.sparkSession) // n_blocks))
+
+    def search(block: pa.Table, stack: pa.Table) -> pa.Table:
+        stack, n_own = stack.sort_by("id"), ceil(len(stack) / rows_per_shard) or 1
+        shards = (stack[len(stack) * at // n_own : len(stack) * (at + 1) // n_own] for at in range(n_own))
+        return _search_in_turn(block, shards, k, exclude_own)
+
+    blocks = queries.withColumns({"block": _one_of(n_blocks), "stack": _each_of(n_stacks)})
+    stacks = candidates.withColumns({"block": _each_of(n_blocks), "stack": _one_of(n_stacks)})
+    meetings = blocks.groupBy("block", "stack").cogroup(stacks.groupBy("block", "stack"))
+    best_of_stacks = meetings.applyInArrow(search, "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best_of_stacks.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
+
+def _search_in_turn(block: pa.Table, shards: Iterable[pa.Table], k: int, exclude_own: bool) -> pa.Table:
+    """The shards ascend by id, so a later candidate that only equals a query's k-th score loses the tie."""
+    query_ids, to_beat = block["id"].to_numpy(), {}
+    best = np.zeros((3, 0), np.int64)
+    for shard in shards:
+        ids = shard["id"].to_numpy()
         vectors = padded(*flattened(pa.concat_tables([side.select(["vector"]) for side in (block, shard)])["vector"]))
         allowed = (query_ids[:, None] != ids) | (not exclude_own)
-        asking, found, scores = no_random_access(vectors[: len(block)], vectors[len(block) :], allowed, k)
-        return pa.table({"query_id": query_ids[asking], "vec_id": ids[found], "score": scores})
-
-    blocks = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    shards = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    meetings = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
-    best_of_shards = meetings.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        asking, found, scores = no_random_access(vectors[: len(block)], vectors[len(block) :], allowed, k, to_beat)
+        asking, found_ids, scores = best = np.concatenate([best, [asking, ids[found], scores]], axis=1)
+        asking, found_ids, scores = best = best[:, np.lexsort((found_ids, ~scores, asking))]
+        places = np.arange(len(asking)) - np.searchsorted(asking, asking)
+        to_beat = dict(zip(asking[places == k - 1].tolist(), scores[places == k - 1].tolist(), strict=True))
+        best = best[:, places < k]
+    return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
 def no_random_access(
-    queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int
+    queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int, to_beat: Mapping[int, int] | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and score of each query's ``k`` best ``allowed`` candidates. Ties go to the earlier one."""
-    largest = (max(-int(side.min(initial=0)), int(side.max(initial=0))) for side in (queries, vectors))
-    fits = (2 * next(largest) * next(largest) * vectors.shape[1] + 1) * len(vectors) < _EXACT_IN_DOUBLE
-    queries, vectors = (side.astype(np.float64 if fits else object) for side in (queries, vectors))
-    contenders = allowed.copy()
-    lists = SortedLists(vectors)
-    for start in range(0, len(queries), _QUERIES_PER_READING):
-        together = slice(start, start + _QUERIES_PER_READING)
-        _rule_out(queries[together], lists, contenders[together], k)
-    asking, found = np.nonzero(contenders)
-    scores = (queries[asking] * vectors[found]).sum(axis=1)
-    return asking, found, scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-
-
-def _rule_out(queries: np.ndarray, lists: "SortedLists", contenders: np.ndarray, k: int) -> None:
-    """Read the lists from the top and strike out ``contenders``, until each query has at most ``k`` left."""
-    lists.rewind()
-    n_rows = contenders.shape[1]
-    while len(undecided := np.flatnonzero(contenders.sum(axis=1) > k)):
+    """Query, candidate and score of each query's ``k`` best ``allowed`` candidates. Ties go to the earlier one.
+
+    Where ``to_beat`` holds a score for a query, candidates that cannot exceed it may be left out.
+    """
+    lists, winners = SortedLists(vectors, _magnitude(queries)), [np.zeros((3, 0), np.int64)]
+    for number, query in enumerate(queries.astype(lists.dtype)):
+        lists.begin(query)
+        rows = _contenders(lists, np.flatnonzero(allowed[number]), k, to_beat.get(number) if to_beat else None)
+        scores = (vectors[rows].astype(lists.dtype) @ query).clip(_LONG.min, _LONG.max).astype(np.int64)
+        winners.append(np.stack([np.full(len(rows), number), rows, scores]))
+    return tuple(np.concatenate(winners, axis=1))
+
+
+def _contenders(lists: "SortedLists", rows: np.ndarray, k: int, to_beat: int | None) -> np.ndarray:
+    """Read on and strike out ``rows``, until at most ``k`` are left."""
+    while len(rows) > k:
         lists.read_on()
-        open_rows = np.flatnonzero(contenders[undecided].any(axis=0))
-        cells = np.ix_(undecided, open_rows)
-        # Folding the position into the bounds makes them all distinct, which settles ties.
-        lower, upper = (bound * n_rows - open_rows for bound in lists.bounds(queries[undecided], open_rows))
-        lower[~contenders[cells]] = -np.inf
-        contenders[cells] &= upper >= np.partition(lower, -k, axis=1)[:, [-k]]
+        lower, upper = lists.bounds(rows)
+        if to_beat is not None and not (is_open := upper > to_beat).all():
+            rows, lower, upper = rows[is_open], lower[is_open], upper[is_open]
+        if len(rows) > k and lower.max() >= upper.min():
+            # Folding the position into the bounds makes them all distinct, which settles ties.
+            rows = rows[upper * lists.n_rows - rows >= np.partition(lower * lists.n_rows - rows, -k)[-k]]
+    return rows
 
 
 class SortedLists:
-    """Two descending lists per dimension, of the components and of their negatives, and what was read of them."""
+    """Two descending lists per dimension, of the components and of their negatives, and one query's reading of them.
 
-    def __init__(self, vectors: np.ndarray):
-        lists = np.concatenate([vectors.T, -vectors.T])
-        self._rows = np.argsort(-lists, axis=1)
-        self._values = np.take_along_axis(lists, self._rows, axis=1)
-        self.rewind()
+    The reading keeps two sums per candidate: of its weighted entries, and of their weights. They share one integer,
+    the weights in its low bits, so an entry costs one product and one addition. Entries count from the middle of their
+    list, which makes those of different lists comparable. Where 64 bits would not do, Python's integers are used.
+    """
 
-    def rewind(self) -> None:
-        """Forget what was read, so that other queries can read the lists without sorting them again."""
-        self._at_least = np.broadcast_to(self._values[:, -1:], self._values.shape).copy()
-        self._depths = _depths(self._values.shape[1])
-        self.depth = 0
+    def __init__(self, vectors: np.ndarray, largest_weight: int):
+        self.n_rows, n_dimensions = vectors.shape
+        self._weight_bits = (largest_weight * n_dimensions).bit_length()
+        largest_sum = (8 * _magnitude(vectors) + 1) << self._weight_bits
+        self.dtype = np.int64 if largest_sum * max(1 << self._weight_bits, self.n_rows) < _LONG.max else object
+        ascending = np.argsort(vectors.T, axis=1)
+        values = np.take_along_axis(vectors.T, ascending, axis=1).astype(self.dtype)
+        values = np.ascontiguousarray(np.concatenate([values[:, ::-1], -values]))
+        self._rows = np.ascontiguousarray(np.concatenate([ascending[:, ::-1], ascending]))
+        self._middles = values[:, self.n_rows // 2 :][:, :1].sum(axis=1)
+        self._entries = ((values - self._middles[:, None]) << self._weight_bits) + 1
+        self._stops = _depths(self.n_rows)
+
+    def begin(self, query: np.ndarray) -> None:
+        """Start at the top of the lists in which the query has a positive weight."""
+        weights = np.concatenate([query, -query])
+        self._own = np.flatnonzero(weights > 0)
+        self._weights = weights[self._own]
+        self._sums = np.zeros(self.n_rows, self.dtype)
+        self._depths, self.depth = iter(self._stops), 0
 
     def read_on(self) -> None:
-        """Read the next stretch of every list."""
+        """Add the next stretch of the query's lists to the sums."""
         stretch = slice(self.depth, depth := next(self._depths))
-        np.put_along_axis(self._at_least, self._rows[:, stretch], self._values[:, stretch], axis=1)
+        weighted = self._entries[self._own, stretch]
+        weighted *= self._weights[:, None]
+        np.add.at(self._sums, self._rows[self._own, stretch].ravel(), weighted.ravel())
         self.depth = depth
 
-    def bounds(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of the scores. An unread value lies between its list's end and the last one read."""
-        weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0)
-        at_least = self._at_least[:, rows]
-        return weights @ at_least, weights @ np.maximum(at_least, self._values[:, [self.depth - 1]])
+    def bounds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of the scores. An unread entry lies between its list's end and the last one read.
 
+        Of a candidate's unread lists only their total weight is known. They hold at most that weight times the highest
+        last entry, and at most what all the last entries hold less the least that those of the other lists do.
+        """
+        last, ends = (self._entries[self._own, at] >> self._weight_bits for at in (self.depth - 1, -1))
+        highest, lowest = (last.max(), last.min()) if len(last) else (0, 0)
+        sums = self._sums[rows]
+        known = (sums >> self._weight_bits) + self._weights @ self._middles[self._own]
+        read = sums & ((1 << self._weight_bits) - 1)
+        unread = self._weights.sum() - read
+        at_most = np.minimum(unread * highest, self._weights @ last - read * lowest)
+        return known + unread * ends.min(initial=0), known + at_most
 
-def _depths(n_rows: int) -> Iterator[int]:
+
+def _depths(n_rows: int) -> list[int]:
     """Where the bounds are looked at: early on, since skewed data stops there, and closer together near the end."""
     shares = (1 / 64, 1 / 8, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
-    return iter(sorted({ceil(share * n_rows) for share in shares}))
+    return sorted({ceil(share * n_rows) for share in shares})
+
 
+def _magnitude(vectors: np.ndarray) -> int:
+    return max(-int(vectors.min(initial=0)), int(vectors.max(initial=0)))
 
-def _quantized(
-    rows: DataFrame, id_column: str, vector_column: str, scale: int, part: str, rows_per_part: int
-) -> tuple[DataFrame, int]:
-    """The usable vectors as integers, dealt into parts by the hash of their ids, and the number of parts."""
+
+def _quantized(rows: DataFrame, id_column: str, vector_column: str, scale: int) -> tuple[DataFrame, int]:
+    """The usable vectors as integers, and their number."""
     usable = ids_and_vectors(rows, id_column, vector_column).where(is_finite(F.col("vector")))
     integers = F.transform("vector", lambda component: F.floor(component * scale))
-    stored, n_rows = materialize_counted(usable.select("id", integers.alias("vector")), "quantized")
-    n_parts = max(ceil(n_rows / rows_per_part), 1)
-    return stored.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")), n_parts
+    return materialize_counted(usable.select("id", integers.alias("vector")), "quantized")
+
+
+def _one_of(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
+
+
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))

@@ -38,6 +38,31 @@ def test_reading_stops_early_when_the_winners_lead_every_list(monkeypatch):
     assert found.tolist() == [997, 998, 999] and max(depths) < 20
 
 
+def test_the_bounds_hold_every_score_at_every_depth_and_meet_at_the_end():
+    generator = np.random.default_rng(0)
+    vectors = generator.integers(-50, 50, (200, 6)) * [1, 1, 9, 30, 0, 2] + [0, 500, -70, 0, 3, 0]
+    lists = SortedLists(vectors, 9)
+    for query in generator.integers(-9, 10, (30, 6)):
+        lists.begin(query)
+        while lists.depth < len(vectors):
+            lists.read_on()
+            lower, upper = lists.bounds(np.arange(len(vectors)))
+            assert (lower <= vectors @ query).all() and (vectors @ query <= upper).all()
+        np.testing.assert_array_equal(lower, upper)
+
+
+def test_a_score_from_earlier_shards_ends_the_reading_sooner_and_loses_no_better_row(monkeypatch):
+    depths, read_on = [], SortedLists.read_on
+    monkeypatch.setattr(SortedLists, "read_on", lambda lists: read_on(lists) or depths.append(lists.depth))
+    vectors = np.random.default_rng(0).normal(0, 100, (1000, 64)).astype(np.int64)
+    vectors[7] = 2 * vectors[0]
+    given = vectors[:1], vectors, np.ones((1, 1000), bool), 5
+    no_random_access(*given)
+    alone = depths[-1]
+    _, found, _ = no_random_access(*given, {0: int(vectors[0] @ vectors[0])})
+    assert 7 in found and depths[-1] <= 750 < alone
+
+
 def test_many_queries_read_the_same_lists_in_turn():
     generator = np.random.default_rng(0)
     asking, vectors = (generator.integers(-9, 9, (n_rows, 6)) for n_rows in (700, 300))
@@ -46,8 +71,8 @@ def test_many_queries_read_the_same_lists_in_turn():
     np.testing.assert_array_equal(found.reshape(700, 4), np.sort(best, axis=1))
 
 
-@pytest.mark.parametrize("k", [3, 500])
-def test_shards_and_blocks_together_give_the_brute_force_result(spark, k):
+@pytest.mark.parametrize(("k", "rows_per_shard"), [(3, 40), (500, 40), (3, 6), (9, 6)])
+def test_shards_and_blocks_together_give_the_brute_force_result(spark, k, rows_per_shard):
     generator = random.Random(0)
     usable = {id_ * 7 - 99: generator.choices([-0.5, -0.0004, 0.0, 0.25, 0.3], k=3) for id_ in range(120)}
     usable |= {1000: [], 1001: [0.5], 1002: [1e6, -1e6, 0.1, 0.2]}
@@ -58,7 +83,7 @@ def test_shards_and_blocks_together_give_the_brute_force_result(spark, k):
     for query in (id_ for id_ in usable if id_ > 600):
         scored = [(-sum(map(mul, integers[query], own)), id_) for id_, own in integers.items() if id_ != query]
         expected += [(query, rank, id_, -score) for rank, (score, id_) in enumerate(sorted(scored)[:k], start=1)]
-    found = top_k_search(table.where("vec_id > 600"), table, k, rows_per_shard=40, queries_per_block=2)
+    found = top_k_search(table.where("vec_id > 600"), table, k, rows_per_shard=rows_per_shard, queries_per_block=2)
     assert_same_rows(found.collect(), expected)
 
 
