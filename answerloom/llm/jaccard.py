@@ -8,7 +8,8 @@
 3. Each tile of a group stores one block of sets in a trie and walks it with the other. A pair counts only where
    its first common token is owned, so it is found exactly once. Tiles report link counts and a spanning forest.
 
-Equal sets are joined as one. Shingles and tokens are compared by their hashes.
+Equal sets are recognized by their digests before any shingle is shuffled, and are joined as one. Shingles, tokens and
+sets are compared by their hashes.
 """
 
 from collections.abc import Iterator
@@ -43,6 +44,9 @@ SETS_PER_GROUP = 256
 # broadcast with their counts, at 24 bytes each, and their postings are spread over all buckets.
 FREQUENT_IN_BATCH = 4
 MAX_FREQUENT_SHINGLES = 1 << 18
+# The sets whose copies hold the most shingles are broadcast, at 24 bytes however many copies one has, and only their
+# first document posts its shingles. Copies of any further sets post theirs in vain, which changes no result.
+MAX_COPIED_SETS = 1 << 19
 
 _POSTINGS = Parcels(shingle=np.int64, doc_id=np.int64)
 _TOKEN = ["token", "owner"]
@@ -57,6 +61,20 @@ class _Frequent(NamedTuple):
     owners: np.ndarray
 
 
+class _Copied(NamedTuple):
+    """Sets that several documents have, sorted by the high half of their digest, each with its first document."""
+
+    high: np.ndarray
+    low: np.ndarray
+    first_ids: np.ndarray
+
+    def are_surplus(self, ids: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        surplus, places = find_sorted(self.high, high)
+        listed = np.flatnonzero(surplus)
+        surplus[listed] = (self.low[places[listed]] == low[listed]) & (self.first_ids[places[listed]] != ids[listed])
+        return surplus
+
+
 def jaccard_classes(
     docs: DataFrame,
     *,
@@ -81,19 +99,15 @@ def jaccard_classes(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     docs = one_row_per_id(ids_and_texts(docs, id_column, text_column), "doc_id")
-    sizes, n_postings, frequent = _take_census(docs, shingle_words)
-    tokens = _shared_tokens(docs, shingle_words, n_postings, frequent)
-    candidates = materialize(_candidate_sets(sizes, tokens, similarity), "sets")
-    distinct = candidates.groupBy("copy_key").agg(
-        F.min("doc_id").alias("id"),
-        F.count("*").alias("n_copies"),
-        *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "weights", "owners", "prefix_owners")),
-    )
-    distinct, measured = materialize_measured(distinct, "distinct-sets", n_members=F.sum(F.size("prefix_owners")))
+    sizes, n_shingles, frequent = _take_census(docs, shingle_words)
+    distinct, copied, n_spared = _collapse_copies(sizes)
+    tokens = _shared_tokens(docs, shingle_words, n_shingles - n_spared, frequent, copied)
+    candidates = _candidate_sets(distinct, tokens, similarity)
+    candidates, measured = materialize_measured(candidates, "sets", n_members=F.sum(F.size("prefix_owners")))
     n_groups = ceil((measured["n_members"] or 1) / SETS_PER_GROUP)
-    findings = materialize(_join_in_tries(distinct, n_groups, similarity, sets_per_block), "findings")
-    linked = candidates.select("doc_id", "copy_key").join(link_classes(distinct, findings), "copy_key")
-    return sizes.join(linked, "doc_id", "left").select(
+    findings = materialize(_join_in_tries(candidates, n_groups, similarity, sets_per_block), "findings")
+    linked = link_classes(distinct, findings).where(F.col("n_links") > 0)
+    return sizes.join(linked, "copy_key", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -125,41 +139,65 @@ def _shingle_sets(batch: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray
     return distinct_per_text(shingles.view(np.int64), counts)
 
 
+def _digests(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Two sums over each set, which together take 128 bits."""
+    return [np.diff(offsets_of(terms)[offsets_of(sizes)]) for terms in (shingles, mix(shingles).view(np.int64))]
+
+
 def _take_census(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, int, _Frequent]:
-    """One pass without a shuffle of shingles: the size of each set, the sum of the sizes, and the frequent shingles."""
+    """One pass that shuffles no shingle: each set's size and digest, the sum of sizes, and the frequent shingles."""
+    names = ["shingle", "doc_id", "n", "high", "low"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids = batch["doc_id"].to_numpy()
             shingles, rows = _shingle_sets(batch, shingle_words)
             sizes = np.bincount(rows, minlength=len(ids))
-            yield pa.record_batch({"shingle": pa.nulls(len(ids), pa.int64()), "doc_id": ids, "n": sizes})
+            yield pa.record_batch([pa.nulls(len(ids), pa.int64()), ids, sizes, *_digests(shingles, sizes)], names)
 
             distinct, counts = np.unique(shingles, return_counts=True)
             often = counts >= FREQUENT_IN_BATCH
             is_frequent, places = find_sorted(distinct[often], shingles)
             owners = np.full(often.sum(), ids.max())
             np.minimum.at(owners, places[is_frequent], ids[rows[is_frequent]])
-            yield pa.record_batch({"shingle": distinct[often], "doc_id": owners, "n": counts[often]})
+            no_digest = pa.nulls(len(owners), pa.int64())
+            yield pa.record_batch([distinct[often], owners, counts[often], no_digest, no_digest], names)
 
     is_size = F.col("shingle").isNull()
-    tallies = docs.mapInArrow(tally, "shingle long, doc_id long, n long")
+    tallies = docs.mapInArrow(tally, ", ".join(f"{name} long" for name in names))
     tallies, measured = materialize_measured(tallies, "census", n_postings=F.sum(F.when(is_size, F.col("n"))))
     summed = tallies.where(~is_size).groupBy("shingle").agg(F.sum("n").alias("n_docs"), F.min("doc_id"))
     top = summed.orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT_SHINGLES).toArrow().sort_by("shingle")
-    sizes = tallies.where(is_size).select("doc_id", F.col("n").alias("n_shingles"))
+    copy_key = F.struct("high", "low").alias("copy_key")
+    sizes = tallies.where(is_size).select("doc_id", F.col("n").alias("n_shingles"), copy_key)
     return sizes, measured["n_postings"] or 0, _Frequent(*(values.to_numpy() for values in top.columns))
 
 
-def _shared_tokens(docs: DataFrame, shingle_words: int, n_postings: int, frequent: _Frequent) -> DataFrame:
+def _collapse_copies(sizes: DataFrame) -> tuple[DataFrame, _Copied, int]:
+    """The distinct sets that are not empty, the most copied of them, and how many shingles those copies hold."""
+    by_set = sizes.where(F.col("n_shingles") > 0).groupBy("copy_key", "n_shingles")
+    distinct = materialize(by_set.agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies")), "distinct-sets")
+    n_spared = ((F.col("n_copies") - 1) * F.col("n_shingles")).alias("n_spared")
+    copied = distinct.where(F.col("n_copies") > 1).select("copy_key.*", "id", n_spared)
+    top = copied.orderBy(F.desc("n_spared"), "id").limit(MAX_COPIED_SETS).toArrow().sort_by("high")
+    *described, spared = (values.to_numpy() for values in top.columns)
+    return distinct, _Copied(*described), int(spared.sum())
+
+
+def _shared_tokens(
+    docs: DataFrame, shingle_words: int, n_postings: int, frequent: _Frequent, copied: _Copied
+) -> DataFrame:
     """The tokens that each document shares with another, and how many shingles each stands for."""
     n_buckets = max(ceil(n_postings / SHINGLES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    known = docs.sparkSession.sparkContext.broadcast(tuple(frequent))
+    known, known_copies = (docs.sparkSession.sparkContext.broadcast(tuple(table)) for table in (frequent, copied))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
+            ids = batch["doc_id"].to_numpy()
             shingles, rows = _shingle_sets(batch, shingle_words)
-            ids = batch["doc_id"].to_numpy()[rows]
+            digests = _digests(shingles, np.bincount(rows, minlength=len(ids)))
+            posted = ~_Copied(*known_copies.value).are_surplus(ids, *digests)[rows]
+            shingles, ids = shingles[posted], ids[rows[posted]]
             salted, _ = find_sorted(_Frequent(*known.value).shingles, shingles)
             addresses = shingles.astype(np.uint64)
             addresses[salted] ^= mix(ids[salted])
@@ -198,21 +236,20 @@ def _tokens_of_bucket(shingles: np.ndarray, ids: np.ndarray, frequent: _Frequent
     return weighted.rename_columns({"count_all": "weight"})
 
 
-def _candidate_sets(sizes: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
+def _candidate_sets(distinct: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
     """The sets that share enough to have a partner: their ordered tokens, and the owners in their prefix."""
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("token"))
     tokens = tokens.withColumn("remaining", F.sum("weight").over(from_the_end))
     entries = F.sort_array(F.collect_list(F.struct(*_TOKEN, "weight", "remaining")))
     sets = tokens.groupBy("doc_id").agg(entries.alias("tokens"), F.sum("weight").alias("n_shared"))
-    sets = sets.join(sizes, "doc_id")
+    sets = sets.join(distinct, F.col("doc_id") == F.col("id"))
 
     needed = F.col("n_shingles") * similarity.numerator
     prefix = F.filter("tokens", lambda token: token["remaining"] * similarity.denominator >= needed)
-    contents = F.when(F.col("n_shared") == F.col("n_shingles"), F.md5(F.col("tokens.token").cast("string")))
     return sets.where(F.col("n_shared") * similarity.denominator >= needed).select(
-        "doc_id",
+        "id",
+        "n_copies",
         "n_shingles",
-        F.coalesce(contents, F.col("doc_id").cast("string")).alias("copy_key"),
         F.col("tokens.token").alias("tokens"),
         F.col("tokens.weight").cast("array<int>").alias("weights"),
         F.col("tokens.owner").alias("owners"),

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from answerloom.llm import jaccard, queries, set_trie
+from answerloom.llm import jaccard, parcels, queries, set_trie
 from answerloom.llm.jaccard import drop_near_duplicates, jaccard_classes
 from answerloom.llm.set_trie import SetTrie
 from tests.compare import assert_matches_sql, assert_same_rows, data_dir
@@ -76,6 +76,20 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, monkeypatch, n, t
     assert_same_rows(found.collect(), join_slowly(texts, n, Fraction(str(threshold))))
 
 
+@pytest.mark.parametrize(("max_copied_sets", "max_direct_buckets"), [(1000, 1000), (2, 1)])
+def test_listed_copies_post_nothing_and_others_change_nothing(spark, monkeypatch, max_copied_sets, max_direct_buckets):
+    monkeypatch.setattr(jaccard, "MAX_COPIED_SETS", max_copied_sets)
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", max_direct_buckets)
+    shared, shared_tokens = [], jaccard._shared_tokens
+    monkeypatch.setattr(jaccard, "_shared_tokens", lambda *given: shared.append(shared_tokens(*given)) or shared[0])
+    family = drifting_copies(random.Random(0), 40)
+    texts = dict(enumerate([*family, *family, None, "", *[family[0], family[0].replace(" ", "\n")] * 25]))
+    found = jaccard_classes(documents(spark, texts.items()))
+    assert_same_rows(found.collect(), join_slowly(texts, 5, Fraction(4, 5)))
+    last_posted = max(row.doc_id for row in shared[0].collect())
+    assert last_posted in (range(40) if max_copied_sets > 40 else range(40, 80))
+
+
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     kept = [(1, "a b"), (3, None), (4, None), (5, "c"), (None, "a b"), (None, "a b")]
     found = drop_near_duplicates(documents(spark, [*kept, (2, "A B"), (5, "c"), (5, "d")]))
