@@ -22,7 +22,8 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN = r"[^,\r\n]*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+CLOSED_FIELDS = rf"{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+"
 
 # One bit for each type that a field can have; a column has the types that all of its fields share.
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
@@ -34,12 +35,12 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a text, each without its line end. An unclosed quote runs to the end of the text."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a text that starts at the beginning of a field ends within a quoted one."""
-    return ~text.rlike(rf"\A{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z")
+    return ~text.rlike(rf"\A{CLOSED_FIELDS}\z")
 
 
 def split_fields(record: Column) -> Column:
@@ -50,10 +51,14 @@ def split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"({_PLAIN})', group) for group in (1, 2))
+    quote, doubled = F.lit('"'), F.lit('""')
+    # A field that ends with its closing quote needs no pattern. Cutting it as bytes also spares counting characters.
+    enclosed = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
+    is_enclosed = field.endswith(quote) & ~F.replace(enclosed, doubled).contains(quote)
     return (
-        F.when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
-        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+        F.when(~field.startswith(quote), field)
+        .when(is_enclosed, F.replace(enclosed, doubled, quote))
+        .otherwise(F.concat(F.replace(inside, doubled, quote), after))
     )
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from answerloom.functions import csv_text
 from answerloom.operators.lookup import join_lookup
 from answerloom.sources.csv_contents import HEADER_NO, CsvFiles, parse_contents
-from answerloom.sources.csv_pieces import cut_into_pieces, read_piece
+from answerloom.sources.csv_pieces import cut_into_pieces, examine_chunks, read_piece
 from answerloom.sources.file_table import FileTable, read_each
-from answerloom.sources.line_chunks import read_chunks
 from answerloom.sources.listing import find_files
 from answerloom.sources.packing import unpack
 from answerloom.storage.scratch import materialize_measured
@@ -45,7 +44,7 @@ def parse_files(
     is_large = F.col("size") > max_whole_file_bytes
     pieces, n_pieces = files.rows.where(~is_large).withColumn("n_before", F.lit(None).cast("long")), files.n_files
     if files.largest > max_whole_file_bytes:
-        pieces = pieces.unionByName(cut_into_pieces(read_chunks(files, is_large, piece_bytes)), True)
+        pieces = pieces.unionByName(cut_into_pieces(examine_chunks(files, is_large, piece_bytes)), True)
         n_pieces += files.n_bytes // piece_bytes
     read = read_each(files.deal(pieces, n_pieces), read_piece, [*files.keys, "fault", "n_before"], "content binary")
     contents = read.withColumn("content", F.coalesce(F.col("content").cast("string"), F.lit("")))

@@ -7,23 +7,38 @@ task in whose chunk it began.
 """
 
 import codecs
+import re
+from bisect import bisect
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerloom.functions import csv_text
-from answerloom.sources.file_table import LOCATION
+from answerloom.sources.file_table import LOCATION, FileTable
+from answerloom.sources.line_chunks import map_chunks
 from answerloom.storage.task_files import Stretch
 
+_RECORD = re.compile(csv_text.RECORD.encode())
+_CLOSED_FIELDS = re.compile(csv_text.CLOSED_FIELDS.encode())
+_FINDINGS = {
+    **dict.fromkeys(["is_utf8", "opens", "stays_open"], "boolean"),
+    **dict.fromkeys(["n_if_outside", "n_if_inside", "leading_bytes", "continued_bytes"], "long"),
+}
+
+
+def examine_chunks(files: FileTable, chosen: Column, chunk_bytes: int) -> DataFrame:
+    """The chosen files' rows, once for each chunk: the byte ``split`` at which it begins, and its findings."""
+    return map_chunks(files, chosen, chunk_bytes, examine_chunk, ", ".join(map(" ".join, _FINDINGS.items())))
+
 
 def cut_into_pieces(chunks: DataFrame) -> DataFrame:
-    """Turn files' rows with a ``split`` and a ``text`` into rows for :func:`read_piece`.
+    """Turn the rows of :func:`examine_chunks` into rows for :func:`read_piece`.
 
     A piece runs from ``begin`` to ``end`` and follows ``n_before`` records. All but the first also need the bytes from
     ``header_begin`` to ``header_end``. A file that is seen to be broken gets a single row, with its ``fault``.
     """
-    file = chunks.drop("split", "text").columns
+    file = chunks.drop("split", *_FINDINGS).columns
     in_file = Window.partitionBy(*(name for name in file if name not in LOCATION)).orderBy("split")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -39,8 +54,7 @@ def cut_into_pieces(chunks: DataFrame) -> DataFrame:
     )
     is_first = F.row_number().over(in_file) == 1
     placed = (
-        _examine(chunks)
-        .withColumn("n_flips", F.count_if(opens & ~stays_open).over(so_far))
+        chunks.withColumn("n_flips", F.count_if(opens & ~stays_open).over(so_far))
         .withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + n_flips).bitwiseAND(1) == 1)
         .withColumn("n_begun", F.when(starts_open, F.col("n_if_inside")).otherwise(F.col("n_if_outside")))
         .withColumn("begin", F.col("split") + F.when(starts_open, F.col("continued_bytes")).otherwise(0))
@@ -70,18 +84,33 @@ def read_piece(opened: Stretch, piece: dict) -> Iterator[dict]:
     yield {"content": codecs.BOM_UTF8 + header + opened.between(piece["begin"], piece["end"])}
 
 
-def _examine(chunks: DataFrame) -> DataFrame:
-    """Replace each text by what it holds if it begins outside quotes, and if it begins inside."""
-    text, outside, inside = map(F.col, ("text", "outside", "inside"))
-    records = {"outside": csv_text.split_records(text), "inside": csv_text.split_records(F.concat(F.lit('"'), text))}
-    blank_bytes = F.octet_length(text) - F.octet_length(F.ltrim(text, F.lit("\r\n")))
+def examine_chunk(text: bytes) -> dict:
+    """What a chunk of lines holds if it begins outside quotes, and if it begins inside.
+
+    For each case: how many records begin in it, after how many bytes the first one ends, and whether it ends inside
+    quotes. Both readings agree from their first common record border on, so the second goes no further.
+    """
+    ends = [record.end() for record in _RECORD.finditer(text)]
+    opens = not _CLOSED_FIELDS.fullmatch(text, ends[-2] if len(ends) > 1 else 0)
+    quoted = b'"' + text
     findings = {
-        "opens": csv_text.ends_inside_quotes(F.try_element_at(outside, F.lit(-1))).eqNullSafe(True),
-        "stays_open": csv_text.ends_inside_quotes(F.try_element_at(inside, F.lit(-1))),
-        "n_if_outside": F.size(outside),
-        "n_if_inside": F.size(inside) - 1,
-        "leading_bytes": blank_bytes + F.octet_length(F.get(outside, 0)),
-        "continued_bytes": F.octet_length(F.get(inside, 0)) - 1,
-        "is_utf8": F.is_valid_utf8(text),
+        "is_utf8": _is_utf8(text),
+        "n_if_outside": len(ends),
+        "leading_bytes": ends[0] if ends else None,
+        "opens": opens,
+        "continued_bytes": _RECORD.match(quoted).end() - 1,
     }
-    return chunks.withColumns(records).withColumns(findings).drop("text", *records)
+    for n_begun, record in enumerate(_RECORD.finditer(quoted)):
+        end = record.end() - 1
+        n_passed = bisect(ends, end)
+        if n_passed and ends[n_passed - 1] == end < len(text):
+            return findings | {"n_if_inside": n_begun + len(ends) - n_passed, "stays_open": opens}
+    return findings | {"n_if_inside": n_begun, "stays_open": not _CLOSED_FIELDS.fullmatch(record[0])}
+
+
+def _is_utf8(text: bytes) -> bool:
+    try:
+        text.decode()
+    except UnicodeDecodeError:
+        return False
+    return True

@@ -2,7 +2,7 @@
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,14 @@ def read_chunks(files: FileTable, chosen: Column, chunk_bytes: int) -> DataFrame
 
     A chunk has the lines that start in its stretch of the file. A byte-order mark belongs to none.
     """
+    chunks = map_chunks(files, chosen, chunk_bytes, lambda text: {"text": text}, "text binary")
+    return chunks.withColumn("text", F.col("text").cast("string"))
+
+
+def map_chunks(
+    files: FileTable, chosen: Column, chunk_bytes: int, describe: Callable[[bytes], dict], ddl: str
+) -> DataFrame:
+    """Like :func:`read_chunks`, but a chunk stays in its task, which reports only the columns ``ddl`` about it."""
 
     def read(opened: Stretch, file: dict) -> Iterator[dict]:
         limit = file["split"] + chunk_bytes
@@ -26,12 +34,12 @@ def read_chunks(files: FileTable, chosen: Column, chunk_bytes: int) -> DataFrame
         if begin < limit:
             text = opened.between(begin, _next_line_start(opened, limit, opened.size))
             unmarked = text if begin else text.removeprefix(codecs.BOM_UTF8)
-            yield {"split": begin + len(text) - len(unmarked), "text": unmarked}
+            yield {"split": begin + len(text) - len(unmarked)} | describe(unmarked)
 
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes))
     stretches = files.rows.where(chosen).withColumn("split", F.explode(starts))
     dealt = files.deal(stretches, files.n_files + files.n_bytes // chunk_bytes)
-    return read_each(dealt, read, stretches.columns, "text binary").withColumn("text", F.col("text").cast("string"))
+    return read_each(dealt, read, stretches.columns, ddl)
 
 
 def _next_line_start(opened: Stretch, at: int, limit: int) -> int:

@@ -206,7 +206,8 @@ def test_a_large_file_with_cr_line_ends_is_shared_by_many_tasks(spark, tmp_path,
     monkeypatch.setattr(csv_files, "cut_into_pieces", lambda given: chunks.append(given) or cut_into_pieces(given))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         files = read_csv_files(spark, [str(tmp_path)], infer_types=False, max_whole_file_bytes=10, piece_bytes=200)
-        n_splits, longest = chunks[0].agg(F.count_distinct("split"), F.max(F.length("text"))).first()
+        splits = sorted({chunk.split for chunk in chunks[0].collect()})
+    n_splits, longest = len(splits), max(end - begin for begin, end in zip(splits, [*splits[1:], len(content)]))
     assert n_splits > 3 and longest < 300
     assert_read_as_expected(files, [content], lambda uri: 0)
 
