@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from answerloom.config import DatasetConfig
 from answerloom.sources.file_table import MISSING, FileTable
-from answerloom.sources.listing import check_paths, find_files
+from answerloom.sources.listing import check_paths, find_files, is_open_to_tasks
 from answerloom.sources.packing import list_members
+from answerloom.sources.staging import stage_listed
 from answerloom.storage.filesystem import FileSystem, literal_path
 from answerloom.storage.scratch import materialize
 
@@ -28,8 +29,10 @@ def locate_entries(entries: DataFrame, n_entries: int, dataset: DatasetConfig) -
 
 
 def _in_folder(entries: DataFrame, n_entries: int, folder: str) -> FileTable:
-    prefix = FileSystem(entries.sparkSession, folder).qualify(folder).removesuffix("/") + "/"
-    return check_paths(entries.withColumn("path", F.concat(F.lit(prefix), "file_name")), n_entries)
+    spark = entries.sparkSession
+    storage = FileSystem(spark, folder)
+    listed = entries.withColumn("path", F.concat(F.lit(storage.qualify(folder).removesuffix("/") + "/"), "file_name"))
+    return check_paths(listed, n_entries) if is_open_to_tasks(spark, folder) else stage_listed(listed, storage)
 
 
 def _in_archives(entries: DataFrame, dataset: DatasetConfig) -> FileTable:

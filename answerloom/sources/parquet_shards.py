@@ -13,6 +13,8 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, NullType, StructField, StructType
@@ -26,6 +28,7 @@ from answerloom.sources.file_table import map_files
 from answerloom.sources.listing import find_files, is_open_to_tasks
 from answerloom.sources.positions import relative_name
 from answerloom.sources.source import Source
+from answerloom.sources.staging import stage_footers
 from answerloom.storage.filesystem import FileSystem, literal_path, plain_path
 from answerloom.storage.task_files import TaskFiles
 
@@ -42,12 +45,15 @@ def load_shards(spark: SparkSession, path: str, id_columns: Sequence[str] = ())
     """Load a file, a folder or a glob pattern with all columns of all shards, as :func:`unite_schemas` types them.
 
     Without ``id_columns``, a row is identified and ordered by its shard's name and its place there. A shard without
-    a sound footer is rejected. Where only Spark can open the files, it merges them itself and widens no type.
+    a sound footer is rejected. Where only Spark can open the files, it merges them itself if it can; otherwise they are
+    read once more, for their footers.
     """
     storage, name = FileSystem(spark, path), relative_name(spark, path, F.col("_metadata.file_path"))
     place = name, F.col("_metadata.row_index")
-    if storage.is_file(plain_path(path)) or not is_open_to_tasks(spark, path):
-        return Source(identify(spark.read.parquet(path, mergeSchema=True), *(id_columns or place)))
+    if storage.is_file(plain_path(path)):
+        return Source(identify(spark.read.parquet(path), *(id_columns or place)))
+    if not is_open_to_tasks(spark, path) and (merged := _merged_by_spark(spark, path)) is not None:
+        return Source(identify(merged, *(id_columns or place)))
 
     runs = _runs_of_equal_footers(spark, path)
     examples = {run.fingerprint: run for run in runs if run.fingerprint}
@@ -69,16 +75,28 @@ def load_shards(spark: SparkSession, path: str, id_columns: Sequence[str] = ())
     return Source(identify(rows, *id_columns) if id_columns else rows, rejected=rejected)
 
 
+def _merged_by_spark(spark: SparkSession, path: str) -> DataFrame | None:
+    """One scan of all shards; null if their types differ or a footer is damaged."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error) or "CANNOT_READ_FILE_FOOTER" in str(error):
+            return None
+        raise
+
+
 def _runs_of_equal_footers(spark: SparkSession, path: str) -> list[Row]:
     """The first shard of each run with one ``fingerprint``, in name order. A damaged shard is a run without any."""
 
     def read(shards: Iterator[dict], storage: TaskFiles) -> Iterator[dict]:
         return _firsts(shard | _describe_footer(shard, storage) for shard in shards)
 
-    files = find_files(spark, path)
+    files = find_files(spark, path) if is_open_to_tasks(spark, path) else stage_footers(spark, path)
+    shards = files.rows if "original" in files.keys else files.rows.withColumn("original", F.col("path"))
     n_tasks = max(min(files.n_files // 16, task_slots(spark)), files.n_files // _FOOTERS_PER_TASK, 1)
-    in_order = files.rows.repartitionByRange(min(n_tasks, _MAX_TASKS), "file_name").sortWithinPartitions("file_name")
-    runs = map_files(in_order, read, ["file_name", "path"], _RUNS).orderBy("file_name").limit(MAX_CHANGES + 1).collect()
+    in_order = shards.repartitionByRange(min(n_tasks, _MAX_TASKS), "file_name").sortWithinPartitions("file_name")
+    changes = map_files(in_order, read, ["file_name", "original"], _RUNS)
+    runs = changes.orderBy("file_name").limit(MAX_CHANGES + 1).collect()
     if len(runs) > MAX_CHANGES:
         raise ValueError(f"the schema changes more than {MAX_CHANGES} times in {path}; load its datasets one by one")
     return list(_firsts(iter(runs)))
@@ -110,7 +128,7 @@ def _untyped(data_type: pa.DataType, names: list[str]) -> Iterator[list[str]]:
 
 
 def _schema_of(spark: SparkSession, run: Row) -> StructType:
-    schema = spark.read.parquet(literal_path(run.path)).schema
+    schema = spark.read.parquet(literal_path(run.original)).schema
     return _with_leaves(schema, lambda leaf, names: NullType() if names in run.untyped else leaf, [])
 
 
