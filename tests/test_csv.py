@@ -5,7 +5,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from answerloom import DatasetConfig
 from answerloom.columns import data_fields, spelling
