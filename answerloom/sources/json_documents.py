@@ -27,6 +27,8 @@ from answerloom.storage.task_files import Stretch
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
 BUFFER_BYTES = 1 << 20
+# Parsed records take many times the memory of their text, so only about this much text is parsed at a time.
+SLICE_BYTES = 256 << 10
 
 _RECORD = StructType().add("record_no", "long").add("fields", FIELDS)
 _DOCUMENT = StructType().add("layout", "string").add("reason", "string").add("records", ArrayType(_RECORD))
@@ -39,19 +41,31 @@ def parse_documents(documents: DataFrame, layouts: Collection[str] = NAMED_LAYOU
     A document without records gives one row without a ``record_no``. Its ``fields`` name the columns, if it has
     any, and ``reason`` says if it did not load.
     """
-    document_type = to_arrow_type(_DOCUMENT)
 
     @F.arrow_udf(_DOCUMENT)
-    def read_documents(contents: pa.Array) -> pa.Array:
-        parse = strict_parser()
-        # Converting each on its own keeps only one document's Python objects alive.
-        read = (read_document(parse, raw.as_py(), layouts) for raw in contents)
-        return pa.concat_arrays([pa.array([document], document_type) for document in read])
+    def read_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for contents in batches:
+            yield from read_in_slices(contents, layouts)
 
     parsed = documents.withColumn("content", read_documents(F.col("content").cast("binary")))
     return parsed.select("*", "content.layout", "content.reason", F.inline_outer("content.records")).drop("content")
 
 
+def read_in_slices(contents: pa.Array, layouts: Collection[str]) -> Iterator[pa.Array]:
+    """Parse the documents in order, and hand them on as soon as their texts add up to ``SLICE_BYTES``."""
+    parse, document_type = strict_parser(), to_arrow_type(_DOCUMENT)
+    documents, n_bytes = [], 0
+    for content in contents:
+        raw = content.as_py()
+        documents.append(read_document(parse, raw, layouts))
+        n_bytes += len(raw or b"")
+        if n_bytes >= SLICE_BYTES:
+            yield pa.array(documents, document_type)
+            documents, n_bytes = [], 0
+    if documents:
+        yield pa.array(documents, document_type)
+
+
 def load_documents(
     documents: DataFrame,
     id_column: str,

@@ -6,12 +6,15 @@ import random
 import tracemalloc
 from collections import deque
 
+import pyarrow as pa
 import pytest
 
 from answerloom.columns import data_fields
 from answerloom.functions.json_cursor import JsonCursor
-from answerloom.sources.json_documents import load_document_files
-from answerloom.sources.json_layouts import stream_document
+from answerloom.session import local_table
+from answerloom.sources import json_documents
+from answerloom.sources.json_documents import load_document_files, parse_documents
+from answerloom.sources.json_layouts import read_document, stream_document
 from tests.compare import assert_same_rows
 from tests.support import AWKWARD_TEXTS
 
@@ -59,3 +62,16 @@ def test_memory_does_not_grow_with_the_document(opening, element, closing, last_
     tracemalloc.stop()
     assert last_row.items() <= found.items() and peak < len(content) // 50
     assert (n_before == 0) == ("reason" in last_row)
+
+
+def test_parsed_documents_do_not_pile_up_in_a_task(spark, monkeypatch):
+    def read_and_measure(*arguments):
+        return read_document(*arguments) | {"reason": str(pa.total_allocated_bytes())}
+
+    monkeypatch.setattr(json_documents, "read_document", read_and_measure)
+    contents = [(number, json.dumps([{"n": number, "text": "word " * 1000}])) for number in range(2000)]
+    documents = local_table(spark, contents, "id bigint, content string").repartition(1)
+    parsed = parse_documents(documents).select("id", "fields.n.text", "reason").collect()
+    assert sorted(row[:2] for row in parsed) == [(number, str(number)) for number in range(2000)]
+    held = [int(row.reason) for row in parsed]
+    assert max(held) - min(held) < 2 << 20
