@@ -1,11 +1,13 @@
 """Answering prompts in a sliding window of chunks, each of which is committed on its own as soon as it ends.
 
 A slow chunk holds up no other, the requests in flight stay bounded, and however long a run is, a failure or a stop
-costs at most the calls of the chunks that were open.
+costs at most the calls of the chunks that were open. Chunks that are answered so quickly that starting and committing
+them would take most of the time are joined, as far as the job's ``max_unsaved_prompts`` leaves room.
 """
 
 import hashlib
 import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from math import ceil
@@ -30,7 +32,13 @@ log = logging.getLogger(__name__)
 MAX_OPEN_CHUNKS = 64
 # Where one chunk can fill the cluster, the next few take the slots that its early tasks leave.
 _CLUSTER_WIDE_CHUNKS = 4
+# Joined chunks should take no longer than this together, so those of a slow backend stay apart.
+JOINED_SECONDS = 30
+# For more folders than this, Spark would start a job only to list them.
+MAX_JOINED_CHUNKS = 32
 
+_ANSWERS = "answers-"
+_UP_TO = ".."
 _NO_PROMPTS = "columns"
 _PROMPTS = "prompts"
 _PUBLISHED = "published"
@@ -46,12 +54,16 @@ class RunAborted(RuntimeError):
 
 
 class ChunkWindow(NamedTuple):
-    """At most ``n_open`` chunks are under way, each with ``n_tasks`` tasks and up to ``chunk_size`` prompts."""
+    """At most ``n_open`` chunks are under way, each with ``n_tasks`` tasks and up to ``chunk_size`` prompts.
+
+    Up to ``max_joined`` quick chunks may take the place and the tasks of one.
+    """
 
     n_open: int
     n_tasks: int
     chunk_size: int
     call_size: int = 1
+    max_joined: int = 1
 
     @classmethod
     def of(cls, spark: SparkSession, backend: Backend, generation: GenerationConfig) -> "ChunkWindow":
@@ -61,12 +73,27 @@ class ChunkWindow(NamedTuple):
         n_open = max(min(n_open, unsaved // call_size), 1) if unsaved else n_open
         n_tasks = limit // n_open if limit else task_slots(spark)
         size = generation.prompts_per_chunk or n_tasks * (backend.prompts_per_task or USUAL_PROMPTS_PER_TASK)
-        return cls(n_open, n_tasks, max(min(size, unsaved // n_open) if unsaved else size, call_size), call_size)
+        size = max(min(size, unsaved // n_open) if unsaved else size, call_size)
+        room = unsaved // (n_open * size) if unsaved and not generation.prompts_per_chunk else 1
+        return cls(n_open, n_tasks, size, call_size, max(min(room, MAX_JOINED_CHUNKS), 1))
 
     def n_chunks(self, n_prompts: int) -> int:
         """A call is never cut, so each chunk leaves room for the end of its last."""
         return ceil(n_prompts / (self.chunk_size - self.call_size + 1))
 
+    def n_joined(self, seconds_per_chunk: float) -> int:
+        """How many chunks to answer and commit together at this pace."""
+        if seconds_per_chunk * self.max_joined <= JOINED_SECONDS:
+            return self.max_joined
+        return max(int(JOINED_SECONDS / seconds_per_chunk), 1)
+
+
+class _Place(NamedTuple):
+    """A free place in the window: the answers that it saved last, and how many chunks it takes next."""
+
+    previous: DataFrame | None = None
+    n_chunks: int = 1
+
 
 class ChunkedRun:
     """The prompts and the answers of one run, kept in a progress folder."""
@@ -99,10 +126,10 @@ class ChunkedRun:
     def answer(
         self,
         answer_chunk: Callable[[DataFrame, DataFrame | None], DataFrame],
-        n_open: int,
+        window: ChunkWindow,
         should_stop: Callable[[float], bool] = lambda share_begun: False,
     ) -> DataFrame:
-        """Answer the chunks that are not saved yet, ``n_open`` at a time, and return the answers of all.
+        """Answer the chunks that are not saved yet, a ``window`` at a time, and return the answers of all.
 
         ``answer_chunk`` gets a chunk's prompts, and the saved answers of the chunk whose place it takes. After a stop
         or a failure no further chunk begins, but those under way are still finished and saved.
@@ -110,26 +137,33 @@ class ChunkedRun:
         committed = self.log.committed()
         schema = self.log.read(committed[_NO_PROMPTS]).schema
         folders = partition_names(self._files, committed[_PROMPTS]) or {"none": committed[_NO_PROMPTS]}
-        chunks = {f"answers-{number}": folder for number, folder in folders.items()}
-        waiting = sorted(chunks.keys() - committed.keys(), reverse=True)
+        chunks = sorted(folders)
+        waiting = sorted(set(range(len(chunks))).difference(*self._saved(chunks).values()), reverse=True)
 
-        def save(key: str, previous: DataFrame | None) -> DataFrame:
-            return self._commit(key, answer_chunk(self.log.read(chunks[key], schema=schema), previous))
+        def save(own: list[str], previous: DataFrame | None) -> _Place:
+            began, key = time.monotonic(), _ANSWERS + own[0] + (_UP_TO + own[-1] if len(own) > 1 else "")
+            saved = self._commit(key, answer_chunk(self.log.read(*map(folders.get, own), schema=schema), previous))
+            return _Place(saved, window.n_joined((time.monotonic() - began) / len(own)))
 
-        with ThreadPoolExecutor(n_open) as pool:
+        with ThreadPoolExecutor(window.n_open) as pool:
             under_way: set[Future] = set()
-            places: list[DataFrame | None] = [None] * n_open
+            places = [_Place()] * window.n_open
             while waiting:
                 ended, under_way = wait(under_way, 0 if places else None, FIRST_COMPLETED)
                 places += [chunk.result() for chunk in ended]
                 if should_stop(1 - len(waiting) / len(chunks)):
                     break
-                under_way.add(pool.submit(inheritable_thread_target(self._spark)(save), waiting.pop(), places.pop(0)))
+                previous, n_chunks = places.pop(0)
+                own = [chunks[at] for at in _pop_consecutive(waiting, n_chunks)]
+                under_way.add(pool.submit(inheritable_thread_target(self._spark)(save), own, previous))
             for chunk in under_way:
                 chunk.result()
         if waiting:
             raise RunStopped(f"{len(chunks) - len(waiting)} of {len(chunks)} chunks are saved in {self.folder}")
-        return self.log.read(*map(self.log.committed().get, chunks))
+        saved = self._saved(chunks)
+        if sum(map(len, saved.values())) != len(chunks):
+            raise RuntimeError(f"two runs at once have saved answers to the same chunks in {self.folder}")
+        return self.log.read(*saved)
 
     def is_published(self) -> bool:
         return _PUBLISHED in self.log.committed()
@@ -137,6 +171,15 @@ class ChunkedRun:
     def mark_published(self) -> None:
         self.log.commit(_PUBLISHED)
 
+    def _saved(self, chunks: list[str]) -> dict[str, range]:
+        """The folders of committed answers, each with the positions in ``chunks`` that it covers."""
+        position, saved = {chunk: at for at, chunk in enumerate(chunks)}, {}
+        for key, folder in self.log.committed().items():
+            if key.startswith(_ANSWERS):
+                first, _, last = key.removeprefix(_ANSWERS).partition(_UP_TO)
+                saved[folder] = range(position[first], position[last or first] + 1)
+        return saved
+
     def _commit(self, key: str, answered: DataFrame) -> DataFrame:
         abort, seen = F.col(ABORT) if ABORT in answered.columns else F.lit(None).cast("string"), Observation()
         answered = answered.observe(seen, F.min(abort).alias("abort")).drop(ABORT)
@@ -148,6 +191,13 @@ class ChunkedRun:
         return self.log.read(folder, schema=answered.schema)
 
 
+def _pop_consecutive(descending: list[int], most: int) -> list[int]:
+    taken = [descending.pop()]
+    while len(taken) < most and descending and descending[-1] == taken[-1] + 1:
+        taken.append(descending.pop())
+    return taken
+
+
 def fingerprint(settings: object) -> str:
     """A short name for settings, by which a later run recognizes the progress that it may continue."""
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]

@@ -287,7 +287,7 @@ class GenerationJob:
         run = ChunkedRun.unfinished_or_new(self.spark, runs)
         if not run.is_planned():
             run.plan(prompts, n_prompts, self.window.n_chunks(n_prompts))
-        answered = run.answer(self.answer_chunk, self.window.n_open)
+        answered = run.answer(self.answer_chunk, self.window)
         self._unpublished.append(run)
         return answered
 

@@ -61,7 +61,7 @@ def run_resumable(
         answered = job.answer_chunk(chunk, previous)
         return with_detail(answered, "attempt", F.lit(attempt)) if record_attempts else answered
 
-    output = job.publish(run.answer(answer, job.window.n_open, should_stop))
+    output = job.publish(run.answer(answer, job.window, should_stop))
     run.mark_published()
     return output
 

@@ -61,7 +61,8 @@ def run_endpoint_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         return stand_in_job(spark, "instruction", endpoint, output_dir=output_dir, **settings)
 
     try:
-        failing = job(outage_after=n_prompts - n_unsaved, n_more=n_unsaved // (4 * n_tasks))
+        # The outage must begin within one chunk, as no session may live longer.
+        failing = job(outage_after=n_prompts - n_unsaved, n_more=job().window.chunk_size // 4)
         run_resumable(failing, progress_dir, source, record_attempts=True)
     except RunAborted as error:
         log.warning("the first run was aborted: %s", error)

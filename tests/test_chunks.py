@@ -1,12 +1,15 @@
 import json
 import time
+from functools import partial
 from itertools import accumulate
 
 import pytest
 
 from answerloom import GenerationConfig
 from answerloom.backends.stand_ins import SteadySession, stand_in_endpoint
-from answerloom.plans.chunks import MAX_OPEN_CHUNKS, ChunkWindow, RunAborted
+from answerloom.plans.chunks import JOINED_SECONDS, MAX_OPEN_CHUNKS, ChunkWindow, RunAborted
+from answerloom.queries import recovery
+from answerloom.session import local_table
 from tests.support import Journal, answer, job_for, text_source, tuples
 
 TEXTS = [f"text {number}" for number in range(36)]
@@ -82,3 +85,36 @@ def test_the_window_keeps_within_both_limits(spark, max_tasks, unsaved):
     assert 1 <= window.n_open * window.chunk_size <= unsaved and window.n_open <= MAX_OPEN_CHUNKS
     assert window.chunk_size <= 5000 * window.n_tasks
     assert not max_tasks or window.n_open * window.n_tasks <= max_tasks
+
+
+def test_quick_chunks_are_joined_within_the_unsaved_prompts_and_survive_a_restart(spark, tmp_path):
+    whole, failing, continuing = (Journal(tmp_path / name) for name in ("whole", "failing", "continuing"))
+    settings = {"generation": {"max_unsaved_prompts": 11}, "max_tasks": 1, "prompts_per_task": 2}
+    run(spark, tmp_path, lambda: NotingSession(whole), **settings)
+    sessions = sorted(whole.entries("session"), key=lambda session: session["opened"])
+    assert [len(session["prompts"]) for session in sessions] == [2, 10, 10, 10, 4]
+
+    lost = sessions[2]["prompts"]
+    with pytest.raises(RunAborted):
+        run(spark, tmp_path, lambda: NotingSession(failing, lost[5]), **settings)
+    run(spark, tmp_path, lambda: NotingSession(continuing), **settings)
+    assert sorted(asked(continuing)) == sorted(prompt for session in sessions[2:] for prompt in session["prompts"])
+
+
+def test_chunks_stay_apart_if_they_are_slow_or_the_job_allows_no_more(spark):
+    def window(**generation):
+        return ChunkWindow.of(spark, stand_in_endpoint(max_tasks=2), GenerationConfig(**generation))
+
+    roomy = window(max_unsaved_prompts=79_999)
+    assert [roomy.n_joined(JOINED_SECONDS * share) for share in (0, 0.25, 0.6, 100)] == [7, 4, 1, 1]
+    assert window().n_joined(0) == window(max_unsaved_prompts=79_999, prompts_per_chunk=10).n_joined(0) == 1
+
+
+def test_the_outage_also_aborts_a_run_of_many_small_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recovery, "stand_in_endpoint", partial(stand_in_endpoint, prompts_per_task=4))
+    records = [(number, f"text {number}") for number in range(400)]
+    table = local_table(spark, records, "record_id bigint, instruction string")
+    table.write.parquet(str(tmp_path / "hub_records.parquet"))
+    rows = recovery.run_endpoint_after_failure(spark, str(tmp_path)).collect()
+    assert len(rows) == 400 and 300 <= sum(row.saved_in == 1 for row in rows) < 400
+    assert 1 <= rows[0].n_sent_twice == sum(row.times_sent == 2 for row in rows) <= 40
