@@ -68,7 +68,7 @@ class GenerationConfig:
     sent but not yet saved. Prompts of more than ``max_prompt_tokens`` are quarantined instead of being sent; tokens are
     words unless ``tokenizer`` names the model's ``tokenizer.json``. Where a model takes one seed for a whole batch,
     ``record_batches`` saves each row's ``batch_id``, ``slot`` and ``batch_seed``. ``api`` holds the settings of
-    :class:`answerloom.backends.endpoint.Endpoint`.
+    :class:`answerloom.backends.endpoint.Endpoint`. With the ``compression`` ``gzip``, part files are saved packed.
     """
 
     type: str = "default"
@@ -76,6 +76,8 @@ class GenerationConfig:
     num_samples: int | None = None
     deduplicate: bool = True
     output_format: str = "jsonl"
+    # It changes no response, so it is no part of the description by which a run recognizes its progress.
+    compression: str | None = field(default=None, repr=False)
     ordered: bool = False
     save_intermediate: bool = False
     prompts_per_chunk: int | None = None

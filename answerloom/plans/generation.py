@@ -98,7 +98,7 @@ class GenerationJob:
         self.spark = spark
         self.config = config
         self.backend = backend or choose_backend(config)
-        self.outputs = OutputFolder(spark, config.output_dir)
+        self.outputs = OutputFolder(spark, config.output_dir, compression=config.generation.compression)
         self.window = ChunkWindow.of(spark, self.backend, config.generation)
         self.rejected_name = f"{config.experiment_name}.input"
         self._unpublished: list[ChunkedRun] = []

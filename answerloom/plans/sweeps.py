@@ -20,7 +20,10 @@ from answerloom.storage.scratch import materialize
 def sweep_templates(
     job: GenerationJob, templates: Mapping[str, str], source: Source | None = None
 ) -> dict[str, JobResult]:
-    """Run the job once per template, saving each as the experiment that its key names."""
+    """Run the job once per template, saving each as the experiment that its key names.
+
+    Each holds every text twice, in its column and in its prompt, so a large sweep should set ``compression``.
+    """
     configs = (
         replace(job.config, experiment_name=name, generation=replace(job.config.generation, prompt_template=template))
         for name, template in templates.items()

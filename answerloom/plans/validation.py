@@ -11,7 +11,7 @@ from answerloom.columns import MissingColumnError
 from answerloom.config import API, JobConfig, JobError
 from answerloom.functions.templates import split_template
 from answerloom.operators.sampling import check_limit
-from answerloom.sinks.formats import check_format
+from answerloom.sinks.formats import check_compression, check_format
 from answerloom.sources.loader import check_dataset
 
 
@@ -34,6 +34,7 @@ def check_job(
     if not own_backend:
         _check_model_type(config)
     _blame("output_format", check_format, config.generation.output_format)
+    _blame("compression", check_compression, config.generation.compression)
 
 
 def choose_backend(config: JobConfig, *, stand_in: bool = False) -> Model | Endpoint:

@@ -150,9 +150,13 @@ QUALIFY row_number() OVER (PARTITION BY text ORDER BY table_no, source_id) = 1
 
 
 def sweep_prompt_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the documents under three templates, as experiments that share the load and the deduplication."""
+    """Run the documents under three templates, as experiments that share the load and the deduplication.
+
+    Together they hold every text six times, so their JSON Lines are saved with gzip.
+    """
     templates = {"plain": "{text}", "standard": STANDARD_TEMPLATE, "detailed": DETAILED_TEMPLATE}
-    results = sweep_templates(stand_in_job(spark, "text"), templates, table_source(spark, data_dir, "documents"))
+    job = stand_in_job(spark, "text", compression="gzip")
+    results = sweep_templates(job, templates, table_source(spark, data_dir, "documents"))
     rows = labelled("experiment_name", {name: result.rows for name, result in results.items()})
     return rows.select("experiment_name", "doc_id", RESPONSE, PROMPT)
 

@@ -53,6 +53,9 @@ STANDARD_CSV = {
     "emptyValue": "",
 }
 
+# The writer's options for each compression. At its usual level, gzip would take most of a job's time.
+_PACKING = {None: {}, "gzip": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}}
+
 _NESTED_TYPES = (ArrayType, MapType, StructType)
 _UNFIT_FOR_JSON = (*TIME_TYPES, DoubleType, FloatType)
 _ALREADY_JSON = (RAW_JSON, JSON_MEMBERS)
@@ -64,7 +67,14 @@ def check_format(output_format: str) -> None:
         raise ValueError(f"output_format is {output_format!r}, but must be one of {', '.join(FORMATS)}")
 
 
-def write_records(rows: DataFrame, path: str, output_format: str, split_by: str | None = None) -> None:
+def check_compression(compression: str | None) -> None:
+    if compression not in list(_PACKING):
+        raise ValueError(f"compression is {compression!r}, but must be gzip or left out")
+
+
+def write_records(
+    rows: DataFrame, path: str, output_format: str, split_by: str | None = None, compression: str | None = None
+) -> None:
     """Write part files into a new folder; the column ``split_by`` instead becomes a subfolder per value."""
     check_format(output_format)
     schema = StructType([field for field in rows.schema if field.name != split_by])
@@ -73,19 +83,20 @@ def write_records(rows: DataFrame, path: str, output_format: str, split_by: str
     split = [] if split_by is None else [_SPLIT]
     if split:
         rows = rows.withColumnRenamed(split_by, _SPLIT).select(*map(quoted, schema.names), _SPLIT)
+    packing = _PACKING[compression]
     if output_format == "parquet":
-        rows.write.partitionBy(*split).parquet(path)
+        rows.write.partitionBy(*split).options(**packing).parquet(path)
     elif output_format == "csv":
         fields = _convert(rows, schema, _is_not_text, _to_csv_field).toDF(*map(spelling, schema), *split)
         # Unquoted, a lone empty field would be an empty line, which readers skip.
-        fields.write.partitionBy(*split).options(**STANDARD_CSV).csv(path, quoteAll=len(schema) == 1)
+        fields.write.partitionBy(*split).options(**STANDARD_CSV, **packing).csv(path, quoteAll=len(schema) == 1)
     elif output_format == "json":
-        write_arrays(_json_lines(rows, schema, split), path)
+        write_arrays(_json_lines(rows, schema, split), path, **packing)
     elif _suits_sparks_json(schema):
         values = _convert(rows, schema, _differs_in_json, _to_json_value)
-        values.write.partitionBy(*split).options(**LOSSLESS_JSON).json(path)
+        values.write.partitionBy(*split).options(**LOSSLESS_JSON, **packing).json(path)
     else:
-        _json_lines(rows, schema, split).write.partitionBy(*split).text(path)
+        _json_lines(rows, schema, split).write.partitionBy(*split).options(**packing).text(path)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], output_format: str, schema: StructType) -> DataFrame:

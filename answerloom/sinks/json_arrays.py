@@ -17,7 +17,7 @@ from answerloom.sinks.part_files import set_ending
 RECORDS_PER_FILE = 100_000
 
 
-def write_arrays(lines: DataFrame, path: str) -> None:
+def write_arrays(lines: DataFrame, path: str, **options: str) -> None:
     """Write a table of JSON objects. A second column, if there is one, becomes a subfolder per value."""
     per_file, split = RECORDS_PER_FILE, lines.columns[1:]
     keyed = lines.sortWithinPartitions(*split) if split else lines.withColumn("output", F.lit(""))
@@ -29,7 +29,7 @@ def write_arrays(lines: DataFrame, path: str) -> None:
     else:
         writer = framed.select("line").write
     # With its closing bracket a full array has one line more, and that is where Spark starts the next file.
-    writer.option("maxRecordsPerFile", per_file + 1).text(path)
+    writer.options(maxRecordsPerFile=per_file + 1, **options).text(path)
     set_ending(lines.sparkSession, [path], ".json")
 
 

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerloom.session import is_single_machine
-from answerloom.sinks.formats import FORMATS, check_format, common_columns, read_records, write_records
+from answerloom.sinks.formats import (
+    FORMATS,
+    check_compression,
+    check_format,
+    common_columns,
+    read_records,
+    write_records,
+)
 from answerloom.sinks.publication import SCHEMA_FILE, OutputPlace, PublishError, entry_name
 from answerloom.sinks.releases import publish_each
 from answerloom.storage.filesystem import FileSystem, partition_names
@@ -72,13 +79,20 @@ class OutputSet:
 
 
 class OutputFolder:
-    """Saves, lists and finds the experiments under ``root``. A writer that is silent for ``lease_seconds`` is dead."""
+    """Saves, lists and finds the experiments under ``root``. A writer that is silent for ``lease_seconds`` is dead.
 
-    def __init__(self, spark: SparkSession, root: str, lease_seconds: float = LEASE_SECONDS):
+    Part files are saved with the given ``compression``. Reading needs no such setting.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, lease_seconds: float = LEASE_SECONDS, compression: str | None = None
+    ):
+        check_compression(compression)
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
         self._lease_seconds = lease_seconds
+        self._compression = compression
         is_relative_and_local = not root.startswith(("/", "file:")) and self._files.qualify(root).startswith("file:")
         if is_relative_and_local and not is_single_machine(spark):
             raise ValueError(f"{root!r} is another folder on each machine; set output_dir to one that all share")
@@ -106,7 +120,7 @@ class OutputFolder:
         check_format(output_format)
         schema = rows.drop(name_column).schema
         with self._staging() as staging:
-            write_records(rows, f"{staging}/rows", output_format, split_by=name_column)
+            write_records(rows, f"{staging}/rows", output_format, name_column, self._compression)
             described = output_format, _schema_json(schema), self._lease_seconds
             listing = publish_each(self.spark, self.root, staging, *described, expected)
         log.info("saved experiments as %s in %s", output_format, self.root)
@@ -196,7 +210,8 @@ class OutputFolder:
     def _stage(self, rows: DataFrame, staging: str, output_format: str) -> tuple[str, int]:
         # Counted in the writing tasks, whose results Spark accepts once each, whatever it has to retry.
         written = Observation()
-        write_records(rows.observe(written, F.count("*").alias("n_rows")), f"{staging}/rows", output_format)
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        write_records(counted, f"{staging}/rows", output_format, compression=self._compression)
         n_rows = written.get["n_rows"]
         if n_rows or output_format != "json":
             return f"{staging}/rows", n_rows
