@@ -109,22 +109,31 @@ def read_records(spark: SparkSession, paths: Sequence[str], output_format: str,
     if output_format == "csv":
         texts = StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in schema])
         return _convert(reader.options(**STANDARD_CSV).csv(paths, texts), schema, _is_not_text, from_csv_field)
+    if output_format == "jsonl" and _suits_sparks_json(schema):
+        return _restore_times(reader.json(paths, _retype(schema, TIME_TYPES, LongType())), schema)
+    return parse_lines(reader.text(paths), output_format, schema)
+
+
+def named_lines(rows: DataFrame, name_column: str) -> DataFrame:
+    """Each row, without that column, as the line that :func:`write_records` would write, and beside it its name."""
+    return _json_lines(rows.withColumnRenamed(name_column, _SPLIT), rows.drop(name_column).schema, [_SPLIT])
+
+
+def parse_lines(lines: DataFrame, output_format: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_records`, from a table with each line of files of a JSON format as its ``value``."""
     raw = {field.name: spelling(field) for field in schema if field.dataType == RAW_JSON}
     written = _retype(schema, TIME_TYPES, LongType())
     for name in raw:
         written[name].dataType = StringType()
-    if output_format == "jsonl" and _suits_sparks_json(schema):
-        records = reader.json(paths, written)
-    else:
-        lines = array_records(reader.text(paths)) if output_format == "json" else reader.text(paths)
-        spelled = StructType([StructField(spelling(field), field.dataType) for field in written])
-        record = F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(written)
-        exact = json_values.object_fields(F.col("__line"), list(raw.values()))
-        values = {name: json_values.as_type(exact[key], RAW_JSON) for name, key in raw.items()}
-        records = lines.select(F.col("value").alias("__line"), F.inline(F.array(record))).select(
-            *(values.get(field.name, column(field.name)).alias(field.name, metadata=field.metadata) for field in schema)
-        )
-    return _convert(records, schema, lambda data_type: _holds(data_type, TIME_TYPES), _from_json_value)
+    lines = array_records(lines) if output_format == "json" else lines
+    spelled = StructType([StructField(spelling(field), field.dataType) for field in written])
+    record = F.from_json("value", spelled, {"mode": "FAILFAST"}).cast(written)
+    exact = json_values.object_fields(F.col("__line"), list(raw.values()))
+    values = {name: json_values.as_type(exact[key], RAW_JSON) for name, key in raw.items()}
+    records = lines.select(F.col("value").alias("__line"), F.inline(F.array(record))).select(
+        *(values.get(field.name, column(field.name)).alias(field.name, metadata=field.metadata) for field in schema)
+    )
+    return _restore_times(records, schema)
 
 
 def scan_without_columns(spark: SparkSession, paths: Sequence[str], output_format: str) -> DataFrame:
@@ -185,6 +194,10 @@ def _convert(
     return rows.select(*(converted.get(name, quoted(name)) for name in rows.columns)) if converted else rows
 
 
+def _restore_times(records: DataFrame, schema: StructType) -> DataFrame:
+    return _convert(records, schema, lambda data_type: _holds(data_type, TIME_TYPES), _from_json_value)
+
+
 def _is_not_text(data_type: DataType) -> bool:
     return not isinstance(data_type, StringType)
 

@@ -43,7 +43,7 @@ def _frame(batches: Iterator[pa.RecordBatch], per_file: int, fill_empty_file: bo
         return pa.record_batch({"line": lines, "output": pa.repeat(output, len(lines))})
 
     open_output, room = None, 0
-    for output, records in _runs(batches):
+    for output, records in output_runs(batches):
         while len(records):
             continues = output == open_output and room > 0
             if not continues:
@@ -61,7 +61,7 @@ def _frame(batches: Iterator[pa.RecordBatch], per_file: int, fill_empty_file: bo
         yield emit(pa.array(["[]"]), "")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+def output_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     """Stretches of consecutive records that belong to the same output."""
     for batch in batches:
         runs, start = pc.run_end_encode(batch[1]), 0

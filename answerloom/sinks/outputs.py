@@ -24,11 +24,14 @@ from answerloom.sinks.formats import (
     check_compression,
     check_format,
     common_columns,
+    named_lines,
+    parse_lines,
     read_records,
     write_records,
 )
+from answerloom.sinks.many_outputs import read_lines, write_lines
 from answerloom.sinks.publication import SCHEMA_FILE, OutputPlace, PublishError, entry_name
-from answerloom.sinks.releases import publish_each
+from answerloom.sinks.releases import is_work_for_tasks, publish_each
 from answerloom.storage.filesystem import FileSystem, partition_names
 from answerloom.storage.leases import LEASE_SECONDS
 
@@ -66,7 +69,7 @@ class OutputSet:
 
     @cached_property
     def outputs(self) -> list[Output]:
-        """Fetch the listing. Saving never does so; reading does, as Spark's readers take their paths as a list."""
+        """Fetch the listing. Saving never does so; reading does where it uses Spark's readers, which take a list."""
         outputs = []
         for name, replaced in self.listing.collect():
             path, kept = f"{self.root}/{entry_name(name, self.output_format)}", replaced and f"{self.root}/{replaced}"
@@ -75,6 +78,11 @@ class OutputSet:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All their rows, in one scan."""
+        names = self.listing.select("name")
+        if "json" in self.output_format and is_work_for_tasks(spark, self.root, names):
+            root = FileSystem(spark, self.root).qualify(self.root)
+            lines = read_lines(names, names.count(), root, self.output_format)
+            return parse_lines(lines, self.output_format, self.schema)
         return read_records(spark, [output.path for output in self.outputs], self.output_format, self.schema)
 
 
@@ -120,9 +128,13 @@ class OutputFolder:
         check_format(output_format)
         schema = rows.drop(name_column).schema
         with self._staging() as staging:
-            write_records(rows, f"{staging}/rows", output_format, name_column, self._compression)
+            folder, written = f"{staging}/rows", None
+            if output_format == "jsonl" and expected and is_work_for_tasks(self.spark, self.root, expected):
+                written = write_lines(named_lines(rows, name_column), self._files.qualify(folder), self._compression)
+            else:
+                write_records(rows, folder, output_format, name_column, self._compression)
             described = output_format, _schema_json(schema), self._lease_seconds
-            listing = publish_each(self.spark, self.root, staging, *described, expected)
+            listing = publish_each(self.spark, self.root, staging, *described, expected, written)
         log.info("saved experiments as %s in %s", output_format, self.root)
         return OutputSet(self.root, listing, output_format, common_columns(schema))
 

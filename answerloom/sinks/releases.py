@@ -2,7 +2,8 @@
 
 A few are published by the application itself. Many become a table: one task lists them, others give each its schema,
 and others again move each into place, under the same lease as any writer. A task of either step can be repeated. One
-that died between its two renames leaves its claim, by which its next attempt completes the move.
+that died between its two renames leaves its claim, by which its next attempt completes the move. What
+:mod:`answerloom.sinks.many_outputs` has written is a table already, and needs no listing.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,7 @@ from answerloom.sinks.publication import SCHEMA_FILE, OutputPlace, PublishError,
 from answerloom.sources.file_table import deal_files, map_files
 from answerloom.storage import task_folders
 from answerloom.storage.filesystem import FileSystem, partition_names, partition_value
-from answerloom.storage.scratch import materialize
+from answerloom.storage.scratch import materialize, materialize_counted
 from answerloom.storage.task_files import TaskFiles
 from answerloom.storage.task_folders import Folders, TaskFolders, tasks_can_move_folders
 
@@ -43,6 +44,14 @@ class Release:
             files.write_text(f"{staged}/{SCHEMA_FILE}", self.schema_json)
         return staged
 
+    def gather(self, files: TaskFolders, name: str, pieces: list[str] | None) -> str:
+        """Like :meth:`prepare`, after moving the files of all of an output's folders into the first."""
+        first, *others = pieces or [None]
+        for piece in others:
+            for part, _ in files.list_folder(piece):
+                files.move_file(f"{piece}/{part}", f"{first}/{part}")
+        return self.prepare(files, name, first)
+
     def publish(self, files: Folders, name: str, staged: str) -> str | None:
         """Returns where the earlier output is kept below ``root``, if there was one."""
         place = OutputPlace(files, f"{self.root}/{entry_name(name, self.output_format)}", self.lease_seconds)
@@ -50,6 +59,13 @@ class Release:
         return replaced and replaced.removeprefix(f"{self.root}/")
 
 
+def is_work_for_tasks(spark: SparkSession, root: str, names: DataFrame) -> bool:
+    """Whether a table of one column names more outputs than the application should handle, and tasks can do so."""
+    most = task_folders.MAX_HANDLED_DIRECTLY
+    can_move = tasks_can_move_folders(FileSystem(spark, root).qualify(root))
+    return can_move and names.distinct().limit(most + 1).count() > most
+
+
 def publish_each(
     spark: SparkSession,
     root: str,
@@ -58,9 +74,11 @@ def publish_each(
     schema_json: str | None,
     lease_seconds: float,
     expected: DataFrame | None,
+    written: DataFrame | None = None,
 ) -> DataFrame:
     """Publish each partition of ``{staging}/rows``, and an empty output for each further name in ``expected``.
 
+    If tasks have ``written`` the rows themselves, their table of ``name`` and ``pieces`` stands for the partitions.
     Returns a row per output, with its ``name`` and the path below ``root`` of the output that it ``replaced``.
     """
     files, most = FileSystem(spark, root), task_folders.MAX_HANDLED_DIRECTLY
@@ -69,6 +87,9 @@ def publish_each(
     # Spark writes the rows of a null name and of an empty one to the same partition.
     expected = expected and expected.toDF("name").fillna("").distinct()
     try:
+        if written:
+            outputs, n_outputs = materialize_counted(_with_expected(written, expected), "pieces")
+            return _release_each(outputs.withColumnRenamed("pieces", "staged"), n_outputs, release.gather, release)
         if not tasks_can_move_folders(release.root):
             return _publish_directly(spark, files, release, _fetch(expected))
         n_staged = files.count_below(f"{staging}/rows").n_folders
@@ -99,15 +120,22 @@ def _publish_in_tasks(spark: SparkSession, release: Release, expected: DataFrame
                 if (name := partition_value(entry)) is not None:
                     yield {"name": name, "staged": f"{folder['path']}/{entry}"}
 
-    def for_each(outputs: DataFrame, step: Callable[[Folders, str, str], str | None], result: str) -> DataFrame:
+    top = local_table(spark, [(f"{release.staging}/rows",)], "path string").coalesce(1)
+    # Each step is stored, so that a lost executor cannot make an earlier one look at folders that have moved since.
+    staged = materialize(map_files(top, list_partitions, [], _STAGED), "partitions")
+    return _release_each(_with_expected(staged, expected), n_outputs, release.prepare, release)
+
+
+def _with_expected(staged: DataFrame, expected: DataFrame | None) -> DataFrame:
+    return staged.join(expected, "name", "full") if expected else staged
+
+
+def _release_each(outputs: DataFrame, n_outputs: int, prepare: Callable[..., str], release: Release) -> DataFrame:
+    def for_each(outputs: DataFrame, step: Callable[..., str | None], result: str) -> DataFrame:
         def work(own: Iterator[dict], _) -> Iterator[dict]:
             files = TaskFolders()
             return (output | {result: step(files, output["name"], output["staged"])} for output in own)
 
         return materialize(map_files(deal_files(outputs, n_outputs), work, ["name"], f"{result} string"), result)
 
-    top = local_table(spark, [(f"{release.staging}/rows",)], "path string").coalesce(1)
-    # Each step is stored, so that a lost executor cannot make an earlier one look at folders that have moved since.
-    staged = materialize(map_files(top, list_partitions, [], _STAGED), "partitions")
-    outputs = staged.join(expected, "name", "full") if expected else staged
-    return for_each(for_each(outputs, release.prepare, "staged"), release.publish, "replaced")
+    return for_each(for_each(outputs, prepare, "staged"), release.publish, "replaced")
